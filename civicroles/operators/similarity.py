@@ -1 +1,148 @@
-"""Near duplicates."""
+"""Reposts: postings whose description nearly equals that of a posting with a lower id.
+
+Similarity is the Jaccard index of the sets of three-word sequences. Each posting needs only one
+partner, and stops looking when it has it. That keeps the work near linear even where a third
+of all postings share their boilerplate:
+
+1. Equal sets are matched by their hash, and only the first of each goes on.
+2. MinHash bands put similar sets into shared buckets. This is the only inexact step.
+3. Each set is compared with the lowest and with the smallest set of its buckets.
+4. Sets still without a partner search the rest of their buckets exhaustively, through an index
+   of each set's rarest sequences (the prefix and position filters of Xiao, Wang, Lin and Yu,
+   "Efficient similarity joins for near duplicate detection", WWW 2008).
+"""
+
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civicroles.functions.status import is_active
+from civicroles.functions.text import words
+from civicroles.operators.frames import computed_once
+from civicroles.operators.ranking import first_per_group
+from civicroles.operators.skew import salted_join, with_group_values
+from civicroles.session import checkpoint
+
+# A pair with a similarity of exactly 0.8 shares one of 16 bands of 5 with a probability of 99.8%.
+THRESHOLD = 0.8
+BANDS = 16
+BAND_LENGTH = 5
+
+# An index list is read in slices of about this many sets, and each pass reads this many times more.
+SLICE_SIZE = 8
+PASS_GROWTH = 8
+
+# Keeps rounding from ruling out a pair that lies exactly on the threshold.
+_SLACK = 1e-6
+
+
+def near_duplicates(jobs: DataFrame) -> DataFrame:
+    """For each active posting that has a partner: ``id``, ``match_id`` and their true ``similarity``."""
+    sets = checkpoint(_shingle_sets(jobs.where(is_active())))
+    twins = (
+        with_group_values(sets.select("id", "digest"), ["digest"], {"match_id": F.min("id")}, "id", min_rows=2)
+        .where("match_id < id")
+        .select("id", "match_id", F.lit(1.0).alias("similarity"))
+    )
+    members = checkpoint(_shared_buckets(sets))
+    bucketed = checkpoint(sets.select("id", "shingles").join(members, "id", "left_semi"))
+    likely = members.select("id", F.explode(F.array("lowest", "smallest")).alias("match_id"))
+    matched = checkpoint(_confirm(likely, bucketed))
+    index = checkpoint(_prefix_index(members, matched, bucketed))
+    return reduce(lambda rows, more: rows.unionByName(more), [twins, matched, *_search(index, bucketed)])
+
+
+def _shingle_sets(postings: DataFrame) -> DataFrame:
+    worded = computed_once(postings.select("id", words("description").alias("w"))).where("size(w) >= 3")
+    hashes = F.expr("transform(sequence(2, size(w) - 1), i -> xxhash64(w[i - 2], w[i - 1], w[i]))")
+    return worded.select("id", F.sort_array(F.array_distinct(hashes)).alias("shingles")).withColumn(
+        "digest", F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "shingles")) for seed in range(2)))
+    )
+
+
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """One row per distinct set and ``bucket`` that it shares with another."""
+    minima = ", ".join(f"min(xxhash64({seed}, shingle))" for seed in range(BANDS * BAND_LENGTH))
+    signatures = (
+        sets.select("digest", "id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        .groupBy("digest", "id", "size")
+        .agg(F.expr(f"array({minima})").alias("signature"))
+    )
+    bands = ", ".join(f"xxhash64(slice(signature, {band * BAND_LENGTH + 1}, {BAND_LENGTH}))" for band in range(BANDS))
+    distinct = first_per_group(signatures.withColumn("signature", F.expr(f"array({bands})")), ["digest"], ["id"])
+    figures = {"members": F.count("*"), "lowest": F.min("id"), "smallest": F.min(F.struct("size", "id"))["id"]}
+    banded = distinct.select("id", "size", F.explode("signature").alias("bucket"))
+    return with_group_values(banded, ["bucket"], figures, "id", min_rows=2).where("members > 1")
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Of each ``id``'s proposed partners, the lowest that really is one."""
+    proposed = pairs.select("id", "match_id").where("match_id < id").distinct()
+    others = sets.select(F.col("id").alias("match_id"), F.col("shingles").alias("others"))
+    compared = salted_join(proposed, others, ["match_id"], "id").join(sets, "id").select(
+        "id", "match_id",
+        F.size(F.array_intersect("shingles", "others")).alias("shared"),
+        (F.size("shingles") + F.size("others")).alias("sizes"),
+    )
+    scored = computed_once(compared).selectExpr("id", "match_id", "shared / (sizes - shared) as similarity")
+    return first_per_group(scored.where(F.col("similarity") >= THRESHOLD), ["id"], ["match_id"])
+
+
+def _prefix_index(members: DataFrame, matched: DataFrame, sets: DataFrame) -> DataFrame:
+    """List the sets of unfinished buckets under their rarest shingles, of which partners share one.
+
+    ``room`` is the size of the largest set that can be a partner if this is the rarest shingle
+    that the two have in common. ``searching`` marks the entries that still have to look.
+    """
+    flagged = members.where("members > 2").join(matched, "id", "left").selectExpr(
+        "id", "size", "bucket", "match_id is null and id > lowest as searching"
+    )
+    unfinished = checkpoint(
+        with_group_values(flagged, ["bucket"], {"needed": F.bool_or("searching")}, "id").where("needed")
+    )
+    shingles = sets.join(unfinished, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "shingle")))["shingle"]
+    length = (F.floor(F.count("*") * (1 - THRESHOLD) + _SLACK) + 1).cast("int")
+    prefixes = (
+        with_group_values(shingles, ["shingle"], {"uses": F.count("*")}, "id", min_rows=2)
+        .groupBy("id")
+        .agg(F.slice(rarest_first, 1, length).alias("prefix"))
+    )
+    size = F.col("size")
+    entries = unfinished.join(prefixes, "id").select("*", F.posexplode("prefix").alias("place", "shingle")).select(
+        "id", "size", "searching",
+        F.xxhash64("bucket", "shingle").alias("list"),
+        F.floor((size - F.col("place")) * (1 + 1 / THRESHOLD) - size + _SLACK).alias("room"),
+    )
+    figures = {"slices": F.ceil(F.count("*") / SLICE_SIZE), "least_size": F.min("size")}
+    return (
+        with_group_values(entries, ["list"], figures, "id", min_rows=2)
+        .where("slices > 0")
+        .selectExpr("list", "slices", "id", "size", "room", "searching and room >= least_size as searching")
+    )
+
+
+def _search(index: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:
+    """Let the searching entries read their lists slice by slice, until matched or at the end.
+
+    Each starts at a slice of its own, so no slice is busier than another.
+    """
+    own_slice = F.pmod(F.xxhash64("id", "list"), "slices")
+    listed = index.select(
+        "list", own_slice.alias("slice"), *(F.col(name).alias(f"match_{name}") for name in ("id", "size", "room"))
+    )
+    searching, read, affordable = index.where("searching"), 0, index.count()
+    while True:
+        unread, longest = searching.agg(F.sum(F.col("slices") - read), F.max("slices")).first()
+        if not unread:
+            return
+        reach = longest if unread <= affordable else max(1, read * PASS_GROWTH)
+        steps = searching.withColumn("step", F.explode(F.sequence(F.lit(read), F.least("slices", F.lit(reach)) - 1)))
+        pairs = steps.withColumn("slice", (own_slice + F.col("step")) % F.col("slices")).join(listed, ["list", "slice"])
+        matched = checkpoint(_confirm(pairs.where("match_size <= room and size <= match_room"), sets))
+        yield matched
+        if reach >= longest:
+            return
+        searching, read = checkpoint(searching.where(F.col("slices") > reach).join(matched, "id", "left_anti")), reach

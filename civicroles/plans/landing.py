@@ -1,6 +1,7 @@
-"""Jobs at the edge of the warehouse: split responses into items, and items into postings."""
+"""Jobs at the edge of the warehouse: fetch responses, split them into items, and read those."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,32 @@ from pyspark.sql import functions as F
 from civicroles.operators import ingest, pages
 from civicroles.operators.ranking import number_rows
 from civicroles.session import checkpoint
+from civicroles.sources import providers
 from civicroles.sources.feeds import ALL_FEEDS, Feed, feed_named
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
 
 BY_FEED_AND_RUN = ("source", "run_date")
-FETCH_ORDER = ("run_date", "query_no", "page", "response_id", "pos")
+FETCH_ORDER = ("run_date", "query_no", "page", "fetched_at", "response_id", "pos")
+
+
+def harvest(
+    warehouse: Warehouse,
+    endpoints: Mapping[str, providers.Endpoint],
+    run_date: date,
+    transport: Callable = providers.send,
+) -> Written:
+    """Fetch the planned searches into ``feed_pages``. Run again, it fetches only those that failed."""
+    done = (
+        warehouse.read_or_empty("feed_pages")
+        .where(F.col("run_date") == run_date)
+        .groupBy("query_no")
+        .agg(F.max_by("http_status", "fetched_at").alias("last_status"))
+        .where("last_status = 200")
+    )
+    searches = warehouse.read("harvest_queries").join(done, "query_no", "left_anti")
+    responses = providers.fetch_searches(searches, endpoints, run_date, transport)
+    return warehouse.table("feed_pages").append(responses, partition_by=BY_FEED_AND_RUN)
 
 
 def unpack_pages(warehouse: Warehouse) -> Written:

@@ -41,6 +41,12 @@ def write_subscriber_lists(warehouse: Warehouse, now: datetime) -> Written:
     return warehouse.table("subscriber_lists").replace(refuse_private(lists))
 
 
+def write_best_fits(warehouse: Warehouse, now: datetime) -> Written:
+    """Write each active subscriber's best-fitting open postings with their scores."""
+    fits = preferences.best_fits(warehouse.read("subscribers"), warehouse.read_spread("jobs"), now)
+    return warehouse.table("subscriber_fits").replace(refuse_private(fits))
+
+
 def mark_picks_sent(warehouse: Warehouse, now: datetime) -> Written:
     """Record that the digest of this day went out with the latest network picks.
 

@@ -1,8 +1,9 @@
-"""Ready-made runs of every job and report, each a function of ``(spark, data_dir)``.
+"""Ready-made runs of every job and report, each a function of ``(spark, data)``.
 
-``data_dir`` holds the input tables as ``<name>.parquet`` and is never changed: a job that
-writes does so in a new folder inside ``spark.checkpoint.dir``. Beside each module, a ``_sql``
-module states the same results in DuckDB's SQL, as an independent check.
+``data`` is a folder that holds the input tables as ``<name>.parquet``. It is never changed: a job
+that writes does so in a new folder inside ``spark.checkpoint.dir``. Pass an open ``Warehouse``
+instead to work on its current tables. Beside each module, a ``_sql`` module states the same
+results in DuckDB's SQL, as an independent check.
 """
 
 from datetime import datetime, timezone

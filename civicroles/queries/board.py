@@ -7,7 +7,7 @@ from civicroles.operators import search
 from civicroles.operators.ranking import number_rows
 from civicroles.operators.search import Filters
 from civicroles.queries import AS_OF
-from civicroles.sources.warehouse import Warehouse
+from civicroles.sources.warehouse import Data, Warehouse
 
 HEALTH_IN_ILLINOIS = Filters(org_types=GOVERNMENT_LEVELS, state="IL", sector="public_health")
 WATER_AND_HARBORS = "(flood|storm)[ -]?(control|water)|harbor (authority|clinics?)"
@@ -15,34 +15,34 @@ WATER_AND_HARBORS = "(flood|storm)[ -]?(control|water)|harbor (authority|clinics
 _CARD = ("id", "pos", "title", "organization", "location_city", "location_state")
 
 
-def search_page(spark: SparkSession, data_dir: str, sort: str = "closing", page_no: int = 3) -> DataFrame:
+def search_page(spark: SparkSession, data: Data, sort: str = "closing", page_no: int = 3) -> DataFrame:
     """One page of the unfiltered board, with the exact total."""
-    return search.page(_matching(spark, data_dir), sort, page_no).select(*_CARD, "closing_date", "total_count")
+    return search.page(_matching(spark, data), sort, page_no).select(*_CARD, "closing_date", "total_count")
 
 
 def search_faceted(
-    spark: SparkSession, data_dir: str, filters: Filters = HEALTH_IN_ILLINOIS, sort: str = "newest", page_no: int = 1
+    spark: SparkSession, data: Data, filters: Filters = HEALTH_IN_ILLINOIS, sort: str = "newest", page_no: int = 1
 ) -> DataFrame:
     """One page of the postings that pass any mix of filters, with the exact total."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     matches = search.matching(warehouse.read("jobs"), filters, warehouse.states)
     return search.page(matches, sort, page_no).select(
         *_CARD, "organization_type", "salary_min", "salary_max", "posted_date", "closing_date", "total_count"
     )
 
 
-def search_text(spark: SparkSession, data_dir: str, text: str = "Food S") -> DataFrame:
+def search_text(spark: SparkSession, data: Data, text: str = "Food S") -> DataFrame:
     """The postings whose title or employer contains a phrase, and which of the two does."""
-    return _matching(spark, data_dir, text=text).select(
+    return _matching(spark, data, text=text).select(
         "id", "title", "organization",
         search.has_phrase("title", text).alias("in_title"),
         search.has_phrase("organization", text).alias("in_organization"),
     )
 
 
-def search_early_career(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_early_career(spark: SparkSession, data: Data) -> DataFrame:
     """The postings that pass the fellowship filter, the entry-level filter or both."""
-    flagged = _matching(spark, data_dir).select(
+    flagged = _matching(spark, data).select(
         "id", "title", "organization",
         search.is_fellowship().alias("is_fellowship"),
         search.is_early_career().alias("is_entry"),
@@ -50,35 +50,35 @@ def search_early_career(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.where("is_fellowship or is_entry")
 
 
-def search_remote_by_type(spark: SparkSession, data_dir: str, employment_type: str = "full_time") -> DataFrame:
+def search_remote_by_type(spark: SparkSession, data: Data, employment_type: str = "full_time") -> DataFrame:
     """The remote postings of one employment type, in any of its spellings."""
-    matches = _matching(spark, data_dir, remote=True, employment_type=employment_type)
+    matches = _matching(spark, data, remote=True, employment_type=employment_type)
     return matches.select("id", "title", "organization", "employment_type", "location_state")
 
 
-def search_closing_soon(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_closing_soon(spark: SparkSession, data: Data) -> DataFrame:
     """The postings that close within seven days, the most urgent first."""
-    matches = _matching(spark, data_dir, closing_soon_from=AS_OF).select("id", "title", "organization", "closing_date")
+    matches = _matching(spark, data, closing_soon_from=AS_OF).select("id", "title", "organization", "closing_date")
     placed = number_rows(matches, search.sort_order("closing"))
     return placed.select("id", "pos", "title", "organization", "closing_date")
 
 
-def search_regex(spark: SparkSession, data_dir: str, pattern: str = WATER_AND_HARBORS) -> DataFrame:
+def search_regex(spark: SparkSession, data: Data, pattern: str = WATER_AND_HARBORS) -> DataFrame:
     """The postings in whose text fields a regular expression is found, with where and what."""
-    active = search.matching(Warehouse(spark, data_dir).read_spread("jobs"))
+    active = search.matching(Warehouse.of(spark, data).read_spread("jobs"))
     return search.pattern_matches(active, pattern)
 
 
-def board_sort_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def board_sort_pages(spark: SparkSession, data: Data) -> DataFrame:
     """Every active posting's place and page under each of the three sort orders."""
-    return search.places_under_each_sort(_matching(spark, data_dir))
+    return search.places_under_each_sort(_matching(spark, data))
 
 
-def search_facet_counts(spark: SparkSession, data_dir: str, filters: Filters = HEALTH_IN_ILLINOIS) -> DataFrame:
+def search_facet_counts(spark: SparkSession, data: Data, filters: Filters = HEALTH_IN_ILLINOIS) -> DataFrame:
     """The results that each other choice of one filter would give while the rest stay."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return search.facet_counts(warehouse.read("jobs"), filters, warehouse.states)
 
 
-def _matching(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    return search.matching(Warehouse(spark, data_dir).read("jobs"), Filters(**filters))
+def _matching(spark: SparkSession, data: Data, **filters) -> DataFrame:
+    return search.matching(Warehouse.of(spark, data).read("jobs"), Filters(**filters))

@@ -6,97 +6,96 @@ from civicroles.functions.status import is_active
 from civicroles.operators import digest, picks, preferences, stats
 from civicroles.plans import mailing
 from civicroles.queries import AS_OF
-from civicroles.sources.warehouse import Warehouse
+from civicroles.sources.warehouse import Data, Warehouse
 
 
-def weekly_digest_text(spark: SparkSession, data_dir: str, segment: str | None = None) -> DataFrame:
+def weekly_digest_text(spark: SparkSession, data: Data, segment: str | None = None) -> DataFrame:
     """Write the plain-text digest of one segment or of all, and return its entries."""
-    entries = mailing.write_digest(Warehouse(spark, data_dir), AS_OF, "text", segment).reports["entries"]
+    entries = mailing.write_digest(Warehouse.of(spark, data), AS_OF, "text", segment).reports["entries"]
     return entries.select("segment", "section_name", "pos", "heading", "id", "title", "detail", "url")
 
 
-def weekly_digest_html(spark: SparkSession, data_dir: str, segment: str | None = None) -> DataFrame:
+def weekly_digest_html(spark: SparkSession, data: Data, segment: str | None = None) -> DataFrame:
     """Write the HTML digest of one segment or of all, and return the documents."""
-    documents = mailing.write_digest(Warehouse(spark, data_dir), AS_OF, "html", segment).rows
+    documents = mailing.write_digest(Warehouse.of(spark, data), AS_OF, "html", segment).rows
     return documents.withColumnRenamed("document", "html")
 
 
-def digest_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_top_picks(spark: SparkSession, data: Data) -> DataFrame:
     """Each segment's top postings, furthest deadline first, less those shown on the radar."""
-    jobs = Warehouse(spark, data_dir).read("jobs")
+    jobs = Warehouse.of(spark, data).read("jobs")
     return digest.top_picks(jobs, AS_OF, digest.radar(jobs, AS_OF)).select(
         "segment", "pos", "id", "title", "organization_type", "closing_date", "application_url"
     )
 
 
-def fellowship_radar(spark: SparkSession, data_dir: str) -> DataFrame:
+def fellowship_radar(spark: SparkSession, data: Data) -> DataFrame:
     """The four fellowships or internships that close soonest."""
-    programs = digest.radar(Warehouse(spark, data_dir).read("jobs"), AS_OF)
+    programs = digest.radar(Warehouse.of(spark, data).read("jobs"), AS_OF)
     return programs.select("pos", "id", "title", "organization", "closing_date", "application_url")
 
 
-def format_digest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_digest_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Place, pay and deadline of every active posting as the digest prints them."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     printed = digest.with_printed_texts(warehouse.read_spread("jobs").where(is_active()), warehouse.states)
     return printed.select("id", "location_text", "salary_text", "closing_text", "detail")
 
 
-def email_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def email_slots(spark: SparkSession, data: Data) -> DataFrame:
     """Write the designed weekly e-mail, and return the values of its placeholders."""
-    return mailing.write_newsletter(Warehouse(spark, data_dir), AS_OF).rows
+    return mailing.write_newsletter(Warehouse.of(spark, data), AS_OF).rows
 
 
-def subscriber_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Active subscribers by preferred government level, function area and school."""
-    return stats.subscriber_stats(Warehouse(spark, data_dir).read("subscribers"))
+    return stats.subscriber_stats(Warehouse.of(spark, data).read("subscribers"))
 
 
-def network_picks_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_picks_latest(spark: SparkSession, data: Data) -> DataFrame:
     """The five newest hand-entered roles that no digest has carried yet."""
-    return picks.latest_unsent(Warehouse(spark, data_dir).read("network_picks")).select(
+    return picks.latest_unsent(Warehouse.of(spark, data).read("network_picks")).select(
         "pos", "id", "title", "agency_org", "location", "url", "notes", "source_note", "created_at"
     )
 
 
-def network_picks_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_picks_week(spark: SparkSession, data: Data) -> DataFrame:
     """The curators' view of the picks planned for the current week."""
-    planned = picks.planned_for_week(Warehouse(spark, data_dir).read("network_picks"), AS_OF)
+    planned = picks.planned_for_week(Warehouse.of(spark, data).read("network_picks"), AS_OF)
     return planned.select("id", "pos", "title", "agency_org", "location", "source_note", "url")
 
 
-def mark_picks_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_picks_sent(spark: SparkSession, data: Data) -> DataFrame:
     """Mark the picks of a digest that went out as included, and stamp those rows."""
-    stored = mailing.mark_picks_sent(Warehouse(spark, data_dir), AS_OF).rows
+    stored = mailing.mark_picks_sent(Warehouse.of(spark, data), AS_OF).rows
     return stored.select("id", "included", "updated_at", "marked")
 
 
-def subscriber_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_digest(spark: SparkSession, data: Data) -> DataFrame:
     """Ten postings for every active subscriber, from their government levels and function areas."""
-    return mailing.write_subscriber_lists(Warehouse(spark, data_dir), AS_OF).rows
+    return mailing.write_subscriber_lists(Warehouse.of(spark, data), AS_OF).rows
 
 
-def preference_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def preference_top_picks(spark: SparkSession, data: Data) -> DataFrame:
     """The ten best postings for every combination of government level, function area and state."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return preferences.lists_for_all_preferences(warehouse.read("jobs"), warehouse.states, AS_OF)
 
 
 def preference_shortlist(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     gov_level: str | None = "federal",
     func_area: str | None = "policy",
     state: str | None = None,
 ) -> DataFrame:
     """The ten best postings for one preference, any part of which may be left open."""
-    jobs = Warehouse(spark, data_dir).read("jobs")
+    jobs = Warehouse.of(spark, data).read("jobs")
     return preferences.list_for_preference(jobs, AS_OF, gov_level, func_area, state).select(
         "pos", "id", "title", "organization", "location_state", "closing_date", "application_url"
     )
 
 
-def job_fit_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_fit_score(spark: SparkSession, data: Data) -> DataFrame:
     """Each active subscriber's ten best-fitting open postings, with the parts of their score."""
-    warehouse = Warehouse(spark, data_dir)
-    return preferences.best_fits(warehouse.read("subscribers"), warehouse.read_spread("jobs"), AS_OF)
+    return mailing.write_best_fits(Warehouse.of(spark, data), AS_OF).rows

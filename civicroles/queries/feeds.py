@@ -11,7 +11,7 @@ from civicroles.functions.text import or_empty
 from civicroles.operators import ingest, labels, monitoring, upsert
 from civicroles.plans import landing
 from civicroles.sources import feeds
-from civicroles.sources.warehouse import Warehouse
+from civicroles.sources.warehouse import Data, Warehouse
 
 _COMMON = (
     "item_id", "run_date", "source_id", "title", "organization", "organization_type", "description",
@@ -21,139 +21,139 @@ _PAY = ("salary_min", "salary_max", "salary_basis")
 _LINK = ("application_url", "posted_date")
 
 
-def unpack_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpack_feed_pages(spark: SparkSession, data: Data) -> DataFrame:
     """Split whole JSON and RSS responses into single items; failed responses are set aside."""
-    items = landing.unpack_pages(Warehouse(spark, data_dir)).rows
+    items = landing.unpack_pages(Warehouse.of(spark, data)).rows
     return items.select("response_id", "pos", "source", "run_date", "query_no", "page", "title", "payload")
 
 
-def land_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_feed_pages(spark: SparkSession, data: Data) -> DataFrame:
     """Number the items of whole responses in fetch order and add them to the items to sync."""
-    items = landing.land_pages(Warehouse(spark, data_dir)).rows
+    items = landing.land_pages(Warehouse.of(spark, data)).rows
     return items.select("item_id", "response_id", "source", "run_date", "query_no", "page", "pos", "fetched_at")
 
 
-def ingest_usajobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_usajobs(spark: SparkSession, data: Data) -> DataFrame:
     """Postings from the nested federal feed, with grade, hiring paths and closing date."""
     own = ("qualifications", "pay_grade", "schedule", "hiring_path")
-    return _postings(spark, data_dir, "usajobs", *_PAY, *own, *_LINK, "closing_date")
+    return _postings(spark, data, "usajobs", *_PAY, *own, *_LINK, "closing_date")
 
 
-def ingest_jooble(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_jooble(spark: SparkSession, data: Data) -> DataFrame:
     """Public-sector postings from jooble, the first per link, with free-form place and pay parsed."""
-    return _postings(spark, data_dir, "jooble", *_PAY, *_LINK)
+    return _postings(spark, data, "jooble", *_PAY, *_LINK)
 
 
-def ingest_adzuna(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_adzuna(spark: SparkSession, data: Data) -> DataFrame:
     """Postings from adzuna, whose area list supplies a state that the place text lacks."""
-    return _postings(spark, data_dir, "adzuna", *_PAY, "job_category", "schedule", *_LINK)
+    return _postings(spark, data, "adzuna", *_PAY, "job_category", "schedule", *_LINK)
 
 
-def ingest_google_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_google_jobs(spark: SparkSession, data: Data) -> DataFrame:
     """Postings from search results, with ids derived from their text as they have none."""
-    return _postings(spark, data_dir, "google_jobs", *_PAY)
+    return _postings(spark, data, "google_jobs", *_PAY)
 
 
-def ingest_findwork(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_findwork(spark: SparkSession, data: Data) -> DataFrame:
     """Domestic postings from findwork, the first per id."""
-    return _postings(spark, data_dir, "findwork", *_LINK)
+    return _postings(spark, data, "findwork", *_LINK)
 
 
-def ingest_jobicy(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_jobicy(spark: SparkSession, data: Data) -> DataFrame:
     """Public-sector postings from the remote-work RSS feed, with their categories."""
-    return _postings(spark, data_dir, "jobicy", *_LINK, "categories")
+    return _postings(spark, data, "jobicy", *_LINK, "categories")
 
 
-def ingest_idealist(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_idealist(spark: SparkSession, data: Data) -> DataFrame:
     """Postings from the nonprofit RSS feed, with the employer split out of the title."""
-    return _postings(spark, data_dir, "idealist", *_LINK)
+    return _postings(spark, data, "idealist", *_LINK)
 
 
-def ingest_careerjet(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_careerjet(spark: SparkSession, data: Data) -> DataFrame:
     """Postings from the on-demand careerjet feed, the first per URL."""
-    return _postings(spark, data_dir, "careerjet", *_LINK)
+    return _postings(spark, data, "careerjet", *_LINK)
 
 
-def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_all_feeds(spark: SparkSession, data: Data) -> DataFrame:
     """The postings of all eight feeds in the common schema, from one pass over the items."""
-    return landing.ingest_all_feeds(Warehouse(spark, data_dir)).rows.drop("raw_data")
+    return landing.ingest_all_feeds(Warehouse.of(spark, data)).rows.drop("raw_data")
 
 
-def feed_item_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_item_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """The point at which the sync drops or writes each landed item."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     screened = ingest.screen_items(warehouse.read_spread("feed_items"), feeds.ALL_FEEDS, warehouse.keywords.public)
     return ingest.item_outcomes(screened, warehouse.keywords.blocklist)
 
 
-def parse_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_locations(spark: SparkSession, data: Data) -> DataFrame:
     """Each distinct place text of the JSON feeds as city and state, with its frequency."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     placed = [feed for feed in feeds.ALL_FEEDS if "place" in feed.fields and not feed.is_rss]
     texts = ingest.field_texts(warehouse.read_spread("feed_items"), placed, ["place"], "place_text")
     state = or_empty(place_state("place_text", warehouse.states))
     return texts.select("place_text", place_city("place_text").alias("city"), state.alias("state"), "item_count")
 
 
-def parse_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_salaries(spark: SparkSession, data: Data) -> DataFrame:
     """Each distinct salary text as lowest and highest amount and pay period, with its frequency."""
     text = F.col("salary_text")
     return (
-        ingest.field_texts(_items(spark, data_dir), [feeds.JOOBLE, feeds.CAREERJET_IN_FULL], ["pay"], "salary_text")
+        ingest.field_texts(_items(spark, data), [feeds.JOOBLE, feeds.CAREERJET_IN_FULL], ["pay"], "salary_text")
         .withColumn("amounts", pay_amounts(text))
         .withColumns(pay_range(text, F.col("amounts")))
         .select(text, *_PAY, "item_count")
     )
 
 
-def parse_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_feed_dates(spark: SparkSession, data: Data) -> DataFrame:
     """Each distinct date text as an instant, or null for junk, with its frequency."""
     dated = [feed for feed in feeds.ALL_FEEDS if "posted" in feed.fields]
-    texts = ingest.field_texts(_items(spark, data_dir), dated, ["posted", "closing"], "date_text")
+    texts = ingest.field_texts(_items(spark, data), dated, ["posted", "closing"], "date_text")
     return texts.select("date_text", parse_feed_date(F.col("date_text")).alias("parsed_at"), "item_count")
 
 
-def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_markup(spark: SparkSession, data: Data) -> DataFrame:
     """The whole descriptions of the JSON feeds that deliver HTML, without their tags."""
     marked_up = [feed for feed in feeds.ALL_FEEDS if "description" in feed.markup_in and not feed.is_rss]
-    return ingest.plain_descriptions(Warehouse(spark, data_dir).read("feed_items"), marked_up)
+    return ingest.plain_descriptions(Warehouse.of(spark, data).read("feed_items"), marked_up)
 
 
-def public_sector_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_sector_screen(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each stored posting would pass today's word list for public-sector work."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     screened = labels.screen_public_sector(warehouse.read_spread("jobs"), warehouse.keywords.public)
     return screened.select("id", "is_public", "term_count")
 
 
-def infer_org_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_org_type(spark: SparkSession, data: Data) -> DataFrame:
     """The employer type that today's word lists give each stored posting, and whether it differs."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     inferred = labels.infer_org_types(warehouse.read_spread("jobs"), warehouse.keywords.org_types())
     return inferred.select("id", "inferred_type", "differs")
 
 
-def infer_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_sector(spark: SparkSession, data: Data) -> DataFrame:
     """The sector that each incoming posting's title suggests."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return upsert.enrich(warehouse.read("incoming_jobs"), warehouse.keywords.sectors).select("row_no", "sector").distinct()
 
 
-def infer_entry_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_entry_level(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each incoming posting is entry-level by title, grade and pay; null if unclear."""
-    incoming = Warehouse(spark, data_dir).read("incoming_jobs")
+    incoming = Warehouse.of(spark, data).read("incoming_jobs")
     return incoming.select("row_no", inferred_entry_level().alias("is_entry_level")).distinct()
 
 
-def harvest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def harvest_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """The planned grid of run, search and page against what landed, with its gaps."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return monitoring.harvest_coverage(warehouse.read("harvest_queries"), warehouse.read("feed_items"))
 
 
-def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read_spread("feed_items")
+def _items(spark: SparkSession, data: Data) -> DataFrame:
+    return Warehouse.of(spark, data).read_spread("feed_items")
 
 
-def _postings(spark: SparkSession, data_dir: str, feed: str, *columns: str) -> DataFrame:
-    return landing.ingest_feed(Warehouse(spark, data_dir), feed).rows.select(*_COMMON, *columns, "fingerprint")
+def _postings(spark: SparkSession, data: Data, feed: str, *columns: str) -> DataFrame:
+    return landing.ingest_feed(Warehouse.of(spark, data), feed).rows.select(*_COMMON, *columns, "fingerprint")

@@ -4,113 +4,113 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicroles.plans import maintenance
 from civicroles.queries import AS_OF
-from civicroles.sources.warehouse import Warehouse
+from civicroles.sources.warehouse import Data, Warehouse
 
 _RULED = ("id", "organization_type", "is_active", "rule_no")
 
 
-def post_sync_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_sync_cleanup(spark: SparkSession, data: Data) -> DataFrame:
     """The chain that ends every sync: expire, normalise, classify and de-duplicate."""
-    return maintenance.after_sync(Warehouse(spark, data_dir), AS_OF).rows.select(
+    return maintenance.after_sync(Warehouse.of(spark, data), AS_OF).rows.select(
         "id", "is_active", "organization_type", "location_state", "employment_type", "experience_level",
         "sector", "is_entry_level", "deactivated_by",
     )
 
 
-def cleanup_in_script_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_in_script_order(spark: SparkSession, data: Data) -> DataFrame:
     """The one-off cleanup of an old table: all maintenance steps in their numbered order."""
-    return maintenance.overhaul(Warehouse(spark, data_dir)).rows.select(
+    return maintenance.overhaul(Warehouse.of(spark, data)).rows.select(
         "id", "organization_type", "is_active", "fingerprint", "sector", "is_entry_level", "deactivated_by"
     )
 
 
-def expire_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def expire_jobs(spark: SparkSession, data: Data) -> DataFrame:
     """Deactivate postings whose closing date has passed."""
-    return maintenance.expire(Warehouse(spark, data_dir), AS_OF).rows.select("id", "is_active", "expired")
+    return maintenance.expire(Warehouse.of(spark, data), AS_OF).rows.select("id", "is_active", "expired")
 
 
-def cleanup_by_employer_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_by_employer_name(spark: SparkSession, data: Data) -> DataFrame:
     """First pass: type unknowns by employer name, and drop those of large private firms."""
-    return _cleanup_pass(spark, data_dir, 1)
+    return _cleanup_pass(spark, data, 1)
 
 
-def cleanup_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_by_description(spark: SparkSession, data: Data) -> DataFrame:
     """Second pass: type unknowns by description, and drop aggregator postings without a place."""
-    return _cleanup_pass(spark, data_dir, 2)
+    return _cleanup_pass(spark, data, 2)
 
 
-def cleanup_without_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_without_signal(spark: SparkSession, data: Data) -> DataFrame:
     """Third pass: drop unknown aggregator postings with no sign of public-sector work."""
-    return _cleanup_pass(spark, data_dir, 3)
+    return _cleanup_pass(spark, data, 3)
 
 
-def cleanup_rescue_and_block(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_rescue_and_block(spark: SparkSession, data: Data) -> DataFrame:
     """Fourth pass: rescue known local employers, then drop listed and private-looking ones."""
-    return _cleanup_pass(spark, data_dir, 4)
+    return _cleanup_pass(spark, data, 4)
 
 
-def cleanup_final_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_final_pass(spark: SparkSession, data: Data) -> DataFrame:
     """Last pass: drop the unknowns that miss their feed's broad keep list."""
-    return _cleanup_pass(spark, data_dir, 5)
+    return _cleanup_pass(spark, data, 5)
 
 
-def reclassify_org_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def reclassify_org_types(spark: SparkSession, data: Data) -> DataFrame:
     """All five passes as one ladder of rules over the postings of unknown employer type."""
-    return maintenance.reclassify(Warehouse(spark, data_dir)).rows.select(*_RULED)
+    return maintenance.reclassify(Warehouse.of(spark, data)).rows.select(*_RULED)
 
 
-def cleanup_non_us(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_non_us(spark: SparkSession, data: Data) -> DataFrame:
     """Deactivate postings whose country or city lies outside the United States."""
-    return maintenance.deactivate_foreign(Warehouse(spark, data_dir)).rows.select("id", "is_active", "reason")
+    return maintenance.deactivate_foreign(Warehouse.of(spark, data)).rows.select("id", "is_active", "reason")
 
 
-def cleanup_no_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleanup_no_location(spark: SparkSession, data: Data) -> DataFrame:
     """Deactivate postings with an empty state and no country, as the older sync does last."""
-    jobs = maintenance.deactivate_placeless(Warehouse(spark, data_dir)).rows
+    jobs = maintenance.deactivate_placeless(Warehouse.of(spark, data)).rows
     return jobs.select("id", "is_active", "deactivated_by")
 
 
-def fingerprint_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Give a fingerprint to the rows that have none."""
-    return maintenance.backfill_fingerprints(Warehouse(spark, data_dir)).rows.select("id", "fingerprint", "backfilled")
+    return maintenance.backfill_fingerprints(Warehouse.of(spark, data)).rows.select("id", "fingerprint", "backfilled")
 
 
-def dedup_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_fingerprint(spark: SparkSession, data: Data) -> DataFrame:
     """Among active postings with one fingerprint, keep the one from the best source."""
-    return maintenance.dedup_by_fingerprint(Warehouse(spark, data_dir)).rows.select("id", "is_active", "kept_id")
+    return maintenance.dedup_by_fingerprint(Warehouse.of(spark, data)).rows.select("id", "is_active", "kept_id")
 
 
-def dedup_title_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_title_state(spark: SparkSession, data: Data) -> DataFrame:
     """Among active postings with one plain title and state, keep the one from the best source."""
-    return maintenance.dedup_by_opening(Warehouse(spark, data_dir)).rows.select("id", "is_active", "kept_id")
+    return maintenance.dedup_by_opening(Warehouse.of(spark, data)).rows.select("id", "is_active", "kept_id")
 
 
-def classify_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_sectors(spark: SparkSession, data: Data) -> DataFrame:
     """Fill the missing sectors of active postings by ordered patterns on title and employer."""
-    return maintenance.classify_sectors(Warehouse(spark, data_dir)).rows.select("id", "sector", "assigned")
+    return maintenance.classify_sectors(Warehouse.of(spark, data)).rows.select("id", "sector", "assigned")
 
 
-def classify_entry_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_entry_levels(spark: SparkSession, data: Data) -> DataFrame:
     """Fill the missing entry-level flags of active postings from type, grade, title and pay."""
-    return maintenance.classify_entry_levels(Warehouse(spark, data_dir)).rows.select("id", "is_entry_level", "test_no")
+    return maintenance.classify_entry_levels(Warehouse.of(spark, data)).rows.select("id", "is_entry_level", "test_no")
 
 
-def classify_experience_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_experience_levels(spark: SparkSession, data: Data) -> DataFrame:
     """Fill the missing experience levels of active postings with entry, mid or senior."""
-    jobs = maintenance.classify_experience_levels(Warehouse(spark, data_dir)).rows
+    jobs = maintenance.classify_experience_levels(Warehouse.of(spark, data)).rows
     return jobs.select("id", "experience_level", "assigned")
 
 
-def normalize_employment_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_employment_types(spark: SparkSession, data: Data) -> DataFrame:
     """Bring the feeds' spellings of employment type to the three that the board filters on."""
-    jobs = maintenance.normalize_employment_types(Warehouse(spark, data_dir)).rows
+    jobs = maintenance.normalize_employment_types(Warehouse.of(spark, data)).rows
     return jobs.select("id", "employment_type", "changed")
 
 
-def normalize_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_states(spark: SparkSession, data: Data) -> DataFrame:
     """Replace state names by codes, so that filters and de-duplication see one spelling."""
-    return maintenance.normalize_states(Warehouse(spark, data_dir)).rows.select("id", "location_state", "changed")
+    return maintenance.normalize_states(Warehouse.of(spark, data)).rows.select("id", "location_state", "changed")
 
 
-def _cleanup_pass(spark: SparkSession, data_dir: str, pass_no: int) -> DataFrame:
-    return maintenance.cleanup_pass(Warehouse(spark, data_dir), pass_no).rows.select(*_RULED)
+def _cleanup_pass(spark: SparkSession, data: Data, pass_no: int) -> DataFrame:
+    return maintenance.cleanup_pass(Warehouse.of(spark, data), pass_no).rows.select(*_RULED)

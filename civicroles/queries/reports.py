@@ -5,124 +5,124 @@ from pyspark.sql import DataFrame, SparkSession
 from civicroles.operators import clusters, dedup, diagnostics, rules, similarity, stats
 from civicroles.plans import publishing
 from civicroles.queries import AS_OF
-from civicroles.sources.warehouse import Warehouse
+from civicroles.sources.warehouse import Data, Warehouse
 
 
-def job_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Totals, postings closing soon, counts by source, employer type and state, and the last sync."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return stats.job_stats(warehouse.read("jobs"), warehouse.read("sync_log"), AS_OF)
 
 
-def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Active postings by employer type, coverage of derived columns, and the target for unknowns."""
-    return stats.status_counts(_jobs(spark, data_dir))
+    return stats.status_counts(_jobs(spark, data))
 
 
-def active_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_by_source(spark: SparkSession, data: Data) -> DataFrame:
     """Active postings per source: the check after de-duplication."""
-    return stats.active_by_source(_jobs(spark, data_dir))
+    return stats.active_by_source(_jobs(spark, data))
 
 
-def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_countries(spark: SparkSession, data: Data) -> DataFrame:
     """The 20 commonest countries of active postings: the check for postings from abroad."""
-    return stats.top_countries(_jobs(spark, data_dir))
+    return stats.top_countries(_jobs(spark, data))
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated numbers of employers and openings, overall and by source, type, state and sector."""
-    return stats.distinct_estimates(_spread_jobs(spark, data_dir))
+    return stats.distinct_estimates(_spread_jobs(spark, data))
 
 
-def salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Typical yearly top pay per sector and employer type."""
-    return stats.pay_quantiles(_jobs(spark, data_dir))
+    return stats.pay_quantiles(_jobs(spark, data))
 
 
-def unknown_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_share(spark: SparkSession, data: Data) -> DataFrame:
     """Which sources the postings of unknown employer type come from."""
-    return diagnostics.unknown_by_source(_jobs(spark, data_dir))
+    return diagnostics.unknown_by_source(_jobs(spark, data))
 
 
-def unknown_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_samples(spark: SparkSession, data: Data) -> DataFrame:
     """Twenty unknown postings from each of the two large aggregators, for a person to read."""
-    return diagnostics.sample_unknowns(_jobs(spark, data_dir))
+    return diagnostics.sample_unknowns(_jobs(spark, data))
 
 
-def top_unknown_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_unknown_employers(spark: SparkSession, data: Data) -> DataFrame:
     """The 40 employers with the most unknown postings: candidates for blocking or rescue."""
-    return diagnostics.top_unknown_employers(_jobs(spark, data_dir))
+    return diagnostics.top_unknown_employers(_jobs(spark, data))
 
 
-def unknown_employers_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_employers_by_source(spark: SparkSession, data: Data) -> DataFrame:
     """The first 60 unknown employers of the large aggregators, to read before the last pass."""
-    return diagnostics.unknown_employers_by_source(_jobs(spark, data_dir))
+    return diagnostics.unknown_employers_by_source(_jobs(spark, data))
 
 
-def frequent_unknown_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_unknown_phrases(spark: SparkSession, data: Data) -> DataFrame:
     """Two-word phrases in at least 1% of the unknown postings: material for new rules."""
-    return diagnostics.frequent_unknown_phrases(_spread_jobs(spark, data_dir))
+    return diagnostics.frequent_unknown_phrases(_spread_jobs(spark, data))
 
 
-def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_hits(spark: SparkSession, data: Data) -> DataFrame:
     """A dry run of the cleanup rules: what each fits, decides, and alone would catch."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return rules.count_rule_hits(warehouse.read_spread("jobs"), warehouse.cleanup_rules)
 
 
-def keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_audit(spark: SparkSession, data: Data) -> DataFrame:
     """How often each employer-type term hits inside other words or against the stored type."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     terms = [row for row in warehouse.keywords.rows if row.list_name == "org_type"]
     return diagnostics.audit_terms(warehouse.read_spread("jobs"), terms)
 
 
-def blocklist_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocklist_report(spark: SparkSession, data: Data) -> DataFrame:
     """Per blocked employer, the incoming rows that it costs and its postings that are still live."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     return diagnostics.blocklist_report(
         warehouse.read("jobs"), warehouse.read("incoming_jobs"), warehouse.keywords.blocklist
     )
 
 
-def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Each group that de-duplication would merge: its size, sources, spellings and kept row."""
-    return dedup.describe_groups(_spread_jobs(spark, data_dir))
+    return dedup.describe_groups(_spread_jobs(spark, data))
 
 
-def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """The share of each feed's openings that each other feed also carries."""
-    return dedup.measure_overlap(_jobs(spark, data_dir))
+    return dedup.measure_overlap(_jobs(spark, data))
 
 
-def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """All postings of one opening, by chains of shared title key, fingerprint or link."""
-    return clusters.opening_clusters(_spread_jobs(spark, data_dir))
+    return clusters.opening_clusters(_spread_jobs(spark, data))
 
 
-def employer_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def employer_aliases(spark: SparkSession, data: Data) -> DataFrame:
     """The spellings under which feeds name one employer, with each group's main name and type."""
-    return clusters.employer_groups(_jobs(spark, data_dir))
+    return clusters.employer_groups(_jobs(spark, data))
 
 
-def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_postings(spark: SparkSession, data: Data) -> DataFrame:
     """Reposts that the title key misses, each with an earlier posting of nearly equal description."""
-    return similarity.near_duplicates(_spread_jobs(spark, data_dir))
+    return similarity.near_duplicates(_spread_jobs(spark, data))
 
 
-def public_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_export(spark: SparkSession, data: Data) -> DataFrame:
     """The published postings: active rows with their documented columns and nothing private."""
-    return publishing.export(Warehouse(spark, data_dir)).rows
+    return publishing.export(Warehouse.of(spark, data)).rows
 
 
-def pii_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pii_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Per text column, the postings that expose an e-mail address, or even a subscriber's."""
-    return publishing.audit_privacy(Warehouse(spark, data_dir))
+    return publishing.audit_privacy(Warehouse.of(spark, data))
 
 
-def _jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read("jobs")
+def _jobs(spark: SparkSession, data: Data) -> DataFrame:
+    return Warehouse.of(spark, data).read("jobs")
 
 
-def _spread_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read_spread("jobs")
+def _spread_jobs(spark: SparkSession, data: Data) -> DataFrame:
+    return Warehouse.of(spark, data).read_spread("jobs")

@@ -3,33 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicroles.queries import AS_OF
-from civicroles.sources.warehouse import Warehouse
+from civicroles.sources.warehouse import Data, Warehouse
 from civicroles.streaming import sync, views
 
 
-def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sync(spark: SparkSession, data: Data) -> DataFrame:
     """The stored table, kept merged with the daily feeds as their items land."""
-    return sync.stream_sync(Warehouse(spark, data_dir)).select(
+    return sync.stream_sync(Warehouse.of(spark, data)).select(
         "source", "source_id", "title", "organization", "organization_type", "location_state",
         "employment_type", "salary_max", "closing_date", "sector", "is_entry_level", "is_active", "created_at",
     )
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """The first fetch of each posting in each run."""
-    return views.first_fetches(Warehouse(spark, data_dir))
+    return views.first_fetches(Warehouse.of(spark, data))
 
 
-def stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_volume(spark: SparkSession, data: Data) -> DataFrame:
     """Items, repeated deliveries and unreadable payloads per feed and hour."""
-    return views.feed_volume(Warehouse(spark, data_dir))
+    return views.feed_volume(Warehouse.of(spark, data))
 
 
-def stream_best_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_source(spark: SparkSession, data: Data) -> DataFrame:
     """Each opening's kept posting, replaced whenever a better source delivers it."""
-    return views.kept_postings(Warehouse(spark, data_dir))
+    return views.kept_postings(Warehouse.of(spark, data))
 
 
-def stream_level_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_level_top_picks(spark: SparkSession, data: Data) -> DataFrame:
     """The digest's ten best postings per government level, while postings arrive and change."""
-    return views.level_top_picks(Warehouse(spark, data_dir), AS_OF)
+    return views.level_top_picks(Warehouse.of(spark, data), AS_OF)

@@ -6,7 +6,7 @@ from civicroles.operators import monitoring, upsert
 from civicroles.plans import publishing, sync
 from civicroles.queries import AS_OF
 from civicroles.sources.schemas import POSTING_KEY
-from civicroles.sources.warehouse import Warehouse
+from civicroles.sources.warehouse import Data, Warehouse
 
 _SYNCED = (
     "title", "organization", "organization_type", "location_state", "employment_type", "salary_max",
@@ -14,54 +14,54 @@ _SYNCED = (
 )
 
 
-def daily_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sync(spark: SparkSession, data: Data) -> DataFrame:
     """The stored table after the daily sync: seven raw feeds merged in, cleaned up and logged."""
-    return sync.sync(Warehouse(spark, data_dir), AS_OF).rows.select(*POSTING_KEY, *_SYNCED)
+    return sync.sync(Warehouse.of(spark, data), AS_OF).rows.select(*POSTING_KEY, *_SYNCED)
 
 
-def sync_one_source(spark: SparkSession, data_dir: str, source: str = "careerjet") -> DataFrame:
+def sync_one_source(spark: SparkSession, data: Data, source: str = "careerjet") -> DataFrame:
     """The rows that an on-demand sync of one feed inserts or updates, its cleanup included."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     before = warehouse.read("jobs")
     return upsert.changed_rows(before, sync.sync(warehouse, AS_OF, source).rows, _SYNCED)
 
 
-def legacy_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_sync(spark: SparkSession, data: Data) -> DataFrame:
     """The stored table after the older sync, which admits more and de-duplicates nothing."""
-    return sync.legacy_sync(Warehouse(spark, data_dir), AS_OF).rows.select(
+    return sync.legacy_sync(Warehouse.of(spark, data), AS_OF).rows.select(
         *POSTING_KEY, "title", "organization", "organization_type", "location_state", "is_remote",
         "employment_type", "salary_max", "salary_basis", "sector", "experience_level", "is_active", "created_at",
     )
 
 
-def upsert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_jobs(spark: SparkSession, data: Data) -> DataFrame:
     """The stored table with every run of the normalised incoming rows merged in."""
-    return sync.upsert_incoming(Warehouse(spark, data_dir)).rows.select(
+    return sync.upsert_incoming(Warehouse.of(spark, data)).rows.select(
         *POSTING_KEY, "id", "title", "organization", "organization_type", "description", "location_state",
         "employment_type", "salary_min", "salary_max", "application_url", "closing_date", "fingerprint",
         "sector", "is_entry_level", "experience_level", "is_active", "created_at", "updated_at",
     )
 
 
-def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """Per run and source, the incoming rows that the merge drops, inserts, updates or leaves alone."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.of(spark, data)
     keywords = warehouse.keywords
     return upsert.merge_outcomes(
         warehouse.read("jobs"), warehouse.read("incoming_jobs"), keywords.blocklist, keywords.sectors
     )
 
 
-def sync_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_run_log(spark: SparkSession, data: Data) -> DataFrame:
     """The records appended to the sync log: one per feed and landed run."""
-    return sync.log_runs(Warehouse(spark, data_dir)).rows
+    return sync.log_runs(Warehouse.of(spark, data)).rows
 
 
-def sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_health(spark: SparkSession, data: Data) -> DataFrame:
     """How reliable each feed has been, from the sync log."""
-    return monitoring.sync_health(Warehouse(spark, data_dir).read("sync_log"))
+    return monitoring.sync_health(Warehouse.of(spark, data).read("sync_log"))
 
 
-def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_history(spark: SparkSession, data: Data) -> DataFrame:
     """The versions of each posting's title, top pay and closing date across runs."""
-    return publishing.write_history(Warehouse(spark, data_dir)).rows
+    return publishing.write_history(Warehouse.of(spark, data)).rows

@@ -25,6 +25,11 @@ class Warehouse:
         self.data_dir = str(data_dir).rstrip("/")
         self.root = str(root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}").rstrip("/")
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: "Data") -> "Warehouse":
+        """The given warehouse itself, or a trial run on a data folder."""
+        return data if isinstance(data, cls) else cls(spark, data)
+
     def table(self, name: str) -> Table:
         seed = f"{self.data_dir}/{name}.parquet" if name in SCHEMAS else None
         return Table(self.spark, f"{self.root}/{name}", SCHEMAS.get(name), KEYS.get(name, ()), seed)
@@ -79,3 +84,7 @@ class Warehouse:
     @cached_property
     def cleanup_rules(self) -> list[Row]:
         return collect_vocabulary(self.read("cleanup_rules"))
+
+
+Data = str | Warehouse
+"""A folder of input tables, or a warehouse that is already open."""
