@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicroles.functions.text import ColumnOrName, constant
+from civicroles.functions.expressions import ColumnOrName, constant
 
 MONTHS = (
     "January", "February", "March", "April", "May", "June",

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicroles.functions.text import ColumnOrName, constant, fold, or_empty, search_text
+from civicroles.functions.expressions import ColumnOrName, constant
+from civicroles.functions.text import ALPHANUMERIC, fold, or_empty, search_text
 
 # Sources from the most to the least trusted. All others share the place after the last.
 SOURCE_PREFERENCE = ("usajobs", "jooble", "adzuna", "google_jobs", "findwork", "jobicy", "careerjet")
@@ -23,7 +24,7 @@ def fingerprint(*parts: ColumnOrName, trimmed: bool = True) -> Column:
 
 def plain_title() -> Column:
     """The lower-cased title with only a-z, 0-9 and spaces left."""
-    return F.regexp_replace(search_text("title"), "[^a-z0-9 ]+", "")
+    return F.regexp_replace(search_text("title"), f"[^{ALPHANUMERIC} ]+", "")
 
 
 def opening_key() -> Column:

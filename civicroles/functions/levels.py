@@ -7,8 +7,9 @@ sure; the one used on the stored table decides everything that is left.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicroles.functions.matching import contains_any, finds, first_match
-from civicroles.functions.text import ColumnOrName, fold, search_text
+from civicroles.functions.expressions import ColumnOrName, first_match
+from civicroles.functions.matching import contains_any, finds
+from civicroles.functions.text import fold, search_text
 
 EMPLOYMENT_TYPES = ("full_time", "part_time", "internship")
 

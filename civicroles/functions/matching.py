@@ -7,39 +7,17 @@ one ``contains`` per term and six times as fast as a plain alternation.
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from itertools import groupby
-from operator import and_, or_
 from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicroles.functions.text import constant
+from civicroles.functions.expressions import any_of, constant, first_match, let
 
 LOOK_AHEAD = 6
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Logical or; false without conditions."""
-    conditions = list(conditions)
-    return reduce(or_, conditions) if conditions else F.lit(False)
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """Logical and; true without conditions."""
-    conditions = list(conditions)
-    return reduce(and_, conditions) if conditions else F.lit(True)
-
-
-def first_match(branches: Iterable[tuple[Column, object]], default: object = None) -> Column:
-    """The value of the first branch whose condition is true; later ones are not evaluated."""
-    ladder = None
-    for condition, value in branches:
-        ladder = F.when(condition, value) if ladder is None else ladder.when(condition, value)
-    return F.lit(default) if ladder is None else ladder.otherwise(default)
-
-
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether some term occurs in the text as plain text, also inside a word."""
     terms = sorted(set(terms))
@@ -55,7 +33,8 @@ def first_label(text: Column, terms_by_label: Mapping[str, Sequence[str]], defau
 
 def terms_found(text: Column, terms: Iterable[str]) -> Column:
     """The distinct terms that occur in the text, overlapping and nested ones included."""
-    return F.filter(constant(sorted(set(terms)), "array<string>"), lambda term: text.contains(term))
+    listed = constant(sorted(set(terms)), "array<string>")
+    return let(text, lambda value: F.filter(listed, lambda term: value.contains(term)))
 
 
 def like_any(lowered: Column, patterns: Iterable[str]) -> Column:

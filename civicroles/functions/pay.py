@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicroles.functions.matching import first_match
-from civicroles.functions.text import constant
+from civicroles.functions.expressions import constant, first_match
 
 # Words in a salary text and the pay period they signal, strongest first.
 PAY_PERIODS = {"hour": "hourly", "month": "monthly"}
@@ -23,7 +22,7 @@ def finite(amount: Column) -> Column:
 
 def pay_amounts(text: Column) -> Column:
     """The numbers in a salary text. Signs and suffixes mean nothing, so '$55k' is 55."""
-    found = F.regexp_extract_all(text, F.lit(r"[0-9,]+\.?[0-9]*"), 0)
+    found = F.regexp_extract_all(text, F.lit(r"[0123456789,]+\.?[0-9]*"), 0)
     return F.array_compact(F.transform(found, lambda number: F.translate(number, ",", "").try_cast("double")))
 
 

@@ -7,6 +7,8 @@ inside an outer document makes them read, and so check, all of it.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import let
+
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
 
@@ -40,5 +42,4 @@ def read_xml(text: Column, root: str, schema: str) -> Column:
         stray_text = F.concat_ws("", parsed["_VALUE"]).rlike(r"\S")
         return F.when((F.size(parsed[root]) == 1) & parsed["xs_any"].isNull() & ~stray_text, parsed[root][0])
 
-    # The lambda names the parsed document, so that it is parsed once for all of its uses.
-    return F.transform(F.array(outer), only_root)[0]
+    return let(outer, only_root)

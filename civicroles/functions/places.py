@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import ColumnOrName, constant
 from civicroles.functions.matching import contains_any
-from civicroles.functions.text import ColumnOrName, constant, fold, is_blank, non_blank, or_empty, trim
+from civicroles.functions.text import fold, is_blank, non_blank, or_empty, trim
 
 States = Mapping[str, str]
 """State names by their two-letter code."""

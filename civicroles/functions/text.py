@@ -1,11 +1,11 @@
 """Text helpers: blanks, Unicode trimming, markup and words."""
 
-import json
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from civicroles.functions.expressions import ColumnOrName
 
 # The characters with Unicode's White_Space property. Spark's own trim removes only spaces.
 WHITE_SPACE = (
@@ -13,17 +13,16 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Spelled out for use in character classes: one that mixes ranges with single characters
+# runs ten times slower in the JVM when all cores use it at once.
+ALPHANUMERIC = string.ascii_lowercase + string.digits
+
 SNIPPET_LENGTH = 120
 
 # The brace is escaped so that no value can pose as a placeholder of the mail tool.
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;", "{": "&#123;"}
 
 
-def constant(value: list | dict, data_type: str) -> Column:
-    """A list or dict as one literal, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null as ''."""
     return F.coalesce(text, F.lit(""))
@@ -39,11 +38,6 @@ def is_blank(text: ColumnOrName) -> Column:
     return or_empty(text) == ""
 
 
-def holds(condition: ColumnOrName) -> Column:
-    """The condition, with null as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
 def trim(text: ColumnOrName) -> Column:
     """The text without Unicode white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -85,7 +79,7 @@ def safe_link(url: Column) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The longest runs of a-z and 0-9 in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{ALPHANUMERIC}]+"), 0)
 
 
 def word_grams(word_list: Column, length: int) -> Column:

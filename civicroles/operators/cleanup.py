@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import constant
 from civicroles.functions.places import States
-from civicroles.functions.text import constant
 from civicroles.operators import labels
 from civicroles.operators.deactivation import deactivate_foreign, deactivate_placeless, expire
 from civicroles.operators.dedup import dedup_by_fingerprint, dedup_by_opening
 from civicroles.operators.rules import apply_rules
 from civicroles.session import checkpoint
+from civicroles.sources.scratch import Stage
 
 # The cleanup passes, by the pass_no of their rules.
 PASSES = {
@@ -25,7 +26,12 @@ PASSES = {
 
 
 def after_sync(
-    jobs: DataFrame, now: datetime, states: States, cleanup_rules: Sequence[Row], sector_rules: Sequence[Row]
+    jobs: DataFrame,
+    now: datetime,
+    states: States,
+    cleanup_rules: Sequence[Row],
+    sector_rules: Sequence[Row],
+    stage: Stage = checkpoint,
 ) -> DataFrame:
     """Expire, normalise, classify and de-duplicate: one pass over the rows, then one join."""
     classified = (
@@ -34,7 +40,7 @@ def after_sync(
         .transform(labels.classify_entry_levels)
     )
     columns = [*jobs.drop("deactivated_by").columns, "deactivated_by"]
-    return dedup_by_opening(checkpoint(classified.select(columns))).select(columns)
+    return dedup_by_opening(stage(classified.select(columns))).select(columns)
 
 
 def after_legacy_sync(jobs: DataFrame, now: datetime, states: States, cleanup_rules: Sequence[Row]) -> DataFrame:
@@ -48,19 +54,20 @@ def apply_pass(jobs: DataFrame, cleanup_rules: Sequence[Row], pass_no: int) -> D
     return apply_rules(jobs, [rule for rule in cleanup_rules if rule.pass_no == pass_no], PASSES[pass_no])
 
 
-def overhaul(jobs: DataFrame, cleanup_rules: Sequence[Row], sector_rules: Sequence[Row]) -> DataFrame:
+def overhaul(
+    jobs: DataFrame, cleanup_rules: Sequence[Row], sector_rules: Sequence[Row], stage: Stage = checkpoint
+) -> DataFrame:
     """The one-off cleanup of an old table: every maintenance step once, in its numbered order."""
     audit = ("deactivated_by", "typed_by")
     columns = [*jobs.drop(*audit).columns, *audit]
     return (
         apply_pass(jobs, cleanup_rules, 1)
         .transform(labels.backfill_fingerprints)
-        .transform(checkpoint)
         .transform(dedup_by_fingerprint, "dedup_fingerprint")
         .transform(deactivate_foreign, "cleanup_non_us")
         .transform(apply_pass, cleanup_rules, 2)
         .select(columns)
-        .transform(checkpoint)
+        .transform(stage)
         .transform(dedup_by_opening, "dedup_title_state")
         .transform(apply_pass, cleanup_rules, 3)
         .transform(apply_pass, cleanup_rules, 4)

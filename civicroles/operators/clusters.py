@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import first_match
 from civicroles.functions.keys import opening_key
-from civicroles.functions.matching import first_match
 from civicroles.functions.status import ORGANIZATION_TYPES, is_active
 from civicroles.functions.text import fold, non_blank
 from civicroles.operators.components import EDGES_PER_TASK, linked_groups

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import holds
 from civicroles.functions.places import foreign_reason
 from civicroles.functions.status import is_active
-from civicroles.functions.text import holds
 
 
 def record_step(jobs: DataFrame, column: str, condition: Column, step: str) -> Column:

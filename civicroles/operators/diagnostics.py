@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from civicroles.functions.matching import first_match, terms_found
+from civicroles.functions.expressions import first_match
+from civicroles.functions.matching import terms_found
 from civicroles.functions.status import has_source_id, is_active, is_unknown
 from civicroles.functions.text import fold, search_text, snippet, word_grams, words
 from civicroles.operators.frames import literal_rows

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicroles.functions.dates import short_date
+from civicroles.functions.expressions import constant
 from civicroles.functions.matching import contains_any
 from civicroles.functions.pay import pay_text
 from civicroles.functions.places import States, place_text
 from civicroles.functions.status import in_digest_area, is_active, is_open
-from civicroles.functions.text import constant, non_blank, or_empty
+from civicroles.functions.text import non_blank, or_empty
 from civicroles.operators.picks import latest_unsent
 from civicroles.operators.ranking import top, top_per_group
 from civicroles.session import checkpoint

@@ -1,11 +1,12 @@
-"""Two small tools for shaping DataFrames."""
+"""Small tools for shaping DataFrames."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicroles.functions.text import constant
+from civicroles.functions.expressions import constant
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -20,3 +21,8 @@ def computed_once(rows: DataFrame) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few known rows, such as the lines that a report shows even without data."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames, matched by column name; a column that one lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

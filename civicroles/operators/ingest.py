@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.dates import parse_feed_date
+from civicroles.functions.expressions import any_of, first_match, holds
 from civicroles.functions.keys import fingerprint
-from civicroles.functions.matching import any_of, contains_any, first_label, first_match
+from civicroles.functions.matching import contains_any, first_label
 from civicroles.functions.pay import PAY_PERIODS, finite, pay_amounts, pay_range
 from civicroles.functions.payloads import is_json_object, read_json, read_xml
 from civicroles.functions.places import States, later_state, place_city, place_state
-from civicroles.functions.text import holds, or_empty, search_text, strip_markup, trim
+from civicroles.functions.text import or_empty, search_text, strip_markup, trim
 from civicroles.operators.frames import computed_once
 from civicroles.operators.ranking import first_per_group
 from civicroles.operators.upsert import is_blocked

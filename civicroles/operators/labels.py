@@ -9,14 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import first_match
 from civicroles.functions.keys import fingerprint
-from civicroles.functions.levels import (
-    EMPLOYMENT_TYPES,
-    employment_spelling,
-    entry_level_verdict,
-    experience_level,
-)
-from civicroles.functions.matching import finds, first_label, first_match, terms_found
+from civicroles.functions.levels import EMPLOYMENT_TYPES, employment_spelling, entry_level_verdict, experience_level
+from civicroles.functions.matching import finds, first_label, terms_found
 from civicroles.functions.places import States, state_code
 from civicroles.functions.status import is_active
 from civicroles.functions.text import search_text
@@ -81,12 +77,8 @@ def infer_org_types(jobs: DataFrame, org_type_terms: Mapping[str, Sequence[str]]
 
 def screen_public_sector(jobs: DataFrame, public_terms: Sequence[str]) -> DataFrame:
     """Add ``term_count``, the number of signs of public-sector work, and ``is_public``."""
-    return (
-        jobs.withColumn("_text", search_text("title", "organization", "description"))
-        .withColumn("term_count", F.size(terms_found(F.col("_text"), public_terms)).cast("bigint"))
-        .withColumn("is_public", F.col("term_count") > 0)
-        .drop("_text")
-    )
+    found = terms_found(search_text("title", "organization", "description"), public_terms)
+    return jobs.withColumn("term_count", F.size(found).cast("bigint")).withColumn("is_public", F.col("term_count") > 0)
 
 
 def _with_column(jobs: DataFrame, name: str) -> DataFrame:

@@ -1,29 +1,42 @@
 """Models that propose what the keyword rules leave open: employer type, sector and pay.
 
-Texts become hashed bags of words, so a model has the same size however many postings it learns
-from and needs no vocabulary.
+Texts become bags of their commonest words, so a model has a bounded size however many postings
+it learns from.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.functions.text import constant, or_empty, words
+from civicroles.functions.expressions import constant
+from civicroles.functions.text import or_empty, words
 
 HELD_OUT_ONE_IN = 5
 MAX_CLASSES = 200
-HASHED_FEATURES = 2**14
+MAX_FEATURES = 2**13
 MAX_PASSES = 10
 
 
+def commonest_terms(rows: DataFrame, limit: int, least: float = 2, most: float = math.inf) -> dict[str, int]:
+    """Up to ``limit`` of the ``terms`` used from ``least`` to ``most`` times, commonest first, with their uses."""
+    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
+    return dict(counts.where(F.col("uses").between(least, most)).orderBy(F.desc("uses"), "term").take(limit))
+
+
+def tagged(name: str, terms: Column) -> Column:
+    """The terms as 'name:term', so that a word can mean something else in each column."""
+    return F.transform(terms, lambda term: F.concat(F.lit(f"{name}:"), term))
+
+
 @dataclass(frozen=True)
 class Learner(ABC):
     """How one column of ``jobs`` is learned from others."""
@@ -38,21 +51,24 @@ class Learner(ABC):
     """Columns that count as a whole."""
 
     def examples(self, jobs: DataFrame) -> DataFrame:
-        """Each row's ``features`` and ``label``, and whether the hash of its id makes it ``held_out``."""
-        # Only the first text goes untagged, so a word means something else in each column.
-        tokens = [
+        """Each row's ``terms`` and ``label``, and whether the hash of its id makes it ``held_out``."""
+        terms = [
             words(or_empty(self.texts[0])),
-            *(_tagged(name, words(or_empty(name))) for name in self.texts[1:]),
-            *(_tagged(name, F.array(F.lower(or_empty(F.col(name).cast("string"))))) for name in self.categories),
+            *(tagged(name, words(or_empty(name))) for name in self.texts[1:]),
+            *(tagged(name, F.array(F.lower(or_empty(F.col(name).cast("string"))))) for name in self.categories),
         ]
         held_out = F.col("label").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(HELD_OUT_ONE_IN)) == 0)
-        labelled = jobs.select("id", F.expr(self.label).alias("label"), F.concat(*tokens).alias("tokens"))
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-        return hashing.transform(labelled).select("id", "label", held_out.alias("held_out"), "features")
+        labelled = jobs.select("id", F.expr(self.label).alias("label"), F.concat(*terms).alias("terms"))
+        return labelled.withColumn("held_out", held_out)
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         """Learn from the labelled examples that are not held out."""
-        return PipelineModel(self._fit_stages(examples.where("label is not null and not held_out")))
+        training = examples.where("label is not null and not held_out")
+        if training.isEmpty():
+            raise ValueError(f"{self.name} needs training rows")
+        vocabulary = list(commonest_terms(training, MAX_FEATURES)) or [""]
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+        return PipelineModel([vectorizer, *self._fit_stages(vectorizer.transform(training))])
 
     def predict(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
         """A prediction for every example, next to its ``label`` and ``held_out``."""
@@ -82,8 +98,8 @@ class Classifier(Learner):
 
     def _fit_stages(self, training: DataFrame) -> list:
         classes = sorted(row.label for row in training.select("label").distinct().take(MAX_CLASSES + 1))
-        if not 0 < len(classes) <= MAX_CLASSES:
-            raise ValueError(f"{self.name} needs training rows with 1 to {MAX_CLASSES} different labels")
+        if len(classes) > MAX_CLASSES:
+            raise ValueError(f"{self.name} has more than {MAX_CLASSES} different labels")
         class_no = F.array_position(constant(classes, "array<string>"), F.col("label")) - 1
         regression = LogisticRegression(labelCol="class_no", family="multinomial", maxIter=MAX_PASSES, regParam=0.04)
         return [
@@ -103,8 +119,6 @@ class Regressor(Learner):
         return {"held_out_rows": F.count_if("held_out"), "mean_absolute_error": F.avg(error)}
 
     def _fit_stages(self, training: DataFrame) -> list:
-        if training.isEmpty():
-            raise ValueError(f"{self.name} needs training rows")
         regression = LinearRegression(labelCol="log_label", solver="l-bfgs", maxIter=MAX_PASSES, regParam=0.01)
         return [regression.fit(training.withColumn("log_label", F.log("label")))]
 
@@ -134,7 +148,3 @@ SALARY = Regressor(
 )
 
 LEARNERS = {learner.name: learner for learner in (ORG_TYPE, SECTOR, SALARY)}
-
-
-def _tagged(name: str, tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.concat(F.lit(f"{name}:"), token))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.dates import long_date, monday_of, short_date
+from civicroles.functions.expressions import ColumnOrName, constant
 from civicroles.functions.places import States
 from civicroles.functions.status import is_active
-from civicroles.functions.text import ColumnOrName, constant, escape_html, or_empty, safe_link, snippet
+from civicroles.functions.text import escape_html, or_empty, safe_link, snippet
 from civicroles.operators.digest import FEDERAL, STATE_LOCAL, radar, top_picks, with_printed_texts
 from civicroles.operators.picks import latest_unsent
 from civicroles.operators.rendering import DIGEST_NAME

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.functions.matching import first_match
+from civicroles.functions.expressions import first_match
 from civicroles.functions.payloads import is_json_object, read_json, read_xml
 from civicroles.functions.text import is_blank, or_empty
 from civicroles.operators.ingest import read_items

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.dates import monday_of
-from civicroles.functions.matching import any_of
-from civicroles.functions.text import holds
+from civicroles.functions.expressions import any_of, holds
 from civicroles.operators.ranking import number_rows, top
 
 PICKS_PER_DIGEST = 5

@@ -11,10 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import constant, holds
 from civicroles.functions.matching import terms_found
 from civicroles.functions.places import States
 from civicroles.functions.status import GOVERNMENT_LEVELS, in_digest_area, is_active, is_open
-from civicroles.functions.text import constant, holds, search_text
+from civicroles.functions.text import search_text
 from civicroles.operators.digest import eligible, pick_order
 from civicroles.operators.ranking import first_per_group, top, top_per_group
 from civicroles.operators.search import has_phrase, is_early_career

@@ -1,5 +1,6 @@
 """What may be published, and checks that nothing private is."""
 
+import string
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,9 @@ AUDITED_COLUMNS = ("title", "organization", "description", "qualifications", "ap
 
 # A match starts where a run of address characters does or where the last match ended, so that
 # a long run without an address is scanned once.
-_LOCAL = "[A-Za-z0-9._%+-]"
-EMAIL_ADDRESS = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}"
+_LOCAL = f"[{string.ascii_letters}{string.digits}._%+-]"
+_DOMAIN = f"[{string.ascii_letters}{string.digits}.-]"
+EMAIL_ADDRESS = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_DOMAIN}+\.[A-Za-z]{{2,}}"
 
 
 class PrivateDataError(ValueError):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicroles.functions.text import ColumnOrName
+from civicroles.functions.expressions import ColumnOrName
 from civicroles.session import checkpoint
 
 Order = Sequence[ColumnOrName]

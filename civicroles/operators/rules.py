@@ -9,9 +9,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from civicroles.functions.matching import all_of, any_of, first_match, like_any
+from civicroles.functions.expressions import all_of, any_of, constant, first_match
+from civicroles.functions.matching import like_any
 from civicroles.functions.status import is_unknown
-from civicroles.functions.text import constant, is_blank
+from civicroles.functions.text import is_blank
 from civicroles.operators.deactivation import deactivate, record_step
 from civicroles.operators.frames import computed_once, literal_rows
 

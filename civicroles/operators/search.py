@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import all_of, any_of, first_match, holds
 from civicroles.functions.levels import employment_spelling
-from civicroles.functions.matching import all_of, any_of, contains_any, first_match
+from civicroles.functions.matching import contains_any
 from civicroles.functions.places import States, exact_state_code
 from civicroles.functions.status import closes_soon, is_active
-from civicroles.functions.text import holds, search_text
+from civicroles.functions.text import search_text
 from civicroles.operators.frames import computed_once
 from civicroles.operators.ranking import number_rows, top
 

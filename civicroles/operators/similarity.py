@@ -6,30 +6,34 @@ of all postings share their boilerplate:
 
 1. Equal sets are matched by their hash, and only the first of each goes on.
 2. MinHash bands put similar sets into shared buckets. This is the only inexact step.
-3. Each set is compared with the lowest and with the smallest set of its buckets.
-4. Sets still without a partner search the rest of their buckets exhaustively, through an index
-   of each set's rarest sequences (the prefix and position filters of Xiao, Wang, Lin and Yu,
-   "Efficient similarity joins for near duplicate detection", WWW 2008).
+3. Each set is compared with the few others in its small buckets, and with the lowest and the
+   smallest set of its crowded ones.
+4. Sets still without a partner search the rest of their crowded buckets exhaustively, through an
+   index of each set's rarest sequences (the prefix and position filters of Xiao, Wang, Lin and
+   Yu, "Efficient similarity joins for near duplicate detection", WWW 2008).
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.status import is_active
 from civicroles.functions.text import words
-from civicroles.operators.frames import computed_once
+from civicroles.operators.frames import computed_once, union_all
 from civicroles.operators.ranking import first_per_group
 from civicroles.operators.skew import salted_join, with_group_values
 from civicroles.session import checkpoint
 
-# A pair with a similarity of exactly 0.8 shares one of 16 bands of 5 with a probability of 99.8%.
+# A pair with a similarity of exactly 0.8 shares one of 12 bands of 5 with a probability of 99.1%.
 THRESHOLD = 0.8
-BANDS = 16
+BANDS = 12
 BAND_LENGTH = 5
 
+SMALL_BUCKET = 12
+
 # An index list is read in slices of about this many sets, and each pass reads this many times more.
 SLICE_SIZE = 8
 PASS_GROWTH = 8
@@ -47,47 +51,59 @@ def near_duplicates(jobs: DataFrame) -> DataFrame:
         .select("id", "match_id", F.lit(1.0).alias("similarity"))
     )
     members = checkpoint(_shared_buckets(sets))
-    bucketed = checkpoint(sets.select("id", "shingles").join(members, "id", "left_semi"))
-    likely = members.select("id", F.explode(F.array("lowest", "smallest")).alias("match_id"))
-    matched = checkpoint(_confirm(likely, bucketed))
-    index = checkpoint(_prefix_index(members, matched, bucketed))
-    return reduce(lambda rows, more: rows.unionByName(more), [twins, matched, *_search(index, bucketed)])
+    small, crowded = members.where(F.col("members") <= SMALL_BUCKET), members.where(F.col("members") > SMALL_BUCKET)
+    likely = union_all([
+        small.join(small.select("bucket", F.col("id").alias("match_id")).hint("merge"), "bucket"),
+        crowded.select("id", F.explode(F.array("lowest", "smallest")).alias("match_id")),
+    ])
+    matched = _confirm(likely, sets)
+    return union_all([twins, matched, *_search(checkpoint(_prefix_index(crowded, matched, sets)), sets)])
 
 
 def _shingle_sets(postings: DataFrame) -> DataFrame:
+    """Each posting's hashed ``shingles``, a 128-bit ``digest`` of them, and its ``buckets``."""
     worded = computed_once(postings.select("id", words("description").alias("w"))).where("size(w) >= 3")
     hashes = F.expr("transform(sequence(2, size(w) - 1), i -> xxhash64(w[i - 2], w[i - 1], w[i]))")
-    return worded.select("id", F.sort_array(F.array_distinct(hashes)).alias("shingles")).withColumn(
-        "digest", F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "shingles")) for seed in range(2)))
-    )
+    return worded.select("id", F.sort_array(F.array_distinct(hashes)).alias("shingles")).withColumns({
+        "digest": F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "shingles")) for seed in range(2))),
+        "buckets": _minhash_buckets(F.col("shingles")),
+    })
+
+
+def _minhash_buckets(shingles: Column) -> Column:
+    """One bucket per band. NumPy takes these 60 minima per set far faster than Spark's lambdas do."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=(BANDS, BAND_LENGTH), dtype=np.uint64) | 1
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(sets: pa.Array) -> pa.Array:
+        hashes, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        bands = [sum(np.minimum.reduceat(hashes * factor, starts) * factor for factor in band) for band in multipliers]
+        values = np.stack(bands, axis=1).view(np.int64).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * len(bands), values)
+
+    return buckets(shingles)
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """One row per distinct set and ``bucket`` that it shares with another."""
-    minima = ", ".join(f"min(xxhash64({seed}, shingle))" for seed in range(BANDS * BAND_LENGTH))
-    signatures = (
-        sets.select("digest", "id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-        .groupBy("digest", "id", "size")
-        .agg(F.expr(f"array({minima})").alias("signature"))
-    )
-    bands = ", ".join(f"xxhash64(slice(signature, {band * BAND_LENGTH + 1}, {BAND_LENGTH}))" for band in range(BANDS))
-    distinct = first_per_group(signatures.withColumn("signature", F.expr(f"array({bands})")), ["digest"], ["id"])
+    distinct = first_per_group(sets.withColumn("size", F.size("shingles")), ["digest"], ["id"])
+    banded = distinct.select("id", "size", F.explode("buckets").alias("bucket"))
     figures = {"members": F.count("*"), "lowest": F.min("id"), "smallest": F.min(F.struct("size", "id"))["id"]}
-    banded = distinct.select("id", "size", F.explode("signature").alias("bucket"))
     return with_group_values(banded, ["bucket"], figures, "id", min_rows=2).where("members > 1")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of each ``id``'s proposed partners, the lowest that really is one."""
-    proposed = pairs.select("id", "match_id").where("match_id < id").distinct()
+    proposed = checkpoint(pairs.select("id", "match_id").where("match_id < id").distinct())
     others = sets.select(F.col("id").alias("match_id"), F.col("shingles").alias("others"))
-    compared = salted_join(proposed, others, ["match_id"], "id").join(sets, "id").select(
+    compared = salted_join(proposed, others, ["match_id"], "id").join(sets.hint("merge"), "id").select(
         "id", "match_id",
         F.size(F.array_intersect("shingles", "others")).alias("shared"),
         (F.size("shingles") + F.size("others")).alias("sizes"),
     )
     scored = computed_once(compared).selectExpr("id", "match_id", "shared / (sizes - shared) as similarity")
-    return first_per_group(scored.where(F.col("similarity") >= THRESHOLD), ["id"], ["match_id"])
+    return checkpoint(first_per_group(scored.where(F.col("similarity") >= THRESHOLD), ["id"], ["match_id"]))
 
 
 def _prefix_index(members: DataFrame, matched: DataFrame, sets: DataFrame) -> DataFrame:
@@ -96,7 +112,7 @@ def _prefix_index(members: DataFrame, matched: DataFrame, sets: DataFrame) -> Da
     ``room`` is the size of the largest set that can be a partner if this is the rarest shingle
     that the two have in common. ``searching`` marks the entries that still have to look.
     """
-    flagged = members.where("members > 2").join(matched, "id", "left").selectExpr(
+    flagged = members.join(matched, "id", "left").selectExpr(
         "id", "size", "bucket", "match_id is null and id > lowest as searching"
     )
     unfinished = checkpoint(
@@ -132,7 +148,7 @@ def _search(index: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:
     own_slice = F.pmod(F.xxhash64("id", "list"), "slices")
     listed = index.select(
         "list", own_slice.alias("slice"), *(F.col(name).alias(f"match_{name}") for name in ("id", "size", "room"))
-    )
+    ).hint("merge")
     searching, read, affordable = index.where("searching"), 0, index.count()
     while True:
         unread, longest = searching.agg(F.sum(F.col("slices") - read), F.max("slices")).first()
@@ -141,7 +157,7 @@ def _search(index: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:
         reach = longest if unread <= affordable else max(1, read * PASS_GROWTH)
         steps = searching.withColumn("step", F.explode(F.sequence(F.lit(read), F.least("slices", F.lit(reach)) - 1)))
         pairs = steps.withColumn("slice", (own_slice + F.col("step")) % F.col("slices")).join(listed, ["list", "slice"])
-        matched = checkpoint(_confirm(pairs.where("match_size <= room and size <= match_room"), sets))
+        matched = _confirm(pairs.where("match_size <= room and size <= match_room"), sets)
         yield matched
         if reach >= longest:
             return

@@ -3,6 +3,8 @@
 Each row gets a salt from a column that varies within its key, and the join is on key and salt.
 The other side is repeated only for the salts that a key really uses, so a rare key costs one
 row and a hot key spreads over all tasks, without anyone having to find the hot keys first.
+The joins are sort-merge joins: both sides grow with the data, and Spark's size estimates, which
+take no account of exploded rows, would otherwise broadcast far too much.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import all_of
+
 SALTS_PER_PARTITION = 4
 
 _SALT = "_salt"
@@ -28,7 +32,7 @@ def with_group_values(
     """
     salted = _with_salt(rows, spread_by)
     groups = (
-        salted.dropna(subset=list(keys))
+        salted.where(all_of(F.col(key).isNotNull() for key in keys))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("_rows"),
@@ -38,7 +42,7 @@ def with_group_values(
         .where(F.col("_rows") >= min_rows)
         .select(*keys, *values, F.explode("_salts").alias(_SALT))
     )
-    return salted.join(groups, [*keys, _SALT], "left").select(*rows.columns, *values)
+    return salted.join(groups.hint("merge"), [*keys, _SALT], "left").select(*rows.columns, *values)
 
 
 def salted_join(
@@ -48,7 +52,7 @@ def salted_join(
     salted = _with_salt(rows, spread_by)
     salts = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
     repeated = lookup.join(salts, list(keys)).withColumn(_SALT, F.explode(_SALT))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return salted.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:

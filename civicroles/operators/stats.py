@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import holds
 from civicroles.functions.keys import opening_key
 from civicroles.functions.pay import yearly_pay
 from civicroles.functions.status import ORGANIZATION_TYPES, closes_soon, is_active, is_unknown
-from civicroles.functions.text import fold, holds, non_blank, or_empty
+from civicroles.functions.text import fold, non_blank, or_empty
 from civicroles.operators.frames import literal_rows
 
 UNKNOWN_TARGET = 500

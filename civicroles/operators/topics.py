@@ -10,8 +10,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import constant
 from civicroles.functions.status import is_unknown
-from civicroles.functions.text import constant, or_empty, search_text, words
+from civicroles.functions.text import or_empty, search_text, words
+from civicroles.operators.learning import commonest_terms, tagged
 from civicroles.session import checkpoint
 
 CLUSTERS = 30
@@ -23,7 +25,7 @@ MIN_TERM_SHARE = 0.005
 MAX_TERM_SHARE = 0.5
 
 # Whether a posting belongs on the board depends on its employer more than on its duties.
-EMPLOYER = "employer:"
+EMPLOYER = "employer"
 EMPLOYER_WEIGHT = 4
 
 
@@ -59,16 +61,15 @@ def _terms() -> Column:
     city = words(or_empty("location_city"))
     employer = F.array_except(words(or_empty("organization")), city)
     duties = F.array_except(words(search_text("title", "description")), city)
-    return F.concat(F.transform(employer, lambda word: F.concat(F.lit(EMPLOYER), word)), duties)
+    return F.concat(tagged(EMPLOYER, employer), duties)
 
 
 def _term_weights(postings: DataFrame, total: int) -> dict[str, float]:
     """The weight of each telling term, at most ``MAX_TERMS`` of them."""
-    counts = postings.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
-    telling = counts.where(F.col("uses").between(max(2, MIN_TERM_SHARE * total), MAX_TERM_SHARE * total))
+    telling = commonest_terms(postings, MAX_TERMS, max(2, MIN_TERM_SHARE * total), MAX_TERM_SHARE * total)
     return {
-        term: math.log(total / uses) * (EMPLOYER_WEIGHT if term.startswith(EMPLOYER) else 1)
-        for term, uses in telling.orderBy(F.desc("uses"), "term").take(MAX_TERMS)
+        term: math.log(total / uses) * (EMPLOYER_WEIGHT if term.startswith(f"{EMPLOYER}:") else 1)
+        for term, uses in telling.items()
     }
 
 

@@ -10,11 +10,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import holds
 from civicroles.functions.keys import posting_id
 from civicroles.functions.levels import inferred_entry_level
 from civicroles.functions.matching import first_label
 from civicroles.functions.status import has_source_id
-from civicroles.functions.text import fold, holds, search_text
+from civicroles.functions.text import fold, search_text
 from civicroles.operators.ranking import first_per_group
 from civicroles.sources.schemas import JOBS, POSTING, POSTING_KEY
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from civicroles.operators import ingest, pages
 from civicroles.operators.ranking import number_rows
-from civicroles.session import checkpoint
 from civicroles.sources import providers
 from civicroles.sources.feeds import ALL_FEEDS, Feed, feed_named
+from civicroles.sources.scratch import Stage, staging
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
 
@@ -39,8 +39,9 @@ def harvest(
 
 def unpack_pages(warehouse: Warehouse) -> Written:
     """Split all of ``feed_pages`` into ``page_items``, and set failed responses aside."""
-    items = _unpack(warehouse, warehouse.read("feed_pages"))
-    return warehouse.table("page_items").replace(items, partition_by=BY_FEED_AND_RUN)
+    with staging(warehouse.spark) as stage:
+        items = _unpack(warehouse, warehouse.read("feed_pages"), stage)
+        return warehouse.table("page_items").replace(items, partition_by=BY_FEED_AND_RUN)
 
 
 def land_pages(warehouse: Warehouse) -> Written:
@@ -49,17 +50,18 @@ def land_pages(warehouse: Warehouse) -> Written:
     They are numbered in fetch order after the last item there. A second run adds nothing.
     """
     landed = warehouse.read_or_empty("feed_items")
-    known = landed.select("response_id").distinct()
-    items = _unpack(warehouse, warehouse.read("feed_pages").join(known, "response_id", "left_anti"))
+    new = warehouse.read("feed_pages").join(landed.select("response_id").distinct(), "response_id", "left_anti")
     last_id = landed.agg(F.coalesce(F.max("item_id"), F.lit(0))).scalar()
-    numbered = number_rows(items.drop("title"), FETCH_ORDER, "item_id").withColumn("item_id", F.col("item_id") + last_id)
-    return warehouse.table("feed_items").append(numbered.select(landed.columns), partition_by=BY_FEED_AND_RUN)
+    with staging(warehouse.spark) as stage:
+        numbered = number_rows(_unpack(warehouse, new, stage).drop("title"), FETCH_ORDER, "place")
+        items = numbered.withColumn("item_id", F.col("place") + last_id).select(landed.columns)
+        return warehouse.table("feed_items").append(items, partition_by=BY_FEED_AND_RUN)
 
 
-def screen(warehouse: Warehouse, items: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def screen(warehouse: Warehouse, items: DataFrame, feeds: Sequence[Feed], stage: Stage) -> DataFrame:
     """Parse and screen items once, and set the unreadable ones aside in ``quarantined_items``."""
     public_terms = warehouse.keywords.public if any(feed.screened for feed in feeds) else []
-    screened = checkpoint(ingest.screen_items(items, feeds, public_terms))
+    screened = stage(ingest.screen_items(items, feeds, public_terms))
     warehouse.table("quarantined_items").upsert(ingest.unreadable_items(screened))
     return screened
 
@@ -75,13 +77,14 @@ def ingest_all_feeds(warehouse: Warehouse) -> Written:
 
 
 def _ingest(warehouse: Warehouse, feeds: Sequence[Feed], table: str) -> Written:
-    listings = ingest.first_listings(screen(warehouse, warehouse.read_spread("feed_items"), feeds))
     org_types = {} if all("organization_type" in feed.fields for feed in feeds) else warehouse.keywords.org_types()
     states = warehouse.states if any("place" in feed.fields for feed in feeds) else {}
-    return warehouse.table(table).replace(ingest.to_postings(listings, feeds, org_types, states))
+    with staging(warehouse.spark) as stage:
+        listings = ingest.first_listings(screen(warehouse, warehouse.read_spread("feed_items"), feeds, stage))
+        return warehouse.table(table).replace(ingest.to_postings(listings, feeds, org_types, states))
 
 
-def _unpack(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    opened = checkpoint(pages.open_responses(responses, ALL_FEEDS))
+def _unpack(warehouse: Warehouse, responses: DataFrame, stage: Stage) -> DataFrame:
+    opened = stage(pages.open_responses(responses, ALL_FEEDS))
     warehouse.table("quarantined_pages").upsert(pages.failed_responses(opened))
     return pages.response_items(opened, ALL_FEEDS)

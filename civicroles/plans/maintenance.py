@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.operators import cleanup, deactivation, dedup, diagnostics, labels, rules, stats
+from civicroles.sources.scratch import Stage, staging
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
 
@@ -68,13 +69,13 @@ def backfill_fingerprints(warehouse: Warehouse) -> Written:
 
 def dedup_by_fingerprint(warehouse: Warehouse) -> Written:
     """Keep one active posting per fingerprint."""
-    jobs = dedup.dedup_by_fingerprint(_jobs(warehouse))
+    jobs = dedup.dedup_by_fingerprint(warehouse.read("jobs"))
     return commit_jobs(warehouse, jobs, "dedup_fingerprint", deactivated=deactivated_by("duplicate"))
 
 
 def dedup_by_opening(warehouse: Warehouse) -> Written:
     """Keep one active posting per plain title and state."""
-    jobs = dedup.dedup_by_opening(_jobs(warehouse))
+    jobs = dedup.dedup_by_opening(warehouse.read("jobs"))
     written = commit_jobs(warehouse, jobs, "dedup_opening", deactivated=deactivated_by("duplicate"))
     return warehouse.with_reports(written, active_by_source=stats.active_by_source(written.rows))
 
@@ -113,18 +114,25 @@ def cleanup_pass(warehouse: Warehouse, pass_no: int) -> Written:
 
 def after_sync(warehouse: Warehouse, now: datetime) -> Written:
     """Expire, normalise, classify and de-duplicate, as every sync does at its end."""
-    jobs = cleanup.after_sync(
-        _jobs(warehouse), now, warehouse.states, warehouse.cleanup_rules, warehouse.sector_rules
-    )
-    return commit_jobs(
-        warehouse, jobs, "after_sync", expired=deactivated_by("expired"), duplicates=deactivated_by("duplicate")
-    )
+    with staging(warehouse.spark) as stage:
+        return commit_cleaned(warehouse, cleaned(warehouse, _jobs(warehouse), now, stage), "after_sync")
+
+
+def cleaned(warehouse: Warehouse, jobs: DataFrame, now: datetime, stage: Stage) -> DataFrame:
+    """``jobs`` after the chain that ends a sync, under the warehouse's rules."""
+    return cleanup.after_sync(jobs, now, warehouse.states, warehouse.cleanup_rules, warehouse.sector_rules, stage)
+
+
+def commit_cleaned(warehouse: Warehouse, jobs: DataFrame, tag: str) -> Written:
+    """Commit the table that a sync's cleanup leaves, with its numbers of expired and duplicate rows."""
+    return commit_jobs(warehouse, jobs, tag, expired=deactivated_by("expired"), duplicates=deactivated_by("duplicate"))
 
 
 def overhaul(warehouse: Warehouse) -> Written:
-    """Run every maintenance step once, in order. There is one commit, so a stop leaves no trace."""
-    jobs = cleanup.overhaul(_jobs(warehouse), warehouse.cleanup_rules, warehouse.sector_rules)
-    written = commit_jobs(warehouse, jobs, "overhaul")
+    """Run every maintenance step once, in order. There is one commit, so a stop leaves the table as it was."""
+    with staging(warehouse.spark) as stage:
+        jobs = cleanup.overhaul(_jobs(warehouse), warehouse.cleanup_rules, warehouse.sector_rules, stage)
+        written = commit_jobs(warehouse, jobs, "overhaul")
     return warehouse.with_reports(written, types_after_each_pass=cleanup.types_after_each_pass(written.rows))
 
 

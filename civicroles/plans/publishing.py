@@ -12,7 +12,7 @@ def export(warehouse: Warehouse) -> Written:
     for name in ("subscribers", "network_picks"):
         copy = privacy.without_private(warehouse.read(name))
         warehouse.table(f"internal/{name}").replace(privacy.refuse_private(copy))
-    postings = privacy.public_postings(warehouse.read_spread("jobs"))
+    postings = privacy.public_postings(warehouse.read("jobs"))
     return warehouse.table("public/postings").replace(privacy.refuse_private(postings))
 
 

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 
 from civicroles.functions.pay import PAY_PERIODS_WITH_WEEKS
 from civicroles.operators import cleanup, ingest, stats, upsert
-from civicroles.operators.frames import literal_rows
+from civicroles.operators.frames import literal_rows, union_all
 from civicroles.plans.landing import screen
-from civicroles.plans.maintenance import commit_jobs, deactivated_by
+from civicroles.plans.maintenance import cleaned, commit_cleaned
 from civicroles.sources.feeds import ALL_FEEDS, DAILY_FEEDS, LEGACY_FEEDS, Feed, feed_named
 from civicroles.sources.schemas import POSTING_KEY
+from civicroles.sources.scratch import Stage, staging
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
 
@@ -27,9 +27,8 @@ def sync(warehouse: Warehouse, now: datetime, source: str | None = None, since:
     """Sync the daily feeds, or the one feed named ``source``, from the runs on or after ``since``."""
     feeds = [feed_named(source)] if source else DAILY_FEEDS
 
-    def merge(jobs: DataFrame, listings: DataFrame) -> DataFrame:
-        merged = merge_listings(warehouse, jobs, listings, feeds)
-        return cleanup.after_sync(merged, now, warehouse.states, warehouse.cleanup_rules, warehouse.sector_rules)
+    def merge(jobs: DataFrame, listings: DataFrame, stage: Stage) -> DataFrame:
+        return cleaned(warehouse, merge_listings(warehouse, jobs, listings, feeds), now, stage)
 
     return _run(warehouse, f"sync_{source or 'daily'}", feeds, warehouse.keywords.blocklist, merge, now, since)
 
@@ -38,7 +37,7 @@ def legacy_sync(warehouse: Warehouse, now: datetime, source: str | None = None,
     """The older sync: five feeds, looser admission, and no blocklist, enrichment or de-duplication."""
     feeds = [feed_named(source, LEGACY_FEEDS)] if source else LEGACY_FEEDS
 
-    def merge(jobs: DataFrame, listings: DataFrame) -> DataFrame:
+    def merge(jobs: DataFrame, listings: DataFrame, _: Stage) -> DataFrame:
         org_types = warehouse.keywords.org_types("org_type_old")
         postings = ingest.to_postings(listings, feeds, org_types, warehouse.states, PAY_PERIODS_WITH_WEEKS)
         winners = upsert.run_winners(postings.withColumnRenamed("item_id", "row_no").drop("fingerprint"))
@@ -83,30 +82,31 @@ def _run(
     name: str,
     feeds: Sequence[Feed],
     blocklist: Sequence[str],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame, Stage], DataFrame],
     now: datetime,
     since: date | None,
 ) -> Written:
     """The frame of every sync. Each write is either skipped or harmless when it is run again."""
-    screened, failures = _screen_each(warehouse, feeds, since)
     _, landed_bytes = warehouse.table("feed_items").usage()
-    tag = f"{name}-{since or 'all'}-{int(now.timestamp())}-{landed_bytes}"
-    written = warehouse.table("jobs").written(tag)
-    if not written:
-        jobs = merge(warehouse.read_or_empty("jobs"), ingest.first_listings(screened))
-        written = commit_jobs(
-            warehouse, jobs, tag, expired=deactivated_by("expired"), duplicates=deactivated_by("duplicate")
-        )
-    records = ingest.run_records(screened, blocklist)
-    if failures:
-        records = records.unionByName(_failure_records(warehouse, failures, now), allowMissingColumns=True).fillna(0)
-    _append_to_log(warehouse, records)
+    with staging(warehouse.spark) as stage:
+        screened, failures = _screen_each(warehouse, feeds, since, stage)
+        tag = "-".join([name, str(since or "all"), str(int(now.timestamp())), str(landed_bytes), *failures])
+        written = warehouse.table("jobs").written(tag)
+        if not written:
+            jobs = merge(warehouse.read_or_empty("jobs"), ingest.first_listings(screened), stage)
+            written = commit_cleaned(warehouse, jobs, tag)
+        records = ingest.run_records(screened, blocklist)
+        if failures:
+            records = union_all([records, _failure_records(warehouse, failures, now)]).fillna(0)
+        _append_to_log(warehouse, records)
     written.metrics["failed_feeds"] = sorted(failures)
     written.reports["job_stats"] = report_stats(warehouse, now)
     return written
 
 
-def _screen_each(warehouse: Warehouse, feeds: Sequence[Feed], since: date | None) -> tuple[DataFrame, dict[str, str]]:
+def _screen_each(
+    warehouse: Warehouse, feeds: Sequence[Feed], since: date | None, stage: Stage
+) -> tuple[DataFrame, dict[str, str]]:
     """The screened items, and the error of each feed whose items could not be read.
 
     All feeds share one scan. Only if that fails is each tried alone, so that one does not stop
@@ -116,17 +116,17 @@ def _screen_each(warehouse: Warehouse, feeds: Sequence[Feed], since: date | None
     if since:
         items = items.where(F.col("run_date") >= since)
     try:
-        return screen(warehouse, items, feeds), {}
+        return screen(warehouse, items, feeds, stage), {}
     except (PySparkException, Py4JJavaError):
         log.warning("the feeds could not be read together; trying each alone")
     parts, failures = [ingest.screen_items(warehouse.empty("feed_items"), feeds, [])], {}
     for feed in feeds:
         try:
-            parts.append(screen(warehouse, items, [feed]))
+            parts.append(screen(warehouse, items, [feed], stage))
         except (PySparkException, Py4JJavaError) as error:
             failures[feed.name] = _headline(error)
             log.error("feed %s is left out of this sync: %s", feed.name, failures[feed.name])
-    return reduce(lambda rows, more: rows.unionByName(more), parts), failures
+    return union_all(parts), failures
 
 
 def _headline(error: Exception) -> str:

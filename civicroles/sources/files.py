@@ -1,10 +1,14 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """List, measure, read and create files. Nothing here replaces or removes one."""
+    """List, measure, read and create files. No file that is already there is replaced or removed."""
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
@@ -43,3 +47,13 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    @contextmanager
+    def own_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name, and remove just that folder when the block ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

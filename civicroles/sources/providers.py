@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.functions.text import constant
+from civicroles.functions.expressions import constant
 from civicroles.sources.feeds import feed_named
 
 TIMEOUT_SECONDS = 30

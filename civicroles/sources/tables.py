@@ -107,12 +107,13 @@ class Table:
     def read_spread(self) -> DataFrame:
         """The current rows for work that is heavy per row.
 
-        A table too small to give each core a row group is dealt out to all cores. A large one
-        is left as the scan splits it.
+        A table too small to give each core a row group is dealt out to all cores by its id. A
+        large one is left as the scan splits it.
         """
         (files, size), cores = self.usage(), self.spark.sparkContext.defaultParallelism
         is_small = files < cores and size < cores * ROW_GROUP_BYTES
-        return self.read().repartition(cores) if is_small and size > MIN_SPREAD_BYTES else self.read()
+        rows = self.read()
+        return rows.repartition(cores, rows.columns[0]) if is_small and size > MIN_SPREAD_BYTES else rows
 
     def replace(
         self,

@@ -12,9 +12,9 @@ from civicroles.operators.ingest import RUN, first_listings
 from civicroles.operators.skew import salted_join
 from civicroles.plans.landing import screen
 from civicroles.plans.sync import merge_listings
-from civicroles.session import checkpoint
 from civicroles.sources.feeds import DAILY_FEEDS
 from civicroles.sources.schemas import POSTING_KEY
+from civicroles.sources.scratch import Stage, staging
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming.runner import Intake, read_stream, run_stream
 
@@ -35,25 +35,25 @@ def merge_batch(warehouse: Warehouse, items: DataFrame) -> None:
     start = jobs.find(STREAM_TAG)
     stored = jobs.read(before=start) if jobs.exists(before=start) else warehouse.empty("jobs")
     is_first = not listings.exists()
-    fresh = listings.append(first_listings(screen(warehouse, items, DAILY_FEEDS))).rows
-    touched, standing = (_postings_of(fresh), fresh) if is_first else _revisit(listings.read(), fresh)
-    before = stored.join(touched, list(POSTING_KEY), "left_semi")
-    merged = merge_listings(warehouse, before, standing, DAILY_FEEDS)
-    if is_first:
-        jobs.upsert(merged, STREAM_TAG)
-        return
-    # A posting that only a displaced item had brought in must leave again.
-    merged = checkpoint(merged)
-    jobs.upsert(merged, STREAM_TAG, deleted=touched.join(merged, list(POSTING_KEY), "left_anti"))
+    with staging(warehouse.spark) as stage:
+        fresh = listings.append(first_listings(screen(warehouse, items, DAILY_FEEDS, stage))).rows
+        touched, standing = (_postings_of(fresh), fresh) if is_first else _revisit(listings.read(), fresh, stage)
+        merged = merge_listings(warehouse, stored.join(touched, list(POSTING_KEY), "left_semi"), standing, DAILY_FEEDS)
+        if is_first:
+            jobs.upsert(merged, STREAM_TAG)
+        else:
+            # A posting that only a displaced item had brought in must leave again.
+            merged = stage(merged)
+            jobs.upsert(merged, STREAM_TAG, deleted=touched.join(merged, list(POSTING_KEY), "left_anti"))
     if listings.is_fragmented():
         listings.replace(first_listings(listings.read()), "compaction")
 
 
-def _revisit(seen: DataFrame, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _revisit(seen: DataFrame, fresh: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """The postings that fresh items or their rivals belong to, and the items that now stand for those."""
-    touched = checkpoint(_postings_of(seen.join(fresh.select(*LISTING), list(LISTING), "left_semi")))
+    touched = stage(_postings_of(seen.join(fresh.select(*LISTING), list(LISTING), "left_semi")))
     claimed = salted_join(seen.select(*LISTING, "source_id", "item_id"), touched, POSTING_KEY, "item_id")
-    firsts = checkpoint(first_listings(seen.join(claimed.select(*LISTING), list(LISTING), "left_semi")))
+    firsts = stage(first_listings(seen.join(claimed.select(*LISTING), list(LISTING), "left_semi")))
     return touched, salted_join(firsts, touched, POSTING_KEY, "item_id")
 
 

@@ -4,8 +4,6 @@ import random
 import re
 from collections import defaultdict
 
-import pytest
-
 from civicroles.operators import clusters, components, similarity
 from civicroles.queries import reports, reports_sql
 from civicroles.sources.warehouse import Warehouse

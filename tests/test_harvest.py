@@ -4,8 +4,6 @@ import json
 from datetime import timedelta
 from itertools import pairwise
 
-import pytest
-
 from civicroles.plans import landing, sync
 from civicroles.sources.providers import Endpoint, read_endpoints
 from tests.support import NOW, day, make_warehouse, records
