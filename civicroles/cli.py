@@ -141,9 +141,7 @@ def _add_table_commands(command: Callable[..., argparse.ArgumentParser]) -> None
         "maintain", "rework the stored table", lambda store, args: _call(MAINTENANCE_STEPS[args.step], store, args.now)
     )
     maintain.add_argument("step", choices=MAINTENANCE_STEPS)
-    report = command(
-        "report", "write a diagnostic report", lambda store, args: store.report(args.name, REPORTS[args.name](store.spark, store))
-    )
+    report = command("report", "write a diagnostic report", _report)
     report.add_argument("name", choices=REPORTS)
     command("export", "publish the active postings", lambda store, _: publishing.export(store))
     command("history", "write the versions of each posting", lambda store, _: publishing.write_history(store))
@@ -212,6 +210,10 @@ def _stream(store: Warehouse, args: Arguments) -> Result:
     return _call(partial(STREAMS[args.name], intake=intake), store, args.fixed_now)
 
 
+def _report(store: Warehouse, args: Arguments) -> Result:
+    return store.report(args.name, REPORTS[args.name](store.spark, store))
+
+
 def _search(store: Warehouse, args: Arguments) -> Result:
     args.closing_soon_from = args.now if args.closing_soon else None
     filters = search.Filters(**{field.name: getattr(args, field.name) for field in fields(search.Filters)})
@@ -219,7 +221,8 @@ def _search(store: Warehouse, args: Arguments) -> Result:
         return search.facet_counts(store.read("jobs"), filters, store.states).orderBy("facet", "facet_value")
     page = search.page(search.matching(store.read("jobs"), filters, store.states), args.sort, args.page)
     return page.orderBy("pos").select(
-        "pos", "total_count", "title", "organization", "location_state", "salary_max", "posted_date", "closing_date", "id"
+        "pos", "total_count", "id", "title", "organization", "location_state",
+        "salary_max", "posted_date", "closing_date",
     )
 
 

@@ -48,6 +48,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         ties = roots.select(F.array_min("roots").alias("other"), F.explode("roots").alias("node"))
         edges = checkpoint(ties.where("node != other").distinct())
 
+    # What is left has been counted and is no more than any other task was given.
     components = checkpoint(_merge_locally(_with_ranks(edges, seed=len(contractions)).coalesce(1)))
     for contraction in reversed(contractions):
         joined = salted_join(contraction, components.withColumnRenamed("node", "root"), ["root"], "node", "left")

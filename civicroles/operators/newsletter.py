@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,8 +97,9 @@ def fill_template(values: DataFrame, template: str = DEFAULT_TEMPLATE) -> DataFr
     escaped = escape_html(F.when(F.col("placeholder").endswith("_URL"), safe_link(value)).otherwise(value))
     lookup = values.agg(F.map_from_entries(F.collect_list(F.struct("placeholder", escaped))).alias("lookup"))
     pieces = constant(_pieces(template), "array<struct<needs string, text string, placeholder string>>")
-    shown = F.filter(pieces, lambda piece: piece.needs.isNull() | F.try_element_at("lookup", piece.needs).isNotNull())
-    filled = F.transform(shown, lambda piece: F.concat_ws("", piece.text, F.try_element_at("lookup", piece.placeholder)))
+    value_of = partial(F.try_element_at, "lookup")
+    shown = F.filter(pieces, lambda piece: piece.needs.isNull() | value_of(piece.needs).isNotNull())
+    filled = F.transform(shown, lambda piece: F.concat_ws("", piece.text, value_of(piece.placeholder)))
     return lookup.select(F.array_join(filled, "").alias("html"))
 
 

@@ -120,9 +120,10 @@ def best_fits(subscribers: DataFrame, jobs: DataFrame, now: datetime) -> DataFra
         search_text("title", "description").alias("text"),
     )
     in_title = F.lower("title").contains(F.col("keyword"))
+    area_points = F.when(in_title, AREA_POINTS_IN_TITLE).otherwise(AREA_POINTS_IN_TEXT)
     offers = _offers(postings, profiles).withColumns({
         "level_points": F.when(F.col("level") == ANY, 0).otherwise(LEVEL_POINTS),
-        "area_points": F.when(F.col("keyword") == ANY, 0).when(in_title, AREA_POINTS_IN_TITLE).otherwise(AREA_POINTS_IN_TEXT),
+        "area_points": F.when(F.col("keyword") == ANY, 0).otherwise(area_points),
     })
     score = F.col("level_points") + F.col("area_points") + F.col("appeal_points")
     best = _best_offers(wishes, offers, [score.desc(), F.asc("id")]).withColumns({
@@ -188,7 +189,8 @@ def _offers(postings: DataFrame, profiles: DataFrame) -> DataFrame:
 def _best_offers(wishes: DataFrame, offers: DataFrame, order: Sequence[Column]) -> DataFrame:
     short_lists = top_per_group(offers, CELL, order, LIST_LENGTH).drop("pos")
     offered = salted_join(wishes, short_lists, CELL, "subscriber_id").repartition("subscriber_id")
-    return top_per_group(first_per_group(offered, ["subscriber_id", "id"], order), ["subscriber_id"], order, LIST_LENGTH)
+    once_each = first_per_group(offered, ["subscriber_id", "id"], order)
+    return top_per_group(once_each, ["subscriber_id"], order, LIST_LENGTH)
 
 
 def _appeal(now: datetime) -> Column:

@@ -62,7 +62,8 @@ PRINTED_LINES = """
         FROM jobs LEFT JOIN us_states ON code = upper(location_state) WHERE is_active)"""
 
 _SEGMENTS = "unnest(['federal', 'state_local', 'all'])"
-_HEADING_NO = "CASE WHEN organization_type = 'federal' THEN 1 WHEN organization_type IN ('state', 'local') THEN 2 ELSE 3 END"
+_HEADING_NO = """CASE WHEN organization_type = 'federal' THEN 1
+    WHEN organization_type IN ('state', 'local') THEN 2 ELSE 3 END"""
 
 DIGEST_ENTRIES = f"""
     WITH lines AS ({PRINTED_LINES})

@@ -136,7 +136,8 @@ def infer_org_type(spark: SparkSession, data: Data) -> DataFrame:
 def infer_sector(spark: SparkSession, data: Data) -> DataFrame:
     """The sector that each incoming posting's title suggests."""
     warehouse = Warehouse.of(spark, data)
-    return upsert.enrich(warehouse.read("incoming_jobs"), warehouse.keywords.sectors).select("row_no", "sector").distinct()
+    enriched = upsert.enrich(warehouse.read("incoming_jobs"), warehouse.keywords.sectors)
+    return enriched.select("row_no", "sector").distinct()
 
 
 def infer_entry_level(spark: SparkSession, data: Data) -> DataFrame:

@@ -103,7 +103,8 @@ _ENTRY_LEVELS = r"""
         true], true) END AS test_no FROM previous)"""
 
 _EMPLOYMENT_TYPES = _respelling("employment_type", f"""nullif(regexp_extract(
-    regexp_replace(lower({trimmed("employment_type")}), '[- ]', '_', 'g'), '^(full_time|part_time|internship)$'), '')""")
+    regexp_replace(lower({trimmed("employment_type")}), '[- ]', '_', 'g'),
+    '^(full_time|part_time|internship)$'), '')""")
 
 _STATES = _respelling("location_state", state_code("location_state"))
 

@@ -11,7 +11,8 @@ JOB_STATS = f"""
     UNION ALL SELECT 'by_org_type', organization_type, count(*), NULL FROM jobs WHERE is_active GROUP BY 2
     UNION ALL (SELECT 'by_state', location_state, count(*), NULL FROM jobs
         WHERE is_active AND location_state <> '' GROUP BY 2 ORDER BY 3 DESC, 2 LIMIT 15)
-    UNION ALL (SELECT 'last_sync', source, jobs_fetched, completed_at FROM sync_log ORDER BY 4 DESC, 2, 3 DESC LIMIT 1)"""
+    UNION ALL (SELECT 'last_sync', source, jobs_fetched, completed_at FROM sync_log
+        ORDER BY 4 DESC, 2, 3 DESC LIMIT 1)"""
 
 _TYPE_COUNTS = ", ".join(
     f"count(*) FILTER (is_active AND organization_type = '{name}') AS {name}_jobs"
@@ -74,7 +75,8 @@ _EMPLOYER = f"lower({trimmed('organization')})"
 
 BLOCKED_EMPLOYERS = f"""
     SELECT DISTINCT term,
-        (SELECT count(DISTINCT row_no) FROM incoming_jobs WHERE {_EMPLOYER} = term AND source_id <> '') AS incoming_rows,
+        (SELECT count(DISTINCT row_no) FROM incoming_jobs WHERE {_EMPLOYER} = term AND source_id <> '')
+            AS incoming_rows,
         (SELECT count(*) FROM jobs WHERE {_EMPLOYER} = term) AS stored_rows,
         (SELECT count(*) FROM jobs WHERE {_EMPLOYER} = term AND is_active) AS still_active
     FROM keyword_terms WHERE list_name = 'blocklist'"""

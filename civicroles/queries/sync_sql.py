@@ -29,7 +29,8 @@ def _layers(winners: str) -> str:
 def _merged(winners: str) -> str:
     latest = ", ".join(f"arg_max({name}, run_date) AS {name}" for name in _MERGED)
     return f"""(SELECT source, source_id, {latest}, max(experience_level) AS experience_level,
-            coalesce(max(id), CAST(CAST(md5(concat_ws(':', length(source), source, source_id)) AS UUID) AS VARCHAR)) AS id,
+            coalesce(max(id), CAST(CAST(md5(concat_ws(':', length(source), source, source_id)) AS UUID) AS VARCHAR))
+                AS id,
             CASE WHEN count(id) > 0 THEN max(created_at) ELSE arg_min(fetched_at, run_date) END AS created_at,
             max(updated_at) AS updated_at
         FROM {_layers(winners)} GROUP BY source, source_id)"""

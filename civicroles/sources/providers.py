@@ -34,6 +34,8 @@ PACE = {
     "careerjet": (2, 0.5),
 }
 
+_FETCHED = "source string, query_no bigint, page int, fetched_at timestamp, http_status int, body string"
+
 Answer = tuple[int | None, str | None]
 """The HTTP status and body of a response; both None if there was no answer."""
 
@@ -115,9 +117,10 @@ def fetch_searches(
         searches.where(F.col("source").isin(list(endpoints)))
         .repartitionByRange(max(1, sum(lanes.values())), "source", lane)
         .sortWithinPartitions("query_no")
-        .mapInPandas(fetch, "source string, query_no bigint, page int, fetched_at timestamp, http_status int, body string")
+        .mapInPandas(fetch, _FETCHED)
     )
-    return responses.withColumns({"response_id": F.xxhash64("query_no", "page", "fetched_at"), "run_date": F.lit(run_date)})
+    response_id = F.xxhash64("query_no", "page", "fetched_at")
+    return responses.withColumns({"response_id": response_id, "run_date": F.lit(run_date)})
 
 
 def _ask(

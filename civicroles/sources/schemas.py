@@ -52,7 +52,8 @@ def _ddl(columns: dict[str, str]) -> str:
 
 _FETCH = "source string, run_date date, query_no bigint, page int"
 
-SCHEMAS = {
+# The tables that a data folder may supply.
+INPUT_SCHEMAS = {
     "jobs": _ddl(JOBS),
     "incoming_jobs": f"""
         row_no bigint, run_date date, fetched_at timestamp, source string, source_id string,
@@ -79,6 +80,19 @@ SCHEMAS = {
         none_of array<struct<field string, pattern string>>, no_location boolean""",
 }
 
+# The tables that streams keep current. They can be read before the first file has landed.
+STREAM_SCHEMAS = {
+    "first_fetches": """
+        run_date date, source string, source_id string, row_no bigint, fetched_at timestamp,
+        title string, organization string""",
+    "kept_postings": "group_key string, source string, source_id string, row_no bigint, last_seen_at timestamp",
+    "feed_volume": "source string, hour_start timestamp, deliveries bigint, item_count bigint, unreadable bigint",
+    "level_top_picks": """
+        organization_type string, pos int, source string, source_id string, title string, closing_date timestamp""",
+}
+
+SCHEMAS = {**INPUT_SCHEMAS, **STREAM_SCHEMAS}
+
 # The keys of the tables that are changed row by row.
 KEYS = {
     "jobs": POSTING_KEY,

@@ -6,6 +6,7 @@ ever overwritten. A table takes one writer at a time.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from civicroles.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMMITTED.json"
 DELETED = "_deleted"
 MAX_PENDING_CHANGES = 16
@@ -210,3 +213,4 @@ class Table:
 
     def _finish(self, path: str, metrics: Mapping) -> None:
         self._files.create(f"{path}/{MARKER}", json.dumps(dict(metrics), default=str))
+        log.info("committed %s %s", path, metrics)

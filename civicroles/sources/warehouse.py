@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from civicroles.session import shared_folder
 from civicroles.sources.files import Files
-from civicroles.sources.schemas import KEYS, SCHEMAS
+from civicroles.sources.schemas import INPUT_SCHEMAS, KEYS, SCHEMAS
 from civicroles.sources.tables import Table, Written
 from civicroles.sources.vocabulary import Keywords, collect_vocabulary
 
@@ -31,7 +31,7 @@ class Warehouse:
         return data if isinstance(data, cls) else cls(spark, data)
 
     def table(self, name: str) -> Table:
-        seed = f"{self.data_dir}/{name}.parquet" if name in SCHEMAS else None
+        seed = f"{self.data_dir}/{name}.parquet" if name in INPUT_SCHEMAS else None
         return Table(self.spark, f"{self.root}/{name}", SCHEMAS.get(name), KEYS.get(name, ()), seed)
 
     def read(self, name: str) -> DataFrame:

@@ -4,14 +4,15 @@ Every choice among rows is a minimum or maximum of a struct. That is the same in
 arrival, and it is combined before the shuffle, so a hot key costs one row per task.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.dates import utc_hour
 from civicroles.functions.keys import opening_key, source_rank
 from civicroles.functions.status import GOVERNMENT_LEVELS, has_source_id, in_digest_area, is_open
+from civicroles.operators.frames import union_all
 from civicroles.operators.ingest import is_readable
 from civicroles.operators.preferences import LIST_LENGTH
 from civicroles.operators.ranking import top_per_group
@@ -60,30 +61,40 @@ def feed_volume(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
         ))
 
     run_stream(warehouse, "feed_volume", per_item, recount, intake)
-    return volume.read()
+    return warehouse.read_or_empty("feed_volume")
 
 
 def level_top_picks(warehouse: Warehouse, now: datetime | None = None, intake: Intake = Intake()) -> DataFrame:
     """The digest's best postings per government level, as of ``now`` or else of each batch.
 
-    Every posting's current row is kept, so that the next moves up when one stops being eligible.
+    A batch usually competes with the standing picks only. Every posting's current row is kept as
+    well, so that the next can move up when a pick changes or closes.
     """
     shown = ("organization_type", "title", "closing_date", "location_state", "is_remote")
     latest = F.max(F.struct("run_date", F.bitwise_not("row_no").alias("earliness"), *shown))
     changes = _incoming(warehouse, intake).groupBy(*POSTING_KEY).agg(latest.alias("row"))
     postings, picks = warehouse.table("current_postings"), warehouse.table("level_top_picks")
 
-    def rank(changed: DataFrame) -> None:
-        postings.upsert(changed)
-        has_level = F.col("organization_type").isin(*GOVERNMENT_LEVELS)
-        eligible = postings.read().where(has_level & is_open(now or datetime.now().astimezone()) & in_digest_area())
+    def rank(batch: DataFrame) -> None:
+        still_open = is_open(now or datetime.now(timezone.utc))
+        eligible = F.col("organization_type").isin(*GOVERNMENT_LEVELS) & still_open & in_digest_area()
+        changed = postings.upsert(batch).rows
+        if picks.exists() and _all_stand(picks.read(), changed, still_open):
+            contenders = union_all([picks.read(), changed.where(eligible)])
+        else:
+            contenders = postings.read().where(eligible)
         order = [F.desc_nulls_last("closing_date"), *POSTING_KEY]
-        best = top_per_group(eligible, ["organization_type"], order, LIST_LENGTH)
+        best = top_per_group(contenders, ["organization_type"], order, LIST_LENGTH)
         picks.replace(best.select("organization_type", "pos", *POSTING_KEY, "title", "closing_date"))
 
     current = changes.select(*POSTING_KEY, *(f"row.{name}" for name in shown))
     run_stream(warehouse, "level_top_picks", current, rank, intake)
-    return picks.read()
+    return warehouse.read_or_empty("level_top_picks")
+
+
+def _all_stand(picks: DataFrame, changed: DataFrame, still_open: Column) -> bool:
+    """Whether no pick has closed or is among the changed postings."""
+    return picks.where(~still_open).isEmpty() and changed.join(picks, list(POSTING_KEY), "left_semi").isEmpty()
 
 
 def _incoming(warehouse: Warehouse, intake: Intake) -> DataFrame:
@@ -91,6 +102,5 @@ def _incoming(warehouse: Warehouse, intake: Intake) -> DataFrame:
 
 
 def _keep(warehouse: Warehouse, name: str, updates: DataFrame, intake: Intake) -> DataFrame:
-    table = warehouse.table(name)
-    run_stream(warehouse, name, updates, table.upsert, intake)
-    return table.read()
+    run_stream(warehouse, name, updates, warehouse.table(name).upsert, intake)
+    return warehouse.read_or_empty(name)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civicroles.sources.schemas import SCHEMAS
+from civicroles.sources.schemas import INPUT_SCHEMAS, SCHEMAS
 from civicroles.sources.warehouse import Warehouse
 
 NOW = datetime(2026, 3, 18, 12, tzinfo=timezone.utc)
@@ -84,7 +84,7 @@ def make_warehouse(spark, folder: Path, **tables) -> Warehouse:
         "sector_rules": [(1, "finance", "title", "(budget|tax$)")],
     }
     (folder / "data").mkdir(parents=True)
-    for name in SCHEMAS:
+    for name in INPUT_SCHEMAS:
         if (rows := tables.get(name, vocabularies.get(name, []))) is not None:
             pq.write_table(arrow_table(name, rows), folder / "data" / f"{name}.parquet")
     return Warehouse(spark, folder / "data", folder / "warehouse")
@@ -108,7 +108,7 @@ def stored(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in INPUT_SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return pa.table(connection.sql(sql))
 

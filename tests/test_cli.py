@@ -49,7 +49,7 @@ def test_command(run, line, shown):
     assert shown in run(line)
 
 
-@pytest.mark.parametrize("line", ["sync --source nowhere", "sync --stats --expire", "digest --segment county", "report"])
+@pytest.mark.parametrize("line", ["sync --source x", "sync --stats --expire", "digest --segment x", "report"])
 def test_wrong_usage_is_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)

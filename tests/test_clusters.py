@@ -72,7 +72,7 @@ def test_partners_hidden_among_shared_boilerplate_are_found(spark):
     choose = random.Random(11)
     boilerplate = " ".join(f"common{number}" for number in range(40))
     endings = (" ".join(choose.choices(["red", "green", "blue"], k=16)) for _ in range(1500))
-    jobs = [job(f"{number:04d}", description=f"{boilerplate} own{number} {ending}") for number, ending in enumerate(endings)]
+    jobs = [job(f"{n:04d}", description=f"{boilerplate} own{n} {ending}") for n, ending in enumerate(endings)]
     found = keyed(similarity.near_duplicates(frame(spark, "jobs", jobs)))
     assert len(found) > 1000
     assert_near_duplicates(found, jobs)
@@ -80,6 +80,7 @@ def test_partners_hidden_among_shared_boilerplate_are_found(spark):
 
 def test_near_duplicates_on_the_threshold_and_in_short_texts(spark):
     texts = {"a": "a b c d e f", "b": "A, b; c D e f g", "c": "x y", "d": "x y", "e": None, "f": "x y z", "g": "X-Y-Z!"}
-    found = similarity.near_duplicates(frame(spark, "jobs", [job(name, description=text) for name, text in texts.items()]))
+    jobs = [job(name, description=text) for name, text in texts.items()]
+    found = similarity.near_duplicates(frame(spark, "jobs", jobs))
     assert sorted(tuple(row.values()) for row in records(found)) == [("b", "a", 0.8), ("g", "f", 1.0)]
     assert similarity.near_duplicates(frame(spark, "jobs", [])).isEmpty()

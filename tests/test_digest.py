@@ -30,7 +30,8 @@ def warehouse(spark, tmp_path):
             job("f", title=HOSTILE_TITLE, organization_type="federal", is_remote=True, application_url=HOSTILE_LINK),
             job(
                 "o", title="Aide", organization="Trust", location_city="Varwick", location_state="IL",
-                salary_min=1000.0, salary_max=2000.0, closing_date=at(days=18), application_url="https://a.example/?a&b",
+                salary_min=1000.0, salary_max=2000.0, closing_date=at(days=18),
+                application_url="https://a.example/?a&b",
             ),
         ],
         network_picks=[pick("Analyst", source_note="a friend", notes="Worth a look")],
@@ -66,7 +67,8 @@ def test_values_never_break_the_html_digest(warehouse):
 
 def test_without_postings_each_segment_still_gets_a_document(spark, tmp_path):
     documents = records(queries.weekly_digest_html(spark, make_warehouse(spark, tmp_path)))
-    assert [(row["top_count"], row["network_count"], row["radar_count"], row["links"]) for row in documents] == [(0, 0, 0, [])] * 3
+    contents = [(row["top_count"], row["network_count"], row["radar_count"], row["links"]) for row in documents]
+    assert contents == [(0, 0, 0, [])] * 3
     assert all(notice in row["html"] for row in documents for _, notice in rendering.SECTIONS.values())
 
 
@@ -90,7 +92,10 @@ def test_the_radar_removes_top_picks_without_refilling(spark):
         job("program", title="Fellow", is_remote=True, closing_date=at(days=1)),
         job("too far", title="Fellow", is_remote=True, closing_date=at(days=60), application_url="far"),
         job("no link", is_remote=True, closing_date=at(days=50)),
-        *(job(f"p{n}", title="Intern", is_remote=True, closing_date=at(days=40 - n), application_url="p") for n in range(9)),
+        *(
+            job(f"p{n}", title="Intern", is_remote=True, closing_date=at(days=40 - n), application_url="p")
+            for n in range(9)
+        ),
     ])
     on_radar = digest.radar(jobs, NOW)
     assert list(keyed(on_radar)) == ["program"]
@@ -107,7 +112,10 @@ def test_the_newsletter_leaves_only_the_unsubscribe_link(warehouse):
 
 
 def test_the_newsletter_takes_any_template(warehouse):
-    template = "{{WEEK_OF}}|{{S1_COUNT}}|{{S3_1_TITLE}}|<!--slot S2_1-->{{S2_1_ORG}}!<!--/slot--><!--slot S2_2-->?<!--/slot-->."
+    template = (
+        "{{WEEK_OF}}|{{S1_COUNT}}|{{S3_1_TITLE}}|"
+        "<!--slot S2_1-->{{S2_1_ORG}}!<!--/slot--><!--slot S2_2-->?<!--/slot-->."
+    )
     [file] = Path(mailing.write_newsletter(warehouse, NOW, template).path).glob("*.html")
     assert file.read_text("utf-8") == "March 16, 2026|1||Agency!."
 

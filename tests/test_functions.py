@@ -24,7 +24,7 @@ def test_strip_markup(spark):
     check(spark, text.strip_markup, {
         None: "",
         "<p>One</p>\n<p>Two</p>\n": "One\nTwo",
-        "<div\n id='a'> Text\t</div>　": "Text",
+        "<div\n id='a'>\xa0Text\t</div>\u3000": "Text",
         "a&nbsp;<script>b</script>": "a&nbsp;b",
         "a <> b": "a <> b",
         "<><b>x": "<>x",
@@ -44,7 +44,9 @@ def test_word_grams_ignore_case_and_punctuation(spark):
 
 
 def test_links_that_run_scripts_are_dropped(spark):
-    check(spark, text.safe_link, {" Java\tScript:x()": "", "data:text/html,x": "", "https://a.example": "https://a.example"})
+    # The script links are made up for the test.
+    cases = {" Java\tScript:x()": "", "data:text/html,x": "", "https://a.example": "https://a.example"}
+    check(spark, text.safe_link, cases)
 
 
 def test_feed_dates(spark):
@@ -73,7 +75,7 @@ def test_printed_dates_and_hours_are_in_utc(spark):
 
 def test_places(spark):
     check(spark, lambda place: F.array(places.place_city(place), places.place_state(place, STATES)), {
-        " Varwick ,\til ": ["Varwick", "IL"],
+        " Varwick ,\til\xa0": ["Varwick", "IL"],
         "Varwick, Cook County, virginia, TX": ["Varwick", "VA"],
         "Varwick, IL 00417": ["Varwick", None],
         "Illinois": ["Illinois", None],
@@ -93,7 +95,9 @@ def test_pay_ranges(spark, periods, per_week):
         "Competitive, hourly": (None, None, None),
         None: (None, None, None),
     }
-    parsed = evaluate(spark, lambda value: F.struct(*pay.pay_range(value, pay.pay_amounts(value), periods).values()), cases)
+    parsed = evaluate(
+        spark, lambda value: F.struct(*pay.pay_range(value, pay.pay_amounts(value), periods).values()), cases
+    )
     assert [tuple(result.values()) for result in parsed] == list(cases.values())
 
 
@@ -121,7 +125,9 @@ def test_only_one_whole_item_element_is_readable(spark):
     ]
     check(spark, lambda value: payloads.read_xml(value, "item", "title array<string>"), {
         "<item/>": {"title": None},
-        '<?xml version="1.0"?>\n<item><title lang="en"> a &amp; <![CDATA[<b>]]></title></item>\n': {"title": [" a & <b>"]},
+        '<?xml version="1.0"?>\n<item><title lang="en"> a &amp; <![CDATA[<b>]]></title></item>\n': {
+            "title": [" a & <b>"]
+        },
         "<!-- c --><item><x><title>no</title></x><title>a</title><title/></item>": {"title": ["a", ""]},
         **dict.fromkeys(broken),
     })
@@ -139,7 +145,8 @@ def test_term_search_equals_plain_containment(spark, terms, texts):
     results = evaluate(
         spark,
         lambda value: F.struct(
-            matching.contains_any(value, terms).alias("any"), F.sort_array(matching.terms_found(value, terms)).alias("all")
+            matching.contains_any(value, terms).alias("any"),
+            F.sort_array(matching.terms_found(value, terms)).alias("all"),
         ),
         texts,
     )

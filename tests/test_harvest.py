@@ -8,7 +8,12 @@ from civicroles.plans import landing, sync
 from civicroles.sources.providers import Endpoint, read_endpoints
 from tests.support import NOW, day, make_warehouse, records
 
-SEARCHES = [(1, "adzuna", "two", "Illinois"), (2, "adzuna", "many", None), (3, "jooble", "down", None), (4, "jobicy", None, None)]
+SEARCHES = [
+    (1, "adzuna", "two", "Illinois"),
+    (2, "adzuna", "many", None),
+    (3, "jooble", "down", None),
+    (4, "jobicy", None, None),
+]
 ENDPOINTS = {
     "adzuna": Endpoint("https://provider.example/$keyword/$page", pages=4, pause=0.05),
     "jooble": Endpoint("https://provider.example/$keyword/$page", pages=4, pause=0),
@@ -51,7 +56,11 @@ def test_from_nothing_to_a_board(spark, tmp_path):
 def test_requests_escape_their_values(monkeypatch):
     # The key is made up for the test.
     monkeypatch.setenv("PROVIDER_KEY", "not-a-key")
-    settings = {"url": "https://provider.example/?q=$keyword", "body": '{"in":"$location"}', "headers": {"K": "$PROVIDER_KEY"}}
+    settings = {
+        "url": "https://provider.example/?q=$keyword",
+        "body": '{"in":"$location"}',
+        "headers": {"K": "$PROVIDER_KEY"},
+    }
     endpoint = read_endpoints(json.dumps({"findwork": settings}))["findwork"]
     request = endpoint.request("a&b c", 'The "City"', 1)
     assert (endpoint.pages, request.get_method(), request.headers) == (3, "POST", {"K": "not-a-key"})

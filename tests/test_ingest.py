@@ -33,7 +33,7 @@ ITEMS = [
     json_item(3, "jooble", link="a", title="Civic Chief"),
     json_item(4, "jooble", link="b", title="Clerk, City", company="of", snippet=None, salary="9 an hour"),
     json_item(5, "jooble", link="c", title="Civic Aide", id=-9007199254740993),
-    json_item(6, "jooble", link="d", title="Civic Aide", id=7, company=" ACME Staffing "),
+    json_item(6, "jooble", link="d", title="Civic Aide", id=7, company=" ACME Staffing\xa0"),
     json_item(7, "jooble", link="e", title="Civic Aide", id=7),
     json_item(8, "jooble", run=15, link="a", title="Civic Chief"),
     item(9, "jooble", '{"link":"f","title":"Civic'),

@@ -70,7 +70,8 @@ def test_nothing_is_learned_without_labels(spark, tmp_path, name):
 
 def test_every_unknown_posting_is_in_one_counted_cluster(spark, data_dir):
     clustered = keyed(queries.cluster_unknown_postings(spark, data_dir))
-    unknowns = {row["id"] for row in stored(data_dir, "jobs") if row["is_active"] and row["organization_type"] == "unknown"}
+    active = [row for row in stored(data_dir, "jobs") if row["is_active"]]
+    unknowns = {row["id"] for row in active if row["organization_type"] == "unknown"}
     sizes = Counter(row["cluster_no"] for row in clustered.values())
     assert set(clustered) == unknowns
     assert all(row["cluster_size"] == sizes[row["cluster_no"]] and row["top_terms"] for row in clustered.values())
@@ -89,4 +90,5 @@ def test_clusters_recover_hidden_employer_types(spark, small_dir):
 @pytest.mark.parametrize("count", [0, 3])
 def test_postings_without_text_form_one_cluster(spark, count):
     jobs = frame(spark, "jobs", [job(str(number), organization_type="unknown") for number in range(count)])
-    assert [(row["cluster_no"], row["cluster_size"]) for row in records(topics.cluster_unknowns(jobs))] == [(1, count)] * count
+    clustered = records(topics.cluster_unknowns(jobs))
+    assert [(row["cluster_no"], row["cluster_size"]) for row in clustered] == [(1, count)] * count

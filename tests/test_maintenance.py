@@ -25,7 +25,10 @@ STEPS = {
     "overhaul": (maintenance.overhaul, ["is_active", "organization_type", "fingerprint", "sector", "is_entry_level"]),
     "after_sync": (
         lambda warehouse: maintenance.after_sync(warehouse, NOW),
-        ["is_active", "organization_type", "location_state", "employment_type", "experience_level", "sector", "is_entry_level"],
+        [
+            "is_active", "organization_type", "location_state", "employment_type", "experience_level",
+            "sector", "is_entry_level",
+        ],
     ),
 }
 
@@ -96,7 +99,8 @@ def test_columns_are_added_to_a_table_written_without_them(spark, tmp_path):
     old.write.parquet(f"{warehouse.data_dir}/jobs.parquet")
     for step in (maintenance.classify_sectors, maintenance.classify_entry_levels, maintenance.backfill_fingerprints):
         step(warehouse)
-    direct = labels.backfill_fingerprints(labels.classify_entry_levels(labels.classify_sectors(old, warehouse.sector_rules)))
+    direct = labels.classify_sectors(old, warehouse.sector_rules)
+    direct = labels.backfill_fingerprints(labels.classify_entry_levels(direct))
     for [row] in map(records, (warehouse.read("jobs"), direct)):
         assert (row["sector"], row["is_entry_level"], len(row["fingerprint"])) == ("finance", True, 32)
 

@@ -10,7 +10,10 @@ from tests.support import NOW, assert_same_rows, at, job, make_warehouse, record
 
 LEVELS = ["federal", "state", "fellowship", "Federal", "", None]
 AREAS = ["comms", "Comms", "finance", "HEALTH", "c++", "%", "é", "public health policy", "", None]
-TITLES = ["Budget Fellow", "Communications Aide", "C++ Café Cook", "Public Health Policy Aide", "Public Health Aide", "", None]
+TITLES = [
+    "Budget Fellow", "Communications Aide", "C++ Café Cook", "Public Health Policy Aide", "Public Health Aide",
+    "", None,
+]
 
 
 def sample(rare_areas: int):
@@ -24,7 +27,8 @@ def sample(rare_areas: int):
         }
         for number in range(120)
     ]
-    subscribers.append({"subscriber_id": -1, "is_active": True, "gov_levels": [], "func_areas": [f"area {n}" for n in range(rare_areas)]})
+    rare = [f"area {n}" for n in range(rare_areas)]
+    subscribers.append({"subscriber_id": -1, "is_active": True, "gov_levels": [], "func_areas": rare})
     jobs = [
         job(
             f"{number:03d}",
@@ -45,7 +49,9 @@ def sample(rare_areas: int):
 def fit_score(subscriber, posting) -> float:
     title, description = ((posting[name] or "").lower() for name in ("title", "description"))
     levels, areas = ([wish for wish in subscriber[name] or [] if wish] for name in ("gov_levels", "func_areas"))
-    level_met = any("fellow" in title if level == "fellowship" else level == posting["organization_type"] for level in levels)
+    level_met = any(
+        "fellow" in title if level == "fellowship" else level == posting["organization_type"] for level in levels
+    )
     keywords = [preferences.AREA_KEYWORDS.get(area, area.lower()) for area in areas]
     area = max((45 if word in title else 20 * (word in f"{title} {description}") for word in keywords), default=45)
     freshness = min(1, max(0, 1 - (NOW - posting["posted_date"]).days / 60)) if posting["posted_date"] else 0

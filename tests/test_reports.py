@@ -22,7 +22,8 @@ def test_distinct_estimates_are_close(spark, data_dir):
             FROM jobs WHERE is_active GROUP BY 2"""
         for dimension, label in labels.items()
     )).to_pylist()
-    estimates = {(row["dimension"], row["label"]): row for row in records(reports.approx_distinct_counts(spark, data_dir))}
+    estimated = records(reports.approx_distinct_counts(spark, data_dir))
+    estimates = {(row["dimension"], row["label"]): row for row in estimated}
     assert len(estimates) == len(exact)
     for truth in exact:
         estimate = estimates[truth["dimension"], truth["label"]]
@@ -34,7 +35,7 @@ def test_distinct_estimates_are_close(spark, data_dir):
 def test_estimates_of_nothing_are_zero(spark):
     [overall] = records(stats.distinct_estimates(frame(spark, "jobs", [job("a", is_active=None)])))
     assert tuple(overall.values()) == ("all", "", 0, 0, 0)
-    nameless = records(stats.distinct_estimates(frame(spark, "jobs", [job("a", organization=" ")])))
+    nameless = records(stats.distinct_estimates(frame(spark, "jobs", [job("a", organization="\xa0")])))
     assert [(row["postings"], row["employers"], row["openings"]) for row in nameless] == [(1, 0, 1)] * 5
 
 

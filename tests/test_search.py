@@ -7,8 +7,14 @@ from civicroles.operators.search import Filters
 from tests.support import NOW, STATES, at, frame, job, keyed, records
 
 JOBS = [
-    job("a", title="100% Policy Fellow", sector="policy", location_state="IL", organization_type="state", closing_date=NOW),
-    job("b", title="Clerk", organization="Policy Lab", location_state="Illinois", is_remote=True, employment_type=" Part-Time"),
+    job(
+        "a", title="100% Policy Fellow", sector="policy", location_state="IL", organization_type="state",
+        closing_date=NOW,
+    ),
+    job(
+        "b", title="Clerk", organization="Policy Lab", location_state="Illinois", is_remote=True,
+        employment_type=" Part-Time",
+    ),
     job("c", title="Senior Clerk", location_state="il", experience_level="senior", closing_date=at(days=7)),
     job("d", is_entry_level=True, description="x" * 60_000 + "FLOOD", closing_date=at(days=7, microseconds=1)),
     job("e", title="Policy Fellow", location_state="IL", is_active=None),

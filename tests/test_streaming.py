@@ -12,7 +12,7 @@ from civicroles.sources.tables import Table
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming import sync, views
 from civicroles.streaming.runner import Intake
-from tests.support import NOW, assert_same_rows, frame, item, job, keyed, make_warehouse, records, run_sql
+from tests.support import NOW, assert_same_rows, at, frame, incoming, item, job, keyed, make_warehouse, records, run_sql
 
 STREAMS = {
     "sync": (sync.stream_sync, "feed_items", streams_sql.MERGED_JOBS),
@@ -73,3 +73,24 @@ def test_a_late_first_item_takes_back_what_its_rival_wrote(spark, tmp_path):
     expected = {"stored": "As stored", "other": "Civic C", "twice": "Civic Newer"}
     assert titles_after(*late) == expected
     assert titles_after(*early) == expected
+
+
+def test_top_picks_take_newcomers_and_move_up_when_one_leaves(spark, tmp_path):
+    warehouse, intake = make_warehouse(spark, tmp_path), Intake(tmp_path / "landing")
+    intake.folder.mkdir()
+
+    def fetch(number, run=14, is_remote=True):
+        return incoming(
+            number, run, str(number), organization_type="state", is_remote=is_remote, closing_date=at(days=number)
+        )
+
+    def picks_after(*rows, now=NOW):
+        if rows:
+            frame(spark, "incoming_jobs", rows).write.mode("append").parquet(str(intake.folder))
+        return sorted(map(int, keyed(views.level_top_picks(warehouse, now, intake), "source_id")))
+
+    assert picks_after() == []
+    assert picks_after(*map(fetch, range(1, 12))) == list(range(2, 12))
+    assert picks_after(fetch(12)) == list(range(3, 13))
+    assert picks_after(fetch(12, run=15, is_remote=False)) == list(range(2, 12))
+    assert picks_after(fetch(13), now=at(days=9)) == [10, 11, 13]

@@ -18,7 +18,12 @@ def test_merge_keeps_replaces_and_stamps(spark, tmp_path):
     warehouse = make_warehouse(
         spark,
         tmp_path,
-        jobs=[job("same", **old), job("back", **old, is_active=False), job("blank", **old), job("alone", is_active=None)],
+        jobs=[
+            job("same", **old),
+            job("back", **old, is_active=False),
+            job("blank", **old),
+            job("alone", is_active=None),
+        ],
         incoming_jobs=[
             incoming(1, 14, "same"),
             incoming(2, 14, "back"),
@@ -41,20 +46,23 @@ def test_merge_keeps_replaces_and_stamps(spark, tmp_path):
         "alone": (None, None, None, None, None),
         "new": ("Attorney Intern", 90_000, True, at(days=-4, seconds=6), at(days=-2, seconds=8)),
     }
-    assert (merged["new"]["sector"], merged["new"]["is_entry_level"], merged["back"]["id"]) == ("government", True, "back")
-    assert keyed(sync.upsert_incoming(warehouse).rows, "source_id", "id") == {key: row["id"] for key, row in merged.items()}
+    assert (merged["new"]["sector"], merged["new"]["is_entry_level"]) == ("government", True)
+    assert merged["back"]["id"] == "back"
+    replayed = sync.upsert_incoming(warehouse).rows
+    assert keyed(replayed, "source_id", "id") == {key: row["id"] for key, row in merged.items()}
 
 
 def test_all_runs_at_once_equal_one_run_after_another(spark):
     choose = random.Random(1).choice
     rows = [
-        incoming(number, choose([14, 15, 16]), str(number % 40), title=choose([None, "a", ""]), salary_max=choose([None, 1.0]))
-        for number in range(150)
+        incoming(n, choose([14, 15, 16]), str(n % 40), title=choose([None, "a", ""]), salary_max=choose([None, 1.0]))
+        for n in range(150)
     ]
     stepwise = stored = frame(spark, "jobs", [job(str(number), title="a") for number in range(0, 60, 2)])
     winners = upsert.run_winners(frame(spark, "incoming_jobs", rows))
     for run in (14, 15, 16):
-        stepwise = frame(spark, "jobs", records(upsert.merge_runs(stepwise, winners.where(winners.run_date == day(run)))))
+        merged = upsert.merge_runs(stepwise, winners.where(winners.run_date == day(run)))
+        stepwise = frame(spark, "jobs", records(merged))
     assert_same_rows(records(upsert.merge_runs(stored, winners)), records(stepwise))
 
 
@@ -123,7 +131,10 @@ def test_one_feed_and_recent_runs_only(spark, tmp_path):
 def test_an_outage_is_counted_across_partitions_but_not_across_feeds(spark):
     outcomes = {"a": "." + "x" * 700 + ".xx", "b": "xxx.x", "c": "."}
     log = [
-        {"source": source, "started_at": at(minutes=n), "completed_at": at(minutes=n), "jobs_fetched": 0, "errors": [None] * (mark == "x")}
+        {
+            "source": source, "started_at": at(minutes=n), "completed_at": at(minutes=n), "jobs_fetched": 0,
+            "errors": [None] * (mark == "x"),
+        }
         for source, marks in outcomes.items()
         for n, mark in enumerate(marks)
     ]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from civicroles.session import shared_folder
 from civicroles.sources import tables, vocabulary
+from civicroles.sources.files import Files
+from civicroles.sources.scratch import staging
 from civicroles.sources.tables import Table
 from civicroles.sources.warehouse import Warehouse
 from tests.support import frame, job, keyed, make_warehouse
@@ -89,3 +91,14 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_an_oversized_vocabulary_is_refused_not_cut(spark):
     with pytest.raises(ValueError, match="vocabulary"):
         vocabulary.collect_vocabulary(spark.range(vocabulary.MAX_VOCABULARY_ROWS + 1))
+
+
+def test_staged_rows_go_when_the_job_ends_and_nothing_else_does(spark):
+    shared = Files(spark, shared_folder(spark))
+    before = shared.names(shared_folder(spark))
+    with pytest.raises(ZeroDivisionError), staging(spark) as stage:
+        [file] = stage(frame(spark, SCHEMA, [("a", 1)])).inputFiles()
+        assert shared.exists(file)
+        raise ZeroDivisionError
+    assert not shared.exists(file)
+    assert set(before) <= set(shared.names(shared_folder(spark)))
