@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync generates more classes than the default cache holds, and needs no class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -11,6 +11,7 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # An awkward zone, so that any dependence on the session's time zone fails a test.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     })

@@ -18,6 +18,7 @@ from civicroles.queries import (
     sync,
     sync_sql,
 )
+from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, make_warehouse, records, run_sql
 
 CHECKS = {
@@ -126,6 +127,11 @@ def empty_dir(spark, tmp_path_factory):
     return make_warehouse(spark, tmp_path_factory.mktemp("empty")).data_dir
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    return make_warehouse(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)).data_dir
+
+
 @each_query
 def test_on_full_tables(spark, data_dir, query):
     check(spark, data_dir, query)
@@ -134,3 +140,8 @@ def test_on_full_tables(spark, data_dir, query):
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
     check(spark, empty_dir, query)
+
+
+@each_query
+def test_on_awkward_tables(spark, awkward_dir, query):
+    check(spark, awkward_dir, query)
