@@ -9,7 +9,9 @@ from datetime import date, datetime, timezone
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicroles.functions.dates import day_of
 from civicroles.operators import cleanup, digest, learning, picks, preferences, search, stats
@@ -77,19 +79,35 @@ REPORTS = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command and print its figures and reports."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(level=logging.WARNING)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO if args.verbose else logging.WARNING)
     args.fixed_now, args.now = args.now, args.now or datetime.now(timezone.utc)
-    result = args.run(Warehouse(spark or build_session(args.master), args.data, args.warehouse), args)
+    if not spark:
+        spark = build_session(args.master)
+        spark.sparkContext.setLogLevel("WARN" if args.verbose else "FATAL")
+    try:
+        _print(args.run(Warehouse(spark, args.data, args.warehouse), args), args.rows)
+    except (ValueError, FileNotFoundError, SparkRuntimeException) as error:
+        if args.verbose:
+            raise
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
+
+
+def _print(result: Result, limit: int) -> None:
     if isinstance(result, DataFrame):
-        result.show(args.rows, truncate=60)
+        result.show(limit, truncate=60)
         return
     print(f"written to {result.path}")
     for name, value in result.metrics.items():
         print(f"{name}: {value}")
     for name, rows in result.reports.items():
         print(name)
-        rows.show(args.rows, truncate=60)
+        _in_reading_order(rows).show(limit, truncate=60)
+
+
+def _in_reading_order(report: DataFrame) -> DataFrame:
+    return report.orderBy(report.columns[:3])
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -99,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--now", type=_instant, help="the moment to work as of, in ISO 8601 (default: the present)")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--rows", type=int, default=60, help="rows of each result to print")
+    parser.add_argument("--verbose", action="store_true", help="show each commit, Spark's warnings and tracebacks")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, summary: str, run: Callable[[Warehouse, Arguments], Result]) -> argparse.ArgumentParser:
@@ -199,7 +218,7 @@ def _ingest(store: Warehouse, args: Arguments) -> Result:
 
 def _sync(store: Warehouse, args: Arguments) -> Result:
     if args.stats:
-        return sync.report_stats(store, args.now)
+        return _in_reading_order(sync.report_stats(store, args.now))
     if args.expire:
         return maintenance.expire(store, args.now)
     return (sync.legacy_sync if args.legacy else sync.sync)(store, args.now, args.source, args.since)
@@ -211,10 +230,13 @@ def _stream(store: Warehouse, args: Arguments) -> Result:
 
 
 def _report(store: Warehouse, args: Arguments) -> Result:
-    return store.report(args.name, REPORTS[args.name](store.spark, store))
+    return _in_reading_order(store.report(args.name, REPORTS[args.name](store.spark, store)))
 
 
 def _search(store: Warehouse, args: Arguments) -> Result:
+    if args.pattern:
+        # A faulty expression fails here with a plain message, instead of in every task.
+        store.spark.range(1).select(F.lit("").rlike(args.pattern)).first()
     args.closing_soon_from = args.now if args.closing_soon else None
     filters = search.Filters(**{field.name: getattr(args, field.name) for field in fields(search.Filters)})
     if args.facets:

@@ -61,7 +61,7 @@ class Filters:
     """A phrase in the title or the employer."""
     sector: str | None = None
     state: str | None = None
-    """A state's code or name; postings may carry either."""
+    """A state's code or name in any case; postings may carry either, exactly spelled."""
     org_types: Sequence[str] = ()
     fellowship: bool = False
     employment_type: str | None = None
@@ -80,8 +80,8 @@ class Filters:
         if self.sector:
             conditions["sector"] = F.col("sector") == self.sector
         if self.state:
-            spellings = next((pair for pair in states.items() if self.state in pair), (self.state,))
-            conditions["state"] = F.col("location_state").isin(*spellings)
+            named = (pair for pair in states.items() if self.state.lower() in map(str.lower, pair))
+            conditions["state"] = F.col("location_state").isin(*next(named, [self.state]))
         if self.org_types:
             conditions["organization_type"] = F.col("organization_type").isin(*self.org_types)
         if self.remote:

@@ -34,7 +34,8 @@ def harvest(
     )
     searches = warehouse.read("harvest_queries").join(done, "query_no", "left_anti")
     responses = providers.fetch_searches(searches, endpoints, run_date, transport)
-    return warehouse.table("feed_pages").append(responses, partition_by=BY_FEED_AND_RUN)
+    metrics = {"responses": F.count("*"), "failed": F.count_if(~F.col("http_status").eqNullSafe(200))}
+    return warehouse.table("feed_pages").append(responses, metrics, partition_by=BY_FEED_AND_RUN)
 
 
 def unpack_pages(warehouse: Warehouse) -> Written:
@@ -55,7 +56,7 @@ def land_pages(warehouse: Warehouse) -> Written:
     with staging(warehouse.spark) as stage:
         numbered = number_rows(_unpack(warehouse, new, stage).drop("title"), FETCH_ORDER, "place")
         items = numbered.withColumn("item_id", F.col("place") + last_id).select(landed.columns)
-        return warehouse.table("feed_items").append(items, partition_by=BY_FEED_AND_RUN)
+        return warehouse.table("feed_items").append(items, {"items": F.count("*")}, partition_by=BY_FEED_AND_RUN)
 
 
 def screen(warehouse: Warehouse, items: DataFrame, feeds: Sequence[Feed], stage: Stage) -> DataFrame:

@@ -133,11 +133,13 @@ class Table:
         """
         return self._write("replace", rows, tag, metrics, check, partition_by)
 
-    def append(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> Written:
+    def append(
+        self, rows: DataFrame, metrics: Mapping[str, Column] | None = None, partition_by: Sequence[str] = ()
+    ) -> Written:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key: use upsert")
-        return self._write("append", rows, tag, partition_by=partition_by)
+        return self._write("append", rows, "", metrics, partition_by=partition_by)
 
     def upsert(self, rows: DataFrame, tag: str = "", deleted: DataFrame | None = None) -> Written:
         """Replace or add ``rows`` by key, and drop the keys in ``deleted``.

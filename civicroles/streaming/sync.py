@@ -3,7 +3,8 @@
 A late item can belong to an old run or displace an item that was already merged, so a batch
 cannot simply be laid over the table. Instead the first item of every listing is kept, and the
 postings that a batch touches are merged anew from those and from the table as the stream
-first found it. Only these postings are written.
+first found it. Only these postings are written. What a cleanup has done to them since is
+undone, much as in the batch sync, so run the cleanup after the stream.
 """
 
 from pyspark.sql import DataFrame

@@ -53,3 +53,15 @@ def test_command(run, line, shown):
 def test_wrong_usage_is_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)
+
+
+@pytest.mark.parametrize("line, message", [
+    ("search --page 0", "start at 1"),
+    ("search --pattern (unclosed", "(unclosed"),
+    ("sync --legacy --source jobicy", "unknown feed 'jobicy'"),
+    ("score sector", "no sector model"),
+])
+def test_a_request_that_cannot_be_met_ends_with_a_message(run, capsys, line, message):
+    with pytest.raises(SystemExit):
+        run(line)
+    assert message in capsys.readouterr().err

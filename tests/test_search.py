@@ -29,6 +29,7 @@ JOBS = [
     (Filters(sector="policy"), "a"),
     (Filters(state="IL"), "ab"),
     (Filters(state="Illinois"), "ab"),
+    (Filters(state="il"), "ab"),
     (Filters(state="Guam"), ""),
     (Filters(org_types=["state", "local"]), "a"),
     (Filters(fellowship=True), "a"),
