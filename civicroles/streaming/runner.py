@@ -5,16 +5,17 @@ the number of keys and is kept in RocksDB. Sinks replace rows by key, so a batch
 replayed after a stop writes the same rows again and changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from civicroles.session import is_single_machine
 from civicroles.sources.files import Files
 from civicroles.sources.schemas import SCHEMAS
 from civicroles.sources.warehouse import Warehouse
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -53,17 +54,26 @@ def run_stream(
         .foreachBatch(lambda batch, _: on_batch(batch))
         .trigger(**trigger)
     )
-    settings = warehouse.spark.conf
-    is_chosen = settings.get(STATE_STORE, None) is not None
-    if not is_chosen:
-        settings.set(STATE_STORE, ROCKSDB)
-    try:
+    with _stream_defaults(warehouse.spark):
         query = writer.start()
-    finally:
-        # The query has copied the session's settings by now.
-        if not is_chosen:
-            settings.unset(STATE_STORE)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just long enough for a stream to copy them."""
+    defaults = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    if is_single_machine(spark):
+        # Each partition is a store of its own, and Spark cannot merge them as it does in a batch job.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
