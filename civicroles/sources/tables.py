@@ -8,7 +8,7 @@ ever overwritten. A table takes one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 MARKER = "_COMMITTED.json"
 DELETED = "_deleted"
+COMPACTION = "compaction"
 MAX_PENDING_CHANGES = 16
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 MIN_SPREAD_BYTES = 1024 * 1024
@@ -62,12 +63,12 @@ class Table:
         self.spark, self.path, self.schema, self.key, self.seed = spark, path, schema, list(key), seed
         self._files = Files(spark, path)
 
-    def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        return [version for version in self._attempts() if self._is_finished(version)]
+    def history(self) -> Iterator[Version]:
+        """The finished writes, newest first."""
+        return (version for version in reversed(self._attempts()) if self._is_finished(version))
 
     def find(self, tag: str) -> Version | None:
-        """The first finished write with this tag."""
+        """The finished write with this tag."""
         return next((v for v in self._attempts() if v.tag == tag and self._is_finished(v)), None)
 
     def written(self, tag: str) -> Written | None:
@@ -79,6 +80,7 @@ class Table:
         return Written(self.spark.read.parquet(version.path), version.path, metrics)
 
     def exists(self, before: Version | None = None) -> bool:
+        """Whether there is anything to read, now or just ``before`` a version was written."""
         return any(self._layers(before))
 
     def usage(self) -> tuple[int, int]:
@@ -154,18 +156,18 @@ class Table:
             change = change.unionByName(gone, allowMissingColumns=True)
         written = self._write("upsert", change, tag)
         if self.is_fragmented():
-            self.replace(self.read(), "compaction")
+            self.replace(self.read(), COMPACTION)
         return written
 
     def is_fragmented(self) -> bool:
         """Whether a read has to combine so many writes that the table is worth rewriting."""
         return sum(map(len, self._layers())) > MAX_PENDING_CHANGES
 
-    def save(self, write: Callable[[str], None], tag: str = "", metrics: Mapping | None = None) -> str:
+    def save(self, write: Callable[[str], None]) -> str:
         """Commit what is not rows, such as documents or a model: ``write`` fills the folder."""
-        path = self._next_path("files", tag)
+        path = self._next_path("files", "")
         write(path)
-        self._finish(path, metrics or {})
+        self._finish(path, {})
         return path
 
     def _write(self, mode, rows, tag, metrics=None, check=None, partition_by=()) -> Written:
@@ -184,8 +186,8 @@ class Table:
     def _layers(self, before: Version | None = None) -> tuple[list[str], list[str], list[str]]:
         """The paths that make up the table: its seed, whole or appended rows, and changes by key."""
         whole, changes = [], []
-        for version in reversed(self._attempts()):
-            if (before and version.number >= before.number) or not self._is_finished(version):
+        for version in self.history():
+            if before and version.number >= before.number:
                 continue
             (changes if version.mode == "upsert" else whole).append(version.path)
             if version.mode == "replace":

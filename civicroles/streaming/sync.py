@@ -2,9 +2,9 @@
 
 A late item can belong to an old run or displace an item that was already merged, so a batch
 cannot simply be laid over the table. Instead the first item of every listing is kept, and the
-postings that a batch touches are merged anew from those and from the table as the stream
-first found it. Only these postings are written. What a cleanup has done to them since is
-undone, much as in the batch sync, so run the cleanup after the stream.
+postings that a batch touches are merged anew from those and from the table as the last other job
+left it. Only these postings are written. As in the batch sync, a posting that comes again is
+active again, so run the cleanup after the stream.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from civicroles.plans.sync import merge_listings
 from civicroles.sources.feeds import DAILY_FEEDS
 from civicroles.sources.schemas import POSTING_KEY
 from civicroles.sources.scratch import Stage, staging
+from civicroles.sources.tables import COMPACTION
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming.runner import Intake, read_stream, run_stream
 
@@ -33,8 +34,7 @@ def stream_sync(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
 def merge_batch(warehouse: Warehouse, items: DataFrame) -> None:
     """Merge one batch of landed items. Merging it again changes no row."""
     jobs, listings = warehouse.table("jobs"), warehouse.table("streamed_listings")
-    start = jobs.find(STREAM_TAG)
-    stored = jobs.read(before=start) if jobs.exists(before=start) else warehouse.empty("jobs")
+    stored = _as_other_jobs_left_it(warehouse)
     is_first = not listings.exists()
     with staging(warehouse.spark) as stage:
         fresh = listings.append(first_listings(screen(warehouse, items, DAILY_FEEDS, stage))).rows
@@ -47,7 +47,17 @@ def merge_batch(warehouse: Warehouse, items: DataFrame) -> None:
             merged = stage(merged)
             jobs.upsert(merged, STREAM_TAG, deleted=touched.join(merged, list(POSTING_KEY), "left_anti"))
     if listings.is_fragmented():
-        listings.replace(first_listings(listings.read()), "compaction")
+        listings.replace(first_listings(listings.read()), COMPACTION)
+
+
+def _as_other_jobs_left_it(warehouse: Warehouse) -> DataFrame:
+    """The jobs table before the stream's latest unbroken series of writes."""
+    jobs, start = warehouse.table("jobs"), None
+    for version in jobs.history():
+        if version.tag not in (STREAM_TAG, COMPACTION):
+            break
+        start = version
+    return jobs.read(before=start) if jobs.exists(before=start) else warehouse.empty("jobs")
 
 
 def _revisit(seen: DataFrame, fresh: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:

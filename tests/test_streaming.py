@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from civicroles.plans import maintenance
 from civicroles.queries import streams_sql
+from civicroles.sources import tables
 from civicroles.sources.tables import Table
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming import sync, views
@@ -75,6 +77,28 @@ def test_a_late_first_item_takes_back_what_its_rival_wrote(spark, tmp_path):
     assert titles_after(*early) == expected
 
 
+def test_the_stream_builds_on_a_cleanup_between_its_batches(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, jobs=None)
+    sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(1, "a", "p", "Director")]))
+    maintenance.classify_experience_levels(warehouse)
+    sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(2, "a", "p", "Aide", run=15)]))
+    [row] = records(warehouse.read("jobs"))
+    assert (row["title"], row["experience_level"]) == ("Civic Aide", "senior")
+
+
+def test_compaction_changes_nothing_for_items_that_arrive_in_reverse(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
+    choose = random.Random(2).choice
+    items = [listing(n, choose("abcdef"), choose("pqrstuvwxyz"), str(n), run=14 + n // 20) for n in range(60)]
+    stored = [job(name, title="As stored") for name in "pqr"]
+    at_once, streamed = (make_warehouse(spark, tmp_path / name, jobs=stored) for name in ("at_once", "streamed"))
+    sync.merge_batch(at_once, frame(spark, "feed_items", items))
+    for start in range(50, -1, -10):
+        sync.merge_batch(streamed, frame(spark, "feed_items", items[start:start + 10]))
+    assert streamed.table("streamed_listings").find(tables.COMPACTION)
+    assert_same_rows(records(streamed.read("jobs")), records(at_once.read("jobs")))
+
+
 def test_top_picks_take_newcomers_and_move_up_when_one_leaves(spark, tmp_path):
     warehouse, intake = make_warehouse(spark, tmp_path), Intake(tmp_path / "landing")
     intake.folder.mkdir()

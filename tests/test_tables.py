@@ -58,7 +58,7 @@ def test_changes_by_key_survive_compaction(spark, tmp_path):
         table.upsert(frame(spark, SCHEMA, [(changed, step)]), deleted=frame(spark, "id string", [(gone,)]))
         expected[changed] = step
         expected.pop(gone, None)
-    assert table.find("compaction")
+    assert table.find(tables.COMPACTION)
     assert contents(table) == expected
 
 
