@@ -1,16 +1,16 @@
 """Reposts: postings whose description nearly equals that of a posting with a lower id.
 
-Similarity is the Jaccard index of the sets of three-word sequences. Each posting needs only one
-partner, and stops looking when it has it. That keeps the work near linear even where a third
-of all postings share their boilerplate:
+Similarity is the Jaccard index of the sets of three-word sequences (shingles). Each posting needs
+only one partner, and stops looking when it has it. That keeps the work near linear even where a
+third of all postings share their boilerplate:
 
 1. Equal sets are matched by their hash, and only the first of each goes on.
 2. MinHash bands put similar sets into shared buckets. This is the only inexact step.
-3. Each set is compared with the few others in its small buckets, and with the lowest and the
-   smallest set of its crowded ones.
-4. Sets still without a partner search the rest of their crowded buckets exhaustively, through an
-   index of each set's rarest sequences (the prefix and position filters of Xiao, Wang, Lin and
-   Yu, "Efficient similarity joins for near duplicate detection", WWW 2008).
+3. Each set is compared with the lowest and with the smallest set of its buckets.
+4. Sets still without a partner search the rest of their buckets exhaustively. Three filters that
+   never lose a partner spare them most comparisons: prefix and position (Xiao, Wang, Lin and Yu,
+   "Efficient similarity joins for near duplicate detection", WWW 2008) and bitmap (Sandes,
+   Teodoro and Melo, "Bitmap filter", Information Systems 88, 2020).
 """
 
 from collections.abc import Iterator
@@ -32,11 +32,11 @@ THRESHOLD = 0.8
 BANDS = 12
 BAND_LENGTH = 5
 
-SMALL_BUCKET = 12
+BITMAP_WORDS = 4
 
-# An index list is read in slices of about this many sets, and each pass reads this many times more.
-SLICE_SIZE = 8
-PASS_GROWTH = 8
+# A list of sets is read in slices of about this many, and each pass reads this many times more.
+SLICE_SIZE = 32
+PASS_GROWTH = 16
 
 # Keeps rounding from ruling out a pair that lies exactly on the threshold.
 _SLACK = 1e-6
@@ -51,44 +51,55 @@ def near_duplicates(jobs: DataFrame) -> DataFrame:
         .select("id", "match_id", F.lit(1.0).alias("similarity"))
     )
     members = checkpoint(_shared_buckets(sets))
-    small, crowded = members.where(F.col("members") <= SMALL_BUCKET), members.where(F.col("members") > SMALL_BUCKET)
-    likely = union_all([
-        small.join(small.select("bucket", F.col("id").alias("match_id")).hint("merge"), "bucket"),
-        crowded.select("id", F.explode(F.array("lowest", "smallest")).alias("match_id")),
-    ])
-    matched = _confirm(likely, sets)
-    return union_all([twins, matched, *_search(checkpoint(_prefix_index(crowded, matched, sets)), sets)])
+    matched = _confirm(members.select("id", F.explode(F.array("lowest", "smallest")).alias("match_id")), sets)
+    index = checkpoint(_index(checkpoint(_unfinished_buckets(members, matched)), sets))
+    return union_all([twins, matched, *_search(index, sets)])
 
 
 def _shingle_sets(postings: DataFrame) -> DataFrame:
-    """Each posting's hashed ``shingles``, a 128-bit ``digest`` of them, and its ``buckets``."""
+    """Each posting's hashed ``shingles`` with their ``size``, 128-bit ``digest``, ``buckets`` and ``bitmap``."""
     worded = computed_once(postings.select("id", words("description").alias("w"))).where("size(w) >= 3")
     hashes = F.expr("transform(sequence(2, size(w) - 1), i -> xxhash64(w[i - 2], w[i - 1], w[i]))")
     return worded.select("id", F.sort_array(F.array_distinct(hashes)).alias("shingles")).withColumns({
+        "size": F.size("shingles"),
         "digest": F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "shingles")) for seed in range(2))),
-        "buckets": _minhash_buckets(F.col("shingles")),
+        **_sketches(F.col("shingles")),
     })
 
 
-def _minhash_buckets(shingles: Column) -> Column:
-    """One bucket per band. NumPy takes these 60 minima per set far faster than Spark's lambdas do."""
+def _sketches(shingles: Column) -> dict[str, Column]:
+    """One MinHash bucket per band, and a bitmap in which each shingle flips one bit.
+
+    NumPy does this far faster than Spark's lambdas. As closures, the functions need no import of
+    this package on the executors.
+    """
     multipliers = np.random.default_rng(0).integers(2**64, size=(BANDS, BAND_LENGTH), dtype=np.uint64) | 1
 
+    def flat(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        offsets = sets.offsets.to_numpy()
+        return sets.flatten().to_numpy().view(np.uint64), offsets[:-1] - offsets[0]
+
+    def as_lists(columns: list[np.ndarray]) -> pa.Array:
+        values = np.stack(columns, axis=1).view(np.int64).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns), dtype=np.int32), values)
+
     @F.arrow_udf("array<bigint>")
     def buckets(sets: pa.Array) -> pa.Array:
-        hashes, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        bands = [sum(np.minimum.reduceat(hashes * factor, starts) * factor for factor in band) for band in multipliers]
-        values = np.stack(bands, axis=1).view(np.int64).ravel()
-        return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * len(bands), values)
+        hashes, starts = flat(sets)
+        return as_lists([sum(np.minimum.reduceat(hashes * m, starts) * m for m in band) for band in multipliers])
+
+    @F.arrow_udf("array<bigint>")
+    def bitmap(sets: pa.Array) -> pa.Array:
+        hashes, starts = flat(sets)
+        bit, word = np.uint64(1) << (hashes % 64), hashes // 64 % BITMAP_WORDS
+        return as_lists([np.bitwise_xor.reduceat(bit * (word == place), starts) for place in range(BITMAP_WORDS)])
 
-    return buckets(shingles)
+    return {"buckets": buckets(shingles), "bitmap": bitmap(shingles)}
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """One row per distinct set and ``bucket`` that it shares with another."""
-    distinct = first_per_group(sets.withColumn("size", F.size("shingles")), ["digest"], ["id"])
-    banded = distinct.select("id", "size", F.explode("buckets").alias("bucket"))
+    banded = first_per_group(sets, ["digest"], ["id"]).select("id", "size", F.explode("buckets").alias("bucket"))
     figures = {"members": F.count("*"), "lowest": F.min("id"), "smallest": F.min(F.struct("size", "id"))["id"]}
     return with_group_values(banded, ["bucket"], figures, "id", min_rows=2).where("members > 1")
 
@@ -106,38 +117,44 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return checkpoint(first_per_group(scored.where(F.col("similarity") >= THRESHOLD), ["id"], ["match_id"]))
 
 
-def _prefix_index(members: DataFrame, matched: DataFrame, sets: DataFrame) -> DataFrame:
-    """List the sets of unfinished buckets under their rarest shingles, of which partners share one.
-
-    ``room`` is the size of the largest set that can be a partner if this is the rarest shingle
-    that the two have in common. ``searching`` marks the entries that still have to look.
-    """
-    flagged = members.join(matched, "id", "left").selectExpr(
-        "id", "size", "bucket", "match_id is null and id > lowest as searching"
+def _unfinished_buckets(members: DataFrame, matched: DataFrame) -> DataFrame:
+    """All members of the buckets in which some set is still ``searching``."""
+    flagged = members.where("members > 2").join(matched, "id", "left").selectExpr(
+        "id", "bucket", "members", "match_id is null and id > lowest as searching"
     )
-    unfinished = checkpoint(
-        with_group_values(flagged, ["bucket"], {"needed": F.bool_or("searching")}, "id").where("needed")
-    )
-    shingles = sets.join(unfinished, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    return with_group_values(flagged, ["bucket"], {"needed": F.bool_or("searching")}, "id").where("needed")
+
+
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """Each set's rarest shingles, enough of them that two partners have one in common."""
+    shingles = sets.select("id", F.explode("shingles").alias("shingle"))
     rarest_first = F.sort_array(F.collect_list(F.struct("uses", "shingle")))["shingle"]
     length = (F.floor(F.count("*") * (1 - THRESHOLD) + _SLACK) + 1).cast("int")
-    prefixes = (
-        with_group_values(shingles, ["shingle"], {"uses": F.count("*")}, "id", min_rows=2)
-        .groupBy("id")
-        .agg(F.slice(rarest_first, 1, length).alias("prefix"))
-    )
-    size = F.col("size")
-    entries = unfinished.join(prefixes, "id").select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "id", "size", "searching",
-        F.xxhash64("bucket", "shingle").alias("list"),
-        F.floor((size - F.col("place")) * (1 + 1 / THRESHOLD) - size + _SLACK).alias("room"),
+    counted = with_group_values(shingles, ["shingle"], {"uses": F.count("*")}, "id", min_rows=2)
+    return counted.groupBy("id").agg(F.slice(rarest_first, 1, length).alias("prefix"))
+
+
+def _index(unfinished: DataFrame, sets: DataFrame) -> DataFrame:
+    """Lists in which partners meet: a small bucket is one, a crowded one has one per prefix shingle.
+
+    ``room`` is the size of the largest set that can be a partner if the list's shingle is the
+    rarest that the two have in common.
+    """
+    crowded, size = F.col("members") > SLICE_SIZE, F.col("size")
+    shingles = F.when(crowded, F.col("prefix")).otherwise(F.lit([0]))
+    entries = (
+        unfinished.join(_prefixes(sets.join(unfinished.where(crowded), "id", "left_semi")), "id", "left")
+        .join(sets.select("id", "size", "bitmap"), "id")
+        .select("*", F.posexplode(shingles).alias("place", "shingle"))
+        .select(
+            "id", "size", "bitmap", "searching",
+            F.xxhash64("bucket", "shingle").alias("list"),
+            F.floor((size - F.col("place")) * (1 + 1 / THRESHOLD) - size + _SLACK).alias("room"),
+        )
     )
     figures = {"slices": F.ceil(F.count("*") / SLICE_SIZE), "least_size": F.min("size")}
-    return (
-        with_group_values(entries, ["list"], figures, "id", min_rows=2)
-        .where("slices > 0")
-        .selectExpr("list", "slices", "id", "size", "room", "searching and room >= least_size as searching")
-    )
+    listed = with_group_values(entries, ["list"], figures, "id", min_rows=2).where("slices > 0")
+    return listed.withColumn("searching", F.expr("searching and room >= least_size"))
 
 
 def _search(index: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:
@@ -146,9 +163,8 @@ def _search(index: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:
     Each starts at a slice of its own, so no slice is busier than another.
     """
     own_slice = F.pmod(F.xxhash64("id", "list"), "slices")
-    listed = index.select(
-        "list", own_slice.alias("slice"), *(F.col(name).alias(f"match_{name}") for name in ("id", "size", "room"))
-    ).hint("merge")
+    offered = (F.col(name).alias(f"match_{name}") for name in ("id", "size", "room", "bitmap"))
+    listed = index.select("list", own_slice.alias("slice"), *offered).hint("merge")
     searching, read, affordable = index.where("searching"), 0, index.count()
     while True:
         unread, longest = searching.agg(F.sum(F.col("slices") - read), F.max("slices")).first()
@@ -157,8 +173,15 @@ def _search(index: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:
         reach = longest if unread <= affordable else max(1, read * PASS_GROWTH)
         steps = searching.withColumn("step", F.explode(F.sequence(F.lit(read), F.least("slices", F.lit(reach)) - 1)))
         pairs = steps.withColumn("slice", (own_slice + F.col("step")) % F.col("slices")).join(listed, ["list", "slice"])
-        matched = _confirm(pairs.where("match_size <= room and size <= match_room"), sets)
+        matched = _confirm(pairs.where(_may_be_partners()), sets)
         yield matched
         if reach >= longest:
             return
         searching, read = checkpoint(searching.where(F.col("slices") > reach).join(matched, "id", "left_anti")), reach
+
+
+def _may_be_partners() -> Column:
+    """Two sets differ in at least as many shingles as their bitmaps differ in bits."""
+    flipped = " + ".join(f"bit_count(bitmap[{word}] ^ match_bitmap[{word}])" for word in range(BITMAP_WORDS))
+    allowed = (F.col("size") + F.col("match_size")) * ((1 - THRESHOLD) / (1 + THRESHOLD)) + _SLACK
+    return F.expr("match_size <= room and size <= match_room") & (F.expr(flipped) <= allowed)
