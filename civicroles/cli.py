@@ -111,6 +111,7 @@ def _in_reading_order(report: DataFrame) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands; each sets ``run`` to a function of the warehouse and the arguments."""
     parser = argparse.ArgumentParser(prog="civicroles", description="Spark jobs behind a public-sector job board.")
     parser.add_argument("--data", required=True, help="folder of input tables as <name>.parquet; only read")
     parser.add_argument("--warehouse", help="folder for all that is written; without it, a trial run")

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable, Iterable
-from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
@@ -28,14 +27,12 @@ def holds(condition: ColumnOrName) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Logical or; false without conditions."""
-    conditions = list(conditions)
-    return reduce(or_, conditions) if conditions else F.lit(False)
+    return _combine(or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Logical and; true without conditions."""
-    conditions = list(conditions)
-    return reduce(and_, conditions) if conditions else F.lit(True)
+    return _combine(and_, list(conditions) or [F.lit(True)])
 
 
 def first_match(branches: Iterable[tuple[Column, object]], default: object = None) -> Column:
@@ -44,3 +41,11 @@ def first_match(branches: Iterable[tuple[Column, object]], default: object = Non
     for condition, value in branches:
         ladder = F.when(condition, value) if ladder is None else ladder.when(condition, value)
     return F.lit(default) if ladder is None else ladder.otherwise(default)
+
+
+def _combine(operator: Callable[[Column, Column], Column], conditions: list[Column]) -> Column:
+    """A balanced tree, as a chain of a thousand conditions would overflow the JVM's stack."""
+    if len(conditions) == 1:
+        return conditions[0]
+    middle = len(conditions) // 2
+    return operator(_combine(operator, conditions[:middle]), _combine(operator, conditions[middle:]))

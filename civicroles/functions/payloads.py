@@ -1,7 +1,7 @@
 """Strict reading of JSON and XML text.
 
 Spark's parsers stop after the first value and forgive what follows it. Placing the text
-inside an outer document makes them read, and so check, all of it.
+inside an outer document, before an end mark that must be reached, makes them check all of it.
 """
 
 from pyspark.sql import Column
@@ -12,7 +12,11 @@ from civicroles.functions.expressions import let
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
 
-_XML_PROLOG = r"\A\ufeff?(<\?xml\s[^>]*+>)?(\s*+<!DOCTYPE[^>\[]*+>)?"
+_XML_DECLARATION = (
+    r"""<\?xml\s+version\s*=\s*(["'])1\.\d+\1"""
+    r"""(?:\s+encoding\s*=\s*(["'])[\w.-]+\2)?(?:\s+standalone\s*=\s*(["'])(?:yes|no)\3)?\s*\?>"""
+)
+_XML_PROLOG = rf"\A\ufeff?(?:{_XML_DECLARATION})?(?:\s*+<!DOCTYPE\s[^<>\[]++>)?"
 
 
 def is_json_object(text: Column) -> Column:
@@ -33,13 +37,15 @@ def read_xml(text: Column, root: str, schema: str) -> Column:
     """The declared children of the text's one ``root`` element; null for any other text."""
     body = F.regexp_replace(text, _XML_PROLOG, "")
     outer = F.from_xml(
-        F.concat(F.lit("<_outer>"), body, F.lit("</_outer>")),
-        f"{root} array<struct<{schema}>>, _VALUE array<string>, xs_any array<string>",
+        F.concat(F.lit("<_outer>"), body, F.lit("<_end_of_text/></_outer>")),
+        f"{root} array<struct<{schema}>>, _end_of_text string, _VALUE array<string>, xs_any array<string>",
         _XML_OPTIONS,
     )
 
     def only_root(parsed: Column) -> Column:
-        stray_text = F.concat_ws("", parsed["_VALUE"]).rlike(r"\S")
-        return F.when((F.size(parsed[root]) == 1) & parsed["xs_any"].isNull() & ~stray_text, parsed[root][0])
+        # Spark puts stray text into _VALUE and undeclared elements into xs_any.
+        has_strays = F.concat_ws("", parsed["_VALUE"]).rlike(r"\S") | parsed["xs_any"].isNotNull()
+        is_whole = parsed["_end_of_text"].isNotNull() & (F.size(parsed[root]) == 1)
+        return F.when(is_whole & ~has_strays, parsed[root][0])
 
     return let(outer, only_root)

@@ -42,10 +42,12 @@ def refuse_private(rows: DataFrame) -> DataFrame:
 
 
 def public_postings(jobs: DataFrame) -> DataFrame:
+    """The active postings with their documented columns only."""
     return jobs.where(is_active()).select(*PUBLIC_COLUMNS)
 
 
 def without_private(rows: DataFrame) -> DataFrame:
+    """The rows without subscribers' addresses and the names of those who shared a pick."""
     return rows.drop(*PRIVATE_COLUMNS)
 
 

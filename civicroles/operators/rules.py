@@ -89,5 +89,7 @@ def _fits(rule: Row) -> Column:
 def _matches(entries: Iterable[Row]) -> Column:
     patterns = {field: [] for field in RULE_FIELDS}
     for entry in entries:
+        if entry.field not in RULE_FIELDS:
+            raise ValueError(f"pattern {entry.pattern!r} is on {entry.field!r}; rules can use {', '.join(RULE_FIELDS)}")
         patterns[entry.field].append(entry.pattern)
     return any_of(like_any(F.col(_lowered(field)), listed) for field, listed in patterns.items() if listed)

@@ -44,6 +44,7 @@ def has_pattern(field: str, pattern: str) -> Column:
 
 
 def is_fellowship() -> Column:
+    """Whether the title names a fellowship; never null."""
     return contains_any(search_text("title"), FELLOWSHIP_TERMS)
 
 

@@ -10,7 +10,7 @@ from civicroles.functions.keys import opening_key
 from civicroles.functions.pay import yearly_pay
 from civicroles.functions.status import ORGANIZATION_TYPES, closes_soon, is_active, is_unknown
 from civicroles.functions.text import fold, non_blank, or_empty
-from civicroles.operators.frames import literal_rows
+from civicroles.operators.frames import literal_rows, union_all
 
 UNKNOWN_TARGET = 500
 TOP_STATES = 15
@@ -44,6 +44,7 @@ def status_counts(jobs: DataFrame) -> DataFrame:
 
 
 def active_by_source(jobs: DataFrame) -> DataFrame:
+    """The number of active postings that each source contributes."""
     return jobs.where(is_active()).groupBy("source").agg(F.count("*").alias("active_jobs"))
 
 
@@ -56,6 +57,21 @@ def top_countries(jobs: DataFrame) -> DataFrame:
 
 def job_stats(jobs: DataFrame, sync_log: DataFrame, now: datetime) -> DataFrame:
     """The statistics report, as one row per ``metric`` and ``label``."""
+    by_state = (
+        jobs.where(is_active() & (F.col("location_state") != ""))
+        .groupBy(F.lit("by_state").alias("metric"), F.col("location_state").alias("label"))
+        .agg(F.count("*").alias("n"))
+        .orderBy(F.desc("n"), "label")
+        .limit(TOP_STATES)
+    )
+    last_sync = sync_log.orderBy(F.desc("completed_at"), "source", F.desc("jobs_fetched")).limit(1).selectExpr(
+        "'last_sync' as metric", "source as label", "jobs_fetched as n", "completed_at"
+    )
+    return union_all([_totals_and_breakdowns(jobs, now), by_state, last_sync])
+
+
+def _totals_and_breakdowns(jobs: DataFrame, now: datetime) -> DataFrame:
+    """The three totals, also when zero, and the active postings by source and by employer type."""
     active, blank = F.col("active"), F.lit("")
     cells = jobs.groupBy(
         "source", "organization_type", is_active().alias("active"), holds(closes_soon(now)).alias("closing")
@@ -71,23 +87,12 @@ def job_stats(jobs: DataFrame, sync_log: DataFrame, now: datetime) -> DataFrame:
         for metric, label, counts in lines
     )
     zeros = ({"metric": metric, "label": "", "n": 0} for metric in totals)
-    counted = (
+    return (
         cells.select(F.inline(F.array_compact(F.array(*entries))))
         .unionByName(literal_rows(jobs.sparkSession, zeros, "metric string, label string, n bigint"))
         .groupBy("metric", "label")
         .agg(F.sum("n").alias("n"))
     )
-    by_state = (
-        jobs.where(is_active() & (F.col("location_state") != ""))
-        .groupBy(F.lit("by_state").alias("metric"), F.col("location_state").alias("label"))
-        .agg(F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "label")
-        .limit(TOP_STATES)
-    )
-    last_sync = sync_log.orderBy(F.desc("completed_at"), "source", F.desc("jobs_fetched")).limit(1).selectExpr(
-        "'last_sync' as metric", "source as label", "jobs_fetched as n", "completed_at"
-    )
-    return counted.unionByName(by_state).unionByName(last_sync, allowMissingColumns=True)
 
 
 def distinct_estimates(jobs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ SENIOR_TITLE = r"""regexp_matches(lower(coalesce(title, '')),
 
 
 def trimmed(text: str) -> str:
+    """The text without Unicode white space at either end."""
     return rf"regexp_replace({text}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
 
 
@@ -30,16 +31,19 @@ def joined(*texts: str) -> str:
 
 
 def state_code(text: str) -> str:
+    """The code of the state that the trimmed text names in any case."""
     return f"(SELECT code FROM us_states WHERE lower({trimmed(text)}) IN (lower(code), lower(state_name)))"
 
 
 def first_label(text: str, list_name: str, labels: list[str], default: str) -> str:
+    """The first of the labels that has a term of this word list in the text."""
     return f"""coalesce((
         SELECT {labels}[min(list_position({labels}, label))] FROM keyword_terms
         WHERE list_name = '{list_name}' AND contains({text}, term)), '{default}')"""
 
 
 def org_type(text: str, list_name: str = "org_type") -> str:
+    """The employer type that a lower-cased text suggests."""
     return first_label(text, list_name, ["federal", "local", "state", "nonprofit"], "unknown")
 
 

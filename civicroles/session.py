@@ -28,6 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session has no executors other than its own threads."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

@@ -58,6 +58,7 @@ class Endpoint:
     """Tasks that fetch at once. Each pauses that much longer, so together they keep the rate."""
 
     def request(self, keyword: str | None, location: str | None, page: int) -> Request:
+        """The request for one page of a search, each value escaped for where it stands."""
         values = {**os.environ, "keyword": keyword or "", "location": location or "", "page": str(page)}
 
         def fill(template: str, escape: Callable[[str], str] = str) -> str:
@@ -81,6 +82,7 @@ def read_endpoints(settings: str) -> dict[str, Endpoint]:
 
 
 def send(request: Request) -> Answer:
+    """Send a request over the network. A refusal or silence is an answer, not an exception."""
     try:
         with urlopen(request, timeout=TIMEOUT_SECONDS) as response:
             return response.status, response.read().decode(response.headers.get_content_charset("utf-8"), "replace")

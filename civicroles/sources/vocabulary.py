@@ -41,12 +41,15 @@ class Keywords:
 
     @property
     def sectors(self) -> dict[str, list[str]]:
+        """Title terms by sector, in the order in which sectors are tried."""
         return self._by_label("sector", SECTOR_ORDER)
 
     def org_types(self, list_name: str = "org_type") -> dict[str, list[str]]:
+        """Terms by employer type, in the order in which types are tried."""
         return self._by_label(list_name, ORG_TYPE_ORDER)
 
     def terms(self, list_name: str) -> list[str]:
+        """All terms of one list, whatever their label."""
         return [row.term for row in self.rows if row.list_name == list_name]
 
     def _by_label(self, list_name: str, labels: Sequence[str]) -> dict[str, list[str]]:

@@ -31,10 +31,12 @@ class Warehouse:
         return data if isinstance(data, cls) else cls(spark, data)
 
     def table(self, name: str) -> Table:
+        """The table of that name, with its declared schema and key if it has them."""
         seed = f"{self.data_dir}/{name}.parquet" if name in INPUT_SCHEMAS else None
         return Table(self.spark, f"{self.root}/{name}", SCHEMAS.get(name), KEYS.get(name, ()), seed)
 
     def read(self, name: str) -> DataFrame:
+        """A table's current rows."""
         return self.table(name).read()
 
     def read_spread(self, name: str) -> DataFrame:
@@ -71,18 +73,22 @@ class Warehouse:
 
     @cached_property
     def states(self) -> dict[str, str]:
+        """State names by code. Like the other vocabularies, read once per ``Warehouse`` object."""
         return {row.code: row.state_name for row in collect_vocabulary(self.read("us_states"))}
 
     @cached_property
     def keywords(self) -> Keywords:
+        """The word lists used at ingest."""
         return Keywords(collect_vocabulary(self.read("keyword_terms")))
 
     @cached_property
     def sector_rules(self) -> list[Row]:
+        """The sector patterns, in the order in which they are tried."""
         return collect_vocabulary(self.read("sector_rules"))
 
     @cached_property
     def cleanup_rules(self) -> list[Row]:
+        """The rules for postings of unknown employer type, in the order in which they are tried."""
         return collect_vocabulary(self.read("cleanup_rules"))
 
 

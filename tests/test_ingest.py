@@ -2,7 +2,9 @@
 
 import hashlib
 import json
+import random
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pytest
 
@@ -104,6 +106,35 @@ def test_an_unknown_feed_is_refused(warehouse):
         landing.ingest_feed(warehouse, "themuse")
 
 
+def is_well_formed(source: str, payload: str) -> bool:
+    """Whether Python's own parsers read the payload as one item."""
+    try:
+        if not feed_named(source).is_rss:
+            return isinstance(json.loads(payload), dict)
+        elements, parser = [], expat.ParserCreate()
+        parser.StartElementHandler = lambda name, _: elements.append(name)
+        parser.Parse(payload.encode(), True)
+        return elements[0] == "item"
+    except (ValueError, expat.ExpatError):
+        return False
+
+
+def test_no_damage_to_a_payload_fails_the_job_or_goes_unnoticed(spark, small_dir, tmp_path):
+    # The payloads are corrupted on purpose, by swapping a few characters for one of these.
+    splinters = [*"<>&\"'\\{}[],:\n\x00", "", "<!-- c -->", "]]>", "<b/>", "</item>", "</_outer>", "&#0;", "\\ud800"]
+    chance, items = random.Random(4), []
+    for number, row in enumerate(chance.choices(stored(small_dir, "feed_items"), k=20_000)):
+        payload = row["payload"] or ""
+        place = chance.choice([0, len(payload), *chance.choices(range(len(payload) + 1), k=6)])
+        damaged = payload[:place] + chance.choice(splinters) + payload[place + chance.randrange(3):]
+        items.append(item(number, row["source"], damaged))
+    warehouse = make_warehouse(spark, tmp_path, feed_items=items)
+    landing.ingest_all_feeds(warehouse)
+    assert set(keyed(warehouse.read("quarantined_items"), "item_id")) == {
+        row["item_id"] for row in items if not is_well_formed(row["source"], row["payload"])
+    }
+
+
 def as_tree(element):
     return element.tag, element.attrib, element.text, [as_tree(child) for child in element]
 

@@ -72,6 +72,38 @@ def test_rules_decide_in_order_and_never_on_missing_text(spark, tmp_path):
     assert [written.metrics[name] for name in ("local_jobs", "remaining_unknown", "target_met")] == [1, 4, True]
 
 
+def test_thousands_of_patterns_in_hundreds_of_rules(spark, tmp_path):
+    def on_title(*patterns):
+        return [{"field": "title", "pattern": pattern, "unless": []} for pattern in patterns]
+
+    ladder = [rule(number, "state", any_of=on_title(f"%<{number}>%", f"{number}%!")) for number in range(300)]
+    ladder.append(rule(300, "local", any_of=on_title(*(f"unit {number} %" for number in range(1500)))))
+    ladder.append(rule(301, "local", any_of=on_title(*(f"%ward {number}.%" for number in range(5000)))))
+    expected = {"a <299> b": 299, "17 open!": 1, "Unit 1499 aide": 300, "In ward 4999.": 301, "Ward 5000.": None}
+    jobs = [job(title, title=title, organization_type="unknown") for title in expected]
+    written = maintenance.reclassify(make_warehouse(spark, tmp_path, jobs=jobs, cleanup_rules=ladder))
+    assert keyed(written.rows, column="rule_no") == expected
+
+
+def test_a_rule_on_an_unknown_field_is_refused(spark, tmp_path):
+    ladder = [rule(1, "deactivate", none_of=[{"field": "employer", "pattern": "%city%"}])]
+    with pytest.raises(ValueError, match="'employer'; rules can use title"):
+        maintenance.reclassify(make_warehouse(spark, tmp_path, cleanup_rules=ladder))
+
+
+def test_jobs_report_what_they_did(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, jobs=[
+        job("a", title="Aide", location_country="us"),
+        job("b", title="Aide", source="adzuna"),
+        job("c", title="Cook", location_country="Canada"),
+    ])
+    foreign = maintenance.deactivate_foreign(warehouse)
+    assert (foreign.metrics["deactivated"], foreign.metrics["total_active"]) == (1, 2)
+    assert keyed(warehouse.read("reports/top_countries"), "country", "job_count") == {"US": 1, "NULL/EMPTY": 1}
+    assert maintenance.dedup_by_opening(warehouse).metrics["deactivated"] == 1
+    assert keyed(warehouse.read("reports/active_by_source"), "source", "active_jobs") == {"jooble": 1}
+
+
 def test_expiry_spares_what_closes_exactly_now(spark):
     closing = {"past": at(microseconds=-1), "now": NOW, "never": None}
     jobs = frame(spark, "jobs", [job(name, closing_date=moment) for name, moment in closing.items()])
