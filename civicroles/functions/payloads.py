@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from civicroles.functions.expressions import let
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
+_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "_damaged"}
+
+# Spark puts stray text into _VALUE and undeclared elements into xs_any, and sets _damaged if it
+# had to read past an error.
+_XML_CHECKS = "_end_of_text string, _VALUE array<string>, xs_any array<string>, _damaged string"
 
 _XML_DECLARATION = (
     r"""<\?xml\s+version\s*=\s*(["'])1\.\d+\1"""
@@ -36,16 +40,11 @@ def read_json(text: Column, schema: str) -> Column:
 def read_xml(text: Column, root: str, schema: str) -> Column:
     """The declared children of the text's one ``root`` element; null for any other text."""
     body = F.regexp_replace(text, _XML_PROLOG, "")
-    outer = F.from_xml(
-        F.concat(F.lit("<_outer>"), body, F.lit("<_end_of_text/></_outer>")),
-        f"{root} array<struct<{schema}>>, _end_of_text string, _VALUE array<string>, xs_any array<string>",
-        _XML_OPTIONS,
-    )
-
-    def only_root(parsed: Column) -> Column:
-        # Spark puts stray text into _VALUE and undeclared elements into xs_any.
-        has_strays = F.concat_ws("", parsed["_VALUE"]).rlike(r"\S") | parsed["xs_any"].isNotNull()
-        is_whole = parsed["_end_of_text"].isNotNull() & (F.size(parsed[root]) == 1)
-        return F.when(is_whole & ~has_strays, parsed[root][0])
-
-    return let(outer, only_root)
+    wrapped = F.concat(F.lit("<_outer>"), body, F.lit("<_end_of_text/></_outer>"))
+
+    def only_root(outer: Column) -> Column:
+        has_strays = F.concat_ws("", outer["_VALUE"]).rlike(r"\S") | outer["xs_any"].isNotNull()
+        is_whole = outer["_end_of_text"].isNotNull() & outer["_damaged"].isNull()
+        return F.when(is_whole & ~has_strays & (F.size(outer[root]) == 1), outer[root][0])
+
+    return let(F.from_xml(wrapped, f"{root} array<struct<{schema}>>, {_XML_CHECKS}", _XML_OPTIONS), only_root)

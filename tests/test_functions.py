@@ -121,6 +121,7 @@ def test_only_one_whole_item_element_is_readable(spark):
     broken = [
         None, "", "<item><title>a</title>", "<item/>x", "<item/><item/>", "<item/><other/>", "<html></html>",
         "<item><title>&nbsp;</title></item>", "<item><x>a & b</x></item>", "<item><title>a</titl></item>", "{}",
+        "<item></it<item/>", "<item/><item>\x0b</item>",
         '<!DOCTYPE item [<!ENTITY e SYSTEM "file:///nowhere">]><item><title>&e;</title></item>',
     ]
     check(spark, lambda value: payloads.read_xml(value, "item", "title array<string>"), {
@@ -133,6 +134,18 @@ def test_only_one_whole_item_element_is_readable(spark):
     })
 
 
+def test_a_payload_that_is_cut_anywhere_is_unreadable(spark):
+    readers = {
+        '{"a":[1,{"b":"}"}],"c":{}}': payloads.is_json_object,
+        "<item><title><![CDATA[</item>]]></title><x a='1'/></item>": (
+            lambda value: payloads.read_xml(value, "item", "title array<string>").isNotNull()
+        ),
+    }
+    for whole, is_readable in readers.items():
+        cuts = [whole[:length] for length in range(len(whole))]
+        check(spark, is_readable, {**dict.fromkeys(cuts, False), whole: True})
+
+
 PIECES = st.text("ab .[]^$\\_&-\né🚀", max_size=4)
 TEXTS = st.lists(st.lists(PIECES, max_size=3).map("".join), min_size=1, max_size=30)
 few_examples = settings(max_examples=25, deadline=None, database=None, derandomize=True)

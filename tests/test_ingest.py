@@ -187,7 +187,7 @@ AWKWARD_RSS = """<?xml version="1.0"?><!-- <rss> -->
   <image><item><title>too deep</title></item></image><!-- <item><title>comment</title></item> --><items/>
   <item a="x>y"><title> A &amp; B </title><job:location>X, IL</job:location><m:extra>kept</m:extra></item>
   <item xmlns:job="urn:own"><description><![CDATA[</item><item>]]></description><job:location/></item >
-  <item/>
+  <item/><item>only text</item>stray text
 </channel></rss>"""
 
 # The broken bodies among these are made up for the test.
@@ -214,9 +214,9 @@ def test_awkward_responses(spark, tmp_path):
 
 def test_landing_numbers_items_in_fetch_order_and_only_once(spark, tmp_path):
     warehouse = make_warehouse(spark, tmp_path, feed_pages=PAGES[:4], feed_items=[item(40, "jooble", "{}")])
-    assert feeds.land_feed_pages(spark, warehouse).count() == 6
+    assert feeds.land_feed_pages(spark, warehouse).count() == 7
     assert feeds.land_feed_pages(spark, warehouse).count() == 0
     landed = keyed(warehouse.read("feed_items"), "item_id")
-    assert [(landed[number]["response_id"], landed[number]["pos"]) for number in range(41, 47)] == [
-        (3, 1), (3, 2), (3, 3), (1, 1), (1, 2), (1, 3),
+    assert [(landed[number]["response_id"], landed[number]["pos"]) for number in range(41, 48)] == [
+        (3, 1), (3, 2), (3, 3), (1, 1), (1, 2), (1, 3), (1, 4),
     ]
