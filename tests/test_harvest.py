@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from civicroles.plans import landing, sync
 from civicroles.sources.providers import Endpoint, read_endpoints
-from tests.support import NOW, day, make_warehouse, records
+from tests.support import NOW, day, keyed, make_warehouse, records
 
 SEARCHES = [
     (1, "adzuna", "two", "Illinois"),
@@ -44,6 +44,19 @@ def test_paging_pace_and_a_second_attempt(spark, tmp_path):
     assert [(row["query_no"], row["http_status"]) for row in again] == [(3, 200)]
 
 
+def test_a_busy_provider_is_asked_again_but_one_that_refuses_is_not(spark, tmp_path):
+    statuses = {"two": [429, None, 200], "many": [403, 200], "down": [500, 200]}
+
+    def answer(request):
+        return statuses[request.full_url.split("/")[-2]].pop(0), "{}"
+
+    keyless = Endpoint("https://provider.example/$NO_SUCH_KEY", pages=1, pause=0)
+    warehouse = make_warehouse(spark, tmp_path, harvest_queries=SEARCHES)
+    written = landing.harvest(warehouse, {**ENDPOINTS, "jobicy": keyless}, day(18), answer)
+    assert keyed(written.rows, "query_no", "http_status") == {1: 200, 2: 403, 3: 200, 4: None}
+    assert written.metrics == {"responses": 4, "failed": 2}
+
+
 def test_from_nothing_to_a_board(spark, tmp_path):
     absent = dict.fromkeys(["jobs", "feed_pages", "feed_items", "sync_log"])
     warehouse = make_warehouse(spark, tmp_path, harvest_queries=SEARCHES, **absent)

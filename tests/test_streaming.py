@@ -75,6 +75,7 @@ def test_a_late_first_item_takes_back_what_its_rival_wrote(spark, tmp_path):
     expected = {"stored": "As stored", "other": "Civic C", "twice": "Civic Newer"}
     assert titles_after(*late) == expected
     assert titles_after(*early) == expected
+    assert titles_after(listing(7, "d", "new", "D")) == {**expected, "new": "Civic D"}
 
 
 def test_the_stream_builds_on_a_cleanup_between_its_batches(spark, tmp_path):

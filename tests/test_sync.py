@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from civicroles.operators import monitoring, upsert
 from civicroles.plans import sync
@@ -66,9 +67,11 @@ def test_all_runs_at_once_equal_one_run_after_another(spark):
     assert_same_rows(records(upsert.merge_runs(stored, winners)), records(stepwise))
 
 
-def test_repeated_keys_are_refused(spark):
+def test_a_table_with_repeated_keys_is_not_committed(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, jobs=[job("a"), job("b", source_id="a")])
     with pytest.raises(ValueError, match="stored 2 times"):
-        sync.check_unique_postings(frame(spark, "jobs", [job("a"), job("b", source_id="a")]))
+        sync.upsert_incoming(warehouse)
+    assert not list(warehouse.table("jobs").history())
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark):
@@ -92,6 +95,7 @@ def test_a_sync_stopped_before_its_log_ends_like_an_unbroken_one(spark, data_roo
         sync.sync(stopped, NOW)
     sync.sync(stopped, NOW)
     sync.sync(stopped, NOW)
+    assert len(list(stopped.table("jobs").history())) == 1
     for table in ("jobs", "sync_log", "quarantined_items", "reports/job_stats"):
         assert_same_rows(records(stopped.read(table)), records(unbroken.read(table)))
 
@@ -117,6 +121,29 @@ def test_a_failing_feed_does_not_stop_the_others(spark, tmp_path):
     assert (log["jooble"]["jobs_new"], len(log["jooble"]["errors"])) == (0, 1)
 
 
+def test_a_repeated_sync_takes_in_a_recovered_feed_and_new_items(spark, tmp_path, monkeypatch):
+    warehouse = make_warehouse(spark, tmp_path, feed_items=[item(1, "adzuna", '{"id":"a"}')])
+
+    def unavailable(*_):
+        raise PySparkException("storage is unavailable")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sync, "screen", unavailable)
+        assert sync.sync(warehouse, NOW, "adzuna").rows.isEmpty()
+    assert list(keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id")) == ["a"]
+    warehouse.table("feed_items").append(frame(spark, "feed_items", [item(2, "adzuna", '{"id":"b"}')]))
+    assert sorted(keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id")) == ["a", "b"]
+
+
+def test_the_legacy_sync_admits_more_and_derives_less(spark, tmp_path):
+    payload = {"link": "l", "title": "Attorney Intern", "company": "Acme Staffing", "salary": "900 a week"}
+    warehouse = make_warehouse(spark, tmp_path, feed_items=[item(1, "jooble", json.dumps(payload))])
+    [row] = records(sync.legacy_sync(warehouse, NOW).rows)
+    assert row["salary_basis"] == "weekly"
+    assert row["fingerprint"] is row["sector"] is row["is_entry_level"] is None
+    assert keyed(warehouse.read("sync_log"), "source", "jobs_new") == {"jooble": 1}
+
+
 def test_one_feed_and_recent_runs_only(spark, tmp_path):
     items = [item(run, "careerjet", json.dumps({"url": str(run)}), run) for run in (14, 15)]
     warehouse = make_warehouse(spark, tmp_path, feed_items=[*items, item(1, "adzuna", '{"id":"a"}', 15)])
