@@ -29,6 +29,16 @@ MIN_SPREAD_BYTES = 1024 * 1024
 _FOLDER = re.compile(r"version=(\d{9})-(replace|append|upsert|files)-(.*)")
 
 
+def spread(rows: DataFrame, files: int, size: int) -> DataFrame:
+    """Deal rows out to all cores by their first column, an id, if their files are too small to busy each.
+
+    Large input is left as the scan splits it, and so is input too small to be worth a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    leaves_cores_idle = files < cores and MIN_SPREAD_BYTES < size < cores * ROW_GROUP_BYTES
+    return rows.repartition(cores, rows.columns[0]) if leaves_cores_idle else rows
+
+
 @dataclass(frozen=True)
 class Version:
     """One write to a table. ``tag`` says what made it, so that a restart can find its own work."""
@@ -110,15 +120,8 @@ class Table:
         return Table(self.spark, self.path, None, self.key, self.seed).read()
 
     def read_spread(self) -> DataFrame:
-        """The current rows for work that is heavy per row.
-
-        A table too small to give each core a row group is dealt out to all cores by its id. A
-        large one is left as the scan splits it.
-        """
-        (files, size), cores = self.usage(), self.spark.sparkContext.defaultParallelism
-        is_small = files < cores and size < cores * ROW_GROUP_BYTES
-        rows = self.read()
-        return rows.repartition(cores, rows.columns[0]) if is_small and size > MIN_SPREAD_BYTES else rows
+        """The current rows, ``spread`` for work that is heavy per row."""
+        return spread(self.read(), *self.usage())
 
     def replace(
         self,

@@ -40,7 +40,7 @@ class Warehouse:
         return self.table(name).read()
 
     def read_spread(self, name: str) -> DataFrame:
-        """Read a table for work that is heavy per row; see ``Table.read_spread``."""
+        """Read a table for work that is heavy per row; see ``tables.spread``."""
         return self.table(name).read_spread()
 
     def read_or_empty(self, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicroles.session import is_single_machine
 from civicroles.sources.files import Files
 from civicroles.sources.schemas import SCHEMAS
+from civicroles.sources.tables import spread
 from civicroles.sources.warehouse import Warehouse
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,17 +31,16 @@ class Intake:
     """Keep running and look for files this often, like '1 minute'; by default stop when none is left."""
 
 
-def read_stream(warehouse: Warehouse, table: str, intake: Intake) -> DataFrame:
-    """Landing files as a stream with the table's declared schema."""
+def read_stream(warehouse: Warehouse, table: str, intake: Intake, heavy: bool = False) -> DataFrame:
+    """Landing files as a stream with the table's declared schema, spread out if the work per row is ``heavy``."""
     path = str(intake.folder or warehouse.table(table).seed)
-    if Files(warehouse.spark, path).is_file(path):
-        # A file stream wants a folder or a pattern; this pattern matches just the one file.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
+    files, (folder, _, name) = Files(warehouse.spark, path), path.rpartition("/")
     reader = warehouse.spark.readStream.schema(SCHEMAS[table])
     if intake.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", intake.files_per_batch)
-    return reader.parquet(path)
+    # A file stream wants a folder or a pattern, so a single file is named by a pattern.
+    rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(path) else path)
+    return spread(rows, *files.usage(path)) if heavy else rows
 
 
 def run_stream(

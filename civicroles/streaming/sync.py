@@ -26,7 +26,7 @@ LISTING = (*RUN, "feed_key")
 
 def stream_sync(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
     """Keep ``jobs`` merged with the daily feeds' items, and return it. Cleanup is a job of its own."""
-    items = read_stream(warehouse, "feed_items", intake)
+    items = read_stream(warehouse, "feed_items", intake, heavy=True)
     run_stream(warehouse, STREAM_TAG, items, lambda batch: merge_batch(warehouse, batch), intake)
     return warehouse.read_or_empty("jobs")
 

@@ -44,7 +44,7 @@ def feed_volume(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
     The stream counts deliveries per item. Each batch then recounts from its earliest hour on.
     """
     hour = ["source", "hour_start"]
-    items = read_stream(warehouse, "feed_items", intake)
+    items = read_stream(warehouse, "feed_items", intake, heavy=True)
     per_item = items.groupBy("source", utc_hour("fetched_at").alias("hour_start"), "item_id").agg(
         F.count("*").alias("deliveries"), F.bool_and(is_readable()).alias("readable")
     )
