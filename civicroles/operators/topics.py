@@ -16,7 +16,9 @@ from civicroles.functions.text import or_empty, search_text, words
 from civicroles.operators.learning import commonest_terms, tagged
 from civicroles.session import checkpoint
 
-CLUSTERS = 30
+# As many groups as a curator can go through in one sitting.
+MAX_CLUSTERS = 100
+
 MAX_TERMS = 2000
 TOP_TERMS = 8
 
@@ -29,11 +31,13 @@ EMPLOYER = "employer"
 EMPLOYER_WEIGHT = 4
 
 
-def cluster_unknowns(jobs: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
+def cluster_unknowns(jobs: DataFrame, clusters: int | None = None, seed: int = 0) -> DataFrame:
     """One row per unknown posting with its ``cluster_no``, ``cluster_size`` and ``top_terms``.
 
     The clusters are k-means by cosine over TF-IDF vectors of employer, title and description,
-    numbered from 1 by falling size. Terms that start with 'employer:' come from the employer's name.
+    numbered from 1 by falling size. Their number grows with the root of the number of postings,
+    unless it is given. Terms that start with 'employer:' come from the employer's name. A posting's
+    ``shared_terms`` are the top terms that it has: with few, it should be judged on its own.
     """
     unknowns = jobs.where(is_unknown()).select("id", "source", "title", "organization", _terms().alias("terms"))
     postings = checkpoint(unknowns)
@@ -48,6 +52,7 @@ def cluster_unknowns(jobs: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -
         CountVectorizerModel.from_vocabulary([*terms, ""], "terms", "present"),
         ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="features"),
     ]).transform(postings.withColumn("terms", F.array_append("terms", "")))
+    clusters = clusters or min(MAX_CLUSTERS, max(2, math.isqrt(total // 2)))
     model = KMeans(k=clusters, maxIter=10, seed=seed, distanceMeasure="cosine").fit(vectors)
     top_terms = [
         [terms[place] for place in np.argsort(-centre[:-1], kind="stable")[:TOP_TERMS] if centre[place] > 0]
@@ -83,4 +88,5 @@ def _with_clusters(predicted: DataFrame, sizes: list[int], top_terms: list[list[
         "array<struct<cluster_no int, cluster_size bigint, top_terms array<string>>>",
     )
     labelled = predicted.withColumn("cluster", F.get(described, "prediction"))
-    return labelled.select("id", "source", "title", "organization", "cluster.*")
+    shared = F.array_intersect("cluster.top_terms", "terms").alias("shared_terms")
+    return labelled.select("id", "source", "title", "organization", "cluster.*", shared)

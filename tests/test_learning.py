@@ -75,6 +75,7 @@ def test_every_unknown_posting_is_in_one_counted_cluster(spark, data_dir):
     sizes = Counter(row["cluster_no"] for row in clustered.values())
     assert set(clustered) == unknowns
     assert all(row["cluster_size"] == sizes[row["cluster_no"]] and row["top_terms"] for row in clustered.values())
+    assert all(set(row["shared_terms"]) <= set(row["top_terms"]) for row in clustered.values())
     assert [sizes[number + 1] for number in range(len(sizes))] == sorted(sizes.values(), reverse=True)
 
 
