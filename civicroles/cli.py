@@ -32,6 +32,9 @@ from civicroles.streaming.sync import stream_sync
 Arguments = argparse.Namespace
 Result = Written | DataFrame
 
+# The exit status that tells a scheduler to look although the job was committed.
+PARTLY_DONE = 3
+
 FEED_NAMES = [feed.name for feed in ALL_FEEDS]
 
 MAINTENANCE_STEPS = {
@@ -87,11 +90,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark = build_session(args.master)
         spark.sparkContext.setLogLevel("WARN" if args.verbose else "FATAL")
     try:
-        _print(args.run(Warehouse(spark, args.data, args.warehouse), args), args.rows)
+        result = args.run(Warehouse(spark, args.data, args.warehouse), args)
+        _print(result, args.rows)
     except (ValueError, FileNotFoundError, SparkRuntimeException) as error:
         if args.verbose:
             raise
         parser.exit(1, f"{parser.prog}: error: {error}\n")
+    if isinstance(result, Written) and (result.metrics.get("failed_feeds") or result.metrics.get("failed")):
+        parser.exit(PARTLY_DONE, f"{parser.prog}: some feeds failed; the rest is written\n")
 
 
 def _print(result: Result, limit: int) -> None:

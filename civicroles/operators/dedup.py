@@ -7,19 +7,25 @@ from civicroles.functions.keys import keep_order, opening_key
 from civicroles.functions.status import is_active
 from civicroles.functions.text import non_blank
 from civicroles.operators.deactivation import deactivate
-from civicroles.operators.skew import with_group_values
+from civicroles.operators.frames import computed_once
+from civicroles.operators.skew import measured_join, with_group_values
+from civicroles.session import checkpoint
 
 
 def deactivate_duplicates(jobs: DataFrame, key: Column, step: str = "duplicate") -> DataFrame:
     """Among active rows with the same non-null key, keep the best; adds the group's ``kept_id``.
 
-    ``jobs`` is read twice, once for its key columns only: checkpoint it if it is costly.
+    The decision is made on a few short columns, and only the rows that lose are joined back. So
+    ``jobs`` is read twice: stage it first if it is costly.
     """
-    keyed = jobs.withColumn("_key", F.when(is_active(), key))
-    grouped = with_group_values(keyed, ["_key"], {"_kept": F.min(keep_order())["id"]}, "id", min_rows=2)
-    kept_id = F.when(F.col("_key").isNotNull(), F.coalesce("_kept", "id"))
-    marked = grouped.withColumn("kept_id", kept_id).drop("_key", "_kept")
-    return deactivate(marked, F.col("kept_id") != F.col("id"), step)
+    active_key = F.when(is_active(), key)
+    keyed = computed_once(jobs.select("id", "source", "source_id", "created_at", active_key.alias("key")))
+    contenders = checkpoint(keyed.where("key is not null"))
+    grouped = with_group_values(contenders, ["key"], {"_kept": F.min(keep_order())["id"]}, "id", min_rows=2)
+    losers = grouped.where("_kept != id").select("id", "_kept")
+    kept_id = F.when(active_key.isNotNull(), F.coalesce("_kept", "id"))
+    marked = measured_join(jobs, losers, ["id"], how="left").withColumn("kept_id", kept_id)
+    return deactivate(marked, F.col("_kept").isNotNull(), step).drop("_kept")
 
 
 def dedup_by_fingerprint(jobs: DataFrame, step: str = "duplicate") -> DataFrame:

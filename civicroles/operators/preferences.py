@@ -19,7 +19,7 @@ from civicroles.functions.text import search_text
 from civicroles.operators.digest import eligible, pick_order
 from civicroles.operators.ranking import first_per_group, top, top_per_group
 from civicroles.operators.search import has_phrase, is_early_career
-from civicroles.operators.skew import salted_join
+from civicroles.operators.skew import measured_join, salted_join
 
 # The title keyword of each function area. Any other area is its own keyword.
 AREA_KEYWORDS = {
@@ -188,7 +188,7 @@ def _offers(postings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _best_offers(wishes: DataFrame, offers: DataFrame, order: Sequence[Column]) -> DataFrame:
     short_lists = top_per_group(offers, CELL, order, LIST_LENGTH).drop("pos")
-    offered = salted_join(wishes, short_lists, CELL, "subscriber_id").repartition("subscriber_id")
+    offered = measured_join(wishes, short_lists, CELL, "subscriber_id").repartition("subscriber_id")
     once_each = first_per_group(offered, ["subscriber_id", "id"], order)
     return top_per_group(once_each, ["subscriber_id"], order, LIST_LENGTH)
 

@@ -3,7 +3,7 @@
 Each row gets a salt from a column that varies within its key, and the join is on key and salt.
 The other side is repeated only for the salts that a key really uses, so a rare key costs one
 row and a hot key spreads over all tasks, without anyone having to find the hot keys first.
-The joins are sort-merge joins: both sides grow with the data, and Spark's size estimates, which
+Salted joins are sort-merge joins: both sides grow with the data, and Spark's size estimates, which
 take no account of exploded rows, would otherwise broadcast far too much.
 """
 
@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import all_of
+from civicroles.session import checkpoint
 
 SALTS_PER_PARTITION = 4
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SALT = "_salt"
 
@@ -55,6 +57,23 @@ def salted_join(
     return salted.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join to a ``lookup`` that is often small: compute it, measure it, and broadcast it if it is.
+
+    That spares ``rows`` their shuffle. A larger lookup takes a ``salted_join``, or without
+    ``spread_by``, for rows whose keys are unique, a plain one.
+    """
+    lookup = checkpoint(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    if spread_by:
+        return salted_join(rows, lookup, keys, spread_by, how)
+    return rows.join(lookup.hint("merge"), list(keys), how)
+
+
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))

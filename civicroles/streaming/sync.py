@@ -10,7 +10,7 @@ active again, so run the cleanup after the stream.
 from pyspark.sql import DataFrame
 
 from civicroles.operators.ingest import RUN, first_listings
-from civicroles.operators.skew import salted_join
+from civicroles.operators.skew import measured_join
 from civicroles.plans.landing import screen
 from civicroles.plans.sync import merge_listings
 from civicroles.sources.feeds import DAILY_FEEDS
@@ -63,9 +63,9 @@ def _as_other_jobs_left_it(warehouse: Warehouse) -> DataFrame:
 def _revisit(seen: DataFrame, fresh: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """The postings that fresh items or their rivals belong to, and the items that now stand for those."""
     touched = stage(_postings_of(seen.join(fresh.select(*LISTING), list(LISTING), "left_semi")))
-    claimed = salted_join(seen.select(*LISTING, "source_id", "item_id"), touched, POSTING_KEY, "item_id")
+    claimed = measured_join(seen.select(*LISTING, "source_id", "item_id"), touched, POSTING_KEY, "item_id")
     firsts = stage(first_listings(seen.join(claimed.select(*LISTING), list(LISTING), "left_semi")))
-    return touched, salted_join(firsts, touched, POSTING_KEY, "item_id")
+    return touched, measured_join(firsts, touched, POSTING_KEY, "item_id")
 
 
 def _postings_of(items: DataFrame) -> DataFrame:

@@ -65,3 +65,11 @@ def test_a_request_that_cannot_be_met_ends_with_a_message(run, capsys, line, mes
     with pytest.raises(SystemExit):
         run(line)
     assert message in capsys.readouterr().err
+
+
+def test_a_failed_feed_shows_in_the_exit_status(run, tmp_path):
+    settings = tmp_path / "endpoints.json"
+    settings.write_text('{"adzuna": {"url": "https://provider.example/$NO_SUCH_KEY"}}')
+    with pytest.raises(SystemExit) as stop:
+        run(f"harvest --endpoints {settings}")
+    assert stop.value.code == cli.PARTLY_DONE

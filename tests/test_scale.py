@@ -12,7 +12,7 @@ from civicroles.operators import cleanup, dedup, ingest, ranking, search, skew,
 from civicroles.queries import board, digest, feeds, reports
 from civicroles.sources.feeds import ALL_FEEDS
 from civicroles.sources.warehouse import Warehouse
-from tests.support import NOW, keyed, records
+from tests.support import NOW, assert_same_rows, keyed, records
 
 ROWS = 90_000
 
@@ -100,10 +100,23 @@ def test_the_rule_ladder_and_its_neighbours_need_no_shuffle(warehouse):
     assert plan(cleaned).count("lower(description") == 1
 
 
-def test_duplicates_are_found_without_a_window_or_the_long_texts(warehouse):
-    deduplicated = dedup.dedup_by_opening(warehouse.read("jobs"))
-    assert "Window" not in operators(deduplicated)
-    assert sorted("description" in read for read in re.findall("ReadSchema: .*", plan(deduplicated))) == [False, True]
+def test_only_a_lookup_measured_as_small_is_broadcast(session, skewed, monkeypatch):
+    lookup = session.range(20).selectExpr("id as key", "id as value")
+    small = skew.measured_join(skewed, lookup, ["key"], "id")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    large = skew.measured_join(skewed, lookup, ["key"], "id")
+    assert "Exchange" not in operators(small)
+    assert "BroadcastExchange" not in operators(large) and largest_share(large) < 0.15
+    assert_same_rows(records(large), records(small))
+
+
+def test_few_duplicates_spare_the_table_a_shuffle(warehouse, monkeypatch):
+    few = dedup.dedup_by_opening(warehouse.read("jobs"))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    many = dedup.dedup_by_opening(warehouse.read("jobs"))
+    assert "Exchange" not in operators(few)
+    assert "BroadcastExchange" not in operators(many)
+    assert_same_rows(records(many), records(few))
 
 
 def test_filters_reach_the_scan(warehouse):
