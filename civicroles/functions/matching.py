@@ -13,7 +13,7 @@ from os.path import commonprefix
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civicroles.functions.expressions import any_of, constant, first_match, let
+from civicroles.functions.expressions import any_of, constant, first_match
 
 LOOK_AHEAD = 6
 
@@ -21,7 +21,9 @@ LOOK_AHEAD = 6
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether some term occurs in the text as plain text, also inside a word."""
     terms = sorted(set(terms))
-    return text.rlike(_terms_pattern(terms)) if terms else F.lit(False)
+    if len(terms) > 1:
+        return text.rlike(_terms_pattern(terms))
+    return text.contains(terms[0]) if terms else F.lit(False)
 
 
 def first_label(text: Column, terms_by_label: Mapping[str, Sequence[str]], default: str) -> Column:
@@ -33,8 +35,15 @@ def first_label(text: Column, terms_by_label: Mapping[str, Sequence[str]], defau
 
 def terms_found(text: Column, terms: Iterable[str]) -> Column:
     """The distinct terms that occur in the text, overlapping and nested ones included."""
-    listed = constant(sorted(set(terms)), "array<string>")
-    return let(text, lambda value: F.filter(listed, lambda term: value.contains(term)))
+    known = set(terms)
+    # The scan finds the longest term at each place, which implies the terms that it starts with.
+    implied = {term: [term[:end] for end in range(1, len(term)) if term[:end] in known] for term in sorted(known)}
+    starts = constant({term: heads for term, heads in implied.items() if heads}, "map<string,array<string>>")
+    longest = F.array_distinct(F.regexp_extract_all(text, F.lit(_terms_pattern(sorted(known - {""}))), 1))
+    found = F.flatten(F.transform(
+        longest, lambda term: F.array_append(F.coalesce(F.try_element_at(starts, term), F.array()), term)
+    ))
+    return F.array_distinct(F.array_append(found, "") if "" in known else found)
 
 
 def like_any(lowered: Column, patterns: Iterable[str]) -> Column:
@@ -62,17 +71,20 @@ def finds(text: Column, pattern: str) -> Column:
 
 
 def _terms_pattern(terms: Sequence[str]) -> str:
+    """Matches without advancing where one of the sorted, distinct terms starts; group 1 is the longest."""
+    if not terms:
+        return "(?!)()"
     depth = min(LOOK_AHEAD, *map(len, terms))
     letters = ("".join(sorted({term[place] for term in terms})) for place in range(depth))
     look_ahead = "".join(f"[{re.escape(choice)}]" for choice in letters)
-    return _prefix_tree(terms) if len(terms) == 1 else f"(?={look_ahead}){_prefix_tree(terms)}"
+    return f"(?={look_ahead})(?=({_prefix_tree(terms)}))"
 
 
 def _prefix_tree(terms: Sequence[str]) -> str:
     """An alternation of sorted, distinct terms with their common prefixes factored out."""
     stem = commonprefix(terms)
-    if terms[0] == stem:
+    if len(terms) == 1:
         return re.escape(stem)
-    endings = (term[len(stem):] for term in terms)
+    endings = (term[len(stem):] for term in terms if term != stem)
     branches = (_prefix_tree(list(group)) for _, group in groupby(endings, key=lambda end: end[0]))
-    return f"{re.escape(stem)}(?:{'|'.join(branches)})"
+    return f"{re.escape(stem)}(?:{'|'.join(branches)}){'?' if stem in terms else ''}"

@@ -19,7 +19,7 @@ from civicroles.functions.text import search_text
 from civicroles.operators.digest import eligible, pick_order
 from civicroles.operators.ranking import first_per_group, top, top_per_group
 from civicroles.operators.search import has_phrase, is_early_career
-from civicroles.operators.skew import measured_join, salted_join
+from civicroles.operators.skew import measured_join
 
 # The title keyword of each function area. Any other area is its own keyword.
 AREA_KEYWORDS = {
@@ -36,8 +36,9 @@ FELLOWSHIP = "fellowship"
 ANY = ""
 CELL = ("level", "keyword")
 
-# Up to this many keywords are sought directly; more are joined on their first characters.
-MAX_INLINE_KEYWORDS = 200
+# So many keywords of such a length are sought directly; others are joined on their first characters.
+MAX_INLINE_KEYWORDS = 5000
+MAX_INLINE_LENGTH = 100
 ANCHOR_LENGTH = 8
 
 # The points of a fit score, which add up to 100.
@@ -136,21 +137,21 @@ def best_fits(subscribers: DataFrame, jobs: DataFrame, now: datetime) -> DataFra
     )
 
 
-def keyword_matches(postings: DataFrame, keywords: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS) -> DataFrame:
+def _keyword_matches(postings: DataFrame, keywords: DataFrame) -> DataFrame:
     """One row per posting and ``keyword`` that its ``text`` contains.
 
-    Keywords are free text from subscribers, so their number is checked. Beyond ``max_inline``,
-    each is joined to the texts that hold its first characters and then sought in those only.
+    Keywords are free text from subscribers, so their number and length are checked. Beyond the
+    bounds, each is joined to the texts that hold its first characters and sought in those only.
     """
-    few = keywords.limit(max_inline + 1).collect()
-    if len(few) <= max_inline:
+    few = keywords.take(MAX_INLINE_KEYWORDS + 1)
+    if len(few) <= MAX_INLINE_KEYWORDS and all(len(row.keyword) <= MAX_INLINE_LENGTH for row in few):
         found = terms_found(F.col("text"), [row.keyword for row in few])
         return postings.withColumn("keyword", F.explode(found))
     anchors = keywords.withColumn("anchor", F.substring("keyword", 1, ANCHOR_LENGTH))
     lengths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
     stretches = F.concat(*(F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths))
     held = postings.select("id", F.explode(F.array_distinct(stretches)).alias("anchor"))
-    likely = salted_join(held, anchors, ["anchor"], "id").drop("anchor")
+    likely = measured_join(held, anchors, ["anchor"], "id").drop("anchor")
     return postings.join(likely, "id").where(F.col("text").contains(F.col("keyword")))
 
 
@@ -183,7 +184,7 @@ def _levels_met() -> Column:
 def _offers(postings: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per posting and cell that it lies in. Every text contains the keyword ``ANY``."""
     keywords = profiles.select(F.explode(F.array_append("keywords", ANY)).alias("keyword")).distinct()
-    return keyword_matches(postings, keywords).withColumn("level", F.explode("levels")).drop("levels", "text")
+    return _keyword_matches(postings, keywords).withColumn("level", F.explode("levels")).drop("levels", "text")
 
 
 def _best_offers(wishes: DataFrame, offers: DataFrame, order: Sequence[Column]) -> DataFrame:

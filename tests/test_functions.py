@@ -4,7 +4,7 @@ import re
 from datetime import date, datetime, timezone
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -152,6 +152,7 @@ few_examples = settings(max_examples=25, deadline=None, database=None, derandomi
 
 
 @few_examples
+@example(terms=["state", "state of ", "statehouse", "house", "tat"], texts=["statehouse", "state o", "state of x"])
 @given(terms=st.lists(PIECES, max_size=8), texts=TEXTS)
 def test_term_search_equals_plain_containment(spark, terms, texts):
     texts = [*texts, *(f"a{term}b" for term in terms), "".join(terms)]
