@@ -110,11 +110,17 @@ def distinct_estimates(jobs: DataFrame) -> DataFrame:
     overall = literal_rows(jobs.sparkSession, [{"dimension": "all", "label": ""}], "dimension string, label string")
     return labelled.unionByName(overall, allowMissingColumns=True).groupBy("dimension", "label").agg(
         F.count("opening").alias("postings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("employer", SKETCH_BITS)).alias("employers"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("opening", SKETCH_BITS)).alias("openings"),
+        _estimated_distinct("employer").alias("employers"),
+        _estimated_distinct("opening").alias("openings"),
     )
 
 
+def _estimated_distinct(column: str) -> Column:
+    # A sketch's running estimate depends on the order of the rows; that of a union does not.
+    sketch = F.hll_sketch_agg(column, SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def pay_quantiles(jobs: DataFrame) -> DataFrame:
     """Quantiles of yearly top pay per sector and employer type, within 0.01% of their rank."""
     paid = jobs.where(is_active() & (F.col("salary_max") > 0)).select(

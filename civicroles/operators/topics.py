@@ -39,8 +39,10 @@ def cluster_unknowns(jobs: DataFrame, clusters: int | None = None, seed: int = 0
     unless it is given. Terms that start with 'employer:' come from the employer's name. A posting's
     ``shared_terms`` are the top terms that it has: with few, it should be judged on its own.
     """
-    unknowns = jobs.where(is_unknown()).select("id", "source", "title", "organization", _terms().alias("terms"))
-    postings = checkpoint(unknowns)
+    # The first centres are drawn by place in a partition, so a fixed layout makes the result repeatable.
+    partitions = int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    unknowns = jobs.where(is_unknown()).repartition(partitions, "id").sortWithinPartitions("id")
+    postings = checkpoint(unknowns.select("id", "source", "title", "organization", _terms().alias("terms")))
     total = postings.count()
     weights = _term_weights(postings, total)
     if not weights:

@@ -24,4 +24,4 @@ def learn_missing_salary(spark: SparkSession, data: Data) -> DataFrame:
 
 def cluster_unknown_postings(spark: SparkSession, data: Data) -> DataFrame:
     """The postings of unknown employer type in groups of similar text, with each group's top terms."""
-    return topics.cluster_unknowns(Warehouse.of(spark, data).read_spread("jobs"))
+    return topics.cluster_unknowns(Warehouse.of(spark, data).read("jobs"))

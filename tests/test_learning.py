@@ -79,6 +79,12 @@ def test_every_unknown_posting_is_in_one_counted_cluster(spark, data_dir):
     assert [sizes[number + 1] for number in range(len(sizes))] == sorted(sizes.values(), reverse=True)
 
 
+def test_clusters_do_not_depend_on_row_order(spark, small_dir):
+    jobs = Warehouse(spark, small_dir).read("jobs")
+    reversed_jobs = frame(spark, "jobs", stored(small_dir, "jobs")[::-1])
+    assert keyed(topics.cluster_unknowns(jobs)) == keyed(topics.cluster_unknowns(reversed_jobs))
+
+
 def test_clusters_recover_hidden_employer_types(spark, small_dir):
     typed = Warehouse(spark, small_dir).read("jobs").where("is_active and organization_type != 'unknown'")
     truth, votes = keyed(typed, column="organization_type"), defaultdict(Counter)

@@ -32,6 +32,11 @@ def test_distinct_estimates_are_close(spark, data_dir):
         assert estimate["openings"] == pytest.approx(truth["openings"], rel=0.05, abs=2)
 
 
+def test_estimates_do_not_depend_on_row_order(spark, small_dir):
+    jobs = Warehouse(spark, small_dir).read("jobs")
+    assert_same_rows(*(records(stats.distinct_estimates(rows)) for rows in (jobs, jobs.repartition(5, "title"))))
+
+
 def test_estimates_of_nothing_are_zero(spark):
     [overall] = records(stats.distinct_estimates(frame(spark, "jobs", [job("a", is_active=None)])))
     assert tuple(overall.values()) == ("all", "", 0, 0, 0)
