@@ -189,7 +189,8 @@ def _offers(postings: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _best_offers(wishes: DataFrame, offers: DataFrame, order: Sequence[Column]) -> DataFrame:
     short_lists = top_per_group(offers, CELL, order, LIST_LENGTH).drop("pos")
-    offered = measured_join(wishes, short_lists, CELL, "subscriber_id").repartition("subscriber_id")
+    # Grouping the narrow wishes by subscriber first lets both windows run without a shuffle.
+    offered = measured_join(wishes.repartition("subscriber_id"), short_lists, CELL, "subscriber_id")
     once_each = first_per_group(offered, ["subscriber_id", "id"], order)
     return top_per_group(once_each, ["subscriber_id"], order, LIST_LENGTH)
 
