@@ -173,7 +173,15 @@ class Table:
         self._finish(path, {})
         return path
 
-    def _write(self, mode, rows, tag, metrics=None, check=None, partition_by=()) -> Written:
+    def _write(
+        self,
+        mode: str,
+        rows: DataFrame,
+        tag: str,
+        metrics: Mapping[str, Column] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> Written:
         path, observation = self._next_path(mode, tag), Observation()
         if metrics:
             rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))

@@ -1,10 +1,13 @@
 """Fetching from providers, against a stand-in that answers without a network."""
 
 import json
+import re
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
 from civicroles.plans import landing, sync
+from civicroles.sources.feeds import ALL_FEEDS
 from civicroles.sources.providers import Endpoint, read_endpoints
 from tests.support import NOW, day, keyed, make_warehouse, records
 
@@ -79,3 +82,14 @@ def test_requests_escape_their_values(monkeypatch):
     assert (endpoint.pages, request.get_method(), request.headers) == (3, "POST", {"K": "not-a-key"})
     assert request.full_url == "https://provider.example/?q=a%26b%20c"
     assert json.loads(request.data) == {"in": 'The "City"'}
+
+
+def test_the_example_settings_give_a_request_for_every_feed(monkeypatch):
+    settings = (Path(__file__).parents[1] / "docs" / "endpoints.example.json").read_text("utf-8")
+    # The keys are made up for the test.
+    for variable in re.findall(r"\$([A-Z_]+)", settings):
+        monkeypatch.setenv(variable, "not-a-key")
+    requests = {name: endpoint.request("policy", None, 2) for name, endpoint in read_endpoints(settings).items()}
+    assert list(requests) == [feed.name for feed in ALL_FEEDS]
+    assert not any("$" in request.full_url for request in requests.values())
+    assert json.loads(requests["jooble"].data) == {"keywords": "policy", "location": "", "page": "2"}
