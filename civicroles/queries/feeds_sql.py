@@ -219,22 +219,33 @@ def _union(*feeds: str) -> str:
     return " UNION ALL BY NAME ".join(f"({feed})" for feed in feeds)
 
 
-def _alone(feed: str) -> str:
-    return f"SELECT * EXCLUDE (source, fetched_at) FROM ({feed})"
+def _alone(feed: str, own_columns: str) -> str:
+    return f"""SELECT item_id, run_date, source_id, title, organization, organization_type, description,
+            location_city, location_state, location_country, is_remote, employment_type, {own_columns}, fingerprint
+        FROM ({feed})"""
 
 
-USAJOBS_POSTINGS = _alone(_usajobs())
-JOOBLE_POSTINGS = _alone(_jooble())
-ADZUNA_POSTINGS = _alone(_adzuna())
-GOOGLE_JOBS_POSTINGS = _alone(_google_jobs())
-FINDWORK_POSTINGS = _alone(_findwork())
-JOBICY_POSTINGS = _alone(_jobicy())
-IDEALIST_POSTINGS = _alone(_idealist())
-CAREERJET_POSTINGS = _alone(_careerjet())
+_PAY = "salary_min, salary_max, salary_basis"
+_LINK = "application_url, posted_date"
+
+USAJOBS_POSTINGS = _alone(
+    _usajobs(), f"{_PAY}, qualifications, pay_grade, schedule, hiring_path, {_LINK}, closing_date"
+)
+JOOBLE_POSTINGS = _alone(_jooble(), f"{_PAY}, {_LINK}")
+ADZUNA_POSTINGS = _alone(_adzuna(), f"{_PAY}, job_category, schedule, {_LINK}")
+GOOGLE_JOBS_POSTINGS = _alone(_google_jobs(), _PAY)
+FINDWORK_POSTINGS = _alone(_findwork(), _LINK)
+JOBICY_POSTINGS = _alone(_jobicy(), f"{_LINK}, categories")
+IDEALIST_POSTINGS = _alone(_idealist(), _LINK)
+CAREERJET_POSTINGS = _alone(_careerjet(), _LINK)
 
 ON_DEMAND_POSTINGS = _careerjet()
 DAILY_POSTINGS = _union(_usajobs(), _jooble(), _adzuna(), _google_jobs(), _findwork(), _jobicy(), _idealist())
-ALL_POSTINGS = _union(DAILY_POSTINGS, ON_DEMAND_POSTINGS)
+ALL_POSTINGS = f"""
+    SELECT item_id, run_date, source, fetched_at, source_id, title, organization, organization_type, description,
+        qualifications, location_city, location_state, location_country, is_remote, employment_type, {_PAY},
+        pay_grade, schedule, job_category, hiring_path, {_LINK}, closing_date, fingerprint, categories
+    FROM ({_union(DAILY_POSTINGS, ON_DEMAND_POSTINGS)})"""
 LEGACY_POSTINGS = _union(
     _usajobs(),
     _jooble("org_type_old", legacy=True),

@@ -108,6 +108,7 @@ def stored(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for name in INPUT_SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return pa.table(connection.sql(sql))

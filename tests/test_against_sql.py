@@ -1,5 +1,6 @@
-"""Every query that SQL can state gives exactly the rows of that SQL."""
+"""Every query that SQL can state gives exactly the columns and rows of that SQL."""
 
+import pyarrow as pa
 import pytest
 
 from civicroles.queries import (
@@ -19,7 +20,7 @@ from civicroles.queries import (
     sync_sql,
 )
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, make_warehouse, records, run_sql
+from tests.support import assert_same_rows, make_warehouse, run_sql
 
 CHECKS = {
     feeds.ingest_usajobs: feeds_sql.USAJOBS_POSTINGS,
@@ -116,10 +117,14 @@ CHECKS = {
 each_query = pytest.mark.parametrize("query", CHECKS, ids=lambda query: query.__name__)
 
 
+def columns(table):
+    return [(field.name, "list" if pa.types.is_list(field.type) else str(field.type)) for field in table.schema]
+
+
 def check(spark, data_dir, query):
-    result, expected = query(spark, data_dir), run_sql(data_dir, CHECKS[query])
-    assert sorted(result.columns) == sorted(expected.column_names)
-    assert_same_rows(records(result), expected.to_pylist())
+    result, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, CHECKS[query])
+    assert columns(result) == columns(expected)
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
 @pytest.fixture(scope="module")
