@@ -87,9 +87,10 @@ def _run(
     since: date | None,
 ) -> Written:
     """The frame of every sync. Each write is either skipped or harmless when it is run again."""
-    _, landed_bytes = warehouse.table("feed_items").usage()
+    landed_bytes = warehouse.table("feed_items").size()
     with staging(warehouse.spark) as stage:
         screened, failures = _screen_each(warehouse, feeds, since, stage)
+        # The same request on the same landed files is the same sync; after a restart its merge may be done.
         tag = "-".join([name, str(since or "all"), str(int(now.timestamp())), str(landed_bytes), *failures])
         written = warehouse.table("jobs").written(tag)
         if not written:

@@ -27,10 +27,21 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isFile()
 
-    def usage(self, path: str) -> tuple[int, int]:
-        """The number of files at or below a path, and their bytes."""
-        summary = self._system.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below a path."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def data_sizes(self, path: str) -> Iterator[int]:
+        """The size of each data file at or below a path, listed only as far as the caller reads."""
+        entries = self._system.listStatusIterator(self._path(path))
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.getPath().getName().startswith(("_", ".")):
+                continue
+            if entry.isFile():
+                yield entry.getLen()
+            else:
+                yield from self.data_sizes(entry.getPath().toString())
 
     def read(self, path: str) -> str:
         """The text of a small UTF-8 file."""

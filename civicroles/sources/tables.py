@@ -8,9 +8,10 @@ ever overwritten. A table takes one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,13 +30,14 @@ MIN_SPREAD_BYTES = 1024 * 1024
 _FOLDER = re.compile(r"version=(\d{9})-(replace|append|upsert|files)-(.*)")
 
 
-def spread(rows: DataFrame, files: int, size: int) -> DataFrame:
+def spread(rows: DataFrame, file_sizes: Iterable[int]) -> DataFrame:
     """Deal rows out to all cores by their first column, an id, if their files are too small to busy each.
 
     Large input is left as the scan splits it, and so is input too small to be worth a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = files < cores and MIN_SPREAD_BYTES < size < cores * ROW_GROUP_BYTES
+    sizes = list(islice(file_sizes, cores))
+    leaves_cores_idle = len(sizes) < cores and MIN_SPREAD_BYTES < sum(sizes) < cores * ROW_GROUP_BYTES
     return rows.repartition(cores, rows.columns[0]) if leaves_cores_idle else rows
 
 
@@ -93,10 +95,9 @@ class Table:
         """Whether there is anything to read, now or just ``before`` a version was written."""
         return any(self._layers(before))
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files that hold the current rows, and their bytes."""
-        usages = [Files(self.spark, path).usage(path) for layer in self._layers() for path in layer]
-        return sum(files for files, _ in usages), sum(size for _, size in usages)
+    def size(self) -> int:
+        """The bytes of the files that hold the current rows."""
+        return sum(Files(self.spark, path).size(path) for path in chain(*self._layers()))
 
     def read(self, before: Version | None = None) -> DataFrame:
         """The current rows, or those just ``before`` a version was written."""
@@ -121,7 +122,8 @@ class Table:
 
     def read_spread(self) -> DataFrame:
         """The current rows, ``spread`` for work that is heavy per row."""
-        return spread(self.read(), *self.usage())
+        sizes = (size for path in chain(*self._layers()) for size in Files(self.spark, path).data_sizes(path))
+        return spread(self.read(), sizes)
 
     def replace(
         self,

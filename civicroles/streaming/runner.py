@@ -40,7 +40,7 @@ def read_stream(warehouse: Warehouse, table: str, intake: Intake, heavy: bool =
         reader = reader.option("maxFilesPerTrigger", intake.files_per_batch)
     # A file stream wants a folder or a pattern, so a single file is named by a pattern.
     rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(path) else path)
-    return spread(rows, *files.usage(path)) if heavy else rows
+    return spread(rows, files.data_sizes(path)) if heavy else rows
 
 
 def run_stream(

@@ -1,5 +1,6 @@
 """Versioned tables: what a reader sees after each kind of write, and after a failed one."""
 
+from itertools import repeat
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -69,6 +70,20 @@ def test_partitioned_appends_read_as_one_table(spark, tmp_path):
     assert contents(table) == {"a": 1, "b": 2}
 
 
+def test_only_data_files_count_towards_spreading(spark, tmp_path):
+    frame(spark, SCHEMA, [("a", 1), ("b", 2)]).write.partitionBy("id").parquet(str(tmp_path / "rows"))
+    parts, files = sorted(tmp_path.rglob("*.parquet")), Files(spark, str(tmp_path))
+    assert sorted(files.data_sizes(str(tmp_path))) == sorted(part.stat().st_size for part in parts)
+    assert list(files.data_sizes(str(parts[0]))) == [parts[0].stat().st_size]
+
+
+def test_neither_large_nor_tiny_input_is_spread(spark):
+    rows = frame(spark, SCHEMA, [("a", 1)])
+    for sizes in (repeat(tables.ROW_GROUP_BYTES), [2**50], [100]):
+        assert tables.spread(rows, sizes) is rows
+    assert (tables.spread(rows, [tables.ROW_GROUP_BYTES]) is rows) == (spark.sparkContext.defaultParallelism == 1)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="jobs.parquet"):
         Warehouse(spark, tmp_path).read("jobs")
