@@ -8,7 +8,7 @@ from civicroles.functions.keys import opening_key
 from civicroles.functions.status import ORGANIZATION_TYPES, is_active
 from civicroles.functions.text import fold, non_blank
 from civicroles.operators.components import EDGES_PER_TASK, linked_groups
-from civicroles.operators.skew import with_group_values
+from civicroles.operators.skew import distinct_count, lowest, row_count, total, with_group_values
 from civicroles.session import checkpoint
 
 
@@ -23,7 +23,7 @@ def opening_clusters(jobs: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     tagged = F.array(*(F.concat(F.lit(f"{kind} "), value) for kind, value in links.items()))
     memberships = active.select("node", F.explode(tagged).alias("link")).dropna()
     rows = active.select("node", "source").join(linked_groups(memberships, edges_per_task), "node", "left")
-    figures = {"lowest": F.min("node"), "rows": F.count("*"), "sources": F.size(F.collect_set("source"))}
+    figures = {"lowest": lowest("node"), "rows": row_count(), "sources": distinct_count("source")}
     return with_group_values(rows, ["component"], figures, "node").selectExpr(
         "node as id",
         "coalesce(lowest, node) as cluster_id",
@@ -42,14 +42,14 @@ def employer_groups(jobs: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Da
     )
     linked = names.join(linked_groups(memberships, edges_per_task), "node", "left")
     grouped = checkpoint(linked.withColumn("component", F.coalesce("component", "node")))
-    most = F.greatest(*(F.sum(name) for name in ORGANIZATION_TYPES))
     figures = {
-        "main_name": F.min(F.struct(-F.col("postings"), "node"))["node"],
-        "alias_count": F.count("*"),
-        "group_type": first_match(
-            [(most == 0, "unknown"), *((F.sum(name) == most, name) for name in sorted(ORGANIZATION_TYPES))]
-        ),
+        "main_name": lowest(F.struct(-F.col("postings"), "node"), "node"),
+        "alias_count": row_count(),
+        **{f"all_{name}": total(name) for name in ORGANIZATION_TYPES},
     }
+    typed = {name: F.col(f"all_{name}") for name in sorted(ORGANIZATION_TYPES)}
+    most = F.greatest(*typed.values())
+    group_type = first_match([(most == 0, "unknown"), *((count == most, name) for name, count in typed.items())])
     return with_group_values(grouped, ["component"], figures, "node").select(
-        F.col("node").alias("employer_name"), "postings", *figures
+        F.col("node").alias("employer_name"), "postings", "main_name", "alias_count", group_type.alias("group_type")
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.operators.skew import salted_join, with_group_values
+from civicroles.operators.skew import lowest, salted_join, with_group_values
 from civicroles.session import checkpoint
 
 EDGES_PER_TASK = 500_000
@@ -27,12 +27,12 @@ def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Returns ``node`` and ``component`` for the nodes that are linked to any other. A link with n
     nodes makes n - 1 edges to its lowest node, not all pairs.
     """
-    hubs = with_group_values(memberships, ["link"], {"other": F.min("node")}, "node", min_rows=2)
+    hubs = with_group_values(memberships, ["link"], {"other": lowest("node")}, "node", min_rows=2)
     return connected_components(hubs.where("node != other").select("node", "other"), edges_per_task)
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For edges between the strings ``node`` and ``other``: each ``node`` with its ``component``.
+    """For edges between ``node`` and ``other``, strings or integers: each ``node`` with its ``component``.
 
     A component is named after one of its nodes, not always the lowest.
     """
@@ -61,7 +61,8 @@ def _with_ranks(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _merge_locally(edges: DataFrame) -> DataFrame:
-    return edges.mapInArrow(_local_merger(), "node string, component string")
+    node_type = edges.schema["node"].dataType.simpleString()
+    return edges.mapInArrow(_local_merger(), f"node {node_type}, component {node_type}")
 
 
 def _local_merger() -> Callable:

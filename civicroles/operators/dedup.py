@@ -8,7 +8,7 @@ from civicroles.functions.status import is_active
 from civicroles.functions.text import non_blank
 from civicroles.operators.deactivation import deactivate
 from civicroles.operators.frames import computed_once
-from civicroles.operators.skew import measured_join, with_group_values
+from civicroles.operators.skew import lowest, measured_join, with_group_values
 from civicroles.session import checkpoint
 
 
@@ -21,7 +21,7 @@ def deactivate_duplicates(jobs: DataFrame, key: Column, step: str = "duplicate")
     active_key = F.when(is_active(), key)
     keyed = computed_once(jobs.select("id", "source", "source_id", "created_at", active_key.alias("key")))
     contenders = checkpoint(keyed.where("key is not null"))
-    grouped = with_group_values(contenders, ["key"], {"_kept": F.min(keep_order())["id"]}, "id", min_rows=2)
+    grouped = with_group_values(contenders, ["key"], {"_kept": lowest(keep_order(), "id")}, "id", min_rows=2)
     losers = grouped.where("_kept != id").select("id", "_kept")
     kept_id = F.when(active_key.isNotNull(), F.coalesce("_kept", "id"))
     marked = measured_join(jobs, losers, ["id"], how="left").withColumn("kept_id", kept_id)

@@ -24,7 +24,7 @@ from civicroles.functions.status import is_active
 from civicroles.functions.text import words
 from civicroles.operators.frames import computed_once, union_all
 from civicroles.operators.ranking import first_per_group
-from civicroles.operators.skew import salted_join, with_group_values
+from civicroles.operators.skew import highest, lowest, row_count, salted_join, with_group_values
 from civicroles.session import checkpoint
 
 # A pair with a similarity of exactly 0.8 shares one of 12 bands of 5 with a probability of 99.1%.
@@ -46,7 +46,7 @@ def near_duplicates(jobs: DataFrame) -> DataFrame:
     """For each active posting that has a partner: ``id``, ``match_id`` and their true ``similarity``."""
     sets = checkpoint(_shingle_sets(jobs.where(is_active())))
     twins = (
-        with_group_values(sets.select("id", "digest"), ["digest"], {"match_id": F.min("id")}, "id", min_rows=2)
+        with_group_values(sets.select("id", "digest"), ["digest"], {"match_id": lowest("id")}, "id", min_rows=2)
         .where("match_id < id")
         .select("id", "match_id", F.lit(1.0).alias("similarity"))
     )
@@ -100,7 +100,7 @@ def _sketches(shingles: Column) -> dict[str, Column]:
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """One row per distinct set and ``bucket`` that it shares with another."""
     banded = first_per_group(sets, ["digest"], ["id"]).select("id", "size", F.explode("buckets").alias("bucket"))
-    figures = {"members": F.count("*"), "lowest": F.min("id"), "smallest": F.min(F.struct("size", "id"))["id"]}
+    figures = {"members": row_count(), "lowest": lowest("id"), "smallest": lowest(F.struct("size", "id"), "id")}
     return with_group_values(banded, ["bucket"], figures, "id", min_rows=2).where("members > 1")
 
 
@@ -122,7 +122,7 @@ def _unfinished_buckets(members: DataFrame, matched: DataFrame) -> DataFrame:
     flagged = members.where("members > 2").join(matched, "id", "left").selectExpr(
         "id", "bucket", "members", "match_id is null and id > lowest as searching"
     )
-    return with_group_values(flagged, ["bucket"], {"needed": F.bool_or("searching")}, "id").where("needed")
+    return with_group_values(flagged, ["bucket"], {"needed": highest("searching")}, "id").where("needed")
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     shingles = sets.select("id", F.explode("shingles").alias("shingle"))
     rarest_first = F.sort_array(F.collect_list(F.struct("uses", "shingle")))["shingle"]
     length = (F.floor(F.count("*") * (1 - THRESHOLD) + _SLACK) + 1).cast("int")
-    counted = with_group_values(shingles, ["shingle"], {"uses": F.count("*")}, "id", min_rows=2)
+    counted = with_group_values(shingles, ["shingle"], {"uses": row_count()}, "id", min_rows=2)
     return counted.groupBy("id").agg(F.slice(rarest_first, 1, length).alias("prefix"))
 
 
@@ -152,9 +152,11 @@ def _index(unfinished: DataFrame, sets: DataFrame) -> DataFrame:
             F.floor((size - F.col("place")) * (1 + 1 / THRESHOLD) - size + _SLACK).alias("room"),
         )
     )
-    figures = {"slices": F.ceil(F.count("*") / SLICE_SIZE), "least_size": F.min("size")}
-    listed = with_group_values(entries, ["list"], figures, "id", min_rows=2).where("slices > 0")
-    return listed.withColumn("searching", F.expr("searching and room >= least_size"))
+    figures = {"listed": row_count(), "least_size": lowest("size")}
+    listed = with_group_values(entries, ["list"], figures, "id", min_rows=2).where("listed > 1")
+    return listed.withColumns({
+        "slices": F.ceil(F.col("listed") / SLICE_SIZE), "searching": F.expr("searching and room >= least_size")
+    }).drop("listed")
 
 
 def _search(index: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:

@@ -3,16 +3,19 @@
 Each row gets a salt from a column that varies within its key, and the join is on key and salt.
 The other side is repeated only for the salts that a key really uses, so a rare key costs one
 row and a hot key spreads over all tasks, without anyone having to find the hot keys first.
+Rows are grouped by key and salt before they are grouped by key, so the task of a hot key gets one
+row per salt, however many tasks read that key.
 Salted joins are sort-merge joins: both sides grow with the data, and Spark's size estimates, which
 take no account of exploded rows, would otherwise broadcast far too much.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.functions.expressions import all_of
+from civicroles.functions.expressions import ColumnOrName, all_of
 from civicroles.session import checkpoint
 
 SALTS_PER_PARTITION = 4
@@ -21,10 +24,42 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _SALT = "_salt"
 
 
+class Figure(NamedTuple):
+    """An aggregate in two steps: over the rows of one salt, then over the results of all salts."""
+
+    partial: Column
+    combine: Callable[[Column], Column]
+
+
+def lowest(value: ColumnOrName, field: str | None = None) -> Figure:
+    """The minimum of a group, or one ``field`` of it if the values are structs."""
+    return Figure(F.min(value), lambda parts: F.min(parts)[field] if field else F.min(parts))
+
+
+def highest(value: ColumnOrName) -> Figure:
+    """The maximum of a group."""
+    return Figure(F.max(value), F.max)
+
+
+def total(value: ColumnOrName) -> Figure:
+    """The sum of a group."""
+    return Figure(F.sum(value), F.sum)
+
+
+def row_count() -> Figure:
+    """The number of rows in a group."""
+    return Figure(F.count("*"), F.sum)
+
+
+def distinct_count(value: ColumnOrName) -> Figure:
+    """The number of different values in a group, for a column that has only a few."""
+    return Figure(F.collect_set(value), lambda parts: F.size(F.array_distinct(F.flatten(F.collect_set(parts)))))
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],
-    values: Mapping[str, Column],
+    values: Mapping[str, Figure],
     spread_by: str,
     min_rows: int = 1,
 ) -> DataFrame:
@@ -32,14 +67,15 @@ def with_group_values(
 
     The values are null for rows with a null key and in groups of fewer than ``min_rows`` rows.
     """
-    salted = _with_salt(rows, spread_by)
+    salted, figures = _with_salt(rows, spread_by), {"_rows": row_count(), **values}
     groups = (
         salted.where(all_of(F.col(key).isNotNull() for key in keys))
+        .groupBy(*keys, _SALT)
+        .agg(*(figure.partial.alias(name) for name, figure in figures.items()))
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("_rows"),
-            F.collect_set(_SALT).alias("_salts"),
-            *(value.alias(name) for name, value in values.items()),
+            F.collect_list(_SALT).alias("_salts"),
+            *(figure.combine(F.col(name)).alias(name) for name, figure in figures.items()),
         )
         .where(F.col("_rows") >= min_rows)
         .select(*keys, *values, F.explode("_salts").alias(_SALT))
@@ -52,7 +88,7 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join of skewed ``rows`` to a ``lookup`` of any size with few rows per key."""
     salted = _with_salt(rows, spread_by)
-    salts = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
+    salts = salted.select(*keys, _SALT).distinct().groupBy(*keys).agg(F.collect_list(_SALT).alias(_SALT))
     repeated = lookup.join(salts, list(keys)).withColumn(_SALT, F.explode(_SALT))
     return salted.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 

@@ -54,12 +54,19 @@ def largest_share(rows) -> float:
 
 
 def test_group_values_reach_a_hot_key_in_many_tasks(skewed):
-    grouped = skew.with_group_values(skewed, ["key"], {"rows": F.count("*")}, "id")
+    grouped = skew.with_group_values(skewed, ["key"], {"rows": skew.row_count()}, "id")
     third = ROWS // 3
     assert keyed(grouped.groupBy("rows").count(), "rows", "count") == {third: third, 1: third, None: third}
     assert largest_share(grouped) < 0.1
 
 
+def test_the_task_of_a_hot_key_gets_one_value_per_salt_from_all_readers(session):
+    rows = session.range(ROWS, numPartitions=60).selectExpr("id", "0 as key")
+    figures = {"values_received": skew.Figure(F.count("*"), F.count), "rows": skew.row_count()}
+    grouped = skew.with_group_values(rows, ["key"], figures, "id").select(*figures).distinct()
+    assert records(grouped) == [{"values_received": 24 * skew.SALTS_PER_PARTITION, "rows": ROWS}]
+
+
 def test_a_salted_join_equals_a_plain_one_but_is_balanced(session, skewed):
     lookup = session.range(20).selectExpr("id div 2 as key", "id as value")
     for how in ("inner", "left"):
