@@ -1,8 +1,8 @@
 """The Spark session, and the shared folder in which jobs cut their lineage."""
 
-import tempfile
 from collections.abc import Mapping
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -35,14 +35,15 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset. It then works in the folder that Spark
+    keeps for the session, and which Spark removes when the session stops.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="civicroles-")
+        folder = f"{SparkFiles.getRootDirectory()}/shared"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from civicroles.session import shared_folder
@@ -103,6 +104,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_single_machine_without_a_shared_folder_leaves_nothing_behind(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith(SparkFiles.getRootDirectory())
+
+
 def test_an_oversized_vocabulary_is_refused_not_cut(spark):
     with pytest.raises(ValueError, match="vocabulary"):
         vocabulary.collect_vocabulary(spark.range(vocabulary.MAX_VOCABULARY_ROWS + 1))
