@@ -25,6 +25,7 @@ from civicroles.session import checkpoint
 
 CAPACITY = 1024
 END_ID = 2
+MAX_SEEDS = 3
 
 
 class Pattern(NamedTuple):
@@ -101,11 +102,11 @@ def assemble(packed: DataFrame) -> DataFrame:
 def plan_bins(stock: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up ``stock[length]`` pieces of each length; at most four per unit of capacity.
 
-    Filling each bin as well as possible can leave long pieces without partners. So a second plan
-    starts each bin with the longest piece left (Fleszar and Hindi, Computers & Operations Research
-    29, 2002), and the plan with fewer bins is taken.
+    Filling each bin as well as possible can use up the partners that long pieces need. So further
+    plans seed each bin with the longest pieces left and then fill it (Fleszar and Hindi, Computers &
+    Operations Research 29, 2002), and the plan with the fewest bins is taken.
     """
-    plans = (list(_patterns(Counter(stock), capacity, seeded)) for seeded in (False, True))
+    plans = (list(_patterns(Counter(stock), capacity, seeds)) for seeds in range(MAX_SEEDS + 1))
     return min(plans, key=lambda plan: sum(pattern.bins for pattern in plan))
 
 
@@ -126,13 +127,15 @@ def fullest_combination(stock: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _patterns(stock: Counter, capacity: int, seeded: bool) -> Iterator[Pattern]:
+def _patterns(stock: Counter, capacity: int, seeds: int) -> Iterator[Pattern]:
     while stock:
-        if seeded:
-            seed = max(stock)
-            pieces = Counter([seed]) + fullest_combination({**stock, seed: stock[seed] - 1}, capacity - seed)
-        else:
-            pieces = fullest_combination(stock, capacity)
+        pieces, left, room = Counter(), dict(stock), capacity
+        for _ in range(seeds):
+            if longest := max((length for length in left if length <= room and left[length]), default=0):
+                pieces[longest] += 1
+                left[longest] -= 1
+                room -= longest
+        pieces += fullest_combination(left, room)
         bins = min(stock[length] // count for length, count in pieces.items())
         yield Pattern(pieces, bins)
         for length, count in pieces.items():
