@@ -23,6 +23,8 @@ THRESHOLD = 0.3
 BUCKET_BITS = 18
 DIMENSIONS = 8
 NGRAM_SIZES = (3, 4, 5)
+# A word has a dozen n-grams but starts only one pair, which therefore counts several times.
+PAIR_WEIGHT = 4
 ROWS_PER_SHARD = 2_500
 STEPS = 10_000
 LEARNING_RATE = 1.0
@@ -72,12 +74,13 @@ class QualityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text of a batch."""
         subwords, words, pairs = _features(texts)
-        sizes = np.maximum(words.with_values(subwords.lengths[words.values] + 1).sums(), 1)
-        sums = [
-            words.with_values(subwords.with_values(logits[subwords.values]).sums()[words.values] + logits[pairs.values]).sums()
-            for logits in self.logits
-        ]
-        return _softmax(np.array(sums) / sizes + self.bias[:, None])[1]
+        sizes = np.maximum(words.with_values(subwords.lengths[words.values] + PAIR_WEIGHT).sums(), 1)
+
+        def average(logits: np.ndarray) -> np.ndarray:
+            per_word = subwords.with_values(logits[subwords.values]).sums()
+            return words.with_values(per_word[words.values] + PAIR_WEIGHT * logits[pairs.values]).sums() / sizes
+
+        return _softmax(np.array([*map(average, self.logits)]) + self.bias[:, None])[1]
 
 
 def _features(texts: pa.Array) -> tuple[Ragged, Ragged, Ragged]:
@@ -126,7 +129,8 @@ def _bags(shard: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
     for batch in bounded_batches(shard.to_batches()):
         subwords, words, pairs = _features(batch["text"])
         for row in range(len(words)):
-            buckets, counts = np.unique(np.append(subwords.take(words[row]).values, pairs[row]), return_counts=True)
+            features = np.append(subwords.take(words[row]).values, pairs[row].repeat(PAIR_WEIGHT))
+            buckets, counts = np.unique(features, return_counts=True)
             bags.append((buckets, (counts / max(counts.sum(), 1)).astype(np.float32)))
     return bags
 
