@@ -9,7 +9,12 @@ from civicroles.session import checkpoint
 
 
 def lowest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Replace each ``node``'s ``label`` by the lowest that it reaches over edges (``node``, ``other``)."""
+    """Replace each ``node``'s ``label`` by the lowest that it reaches over edges (``node``, ``other``).
+
+    Adds the ``component``, one of its nodes, which tells groups apart even if labels are null or repeat.
+    """
     placed = nodes.join(connected_components(edges).hint("merge"), "node", "left")
     named = with_group_values(checkpoint(placed), ["component"], {"lowest": lowest("label")}, "node")
-    return named.withColumn("label", F.coalesce("lowest", "label")).select(nodes.columns)
+    return named.withColumns({
+        "label": F.coalesce("lowest", "label"), "component": F.coalesce("component", "node")
+    }).drop("lowest")

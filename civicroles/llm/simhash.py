@@ -46,7 +46,8 @@ def near_duplicates(
     """Group documents whose fingerprints are joined by steps of at most ``max_distance`` bits (0 to 4).
 
     Returns per row ``doc`` (its ``document_key``), ``doc_id``, ``fingerprint`` (the 64 bits as a
-    signed long) and ``component_id``, the group's smallest id. Null texts and texts without words
+    signed long), ``component_id`` (the group's smallest id) and ``component`` (one of the group's
+    fingerprints, which tells groups apart even if ids do not). Null texts and texts without words
     have fingerprint 0 and link like any other; long texts are hashed whole; a tied bit is 0.
     Repeated rows are each answered. A null id never names a group, so a group of only such rows
     has a null ``component_id``. Other columns are ignored. ``crowded_bucket`` changes no result.
@@ -68,10 +69,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     The smallest id stays, and a null id only if the group has no other. If rows share that id, one stays.
     """
     best = F.struct(F.col("doc_id").isNull(), "doc")
-    grouped = near_duplicates(docs, shingle_words, max_distance).withColumn(
-        "group", F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
-    )
-    verdicts = with_group_values(checkpoint(grouped), ["group"], {"best": lowest(best, "doc")}, "doc", min_rows=2)
+    grouped = checkpoint(near_duplicates(docs, shingle_words, max_distance))
+    verdicts = with_group_values(grouped, ["component"], {"best": lowest(best, "doc")}, "doc", min_rows=2)
     changed = (
         verdicts.where("best is not null")
         .groupBy("doc", F.expr("doc = best").alias("stays")).count()
@@ -95,7 +94,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
-    """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``. Equal fingerprints are searched once."""
+    """Add their group to rows of ``doc_id`` and ``fingerprint``. Equal fingerprints are searched once."""
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must lie between 0 and 4")
     nodes = checkpoint(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("label")))
@@ -108,8 +107,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, crow
     )
     crowd = members.where(F.col("size") > crowded_bucket).select("node").distinct()
     edges = verified.select("node", "other").union(_halfway_links(crowd, max_distance)).distinct()
-    labels = lowest_reachable(nodes, edges).selectExpr("node as fingerprint", "label as component_id")
-    return salted_join(prints, labels, ["fingerprint"], "doc_id").select(*prints.columns, "component_id")
+    labels = lowest_reachable(nodes, edges).selectExpr("node as fingerprint", "label as component_id", "component")
+    return salted_join(prints, labels, ["fingerprint"], "doc_id").select(*prints.columns, "component_id", "component")
 
 
 def golay_keys(bits: Column, max_distance: int = MAX_DISTANCE) -> Column:
