@@ -36,7 +36,7 @@ SYMBOLS = 32
 
 _HISTORIES = SYMBOLS ** (ORDER - 1)
 _GLYPH = r"(?:[^\W_]|[@$!|+])"
-_SPACER = "._*\xad​‌‍-"
+_SPACER = "._*\xad\u200b\u200c\u200d-"
 _SPACED_OUT = rf"(?<!{_GLYPH}){_GLYPH}(?:[ {_SPACER}]{{1,3}}{_GLYPH}(?![^\W_])){{2,}}"
 _WORD = re.compile(rf"{_SPACED_OUT}|{_GLYPH}++(?:[{_SPACER}]{_GLYPH}++)*+")
 _MAY_HIDE_A_WORD = re.compile(rf"(\w)\1|[\d@$!|+]|[ {_SPACER}]\w")

@@ -151,7 +151,7 @@ class PieceVocabulary:
         self._letter_ids = np.full(max(letters) + 2, -1, np.int32)
         self._letter_ids[list(letters)] = list(letters.values())
         self._letter_ids[ord(" ")] = ids.get(SPACE_MARK, -1)
-        probe = " A  ﬁ\t é "
+        probe = " A  \ufb01\t\u00a0e\u0301 "
         if (
             model.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK)
             or model.unk_id() in self._byte_ids
