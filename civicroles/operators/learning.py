@@ -1,17 +1,16 @@
 """Models that propose what the keyword rules leave open: employer type, sector and pay.
 
-Texts become bags of their commonest words, so a model has a bounded size however many postings
-it learns from.
+Every word of a text is hashed to a feature, so no word is left out and a model still has a bounded
+size. Fitting goes on until the loss has settled.
 """
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -21,15 +20,18 @@ from civicroles.functions.expressions import constant
 from civicroles.functions.text import or_empty, words
 
 HELD_OUT_ONE_IN = 5
-MAX_CLASSES = 200
-MAX_FEATURES = 2**13
-MAX_PASSES = 10
+TOLERANCE = 1e-3
+# No fit is meant to get this far; one that does is reported as not converged.
+GIVE_UP_AFTER = 1000
+MAX_WEIGHTS = 2**24
 
+_UNTIL_SETTLED = {"tol": TOLERANCE, "maxIter": GIVE_UP_AFTER}
 
-def commonest_terms(rows: DataFrame, limit: int, least: float = 2, most: float = math.inf) -> dict[str, int]:
-    """Up to ``limit`` of the ``terms`` used from ``least`` to ``most`` times, commonest first, with their uses."""
-    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
-    return dict(counts.where(F.col("uses").between(least, most)).orderBy(F.desc("uses"), "term").take(limit))
+
+def hash_width(rows: DataFrame, vectors: int = 1) -> int:
+    """How many features to hash the ``terms`` to: twice their number, unless so many ``vectors`` get too large."""
+    terms = rows.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    return 2 ** min(2 * terms + 255, (MAX_WEIGHTS - 1) // vectors).bit_length()
 
 
 def tagged(name: str, terms: Column) -> Column:
@@ -66,9 +68,12 @@ class Learner(ABC):
         training = examples.where("label is not null and not held_out")
         if training.isEmpty():
             raise ValueError(f"{self.name} needs training rows")
-        vocabulary = list(commonest_terms(training, MAX_FEATURES)) or [""]
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-        return PipelineModel([vectorizer, *self._fit_stages(vectorizer.transform(training))])
+        return PipelineModel(self._fit_stages(training))
+
+    def convergence(self, model: PipelineModel) -> dict[str, Column]:
+        """The ``iterations`` that a model just fitted took, and whether it ``converged``."""
+        iterations = model.stages[1].summary.totalIterations
+        return {"iterations": F.lit(iterations), "converged": F.lit(iterations < GIVE_UP_AFTER)}
 
     def predict(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
         """A prediction for every example, next to its ``label`` and ``held_out``."""
@@ -97,13 +102,13 @@ class Classifier(Learner):
         }
 
     def _fit_stages(self, training: DataFrame) -> list:
-        classes = sorted(row.label for row in training.select("label").distinct().take(MAX_CLASSES + 1))
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"{self.name} has more than {MAX_CLASSES} different labels")
+        classes = training.agg(F.sort_array(F.collect_set("label"))).first()[0]
         class_no = F.array_position(constant(classes, "array<string>"), F.col("label")) - 1
-        regression = LogisticRegression(labelCol="class_no", family="multinomial", maxIter=MAX_PASSES, regParam=0.04)
+        hashing = _hashing(training, len(classes))
+        regression = LogisticRegression(labelCol="class_no", family="multinomial", regParam=0.04, **_UNTIL_SETTLED)
         return [
-            regression.fit(training.withColumn("class_no", class_no)),
+            hashing,
+            regression.fit(hashing.transform(training).withColumn("class_no", class_no)),
             IndexToString(inputCol="prediction", outputCol=self.prediction, labels=classes),
         ]
 
@@ -119,14 +124,19 @@ class Regressor(Learner):
         return {"held_out_rows": F.count_if("held_out"), "mean_absolute_error": F.avg(error)}
 
     def _fit_stages(self, training: DataFrame) -> list:
-        regression = LinearRegression(labelCol="log_label", solver="l-bfgs", maxIter=MAX_PASSES, regParam=0.01)
-        return [regression.fit(training.withColumn("log_label", F.log("label")))]
+        hashing = _hashing(training, 1)
+        regression = LinearRegression(labelCol="log_label", solver="l-bfgs", regParam=0.01, **_UNTIL_SETTLED)
+        return [hashing, regression.fit(hashing.transform(training).withColumn("log_label", F.log("label")))]
 
     def _predictions(self) -> list[Column]:
         representable = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(700.0))
         return [F.round(F.exp(representable), 2).alias(self.prediction)]
 
 
+def _hashing(training: DataFrame, vectors: int) -> HashingTF:
+    return HashingTF(numFeatures=hash_width(training, vectors), binary=True, inputCol="terms", outputCol="features")
+
+
 ORG_TYPE = Classifier(
     name="org_type",
     label="if(organization_type in ('federal', 'state', 'local', 'nonprofit'), organization_type, null)",

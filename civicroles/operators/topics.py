@@ -2,29 +2,20 @@
 
 import math
 
-import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicroles.functions.expressions import constant
 from civicroles.functions.status import is_unknown
 from civicroles.functions.text import or_empty, search_text, words
-from civicroles.operators.learning import commonest_terms, tagged
+from civicroles.operators.learning import GIVE_UP_AFTER, TOLERANCE, hash_width, tagged
+from civicroles.operators.ranking import top, top_per_group
 from civicroles.session import checkpoint
 
-# As many groups as a curator can go through in one sitting.
-MAX_CLUSTERS = 100
-
-MAX_TERMS = 2000
 TOP_TERMS = 8
-
-# Rarer terms are mostly place names, and commoner ones tell no group from another.
-MIN_TERM_SHARE = 0.005
-MAX_TERM_SHARE = 0.5
+POSTINGS_PER_TASK = 50_000
 
 # Whether a posting belongs on the board depends on its employer more than on its duties.
 EMPLOYER = "employer"
@@ -34,61 +25,56 @@ EMPLOYER_WEIGHT = 4
 def cluster_unknowns(jobs: DataFrame, clusters: int | None = None, seed: int = 0) -> DataFrame:
     """One row per unknown posting with its ``cluster_no``, ``cluster_size`` and ``top_terms``.
 
-    The clusters are k-means by cosine over TF-IDF vectors of employer, title and description,
-    numbered from 1 by falling size. Their number grows with the root of the number of postings,
-    unless it is given. Terms that start with 'employer:' come from the employer's name. A posting's
-    ``shared_terms`` are the top terms that it has: with few, it should be judged on its own.
+    The clusters are k-means by cosine over hashed TF-IDF vectors of all words in employer, title
+    and description, numbered from 1 by falling size. Their number grows with the root of the number
+    of postings, unless it is given. Terms that start with 'employer:' come from the employer's name.
+    A posting's ``shared_terms`` are the top terms that it has: with few, it should be judged on its own.
     """
-    # The first centres are drawn by place in a partition, so a fixed layout makes the result repeatable.
-    partitions = int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    unknowns = jobs.where(is_unknown()).repartition(partitions, "id").sortWithinPartitions("id")
-    postings = checkpoint(unknowns.select("id", "source", "title", "organization", _terms().alias("terms")))
-    total = postings.count()
-    weights = _term_weights(postings, total)
-    if not weights:
-        return _with_clusters(postings.withColumn("prediction", F.lit(0)), [total], [[]])
-    terms = list(weights)
-    # A faint term that all postings share gives a direction to those with no telling term.
-    scaling = Vectors.dense([*weights.values(), 1e-3])
-    vectors = PipelineModel([
-        CountVectorizerModel.from_vocabulary([*terms, ""], "terms", "present"),
-        ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="features"),
-    ]).transform(postings.withColumn("terms", F.array_append("terms", "")))
-    clusters = clusters or min(MAX_CLUSTERS, max(2, math.isqrt(total // 2)))
-    model = KMeans(k=clusters, maxIter=10, seed=seed, distanceMeasure="cosine").fit(vectors)
-    top_terms = [
-        [terms[place] for place in np.argsort(-centre[:-1], kind="stable")[:TOP_TERMS] if centre[place] > 0]
-        for centre in model.clusterCenters()
-    ]
-    return _with_clusters(model.transform(vectors), model.summary.clusterSizes, top_terms)
+    unknowns = jobs.where(is_unknown()).select("id", "source", "title", "organization", _terms().alias("terms"))
+    total = unknowns.count()
+    clusters = clusters or max(2, math.isqrt(total // 2))
+    # The first centres are drawn by place in a partition, so the layout must follow from the rows alone.
+    postings = checkpoint(unknowns.repartition(total // POSTINGS_PER_TASK + 1, "id").sortWithinPartitions("id"))
+    if total and clusters > 1:
+        postings = checkpoint(_assigned(postings, total, clusters, seed))
+    else:
+        postings = postings.withColumn("cluster", F.lit(0))
+    sizes = postings.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
+    numbered = top(sizes, [F.desc("cluster_size"), "cluster"], clusters, "cluster_no")
+    described = numbered.join(_top_terms(postings, total), "cluster", "left")
+    labelled = postings.join(F.broadcast(described), "cluster").withColumn("top_terms", F.coalesce("top_terms", F.array()))
+    return labelled.select(
+        "id", "source", "title", "organization", "cluster_no", "cluster_size", "top_terms",
+        F.array_intersect("top_terms", "terms").alias("shared_terms"),
+    )
 
 
 def _terms() -> Column:
-    """A posting's distinct words. Its own city is left out, or groups would form by town."""
+    """A posting's distinct words, its employer's repeated. Its city is left out, or groups would form by town."""
     city = words(or_empty("location_city"))
-    employer = F.array_except(words(or_empty("organization")), city)
+    employer = tagged(EMPLOYER, F.array_except(words(or_empty("organization")), city))
     duties = F.array_except(words(search_text("title", "description")), city)
-    return F.concat(tagged(EMPLOYER, employer), duties)
-
-
-def _term_weights(postings: DataFrame, total: int) -> dict[str, float]:
-    """The weight of each telling term, at most ``MAX_TERMS`` of them."""
-    telling = commonest_terms(postings, MAX_TERMS, max(2, MIN_TERM_SHARE * total), MAX_TERM_SHARE * total)
-    return {
-        term: math.log(total / uses) * (EMPLOYER_WEIGHT if term.startswith(f"{EMPLOYER}:") else 1)
-        for term, uses in telling.items()
-    }
-
-
-def _with_clusters(predicted: DataFrame, sizes: list[int], top_terms: list[list[str]]) -> DataFrame:
-    by_size = sorted(range(len(top_terms)), key=lambda cluster: -sizes[cluster])
-    described = constant(
-        [
-            {"cluster_no": by_size.index(cluster) + 1, "cluster_size": sizes[cluster], "top_terms": terms}
-            for cluster, terms in enumerate(top_terms)
-        ],
-        "array<struct<cluster_no int, cluster_size bigint, top_terms array<string>>>",
-    )
-    labelled = predicted.withColumn("cluster", F.get(described, "prediction"))
-    shared = F.array_intersect("cluster.top_terms", "terms").alias("shared_terms")
-    return labelled.select("id", "source", "title", "organization", "cluster.*", shared)
+    return F.concat(F.flatten(F.array_repeat(employer, EMPLOYER_WEIGHT)), duties)
+
+
+def _assigned(postings: DataFrame, total: int, clusters: int, seed: int) -> DataFrame:
+    counted = HashingTF(numFeatures=hash_width(postings, clusters), inputCol="terms", outputCol="counts").transform(postings)
+    rarity = IDF(minDocFreq=2, inputCol="counts").fit(counted).idf.toArray()
+    # A term groups postings best if it is neither in nearly all of them nor in only a handful.
+    weights = Vectors.dense(rarity * (math.log(total + 1) - rarity))
+    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted").transform(counted)
+    # A faint feature that all postings share gives a direction to those with no telling term.
+    assembler = VectorAssembler(inputCols=["weighted", "faint"], outputCol="features")
+    vectors = assembler.transform(weighted.withColumn("faint", F.lit(1e-3)))
+    model = KMeans(k=clusters, tol=TOLERANCE, maxIter=GIVE_UP_AFTER, seed=seed, distanceMeasure="cosine").fit(vectors)
+    return model.transform(vectors).select(*postings.columns, F.col("prediction").alias("cluster"))
+
+
+def _top_terms(assigned: DataFrame, total: int) -> DataFrame:
+    """Per cluster, the terms with the greatest sum of TF-IDF weights."""
+    uses = assigned.select("cluster", F.explode(F.array_distinct("terms")).alias("term")).groupBy("cluster", "term").count()
+    rarity = F.log(total / F.sum("count").over(Window.partitionBy("term")))
+    emphasis = F.when(F.col("term").startswith(f"{EMPLOYER}:"), EMPLOYER_WEIGHT).otherwise(1)
+    weighted = uses.withColumn("weight", F.col("count") * rarity * emphasis)
+    best = top_per_group(weighted, ["cluster"], [F.desc("weight"), "term"], TOP_TERMS)
+    return best.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "term")))["term"].alias("top_terms"))

@@ -22,6 +22,6 @@ def learn_missing_salary(spark: SparkSession, data: Data) -> DataFrame:
     return models.train(Warehouse.of(spark, data), learning.SALARY).rows
 
 
-def cluster_unknown_postings(spark: SparkSession, data: Data) -> DataFrame:
+def cluster_unknown_postings(spark: SparkSession, data: Data, clusters: int | None = None) -> DataFrame:
     """The postings of unknown employer type in groups of similar text, with each group's top terms."""
-    return topics.cluster_unknowns(Warehouse.of(spark, data).read("jobs"))
+    return topics.cluster_unknowns(Warehouse.of(spark, data).read("jobs"), clusters)

@@ -49,7 +49,7 @@ def test_a_saved_model_scores_later_tables_whatever_their_case(spark, data_root,
     with pytest.raises(FileNotFoundError):
         models.score(warehouse, learner)
     trained = models.train(warehouse, learner)
-    assert trained.metrics["held_out_rows"] > 0
+    assert trained.metrics["held_out_rows"] > 0 and trained.metrics["converged"]
     warehouse.table("jobs").replace(warehouse.read("jobs").withColumns({text: F.upper(text) for text in learner.texts}))
     assert keyed(models.score(warehouse, learner).rows) == keyed(trained.rows)
 
@@ -79,9 +79,11 @@ def test_every_unknown_posting_is_in_one_counted_cluster(spark, data_dir):
     assert [sizes[number + 1] for number in range(len(sizes))] == sorted(sizes.values(), reverse=True)
 
 
-def test_clusters_do_not_depend_on_row_order(spark, small_dir):
+def test_clusters_depend_neither_on_row_order_nor_on_partitions(spark, small_dir):
     jobs = Warehouse(spark, small_dir).read("jobs")
-    reversed_jobs = frame(spark, "jobs", stored(small_dir, "jobs")[::-1])
+    other_session = spark.newSession()
+    other_session.conf.set("spark.sql.shuffle.partitions", "5")
+    reversed_jobs = frame(other_session, "jobs", stored(small_dir, "jobs")[::-1])
     assert keyed(topics.cluster_unknowns(jobs)) == keyed(topics.cluster_unknowns(reversed_jobs))
 
 
@@ -99,3 +101,20 @@ def test_postings_without_text_form_one_cluster(spark, count):
     jobs = frame(spark, "jobs", [job(str(number), organization_type="unknown") for number in range(count)])
     clustered = records(topics.cluster_unknowns(jobs))
     assert [(row["cluster_no"], row["cluster_size"]) for row in clustered] == [(1, count)] * count
+
+
+def test_a_label_that_only_rare_words_carry_is_learned(spark):
+    common = " ".join(f"common{number}" for number in range(9000))
+    rows = [job(f"long {n}", description=common, sector="legal") for n in range(25)]
+    rows += [job(f"{sector} {n}", description=f"rare{sector}", sector=sector) for sector in "ab" for n in range(15)]
+    examples = learning.SECTOR.examples(frame(spark, "jobs", rows))
+    model = learning.SECTOR.fit(examples)
+    held_out = records(learning.SECTOR.predict(model, examples).where("held_out and label != 'legal'"))
+    assert {(row["label"], row["predicted_sector"]) for row in held_out} == {("a", "a"), ("b", "b")}
+
+
+def test_a_small_employer_can_have_a_cluster_of_its_own(spark):
+    employers = {"Large Staffing": 600, "Grand Logistics": 400, "Tiny Bakery": 3}
+    rows = [job(f"{name} {n}", organization=name, organization_type="unknown") for name in employers for n in range(employers[name])]
+    clustered = topics.cluster_unknowns(frame(spark, "jobs", rows), clusters=3)
+    assert keyed(clustered.select("organization", "cluster_size").distinct(), "organization", "cluster_size") == employers
