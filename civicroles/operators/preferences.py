@@ -36,7 +36,7 @@ FELLOWSHIP = "fellowship"
 ANY = ""
 CELL = ("level", "keyword")
 
-# So many keywords of such a length are sought directly; others are joined on their first characters.
+# So many keywords are sought directly, by so many first characters. Any more are joined on a short anchor.
 MAX_INLINE_KEYWORDS = 5000
 MAX_INLINE_LENGTH = 100
 ANCHOR_LENGTH = 8
@@ -140,15 +140,24 @@ def best_fits(subscribers: DataFrame, jobs: DataFrame, now: datetime) -> DataFra
 def _keyword_matches(postings: DataFrame, keywords: DataFrame) -> DataFrame:
     """One row per posting and ``keyword`` that its ``text`` contains.
 
-    Keywords are free text from subscribers, so their number and length are checked. Beyond the
-    bounds, each is joined to the texts that hold its first characters and sought in those only.
+    Keywords are free text from subscribers. A few thousand are sought in one scan, long ones by
+    their heads, and only those beyond that number take the costlier way of ``_matches_by_join``.
     """
-    few = keywords.take(MAX_INLINE_KEYWORDS + 1)
-    if len(few) <= MAX_INLINE_KEYWORDS and all(len(row.keyword) <= MAX_INLINE_LENGTH for row in few):
-        found = terms_found(F.col("text"), [row.keyword for row in few])
-        return postings.withColumn("keyword", F.explode(found))
+    headed = keywords.withColumn("head", F.substring("keyword", 1, MAX_INLINE_LENGTH))
+    heads = [row.head for row in headed.select("head").distinct().orderBy("head").take(MAX_INLINE_KEYWORDS)]
+    matches = postings.withColumn("keyword", F.explode(terms_found(F.col("text"), heads)))
+    if MAX_INLINE_LENGTH in map(len, heads):
+        completed = measured_join(matches.withColumnRenamed("keyword", "head"), headed, ["head"], "id")
+        matches = completed.where(F.col("text").contains(F.col("keyword"))).drop("head")
+    if len(heads) < MAX_INLINE_KEYWORDS:
+        return matches
+    return matches.unionByName(_matches_by_join(postings, headed.where(F.col("head") > heads[-1]).drop("head")))
+
+
+def _matches_by_join(postings: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Join each keyword to the texts that hold its first characters, and seek it in those only."""
     anchors = keywords.withColumn("anchor", F.substring("keyword", 1, ANCHOR_LENGTH))
-    lengths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
+    lengths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0] or [ANCHOR_LENGTH]
     stretches = F.concat(*(F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths))
     held = postings.select("id", F.explode(F.array_distinct(stretches)).alias("anchor"))
     likely = measured_join(held, anchors, ["anchor"], "id").drop("anchor")

@@ -83,3 +83,15 @@ def test_best_fits(spark, tmp_path, rare_areas):
     ]
     fits = digest.job_fit_score(spark, make_warehouse(spark, tmp_path, subscribers=subscribers, jobs=jobs))
     assert_same_rows(records(fits.select("subscriber_id", "pos", "id", "fit_score")), expected)
+
+
+def test_one_very_long_area_is_matched_without_cutting_up_every_text(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(preferences, "_matches_by_join")
+    long_area = "x" * preferences.MAX_INLINE_LENGTH + " aide"
+    subscribers = [
+        {"subscriber_id": number, "is_active": True, "func_areas": [area]} for number, area in enumerate([long_area, "cook"])
+    ]
+    titles = {"whole": long_area, "start only": long_area.replace("aide", "cook")}
+    jobs = [job(name, title=title, is_remote=True) for name, title in titles.items()]
+    lists = digest.subscriber_digest(spark, make_warehouse(spark, tmp_path, subscribers=subscribers, jobs=jobs))
+    assert {(row["subscriber_id"], row["id"]) for row in records(lists)} == {(0, "whole"), (1, "start only")}
