@@ -13,6 +13,7 @@ from civicroles.operators.deactivation import deactivate_foreign, deactivate_pla
 from civicroles.operators.dedup import dedup_by_fingerprint, dedup_by_opening
 from civicroles.operators.rules import apply_rules
 from civicroles.session import checkpoint
+from civicroles.sources.schemas import AUDIT_COLUMNS
 from civicroles.sources.scratch import Stage
 
 # The cleanup passes, by the pass_no of their rules.
@@ -26,27 +27,25 @@ PASSES = {
 
 
 def after_sync(
-    jobs: DataFrame,
-    now: datetime,
-    states: States,
-    cleanup_rules: Sequence[Row],
-    sector_rules: Sequence[Row],
-    stage: Stage = checkpoint,
+    jobs: DataFrame, now: datetime, states: States, cleanup_rules: Sequence[Row], sector_rules: Sequence[Row]
 ) -> DataFrame:
-    """Expire, normalise, classify and de-duplicate: one pass over the rows, then one join."""
-    classified = (
+    """Expire, normalise, classify and de-duplicate.
+
+    Duplicates are found in a first pass over the columns that decide them, so whole rows are read
+    and written only once.
+    """
+    return (
         _expire_and_normalize(jobs, now, states, cleanup_rules)
         .transform(labels.classify_sectors, sector_rules)
         .transform(labels.classify_entry_levels)
+        .transform(dedup_by_opening)
+        .transform(_with_audit, "deactivated_by")
     )
-    columns = [*jobs.drop("deactivated_by").columns, "deactivated_by"]
-    return dedup_by_opening(stage(classified.select(columns))).select(columns)
 
 
 def after_legacy_sync(jobs: DataFrame, now: datetime, states: States, cleanup_rules: Sequence[Row]) -> DataFrame:
     """The older chain: no sectors, entry flags or de-duplication, but placeless postings go."""
-    cleaned = deactivate_placeless(_expire_and_normalize(jobs, now, states, cleanup_rules))
-    return cleaned.select(*jobs.drop("deactivated_by").columns, "deactivated_by")
+    return _with_audit(deactivate_placeless(_expire_and_normalize(jobs, now, states, cleanup_rules)), "deactivated_by")
 
 
 def apply_pass(jobs: DataFrame, cleanup_rules: Sequence[Row], pass_no: int) -> DataFrame:
@@ -59,14 +58,13 @@ def overhaul(
 ) -> DataFrame:
     """The one-off cleanup of an old table: every maintenance step once, in its numbered order."""
     audit = ("deactivated_by", "typed_by")
-    columns = [*jobs.drop(*audit).columns, *audit]
     return (
         apply_pass(jobs, cleanup_rules, 1)
         .transform(labels.backfill_fingerprints)
         .transform(dedup_by_fingerprint, "dedup_fingerprint")
         .transform(deactivate_foreign, "cleanup_non_us")
         .transform(apply_pass, cleanup_rules, 2)
-        .select(columns)
+        .transform(_with_audit, *audit)
         .transform(stage)
         .transform(dedup_by_opening, "dedup_title_state")
         .transform(apply_pass, cleanup_rules, 3)
@@ -74,7 +72,7 @@ def overhaul(
         .transform(apply_pass, cleanup_rules, 5)
         .transform(labels.classify_sectors, sector_rules)
         .transform(labels.classify_entry_levels)
-        .select(columns)
+        .transform(_with_audit, *audit)
     )
 
 
@@ -104,3 +102,7 @@ def _expire_and_normalize(jobs: DataFrame, now: datetime, states: States, cleanu
         .transform(labels.normalize_states, states)
         .transform(apply_rules, cleanup_rules)
     )
+
+
+def _with_audit(jobs: DataFrame, *kept: str) -> DataFrame:
+    return jobs.drop(*(name for name in AUDIT_COLUMNS if name not in kept))

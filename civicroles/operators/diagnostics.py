@@ -12,7 +12,6 @@ from civicroles.functions.status import has_source_id, is_active, is_unknown
 from civicroles.functions.text import fold, search_text, snippet, word_grams, words
 from civicroles.operators.frames import literal_rows
 from civicroles.operators.ranking import top, top_per_group
-from civicroles.operators.upsert import is_blocked
 
 # The two feeds that deliver most unknowns.
 LARGE_AGGREGATORS = ("jooble", "adzuna")
@@ -86,17 +85,19 @@ def audit_terms(jobs: DataFrame, term_rows: Sequence[Row]) -> DataFrame:
     )
 
 
-def blocklist_report(jobs: DataFrame, incoming: DataFrame, blocklist: Sequence[str]) -> DataFrame:
+def blocklist_report(jobs: DataFrame, incoming: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per blocked employer, the incoming rows that it costs and its stored and still active rows."""
-    term, blocked = fold("organization").alias("term"), is_blocked(blocklist)
-    arriving = incoming.where(has_source_id() & blocked).groupBy(term).agg(
+
+    def blocked(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("term", fold("organization")).join(blocklist, "term", "left_semi")
+
+    arriving = blocked(incoming.where(has_source_id())).groupBy("term").agg(
         F.count_distinct("row_no").alias("incoming_rows")
     )
-    stored = jobs.where(blocked).groupBy(term).agg(
+    stored = blocked(jobs).groupBy("term").agg(
         F.count("*").alias("stored_rows"), F.count_if(is_active()).alias("still_active")
     )
-    listed = literal_rows(jobs.sparkSession, ({"term": name} for name in sorted(set(blocklist))), "term string")
-    return listed.join(arriving, "term", "left").join(stored, "term", "left").fillna(0)
+    return blocklist.join(arriving, "term", "left").join(stored, "term", "left").fillna(0)
 
 
 def _whole_word(term: str) -> str:

@@ -26,3 +26,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> D
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames, matched by column name; a column that one lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def on_days_of(rows: DataFrame, others: DataFrame, column: str = "run_date") -> DataFrame:
+    """The rows whose date occurs in ``others``, as a filter that skips the partitions of all other days.
+
+    A list of calendar days is short, however many rows there are.
+    """
+    return rows.where(F.col(column).isin(others.agg(F.collect_set(column)).first()[0]))

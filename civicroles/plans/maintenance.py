@@ -4,23 +4,32 @@ Figures about the result are counted while it is written. Reports that need a gr
 kept below ``reports/``.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.operators import cleanup, deactivation, dedup, diagnostics, labels, rules, stats
-from civicroles.sources.scratch import Stage, staging
+from civicroles.sources.scratch import staging
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
 
+Step = Callable[[DataFrame], DataFrame]
+
 # From this pass on, the cleanup removes postings that lack a signal, and reports what is left.
 FIRST_STRICT_PASS = 3
 
 
-def commit_jobs(warehouse: Warehouse, jobs: DataFrame, tag: str, **metrics: Column) -> Written:
-    """Replace the jobs table, counting its status and any further ``metrics`` on the way."""
-    return warehouse.table("jobs").replace(jobs, tag, {**metrics, **stats.status_metrics()})
+def rework(warehouse: Warehouse, tag: str, step: Step, may_create: bool = False, **metrics: Column) -> Written:
+    """Replace the jobs table by what ``step`` makes of it, counting its status and further ``metrics`` on the way.
+
+    Undeclared columns are kept. If another job commits in the meantime, this one raises ``StaleWriteError``.
+    """
+    table = warehouse.table("jobs").with_all_columns()
+    jobs = table.read_or_empty() if may_create and not table.exists() else table.read_spread()
+    return table.replace(step(jobs), tag, {**metrics, **stats.status_metrics()})
 
 
 def deactivated_by(step: str) -> Column:
@@ -30,72 +39,65 @@ def deactivated_by(step: str) -> Column:
 
 def expire(warehouse: Warehouse, now: datetime) -> Written:
     """Deactivate postings whose closing date has passed."""
-    jobs = deactivation.expire(_jobs(warehouse), now)
-    return commit_jobs(warehouse, jobs, "expire", expired=deactivated_by("expired"))
+    return rework(warehouse, "expire", partial(deactivation.expire, now=now), expired=deactivated_by("expired"))
 
 
 def classify_sectors(warehouse: Warehouse) -> Written:
     """Fill the missing sectors of active postings."""
-    return commit_jobs(warehouse, labels.classify_sectors(_jobs(warehouse), warehouse.sector_rules), "sectors")
+    return rework(warehouse, "sectors", lambda jobs: labels.classify_sectors(jobs, warehouse.sector_rules))
 
 
 def classify_entry_levels(warehouse: Warehouse) -> Written:
     """Fill the missing entry-level flags of active postings."""
-    return commit_jobs(warehouse, labels.classify_entry_levels(_jobs(warehouse)), "entry_levels")
+    return rework(warehouse, "entry_levels", labels.classify_entry_levels)
 
 
 def classify_experience_levels(warehouse: Warehouse) -> Written:
     """Fill the missing experience levels of active postings."""
-    return commit_jobs(warehouse, labels.classify_experience_levels(_jobs(warehouse)), "experience_levels")
+    return rework(warehouse, "experience_levels", labels.classify_experience_levels)
 
 
 def normalize_employment_types(warehouse: Warehouse) -> Written:
     """Bring employment types to the spellings that the board filters on."""
-    jobs = labels.normalize_employment_types(_jobs(warehouse))
-    return commit_jobs(warehouse, jobs, "employment_types", changed=F.count_if("changed"))
+    return rework(warehouse, "employment_types", labels.normalize_employment_types, changed=F.count_if("changed"))
 
 
 def normalize_states(warehouse: Warehouse) -> Written:
     """Replace state names by their codes."""
-    jobs = labels.normalize_states(_jobs(warehouse), warehouse.states)
-    return commit_jobs(warehouse, jobs, "states", changed=F.count_if("changed"))
+    step = partial(labels.normalize_states, states=warehouse.states)
+    return rework(warehouse, "states", step, changed=F.count_if("changed"))
 
 
 def backfill_fingerprints(warehouse: Warehouse) -> Written:
     """Give a fingerprint to every row that has none."""
-    jobs = labels.backfill_fingerprints(_jobs(warehouse))
-    return commit_jobs(warehouse, jobs, "fingerprints", backfilled=F.count_if("backfilled"))
+    return rework(warehouse, "fingerprints", labels.backfill_fingerprints, backfilled=F.count_if("backfilled"))
 
 
 def dedup_by_fingerprint(warehouse: Warehouse) -> Written:
     """Keep one active posting per fingerprint."""
-    jobs = dedup.dedup_by_fingerprint(_jobs(warehouse))
-    return commit_jobs(warehouse, jobs, "dedup_fingerprint", deactivated=deactivated_by("duplicate"))
+    return rework(warehouse, "dedup_fingerprint", dedup.dedup_by_fingerprint, deactivated=deactivated_by("duplicate"))
 
 
 def dedup_by_opening(warehouse: Warehouse) -> Written:
     """Keep one active posting per plain title and state."""
-    jobs = dedup.dedup_by_opening(_jobs(warehouse))
-    written = commit_jobs(warehouse, jobs, "dedup_opening", deactivated=deactivated_by("duplicate"))
+    written = rework(warehouse, "dedup_opening", dedup.dedup_by_opening, deactivated=deactivated_by("duplicate"))
     return warehouse.with_reports(written, active_by_source=stats.active_by_source(written.rows))
 
 
 def deactivate_foreign(warehouse: Warehouse) -> Written:
     """Deactivate postings outside the United States."""
-    jobs = deactivation.deactivate_foreign(_jobs(warehouse))
-    written = commit_jobs(warehouse, jobs, "foreign", deactivated=deactivated_by("foreign"))
+    written = rework(warehouse, "foreign", deactivation.deactivate_foreign, deactivated=deactivated_by("foreign"))
     return warehouse.with_reports(written, top_countries=stats.top_countries(written.rows))
 
 
 def deactivate_placeless(warehouse: Warehouse) -> Written:
     """Deactivate postings with an empty state and no country."""
-    jobs = deactivation.deactivate_placeless(_jobs(warehouse))
-    return commit_jobs(warehouse, jobs, "no_location", deactivated=deactivated_by("no_location"))
+    return rework(warehouse, "no_location", deactivation.deactivate_placeless, deactivated=deactivated_by("no_location"))
 
 
 def reclassify(warehouse: Warehouse) -> Written:
     """Apply the whole ladder of cleanup rules to the postings of unknown employer type."""
-    return commit_jobs(warehouse, rules.apply_rules(_jobs(warehouse), warehouse.cleanup_rules), "reclassify")
+    return rework(warehouse, "reclassify", lambda jobs: rules.apply_rules(jobs, warehouse.cleanup_rules))
 
 
 def cleanup_pass(warehouse: Warehouse, pass_no: int) -> Written:
@@ -104,8 +106,8 @@ def cleanup_pass(warehouse: Warehouse, pass_no: int) -> Written:
     if pass_no == max(cleanup.PASSES):
         at_stake = diagnostics.unknown_employers_by_source(warehouse.read("jobs"))
         before["unknown_employers"] = warehouse.report("unknown_employers", at_stake)
-    jobs = cleanup.apply_pass(_jobs(warehouse), warehouse.cleanup_rules, pass_no)
-    written = commit_jobs(warehouse, jobs, cleanup.PASSES[pass_no], decided=F.count("rule_no"))
+    step = partial(cleanup.apply_pass, cleanup_rules=warehouse.cleanup_rules, pass_no=pass_no)
+    written = rework(warehouse, cleanup.PASSES[pass_no], step, decided=F.count("rule_no"))
     written.reports.update(before)
     if pass_no < FIRST_STRICT_PASS:
         return written
@@ -114,27 +116,22 @@ def cleanup_pass(warehouse: Warehouse, pass_no: int) -> Written:
 
 def after_sync(warehouse: Warehouse, now: datetime) -> Written:
     """Expire, normalise, classify and de-duplicate, as every sync does at its end."""
-    with staging(warehouse.spark) as stage:
-        return commit_cleaned(warehouse, cleaned(warehouse, _jobs(warehouse), now, stage), "after_sync")
+    return rework(warehouse, "after_sync", lambda jobs: cleaned(warehouse, jobs, now), **cleanup_metrics())
 
 
-def cleaned(warehouse: Warehouse, jobs: DataFrame, now: datetime, stage: Stage) -> DataFrame:
+def cleaned(warehouse: Warehouse, jobs: DataFrame, now: datetime) -> DataFrame:
     """``jobs`` after the chain that ends a sync, under the warehouse's rules."""
-    return cleanup.after_sync(jobs, now, warehouse.states, warehouse.cleanup_rules, warehouse.sector_rules, stage)
+    return cleanup.after_sync(jobs, now, warehouse.states, warehouse.cleanup_rules, warehouse.sector_rules)
 
 
-def commit_cleaned(warehouse: Warehouse, jobs: DataFrame, tag: str) -> Written:
-    """Commit the table that a sync's cleanup leaves, with its numbers of expired and duplicate rows."""
-    return commit_jobs(warehouse, jobs, tag, expired=deactivated_by("expired"), duplicates=deactivated_by("duplicate"))
+def cleanup_metrics() -> dict[str, Column]:
+    """The numbers of expired and duplicate rows in the table that a sync's cleanup leaves."""
+    return {"expired": deactivated_by("expired"), "duplicates": deactivated_by("duplicate")}
 
 
 def overhaul(warehouse: Warehouse) -> Written:
     """Run every maintenance step once, in order. There is one commit, so a stop leaves the table as it was."""
     with staging(warehouse.spark) as stage:
-        jobs = cleanup.overhaul(_jobs(warehouse), warehouse.cleanup_rules, warehouse.sector_rules, stage)
-        written = commit_jobs(warehouse, jobs, "overhaul")
+        ladders = warehouse.cleanup_rules, warehouse.sector_rules
+        written = rework(warehouse, "overhaul", lambda jobs: cleanup.overhaul(jobs, *ladders, stage))
     return warehouse.with_reports(written, types_after_each_pass=cleanup.types_after_each_pass(written.rows))
-
-
-def _jobs(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read_spread("jobs")

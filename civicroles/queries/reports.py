@@ -80,9 +80,7 @@ def keyword_audit(spark: SparkSession, data: Data) -> DataFrame:
 def blocklist_report(spark: SparkSession, data: Data) -> DataFrame:
     """Per blocked employer, the incoming rows that it costs and its postings that are still live."""
     warehouse = Warehouse.of(spark, data)
-    return diagnostics.blocklist_report(
-        warehouse.read("jobs"), warehouse.read("incoming_jobs"), warehouse.keywords.blocklist
-    )
+    return diagnostics.blocklist_report(warehouse.read("jobs"), warehouse.read("incoming_jobs"), warehouse.blocklist)
 
 
 def duplicate_groups(spark: SparkSession, data: Data) -> DataFrame:

@@ -32,20 +32,22 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether ``shared_folder`` has an answer."""
+    return bool(_named_folder(spark)) or is_single_machine(spark)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave it unset. It then works in the folder that Spark
     keeps for the session, and which Spark removes when the session stops.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not is_single_machine(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = f"{SparkFiles.getRootDirectory()}/shared"
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    if not has_shared_folder(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = _named_folder(spark) or f"{SparkFiles.getRootDirectory()}/shared"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
@@ -53,3 +55,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _named_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,7 +1,7 @@
 """Declared schemas of the warehouse tables.
 
-Tables are always read with these, so a column that older files lack arrives as nulls, and the
-audit columns that a job leaves in its own version of a table do not reach the next job.
+Tables are read with these, so a column that older files lack arrives as nulls. A job that
+rewrites a table also carries along any undeclared column, except the ``AUDIT_COLUMNS``.
 """
 
 # What a feed says about a posting.
@@ -45,6 +45,12 @@ JOBS = {
 
 POSTING_KEY = ("source", "source_id")
 
+# What a job notes about its own work in the version that it writes. The next job does not see these.
+AUDIT_COLUMNS = (
+    "assigned", "backfilled", "changed", "deactivated_by", "expired", "kept_id", "marked", "reason",
+    "rule_no", "test_no", "typed_by",
+)
+
 
 def _ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
@@ -70,6 +76,7 @@ INPUT_SCHEMAS = {
         id string, title string, agency_org string, location string, url string, closing_date date,
         salary_range string, notes string, source_note string, digest_week date, included boolean,
         created_at timestamp, updated_at timestamp""",
+    "job_actions": "action_id bigint, subscriber_id bigint, job_id string, action string, acted_at timestamp",
     "us_states": "code string, state_name string",
     "harvest_queries": "query_no bigint, source string, keyword string, location string",
     "keyword_terms": "term_no bigint, list_name string, label string, term string",
@@ -91,7 +98,32 @@ STREAM_SCHEMAS = {
         organization_type string, pos int, source string, source_id string, title string, closing_date timestamp""",
 }
 
-SCHEMAS = {**INPUT_SCHEMAS, **STREAM_SCHEMAS}
+_ITEM = "item_id bigint, run_date date, source string, fetched_at timestamp, feed_key string, source_id string"
+
+# What the syncs and streams remember of the items that they have seen.
+LEDGER_SCHEMAS = {
+    "synced_items": f"{_ITEM}, status string, blocked boolean",
+    "pending_items": f"{_ITEM}, status string, blocked boolean",
+    "streamed_listings": f"{_ITEM}, {_ddl(POSTING)}, fingerprint string, sector string, is_entry_level boolean",
+    "streamed_origins": f"{_ddl(JOBS)}, last_run date",
+    "item_deliveries": """
+        day date, source string, hour_start timestamp, item_id bigint, deliveries bigint, readable boolean""",
+}
+
+# The columns of jobs whose changes a sync records.
+TRACKED = (
+    "title", "organization", "organization_type", "location_state", "employment_type", "salary_max",
+    "closing_date", "sector", "is_entry_level", "experience_level", "is_active",
+)
+
+SCHEMAS = {
+    **INPUT_SCHEMAS,
+    **STREAM_SCHEMAS,
+    **LEDGER_SCHEMAS,
+    "sync_changes": f"""
+        run_date date, source string, source_id string, change_type string,
+        {_ddl({name: JOBS[name] for name in TRACKED})}""",
+}
 
 # The keys of the tables that are changed row by row.
 KEYS = {
@@ -101,6 +133,6 @@ KEYS = {
     "first_fetches": ("run_date", *POSTING_KEY),
     "kept_postings": ("group_key",),
     "current_postings": POSTING_KEY,
-    "item_deliveries": ("source", "hour_start", "item_id"),
+    "sync_changes": ("run_date", *POSTING_KEY),
     "feed_volume": ("source", "hour_start"),
 }

@@ -2,7 +2,7 @@
 
 A folder counts once its marker file exists, and the marker is written last. So a job can read
 and rewrite the same table, a failed write leaves the earlier state readable, and nothing is
-ever overwritten. A table takes one writer at a time.
+ever overwritten. A job that read the table cannot commit once another has written in between.
 """
 
 import json
@@ -15,8 +15,10 @@ from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civicroles.sources.files import Files
+from civicroles.sources.schemas import AUDIT_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,7 @@ MARKER = "_COMMITTED.json"
 DELETED = "_deleted"
 COMPACTION = "compaction"
 MAX_PENDING_CHANGES = 16
+MIN_CHANGED_SHARE = 0.1
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 MIN_SPREAD_BYTES = 1024 * 1024
 
@@ -41,6 +44,10 @@ def spread(rows: DataFrame, file_sizes: Iterable[int]) -> DataFrame:
     return rows.repartition(cores, rows.columns[0]) if leaves_cores_idle else rows
 
 
+class StaleWriteError(ValueError):
+    """Raised instead of committing rows that would undo what another job has written. Run the job again."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One write to a table. ``tag`` says what made it, so that a restart can find its own work."""
@@ -62,18 +69,23 @@ class Written:
 
 
 class Table:
-    """The versions below ``path``, on top of an optional read-only ``seed`` of plain Parquet."""
+    """The versions below ``path``, on top of an optional read-only ``seed`` of plain Parquet.
+
+    The object remembers which version it read, so use the same one to read and to write back.
+    Without a ``path`` the table is only its seed and cannot be written.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        path: str | None,
         schema: str | None = None,
         key: Sequence[str] = (),
         seed: str | None = None,
     ):
         self.spark, self.path, self.schema, self.key, self.seed = spark, path, schema, list(key), seed
-        self._files = Files(spark, path)
+        self._files = path and Files(spark, path)
+        self._read_at: int | None = None
 
     def history(self) -> Iterator[Version]:
         """The finished writes, newest first."""
@@ -95,12 +107,19 @@ class Table:
         """Whether there is anything to read, now or just ``before`` a version was written."""
         return any(self._layers(before))
 
-    def size(self) -> int:
-        """The bytes of the files that hold the current rows."""
-        return sum(Files(self.spark, path).size(path) for path in chain(*self._layers()))
+    def with_all_columns(self) -> "Table":
+        """The same table, read with the undeclared columns of its files as well, so that a rewrite keeps them."""
+        if not self.schema:
+            return self
+        known = {*StructType.fromDDL(self.schema).names, *AUDIT_COLUMNS, DELETED}
+        stored = (field for path in chain(*self._layers()) for field in self.spark.read.parquet(path).schema)
+        added = StructType(list({field.name: field for field in stored if field.name not in known}.values()))
+        return Table(self.spark, self.path, ", ".join(filter(None, [self.schema, added.toDDL()])), self.key, self.seed)
 
     def read(self, before: Version | None = None) -> DataFrame:
         """The current rows, or those just ``before`` a version was written."""
+        if not before:
+            self._note_read()
         seed, whole, changes = self._layers(before)
         if not (seed or whole or changes):
             raise FileNotFoundError(f"no table at {' or '.join(filter(None, [self.seed, self.path]))}")
@@ -116,6 +135,12 @@ class Table:
             parts.append(changed.where(~F.col(DELETED)).drop(DELETED, "version"))
         return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
+    def read_or_empty(self, before: Version | None = None) -> DataFrame:
+        """Like ``read``, for a table with a declared schema that the first run of a job creates."""
+        if not before:
+            self._note_read()
+        return self.read(before) if self.exists(before) else self.spark.createDataFrame([], self.schema).limit(0)
+
     def as_stored(self) -> DataFrame:
         """The current rows with the columns that their files really have, declared or not."""
         return Table(self.spark, self.path, None, self.key, self.seed).read()
@@ -141,12 +166,16 @@ class Table:
         return self._write("replace", rows, tag, metrics, check, partition_by)
 
     def append(
-        self, rows: DataFrame, metrics: Mapping[str, Column] | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        metrics: Mapping[str, Column] | None = None,
+        partition_by: Sequence[str] = (),
+        tag: str = "",
     ) -> Written:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError(f"{self.path} has a key: use upsert")
-        return self._write("append", rows, "", metrics, partition_by=partition_by)
+        return self._write("append", rows, tag, metrics, partition_by=partition_by)
 
     def upsert(self, rows: DataFrame, tag: str = "", deleted: DataFrame | None = None) -> Written:
         """Replace or add ``rows`` by key, and drop the keys in ``deleted``.
@@ -160,13 +189,21 @@ class Table:
             gone = deleted.select(*self.key, F.lit(True).alias(DELETED))
             change = change.unionByName(gone, allowMissingColumns=True)
         written = self._write("upsert", change, tag)
-        if self.is_fragmented():
-            self.replace(self.read(), COMPACTION)
+        self.compact()
         return written
 
-    def is_fragmented(self) -> bool:
-        """Whether a read has to combine so many writes that the table is worth rewriting."""
-        return sum(map(len, self._layers())) > MAX_PENDING_CHANGES
+    def compact(self, partition_by: Sequence[str] = ()) -> None:
+        """Rewrite the table if it has many later writes whose size is a fair share of the first.
+
+        So the cost of all rewriting stays in proportion to what was written, not to the table.
+        """
+        seed, whole, changes = self._layers()
+        if len(paths := [*changes, *whole, *seed]) <= MAX_PENDING_CHANGES:
+            return
+        *later, first = (Files(self.spark, path).size(path) for path in paths)
+        if sum(later) >= MIN_CHANGED_SHARE * first:
+            table = self.with_all_columns()
+            table.replace(table.read(), COMPACTION, partition_by=partition_by)
 
     def save(self, write: Callable[[str], None]) -> str:
         """Commit what is not rows, such as documents or a model: ``write`` fills the folder."""
@@ -193,9 +230,23 @@ class Table:
             written.metrics = observation.get
         if check:
             check(written.rows)
+        self._refuse_if_stale(path)
         self._finish(path, written.metrics)
         return written
 
+    def _latest_number(self) -> int:
+        return next((version.number for version in self.history()), 0)
+
+    def _note_read(self) -> None:
+        if self._read_at is None:
+            self._read_at = self._latest_number()
+
+    def _refuse_if_stale(self, path: str) -> None:
+        """Of two jobs that write at the same time, the one that began to write first gives way."""
+        read_at, self._read_at = self._read_at, None
+        if read_at is not None and (self._latest_number() != read_at or self._attempts()[-1].path != path):
+            raise StaleWriteError(f"another job has written {self.path} since this one read it")
+
     def _layers(self, before: Version | None = None) -> tuple[list[str], list[str], list[str]]:
         """The paths that make up the table: its seed, whole or appended rows, and changes by key."""
         whole, changes = [], []
@@ -216,10 +267,12 @@ class Table:
         return self._reader(schema).option("basePath", self.path).parquet(*paths)
 
     def _attempts(self) -> list[Version]:
-        found = filter(None, map(_FOLDER.fullmatch, self._files.names(self.path)))
+        found = filter(None, map(_FOLDER.fullmatch, self._files.names(self.path) if self.path else []))
         return [Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in found]
 
     def _next_path(self, mode: str, tag: str) -> str:
+        if not self.path:
+            raise ValueError("to write, name a warehouse folder or set spark.checkpoint.dir")
         if not re.fullmatch(r"[\w.-]*", tag):
             raise ValueError(f"a tag must fit in a folder name: {tag!r}")
         number = max((version.number for version in self._attempts()), default=0) + 1

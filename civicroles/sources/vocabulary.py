@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 MAX_VOCABULARY_ROWS = 20_000
+BLOCKLIST = "blocklist"
 
 # The order in which labels are tried; the first with a matching term wins.
 ORG_TYPE_ORDER = ("federal", "local", "state", "nonprofit")
@@ -34,11 +35,6 @@ class Keywords:
         """Signs of public-sector work."""
         return self.terms("public")
 
-    @property
-    def blocklist(self) -> list[str]:
-        """Whole names of employers that are never admitted."""
-        return self.terms("blocklist")
-
     @property
     def sectors(self) -> dict[str, list[str]]:
         """Title terms by sector, in the order in which sectors are tried."""

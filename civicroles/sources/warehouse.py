@@ -5,25 +5,28 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from civicroles.session import shared_folder
+from civicroles.session import has_shared_folder, shared_folder
 from civicroles.sources.files import Files
 from civicroles.sources.schemas import INPUT_SCHEMAS, KEYS, SCHEMAS
 from civicroles.sources.tables import Table, Written
-from civicroles.sources.vocabulary import Keywords, collect_vocabulary
+from civicroles.sources.vocabulary import BLOCKLIST, Keywords, collect_vocabulary
 
 
 class Warehouse:
     """Tables that start as ``<data_dir>/<name>.parquet`` and are written below ``root``.
 
     ``data_dir`` is only ever read. Without a ``root``, writes go to a new folder inside the
-    session's shared folder, which makes any job a trial run.
+    session's shared folder, which makes any job a trial run. Reading needs no such folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self.root = str(root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}").rstrip("/")
+        if not root and has_shared_folder(spark):
+            root = f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"
+        self.root = root and str(root).rstrip("/")
 
     @classmethod
     def of(cls, spark: SparkSession, data: "Data") -> "Warehouse":
@@ -33,7 +36,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table of that name, with its declared schema and key if it has them."""
         seed = f"{self.data_dir}/{name}.parquet" if name in INPUT_SCHEMAS else None
-        return Table(self.spark, f"{self.root}/{name}", SCHEMAS.get(name), KEYS.get(name, ()), seed)
+        return Table(self.spark, self.root and f"{self.root}/{name}", SCHEMAS.get(name), KEYS.get(name, ()), seed)
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
@@ -45,12 +48,7 @@ class Warehouse:
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Read a table that the first run of a job creates."""
-        table = self.table(name)
-        return table.read() if table.exists() else self.empty(name)
-
-    def empty(self, name: str) -> DataFrame:
-        """No rows, in the table's declared schema."""
-        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+        return self.table(name).read_or_empty()
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a report as a new version of ``reports/<name>`` and return it as written."""
@@ -63,11 +61,10 @@ class Warehouse:
 
     def save_documents(self, name: str, documents: Mapping[str, str]) -> str:
         """Keep text files as a new version of ``documents/<name>`` and return their folder."""
-        files = Files(self.spark, self.root)
 
         def write(folder: str) -> None:
             for file_name, text in documents.items():
-                files.create(f"{folder}/{file_name}", text)
+                Files(self.spark, folder).create(f"{folder}/{file_name}", text)
 
         return self.table(f"documents/{name}").save(write)
 
@@ -78,8 +75,13 @@ class Warehouse:
 
     @cached_property
     def keywords(self) -> Keywords:
-        """The word lists used at ingest."""
-        return Keywords(collect_vocabulary(self.read("keyword_terms")))
+        """The word lists that are sought inside texts at ingest."""
+        return Keywords(collect_vocabulary(self.read("keyword_terms").where(F.col("list_name") != BLOCKLIST)))
+
+    @cached_property
+    def blocklist(self) -> DataFrame:
+        """The ``term`` of each employer that is never admitted. It is joined, so it may be of any length."""
+        return self.read("keyword_terms").where(F.col("list_name") == BLOCKLIST).select("term").distinct()
 
     @cached_property
     def sector_rules(self) -> list[Row]:

@@ -1,6 +1,8 @@
 """Building small tables, and comparing results. All rows in the tests are made up."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -102,15 +104,31 @@ def keyed(rows, key: str = "id", column: str | None = None) -> dict:
     return by_key
 
 
+def tuples(rows) -> set[tuple]:
+    """The values of rows, none of which may repeat; a list becomes a tuple."""
+    found = [tuple(tuple(value) if isinstance(value, list) else value for value in row.values()) for row in records(rows)]
+    assert len(set(found)) == len(found), "a row repeats"
+    return set(found)
+
+
+def plan(rows) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def stored(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
+    """The result of DuckDB's SQL over a data folder, some of whose ``tables`` may be given instead."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_SCHEMAS:
+    for name in INPUT_SCHEMAS.keys() - tables.keys():
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    for name, rows in tables.items():
+        connection.from_arrow(rows).create(name)
     return pa.table(connection.sql(sql))
 
 

@@ -64,6 +64,15 @@ def test_changes_by_key_survive_compaction(spark, tmp_path):
     assert contents(table) == expected
 
 
+def test_many_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 1)
+    table = Table(spark, str(tmp_path), SCHEMA, key=["id"])
+    table.replace(spark.range(20_000).selectExpr("md5(string(id)) as id", "1 as n"))
+    for step in range(3):
+        table.upsert(frame(spark, SCHEMA, [("a", step)]))
+    assert not table.find(tables.COMPACTION)
+
+
 def test_partitioned_appends_read_as_one_table(spark, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
     for rows in ([("a", 1)], [], [("b", 2)]):
@@ -104,6 +113,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_reading_needs_no_shared_folder_but_writing_does(spark, tmp_path, monkeypatch):
+    data_dir = make_warehouse(spark, tmp_path, jobs=[job("a")]).data_dir
+    monkeypatch.setattr("civicroles.sources.warehouse.has_shared_folder", lambda _: False)
+    on_a_cluster = Warehouse(spark, data_dir)
+    assert list(keyed(on_a_cluster.read("jobs"))) == ["a"]
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        on_a_cluster.report("copy", on_a_cluster.read("jobs"))
+
+
 def test_a_single_machine_without_a_shared_folder_leaves_nothing_behind(spark):
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)).startswith(SparkFiles.getRootDirectory())
