@@ -4,6 +4,8 @@ Spark's parsers stop after the first value and forgive what follows it. Placing
 inside an outer document, before an end mark that must be reached, makes them check all of it.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ def is_json_object(text: Column) -> Column:
     return values.eqNullSafe(F.expr(expected))
 
 
+def is_json_value(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON value of any type; never null."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"_end_of_text"]')), "array<string>", _JSON_OPTIONS)
+    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit("_end_of_text")))
+
+
 def read_json(text: Column, schema: str) -> Column:
     """The declared fields of a JSON object. A field of an unexpected type is null."""
     return F.from_json(text, schema, _JSON_OPTIONS)
@@ -48,3 +56,16 @@ def read_xml(text: Column, root: str, schema: str) -> Column:
         return F.when(is_whole & ~has_strays & (F.size(outer[root]) == 1), outer[root][0])
 
     return let(F.from_xml(wrapped, f"{root} array<struct<{schema}>>, {_XML_CHECKS}", _XML_OPTIONS), only_root)
+
+
+def is_xml_document(text: Column) -> Column:
+    """Whether the text is one well-formed XML element of any name; null if it is no XML at all."""
+    wrapped = F.concat(F.lit("<any>"), F.regexp_replace(text, _XML_PROLOG, ""), F.lit("</any>"))
+    content = read_xml(wrapped, "any", "_VALUE array<string>, xs_any array<string>")
+    return let(content, lambda found: (F.size(found["xs_any"]) == 1) & ~F.concat_ws("", found["_VALUE"]).rlike(r"\S"))
+
+
+def without_prefix(text: Column, namespace: str, element: str) -> Column:
+    """XML text in which an element of a namespace is called ``_<element>``, whatever prefix it had."""
+    prefix = F.regexp_extract(text, rf"""xmlns:([\w.-]+)\s*=\s*["']{re.escape(namespace)}["']""", 1)
+    return F.regexp_replace(text, F.concat(F.lit(r"(</?)\Q"), prefix, F.lit(rf"\E:{element}(?=[\s/>])")), f"$1_{element}")

@@ -14,18 +14,19 @@ from civicroles.functions.expressions import any_of, first_match, holds
 from civicroles.functions.keys import fingerprint
 from civicroles.functions.matching import contains_any, first_label
 from civicroles.functions.pay import PAY_PERIODS, finite, pay_amounts, pay_range
-from civicroles.functions.payloads import is_json_object, read_json, read_xml
+from civicroles.functions.payloads import is_json_object, read_json, read_xml, without_prefix
 from civicroles.functions.places import States, later_state, place_city, place_state
 from civicroles.functions.text import or_empty, search_text, strip_markup, trim
 from civicroles.operators.frames import computed_once
 from civicroles.operators.ranking import first_per_group
-from civicroles.operators.upsert import is_blocked
+from civicroles.operators.upsert import with_blocked
 from civicroles.session import checkpoint
 from civicroles.sources.feeds import ALL_FEEDS, DESCRIPTION_LENGTH, DRAFT_FIELDS, Feed
 from civicroles.sources.schemas import POSTING
 
 RUN = ("run_date", "source")
 LANDING = ("item_id", *RUN, "fetched_at")
+LISTING = (*RUN, "feed_key")
 
 
 def is_readable() -> Column:
@@ -81,7 +82,7 @@ def unreadable_items(screened: DataFrame) -> DataFrame:
 
 def first_listings(screened: DataFrame) -> DataFrame:
     """The first admitted item of each listing in each run. A rejected item claims nothing."""
-    return first_per_group(screened.where(F.col("status") == "admitted"), [*RUN, "feed_key"], ["item_id"])
+    return first_per_group(screened.where(F.col("status") == "admitted"), LISTING, ["item_id"])
 
 
 def to_postings(
@@ -127,20 +128,28 @@ def to_postings(
         "closing_date": parse_feed_date(F.col("closing")),
         "fingerprint": fingerprint("title", "organization", "location_state"),
     })
-    return completed.select(*LANDING, "source_id", *POSTING, "fingerprint", "categories")
+    return completed.select(*LANDING, "feed_key", "source_id", *POSTING, "fingerprint", "categories")
 
 
-def item_outcomes(screened: DataFrame, blocklist: Sequence[str]) -> DataFrame:
+def trace(screened: DataFrame, blocklist: DataFrame | None) -> DataFrame:
+    """The few columns of screened items that decide their fate, ``blocked`` among them."""
+    return with_blocked(screened, blocklist).select(*LANDING, "feed_key", "source_id", "status", "blocked")
+
+
+def written_items(traced: DataFrame) -> DataFrame:
+    """Per run and posting, the ``item_id`` that is merged: the first of the first listings that is not blocked."""
+    return first_listings(traced).where("not blocked").groupBy(*RUN, "source_id").agg(F.min("item_id").alias("item_id"))
+
+
+def item_outcomes(screened: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Where the sync leaves each item: unreadable, rejected, repeated, blocked, duplicate or written.
 
     Winners are found by aggregation and matched back by ``item_id``, so a listing that returns
     very often never gathers in one task.
     """
     blocked, admitted = F.col("blocked"), F.col("status") == "admitted"
-    traced = screened.select("item_id", *RUN, "source_id", "feed_key", "status", is_blocked(blocklist).alias("blocked"))
-    items = checkpoint(traced.distinct())
-    firsts = first_listings(items).withColumn("first", F.lit(True))
-    written = firsts.where(~blocked).groupBy(*RUN, "source_id").agg(F.min("item_id").alias("item_id"))
+    items = checkpoint(trace(screened, blocklist).distinct())
+    firsts, written = first_listings(items).withColumn("first", F.lit(True)), written_items(items)
     outcome = first_match(
         [
             (~admitted, F.col("status")),
@@ -158,14 +167,14 @@ def item_outcomes(screened: DataFrame, blocklist: Sequence[str]) -> DataFrame:
     )
 
 
-def run_records(screened: DataFrame, blocklist: Sequence[str]) -> DataFrame:
+def run_records(traced: DataFrame) -> DataFrame:
     """One sync log record per feed and run, timed from its first to its last fetch."""
     admitted, unreadable = F.col("status") == "admitted", F.col("status") == "unreadable"
     listing = F.when(admitted, F.col("feed_key")).when(unreadable, F.col("item_id").cast("string"))
-    listings = screened.groupBy(*RUN, "status", listing.alias("listing")).agg(
+    listings = traced.groupBy(*RUN, "status", listing.alias("listing")).agg(
         F.min("fetched_at").alias("started_at"),
         F.max("fetched_at").alias("completed_at"),
-        F.min_by(F.when(admitted & ~is_blocked(blocklist), F.col("source_id")), "item_id").alias("written_id"),
+        F.min_by(F.when(admitted & ~F.col("blocked"), F.col("source_id")), "item_id").alias("written_id"),
     )
     runs = listings.groupBy(*RUN).agg(
         F.min("started_at").alias("started_at"),
@@ -195,6 +204,8 @@ def plain_descriptions(items: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def _parse(feed: Feed) -> Column:
     payload = F.col("payload")
     if feed.is_rss:
+        for element, namespace in feed.namespaced.items():
+            payload = without_prefix(payload, namespace, element)
         return read_xml(payload, "item", feed.schema)
     return F.when(is_json_object(payload), read_json(payload, feed.schema))
 

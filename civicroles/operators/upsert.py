@@ -1,41 +1,52 @@
 """Merging runs of incoming postings into the stored table.
 
-Any number of runs is merged in one pass: the stored row counts as the run before the first,
-and a window carries each column's last non-null value forward. A key has at most one row per
-run by then, so the window stays small however often a posting was fetched.
+Any number of runs is merged in one pass: the stored row takes its place among them by its
+``last_run``, before all if it has none, and a window carries each column's last non-null value
+forward. So an older run never overwrites a newer one. A key has at most one row per run by then,
+so the window stays small however often a posting was fetched. Rows that no run touches skip it.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.functions.expressions import holds
+from civicroles.functions.expressions import first_match, holds
 from civicroles.functions.keys import posting_id
 from civicroles.functions.levels import inferred_entry_level
 from civicroles.functions.matching import first_label
 from civicroles.functions.status import has_source_id
 from civicroles.functions.text import fold, search_text
+from civicroles.operators.frames import union_all
 from civicroles.operators.ranking import first_per_group
 from civicroles.sources.schemas import JOBS, POSTING, POSTING_KEY
+from civicroles.sources.scratch import Stage
 
 MERGED_COLUMNS = (*POSTING, "is_active", "sector", "is_entry_level", "fingerprint")
 VERSIONED_COLUMNS = ("title", "salary_max", "closing_date")
 
-_BY_RUN = "partition by source, source_id order by run_date nulls first"
+# The size of the bitmap of incoming keys that is broadcast, in words of 64 bits.
+BITMAP_WORDS = 2**20
+
+# A stored row has no fetched_at, and so comes before the run that it has already seen.
+_BY_RUN = "partition by source, source_id order by run_date nulls first, fetched_at nulls first"
 _EARLIER_RUNS = f"({_BY_RUN} rows between unbounded preceding and 1 preceding)"
 _RUNS_SO_FAR = f"({_BY_RUN} rows between unbounded preceding and current row)"
+_ALL_RUNS = f"({_BY_RUN} rows between unbounded preceding and unbounded following)"
 
 
-def is_blocked(blocklist: Sequence[str]) -> Column:
-    """Whether the employer's whole name is on the blocklist; never null."""
-    return holds(fold("organization").isin(list(blocklist)))
+def with_blocked(rows: DataFrame, blocklist: DataFrame | None) -> DataFrame:
+    """Add ``blocked``: whether the employer's whole name is one of the distinct terms of the blocklist."""
+    if blocklist is None:
+        return rows.withColumn("blocked", F.lit(False))
+    matched = rows.join(blocklist.select(F.col("term").alias("blocked")), fold("organization") == F.col("blocked"), "left")
+    return matched.withColumn("blocked", F.col("blocked").isNotNull())
 
 
-def run_winners(incoming: DataFrame, blocklist: Sequence[str] = ()) -> DataFrame:
+def run_winners(incoming: DataFrame, blocklist: DataFrame | None = None, order: str = "row_no") -> DataFrame:
     """Per run and posting, the first incoming row that has an id and no blocked employer."""
-    admitted = incoming.where(has_source_id() & ~is_blocked(blocklist))
-    return first_per_group(admitted, ["run_date", *POSTING_KEY], ["row_no"])
+    admitted = with_blocked(incoming.where(has_source_id()), blocklist).where("not blocked").drop("blocked")
+    return first_per_group(admitted, ["run_date", *POSTING_KEY], [order])
 
 
 def enrich(incoming: DataFrame, sector_terms: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -50,45 +61,103 @@ def enrich(incoming: DataFrame, sector_terms: Mapping[str, Sequence[str]]) -> Da
     )
 
 
-def merge_runs(jobs: DataFrame, winners: DataFrame) -> DataFrame:
-    """The jobs table after all runs.
+def merge_runs(jobs: DataFrame, winners: DataFrame, stage: Stage | None = None) -> DataFrame:
+    """The jobs table after all runs. Give a ``stage`` for the merged rows if the result is read twice."""
+    touched, untouched = split_touched(jobs, winners)
+    merged = merge_touched(touched, winners)
+    if stage:
+        merged = stage(merged)
+        _, untouched = split_touched(jobs, merged)
+    return union_all([merged, untouched])
+
+
+def split_touched(jobs: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may have an incoming key, and those that surely have none, without shuffling them.
+
+    The keys are hashed into a bitmap of fixed size. The more there are, the more rows are taken for
+    touched without need, which costs time but changes no result.
+    """
+    hashed = f"xxhash64({', '.join(POSTING_KEY)})"
+    word, bit = F.expr(f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bitmap = incoming.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = jobs.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    is_touched = holds(F.col("_bits").bitwiseAND(bit) != 0)
+    return probed.where(is_touched).drop("_word", "_bits"), probed.where(~is_touched).drop("_word", "_bits")
+
+
+def merge_touched(jobs: DataFrame, winners: DataFrame) -> DataFrame:
+    """These stored rows after all runs, with the ``last_run`` that brought each and any further columns.
 
     A posting that comes again is active again, its nulls keep the stored values, and its
-    ``updated_at`` moves only if something changed.
+    ``updated_at`` moves only if something changed, and never behind that of an earlier merge.
     """
-    stamp = "if(run_date is null, updated_at, if(changed, fetched_at, null))"
-    return (
-        _replay(jobs, winners)
-        .withColumns({
-            "updated_at": F.expr(f"last({stamp}, true) over {_RUNS_SO_FAR}"),
-            "next_run": F.expr(f"lead(run_date) over ({_BY_RUN})"),
-        })
-        .where(F.col("next_run").isNull())
-        .withColumn("id", F.coalesce("id", posting_id()))
-        .select(*JOBS)
-    )
+    stamp = "if(fetched_at is null, own.updated_at, if(changed, fetched_at, null))"
+    latest = _replay(jobs, winners).withColumns({
+        "stored": F.expr(f"last(own, true) over {_RUNS_SO_FAR}"),
+        "first_fetch": F.expr(f"first(fetched_at) over {_RUNS_SO_FAR}"),
+        "stamp": F.expr(f"last({stamp}, true) over {_RUNS_SO_FAR}"),
+        "is_last": F.expr(f"lead(false, 1, true) over ({_BY_RUN})"),
+    }).where("is_last")
+    derived = {
+        "id": F.coalesce("stored.id", posting_id()),
+        "experience_level": F.col("stored.experience_level"),
+        "created_at": F.expr("if(stored is null, first_fetch, stored.created_at)"),
+        "updated_at": F.expr("greatest(stamp, if(stored.last_run is null, null, stored.updated_at))"),
+        "last_run": F.col("run_date"),
+        **{name: F.col("stored")[name] for name in jobs.drop(*JOBS, "last_run").columns},
+    }
+    return latest.select(*(derived.get(name, F.col(name)).alias(name) for name in {**JOBS, **derived}))
+
+
+def revise(current: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Carry the difference between two results of ``merge_touched`` over to the ``current`` rows.
+
+    What other jobs made of a value stays unless the merge changed it or the posting came in a
+    newer run. A row that they brought to a newer run than both results stays as it is. A posting
+    that is no longer in ``after`` is flagged as ``withdrawn``.
+    """
+    columns = after.drop(*POSTING_KEY).columns
+    rows = after.select(*POSTING_KEY, F.struct("*").alias("new"))
+    for name, other in (("old", before), ("now", union_all([after.limit(0), current]))):
+        rows = rows.join(other.select(*POSTING_KEY, F.struct("*").alias(name)), list(POSTING_KEY), "full")
+    overtaken = holds(F.expr("now.last_run > greatest(old.last_run, new.last_run)"))
+    refetched = F.expr("new.last_run > old.last_run or old.last_run is null and new.last_run is not null")
+
+    def revised(name: str) -> Column:
+        now, old, new = (F.col(version)[name] for version in ("now", "old", "new"))
+        if name not in columns:
+            return now
+        ladder = [(overtaken, now), (F.col("now").isNull() | ~new.eqNullSafe(old), new)]
+        return first_match([*ladder, (refetched & F.lit(name in MERGED_COLUMNS), F.coalesce(new, now))], now)
+
+    every_column = dict.fromkeys([*columns, *current.drop(*POSTING_KEY).columns])
+    withdrawn = F.col("new").isNull() & ~overtaken
+    return rows.select(*POSTING_KEY, *(revised(name).alias(name) for name in every_column), withdrawn.alias("withdrawn"))
 
 
 def merge_outcomes(
-    jobs: DataFrame, incoming: DataFrame, blocklist: Sequence[str], sector_terms: Mapping[str, Sequence[str]]
+    jobs: DataFrame, incoming: DataFrame, blocklist: DataFrame, sector_terms: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Per run and source, how many incoming rows met each fate in the merge."""
+    """Per run and source, how many incoming rows met each fate. One older than the stored row is unchanged."""
     run = ["run_date", "source"]
-    fate = F.when(~holds(has_source_id()), "no_id").when(is_blocked(blocklist), "blocked")
-    arrivals = incoming.select(*run, "row_no", fate.alias("fate")).distinct().groupBy(run).agg(
+    fate = F.when(~holds(has_source_id()), "no_id").when(F.col("blocked"), "blocked")
+    arrivals = with_blocked(incoming, blocklist).select(*run, "row_no", fate.alias("fate")).distinct().groupBy(run).agg(
         F.count("*").alias("received"),
         F.count_if(F.col("fate") == "no_id").alias("no_id"),
         F.count_if(F.col("fate") == "blocked").alias("blocked"),
     )
-    known, changed = F.col("known"), F.col("changed")
+    known, changed, outdated = F.col("known"), F.col("changed"), F.col("outdated")
     effects = {
-        "inserted": ~known,
-        "updated": known & changed,
-        "unchanged": known & ~changed,
-        "reactivated": known & ~holds("earlier_is_active"),
+        "inserted": ~outdated & ~known,
+        "updated": ~outdated & known & changed,
+        "unchanged": outdated | known & ~changed,
+        "reactivated": ~outdated & known & ~holds("earlier_is_active"),
     }
+    touched, _ = split_touched(jobs, incoming)
     merged = (
-        _replay(jobs, enrich(run_winners(incoming, blocklist), sector_terms))
+        _replay(touched, enrich(run_winners(incoming, blocklist), sector_terms))
+        .withColumn("outdated", holds(F.expr(f"run_date < max(own.last_run) over {_ALL_RUNS}")))
+        .where("fetched_at is not null")
         .groupBy(run)
         .agg(*(F.count_if(effect).alias(name) for name, effect in effects.items()))
     )
@@ -100,19 +169,23 @@ def merge_outcomes(
 
 
 def changed_rows(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of ``after`` that are new or differ in these columns, with their ``change_type``."""
-    values, earlier = F.struct(*columns), F.col("earlier")
-    change_type = F.when(earlier.isNull(), "inserted").otherwise("updated")
-    return (
-        after.join(before.select(*POSTING_KEY, values.alias("earlier")), list(POSTING_KEY), "left")
-        .where(~earlier.eqNullSafe(values))
-        .select(*POSTING_KEY, *columns, change_type.alias("change_type"))
-    )
+    """The rows of ``after`` that are new or differ in these columns, with their ``earlier`` values if any."""
+    values = F.struct(*columns)
+    compared = after.join(before.select(*POSTING_KEY, values.alias("earlier")), list(POSTING_KEY), "left")
+    return compared.where(~F.col("earlier").eqNullSafe(values)).select(*POSTING_KEY, *columns, "earlier")
+
+
+def change_type(tell_activity: bool = False) -> Column:
+    """What happened to one of the ``changed_rows``: inserted or updated, or else reactivated or deactivated."""
+    was_active, is_active = holds("earlier.is_active"), holds("is_active")
+    activity = [(is_active & ~was_active, "reactivated"), (was_active & ~is_active, "deactivated")]
+    ladder = [(F.col("earlier").isNull(), "inserted"), *(activity if tell_activity else [])]
+    return first_match(ladder, "updated").alias("change_type")
 
 
 def posting_versions(incoming: DataFrame) -> DataFrame:
     """The successive values of each posting's title, top pay and closing date, with their run dates."""
-    runs = run_winners(incoming).select("run_date", *POSTING_KEY, *VERSIONED_COLUMNS)
+    runs = run_winners(incoming).select("run_date", "fetched_at", *POSTING_KEY, *VERSIONED_COLUMNS)
     return _carry_forward(runs, VERSIONED_COLUMNS).where("changed or not known").selectExpr(
         *POSTING_KEY,
         f"row_number() over ({_BY_RUN}) as version_no",
@@ -123,22 +196,26 @@ def posting_versions(incoming: DataFrame) -> DataFrame:
 
 
 def _replay(jobs: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each stored row (with a null run date) and each winner, as the table holds it after that run."""
-    fetched = winners.withColumns({"is_active": F.lit(True), "created_at": F.col("fetched_at")})
-    runs = jobs.select(*JOBS).unionByName(fetched, allowMissingColumns=True)
-    fixed = ("id", "created_at", "experience_level")
-    return _carry_forward(runs.select(*JOBS, "run_date", "fetched_at"), MERGED_COLUMNS, fixed)
+    """Each stored row and each winner, as the table holds it after that run.
+
+    Only a stored row has ``own``, the struct of its columns that no feed gives.
+    """
+    if "last_run" not in jobs.columns:
+        jobs = jobs.withColumn("last_run", F.lit(None).cast("date"))
+    own = F.struct("*").dropFields(*POSTING_KEY, *MERGED_COLUMNS)
+    stored = jobs.select(*POSTING_KEY, *MERGED_COLUMNS, F.col("last_run").alias("run_date"), own.alias("own"))
+    runs = union_all([stored, winners.withColumn("is_active", F.lit(True))])
+    return _carry_forward(runs.select(*stored.columns, "fetched_at"), MERGED_COLUMNS)
 
 
-def _carry_forward(runs: DataFrame, columns: Sequence[str], fixed: Iterable[str] = ()) -> DataFrame:
-    """Fill nulls in ``columns`` from a posting's earlier runs, and take ``fixed`` from its first.
+def _carry_forward(runs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill nulls in ``columns`` from a posting's earlier runs.
 
     Adds ``known`` (there was an earlier run), ``changed`` and ``earlier_<column>``.
     """
     with_earlier = runs.withColumns({
         "known": F.expr(f"count(*) over {_EARLIER_RUNS} > 0"),
         **{f"earlier_{name}": F.expr(f"last({name}, true) over {_EARLIER_RUNS}") for name in columns},
-        **{name: F.expr(f"first({name}) over {_RUNS_SO_FAR}") for name in fixed},
     })
     differences = (f"{name} is not null and {name} is distinct from earlier_{name}" for name in columns)
     return with_earlier.withColumns({

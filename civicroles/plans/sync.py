@@ -1,62 +1,115 @@
-"""The sync: landed items into the stored table, then cleanup, log and statistics."""
+"""The sync: newly landed items into the stored table, then cleanup, log and statistics.
+
+``synced_items`` lists the items that were merged, so each is parsed and merged once, however late
+it lands. A sync first notes its items in ``pending_items`` and then commits ``jobs`` under the same
+tag. All that follows can be redone from those two, and the next sync does so if this one stops.
+"""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, time, timezone
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicroles.functions.dates import day_of
 from civicroles.functions.pay import PAY_PERIODS_WITH_WEEKS
 from civicroles.operators import cleanup, ingest, stats, upsert
-from civicroles.operators.frames import literal_rows, union_all
+from civicroles.operators.frames import on_days_of, union_all
+from civicroles.operators.skew import measured_join
+from civicroles.plans import logbook
 from civicroles.plans.landing import screen
-from civicroles.plans.maintenance import cleaned, commit_cleaned
-from civicroles.sources.feeds import ALL_FEEDS, DAILY_FEEDS, LEGACY_FEEDS, Feed, feed_named
-from civicroles.sources.schemas import POSTING_KEY
+from civicroles.plans.maintenance import cleaned, cleanup_metrics, rework
+from civicroles.session import checkpoint
+from civicroles.sources.feeds import DAILY_FEEDS, LEGACY_FEEDS, Feed, feed_named
+from civicroles.sources.schemas import POSTING_KEY, TRACKED
 from civicroles.sources.scratch import Stage, staging
-from civicroles.sources.tables import Written
+from civicroles.sources.tables import Version, Written
 from civicroles.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+TRACKING_SYNC = "tracking_sync"
+NOON = time(12, tzinfo=timezone.utc)
+
+_ITEM = ("item_id", *ingest.RUN)
+
+
+@dataclass(frozen=True)
+class _Variant:
+    """What sets one kind of sync apart."""
+
+    name: str
+    feeds: Sequence[Feed]
+    blocklist: DataFrame | None
+    winners: Callable[[DataFrame], DataFrame]
+    """Turns first listings into the rows to merge."""
+    clean: Callable[[DataFrame], DataFrame]
+
+
+def sync(
+    warehouse: Warehouse,
+    now: datetime,
+    source: str | None = None,
+    since: date | None = None,
+    until: date | None = None,
+    track_changes: bool = False,
+) -> Written:
+    """Merge the items of the daily feeds, or of the one named ``source``, that no sync has merged yet.
 
-def sync(warehouse: Warehouse, now: datetime, source: str | None = None, since: date | None = None) -> Written:
-    """Sync the daily feeds, or the one feed named ``source``, from the runs on or after ``since``."""
+    Runs before ``since`` or after ``until`` are left for a later sync. With ``track_changes``, the
+    rows that the sync adds or changes are recorded in ``sync_changes`` under the day of ``now``.
+    """
     feeds = [feed_named(source)] if source else DAILY_FEEDS
 
-    def merge(jobs: DataFrame, listings: DataFrame, stage: Stage) -> DataFrame:
-        return cleaned(warehouse, merge_listings(warehouse, jobs, listings, feeds), now, stage)
+    def winners(listings: DataFrame) -> DataFrame:
+        postings = ingest.to_postings(listings, feeds, warehouse.keywords.org_types(), warehouse.states)
+        return upsert.enrich(upsert.run_winners(postings, warehouse.blocklist, "item_id"), warehouse.keywords.sectors)
 
-    return _run(warehouse, f"sync_{source or 'daily'}", feeds, warehouse.keywords.blocklist, merge, now, since)
+    name = TRACKING_SYNC if track_changes else "sync"
+    variant = _Variant(name, feeds, warehouse.blocklist, winners, lambda jobs: cleaned(warehouse, jobs, now))
+    return _run(warehouse, variant, now, since, until)
 
 
 def legacy_sync(warehouse: Warehouse, now: datetime, source: str | None = None, since: date | None = None) -> Written:
     """The older sync: five feeds, looser admission, and no blocklist, enrichment or de-duplication."""
     feeds = [feed_named(source, LEGACY_FEEDS)] if source else LEGACY_FEEDS
 
-    def merge(jobs: DataFrame, listings: DataFrame, _: Stage) -> DataFrame:
+    def winners(listings: DataFrame) -> DataFrame:
         org_types = warehouse.keywords.org_types("org_type_old")
         postings = ingest.to_postings(listings, feeds, org_types, warehouse.states, PAY_PERIODS_WITH_WEEKS)
-        winners = upsert.run_winners(postings.withColumnRenamed("item_id", "row_no").drop("fingerprint"))
-        merged = upsert.merge_runs(jobs, winners)
-        return cleanup.after_legacy_sync(merged, now, warehouse.states, warehouse.cleanup_rules)
+        return upsert.run_winners(postings.drop("fingerprint"), order="item_id")
+
+    def clean(jobs: DataFrame) -> DataFrame:
+        return cleanup.after_legacy_sync(jobs, now, warehouse.states, warehouse.cleanup_rules)
 
-    return _run(warehouse, f"legacy_sync_{source or 'daily'}", feeds, [], merge, now, since)
+    return _run(warehouse, _Variant("legacy_sync", feeds, None, winners, clean), now, since, None)
 
 
-def merge_listings(warehouse: Warehouse, jobs: DataFrame, listings: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """``jobs`` with the first items of these feeds' listings merged in, before any cleanup."""
-    postings = ingest.to_postings(listings, feeds, warehouse.keywords.org_types(), warehouse.states)
-    return _merge(warehouse, jobs, postings.withColumnRenamed("item_id", "row_no"))
+def sync_day_by_day(warehouse: Warehouse) -> DataFrame:
+    """Catch up as if a sync had run at noon of each day that has unmerged items, and return ``sync_changes``.
+
+    Late items of a day that is already recorded go with the first day that is not, or else with the last.
+    """
+    _settle(warehouse)
+    waiting = _unmerged(warehouse, warehouse.read("feed_items"), DAILY_FEEDS)
+    days = sorted(waiting.agg(F.collect_set("run_date")).first()[0])
+    recorded = max((_day_of(version) for version in _tracked_syncs(warehouse)), default=date.min)
+    for day in [day for day in days if day > recorded] or [recorded] * bool(days):
+        sync(warehouse, datetime.combine(day, NOON), until=day, track_changes=True)
+    return warehouse.read_or_empty("sync_changes")
 
 
 def upsert_incoming(warehouse: Warehouse) -> Written:
     """Merge the already normalised rows of ``incoming_jobs`` into the stored table."""
-    merged = _merge(warehouse, warehouse.read_or_empty("jobs"), warehouse.read("incoming_jobs"))
-    return warehouse.table("jobs").replace(merged, "upsert", check=check_unique_postings)
+    table = warehouse.table("jobs").with_all_columns()
+    winners = upsert.run_winners(warehouse.read("incoming_jobs"), warehouse.blocklist)
+    merged = upsert.merge_runs(table.read_or_empty(), upsert.enrich(winners, warehouse.keywords.sectors))
+    return table.replace(merged, "upsert", check=check_unique_postings)
 
 
 def check_unique_postings(jobs: DataFrame) -> None:
@@ -65,90 +118,117 @@ def check_unique_postings(jobs: DataFrame) -> None:
         raise ValueError(f"{repeated.source} posting {repeated.source_id} is stored {repeated['count']} times")
 
 
-def log_runs(warehouse: Warehouse) -> Written:
-    """Append a record for each landed run of each feed that the sync log does not have yet."""
-    screened = ingest.screen_items(warehouse.read_spread("feed_items"), ALL_FEEDS, warehouse.keywords.public)
-    return _append_to_log(warehouse, ingest.run_records(screened, warehouse.keywords.blocklist))
-
-
 def report_stats(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Keep the statistics report of the stored table as it is."""
     report = stats.job_stats(warehouse.read("jobs"), warehouse.read_or_empty("sync_log"), now)
     return warehouse.report("job_stats", report)
 
 
-def _run(
-    warehouse: Warehouse,
-    name: str,
-    feeds: Sequence[Feed],
-    blocklist: Sequence[str],
-    merge: Callable[[DataFrame, DataFrame, Stage], DataFrame],
-    now: datetime,
-    since: date | None,
-) -> Written:
-    """The frame of every sync. Each write is either skipped or harmless when it is run again."""
-    landed_bytes = warehouse.table("feed_items").size()
+def _run(warehouse: Warehouse, variant: _Variant, now: datetime, since: date | None, until: date | None) -> Written:
+    """The frame of every sync."""
+    _settle(warehouse)
+    tag = f"{variant.name}.{day_of(now)}.{uuid.uuid4().hex}"
+    items = warehouse.read_spread("feed_items")
+    if since:
+        items = items.where(F.col("run_date") >= since)
+    if until:
+        items = items.where(F.col("run_date") <= until)
     with staging(warehouse.spark) as stage:
-        screened, failures = _screen_each(warehouse, feeds, since, stage)
-        # The same request on the same landed files is the same sync; after a restart its merge may be done.
-        tag = "-".join([name, str(since or "all"), str(int(now.timestamp())), str(landed_bytes), *failures])
-        written = warehouse.table("jobs").written(tag)
-        if not written:
-            jobs = merge(warehouse.read_or_empty("jobs"), ingest.first_listings(screened), stage)
-            written = commit_cleaned(warehouse, jobs, tag)
-        records = ingest.run_records(screened, blocklist)
-        if failures:
-            records = union_all([records, _failure_records(warehouse, failures, now)]).fillna(0)
-        _append_to_log(warehouse, records)
+        screened, failures = _screen_readable(warehouse, items, variant.feeds, stage)
+        pending = warehouse.table("pending_items").replace(ingest.trace(screened, variant.blocklist), tag).rows
+        winners = variant.winners(_unbeaten(warehouse, screened, pending))
+
+        def merge(jobs: DataFrame) -> DataFrame:
+            return variant.clean(upsert.merge_runs(jobs, winners, stage))
+
+        written = rework(warehouse, tag, merge, may_create=True, **cleanup_metrics())
+    asked = [feed.name for feed in variant.feeds if feed.name not in failures]
+    days = pending.agg(F.array_append(F.collect_set("run_date"), F.lit(day_of(now))).alias("days"))
+    runs = days.select(F.explode("days").alias("run_date")).withColumn("source", F.explode(F.lit(asked)))
+    _settle(warehouse, [logbook.blank_records(runs, now), logbook.failure_records(warehouse, failures, now)])
     written.metrics["failed_feeds"] = sorted(failures)
     written.reports["job_stats"] = report_stats(warehouse, now)
     return written
 
 
-def _screen_each(
-    warehouse: Warehouse, feeds: Sequence[Feed], since: date | None, stage: Stage
-) -> tuple[DataFrame, dict[str, str]]:
-    """The screened items, and the error of each feed whose items could not be read.
+def _settle(warehouse: Warehouse, blank_records: Sequence[DataFrame] = ()) -> None:
+    """If the last sync committed its merge but is not yet in the ledger, write its changes, log and ledger."""
+    pending, ledger = warehouse.table("pending_items"), warehouse.table("synced_items")
+    noted = next(pending.history(), None)
+    merged = noted and not ledger.find(noted.tag) and warehouse.table("jobs").find(noted.tag)
+    if not merged:
+        return
+    if merged.tag.startswith(TRACKING_SYNC):
+        _record_changes(warehouse, merged)
+    items = pending.read()
+    logbook.write_records(warehouse, [ingest.run_records(_whole_runs(warehouse, items))], blank_records)
+    ledger.append(items, partition_by=["run_date"], tag=merged.tag)
 
-    All feeds share one scan. Only if that fails is each tried alone, so that one does not stop
-    the others.
-    """
-    items = warehouse.read_spread("feed_items")
-    if since:
-        items = items.where(F.col("run_date") >= since)
-    try:
-        return screen(warehouse, items, feeds, stage), {}
-    except (PySparkException, Py4JJavaError):
-        log.warning("the feeds could not be read together; trying each alone")
-    parts, failures = [ingest.screen_items(warehouse.empty("feed_items"), feeds, [])], {}
-    for feed in feeds:
-        try:
-            parts.append(screen(warehouse, items, [feed], stage))
-        except (PySparkException, Py4JJavaError) as error:
-            failures[feed.name] = _headline(error)
-            log.error("feed %s is left out of this sync: %s", feed.name, failures[feed.name])
-    return union_all(parts), failures
+
+def _record_changes(warehouse: Warehouse, merged: Version) -> None:
+    jobs = warehouse.table("jobs")
+    changed = upsert.changed_rows(jobs.read_or_empty(before=merged), jobs.written(merged.tag).rows, TRACKED)
+    day, change_type = F.lit(_day_of(merged)).alias("run_date"), upsert.change_type(tell_activity=True)
+    warehouse.table("sync_changes").upsert(changed.select(day, *POSTING_KEY, change_type, *TRACKED), merged.tag)
 
 
-def _headline(error: Exception) -> str:
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return message.strip().partition("\n")[0]
+def _tracked_syncs(warehouse: Warehouse) -> list[Version]:
+    return [version for version in warehouse.table("synced_items").history() if version.tag.startswith(TRACKING_SYNC)]
 
 
-def _failure_records(warehouse: Warehouse, failures: Mapping[str, str], now: datetime) -> DataFrame:
-    rows = ({"source": source, "errors": [error]} for source, error in failures.items())
-    records = literal_rows(warehouse.spark, rows, "source string, errors array<string>")
-    return records.withColumns({"started_at": F.lit(now), "completed_at": F.lit(now)})
+def _day_of(version: Version) -> date:
+    return date.fromisoformat(version.tag.split(".")[1])
 
 
-def _append_to_log(warehouse: Warehouse, records: DataFrame) -> Written:
-    """Append the records of runs not yet logged. A record without a run date goes by its start."""
-    run = F.coalesce(F.col("run_date").cast("string"), F.unix_micros("started_at").cast("string"))
-    logged = warehouse.read_or_empty("sync_log").select("source", run.alias("run")).distinct()
-    new = records.withColumn("run", run).join(logged, ["source", "run"], "left_anti")
-    return warehouse.table("sync_log").append(new.select(records.columns))
+def _unmerged(warehouse: Warehouse, items: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The feeds' items that are not in the ledger. Of days without any, only the ids are read."""
+    items, ledger = items.where(F.col("source").isin([feed.name for feed in feeds])), warehouse.table("synced_items")
+    if not ledger.exists():
+        return items
+    new = checkpoint(items.select(*_ITEM).subtract(ledger.read().select(*_ITEM)))
+    return measured_join(on_days_of(items, new), new, _ITEM)
 
 
-def _merge(warehouse: Warehouse, jobs: DataFrame, incoming: DataFrame) -> DataFrame:
-    winners = upsert.run_winners(incoming, warehouse.keywords.blocklist)
-    return upsert.merge_runs(jobs, upsert.enrich(winners, warehouse.keywords.sectors))
+def _whole_runs(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
+    """The pending items, and those of the same days that earlier syncs have merged."""
+    ledger = warehouse.table("synced_items")
+    return union_all([pending, on_days_of(ledger.read(), pending)]) if ledger.exists() else pending
+
+
+def _unbeaten(warehouse: Warehouse, screened: DataFrame, pending: DataFrame) -> DataFrame:
+    """The first listings among new items, less those that an item merged earlier precedes in their run."""
+    if not warehouse.table("synced_items").exists():
+        return ingest.first_listings(screened)
+    standing = ingest.written_items(_whole_runs(warehouse, pending)).select(*_ITEM)
+    return ingest.first_listings(measured_join(screened, standing.intersect(pending.select(*_ITEM)), _ITEM))
+
+
+def _screen_readable(
+    warehouse: Warehouse, items: DataFrame, feeds: Sequence[Feed], stage: Stage
+) -> tuple[DataFrame, dict[str, str]]:
+    """The new items screened, and the error of each feed whose files could not be read.
+
+    All feeds share one scan. Only if that fails is each one read alone, to go on without the
+    damaged ones. Any other error, such as a failed write, ends the sync.
+    """
+    try:
+        return screen(warehouse, _unmerged(warehouse, items, feeds), feeds, stage), {}
+    except (PySparkException, Py4JJavaError) as error:
+        failures = {feed.name: problem for feed in feeds if (problem := _read_error(items, feed))}
+        if not failures:
+            raise
+        if len(failures) == len(feeds):
+            raise ValueError(f"no feed could be read: {failures}") from error
+    log.error("feeds are left out of this sync: %s", failures)
+    readable = [feed for feed in feeds if feed.name not in failures]
+    return screen(warehouse, _unmerged(warehouse, items, readable), readable, stage), failures
+
+
+def _read_error(items: DataFrame, feed: Feed) -> str | None:
+    try:
+        items.where(F.col("source") == feed.name).write.format("noop").mode("append").save()
+    except Py4JJavaError as error:
+        return error.java_exception.toString().strip().partition("\n")[0]
+    except PySparkException as error:
+        return str(error).strip().partition("\n")[0]
+    return None

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicroles.operators import monitoring, upsert
-from civicroles.plans import publishing, sync
+from civicroles.plans import logbook, publishing, sync
 from civicroles.queries import AS_OF
-from civicroles.sources.schemas import POSTING_KEY
+from civicroles.sources.schemas import POSTING_KEY, TRACKED
 from civicroles.sources.warehouse import Data, Warehouse
 
-_SYNCED = (
-    "title", "organization", "organization_type", "location_state", "employment_type", "salary_max",
-    "closing_date", "sector", "is_entry_level", "experience_level", "is_active", "created_at",
-)
+_SYNCED = (*TRACKED, "created_at")
 
 
 def daily_sync(spark: SparkSession, data: Data) -> DataFrame:
@@ -23,7 +20,13 @@ def sync_one_source(spark: SparkSession, data: Data, source: str = "careerjet")
     """The rows that an on-demand sync of one feed inserts or updates, its cleanup included."""
     warehouse = Warehouse.of(spark, data)
     before = warehouse.read("jobs")
-    return upsert.changed_rows(before, sync.sync(warehouse, AS_OF, source).rows, _SYNCED)
+    changed = upsert.changed_rows(before, sync.sync(warehouse, AS_OF, source).rows, _SYNCED)
+    return changed.select(*POSTING_KEY, *_SYNCED, upsert.change_type())
+
+
+def incremental_sync(spark: SparkSession, data: Data) -> DataFrame:
+    """What each morning's sync adds, reactivates, deactivates or updates, when each merges only its own new items."""
+    return sync.sync_day_by_day(Warehouse.of(spark, data))
 
 
 def legacy_sync(spark: SparkSession, data: Data) -> DataFrame:
@@ -46,15 +49,14 @@ def upsert_jobs(spark: SparkSession, data: Data) -> DataFrame:
 def upsert_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """Per run and source, the incoming rows that the merge drops, inserts, updates or leaves alone."""
     warehouse = Warehouse.of(spark, data)
-    keywords = warehouse.keywords
     return upsert.merge_outcomes(
-        warehouse.read("jobs"), warehouse.read("incoming_jobs"), keywords.blocklist, keywords.sectors
+        warehouse.read("jobs"), warehouse.read("incoming_jobs"), warehouse.blocklist, warehouse.keywords.sectors
     )
 
 
 def sync_run_log(spark: SparkSession, data: Data) -> DataFrame:
-    """The records appended to the sync log: one per feed and landed run."""
-    return sync.log_runs(Warehouse.of(spark, data)).rows
+    """The records put into the sync log: one per feed and landed run, unless it is there already."""
+    return logbook.log_runs(Warehouse.of(spark, data)).rows
 
 
 def sync_health(spark: SparkSession, data: Data) -> DataFrame:

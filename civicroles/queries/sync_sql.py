@@ -81,6 +81,12 @@ _SYNCED = """source, source_id, title, organization, organization_type, location
 
 AFTER_DAILY_SYNC = in_order(AFTER_SYNC_STEPS, _SYNCED, MERGED_WITH_DAILY_FEEDS)
 
+TABLE_AFTER_DAILY_SYNC = in_order(
+    AFTER_SYNC_STEPS,
+    f"id, source, source_id, {', '.join(_MERGED)}, experience_level, created_at, updated_at",
+    MERGED_WITH_DAILY_FEEDS,
+)
+
 CHANGED_BY_ON_DEMAND_SYNC = f"""
     SELECT *, CASE WHEN EXISTS (SELECT 1 FROM jobs j WHERE j.source = c.source AND j.source_id = c.source_id)
         THEN 'updated' ELSE 'inserted' END AS change_type

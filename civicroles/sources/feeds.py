@@ -6,7 +6,7 @@ common is in ``operators.ingest``.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 # The fields that a mapping may give, each with its value where the mapping is silent.
 DRAFT_FIELDS = {
@@ -51,6 +51,8 @@ class Feed:
     fields: Mapping[str, str]
     items_at: str | None = None
     """The path of the item list in a JSON response; None for an RSS feed."""
+    total_at: str = "count"
+    """The path at which a JSON response may say how many items its search has in all."""
     screened: bool = False
     """Whether only items with a sign of public-sector work are admitted."""
     typed_on: Sequence[str] = ("organization", "title", "description")
@@ -67,6 +69,8 @@ class Feed:
     """Whether the stored description ends after ``DESCRIPTION_LENGTH``. Rules see all of it."""
     describes_qualifications: bool = False
     """Whether the description doubles as the qualifications."""
+    namespaced: Mapping[str, str] = field(default_factory=dict)
+    """The namespace of each RSS element that the schema calls ``_<element>``."""
 
     @property
     def is_rss(self) -> bool:
@@ -90,6 +94,7 @@ def _amount(text: str) -> str:
 USAJOBS = Feed(
     name="usajobs",
     items_at="SearchResult.SearchResultItems",
+    total_at="SearchResult.SearchResultCountAll",
     schema="""MatchedObjectDescriptor struct<
         PositionID string, PositionTitle string, OrganizationName string, QualificationSummary string,
         PositionRemuneration array<struct<MinimumRange string, MaximumRange string, Description string>>,
@@ -247,13 +252,15 @@ JOBICY = Feed(
 
 IDEALIST = Feed(
     name="idealist",
-    schema=f"{_RSS_ITEM}, `job:location` array<string>",
+    schema=f"{_RSS_ITEM}, _location array<string>, `job:location` array<string>",
+    namespaced={"location": "http://feeds.example/ns/"},
     fields={
         "feed_key": "nullif(get(idealist.link, 0), '')",
         "source_id": "'idealist_' || md5(get(idealist.link, 0))",
         "title": "get(idealist.title, 0)",
         "description": "get(idealist.description, 0)",
-        "place": "get(idealist.`job:location`, 0)",
+        # An item cut from its document may have lost the declaration of its usual prefix.
+        "place": "coalesce(get(idealist._location, 0), get(idealist.`job:location`, 0))",
         "posted": "get(idealist.pubDate, 0)",
         "application_url": "get(idealist.link, 0)",
         "raw_data": "to_json(named_struct('title', get(idealist.title, 0), 'link', get(idealist.link, 0)))",

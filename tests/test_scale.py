@@ -1,8 +1,6 @@
 """The properties of plans that matter on a cluster: pruning, shuffles and balance under a hot key."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from itertools import accumulate
 
 import pytest
@@ -12,7 +10,7 @@ from civicroles.operators import cleanup, dedup, ingest, ranking, search, skew,
 from civicroles.queries import board, digest, feeds, reports
 from civicroles.sources.feeds import ALL_FEEDS
 from civicroles.sources.warehouse import Warehouse
-from tests.support import NOW, assert_same_rows, keyed, records
+from tests.support import NOW, assert_same_rows, keyed, plan, records
 
 ROWS = 90_000
 
@@ -38,12 +36,6 @@ def skewed(session):
     return session.range(ROWS).selectExpr("id", "case id % 3 when 0 then 0 when 1 then id end as key")
 
 
-def plan(rows) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
 def operators(rows) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan(rows), re.MULTILINE)
 
@@ -97,10 +89,25 @@ def test_all_feeds_share_one_scan_and_one_shuffle(warehouse):
 
 
 def test_any_number_of_runs_is_merged_with_two_shuffles(warehouse):
-    merged = upsert.merge_runs(warehouse.read("jobs"), upsert.run_winners(warehouse.read("incoming_jobs")))
+    merged = upsert.merge_touched(warehouse.read("jobs"), upsert.run_winners(warehouse.read("incoming_jobs")))
     assert operators(merged).count("Exchange") == 2
 
 
+def test_stored_rows_that_no_run_touches_are_never_shuffled(warehouse):
+    jobs = warehouse.read("jobs")
+    incoming = jobs.where("pmod(hash(id), 100) = 0").select("source", "source_id")
+    touched, untouched = upsert.split_touched(jobs, incoming)
+    assert (touched.count(), untouched.count()) == (incoming.count(), jobs.count() - incoming.count())
+    assert not re.search(r"\) Exchange\nInput .*description", plan(untouched))
+
+
+def test_the_cleanup_after_a_sync_reads_the_stored_files_and_shuffles_no_whole_row(warehouse):
+    ladders = warehouse.states, warehouse.cleanup_rules, warehouse.sector_rules
+    cleaned = cleanup.after_sync(warehouse.read("jobs"), NOW, *ladders)
+    assert cleaned.inputFiles() == warehouse.read("jobs").inputFiles()
+    assert "Exchange" not in operators(cleaned)
+
+
 def test_the_rule_ladder_and_its_neighbours_need_no_shuffle(warehouse):
     cleaned = cleanup.after_legacy_sync(warehouse.read("jobs"), NOW, warehouse.states, warehouse.cleanup_rules)
     assert set(operators(cleaned)) <= {"Scan", "ColumnarToRow", "Project"}

@@ -4,14 +4,46 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from civicroles.operators import monitoring, upsert
-from civicroles.plans import sync
+from civicroles.plans import logbook, maintenance, sync
+from civicroles.queries import sync as queries
+from civicroles.queries import sync_sql
+from civicroles.queries.common_sql import NOW as NOW_IN_SQL
+from civicroles.sources.schemas import TRACKED
 from civicroles.sources.tables import Table
 from civicroles.sources.warehouse import Warehouse
-from tests.support import NOW, assert_same_rows, at, day, frame, incoming, item, job, keyed, make_warehouse, records
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    at,
+    day,
+    frame,
+    incoming,
+    item,
+    job,
+    keyed,
+    make_warehouse,
+    records,
+    run_sql,
+    stored,
+)
+
+
+def advert(item_id, source_id, run=14, **fields):
+    return item(item_id, "adzuna", json.dumps({"id": source_id, "title": source_id, **fields}), run)
+
+
+def land(warehouse, *items):
+    warehouse.table("feed_items").append(frame(warehouse.spark, "feed_items", items))
+
+
+def logged(warehouse, source="adzuna", column="jobs_fetched"):
+    return keyed(warehouse.read("sync_log").where(f"source = '{source}'"), "run_date", column)
 
 
 def test_merge_keeps_replaces_and_stamps(spark, tmp_path):
@@ -59,12 +91,12 @@ def test_all_runs_at_once_equal_one_run_after_another(spark):
         incoming(n, choose([14, 15, 16]), str(n % 40), title=choose([None, "a", ""]), salary_max=choose([None, 1.0]))
         for n in range(150)
     ]
-    stepwise = stored = frame(spark, "jobs", [job(str(number), title="a") for number in range(0, 60, 2)])
+    stepwise = before = frame(spark, "jobs", [job(str(number), title="a") for number in range(0, 60, 2)])
     winners = upsert.run_winners(frame(spark, "incoming_jobs", rows))
     for run in (14, 15, 16):
         merged = upsert.merge_runs(stepwise, winners.where(winners.run_date == day(run)))
-        stepwise = frame(spark, "jobs", records(merged))
-    assert_same_rows(records(upsert.merge_runs(stored, winners)), records(stepwise))
+        stepwise = spark.createDataFrame(merged.toArrow())
+    assert_same_rows(records(upsert.merge_runs(before, winners)), records(stepwise))
 
 
 def test_a_table_with_repeated_keys_is_not_committed(spark, tmp_path):
@@ -95,13 +127,11 @@ def test_a_sync_stopped_before_its_log_ends_like_an_unbroken_one(spark, data_roo
         sync.sync(stopped, NOW)
     sync.sync(stopped, NOW)
     sync.sync(stopped, NOW)
-    assert len(list(stopped.table("jobs").history())) == 1
-    for table in ("jobs", "sync_log", "quarantined_items", "reports/job_stats"):
+    for table in ("jobs", "sync_log", "quarantined_items", "synced_items", "reports/job_stats"):
         assert_same_rows(records(stopped.read(table)), records(unbroken.read(table)))
 
-    # Another moment makes the sync merge everything again; an earlier one expires nothing more.
     sync.sync(stopped, at(seconds=-1))
-    assert_same_rows(*(records(each.read("jobs").drop("updated_at")) for each in (stopped, unbroken)))
+    assert_same_rows(*(records(each.read("jobs")) for each in (stopped, unbroken)))
     assert stopped.read("sync_log").count() == unbroken.read("sync_log").count()
 
 
@@ -114,22 +144,25 @@ def test_a_failing_feed_does_not_stop_the_others(spark, tmp_path):
     (landing / "source=jooble" / "part-0.parquet").write_text("this is no Parquet file")
 
     written = sync.sync(warehouse, NOW)
-    log = keyed(warehouse.read("sync_log"), "source")
+    log = keyed(warehouse.read("sync_log").where("not run_date <=> date'2026-03-18'"), "source")
     assert written.metrics["failed_feeds"] == ["jooble"]
     assert list(keyed(written.rows, "source_id")) == ["a"]
     assert (log["adzuna"]["jobs_new"], log["adzuna"]["errors"]) == (1, [])
     assert (log["jooble"]["jobs_new"], len(log["jooble"]["errors"])) == (0, 1)
+    with pytest.raises(ValueError, match="no feed could be read"):
+        sync.sync(warehouse, NOW, "jooble")
 
 
-def test_a_repeated_sync_takes_in_a_recovered_feed_and_new_items(spark, tmp_path, monkeypatch):
+def test_a_failed_write_ends_the_sync_and_the_next_one_catches_up(spark, tmp_path, monkeypatch):
     warehouse = make_warehouse(spark, tmp_path, feed_items=[item(1, "adzuna", '{"id":"a"}')])
 
     def unavailable(*_):
         raise PySparkException("storage is unavailable")
 
-    with monkeypatch.context() as patch:
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="unavailable"):
         patch.setattr(sync, "screen", unavailable)
-        assert sync.sync(warehouse, NOW, "adzuna").rows.isEmpty()
+        sync.sync(warehouse, NOW, "adzuna")
+    assert not list(warehouse.table("jobs").history())
     assert list(keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id")) == ["a"]
     warehouse.table("feed_items").append(frame(spark, "feed_items", [item(2, "adzuna", '{"id":"b"}')]))
     assert sorted(keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id")) == ["a", "b"]
@@ -141,16 +174,16 @@ def test_the_legacy_sync_admits_more_and_derives_less(spark, tmp_path):
     [row] = records(sync.legacy_sync(warehouse, NOW).rows)
     assert row["salary_basis"] == "weekly"
     assert row["fingerprint"] is row["sector"] is row["is_entry_level"] is None
-    assert keyed(warehouse.read("sync_log"), "source", "jobs_new") == {"jooble": 1}
+    assert logged(warehouse, "jooble", "jobs_new") == {day(14): 1, day(18): 0}
 
 
 def test_one_feed_and_recent_runs_only(spark, tmp_path):
     items = [item(run, "careerjet", json.dumps({"url": str(run)}), run) for run in (14, 15)]
     warehouse = make_warehouse(spark, tmp_path, feed_items=[*items, item(1, "adzuna", '{"id":"a"}', 15)])
     assert list(keyed(sync.sync(warehouse, NOW, "careerjet", since=day(15)).rows, "application_url")) == ["15"]
-    assert keyed(warehouse.read("sync_log"), "source", "run_date") == {"careerjet": day(15)}
-    assert sync.log_runs(warehouse).rows.count() == 2
-    assert sync.log_runs(warehouse).rows.count() == 0
+    assert keyed(warehouse.read("sync_log"), "run_date", "source") == {day(15): "careerjet", day(18): "careerjet"}
+    assert logbook.log_runs(warehouse).rows.count() == 2
+    assert logbook.log_runs(warehouse).rows.count() == 0
     with pytest.raises(ValueError, match="unknown feed"):
         sync.sync(warehouse, NOW, "nowhere")
 
@@ -169,3 +202,78 @@ def test_an_outage_is_counted_across_partitions_but_not_across_feeds(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     health = monitoring.sync_health(frame(session, "sync_log", log * 2))
     assert keyed(health, "source", "longest_failure_streak") == {"a": 700, "b": 3, "c": 0}
+
+
+def test_a_landed_file_replaced_by_one_of_equal_size_is_merged(spark, tmp_path):
+    first, second = (make_warehouse(spark, tmp_path / name, feed_items=[advert(ord(name), name)]) for name in "ab")
+    files = [Path(each.data_dir) / "feed_items.parquet" for each in (first, second)]
+    assert files[0].stat().st_size == files[1].stat().st_size
+    sync.sync(first, NOW, "adzuna")
+    files[0].write_bytes(files[1].read_bytes())
+    assert sorted(keyed(sync.sync(first, NOW, "adzuna").rows, "source_id")) == ["a", "b"]
+
+
+def test_a_sync_keeps_what_other_jobs_wrote_and_late_items_never_win_over_newer_values(spark, tmp_path):
+    abroad = advert(2, "abroad", location={"display_name": "London"})
+    upserted = [incoming(1, 17, "p", source="adzuna", title="Newer"), incoming(2, 17, "x", closing_date=at(days=-1))]
+    warehouse = make_warehouse(spark, tmp_path, feed_items=[advert(1, "p"), abroad], incoming_jobs=upserted)
+    sync.sync(warehouse, NOW, "adzuna")
+    sync.upsert_incoming(warehouse)
+    maintenance.deactivate_foreign(warehouse)
+    land(warehouse, advert(3, "p", run=15, title="Late", salary_max=50_000))
+
+    rows = keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id")
+    assert [rows["p"][name] for name in ("title", "salary_max", "updated_at")] == ["Newer", 50_000, at(days=-1, seconds=1)]
+    assert {name: row["is_active"] for name, row in rows.items()} == {"p": True, "abroad": False, "x": False}
+    land(warehouse, {**abroad, "item_id": 4, "run_date": day(18)})
+    assert keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id", "is_active")["abroad"]
+
+
+def test_late_items_count_in_their_run_and_only_an_earlier_one_replaces_a_listing(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, feed_items=[advert(5, "a"), advert(6, "b")])
+    sync.sync(warehouse, NOW, "adzuna")
+    assert logged(warehouse) == {day(14): 2, day(18): 0}
+    land(warehouse, advert(1, "a", title="Earlier"), advert(7, "b", title="Later"), advert(8, "c"), advert(5, "a"))
+    assert keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id", "title") == {"a": "Earlier", "b": "b", "c": "c"}
+    assert logged(warehouse) == {day(14): 3, day(18): 0}
+    assert sorted(keyed(warehouse.read("pending_items"), "item_id")) == [1, 7, 8]
+
+    land(warehouse, advert(9, "d"))
+    assert keyed(logbook.log_runs(warehouse).rows, "run_date", "jobs_fetched") == {day(14): 4}
+    assert logged(warehouse) == {day(14): 4, day(18): 0}
+
+
+def test_a_blocklist_may_be_of_any_length(spark, tmp_path):
+    terms = [(number, "blocklist", None, f"firm {number}") for number in range(50_000)]
+    arriving = [incoming(n, 14, str(n), organization=f" Firm {n}") for n in (49_999, 50_000)]
+    warehouse = make_warehouse(spark, tmp_path, keyword_terms=terms, incoming_jobs=arriving)
+    assert list(keyed(sync.upsert_incoming(warehouse).rows, "source_id")) == ["50000"]
+
+
+def test_each_days_changes_are_those_of_a_sync_of_that_day_alone(spark, data_root, tmp_path, monkeypatch):
+    data_dir, expected = str(data_root / "sf0.001"), []
+    jobs, items = (pq.read_table(f"{data_dir}/{name}.parquet") for name in ("jobs", "feed_items"))
+    for run in sorted({row["run_date"] for row in stored(data_dir, "feed_items")}):
+        before = {(row["source"], row["source_id"]): row for row in jobs.to_pylist()}
+        sql = sync_sql.TABLE_AFTER_DAILY_SYNC.replace(NOW_IN_SQL, f"TIMESTAMPTZ '{run} 12:00:00+00'")
+        jobs = run_sql(data_dir, sql, jobs=jobs, feed_items=items.filter(pc.equal(items["run_date"], run)))
+        for row in jobs.select(["source", "source_id", *TRACKED]).to_pylist():
+            old = before.get((row["source"], row["source_id"]))
+            if not old or any(old[name] != row[name] for name in TRACKED):
+                activity = {(False, True): "reactivated", (True, False): "deactivated"}
+                kind = activity.get((bool(old["is_active"]), bool(row["is_active"])), "updated") if old else "inserted"
+                expected.append({"run_date": run, "change_type": kind, **row})
+
+    def stop_on_the_third_day(warehouse, merged, record=sync._record_changes):
+        if str(day(16)) in merged.tag:
+            raise KeyboardInterrupt
+        record(warehouse, merged)
+
+    warehouse = Warehouse(spark, data_dir, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(sync, "_record_changes", stop_on_the_third_day)
+        queries.incremental_sync(spark, warehouse)
+    for _ in range(2):
+        assert_same_rows(records(queries.incremental_sync(spark, warehouse)), expected)
+    assert len(list(warehouse.table("jobs").history())) == 5
+    assert logbook.log_runs(warehouse).rows.where("source != 'careerjet'").isEmpty()
