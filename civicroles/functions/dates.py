@@ -35,6 +35,12 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
+def utc_week(instant: ColumnOrName) -> Column:
+    """The Monday that starts the UTC week of an instant."""
+    day = utc_date(instant)
+    return F.date_sub(day, F.weekday(day))
+
+
 def utc_hour(instant: ColumnOrName) -> Column:
     """The start of the UTC clock hour that holds the instant."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)

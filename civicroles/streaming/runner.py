@@ -1,8 +1,8 @@
 """Reading a landing folder as a stream, and running a stream against a warehouse.
 
 No stream here has a watermark: a row counts however late it comes. State therefore grows with
-the number of keys and is kept in RocksDB. Sinks replace rows by key, so a batch that is
-replayed after a stop writes the same rows again and changes nothing.
+the number of keys and is kept in RocksDB. Sinks replace rows by key or know a batch by its
+number, so a batch that is replayed after a stop changes nothing.
 """
 
 from collections.abc import Callable, Iterator
@@ -44,14 +44,14 @@ def read_stream(warehouse: Warehouse, table: str, intake: Intake, heavy: bool =
 
 
 def run_stream(
-    warehouse: Warehouse, name: str, updates: DataFrame, on_batch: Callable[[DataFrame], object], intake: Intake
+    warehouse: Warehouse, name: str, updates: DataFrame, on_batch: Callable[[DataFrame, int], object], intake: Intake
 ) -> None:
-    """Hand each batch of new or changed rows to ``on_batch``, resuming where ``name`` last stopped."""
+    """Hand each batch of new or changed rows and its number to ``on_batch``, resuming where ``name`` stopped."""
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .foreachBatch(lambda batch, _: on_batch(batch))
+        .foreachBatch(on_batch)
         .trigger(**trigger)
     )
     with _stream_defaults(warehouse.spark):

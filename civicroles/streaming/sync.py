@@ -1,72 +1,96 @@
 """The merge of the daily sync, applied as feed items land.
 
 A late item can belong to an old run or displace an item that was already merged, so a batch
-cannot simply be laid over the table. Instead the first item of every listing is kept, and the
-postings that a batch touches are merged anew from those and from the table as the last other job
-left it. Only these postings are written. As in the batch sync, a posting that comes again is
-active again, so run the cleanup after the stream.
+cannot simply be laid over the table. The stream therefore keeps the first items of all listings by
+day, and each posting as it was before the stream first touched it. The postings of a batch are
+merged anew from those, with and without the batch, and the difference is carried over to the
+table. What other jobs wrote in between is kept. As in the batch sync, a posting that comes again
+is active again, so run the cleanup beside or after the stream.
 """
 
 from pyspark.sql import DataFrame
 
-from civicroles.operators.ingest import RUN, first_listings
+from civicroles.operators import ingest, upsert
+from civicroles.operators.frames import on_days_of, union_all
+from civicroles.operators.ingest import LISTING
+from civicroles.operators.ranking import first_per_group
 from civicroles.operators.skew import measured_join
 from civicroles.plans.landing import screen
-from civicroles.plans.sync import merge_listings
 from civicroles.sources.feeds import DAILY_FEEDS
 from civicroles.sources.schemas import POSTING_KEY
 from civicroles.sources.scratch import Stage, staging
-from civicroles.sources.tables import COMPACTION
+from civicroles.sources.tables import StaleWriteError
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming.runner import Intake, read_stream, run_stream
 
 STREAM_TAG = "stream_sync"
-LISTING = (*RUN, "feed_key")
+ATTEMPTS = 3
 
 
 def stream_sync(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
     """Keep ``jobs`` merged with the daily feeds' items, and return it. Cleanup is a job of its own."""
+
+    def merge_between_other_jobs(batch: DataFrame, _: int) -> None:
+        for attempts_left in reversed(range(ATTEMPTS)):
+            try:
+                return merge_batch(warehouse, batch)
+            except StaleWriteError:
+                if not attempts_left:
+                    raise
+
     items = read_stream(warehouse, "feed_items", intake, heavy=True)
-    run_stream(warehouse, STREAM_TAG, items, lambda batch: merge_batch(warehouse, batch), intake)
+    run_stream(warehouse, STREAM_TAG, items, merge_between_other_jobs, intake)
     return warehouse.read_or_empty("jobs")
 
 
 def merge_batch(warehouse: Warehouse, items: DataFrame) -> None:
-    """Merge one batch of landed items. Merging it again changes no row."""
-    jobs, listings = warehouse.table("jobs"), warehouse.table("streamed_listings")
-    stored = _as_other_jobs_left_it(warehouse)
-    is_first = not listings.exists()
+    """Merge one batch of landed items. Merging it again, after a stop at any point, changes no row."""
+    jobs, listings = warehouse.table("jobs").with_all_columns(), warehouse.table("streamed_listings")
+    origins = warehouse.table("streamed_origins")
     with staging(warehouse.spark) as stage:
-        fresh = listings.append(first_listings(screen(warehouse, items, DAILY_FEEDS, stage))).rows
-        touched, standing = (_postings_of(fresh), fresh) if is_first else _revisit(listings.read(), fresh, stage)
-        merged = merge_listings(warehouse, stored.join(touched, list(POSTING_KEY), "left_semi"), standing, DAILY_FEEDS)
-        if is_first:
-            jobs.upsert(merged, STREAM_TAG)
-        else:
-            # A posting that only a displaced item had brought in must leave again.
-            merged = stage(merged)
-            jobs.upsert(merged, STREAM_TAG, deleted=touched.join(merged, list(POSTING_KEY), "left_anti"))
-    if listings.is_fragmented():
-        listings.replace(first_listings(listings.read()), COMPACTION)
+        firsts = ingest.first_listings(screen(warehouse, items, DAILY_FEEDS, stage))
+        postings = ingest.to_postings(firsts, DAILY_FEEDS, warehouse.keywords.org_types(), warehouse.states)
+        fresh = stage(upsert.enrich(postings, warehouse.keywords.sectors).drop("categories"))
 
+        def merged(stored: DataFrame, standing: DataFrame) -> DataFrame:
+            return upsert.merge_touched(stored, upsert.run_winners(standing, warehouse.blocklist, "item_id"))
 
-def _as_other_jobs_left_it(warehouse: Warehouse) -> DataFrame:
-    """The jobs table before the stream's latest unbroken series of writes."""
-    jobs, start = warehouse.table("jobs"), None
-    for version in jobs.history():
-        if version.tag not in (STREAM_TAG, COMPACTION):
-            break
-        start = version
-    return jobs.read(before=start) if jobs.exists(before=start) else warehouse.empty("jobs")
+        if not origins.exists():
+            touched = _postings_of(fresh)
+            noted = origins.append(touched.join(_rows_of(jobs.read_or_empty(), touched), list(POSTING_KEY), "left"))
+            jobs.upsert(merged(noted.rows.where("id is not null"), fresh), STREAM_TAG)
+        else:
+            touched, earlier = earlier_listings(listings.read_or_empty(), fresh, stage)
+            current, known = (stage(_rows_of(table.read_or_empty(), touched)) for table in (jobs, origins))
+            unknown = touched.join(known, list(POSTING_KEY), "left_anti").join(current, list(POSTING_KEY), "left")
+            origin = union_all([known, origins.append(unknown).rows]).select(known.columns).where("id is not null")
+            before, after = (
+                merged(origin, measured_join(first_per_group(seen, LISTING, ["item_id"]), touched, POSTING_KEY, "item_id"))
+                for seen in (earlier, union_all([earlier, fresh]))
+            )
+            revised = stage(upsert.revise(current, before, after))
+            jobs.upsert(revised.where("not withdrawn").drop("withdrawn"), STREAM_TAG, revised.where("withdrawn"))
+        listings.append(fresh, partition_by=["run_date"])
+    listings.compact(partition_by=["run_date"])
+    origins.compact()
 
 
-def _revisit(seen: DataFrame, fresh: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The postings that fresh items or their rivals belong to, and the items that now stand for those."""
-    touched = stage(_postings_of(seen.join(fresh.select(*LISTING), list(LISTING), "left_semi")))
-    claimed = measured_join(seen.select(*LISTING, "source_id", "item_id"), touched, POSTING_KEY, "item_id")
-    firsts = stage(first_listings(seen.join(claimed.select(*LISTING), list(LISTING), "left_semi")))
-    return touched, measured_join(firsts, touched, POSTING_KEY, "item_id")
+def earlier_listings(seen: DataFrame, fresh: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The postings that fresh items or their rivals belong to, and the seen items that bear on those.
+
+    The keys of all seen items are read once; their other columns only for the days concerned.
+    """
+    rivals = on_days_of(seen, fresh).join(fresh.select(*LISTING), list(LISTING), "left_semi")
+    touched = stage(_postings_of(union_all([fresh, rivals])))
+    claims = measured_join(seen.select(*LISTING, "source_id", "item_id"), touched, POSTING_KEY, "item_id")
+    claimed = stage(claims.select(*LISTING).distinct())
+    return touched, stage(on_days_of(seen, claimed).join(claimed, list(LISTING), "left_semi"))
 
 
 def _postings_of(items: DataFrame) -> DataFrame:
     return items.select(*POSTING_KEY).distinct()
+
+
+def _rows_of(table: DataFrame, postings: DataFrame) -> DataFrame:
+    likely, _ = upsert.split_touched(table, postings)
+    return likely.join(postings, list(POSTING_KEY), "left_semi")

@@ -9,13 +9,15 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.functions.dates import utc_hour
+from civicroles.functions.dates import utc_date, utc_hour
 from civicroles.functions.keys import opening_key, source_rank
 from civicroles.functions.status import GOVERNMENT_LEVELS, has_source_id, in_digest_area, is_open
-from civicroles.operators.frames import union_all
+from civicroles.operators.frames import on_days_of, union_all
 from civicroles.operators.ingest import is_readable
 from civicroles.operators.preferences import LIST_LENGTH
 from civicroles.operators.ranking import top_per_group
+from civicroles.operators.skew import measured_join
+from civicroles.session import checkpoint
 from civicroles.sources.schemas import POSTING_KEY
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming.runner import Intake, read_stream, run_stream
@@ -41,27 +43,32 @@ def kept_postings(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
 def feed_volume(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
     """Per feed and UTC hour: deliveries, distinct items, and how many of those are unreadable.
 
-    The stream counts deliveries per item. Each batch then recounts from its earliest hour on.
+    The stream holds no state. Deliveries are kept by day, and a batch recounts only its own hours.
     """
+
+    def count_batch(items: DataFrame, number: int) -> None:
+        per_item = checkpoint(items.groupBy("source", utc_hour("fetched_at").alias("hour_start"), "item_id").agg(
+            F.count("*").alias("deliveries"), F.bool_and(is_readable()).alias("readable")
+        ).withColumn("day", utc_date("hour_start")))
+        deliveries, tag = warehouse.table("item_deliveries"), f"batch_{number}"
+        if not deliveries.find(tag):
+            deliveries.append(per_item, partition_by=["day"], tag=tag)
+        warehouse.table("feed_volume").upsert(recount_hours(deliveries.read(), per_item))
+        deliveries.compact(partition_by=["day"])
+
+    run_stream(warehouse, "feed_volume", read_stream(warehouse, "feed_items", intake, heavy=True), count_batch, intake)
+    return warehouse.read_or_empty("feed_volume")
+
+
+def recount_hours(deliveries: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The volume of the feeds and hours that occur in ``fresh``. Other days of ``deliveries`` are not read."""
     hour = ["source", "hour_start"]
-    items = read_stream(warehouse, "feed_items", intake, heavy=True)
-    per_item = items.groupBy("source", utc_hour("fetched_at").alias("hour_start"), "item_id").agg(
-        F.count("*").alias("deliveries"), F.bool_and(is_readable()).alias("readable")
+    touched = measured_join(on_days_of(deliveries, fresh, "day"), fresh.select(hour).distinct(), hour, "item_id")
+    return touched.groupBy(*hour, "item_id", "readable").agg(F.sum("deliveries").alias("deliveries")).groupBy(hour).agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("item_count"),
+        F.count_if(~F.col("readable")).alias("unreadable"),
     )
-    deliveries, volume = warehouse.table("item_deliveries"), warehouse.table("feed_volume")
-
-    def recount(changed: DataFrame) -> None:
-        touched = deliveries.upsert(changed).rows
-        earliest = touched.agg(F.min(F.unix_seconds("hour_start"))).first()[0]
-        recent = deliveries.read().where(F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest).cast("bigint")))
-        volume.upsert(recent.groupBy(hour).agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.count("*").alias("item_count"),
-            F.count_if(~F.col("readable")).alias("unreadable"),
-        ))
-
-    run_stream(warehouse, "feed_volume", per_item, recount, intake)
-    return warehouse.read_or_empty("feed_volume")
 
 
 def level_top_picks(warehouse: Warehouse, now: datetime | None = None, intake: Intake = Intake()) -> DataFrame:
@@ -75,7 +82,7 @@ def level_top_picks(warehouse: Warehouse, now: datetime | None = None, intake: I
     changes = _incoming(warehouse, intake).groupBy(*POSTING_KEY).agg(latest.alias("row"))
     postings, picks = warehouse.table("current_postings"), warehouse.table("level_top_picks")
 
-    def rank(batch: DataFrame) -> None:
+    def rank(batch: DataFrame, _: int) -> None:
         still_open = is_open(now or datetime.now(timezone.utc))
         eligible = F.col("organization_type").isin(*GOVERNMENT_LEVELS) & still_open & in_digest_area()
         changed = postings.upsert(batch).rows
@@ -102,5 +109,5 @@ def _incoming(warehouse: Warehouse, intake: Intake) -> DataFrame:
 
 
 def _keep(warehouse: Warehouse, name: str, updates: DataFrame, intake: Intake) -> DataFrame:
-    run_stream(warehouse, name, updates, warehouse.table(name).upsert, intake)
+    run_stream(warehouse, name, updates, lambda batch, _: warehouse.table(name).upsert(batch), intake)
     return warehouse.read_or_empty(name)

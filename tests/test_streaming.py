@@ -2,19 +2,23 @@
 
 import json
 import random
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from civicroles.operators import deactivation
 from civicroles.plans import maintenance
 from civicroles.queries import streams_sql
 from civicroles.sources import tables
-from civicroles.sources.tables import Table
+from civicroles.sources.tables import StaleWriteError, Table
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming import sync, views
 from civicroles.streaming.runner import Intake
-from tests.support import NOW, assert_same_rows, at, frame, incoming, item, job, keyed, make_warehouse, records, run_sql
+from tests.support import NOW, assert_same_rows, at, frame, incoming, item, job, keyed, make_warehouse, plan, records, run_sql
 
 STREAMS = {
     "sync": (sync.stream_sync, "feed_items", streams_sql.MERGED_JOBS),
@@ -119,3 +123,62 @@ def test_top_picks_take_newcomers_and_move_up_when_one_leaves(spark, tmp_path):
     assert picks_after(fetch(12)) == list(range(3, 13))
     assert picks_after(fetch(12, run=15, is_remote=False)) == list(range(2, 12))
     assert picks_after(fetch(13), now=at(days=9)) == [10, 11, 13]
+
+
+def test_a_displaced_posting_leaves_although_another_job_wrote_in_between(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, jobs=[job("closed", title="As stored", closing_date=at(days=-1))])
+    sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(5, "a", "loser", "A"), listing(6, "b", "closed", "B")]))
+    maintenance.expire(warehouse, NOW)
+    sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(1, "a", "winner", "C"), listing(2, "b", "winner", "D")]))
+    rows = {name: (row["title"], row["is_active"]) for name, row in keyed(warehouse.read("jobs"), "source_id").items()}
+    assert rows == {"winner": ("Civic C", True), "closed": ("As stored", False)}
+
+
+def test_a_job_cannot_overwrite_a_batch_that_came_after_it_read(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, jobs=[job("stored")])
+
+    def overtaken(jobs):
+        sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(1, "a", "streamed", "A")]))
+        return deactivation.expire(jobs, NOW)
+
+    with pytest.raises(StaleWriteError):
+        maintenance.rework(warehouse, "expire", overtaken)
+    assert sorted(keyed(maintenance.expire(warehouse, NOW).rows, "source_id")) == ["stored", "streamed"]
+
+
+def test_an_undeclared_column_survives_streams_rewrites_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 1)
+    warehouse = make_warehouse(spark, tmp_path, jobs=[job(name, title=name) for name in "pqr"])
+    warehouse.table("jobs").replace(warehouse.read("jobs").withColumn("curator_note", F.upper("id")))
+    sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(1, "a", "p", "A")]))
+    maintenance.after_sync(warehouse, NOW)
+    sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(2, "b", "q", "B"), listing(3, "c", "new", "C")]))
+    notes = keyed(maintenance.expire(warehouse, NOW).rows, "source_id", "curator_note")
+    assert notes == {"p": "P", "q": "Q", "r": "R", "new": None}
+
+
+def test_a_late_batch_reads_the_whole_listings_of_only_the_days_that_it_bears_on(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path)
+    history = [listing(run, f"link {run}", "often" if run in (3, 9) else str(run), "A", run) for run in range(1, 15)]
+    sync.merge_batch(warehouse, frame(spark, "feed_items", history))
+    seen = warehouse.read("streamed_listings")
+    _, earlier = sync.earlier_listings(seen, seen.where("item_id = 3"), lambda rows: rows)
+    [wide_scan] = [step for step in plan(earlier).split("\n\n") if re.search("ReadSchema: .*description", step)]
+    assert set(re.findall(r"2026-03-(\d+)", re.search("PartitionFilters: .*", wide_scan)[0])) == {"03", "09"}
+    assert sorted(keyed(earlier, "item_id")) == [3, 9]
+
+
+def test_a_late_item_recounts_only_its_own_hour(spark, tmp_path):
+    warehouse, intake = make_warehouse(spark, tmp_path), Intake(tmp_path / "landing")
+
+    def volume_after(*items):
+        frame(spark, "feed_items", items).write.mode("append").parquet(str(intake.folder))
+        return keyed(views.feed_volume(warehouse, intake), "hour_start", "deliveries")
+
+    volume_after(*(item(run, "adzuna", "{}", run) for run in range(1, 15)))
+    for file in Path(warehouse.root, "item_deliveries").rglob("*.parquet"):
+        if "2026-03-03" not in str(file):
+            # The damage is made up for the test: reading any other day would fail.
+            file.write_text("no Parquet")
+    volume = volume_after(item(20, "adzuna", "{}", 3))
+    assert volume == {at(days=run - 18): 1 + (run == 3) for run in range(1, 15)}
