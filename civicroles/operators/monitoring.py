@@ -1,16 +1,20 @@
-"""How well the feeds deliver: gaps in the planned searches, and failures in the sync log."""
+"""How well the feeds deliver: gaps in the planned searches, outages, and failures in the sync log."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import first_match
 from civicroles.operators.ranking import running_total
+from civicroles.session import checkpoint
 
 # The feeds that are searched by keyword and state, and the pages planned for each search.
 GRID_SOURCES = ("jooble", "adzuna", "careerjet")
 GRID_PAGES = (1, 2)
 
+SEARCH = ("run_date", "source", "query_no")
+
 
 def harvest_coverage(
     searches: DataFrame, items: DataFrame, sources: Sequence[str] = GRID_SOURCES, pages: Sequence[int] = GRID_PAGES
@@ -41,6 +45,81 @@ def harvest_coverage(
     )
 
 
+def feed_outages(responses: DataFrame, searches: DataFrame) -> DataFrame:
+    """Per run and planned feed: its unanswered searches, its failed and empty responses, and its ``status``.
+
+    That is 'silent' without a response, 'down' if all failed, 'empty' without items, 'partial' if some
+    search got no good response, and else 'ok'. ``responses`` come from ``pages.summarize_responses``.
+    """
+    run, items = ["run_date", "source"], F.col("item_count")
+    counts = {
+        "responses": F.count("*"),
+        "failed_responses": F.count_if(items.isNull()),
+        "empty_responses": F.count_if(items == 0),
+        "item_count": F.sum(items),
+    }
+    per_search = checkpoint(responses.groupBy(*SEARCH).agg(*(count.alias(name) for name, count in counts.items())))
+    planned = searches.select("source", "query_no", F.lit(True).alias("planned"))
+    per_run = per_search.join(planned, ["source", "query_no"], "left").groupBy(run).agg(
+        F.count_if(F.col("planned") & items.isNotNull()).alias("answered"), *(F.sum(name).alias(name) for name in counts)
+    )
+    grid = (
+        searches.groupBy("source").agg(F.count("*").alias("planned_searches"))
+        .withColumn("run_dates", per_search.agg(F.collect_set("run_date")).scalar())
+        .withColumn("run_date", F.explode("run_dates"))
+    )
+    unanswered = F.col("planned_searches") - F.col("answered")
+    status = first_match(
+        [
+            (F.col("responses") == 0, "silent"),
+            (F.col("responses") == F.col("failed_responses"), "down"),
+            (items == 0, "empty"),
+            (unanswered > 0, "partial"),
+        ],
+        "ok",
+    )
+    return grid.join(per_run, run, "left").fillna(0).select(
+        *run, "planned_searches", unanswered.alias("unanswered_searches"), *counts, status.alias("status")
+    )
+
+
+def search_completeness(responses: DataFrame) -> DataFrame:
+    """Per search of a run: what its last good copy of each page holds, and the ``next_page`` to fetch.
+
+    Its ``status`` is 'failed' without a good page, 'finished' once the provider's total or an empty
+    page is reached, 'unknown' without a total, and else 'cut_off'.
+    """
+    copy = F.when(F.col("item_count").isNotNull(), F.struct("fetched_at", "response_id", "item_count", "reported_total"))
+    page, is_kept = F.col("page"), F.col("kept").isNotNull()
+    # The pages of one search are fetched one after another, so a task can hold their numbers.
+    kept_so_far = F.count_if(is_kept & (page > 0)).over(Window.partitionBy(*SEARCH).orderBy("page"))
+    searches = (
+        responses.groupBy(*SEARCH, "page").agg(F.max(copy).alias("kept"))
+        .withColumn("gapless", is_kept & (kept_so_far == page) & (page > 0))
+        .groupBy(*SEARCH)
+        .agg(
+            F.count("kept").alias("good_pages"),
+            F.coalesce(F.sum("kept.item_count"), F.lit(0)).alias("item_count"),
+            F.max_by("kept.reported_total", F.when(F.col("kept.reported_total").isNotNull(), page)).alias("reported_total"),
+            (F.count_if("gapless") + 1).cast("int").alias("next_page"),
+            F.min(F.when(F.col("kept.item_count") == 0, page)).alias("first_empty"),
+        )
+    )
+    total, items = F.col("reported_total"), F.col("item_count")
+    status = first_match(
+        [
+            (F.col("good_pages") == 0, "failed"),
+            ((total <= items) | (F.col("first_empty") < F.col("next_page")), "finished"),
+            (total.isNull(), "unknown"),
+        ],
+        "cut_off",
+    )
+    missing = F.when(total <= items, 0).otherwise(total - items)
+    return searches.select(
+        *SEARCH, "good_pages", "item_count", "reported_total", missing.alias("missing_items"), "next_page", status.alias("status")
+    )
+
+
 def sync_health(sync_log: DataFrame) -> DataFrame:
     """Per feed: failed and empty runs, mean duration, longest outage and last success.
 

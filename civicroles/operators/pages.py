@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import first_match
-from civicroles.functions.payloads import is_json_object, read_json, read_xml
+from civicroles.functions.payloads import is_json_value, is_xml_document, read_json, read_xml
 from civicroles.functions.text import is_blank, or_empty
+from civicroles.operators.frames import computed_once
 from civicroles.operators.ingest import read_items
 from civicroles.sources.feeds import Feed
 
@@ -25,11 +26,6 @@ def open_responses(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     Only responses with a reason keep their ``body``.
     """
     source, answered = F.col("source"), F.col("http_status").eqNullSafe(200)
-    envelopes = {feed.items_at: [f.name for f in feeds if f.items_at == feed.items_at] for feed in feeds}
-    items = first_match(
-        (answered & source.isin(names), _json_items(path) if path else _rss_items())
-        for path, names in envelopes.items()
-    )
     reason = first_match([
         (F.col("http_status").isNull(), "no answer"),
         (~answered, F.format_string("status %s", "http_status")),
@@ -37,10 +33,21 @@ def open_responses(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         (is_blank("body"), "blank body"),
         (F.col("items").isNull(), "malformed body"),
     ])
-    opened = pages.dropDuplicates(["response_id"]).withColumn("items", items).withColumn("reason", reason)
+    opened = pages.dropDuplicates(["response_id"]).withColumn("items", _items(feeds)).withColumn("reason", reason)
     return opened.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
+def summarize_responses(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Each response once, with its ``item_count`` (null if it failed) and the ``reported_total`` of its search."""
+    paths = {feed.total_at for feed in feeds if not feed.is_rss}
+    total = first_match(
+        (F.col("source").isin([f.name for f in feeds if f.total_at == path and not f.is_rss]), _json_value(path, "bigint"))
+        for path in sorted(paths)
+    )
+    counted = pages.select(*RESPONSE, F.array_size(_items(feeds)).alias("item_count"), total.alias("reported_total"))
+    return computed_once(counted).distinct()
+
+
 def failed_responses(opened: DataFrame) -> DataFrame:
     """The responses to set aside."""
     return opened.where(F.col("reason").isNotNull()).drop("items")
@@ -53,26 +60,40 @@ def response_items(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return titled.select(*RESPONSE, (F.col("pos") + 1).alias("pos"), or_empty("title").alias("title"), "payload")
 
 
-def _json_items(path: str) -> Column:
-    """The JSON texts in the list at ``path``; null if the body is malformed."""
-    body, steps = F.col("body"), path.split(".")
-    schema = "array<string>"
+def _items(feeds: Sequence[Feed]) -> Column:
+    """The texts of a response's items; null unless it is a well-formed answer of one of these feeds."""
+    envelopes = {feed.items_at: [f.name for f in feeds if f.items_at == feed.items_at] for feed in feeds}
+    return first_match(
+        (F.col("http_status").eqNullSafe(200) & F.col("source").isin(names), _json_items(path) if path else _rss_items())
+        for path, names in envelopes.items()
+    )
+
+
+def _json_value(path: str, data_type: str) -> Column:
+    """What the body has at a dotted path; null if that is of another type."""
+    steps = path.split(".")
     for step in reversed(steps):
-        schema = f"struct<{step}: {schema}>"
-    items = read_json(body, schema)
+        data_type = f"struct<{step}: {data_type}>"
+    value = read_json(F.col("body"), data_type)
     for step in steps:
-        items = items[step]
-    return F.when(is_json_object(body), F.coalesce(items, F.array()))
+        value = value[step]
+    return value
+
+
+def _json_items(path: str) -> Column:
+    """The JSON texts in the list at ``path``; null if the body is malformed."""
+    body, items = F.col("body"), _json_value(path, "array<string>")
+    return F.when(is_json_value(body), F.coalesce(items, F.array()))
 
 
 def _rss_items() -> Column:
-    """The XML texts at rss/channel/item; null if the body is no well-formed RSS document."""
+    """The XML texts at rss/channel/item; null if the body is no well-formed XML document."""
     body = F.col("body")
     elements = F.array(F.concat(F.lit("<_>"), body))
     for name in ("rss", "channel", "item"):
         elements = F.flatten(F.transform(elements, lambda parent: _children(parent, name)))
     envelope = read_xml(body, "rss", "channel array<struct<item array<struct<title array<string>>>>>")
-    return F.when(envelope.isNotNull(), elements)
+    return F.when(envelope.isNotNull(), elements).when(is_xml_document(body), F.array())
 
 
 def _children(parent: Column, name: str) -> Column:

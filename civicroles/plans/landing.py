@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.operators import ingest, pages
+from civicroles.functions.expressions import any_of
+from civicroles.operators import ingest, monitoring, pages
 from civicroles.operators.ranking import number_rows
 from civicroles.sources import providers
 from civicroles.sources.feeds import ALL_FEEDS, Feed, feed_named
@@ -24,18 +25,27 @@ def harvest(
     run_date: date,
     transport: Callable = providers.send,
 ) -> Written:
-    """Fetch the planned searches into ``feed_pages``. Run again, it fetches only those that failed."""
-    done = (
-        warehouse.read_or_empty("feed_pages")
-        .where(F.col("run_date") == run_date)
-        .groupBy("query_no")
-        .agg(F.max_by("http_status", "fetched_at").alias("last_status"))
-        .where("last_status = 200")
+    """Fetch the planned searches into ``feed_pages``. Run again, it resumes those that are not finished.
+
+    The metrics count the responses, those that ``failed``, and the searches that a limit has ``cut_off``.
+    """
+
+    def progress() -> DataFrame:
+        responses = warehouse.read_or_empty("feed_pages").where(F.col("run_date") == run_date)
+        return monitoring.search_completeness(pages.summarize_responses(responses, ALL_FEEDS))
+
+    unfinished = ~F.col("status").eqNullSafe("finished")
+    searches = warehouse.read("harvest_queries").join(progress(), ["source", "query_no"], "left").where(unfinished)
+    responses = providers.fetch_searches(searches.fillna({"next_page": 1}), endpoints, run_date, transport)
+    written = warehouse.table("feed_pages").append(responses, {"responses": F.count("*")}, BY_FEED_AND_RUN)
+    at_limit = any_of(
+        (F.col("source") == name) & (F.col("next_page") > endpoint.pages)
+        for name, endpoint in endpoints.items()
+        if endpoint.is_paged and endpoint.pages is not None
     )
-    searches = warehouse.read("harvest_queries").join(done, "query_no", "left_anti")
-    responses = providers.fetch_searches(searches, endpoints, run_date, transport)
-    metrics = {"responses": F.count("*"), "failed": F.count_if(~F.col("http_status").eqNullSafe(200))}
-    return warehouse.table("feed_pages").append(responses, metrics, partition_by=BY_FEED_AND_RUN)
+    written.metrics["failed"] = pages.summarize_responses(written.rows, ALL_FEEDS).where("item_count is null").count()
+    written.metrics["cut_off"] = progress().where(unfinished & at_limit).count()
+    return written
 
 
 def unpack_pages(warehouse: Warehouse) -> Written:

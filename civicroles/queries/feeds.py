@@ -8,8 +8,9 @@ from civicroles.functions.levels import inferred_entry_level
 from civicroles.functions.pay import pay_amounts, pay_range
 from civicroles.functions.places import place_city, place_state
 from civicroles.functions.text import or_empty
-from civicroles.operators import ingest, labels, monitoring, upsert
-from civicroles.plans import landing
+from civicroles.operators import ingest, labels, monitoring, pages, upsert
+from civicroles.plans import landing, logbook
+from civicroles.queries import AS_OF
 from civicroles.sources import feeds
 from civicroles.sources.warehouse import Data, Warehouse
 
@@ -33,6 +34,17 @@ def land_feed_pages(spark: SparkSession, data: Data) -> DataFrame:
     return items.select("item_id", "response_id", "source", "run_date", "query_no", "page", "pos", "fetched_at")
 
 
+def feed_outage_log(spark: SparkSession, data: Data) -> DataFrame:
+    """Failed and empty fetches per feed and run; a run that brought nothing is also put into the sync log."""
+    return logbook.log_outages(Warehouse.of(spark, data), AS_OF)
+
+
+def search_completeness(spark: SparkSession, data: Data) -> DataFrame:
+    """Which provider searches reached their end and which were cut off, with the page at which to resume."""
+    responses = Warehouse.of(spark, data).read_spread("feed_pages")
+    return monitoring.search_completeness(pages.summarize_responses(responses, feeds.ALL_FEEDS))
+
+
 def ingest_usajobs(spark: SparkSession, data: Data) -> DataFrame:
     """Postings from the nested federal feed, with grade, hiring paths and closing date."""
     own = ("qualifications", "pay_grade", "schedule", "hiring_path")
@@ -83,7 +95,7 @@ def feed_item_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """The point at which the sync drops or writes each landed item."""
     warehouse = Warehouse.of(spark, data)
     screened = ingest.screen_items(warehouse.read_spread("feed_items"), feeds.ALL_FEEDS, warehouse.keywords.public)
-    return ingest.item_outcomes(screened, warehouse.keywords.blocklist)
+    return ingest.item_outcomes(screened, warehouse.blocklist)
 
 
 def parse_locations(spark: SparkSession, data: Data) -> DataFrame:

@@ -7,31 +7,27 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from http.client import HTTPException
+from itertools import count
 from string import Template
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import constant
-from civicroles.sources.feeds import feed_named
+from civicroles.sources.feeds import Feed, feed_named
 
 TIMEOUT_SECONDS = 30
 ATTEMPTS = 3
 
-# How each provider is paced by default: the most pages per search, and the seconds between requests.
-PACE = {
-    "usajobs": (20, 1.0),
-    "jooble": (2, 0.5),
-    "adzuna": (2, 0.3),
-    "google_jobs": (1, 1.0),
-    "findwork": (3, 0.5),
-    "jobicy": (1, 0.5),
-    "idealist": (1, 0.5),
-    "careerjet": (2, 0.5),
+# The seconds between two requests to each provider, unless its endpoint says otherwise.
+PAUSES = {
+    "usajobs": 1.0, "jooble": 0.5, "adzuna": 0.3, "google_jobs": 1.0,
+    "findwork": 0.5, "jobicy": 0.5, "idealist": 0.5, "careerjet": 0.5,
 }
 
 _FETCHED = "source string, query_no bigint, page int, fetched_at timestamp, http_status int, body string"
@@ -40,6 +36,12 @@ Answer = tuple[int | None, str | None]
 """The HTTP status and body of a response; both None if there was no answer."""
 
 
+@dataclass(frozen=True)
+class _Content:
+    items: list
+    total: int | None
+
+
 @dataclass(frozen=True)
 class Endpoint:
     """How to ask one provider.
@@ -49,14 +51,20 @@ class Endpoint:
     """
 
     url: str
-    pages: int
     pause: float
+    pages: int | None = None
+    """The last page to fetch; by default a search is followed to its end."""
     headers: Mapping[str, str] = field(default_factory=dict)
     body: str | None = None
     """JSON to POST; without it the request is a GET."""
     lanes: int = 1
     """Tasks that fetch at once. Each pauses that much longer, so together they keep the rate."""
 
+    @property
+    def is_paged(self) -> bool:
+        """Whether requests name a page. If not, the first answer is the whole search."""
+        return any("page" in Template(part or "").get_identifiers() for part in (self.url, self.body, *self.headers.values()))
+
     def request(self, keyword: str | None, location: str | None, page: int) -> Request:
         """The request for one page of a search, each value escaped for where it stands."""
         values = {**os.environ, "keyword": keyword or "", "location": location or "", "page": str(page)}
@@ -73,12 +81,9 @@ class Endpoint:
 
 
 def read_endpoints(settings: str) -> dict[str, Endpoint]:
-    """Endpoints from a JSON object by feed name; ``pages`` and ``pause`` default to the feed's ``PACE``."""
-    endpoints = {}
-    for name, given in json.loads(settings).items():
-        pages, pause = PACE[feed_named(name).name]
-        endpoints[name] = Endpoint(**{"pages": pages, "pause": pause, **given})
-    return endpoints
+    """Endpoints from a JSON object by feed name; ``pause`` defaults to the feed's entry in ``PAUSES``."""
+    given = json.loads(settings)
+    return {name: Endpoint(**{"pause": PAUSES[feed_named(name).name], **given[name]}) for name in given}
 
 
 def send(request: Request) -> Answer:
@@ -100,17 +105,24 @@ def fetch_searches(
 ) -> DataFrame:
     """The responses to the searches of the feeds that have an endpoint, as rows of ``feed_pages``.
 
-    A search ends at its first failed or empty page. Failures are rows too, so that one provider
-    never stops another. Every action on the result fetches again: write it once.
+    Each search starts at its ``next_page``. It ends at the total that the provider reports, at a page
+    that fails, is empty or repeats the one before, or at the endpoint's limit. Failures are rows too,
+    so that one provider never stops another. Every action on the result fetches again: write it once.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for search in (search for batch in batches for search in batch.itertuples()):
-            endpoint = endpoints[search.source]
-            for page in range(1, endpoint.pages + 1):
-                status, body = _ask(endpoint, search.keyword, search.location, page, transport)
+            endpoint, previous, fetched = endpoints[search.source], None, 0
+            last_page = endpoint.pages if endpoint.is_paged else 1
+            for page in count(search.next_page) if last_page is None else range(search.next_page, last_page + 1):
+                status, body, content = _ask(endpoint, search, page, transport)
+                if content and content.items == previous:
+                    break
                 yield pd.DataFrame([(search.source, search.query_no, page, datetime.now(timezone.utc), status, body)])
-                if status != 200 or not _has_items(search.source, body):
+                if not (content and content.items):
+                    break
+                previous, fetched = content.items, fetched + len(content.items)
+                if content.total is not None and fetched >= content.total:
                     break
 
     lanes = {name: endpoint.lanes for name, endpoint in endpoints.items()}
@@ -126,29 +138,36 @@ def fetch_searches(
 
 
 def _ask(
-    endpoint: Endpoint, keyword: str | None, location: str | None, page: int, transport: Callable[[Request], Answer]
-) -> Answer:
-    """One page, tried again after growing pauses while the provider is silent, busy or broken."""
+    endpoint: Endpoint, search: tuple, page: int, transport: Callable[[Request], Answer]
+) -> tuple[int | None, str | None, _Content | None]:
+    """One page, tried again after growing pauses while the provider is silent, busy, broken or cut off."""
     try:
-        request = endpoint.request(keyword, location, page)
+        request = endpoint.request(search.keyword, search.location, page)
     except KeyError as missing:
-        return None, f"the environment variable {missing} is not set"
+        return None, f"the environment variable {missing} is not set", None
     for attempt in range(ATTEMPTS):
         time.sleep(endpoint.pause * endpoint.lanes * 4**attempt)
         status, body = transport(request)
-        if status is not None and status != 429 and status < 500:
+        content = _read_content(feed_named(search.source), body or "") if status == 200 else None
+        if content or status not in (None, 200, 429) and status < 500:
             break
-    return status, body
+    return status, body, content
 
 
-def _has_items(source: str, body: str) -> bool:
-    feed = feed_named(source)
-    if feed.is_rss:
-        return "<item" in body
+def _read_content(feed: Feed, body: str) -> _Content | None:
+    """What decides whether to ask for another page; None if the body is malformed."""
     try:
-        listed = json.loads(body)
-        for step in feed.items_at.split("."):
-            listed = listed[step]
-    except (ValueError, KeyError, TypeError):
-        return False
-    return bool(listed)
+        if feed.is_rss:
+            expat.ParserCreate().Parse(body, True)
+            return _Content(body.split("<item")[1:], None)
+        document = json.loads(body)
+    except (ValueError, expat.ExpatError):
+        return None
+
+    def value_at(path: str, kind: type):
+        value = document
+        for step in path.split("."):
+            value = value.get(step) if isinstance(value, dict) else None
+        return value if type(value) is kind else None
+
+    return _Content(value_at(feed.items_at, list) or [], value_at(feed.total_at, int))

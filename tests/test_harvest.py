@@ -2,6 +2,7 @@
 
 import json
 import re
+from dataclasses import replace
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -36,7 +37,9 @@ def provider(down: bool):
 
 def test_paging_pace_and_a_second_attempt(spark, tmp_path):
     warehouse = make_warehouse(spark, tmp_path, harvest_queries=SEARCHES, feed_pages=None)
-    pages = records(landing.harvest(warehouse, ENDPOINTS, day(18), provider(down=True)).rows)
+    written = landing.harvest(warehouse, ENDPOINTS, day(18), provider(down=True))
+    pages = records(written.rows)
+    assert written.metrics == {"responses": 8, "failed": 1, "cut_off": 1}
     assert sorted((row["query_no"], row["page"], row["http_status"]) for row in pages) == [
         *((1, page, 200) for page in (1, 2, 3)), *((2, page, 200) for page in (1, 2, 3, 4)), (3, 1, 503),
     ]
@@ -46,6 +49,32 @@ def test_paging_pace_and_a_second_attempt(spark, tmp_path):
     again = records(landing.harvest(warehouse, ENDPOINTS, day(18), provider(down=False)).rows)
     assert [(row["query_no"], row["http_status"]) for row in again] == [(3, 200)]
 
+    further = {"adzuna": replace(ENDPOINTS["adzuna"], pages=6)}
+    resumed = records(landing.harvest(warehouse, further, day(18), provider(down=False)).rows)
+    assert sorted((row["query_no"], row["page"]) for row in resumed) == [(2, 5), (2, 6)]
+
+
+def test_without_a_limit_a_search_runs_to_its_total_or_until_it_repeats_itself(spark, tmp_path):
+    def answer(request):
+        keyword, page = request.full_url.split("/")[-2:]
+        return 200, json.dumps({"results": [{"id": page}], "count": 30} if keyword == "many" else {"results": [{}]})
+
+    endless = {"adzuna": Endpoint("https://provider.example/$keyword/$page", pause=0)}
+    written = landing.harvest(make_warehouse(spark, tmp_path, harvest_queries=SEARCHES), endless, day(18), answer)
+    assert keyed(written.rows.groupBy("query_no").count(), "query_no", "count") == {1: 1, 2: 30}
+    assert written.metrics["cut_off"] == 0
+
+
+def test_a_body_that_breaks_off_is_a_failure_and_is_fetched_again(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, harvest_queries=SEARCHES[2:])
+    endpoints = {name: Endpoint("https://provider.example/", pause=0) for name in ("jooble", "jobicy")}
+    # The broken body is made up for the test.
+    broken = landing.harvest(warehouse, endpoints, day(18), lambda _: (200, '{"jobs": [{"id'))
+    assert broken.metrics == {"responses": 2, "failed": 2, "cut_off": 0}
+    for expected in ({"responses": 2, "failed": 1}, {"responses": 1, "failed": 1}):
+        written = landing.harvest(warehouse, endpoints, day(18), lambda _: (200, '{"jobs": [{"id": 1}]}'))
+        assert written.metrics == {**expected, "cut_off": 0}
+
 
 def test_a_busy_provider_is_asked_again_but_one_that_refuses_is_not(spark, tmp_path):
     statuses = {"two": [429, None, 200], "many": [403, 200], "down": [500, 200]}
@@ -57,7 +86,7 @@ def test_a_busy_provider_is_asked_again_but_one_that_refuses_is_not(spark, tmp_p
     warehouse = make_warehouse(spark, tmp_path, harvest_queries=SEARCHES)
     written = landing.harvest(warehouse, {**ENDPOINTS, "jobicy": keyless}, day(18), answer)
     assert keyed(written.rows, "query_no", "http_status") == {1: 200, 2: 403, 3: 200, 4: None}
-    assert written.metrics == {"responses": 4, "failed": 2}
+    assert written.metrics == {"responses": 4, "failed": 2, "cut_off": 0}
 
 
 def test_from_nothing_to_a_board(spark, tmp_path):
@@ -79,7 +108,7 @@ def test_requests_escape_their_values(monkeypatch):
     }
     endpoint = read_endpoints(json.dumps({"findwork": settings}))["findwork"]
     request = endpoint.request("a&b c", 'The "City"', 1)
-    assert (endpoint.pages, request.get_method(), request.headers) == (3, "POST", {"K": "not-a-key"})
+    assert (endpoint.pages, request.get_method(), request.headers) == (None, "POST", {"K": "not-a-key"})
     assert request.full_url == "https://provider.example/?q=a%26b%20c"
     assert json.loads(request.data) == {"in": 'The "City"'}
 
