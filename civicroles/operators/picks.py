@@ -1,5 +1,6 @@
 """Network picks: the roles that curators enter by hand."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,10 @@ def planned_for_week(picks: DataFrame, now: datetime) -> DataFrame:
     return number_rows(picks.where(F.col("digest_week") == monday_of(now)), [F.asc_nulls_last("created_at"), "id"])
 
 
-def mark_sent(picks: DataFrame, now: datetime) -> DataFrame:
-    """Set ``included`` on the picks of ``latest_unsent``, stamp them, and flag them as ``marked``."""
-    sent, marked = latest_unsent(picks).select("id", F.lit(True).alias("marked")), holds("marked")
+def mark_sent(picks: DataFrame, now: datetime, ids: Sequence[str] = ()) -> DataFrame:
+    """Set ``included`` on the unsent picks with these ids, or else on ``latest_unsent``; stamp and flag them as ``marked``."""
+    carried = picks.where(F.col("id").isin(list(ids)) & ~holds("included")) if ids else latest_unsent(picks)
+    sent, marked = carried.select("id", F.lit(True).alias("marked")), holds("marked")
     return picks.join(F.broadcast(sent), "id", "left").withColumns({
         "included": F.when(marked, True).otherwise(F.col("included")),
         "updated_at": F.when(marked, now).otherwise(F.col("updated_at")),

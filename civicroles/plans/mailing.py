@@ -1,5 +1,6 @@
 """Jobs around the weekly digest: documents, the designed e-mail, personal lists, and the send."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -47,14 +48,17 @@ def write_best_fits(warehouse: Warehouse, now: datetime) -> Written:
     return warehouse.table("subscriber_fits").replace(refuse_private(fits))
 
 
-def mark_picks_sent(warehouse: Warehouse, now: datetime) -> Written:
-    """Record that the digest of this day went out with the latest network picks.
+def mark_picks_sent(warehouse: Warehouse, now: datetime, ids: Sequence[str] = ()) -> Written:
+    """Record that the digest of this day carried the network picks with these ids, or else the latest.
 
-    A send is known by its day, so repeating it does not use up the next five picks.
+    Ids spare a pick that was entered after the digest was made. Without them a send is known by its
+    day, so repeating it does not use up the next five picks.
     """
-    table, send = warehouse.table("network_picks"), f"sent-{day_of(now)}"
-    if done := table.written(send):
+    table, send = warehouse.table("network_picks").with_all_columns(), f"sent-{day_of(now)}"
+    if not ids and (done := table.written(send)):
         return done
     stored = table.read()
     picks.check_picks(stored)
-    return table.replace(picks.mark_sent(stored, now), send, {"marked": F.count_if("marked")})
+    if ids and (unknown := set(ids) - {row.id for row in stored.where(F.col("id").isin(list(ids))).take(len(ids))}):
+        raise ValueError(f"no network pick has the id {', '.join(sorted(unknown))}")
+    return table.replace(picks.mark_sent(stored, now, ids), send, {"marked": F.count_if("marked")})

@@ -142,3 +142,13 @@ def test_faulty_picks_are_not_marked(spark, tmp_path, rows):
 def test_an_unknown_segment_is_refused(warehouse):
     with pytest.raises(ValueError, match="unknown segment"):
         mailing.write_digest(warehouse, NOW, segment="county")
+
+
+def test_picks_are_marked_by_id_so_that_one_entered_later_is_still_sent(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, network_picks=[pick("mailed"), pick("entered later")])
+    assert keyed(mailing.mark_picks_sent(warehouse, NOW, ["mailed"]).rows, column="included") == {
+        "mailed": True, "entered later": False,
+    }
+    assert mailing.mark_picks_sent(warehouse, NOW, ["mailed"]).metrics == {"marked": 0}
+    with pytest.raises(ValueError, match="no network pick has the id typo"):
+        mailing.mark_picks_sent(warehouse, NOW, ["typo"])
