@@ -1,8 +1,10 @@
-"""Jobs that hand data to others: the public table, the history, and the check before publishing."""
+"""Jobs that hand data to others: the public table, the history, the dashboard, and the privacy check."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from civicroles.operators import privacy, upsert
+from civicroles.operators import engagement, privacy, upsert
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
 
@@ -25,3 +27,9 @@ def audit_privacy(warehouse: Warehouse) -> DataFrame:
 def write_history(warehouse: Warehouse) -> Written:
     """Write ``posting_history``: the values that the upsert overwrites from run to run."""
     return warehouse.table("posting_history").replace(upsert.posting_versions(warehouse.read("incoming_jobs")))
+
+
+def write_tracker(warehouse: Warehouse, now: datetime) -> Written:
+    """Write ``application_tracker`` for the dashboard, which knows subscribers only by their id."""
+    tables = map(warehouse.read, ("job_actions", "subscribers", "jobs"))
+    return warehouse.table("application_tracker").replace(privacy.refuse_private(engagement.track_applications(*tables, now)))

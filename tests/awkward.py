@@ -75,6 +75,14 @@ PICK = {
     "updated_at": MOMENTS,
 }
 
+WEEK_EDGES = [None, *(at(days=days, hours=-12, microseconds=nudge) for days in (-9, -2) for nudge in (-1, 0))]
+
+ACTION = {
+    "subscriber_id": range(-2, 14),
+    "action": [*BLANKS, "Saved", *["saved", "applied"] * 3],
+    "acted_at": WEEK_EDGES[1:],
+}
+
 LOG_RECORD = {
     "source": SOURCES[:3],
     "started_at": MOMENTS[1:],
@@ -199,7 +207,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     sparse = {name: [*values, *[None] * 2 * len(values)] for name, values in POSTING.items()}
     keys = {"source": SOURCES[:3], "source_id": [*BLANKS, " ", *map(str, range(60))]}
     search = {"query_no": range(5), "page": range(4), "pos": [1]}
-    return {
+    tables = {
         "jobs": [row(POSTING | state, id=f"{chance.getrandbits(40):x}", source_id=str(n)) for n in range(600)],
         "incoming_jobs": delivered([row(sparse | keys, row_no=n, **fetch(n)) for n in range(450)]),
         "feed_items": delivered([
@@ -218,3 +226,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         ],
         "cleanup_rules": RULES,
     }
+    acted = ACTION | {"job_id": ["gone", *(posting["id"] for posting in tables["jobs"][:40])]}
+    return tables | {
+        "subscribers": [row({"created_at": WEEK_EDGES}, **subscriber) for subscriber in tables["subscribers"]],
+        "job_actions": delivered([row(acted, action_id=n) for n in range(900)]),
+    }

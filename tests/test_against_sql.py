@@ -8,6 +8,8 @@ from civicroles.queries import (
     board_sql,
     digest,
     digest_sql,
+    engagement,
+    engagement_sql,
     feeds,
     feeds_sql,
     maintenance,
@@ -107,6 +109,8 @@ CHECKS = {
     digest.subscriber_digest: digest_sql.SUBSCRIBER_LISTS,
     digest.preference_top_picks: digest_sql.LISTS_PER_PREFERENCE,
     digest.preference_shortlist: digest_sql.FEDERAL_POLICY_SHORTLIST,
+    engagement.application_tracker: engagement_sql.TRACKED_APPLICATIONS,
+    engagement.school_engagement: engagement_sql.WEEKLY_ENGAGEMENT,
     streams.stream_sync: streams_sql.MERGED_JOBS,
     streams.stream_dedup: streams_sql.FIRST_FETCHES,
     streams.stream_feed_volume: streams_sql.HOURLY_VOLUME,
