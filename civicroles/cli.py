@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from civicroles.functions.dates import day_of
 from civicroles.operators import cleanup, digest, learning, picks, preferences, search, stats
-from civicroles.plans import landing, mailing, maintenance, models, publishing, sync
-from civicroles.queries import reports
+from civicroles.plans import landing, logbook, mailing, maintenance, models, publishing, sync
+from civicroles.queries import engagement, reports
 from civicroles.queries import feeds as feed_queries
 from civicroles.queries import models as model_queries
 from civicroles.queries import sync as sync_queries
@@ -75,7 +75,7 @@ REPORTS = {
         feed_queries.feed_item_outcomes, feed_queries.harvest_coverage, feed_queries.parse_locations,
         feed_queries.parse_salaries, feed_queries.parse_feed_dates, feed_queries.public_sector_screen,
         feed_queries.infer_org_type, sync_queries.upsert_outcomes, sync_queries.sync_health,
-        model_queries.cluster_unknown_postings,
+        feed_queries.search_completeness, engagement.school_engagement, model_queries.cluster_unknown_postings,
     )
 }
 
@@ -96,8 +96,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if args.verbose:
             raise
         parser.exit(1, f"{parser.prog}: error: {error}\n")
-    if isinstance(result, Written) and (result.metrics.get("failed_feeds") or result.metrics.get("failed")):
-        parser.exit(PARTLY_DONE, f"{parser.prog}: some feeds failed; the rest is written\n")
+    if isinstance(result, Written) and any(map(result.metrics.get, ("failed_feeds", "failed", "cut_off"))):
+        parser.exit(PARTLY_DONE, f"{parser.prog}: some feeds failed or were cut off; the rest is written\n")
 
 
 def _print(result: Result, limit: int) -> None:
@@ -143,14 +143,16 @@ def _add_intake_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     harvest = command("harvest", "fetch the planned searches from the providers", _harvest)
     harvest.add_argument("--endpoints", type=Path, required=True, help="JSON file that says how to ask each provider")
     command("land", "split fetched responses into items for the sync", lambda store, _: landing.land_pages(store))
+    command("outages", "report failed and empty fetches, and log feeds that delivered nothing", _outages)
     ingest = command("ingest", "turn landed items into postings without merging them", _ingest)
     ingest.add_argument("--source", choices=FEED_NAMES, help="one feed (default: all)")
 
-    synced = command("sync", "merge landed items into the table, clean it up and log the runs", _sync)
-    synced.add_argument("--since", type=date.fromisoformat, help="the first run date to merge (default: all)")
+    synced = command("sync", "merge newly landed items into the table, clean it up and log the runs", _sync)
+    synced.add_argument("--since", type=date.fromisoformat, help="leave out runs before this date (default: none)")
     synced.add_argument("--legacy", action="store_true", help="the older, looser sync")
     scope = synced.add_mutually_exclusive_group()
     scope.add_argument("--source", choices=FEED_NAMES, help="one feed (default: all but careerjet)")
+    scope.add_argument("--day-by-day", action="store_true", help="catch up with one sync for each waiting day")
     scope.add_argument("--stats", action="store_true", help="only write the statistics report")
     scope.add_argument("--expire", action="store_true", help="only deactivate expired postings")
 
@@ -206,10 +208,12 @@ def _add_mailing_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     shortlist = command("shortlist", "show the best postings for one preference", _shortlist)
     for part in ("--gov-level", "--func-area", "--state"):
         shortlist.add_argument(part)
+    sent = command("mark-sent", "mark the network picks of today's digest as sent", _mark_sent)
+    sent.add_argument("--id", dest="ids", action="append", default=[], help="may be repeated (default: the latest five)")
     for name, summary, job in [
         ("lists", "write each subscriber's postings for the mail tool", mailing.write_subscriber_lists),
         ("fits", "write each subscriber's best-fitting postings", mailing.write_best_fits),
-        ("mark-sent", "mark the network picks of today's digest as sent", mailing.mark_picks_sent),
+        ("tracker", "write each subscriber's saved and applied postings for the dashboard", publishing.write_tracker),
         ("picks", "show this week's network picks", _picks_of_week),
     ]:
         command(name, summary, lambda store, args, job=job: job(store, args.now))
@@ -228,7 +232,15 @@ def _sync(store: Warehouse, args: Arguments) -> Result:
         return _in_reading_order(sync.report_stats(store, args.now))
     if args.expire:
         return maintenance.expire(store, args.now)
-    return (sync.legacy_sync if args.legacy else sync.sync)(store, args.now, args.source, args.since)
+    if args.day_by_day:
+        return _in_reading_order(sync.sync_day_by_day(store).groupBy("run_date", "change_type").count())
+    if args.legacy:
+        return sync.legacy_sync(store, args.now, args.source, args.since)
+    return sync.sync(store, args.now, args.source, args.since, track_changes=True)
+
+
+def _outages(store: Warehouse, args: Arguments) -> Result:
+    return _in_reading_order(logbook.log_outages(store, args.now))
 
 
 def _stream(store: Warehouse, args: Arguments) -> Result:
@@ -271,6 +283,10 @@ def _shortlist(store: Warehouse, args: Arguments) -> Result:
     return best.select("pos", "title", "organization", "location_state", "closing_date", "application_url")
 
 
+def _mark_sent(store: Warehouse, args: Arguments) -> Result:
+    return mailing.mark_picks_sent(store, args.now, args.ids)
+
+
 def _picks_of_week(store: Warehouse, now: datetime) -> Result:
     planned = picks.planned_for_week(store.read("network_picks"), now)
     return planned.orderBy("pos").select("pos", "title", "agency_org", "location", "source_note", "url")

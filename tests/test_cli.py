@@ -26,6 +26,8 @@ def test_commands_build_on_each_other(run):
     ("land", "feed_items/version="),
     ("ingest --source jobicy", "postings/jobicy"),
     ("sync --legacy --source jooble --since 2026-03-17", "job_stats"),
+    ("outages", "unanswered_searches"),
+    ("tracker", "application_tracker"),
     ("upsert", "jobs/version="),
     ("stream level_top_picks", "organization_type"),
     ("stream first_fetches --files-per-batch 1", "row_no"),
@@ -59,6 +61,7 @@ def test_wrong_usage_is_refused(run, line):
     ("search --page 0", "start at 1"),
     ("search --pattern (unclosed", "(unclosed"),
     ("sync --legacy --source jobicy", "unknown feed 'jobicy'"),
+    ("mark-sent --id nothing", "no network pick has the id nothing"),
     ("score sector", "no sector model"),
 ])
 def test_a_request_that_cannot_be_met_ends_with_a_message(run, capsys, line, message):
