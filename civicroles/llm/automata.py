@@ -51,10 +51,10 @@ class Automaton:
         def log_share(state: _State, count: int) -> float:
             return math.log((count + PSEUDO_COUNT) / (state.counts.total() + PSEUDO_COUNT * ALPHABET_SIZE))
 
-        moves = [
-            {symbol: (log_share(state, n), accepted[state.successors.get(symbol, state)]) for symbol, n in state.counts.items()}
-            for state in accepted
-        ]
+        def move(state: _State, symbol: str) -> tuple[float, int]:
+            return log_share(state, state.counts[symbol]), accepted[state.successors.get(symbol, state)]
+
+        moves = [{symbol: move(state, symbol) for symbol in state.counts} for state in accepted]
         return cls(moves, [log_share(state, 0) for state in accepted])
 
     def log_likelihood(self, text: str) -> float:
@@ -82,10 +82,10 @@ def _compatible(accepted: _State, subtree: _State, significance: float) -> bool:
     while pairs:
         one, other = pairs.pop()
         n, m = one.counts.total(), other.counts.total()
-        bound = width * (n**-0.5 + m**-0.5)
-        if any(abs(one.counts[symbol] / n - other.counts[symbol] / m) > bound for symbol in {*one.counts, *other.counts}):
+        gap = max(abs(one.counts[symbol] / n - other.counts[symbol] / m) for symbol in {*one.counts, *other.counts})
+        if gap > width * (n**-0.5 + m**-0.5):
             return False
-        # Below a count of width squared, no difference of shares can exceed the bound.
+        # Below a count of width squared, no gap between shares can be significant.
         pairs += [
             (one.successors[symbol], state) for symbol, state in other.successors.items()
             if symbol in one.successors and other.counts[symbol] > width**2

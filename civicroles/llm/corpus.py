@@ -15,6 +15,7 @@ from civicroles.sources.tables import spread
 
 BATCH_BYTES = 4 * 1024 * 1024
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+KEY_TYPE = "struct<doc_id: long, variant: long>"
 
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
@@ -36,7 +37,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def document_key() -> Column:
-    """A join key for a row of documents, which also works if ids are null or shared by different texts."""
+    """A join key of ``KEY_TYPE``, which also works if ids are null or shared by different texts."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant"))
 
 
@@ -78,7 +79,8 @@ def with_text_values(docs: DataFrame, compute: Callable[[pa.Array], Columns], sc
     fields = list(to_arrow_schema(result_type))
 
     def as_structs(columns: Columns) -> pa.Array:
-        return pa.StructArray.from_arrays([_as_arrow(columns[field.name], field.type) for field in fields], fields=fields)
+        arrays = [_as_arrow(columns[field.name], field.type) for field in fields]
+        return pa.StructArray.from_arrays(arrays, fields=fields)
 
     @F.arrow_udf(result_type)
     def values_of(texts: pa.Array) -> pa.Array:

@@ -54,7 +54,8 @@ def near_duplicates(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-    vectors = embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
+    vec_id = F.col("vec_id").cast("long").alias("vec_id")
+    vectors = embeddings.groupBy(vec_id).agg(F.max("embedding").alias("embedding"))
     is_usable = (
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -92,7 +93,7 @@ def _search(nodes: DataFrame, threshold: float, recall: float, sample_rows: int,
     centres = _ball_centres(sample, ball_cosine)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(start, BLOCK_ROWS) for whole in batches for start in range(0, len(whole), BLOCK_ROWS)):
+        for batch in (whole.slice(row, BLOCK_ROWS) for whole in batches for row in range(0, len(whole), BLOCK_ROWS)):
             unit = _unit_vectors(batch["embedding"], dimensions)
             inside = np.column_stack([np.zeros(len(unit), bool), unit @ centres.T >= ball_cosine])
             balls = pa.array(inside.argmax(axis=1) + _NO_BALL, pa.int32())
@@ -101,8 +102,8 @@ def _search(nodes: DataFrame, threshold: float, recall: float, sample_rows: int,
     def rerank(tile: pa.Table) -> pa.Table:
         return _rerank(tile, dimensions, threshold)
 
-    schema = f"embedding {nodes.schema['embedding'].dataType.simpleString()}, node long, copies long"
-    indexed = checkpoint(nodes.select("embedding", "node", "copies").mapInArrow(index, f"{schema}, keys array<long>, ball int"))
+    columns = ", ".join(f"{name} {data_type}" for name, data_type in nodes.dtypes)
+    indexed = checkpoint(nodes.mapInArrow(index, f"{columns}, keys array<long>, ball int"))
     compared = _tiles(indexed, block_rows).applyInArrow(rerank, "node long, links long, other long")
     in_balls = indexed.where(F.col("ball") != _NO_BALL).select("node", "copies", "ball")
     balls = with_group_values(in_balls, ["ball"], {"other": lowest("node"), "members": total("copies")}, "node")
@@ -136,9 +137,9 @@ def _tiles(indexed: DataFrame, block_rows: int) -> GroupedData:
         F.ceil(F.col("core.count") / block_rows).alias("core_blocks"),
         F.ceil((F.col("size") - F.coalesce("core.count", F.lit(0))) / block_rows).alias("rest_blocks"),
     )
-    planned = measured_join(entries, crowded, ["table", "key"], "node", "left").fillna({"core_blocks": 0, "rest_blocks": 1})
-    rest, core, lot = F.col("rest_blocks"), F.col("core_blocks"), F.xxhash64("node", "table")
-    in_core = F.col("ball").eqNullSafe(F.col("core_ball"))
+    planned = measured_join(entries, crowded, ["table", "key"], "node", "left")
+    rest, core = F.coalesce("rest_blocks", F.lit(1)), F.coalesce("core_blocks", F.lit(0))
+    in_core, lot = F.col("ball").eqNullSafe(F.col("core_ball")), F.xxhash64("node", "table")
     partners = F.array_repeat(F.lit(0), F.when(in_core, rest).otherwise(rest + core).cast("int"))
     dealt = planned.select(
         *entries.columns,
@@ -154,10 +155,12 @@ def _rerank(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies, balls, blocks = (tile[name].to_numpy() for name in ("node", "copies", "ball", "block"))
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    unit, rows, columns = _unit_vectors(tile["embedding"], dimensions), *(np.flatnonzero(blocks == n) for n in (low, high))
+    unit = _unit_vectors(tile["embedding"], dimensions)
+    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     close = unit[rows] @ unit[columns].T >= threshold
     ones, others = np.nonzero(np.triu(close, 1) if low == high else close)
     pairs = np.array([rows[ones], columns[others]])
+    # Pairs within a ball, and pairs that met in an earlier table, are counted there.
     pairs = pairs[:, np.not_equal(*balls[pairs]) | (balls[pairs[0]] == _NO_BALL)]
     for earlier_keys in pc.list_flatten(tile["keys"]).to_numpy().reshape(len(nodes), -1).T[:table]:
         pairs = pairs[:, np.not_equal(*earlier_keys[pairs])]

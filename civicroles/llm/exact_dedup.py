@@ -23,7 +23,9 @@ _UNEVEN_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 _DOCUMENT = ("doc_id", "digest")
 
 
-def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES, frequent_values: int = FREQUENT_VALUES) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, frequent_values: int = FREQUENT_VALUES
+) -> DataFrame:
     """Group texts that are equal once each run of ASCII white space is one space.
 
     Returns per document ``doc_id``, ``keep_id`` (its group's smallest id), ``group_size``, ``kept``
@@ -72,7 +74,8 @@ def _adjacent_pairs(names: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("place") % 2 == number, F.col("name")))
 
     halved = (F.shiftright("place", 1).alias("place"), F.shiftright(F.col("width") + 1, 1).alias("width"))
-    return names.groupBy(*_DOCUMENT, *halved).agg(F.struct(side(0).alias("left"), side(1).alias("right")).alias("value"))
+    pair = F.struct(side(0).alias("left"), side(1).alias("right"))
+    return names.groupBy(*_DOCUMENT, *halved).agg(pair.alias("value"))
 
 
 def _frequent_blocks(texts: DataFrame, blocks: DataFrame, block_bytes: int, limit: int) -> DataFrame:
@@ -99,10 +102,8 @@ def _named(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     listed = frequent.agg(F.sort_array(F.collect_list("value")).alias("values"))
     known = rows.join(F.broadcast(listed.select(F.posexplode("values").alias("listed", "value"))), "value", "left")
     is_rare = F.col("listed").isNull()
-    sharded = known.withColumns({
-        "shard": F.shiftrightunsigned(F.when(is_rare, F.xxhash64("value")).otherwise(F.xxhash64("doc_id", "place")), 32),
-        "value": F.when(is_rare, F.col("value")),
-    })
+    route = F.when(is_rare, F.xxhash64("value")).otherwise(F.xxhash64("doc_id", "place"))
+    sharded = known.withColumns({"shard": F.shiftrightunsigned(route, 32), "value": F.when(is_rare, F.col("value"))})
     ranked = sharded.withColumn("rank", F.dense_rank().over(Window.partitionBy("shard").orderBy("value")))
     name = F.when(is_rare, F.shiftleft("shard", 31) + F.col("rank")).otherwise(-1 - F.col("listed"))
     return checkpoint(ranked.select(*_DOCUMENT, "place", "width", name.alias("name")))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import let
-from civicroles.llm.corpus import WHITE_SPACE, Columns, document_key, map_batches, whole_text
+from civicroles.llm.corpus import KEY_TYPE, WHITE_SPACE, Columns, document_key, map_batches, whole_text
 from civicroles.llm.cuckoo import CuckooFilter
 from civicroles.llm.ragged import Ragged
 from civicroles.operators.skew import measured_join, salted_join
@@ -92,7 +92,8 @@ class LineIndex:
     def delete(self, doc_ids: DataFrame) -> "LineIndex":
         """Remove the documents with the ids in the column ``doc_id``; unknown and null ids change nothing."""
         leaving = doc_ids.select("doc_id", F.lit(True).alias("leaves")).distinct()
-        marked = measured_join(self.references.withColumn("doc_id", F.col("doc.doc_id")), leaving, ["doc_id"], how="left")
+        with_ids = self.references.withColumn("doc_id", F.col("doc.doc_id"))
+        marked = measured_join(with_ids, leaving, ["doc_id"], how="left")
         touched = checkpoint(marked.where("leaves").select("key").distinct())
         remaining = checkpoint(marked.where("leaves is null").select(self.references.columns))
         before = checkpoint(measured_join(self.counts, touched, ["key"]))
@@ -184,7 +185,7 @@ def _references(docs: DataFrame, min_length: int) -> DataFrame:
             }
 
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
-    lines = map_batches(texts, keyed_lines, "key binary, doc struct<doc_id: long, variant: long>, line int")
+    lines = map_batches(texts, keyed_lines, f"key binary, doc {KEY_TYPE}, line int")
     return lines.groupBy("key", "doc").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 

@@ -158,7 +158,7 @@ def _slots(plan: list[Pattern]) -> Iterator[dict[str, int]]:
 
 
 def _numbered_by_length(rows: DataFrame) -> DataFrame:
-    """Add each row's ``number`` in ``lot`` order among those of its length, in ranges of lots that any task can hold."""
+    """Add each row's ``number`` in ``lot`` order among those of its length, one small range of lots at a time."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.withColumn("lots", F.shiftright("lot", 64 - (2 * partitions).bit_length()))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lots")) - F.col("count")

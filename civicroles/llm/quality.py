@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.llm.corpus import WHITE_SPACE, bounded_batches, distinct_chunks, is_white_space, map_texts, with_text_values
+from civicroles.llm.corpus import (
+    WHITE_SPACE,
+    bounded_batches,
+    distinct_chunks,
+    is_white_space,
+    map_texts,
+    with_text_values,
+)
 from civicroles.llm.labelled import MAX_TRAINING_ROWS, training_sample
 from civicroles.llm.ragged import Ragged
 
@@ -86,7 +93,8 @@ class QualityModel:
 def _features(texts: pa.Array) -> tuple[Ragged, Ragged, Ragged]:
     """The buckets of each distinct word, each text as numbers of those words, and the buckets of its word pairs."""
     chunks, words = distinct_chunks(texts, _word_starts)
-    letters = Ragged.of_code_points(pc.binary_join_element_wise("<", pc.ascii_trim(chunks.cast(pa.string()), WHITE_SPACE), ">", ""))
+    bare_words = pc.ascii_trim(chunks.cast(pa.string()), WHITE_SPACE)
+    letters = Ragged.of_code_points(pc.binary_join_element_wise("<", bare_words, ">", ""))
     codes = letters.values.astype(np.uint64)
     letters_left = letters.per_value(letters.offsets[1:]) - np.arange(len(codes))
     powers = np.cumprod(np.full(letters_left.max(initial=0), _MIXER))

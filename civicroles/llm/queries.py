@@ -65,14 +65,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
 
     def count_of(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
 
-    by_rule = F.filter("spans", lambda span: span["kind"] != INFERRED)
+    by_rule = F.filter("spans", lambda span: span.kind != INFERRED)
     return SecretScanner.train(docs).scan(docs).select(
-        "doc_id", *map(count_of, RULES), F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id",
+        *map(count_of, RULES),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
 
 

@@ -36,12 +36,11 @@ class Rule(NamedTuple):
     min_length: int
 
 
+_ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(?P<secret>[A-Za-z0-9+/_.=-]+)"""
+
 # The fixed kinds, in the order that breaks ties between spans.
 RULES = {
-    "assign": Rule(
-        re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(?P<secret>[A-Za-z0-9+/_.=-]+)"""),
-        6,
-    ),
+    "assign": Rule(re.compile(_ASSIGNMENT), 6),
     "access": Rule(re.compile("(?P<secret>AKIA[A-Z0-9]+)"), 20),
     "hex": Rule(re.compile("(?P<secret>[0-9a-f]{24,})"), 24),
 }
@@ -144,7 +143,9 @@ def matched_credentials(docs: DataFrame) -> DataFrame:
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match]]:
     for row, text in _texts_matching(texts, _MAY_MATCH_A_RULE):
         for kind, rule in RULES.items():
-            yield from ((row, kind, match) for match in rule.pattern.finditer(text) if len(match["secret"]) >= rule.min_length)
+            for match in rule.pattern.finditer(text):
+                if len(match["secret"]) >= rule.min_length:
+                    yield row, kind, match
 
 
 def _texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:

@@ -12,6 +12,7 @@ Fingerprints of near copies crowd the same keys. Those are not compared in pairs
 bit patterns halfway between them, which finds the same components in linear work.
 """
 
+from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import constant
-from civicroles.llm.corpus import document_key, map_batches, whole_text
+from civicroles.llm.corpus import KEY_TYPE, Columns, document_key, map_batches, whole_text
 from civicroles.llm.graphs import lowest_reachable
 from civicroles.operators.skew import lowest, measured_join, row_count, salted_join, with_group_values
 from civicroles.session import checkpoint
@@ -53,17 +54,19 @@ def near_duplicates(
     has a null ``component_id``. Other columns are ignored. ``crowded_bucket`` changes no result.
     """
 
-    def hashed(batches):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             texts = batch["text"].cast(pa.large_binary()).to_pylist()
             yield {"doc": batch["doc"], "fingerprint": [fingerprint(text, shingle_words) for text in texts]}
 
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
-    prints = map_batches(texts, hashed, "doc struct<doc_id: long, variant: long>, fingerprint long")
-    return group_fingerprints(checkpoint(prints).select("doc", "doc.doc_id", "fingerprint"), max_distance, crowded_bucket)
+    prints = checkpoint(map_batches(texts, hashed, f"doc {KEY_TYPE}, fingerprint long"))
+    return group_fingerprints(prints.select("doc", "doc.doc_id", "fingerprint"), max_distance, crowded_bucket)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, less all but one of each group of ``near_duplicates``.
 
     The smallest id stays, and a null id only if the group has no other. If rows share that id, one stays.
@@ -93,7 +96,9 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > shingles).tobytes(), "little", signed=True)
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
+def group_fingerprints(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, crowded_bucket: int = CROWDED_BUCKET
+) -> DataFrame:
     """Add their group to rows of ``doc_id`` and ``fingerprint``. Equal fingerprints are searched once."""
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must lie between 0 and 4")

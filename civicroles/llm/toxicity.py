@@ -77,7 +77,8 @@ def _stems(examples: DataFrame) -> DataFrame:
         return F.transform(ends, lambda end: F.concat(F.lit(" "), F.rpad(word, end, " ")))
 
     words = F.filter(F.array_distinct(F.split(_spaced_words(), " ")), lambda word: F.length(word) >= SHORTEST_STEM)
-    return examples.select("doc_id", "label", F.explode(F.array_distinct(F.flatten(F.transform(words, stems_of)))).alias("stem"))
+    stems = F.array_distinct(F.flatten(F.transform(words, stems_of)))
+    return examples.select("doc_id", "label", F.explode(stems).alias("stem"))
 
 
 def _learn_cues(examples: DataFrame) -> tuple[dict[str, float], float]:

@@ -32,14 +32,27 @@ def prose(seed, words: int = 60) -> str:
     """Sentences of invented words."""
     choose = random.Random(seed)
     syllables = ["an", "ber", "ti", "on", "el", "mar", "us", "the", "ing", "or", "st", "ve", "ca", "un"]
-    drawn = (choose.choice(["the", "of", "and", "".join(choose.choices(syllables, k=3))] + syllables[:4]) for _ in range(words))
-    return " ".join(word + "".join(choose.choices(syllables, k=choose.randrange(3))) for word in drawn).capitalize() + "."
+    drawn = (
+        choose.choice(["the", "of", "and", "".join(choose.choices(syllables, k=3))] + syllables[:4])
+        for _ in range(words)
+    )
+    return " ".join(
+        word + "".join(choose.choices(syllables, k=choose.randrange(3))) for word in drawn
+    ).capitalize() + "."
 
 
 def tricky_texts(count: int = 1500) -> list[str]:
     choose = random.Random(1)
     return [
-        "", " ", " " * 40, " " * 3000, "a" * 5000, "ab" * 2000, "=" * 700, prose(0, 900).replace(" ", ""), prose(1, 900),
+        "",
+        " ",
+        " " * 40,
+        " " * 3000,
+        "a" * 5000,
+        "ab" * 2000,
+        "=" * 700,
+        prose(0, 900).replace(" ", ""),
+        prose(1, 900),
         *("".join(choose.choices(TRICKY, k=choose.randrange(30))) for _ in range(count)),
         *(f"a{letter}b {letter}{letter} 1{letter}" for letter in map(chr, range(0x400))),
     ]

@@ -21,8 +21,12 @@ INSULTS = ["idiot", "loser", "stupid", "worthless", "scum"]
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
     choose = random.Random(0)
-    texts = [f"{prose(n)} {' '.join(choose.sample(INSULTS, 2 * (n % 4 == 0)))} tall tree {prose(-n)}" for n in range(400)]
-    return ToxicityModel.train(documents(spark, texts), frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(400)]), "label")
+    texts = [
+        f"{prose(n)} {' '.join(choose.sample(INSULTS, 2 * (n % 4 == 0)))} tall tree {prose(-n)}" for n in range(400)
+    ]
+    return ToxicityModel.train(
+        documents(spark, texts), frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(400)]), "label"
+    )
 
 
 @pytest.mark.parametrize("query, column, threshold, least_f1", [
@@ -33,8 +37,13 @@ def test_held_out_documents_are_classified_well(spark, data_root, query, column,
     scored = keyed(query(spark, data_dir), "doc_id")
     assert len(scored) == len(stored(data_dir, "documents"))
     for doc_id, row in scored.items():
-        assert 0 <= row["score"] <= 1 and (row["held_out"], row["predicted"]) == (held_out(doc_id), row["score"] >= threshold)
-    pairs = [(row[column], scored[row["doc_id"]]["predicted"]) for row in stored(data_dir, "labels") if held_out(row["doc_id"])]
+        assert 0 <= row["score"] <= 1 and (row["held_out"], row["predicted"]) == (
+            held_out(doc_id), row["score"] >= threshold
+        )
+    pairs = [
+        (row[column], scored[row["doc_id"]]["predicted"])
+        for row in stored(data_dir, "labels") if held_out(row["doc_id"])
+    ]
     for label in (0, 1):
         right = 2 * pairs.count((label, label))
         assert right / (right + pairs.count((0, 1)) + pairs.count((1, 0))) >= least_f1
@@ -85,7 +94,9 @@ def test_disguises_are_undone(toxicity_model, disguised):
 
 def test_plain_text_is_only_lower_cased(toxicity_model):
     texts = ["", " ", "The tall tree!! In 2001, $100 | 3.14", "漢字 é\n", prose("plain", 3000)]
-    assert Restorer(toxicity_model.letter_costs).restore(pa.array(texts)).to_pylist() == [text.lower() for text in texts]
+    assert Restorer(toxicity_model.letter_costs).restore(pa.array(texts)).to_pylist() == [
+        text.lower() for text in texts
+    ]
 
 
 def test_one_disguised_insult_is_found_at_the_end_of_a_long_text(spark, toxicity_model):

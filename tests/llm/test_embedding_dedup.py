@@ -20,7 +20,9 @@ def at_cosine(vectors: np.ndarray, cosine: float, random: np.random.Generator) -
 
 
 def found(spark, vectors: np.ndarray, **options) -> tuple[np.ndarray, np.ndarray]:
-    rows = keyed(embedding_dedup.near_duplicates(frame(spark, VECTORS, enumerate(vectors.tolist())), **options), "vec_id")
+    rows = keyed(
+        embedding_dedup.near_duplicates(frame(spark, VECTORS, enumerate(vectors.tolist())), **options), "vec_id"
+    )
     return np.array([(rows[number]["n_links"], rows[number]["component_id"]) for number in range(len(vectors))]).T
 
 
@@ -52,7 +54,10 @@ def test_copies_tight_clumps_loose_clumps_and_chains_are_counted_exactly(spark):
     chain = [bases[3:4]]
     for _ in range(30):
         chain.append(at_cosine(chain[-1], 0.96, random))
-    clumps = [at_cosine(bases[[base] * size], cosine, random) for base, size, cosine in [(0, 200, 0.995), (0, 40, 0.93), (1, 90, 0.95)]]
+    clumps = [
+        at_cosine(bases[[base] * size], cosine, random)
+        for base, size, cosine in [(0, 200, 0.995), (0, 40, 0.93), (1, 90, 0.95)]
+    ]
     vectors = random.permutation(np.vstack([bases, *clumps, bases[[0] * 50 + [2] * 20], *chain]))
     linked = vectors @ vectors.T >= 0.9
     links, components = found(spark, vectors, recall=1 - 1e-7, block_rows=60)
@@ -62,7 +67,9 @@ def test_copies_tight_clumps_loose_clumps_and_chains_are_counted_exactly(spark):
 
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    rows = [*enumerate(unusable * 2), (20, [1e200, 1e200]), (21, [1e-200, 1e-200, 0.0]), *[(22, [1.0])] * 2, (None, [1.0])]
+    rows = [
+        *enumerate(unusable * 2), (20, [1e200, 1e200]), (21, [1e-200, 1e-200, 0.0]), *[(22, [1.0])] * 2, (None, [1.0]),
+    ]
     vectors = frame(spark, VECTORS, rows).selectExpr("*", "1 as node", "null as copies", "'x' as keys")
     assert tuples(embedding_dedup.near_duplicates(vectors)) == {
         *((number, 0, number, True) for number in (*range(12), 22, None)), (20, 1, 20, True), (21, 1, 20, False),

@@ -19,7 +19,9 @@ def by_brute_force(texts: dict[int, str], min_documents: int) -> dict[int, str]:
         for line in text.split("\n"):
             holders[line].add(doc_id)
     return {
-        doc_id: "\n".join(line for line in text.split("\n") if len(holders[line]) < min_documents or doc_id == max(holders[line]))
+        doc_id: "\n".join(
+            line for line in text.split("\n") if len(holders[line]) < min_documents or doc_id == max(holders[line])
+        )
         for doc_id, text in texts.items()
     }
 
@@ -37,7 +39,9 @@ def test_a_filter_holds_what_was_added_and_forgets_what_was_removed():
 
 
 def test_the_query_equals_its_sql(spark, data_dir):
-    assert_same_rows(records(queries.repeated_lines(spark, data_dir)), run_on_documents(data_dir, queries_sql.REPEATED_LINES))
+    assert_same_rows(
+        records(queries.repeated_lines(spark, data_dir)), run_on_documents(data_dir, queries_sql.REPEATED_LINES)
+    )
 
 
 def test_keys_thresholds_and_the_document_that_keeps_a_line(spark):

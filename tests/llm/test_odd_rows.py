@@ -25,7 +25,9 @@ ROWS = [
 
 
 def labels_of(docs):
-    return frame(docs.sparkSession, "doc_id long, quality int, toxic int", [(1, 1, 0), (4, 1, 1), (5, 1, None), (None, 0, 0)])
+    return frame(
+        docs.sparkSession, "doc_id long, quality int, toxic int", [(1, 1, 0), (4, 1, 1), (5, 1, None), (None, 0, 0)]
+    )
 
 
 OPERATORS = {

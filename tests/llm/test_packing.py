@@ -59,16 +59,25 @@ def test_the_plan_is_tighter_than_best_fit_and_short_for_any_corpus():
 
 def test_only_longer_documents_are_cut_and_sequences_hold_their_ids(spark):
     pieces = packing.cut_pieces(documents(spark, [None, " a" * 3, " a" * 4, " a" * 7]), TOKENIZER, capacity=4)
-    assert tuples(pieces.drop("ids")) == {(0, 0, 0, 1), (1, 0, 0, 4), (2, 0, 0, 1), (2, 1, 1, 4), (3, 0, 0, 4), (3, 1, 4, 4)}
-    sequences = [np.frombuffer(row["ids"], "<u4").tolist() for row in records(packing.assemble(packing.pack(pieces, 4)))]
+    assert tuples(pieces.drop("ids")) == {
+        (0, 0, 0, 1), (1, 0, 0, 4), (2, 0, 0, 1), (2, 1, 1, 4), (3, 0, 0, 4), (3, 1, 4, 4),
+    }
+    sequences = [
+        np.frombuffer(row["ids"], "<u4").tolist() for row in records(packing.assemble(packing.pack(pieces, 4)))
+    ]
     assert sorted(map(sorted, sequences)) == [[2, 257], *[[2, 257, 257, 257]] * 3, [257] * 4]
 
 
 def test_placement_does_not_depend_on_partitions_and_takes_repeated_rows(spark):
-    rows = [(number // 2, 0, length) for number, length in enumerate(random.Random(0).choices([1, 2, 3, 3, 3, 7, 10], k=2000))]
+    rows = [
+        (number // 2, 0, length)
+        for number, length in enumerate(random.Random(0).choices([1, 2, 3, 3, 3, 7, 10], k=2000))
+    ]
     other_session = spark.newSession()
     other_session.conf.set("spark.sql.shuffle.partitions", "3")
-    one, other = (records(packing.pack(frame(*each), 10)) for each in [(spark, PIECES, rows), (other_session, PIECES, rows[::-1])])
+    one, other = (
+        records(packing.pack(frame(*each), 10)) for each in [(spark, PIECES, rows), (other_session, PIECES, rows[::-1])]
+    )
     assert sorted(tuple(row.values()) for row in one) == sorted(tuple(row.values()) for row in other)
     assert len(one) == len(rows)
     assert count_gapless_sequences(one, 10) <= best_fit_decreasing([length for *_, length in rows], 10)

@@ -55,16 +55,24 @@ def test_the_fixed_rules(spark):
 def test_formats_are_learned_from_the_corpus_and_spare_words_and_numbers(spark):
     *labelled, bare = drawn("", HEX, 18, 60)
     corpus = [*map(prose, range(600)), *(f"{prose(secret)} password={secret}" for secret in labelled)]
-    texts = [f"It is {bare}.", "internationalisation 4676148149599583 ---------------- ANBERTIONMARUSING", prose("clean", 900)]
+    texts = [
+        f"It is {bare}.",
+        "internationalisation 4676148149599583 ---------------- ANBERTIONMARUSING",
+        prose("clean", 900),
+    ]
     scanner = SecretScanner.train(documents(spark, corpus + texts))
     assert spans_of(scanner, spark, texts) == [[("format", 6, 24)], [], []]
     redacted = scanner.redact(documents(spark, [f"{bare} and token={'f' * 24}, token=abcdef", "clean"]))
-    assert keyed(redacted.select("row.doc_id", "text"), "doc_id", "text") == {0: "[REDACTED] and [REDACTED], [REDACTED]", 1: "clean"}
+    assert keyed(redacted.select("row.doc_id", "text"), "doc_id", "text") == {
+        0: "[REDACTED] and [REDACTED], [REDACTED]", 1: "clean",
+    }
 
 
 def test_a_format_that_no_rule_knows_is_learned_from_given_credentials(spark):
     keys = drawn("tok_live_", string.ascii_letters + string.digits, 24, 240)
-    credentials = frame(spark, "kind string, secret string", [*(("service", key) for key in keys[40:]), (None, "x"), ("x", None)])
+    credentials = frame(
+        spark, "kind string, secret string", [*(("service", key) for key in keys[40:]), (None, "x"), ("x", None)]
+    )
     scanner = SecretScanner.train(documents(spark, map(prose, range(300))), credentials)
     assert spans_of(scanner, spark, keys[:40]) == [[("format", 0, 33)]] * 40
 

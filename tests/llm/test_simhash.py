@@ -62,6 +62,16 @@ def test_the_query_on_whole_tables(spark, data_dir):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other, third, fourth = map(prose, range(4))
-    rows = [(5, one), (2, one.upper()), (None, one), (7, other), (7, other), (None, third), (None, fourth), (8, None), (9, " ")]
+    rows = [
+        (5, one),
+        (2, one.upper()),
+        (None, one),
+        (7, other),
+        (7, other),
+        (None, third),
+        (None, fourth),
+        (8, None),
+        (9, " "),
+    ]
     kept = simhash.drop_near_duplicates(frame(spark, DOCUMENTS, rows))
     assert tuples(kept) == {(2, one.upper()), (7, other), (None, third), (None, fourth), (8, None)}
