@@ -209,7 +209,7 @@ def _add_mailing_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     for part in ("--gov-level", "--func-area", "--state"):
         shortlist.add_argument(part)
     sent = command("mark-sent", "mark the network picks of today's digest as sent", _mark_sent)
-    sent.add_argument("--id", dest="ids", action="append", default=[], help="may be repeated (default: the latest five)")
+    sent.add_argument("--id", dest="ids", action="append", default=[], help="may be repeated (default: the latest)")
     for name, summary, job in [
         ("lists", "write each subscriber's postings for the mail tool", mailing.write_subscriber_lists),
         ("fits", "write each subscriber's best-fitting postings", mailing.write_best_fits),

@@ -68,4 +68,5 @@ def is_xml_document(text: Column) -> Column:
 def without_prefix(text: Column, namespace: str, element: str) -> Column:
     """XML text in which an element of a namespace is called ``_<element>``, whatever prefix it had."""
     prefix = F.regexp_extract(text, rf"""xmlns:([\w.-]+)\s*=\s*["']{re.escape(namespace)}["']""", 1)
-    return F.regexp_replace(text, F.concat(F.lit(r"(</?)\Q"), prefix, F.lit(rf"\E:{element}(?=[\s/>])")), f"$1_{element}")
+    tags = F.concat(F.lit(r"(</?)\Q"), prefix, F.lit(rf"\E:{element}(?=[\s/>])"))
+    return F.regexp_replace(text, tags, f"$1_{element}")

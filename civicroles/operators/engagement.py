@@ -70,6 +70,7 @@ def school_engagement(actions: DataFrame, subscribers: DataFrame) -> DataFrame:
     )
     sign_ups = members.groupBy("school", utc_week("created_at").alias("week_start")).count()
     # A school has at most two rows per calendar week here, however many subscribers it has.
-    so_far = F.sum("count").over(Window.partitionBy("school").orderBy(F.asc_nulls_first("week_start")))
-    weeks = activity.unionByName(sign_ups, allowMissingColumns=True).withColumn("signed_up", F.coalesce(so_far, F.lit(0)))
+    by_week = Window.partitionBy("school").orderBy(F.asc_nulls_first("week_start"))
+    signed_up = F.coalesce(F.sum("count").over(by_week), F.lit(0))
+    weeks = activity.unionByName(sign_ups, allowMissingColumns=True).withColumn("signed_up", signed_up)
     return weeks.where("engaged > 0").select("school", "week_start", "signed_up", *activity.columns[2:])

@@ -61,7 +61,8 @@ def feed_outages(responses: DataFrame, searches: DataFrame) -> DataFrame:
     per_search = checkpoint(responses.groupBy(*SEARCH).agg(*(count.alias(name) for name, count in counts.items())))
     planned = searches.select("source", "query_no", F.lit(True).alias("planned"))
     per_run = per_search.join(planned, ["source", "query_no"], "left").groupBy(run).agg(
-        F.count_if(F.col("planned") & items.isNotNull()).alias("answered"), *(F.sum(name).alias(name) for name in counts)
+        F.count_if(F.col("planned") & items.isNotNull()).alias("answered"),
+        *(F.sum(name).alias(name) for name in counts),
     )
     grid = (
         searches.groupBy("source").agg(F.count("*").alias("planned_searches"))
@@ -89,8 +90,9 @@ def search_completeness(responses: DataFrame) -> DataFrame:
     Its ``status`` is 'failed' without a good page, 'finished' once the provider's total or an empty
     page is reached, 'unknown' without a total, and else 'cut_off'.
     """
-    copy = F.when(F.col("item_count").isNotNull(), F.struct("fetched_at", "response_id", "item_count", "reported_total"))
-    page, is_kept = F.col("page"), F.col("kept").isNotNull()
+    page, total, items = F.col("page"), F.col("reported_total"), F.col("item_count")
+    copy = F.when(items.isNotNull(), F.struct("fetched_at", "response_id", items, total))
+    is_kept, kept_total = F.col("kept").isNotNull(), F.col("kept.reported_total")
     # The pages of one search are fetched one after another, so a task can hold their numbers.
     kept_so_far = F.count_if(is_kept & (page > 0)).over(Window.partitionBy(*SEARCH).orderBy("page"))
     searches = (
@@ -100,12 +102,11 @@ def search_completeness(responses: DataFrame) -> DataFrame:
         .agg(
             F.count("kept").alias("good_pages"),
             F.coalesce(F.sum("kept.item_count"), F.lit(0)).alias("item_count"),
-            F.max_by("kept.reported_total", F.when(F.col("kept.reported_total").isNotNull(), page)).alias("reported_total"),
+            F.max_by(kept_total, F.when(kept_total.isNotNull(), page)).alias("reported_total"),
             (F.count_if("gapless") + 1).cast("int").alias("next_page"),
             F.min(F.when(F.col("kept.item_count") == 0, page)).alias("first_empty"),
         )
     )
-    total, items = F.col("reported_total"), F.col("item_count")
     status = first_match(
         [
             (F.col("good_pages") == 0, "failed"),
@@ -114,10 +115,8 @@ def search_completeness(responses: DataFrame) -> DataFrame:
         ],
         "cut_off",
     )
-    missing = F.when(total <= items, 0).otherwise(total - items)
-    return searches.select(
-        *SEARCH, "good_pages", "item_count", "reported_total", missing.alias("missing_items"), "next_page", status.alias("status")
-    )
+    missing = F.when(total <= items, 0).otherwise(total - items).alias("missing_items")
+    return searches.select(*SEARCH, "good_pages", items, total, missing, "next_page", status.alias("status"))
 
 
 def sync_health(sync_log: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """From whole provider responses to single items."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +39,8 @@ def open_responses(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def summarize_responses(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each response once, with its ``item_count`` (null if it failed) and the ``reported_total`` of its search."""
-    paths = {feed.total_at for feed in feeds if not feed.is_rss}
-    total = first_match(
-        (F.col("source").isin([f.name for f in feeds if f.total_at == path and not f.is_rss]), _json_value(path, "bigint"))
-        for path in sorted(paths)
-    )
+    json_feeds = [feed for feed in feeds if not feed.is_rss]
+    total = _by_path(json_feeds, lambda feed: feed.total_at, lambda path: _json_value(path, "bigint"))
     counted = pages.select(*RESPONSE, F.array_size(_items(feeds)).alias("item_count"), total.alias("reported_total"))
     return computed_once(counted).distinct()
 
@@ -62,11 +59,14 @@ def response_items(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def _items(feeds: Sequence[Feed]) -> Column:
     """The texts of a response's items; null unless it is a well-formed answer of one of these feeds."""
-    envelopes = {feed.items_at: [f.name for f in feeds if f.items_at == feed.items_at] for feed in feeds}
-    return first_match(
-        (F.col("http_status").eqNullSafe(200) & F.col("source").isin(names), _json_items(path) if path else _rss_items())
-        for path, names in envelopes.items()
-    )
+    items = _by_path(feeds, lambda feed: feed.items_at, lambda path: _json_items(path) if path else _rss_items())
+    return F.when(F.col("http_status") == 200, items)
+
+
+def _by_path(feeds: Sequence[Feed], path_of: Callable[[Feed], str | None], read: Callable[[str], Column]) -> Column:
+    """What ``read`` finds at the path of each row's feed. Feeds with the same path share an expression."""
+    sharing = {path_of(feed): [other.name for other in feeds if path_of(other) == path_of(feed)] for feed in feeds}
+    return first_match((F.col("source").isin(names), read(path)) for path, names in sharing.items())
 
 
 def _json_value(path: str, data_type: str) -> Column:

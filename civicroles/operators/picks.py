@@ -25,7 +25,7 @@ def planned_for_week(picks: DataFrame, now: datetime) -> DataFrame:
 
 
 def mark_sent(picks: DataFrame, now: datetime, ids: Sequence[str] = ()) -> DataFrame:
-    """Set ``included`` on the unsent picks with these ids, or else on ``latest_unsent``; stamp and flag them as ``marked``."""
+    """Include, stamp and flag as ``marked`` the unsent picks with these ids, or else ``latest_unsent``."""
     carried = picks.where(F.col("id").isin(list(ids)) & ~holds("included")) if ids else latest_unsent(picks)
     sent, marked = carried.select("id", F.lit(True).alias("marked")), holds("marked")
     return picks.join(F.broadcast(sent), "id", "left").withColumns({

@@ -42,8 +42,8 @@ def cluster_unknowns(jobs: DataFrame, clusters: int | None = None, seed: int = 0
     sizes = postings.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     numbered = top(sizes, [F.desc("cluster_size"), "cluster"], clusters, "cluster_no")
     described = numbered.join(_top_terms(postings, total), "cluster", "left")
-    labelled = postings.join(F.broadcast(described), "cluster").withColumn("top_terms", F.coalesce("top_terms", F.array()))
-    return labelled.select(
+    described = described.withColumn("top_terms", F.coalesce("top_terms", F.array()))
+    return postings.join(F.broadcast(described), "cluster").select(
         "id", "source", "title", "organization", "cluster_no", "cluster_size", "top_terms",
         F.array_intersect("top_terms", "terms").alias("shared_terms"),
     )
@@ -58,7 +58,8 @@ def _terms() -> Column:
 
 
 def _assigned(postings: DataFrame, total: int, clusters: int, seed: int) -> DataFrame:
-    counted = HashingTF(numFeatures=hash_width(postings, clusters), inputCol="terms", outputCol="counts").transform(postings)
+    hashing = HashingTF(numFeatures=hash_width(postings, clusters), inputCol="terms", outputCol="counts")
+    counted = hashing.transform(postings)
     rarity = IDF(minDocFreq=2, inputCol="counts").fit(counted).idf.toArray()
     # A term groups postings best if it is neither in nearly all of them nor in only a handful.
     weights = Vectors.dense(rarity * (math.log(total + 1) - rarity))
@@ -72,9 +73,9 @@ def _assigned(postings: DataFrame, total: int, clusters: int, seed: int) -> Data
 
 def _top_terms(assigned: DataFrame, total: int) -> DataFrame:
     """Per cluster, the terms with the greatest sum of TF-IDF weights."""
-    uses = assigned.select("cluster", F.explode(F.array_distinct("terms")).alias("term")).groupBy("cluster", "term").count()
+    uses = assigned.select("cluster", F.explode(F.array_distinct("terms")).alias("term"))
     rarity = F.log(total / F.sum("count").over(Window.partitionBy("term")))
     emphasis = F.when(F.col("term").startswith(f"{EMPLOYER}:"), EMPLOYER_WEIGHT).otherwise(1)
-    weighted = uses.withColumn("weight", F.col("count") * rarity * emphasis)
+    weighted = uses.groupBy("cluster", "term").count().withColumn("weight", F.col("count") * rarity * emphasis)
     best = top_per_group(weighted, ["cluster"], [F.desc("weight"), "term"], TOP_TERMS)
     return best.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "term")))["term"].alias("top_terms"))

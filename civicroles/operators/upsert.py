@@ -39,8 +39,8 @@ def with_blocked(rows: DataFrame, blocklist: DataFrame | None) -> DataFrame:
     """Add ``blocked``: whether the employer's whole name is one of the distinct terms of the blocklist."""
     if blocklist is None:
         return rows.withColumn("blocked", F.lit(False))
-    matched = rows.join(blocklist.select(F.col("term").alias("blocked")), fold("organization") == F.col("blocked"), "left")
-    return matched.withColumn("blocked", F.col("blocked").isNotNull())
+    matched = rows.join(blocklist, fold("organization") == F.col("term"), "left")
+    return matched.withColumn("blocked", F.col("term").isNotNull()).drop("term")
 
 
 def run_winners(incoming: DataFrame, blocklist: DataFrame | None = None, order: str = "row_no") -> DataFrame:
@@ -131,8 +131,8 @@ def revise(current: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame
         return first_match([*ladder, (refetched & F.lit(name in MERGED_COLUMNS), F.coalesce(new, now))], now)
 
     every_column = dict.fromkeys([*columns, *current.drop(*POSTING_KEY).columns])
-    withdrawn = F.col("new").isNull() & ~overtaken
-    return rows.select(*POSTING_KEY, *(revised(name).alias(name) for name in every_column), withdrawn.alias("withdrawn"))
+    withdrawn = (F.col("new").isNull() & ~overtaken).alias("withdrawn")
+    return rows.select(*POSTING_KEY, *(revised(name).alias(name) for name in every_column), withdrawn)
 
 
 def merge_outcomes(

@@ -44,7 +44,8 @@ def blank_records(runs: DataFrame, now: datetime, error: Column | None = None) -
 def failure_records(warehouse: Warehouse, failures: Mapping[str, str], now: datetime) -> DataFrame:
     """Records of feeds that could not be read. They belong to no run, and so are never replaced."""
     rows = ({"source": source, "error": error} for source, error in failures.items())
-    return blank_records(literal_rows(warehouse.spark, rows, "run_date date, source string, error string"), now, F.col("error"))
+    failed = literal_rows(warehouse.spark, rows, "run_date date, source string, error string")
+    return blank_records(failed, now, F.col("error"))
 
 
 def write_records(warehouse: Warehouse, counted: Sequence[DataFrame] = (), blank: Sequence[DataFrame] = ()) -> Written:

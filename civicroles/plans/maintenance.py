@@ -92,7 +92,8 @@ def deactivate_foreign(warehouse: Warehouse) -> Written:
 
 def deactivate_placeless(warehouse: Warehouse) -> Written:
     """Deactivate postings with an empty state and no country."""
-    return rework(warehouse, "no_location", deactivation.deactivate_placeless, deactivated=deactivated_by("no_location"))
+    step = "no_location"
+    return rework(warehouse, step, deactivation.deactivate_placeless, deactivated=deactivated_by(step))
 
 
 def reclassify(warehouse: Warehouse) -> Written:

@@ -14,7 +14,8 @@ def train(warehouse: Warehouse, learner: Learner) -> Written:
     model = learner.fit(examples)
     warehouse.table(f"models/{learner.name}").save(model.save)
     predictions = warehouse.table(f"predictions/{learner.name}")
-    return predictions.replace(learner.predict(model, examples), "train", {**learner.quality(), **learner.convergence(model)})
+    metrics = {**learner.quality(), **learner.convergence(model)}
+    return predictions.replace(learner.predict(model, examples), "train", metrics)
 
 
 def score(warehouse: Warehouse, learner: Learner) -> Written:

@@ -31,5 +31,5 @@ def write_history(warehouse: Warehouse) -> Written:
 
 def write_tracker(warehouse: Warehouse, now: datetime) -> Written:
     """Write ``application_tracker`` for the dashboard, which knows subscribers only by their id."""
-    tables = map(warehouse.read, ("job_actions", "subscribers", "jobs"))
-    return warehouse.table("application_tracker").replace(privacy.refuse_private(engagement.track_applications(*tables, now)))
+    tracker = engagement.track_applications(*map(warehouse.read, ("job_actions", "subscribers", "jobs")), now)
+    return warehouse.table("application_tracker").replace(privacy.refuse_private(tracker))

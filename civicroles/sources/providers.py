@@ -63,7 +63,8 @@ class Endpoint:
     @property
     def is_paged(self) -> bool:
         """Whether requests name a page. If not, the first answer is the whole search."""
-        return any("page" in Template(part or "").get_identifiers() for part in (self.url, self.body, *self.headers.values()))
+        templates = (self.url, self.body or "", *self.headers.values())
+        return any("page" in Template(template).get_identifiers() for template in templates)
 
     def request(self, keyword: str | None, location: str | None, page: int) -> Request:
         """The request for one page of a search, each value escaped for where it stands."""

@@ -45,31 +45,15 @@ def stream_sync(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
 
 def merge_batch(warehouse: Warehouse, items: DataFrame) -> None:
     """Merge one batch of landed items. Merging it again, after a stop at any point, changes no row."""
-    jobs, listings = warehouse.table("jobs").with_all_columns(), warehouse.table("streamed_listings")
-    origins = warehouse.table("streamed_origins")
+    listings, origins = warehouse.table("streamed_listings"), warehouse.table("streamed_origins")
     with staging(warehouse.spark) as stage:
         firsts = ingest.first_listings(screen(warehouse, items, DAILY_FEEDS, stage))
         postings = ingest.to_postings(firsts, DAILY_FEEDS, warehouse.keywords.org_types(), warehouse.states)
         fresh = stage(upsert.enrich(postings, warehouse.keywords.sectors).drop("categories"))
-
-        def merged(stored: DataFrame, standing: DataFrame) -> DataFrame:
-            return upsert.merge_touched(stored, upsert.run_winners(standing, warehouse.blocklist, "item_id"))
-
-        if not origins.exists():
-            touched = _postings_of(fresh)
-            noted = origins.append(touched.join(_rows_of(jobs.read_or_empty(), touched), list(POSTING_KEY), "left"))
-            jobs.upsert(merged(noted.rows.where("id is not null"), fresh), STREAM_TAG)
+        if origins.exists():
+            _merge_later_batch(warehouse, fresh, stage)
         else:
-            touched, earlier = earlier_listings(listings.read_or_empty(), fresh, stage)
-            current, known = (stage(_rows_of(table.read_or_empty(), touched)) for table in (jobs, origins))
-            unknown = touched.join(known, list(POSTING_KEY), "left_anti").join(current, list(POSTING_KEY), "left")
-            origin = union_all([known, origins.append(unknown).rows]).select(known.columns).where("id is not null")
-            before, after = (
-                merged(origin, measured_join(first_per_group(seen, LISTING, ["item_id"]), touched, POSTING_KEY, "item_id"))
-                for seen in (earlier, union_all([earlier, fresh]))
-            )
-            revised = stage(upsert.revise(current, before, after))
-            jobs.upsert(revised.where("not withdrawn").drop("withdrawn"), STREAM_TAG, revised.where("withdrawn"))
+            _merge_first_batch(warehouse, fresh)
         listings.append(fresh, partition_by=["run_date"])
     listings.compact(partition_by=["run_date"])
     origins.compact()
@@ -87,6 +71,38 @@ def earlier_listings(seen: DataFrame, fresh: DataFrame, stage: Stage) -> tuple[D
     return touched, stage(on_days_of(seen, claimed).join(claimed, list(LISTING), "left_semi"))
 
 
+def _merge_first_batch(warehouse: Warehouse, fresh: DataFrame) -> None:
+    jobs, touched = warehouse.table("jobs").with_all_columns(), _postings_of(fresh)
+    origins = _note_origins(warehouse, touched, _rows_of(jobs.read_or_empty(), touched))
+    jobs.upsert(_merged(warehouse, origins, fresh), STREAM_TAG)
+
+
+def _merge_later_batch(warehouse: Warehouse, fresh: DataFrame, stage: Stage) -> None:
+    jobs = warehouse.table("jobs").with_all_columns()
+    touched, earlier = earlier_listings(warehouse.read_or_empty("streamed_listings"), fresh, stage)
+    current = stage(_rows_of(jobs.read_or_empty(), touched))
+    known = stage(_rows_of(warehouse.read("streamed_origins"), touched))
+    noted = _note_origins(warehouse, touched.join(known, list(POSTING_KEY), "left_anti"), current)
+    origins = union_all([known, noted]).select(known.columns)
+
+    def merged(seen: DataFrame) -> DataFrame:
+        standing = first_per_group(seen, LISTING, ["item_id"])
+        return _merged(warehouse, origins, measured_join(standing, touched, POSTING_KEY, "item_id"))
+
+    revised = stage(upsert.revise(current, merged(earlier), merged(union_all([earlier, fresh]))))
+    jobs.upsert(revised.where("not withdrawn").drop("withdrawn"), STREAM_TAG, deleted=revised.where("withdrawn"))
+
+
+def _note_origins(warehouse: Warehouse, postings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep postings as the stream first finds them; one that is not stored has no ``id``."""
+    return warehouse.table("streamed_origins").append(postings.join(stored, list(POSTING_KEY), "left")).rows
+
+
+def _merged(warehouse: Warehouse, origins: DataFrame, standing: DataFrame) -> DataFrame:
+    winners = upsert.run_winners(standing, warehouse.blocklist, "item_id")
+    return upsert.merge_touched(origins.where("id is not null"), winners)
+
+
 def _postings_of(items: DataFrame) -> DataFrame:
     return items.select(*POSTING_KEY).distinct()
 

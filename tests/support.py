@@ -106,7 +106,9 @@ def keyed(rows, key: str = "id", column: str | None = None) -> dict:
 
 def tuples(rows) -> set[tuple]:
     """The values of rows, none of which may repeat; a list becomes a tuple."""
-    found = [tuple(tuple(value) if isinstance(value, list) else value for value in row.values()) for row in records(rows)]
+    found = [
+        tuple(tuple(value) if isinstance(value, list) else value for value in row.values()) for row in records(rows)
+    ]
     assert len(set(found)) == len(found), "a row repeats"
     return set(found)
 

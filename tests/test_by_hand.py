@@ -66,21 +66,33 @@ def test_entry_level_of_stored_rows(run):
 
 def test_only_an_empty_state_without_any_country_is_no_location(run):
     jobs = [
-        job("nowhere", location_state=""), job("null state"), job("empty country", location_state="", location_country=""),
+        job("nowhere", location_state=""),
+        job("null state"),
+        job("empty country", location_state="", location_country=""),
         job("undecided", location_state="", is_active=None),
     ]
     assert tuples(run(maintenance.cleanup_no_location, jobs=jobs)) == {
-        ("nowhere", False, "no_location"), ("null state", True, None), ("empty country", True, None), ("undecided", None, None),
+        ("nowhere", False, "no_location"),
+        ("null state", True, None),
+        ("empty country", True, None),
+        ("undecided", None, None),
     }
 
 
 def test_upsert_outcomes(run):
     as_merged = {"sector": "government"}
-    jobs = [job("same", **as_merged), job("asleep", **as_merged, is_active=None), job("retitled", **as_merged, title="Old")]
+    jobs = [
+        job("same", **as_merged), job("asleep", **as_merged, is_active=None), job("retitled", **as_merged, title="Old"),
+    ]
     arriving = [
         incoming(1, 14, None, organization="Acme Staffing"), incoming(2, 14, ""),
-        incoming(3, 14, "new", organization=" ACME staffing"), incoming(4, 14, "new"), incoming(5, 14, "new", title="Lost"),
-        incoming(6, 14, "same"), incoming(6, 14, "same"), incoming(7, 14, "asleep"), incoming(8, 14, "retitled", title=""),
+        incoming(3, 14, "new", organization=" ACME staffing"),
+        incoming(4, 14, "new"),
+        incoming(5, 14, "new", title="Lost"),
+        incoming(6, 14, "same"),
+        incoming(6, 14, "same"),
+        incoming(7, 14, "asleep"),
+        incoming(8, 14, "retitled", title=""),
         incoming(9, 15, "new"), incoming(10, 15, "asleep", title="Cook"), incoming(11, 15, "new", source="adzuna"),
     ]
     assert tuples(run(sync.upsert_outcomes, jobs=jobs, incoming_jobs=arriving)) == {
@@ -113,7 +125,12 @@ def test_job_stats(run):
 
 def test_harvest_coverage(run):
     searches = [(1, "jooble", "policy", None), (2, "usajobs", None, None)]
-    items = [*[item(1, "jooble", None)] * 2, item(2, "jooble", "{}"), item(3, "jooble", "{}", page=3), item(4, "usajobs", "{}", 15, query_no=2)]
+    items = [
+        *[item(1, "jooble", None)] * 2,
+        item(2, "jooble", "{}"),
+        item(3, "jooble", "{}", page=3),
+        item(4, "usajobs", "{}", 15, query_no=2),
+    ]
     search = ("jooble", "policy", None)
     assert tuples(run(feeds.harvest_coverage, harvest_queries=searches, feed_items=items)) == {
         (day(14), 1, 1, *search, 2, False, 3), (day(14), 1, 2, *search, 0, True, 3),
@@ -122,7 +139,11 @@ def test_harvest_coverage(run):
 
 
 def test_rule_hits(run):
-    ladder = [rule(1, "local", org_names=["Town"]), rule(2, "deactivate", sources=["adzuna"]), rule(3, "state", no_location=True)]
+    ladder = [
+        rule(1, "local", org_names=["Town"]),
+        rule(2, "deactivate", sources=["adzuna"]),
+        rule(3, "state", no_location=True),
+    ]
     jobs = [
         unknown("first", organization="Town"), unknown("both", organization="Town", source="adzuna"),
         unknown("second", source="adzuna"), unknown("none"), job("typed", source="adzuna", organization_type="state"),
@@ -133,7 +154,12 @@ def test_rule_hits(run):
 
 
 def test_keyword_audit(run):
-    terms = [(1, "org_type", "federal", "epa"), (2, "org_type", "local", "city "), (3, "org_type", "state", "x"), (4, "public", None, "epa")]
+    terms = [
+        (1, "org_type", "federal", "epa"),
+        (2, "org_type", "local", "city "),
+        (3, "org_type", "state", "x"),
+        (4, "public", None, "epa"),
+    ]
     jobs = [
         job("a", organization="EPA", title="Department", organization_type="federal", is_active=False),
         job("b", organization="Department", title="Electricity"),
@@ -146,7 +172,12 @@ def test_keyword_audit(run):
 
 def test_blocklist_report(run):
     terms = [(1, "blocklist", None, "acme"), (2, "blocklist", None, "acme"), (3, "blocklist", None, "nobody")]
-    jobs = [job("a", organization="\xa0ACME"), job("b", organization="acme", is_active=None), job("c", organization="Acme Inc"), job("d")]
+    jobs = [
+        job("a", organization="\xa0ACME"),
+        job("b", organization="acme", is_active=None),
+        job("c", organization="Acme Inc"),
+        job("d"),
+    ]
     arriving = [*[incoming(1, 14, "p", organization="Acme")] * 2, incoming(2, 14, "", organization="Acme")]
     assert tuples(run(reports.blocklist_report, jobs=jobs, incoming_jobs=arriving, keyword_terms=terms)) == {
         ("acme", 1, 2, 1), ("nobody", 0, 0, 0),
@@ -164,11 +195,15 @@ COPIES = [
 
 def test_duplicate_groups(run):
     key = hashlib.md5(b"nurse|il").hexdigest()
-    assert tuples(run(reports.duplicate_groups, jobs=COPIES)) == {(key, 3, ("adzuna", "jooble"), 2, 1, "dated", "jooble")}
+    assert tuples(run(reports.duplicate_groups, jobs=COPIES)) == {
+        (key, 3, ("adzuna", "jooble"), 2, 1, "dated", "jooble"),
+    }
 
 
 def test_source_overlap(run):
-    assert tuples(run(reports.source_overlap, jobs=COPIES)) == {("jooble", "adzuna", 1, 2, 0.5), ("adzuna", "jooble", 1, 1, 1.0)}
+    assert tuples(run(reports.source_overlap, jobs=COPIES)) == {
+        ("jooble", "adzuna", 1, 2, 0.5), ("adzuna", "jooble", 1, 1, 1.0),
+    }
 
 
 def test_employer_aliases(run):
@@ -182,13 +217,18 @@ def test_employer_aliases(run):
         job("7", organization=" ", application_url="u"),
     ]
     assert tuples(run(reports.employer_aliases, jobs=jobs)) == {
-        ("a", 1, "b", 3, "local"), ("b", 2, "b", 3, "local"), ("c", 2, "b", 3, "local"), ("alone", 1, "alone", 1, "unknown"),
+        ("a", 1, "b", 3, "local"),
+        ("b", 2, "b", 3, "local"),
+        ("c", 2, "b", 3, "local"),
+        ("alone", 1, "alone", 1, "unknown"),
     }
 
 
 def test_frequent_unknown_phrases(run):
     texts = ["Night-shift, NIGHT shift", "night\nshift work", *[None] * 198]
-    jobs = [*(unknown(str(n), description=text) for n, text in enumerate(texts)), job("typed", description="shift work")]
+    jobs = [
+        *(unknown(str(n), description=text) for n, text in enumerate(texts)), job("typed", description="shift work"),
+    ]
     assert tuples(run(reports.frequent_unknown_phrases, jobs=jobs)) == {("night shift", 2)}
 
 
@@ -208,13 +248,23 @@ def test_top_unknown_employers(run):
 
 def test_unknown_employers_by_source(run):
     assert tuples(run(reports.unknown_employers_by_source, jobs=UNKNOWN_EMPLOYERS)) == {
-        (1, "adzuna", "z", 1), (2, "jooble", "", 3), (3, "jooble", "b", 2), (4, "jooble", "B", 1), (5, "jooble", "a", 1),
+        (1, "adzuna", "z", 1),
+        (2, "jooble", "", 3),
+        (3, "jooble", "b", 2),
+        (4, "jooble", "B", 1),
+        (5, "jooble", "a", 1),
     }
 
 
 def test_subscriber_stats(run):
     subscribers = [
-        {"subscriber_id": 1, "is_active": True, "gov_levels": ["state", "state", None], "func_areas": [], "school": "U"},
+        {
+            "subscriber_id": 1,
+            "is_active": True,
+            "gov_levels": ["state", "state", None],
+            "func_areas": [],
+            "school": "U",
+        },
         {"subscriber_id": 2, "is_active": True, "gov_levels": ["State"], "func_areas": [""], "school": ""},
         {"subscriber_id": 3, "is_active": None, "gov_levels": ["state"], "school": "U"},
     ]
@@ -225,9 +275,21 @@ def test_subscriber_stats(run):
 
 
 def test_network_picks_week(run):
-    entered = {"undated": (16, None), "b": (16, NOW), "a": (16, NOW), "first": (16, at(days=-1)), "tuesday": (17, NOW), "old": (9, NOW)}
-    picks = [{"id": name, "digest_week": day(week), "created_at": moment, "included": True} for name, (week, moment) in entered.items()]
-    assert keyed(run(digest.network_picks_week, network_picks=picks), column="pos") == {"first": 1, "a": 2, "b": 3, "undated": 4}
+    entered = {
+        "undated": (16, None),
+        "b": (16, NOW),
+        "a": (16, NOW),
+        "first": (16, at(days=-1)),
+        "tuesday": (17, NOW),
+        "old": (9, NOW),
+    }
+    picks = [
+        {"id": name, "digest_week": day(week), "created_at": moment, "included": True}
+        for name, (week, moment) in entered.items()
+    ]
+    assert keyed(run(digest.network_picks_week, network_picks=picks), column="pos") == {
+        "first": 1, "a": 2, "b": 3, "undated": 4,
+    }
 
 
 def offer(name, title="Policy Aide", state="IL", **columns):
@@ -237,7 +299,9 @@ def offer(name, title="Policy Aide", state="IL", **columns):
 OFFERS = [
     offer("open-ended", "BUDGET policy"), offer("b", closing_date=at(days=1)), offer("a", closing_date=at(days=1)),
     offer("remote", state="TX", is_remote=True, closing_date=at(days=2)), offer("far away", state="TX"),
-    offer("closing now", closing_date=NOW), offer("other word", "Finance"), offer("charity", organization_type="nonprofit"),
+    offer("closing now", closing_date=NOW),
+    offer("other word", "Finance"),
+    offer("charity", organization_type="nonprofit"),
     *(offer(f"law {n:02d}", "Attorney", organization_type="state") for n in range(11)),
 ]
 
@@ -252,7 +316,9 @@ def test_preference_top_picks(run):
 
 
 def test_preference_shortlist(run):
-    assert keyed(run(digest.preference_shortlist, jobs=OFFERS), column="pos") == {"remote": 1, "a": 2, "b": 3, "open-ended": 4}
+    assert keyed(run(digest.preference_shortlist, jobs=OFFERS), column="pos") == {
+        "remote": 1, "a": 2, "b": 3, "open-ended": 4,
+    }
 
 
 def test_board_sort_pages(run):
@@ -264,7 +330,11 @@ def test_board_sort_pages(run):
     ]
     places = run(board.board_sort_pages, jobs=jobs).where("id in ('low', 'high', 'inactive', 'blank 00', 'blank 23')")
     assert tuples(places) == {
-        *((sort, *place) for sort in ("newest", "salary") for place in [("blank 00", 1, 1), ("blank 23", 24, 1), ("high", 25, 1), ("low", 26, 2)]),
+        *(
+            (sort, *place)
+            for sort in ("newest", "salary")
+            for place in [("blank 00", 1, 1), ("blank 23", 24, 1), ("high", 25, 1), ("low", 26, 2)]
+        ),
         *(("closing", *place) for place in [("low", 1, 1), ("high", 2, 1), ("blank 00", 3, 1), ("blank 23", 26, 2)]),
     }
 
@@ -286,7 +356,8 @@ def acted(subscriber_id, job_id, action, **offset):
 
 def test_application_tracker(run):
     jobs = [
-        job("closed", closing_date=at(microseconds=-1), is_active=False), job("inactive", closing_date=NOW, is_active=None),
+        job("closed", closing_date=at(microseconds=-1), is_active=False),
+        job("inactive", closing_date=NOW, is_active=None),
         job("closing_soon", closing_date=at(days=7)), job("open"),
     ]
     actions = [
@@ -294,7 +365,9 @@ def test_application_tracker(run):
         acted(1, "open", "saved", days=-1), acted(1, "open", "applied", days=-2), acted(1, "closing_soon", "applied"),
         acted(1, "ignored", "Saved"), acted(2, "open", "saved"),
     ]
-    tracker = run(engagement.application_tracker, jobs=jobs, job_actions=actions * 2, subscribers=[{"subscriber_id": 1}])
+    tracker = run(
+        engagement.application_tracker, jobs=jobs, job_actions=actions * 2, subscribers=[{"subscriber_id": 1}]
+    )
     assert tuples(tracker.where("job_id = posting_status").select("job_id", "stage", "saved_at", "applied_at")) == {
         *((status, "saved", NOW, None) for status in ("gone", "closed", "inactive")),
         ("open", "applied", at(days=-1), at(days=-2)), ("closing_soon", "applied", None, NOW),

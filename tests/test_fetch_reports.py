@@ -49,7 +49,9 @@ def test_outages_are_told_apart_and_logged_once(spark, tmp_path):
     warehouse = make_warehouse(spark, tmp_path, harvest_queries=searches, feed_pages=responses, sync_log=[earlier] * 2)
     for _ in range(2):
         assert tuples(feeds.feed_outage_log(spark, warehouse).drop("run_date")) == {
-            ("usajobs", 1, 1, 0, 0, 0, 0, "silent"), ("jooble", 1, 1, 2, 2, 0, 0, "down"), ("jobicy", 1, 0, 2, 0, 2, 0, "empty"),
+            ("usajobs", 1, 1, 0, 0, 0, 0, "silent"),
+            ("jooble", 1, 1, 2, 2, 0, 0, "down"),
+            ("jobicy", 1, 0, 2, 0, 2, 0, "empty"),
             ("adzuna", 2, 1, 1, 0, 0, 2, "partial"), ("findwork", 1, 0, 3, 0, 1, 2, "ok"),
         }
     log = warehouse.read("sync_log")
@@ -95,9 +97,13 @@ def test_both_reports_agree_with_pythons_parsers(spark, data_dir):
         per_run[row["run_date"], row["source"]].append(found := content(row))
         per_search[row["run_date"], row["source"], row["query_no"]].update({row["page"]: found} if found else {})
 
-    outages = feeds.feed_outage_log(spark, data_dir).where("responses > 0").drop("planned_searches", "unanswered_searches", "status")
+    outages = feeds.feed_outage_log(spark, data_dir).where("responses > 0").drop(
+        "planned_searches", "unanswered_searches", "status"
+    )
     sizes = {run: [found and found[0] for found in contents] for run, contents in per_run.items()}
-    assert tuples(outages) == {(*run, len(n), n.count(None), n.count(0), sum(filter(None, n))) for run, n in sizes.items()}
+    assert tuples(outages) == {
+        (*run, len(n), n.count(None), n.count(0), sum(filter(None, n))) for run, n in sizes.items()
+    }
     assert tuples(feeds.search_completeness(spark, data_dir).drop("missing_items", "status")) == {
         (
             *search, len(pages), sum(items for items, _ in pages.values()),

@@ -225,8 +225,16 @@ def test_landing_numbers_items_in_fetch_order_and_only_once(spark, tmp_path):
 def test_a_place_is_found_by_its_namespace_whatever_the_prefix(spark, tmp_path):
     def placed(number, prefix, namespace):
         place = f"<{prefix}:location>Varwick, IL</{prefix}:location>"
-        return item(number, "idealist", f"<item xmlns:{prefix}='{namespace}'><title>Civic</title><link>{number}</link>{place}</item>")
-
-    items = [placed(1, "job", "http://feeds.example/ns/"), placed(2, "j", "http://feeds.example/ns/"), placed(3, "j", "urn:other")]
+        return item(
+            number,
+            "idealist",
+            f"<item xmlns:{prefix}='{namespace}'><title>Civic</title><link>{number}</link>{place}</item>",
+        )
+
+    items = [
+        placed(1, "job", "http://feeds.example/ns/"),
+        placed(2, "j", "http://feeds.example/ns/"),
+        placed(3, "j", "urn:other"),
+    ]
     postings = feeds.ingest_idealist(spark, make_warehouse(spark, tmp_path, feed_items=items))
     assert keyed(postings, "item_id", "location_state") == {1: "IL", 2: "IL", 3: ""}

@@ -115,6 +115,12 @@ def test_a_label_that_only_rare_words_carry_is_learned(spark):
 
 def test_a_small_employer_can_have_a_cluster_of_its_own(spark):
     employers = {"Large Staffing": 600, "Grand Logistics": 400, "Tiny Bakery": 3}
-    rows = [job(f"{name} {n}", organization=name, organization_type="unknown") for name in employers for n in range(employers[name])]
+    rows = [
+        job(f"{name} {n}", organization=name, organization_type="unknown")
+        for name in employers
+        for n in range(employers[name])
+    ]
     clustered = topics.cluster_unknowns(frame(spark, "jobs", rows), clusters=3)
-    assert keyed(clustered.select("organization", "cluster_size").distinct(), "organization", "cluster_size") == employers
+    assert keyed(
+        clustered.select("organization", "cluster_size").distinct(), "organization", "cluster_size"
+    ) == employers

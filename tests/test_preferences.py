@@ -89,7 +89,8 @@ def test_one_very_long_area_is_matched_without_cutting_up_every_text(spark, tmp_
     monkeypatch.delattr(preferences, "_matches_by_join")
     long_area = "x" * preferences.MAX_INLINE_LENGTH + " aide"
     subscribers = [
-        {"subscriber_id": number, "is_active": True, "func_areas": [area]} for number, area in enumerate([long_area, "cook"])
+        {"subscriber_id": number, "is_active": True, "func_areas": [area]}
+        for number, area in enumerate([long_area, "cook"])
     ]
     titles = {"whole": long_area, "start only": long_area.replace("aide", "cook")}
     jobs = [job(name, title=title, is_remote=True) for name, title in titles.items()]

@@ -18,7 +18,20 @@ from civicroles.sources.tables import StaleWriteError, Table
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming import sync, views
 from civicroles.streaming.runner import Intake
-from tests.support import NOW, assert_same_rows, at, frame, incoming, item, job, keyed, make_warehouse, plan, records, run_sql
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    at,
+    frame,
+    incoming,
+    item,
+    job,
+    keyed,
+    make_warehouse,
+    plan,
+    records,
+    run_sql,
+)
 
 STREAMS = {
     "sync": (sync.stream_sync, "feed_items", streams_sql.MERGED_JOBS),
@@ -127,9 +140,13 @@ def test_top_picks_take_newcomers_and_move_up_when_one_leaves(spark, tmp_path):
 
 def test_a_displaced_posting_leaves_although_another_job_wrote_in_between(spark, tmp_path):
     warehouse = make_warehouse(spark, tmp_path, jobs=[job("closed", title="As stored", closing_date=at(days=-1))])
-    sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(5, "a", "loser", "A"), listing(6, "b", "closed", "B")]))
+    sync.merge_batch(
+        warehouse, frame(spark, "feed_items", [listing(5, "a", "loser", "A"), listing(6, "b", "closed", "B")])
+    )
     maintenance.expire(warehouse, NOW)
-    sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(1, "a", "winner", "C"), listing(2, "b", "winner", "D")]))
+    sync.merge_batch(
+        warehouse, frame(spark, "feed_items", [listing(1, "a", "winner", "C"), listing(2, "b", "winner", "D")])
+    )
     rows = {name: (row["title"], row["is_active"]) for name, row in keyed(warehouse.read("jobs"), "source_id").items()}
     assert rows == {"winner": ("Civic C", True), "closed": ("As stored", False)}
 

@@ -223,7 +223,9 @@ def test_a_sync_keeps_what_other_jobs_wrote_and_late_items_never_win_over_newer_
     land(warehouse, advert(3, "p", run=15, title="Late", salary_max=50_000))
 
     rows = keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id")
-    assert [rows["p"][name] for name in ("title", "salary_max", "updated_at")] == ["Newer", 50_000, at(days=-1, seconds=1)]
+    assert [rows["p"][name] for name in ("title", "salary_max", "updated_at")] == [
+        "Newer", 50_000, at(days=-1, seconds=1),
+    ]
     assert {name: row["is_active"] for name, row in rows.items()} == {"p": True, "abroad": False, "x": False}
     land(warehouse, {**abroad, "item_id": 4, "run_date": day(18)})
     assert keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id", "is_active")["abroad"]
