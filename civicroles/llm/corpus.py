@@ -41,6 +41,15 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("variant"))
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of their unique ``key`` and so whatever their order.
+
+    The rows are first thinned to about twice that, so the task that picks them does not get more with the input.
+    """
+    lot = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < 2 * limit + 100).orderBy(lot, key).limit(limit)
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold at most ``BATCH_BYTES`` of ``text`` before their last row."""
     for batch in batches:

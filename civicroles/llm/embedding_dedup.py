@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from civicroles.llm.binary_codes import BinaryCoder, unit_length
+from civicroles.llm.corpus import bounded_sample
 from civicroles.llm.graphs import lowest_reachable
 from civicroles.operators.skew import lowest, measured_join, row_count, salted_join, total, with_group_values
 from civicroles.session import checkpoint
@@ -85,8 +86,8 @@ def _search(nodes: DataFrame, threshold: float, recall: float, sample_rows: int,
     if not size:
         return nodes.selectExpr("node", "0L as links", "node as other")
     dimensions = max(longest, 2)
-    drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(sample_rows).select("embedding").toArrow()
-    sample = _unit_vectors(drawn[0], dimensions)
+    drawn = bounded_sample(nodes, "node", sample_rows).toArrow().sort_by("node")
+    sample = _unit_vectors(drawn["embedding"], dimensions)
     coder = BinaryCoder.fit(sample, max(MIN_KEY_BITS, (size // BUCKET_ROWS).bit_length()), threshold, recall)
     # The margin keeps rounding from admitting two vectors that are just not linked.
     ball_cosine = math.cos(math.acos(threshold) / 2) + 1e-9

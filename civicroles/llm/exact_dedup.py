@@ -33,16 +33,18 @@ def exact_duplicates(
     of any length is compared whole. Rows equal in id and normalised text are one document and are
     returned once. A null id is kept only if its group has no other id. Other columns are ignored.
 
-    At each level the ``frequent_values`` commonest values are named from a broadcast list, so at
-    most that many blocks are broadcast and no sorted value holds more than one in so many rows.
+    At each level, a value in more than one of ``frequent_values`` rows is named from a broadcast list.
+    So that list has at most that many blocks, and no task gets more than that share for one value.
     """
     texts = texts_of(docs)
     blocks = _blocks(texts, block_bytes)
     levels = [_named(blocks, _frequent_blocks(texts, blocks, block_bytes, frequent_values))]
     most_blocks = levels[0].agg(F.max("width")).first()[0] or 1
     for _ in range((most_blocks - 1).bit_length()):
-        pairs = _adjacent_pairs(levels[-1].where("width > 1"))
-        levels.append(_named(pairs, _commonest(pairs.groupBy("value").count(), "value", frequent_values)))
+        unfinished = levels[-1].where("width > 1")
+        pairs = _adjacent_pairs(unfinished)
+        frequent = _above_share(pairs.groupBy("value").count(), unfinished.agg(F.count("*")), frequent_values)
+        levels.append(_named(pairs, frequent))
 
     identities = union_all(
         names.where("width = 1").select(*_DOCUMENT, F.lit(level).alias("level"), "name")
@@ -80,17 +82,18 @@ def _adjacent_pairs(names: DataFrame) -> DataFrame:
 
 def _frequent_blocks(texts: DataFrame, blocks: DataFrame, block_bytes: int, limit: int) -> DataFrame:
     """The commonest blocks. Only hashes are counted; each block is then read from one text that holds it."""
-    counts = blocks.groupBy(F.xxhash64("value").alias("hash")).agg(
+    counts = checkpoint(blocks.groupBy(F.xxhash64("value").alias("hash")).agg(
         F.count("*").alias("count"), F.min("doc_id").alias("holder")
-    )
-    commonest = F.broadcast(checkpoint(_commonest(counts, "hash", limit)))
+    ))
+    commonest = F.broadcast(checkpoint(_above_share(counts, counts.agg(F.sum("count")), limit)))
     holders = texts.join(commonest, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
     held = _blocks(holders, block_bytes).select("value", F.xxhash64("value").alias("hash"))
     return held.join(commonest, "hash", "left_semi").groupBy("hash").agg(F.min("value").alias("value"))
 
 
-def _commonest(counts: DataFrame, key: str, limit: int) -> DataFrame:
-    return counts.where("count > 1").orderBy(F.desc("count"), key).limit(limit)
+def _above_share(counts: DataFrame, total: DataFrame, one_in: int) -> DataFrame:
+    """The repeated values with more than that share of a ``total``, which is at least the sum of all counts."""
+    return counts.where((F.col("count") > 1) & (F.col("count") * one_in > total.scalar()))
 
 
 def _named(rows: DataFrame, frequent: DataFrame) -> DataFrame:

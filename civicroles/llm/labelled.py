@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.llm.corpus import texts_of
+from civicroles.llm.corpus import bounded_sample, texts_of
 from civicroles.session import checkpoint
 
 FOLDS = 5
@@ -23,15 +23,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     hash of the id, so it does not depend on the order or partitioning of rows.
     """
     texts = texts_of(docs)
-    chosen = (
+    eligible = checkpoint(
         labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(column).try_cast("int").alias("label"))
         .where(F.col("label").isin(0, 1) & ~is_held_out())
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("rival"))
         .where("label = rival")
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
-    sample = texts.join(F.broadcast(checkpoint(chosen)), "doc_id")
+    sample = texts.join(F.broadcast(bounded_sample(eligible, "doc_id", max_rows)), "doc_id")
     return checkpoint(sample.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
