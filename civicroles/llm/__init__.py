@@ -4,6 +4,7 @@ Nothing else in the library imports this package. Unless an operator's docstring
 
 * It reads only ``doc_id`` and ``text``, so other columns may have any name and hold anything.
 * A null text counts as empty, a text is processed whole however long it is, and no rows give no rows.
+* Bytes that are no UTF-8 are read as U+FFFD.
 * An operator on single texts answers once per input row, also for repeated rows and null ids.
 * An operator that compares texts takes rows with equal ``doc_id`` and ``text`` for one document.
 """

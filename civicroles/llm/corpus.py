@@ -27,8 +27,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """The column ``text``, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The column ``text``, with null as empty and U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

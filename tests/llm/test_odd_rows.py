@@ -73,6 +73,12 @@ def test_a_stage_passes_on_whole_rows_that_it_has_no_reason_to_change(spark, doc
     assert lost == Counter([2, 3, None, 4] if rows and name == "simhash_near_dedup" else [])
 
 
+def test_broken_bytes_are_read_as_replacement_characters(spark):
+    # The broken text is made up for the test.
+    docs = spark.sql("select 1 as doc_id, cast(x'61ff62' as string) as text")
+    assert records(OPERATORS["token counts"](docs))[0]["n_bytes"] == len("a\ufffdb".encode())
+
+
 def test_batches_are_bounded_and_lose_no_row(spark, monkeypatch):
     monkeypatch.setattr(corpus, "BATCH_BYTES", 10)
     table = arrow_table("text string", [("x" * length,) for length in (4, 4, 50, 0, 3, 9)])
