@@ -9,11 +9,12 @@ processed whole, and no rows give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicroles.llm import line_dedup, simhash
+from civicroles.llm import line_dedup, packing, simhash
 from civicroles.llm.corpus import read_table
 from civicroles.llm.quality import QualityModel
-from civicroles.llm.queries import packing_manifest
+from civicroles.llm.queries import PACKING_TOKENIZER
 from civicroles.llm.secret_scan import SecretScanner
+from civicroles.llm.vocabularies import tokenizer_file
 from civicroles.session import checkpoint
 from civicroles.sources.scratch import staging
 
@@ -40,8 +41,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in sequences of 1,024 tokens; an empty or null text is one end token."""
-    return packing_manifest(docs)
+    """Place the pieces of every row, with their ids, in sequences of 1,024 tokens. No text gives one end token."""
+    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
+    return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
