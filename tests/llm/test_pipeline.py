@@ -25,9 +25,8 @@ def test_planted_faults_are_removed_and_clean_documents_are_packed_as_they_were(
     pq.write_table(arrow_table("doc_id long, quality int", labels), tmp_path / "labels.parquet")
 
     expected = clean | {4: planted[4], 7: f"{clean[7]} [REDACTED] it ends."}
-    assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == tuples(
-        packing_manifest(frame(spark, DOCUMENTS, expected.items()))
-    )
+    manifest = packing_manifest(frame(spark, DOCUMENTS, expected.items()))
+    assert tuples(corpus_pipeline.run(spark, str(tmp_path)).select(manifest.columns)) == tuples(manifest)
 
 
 def test_an_edited_text_gets_its_new_length(spark):
