@@ -162,7 +162,7 @@ def _settle(warehouse: Warehouse, blank_records: Sequence[DataFrame] = ()) -> No
         _record_changes(warehouse, merged)
     items = pending.read()
     logbook.write_records(warehouse, [ingest.run_records(_whole_runs(warehouse, items))], blank_records)
-    ledger.append(items, partition_by=["run_date"], tag=merged.tag)
+    ledger.append(items.hint("rebalance", "run_date"), partition_by=["run_date"], tag=merged.tag)
 
 
 def _record_changes(warehouse: Warehouse, merged: Version) -> None:
