@@ -163,5 +163,5 @@ def _numbered_by_length(rows: DataFrame) -> DataFrame:
     ranged = rows.withColumn("lots", F.shiftright("lot", 64 - (2 * partitions).bit_length()))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lots")) - F.col("count")
     starts = ranged.groupBy("length", "lots").count().select("length", "lots", earlier.alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("length", "lots").orderBy("lot", F.to_json("row")))
+    within = F.row_number().over(Window.partitionBy("length", "lots").orderBy("lot"))
     return ranged.join(starts.hint("merge"), ["length", "lots"]).withColumn("number", F.col("earlier") + within - 1)
