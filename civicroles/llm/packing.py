@@ -90,6 +90,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def manifest(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+    """Cut and pack documents with ``ids_crc32`` in place of each piece's ids, so that no ids are shuffled."""
+    pieces = cut_pieces(docs, tokenizer_path, capacity, end_id)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` of packed pieces, with its ``ids`` and the ``offsets`` at which pieces start."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))

@@ -81,13 +81,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids, so that no ids are shuffled."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.manifest(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from civicroles.llm import bpe, corpus, exact_dedup, line_dedup, queries, simhash
+from civicroles.llm import bpe, corpus, exact_dedup, line_dedup, packing, queries, simhash
 from civicroles.llm.quality import QualityModel
 from civicroles.llm.secret_scan import SecretScanner
 from civicroles.llm.token_counts import count_tokens
@@ -38,7 +38,7 @@ OPERATORS = {
     "line dedup": lambda docs: line_dedup.drop_repeated_lines(docs).drop("row"),
     "simhash": lambda docs: simhash.near_duplicates(docs).drop("component_id"),
     "secrets": lambda docs: SecretScanner.train(docs).scan(docs),
-    "packing": lambda docs: queries.packing_manifest(docs).where("piece = 0"),
+    "packing": lambda docs: packing.manifest(docs, tokenizer_file(queries.PACKING_TOKENIZER)).where("piece = 0"),
     "toxicity": lambda docs: ToxicityModel.train(docs, labels_of(docs)).score(docs),
 }
 

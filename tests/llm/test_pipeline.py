@@ -3,7 +3,9 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from civicroles.llm.queries import packing_manifest
+from civicroles.llm import packing
+from civicroles.llm.queries import PACKING_TOKENIZER
+from civicroles.llm.vocabularies import tokenizer_file
 from tests.llm.support import DOCUMENTS, prose
 from tests.support import arrow_table, frame, records, tuples
 
@@ -25,7 +27,7 @@ def test_planted_faults_are_removed_and_clean_documents_are_packed_as_they_were(
     pq.write_table(arrow_table("doc_id long, quality int", labels), tmp_path / "labels.parquet")
 
     expected = clean | {4: planted[4], 7: f"{clean[7]} [REDACTED] it ends."}
-    manifest = packing_manifest(frame(spark, DOCUMENTS, expected.items()))
+    manifest = packing.manifest(frame(spark, DOCUMENTS, expected.items()), tokenizer_file(PACKING_TOKENIZER))
     assert tuples(corpus_pipeline.run(spark, str(tmp_path)).select(manifest.columns)) == tuples(manifest)
 
 
