@@ -213,6 +213,7 @@ def _add_mailing_commands(command: Callable[..., argparse.ArgumentParser]) -> No
     for name, summary, job in [
         ("lists", "write each subscriber's postings for the mail tool", mailing.write_subscriber_lists),
         ("fits", "write each subscriber's best-fitting postings", mailing.write_best_fits),
+        ("suggest", "write postings like those that each subscriber saved or applied to", mailing.write_suggestions),
         ("tracker", "write each subscriber's saved and applied postings for the dashboard", publishing.write_tracker),
         ("picks", "show this week's network picks", _picks_of_week),
     ]:

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from civicroles.functions.dates import utc_week
 from civicroles.functions.expressions import first_match
-from civicroles.functions.status import closes_soon, is_active
+from civicroles.functions.places import States, state_code
+from civicroles.functions.status import closes_soon, is_active, is_open
 from civicroles.functions.text import or_empty
+from civicroles.operators.ranking import top_per_group
 from civicroles.operators.skew import measured_join, salted_join
 from civicroles.session import checkpoint
 
 SAVED, APPLIED = "saved", "applied"
 
+# Suggestions come from so many favourite sectors and states, and from the most wanted postings of each pair of those.
+FAVOURITES = 2
+OFFERS_PER_PAIR = 30
+SUGGESTIONS = 10
+
 
 def first_actions(actions: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Per known subscriber and posting: the earliest ``saved_at`` and ``applied_at``, and the subscriber's columns."""
@@ -74,3 +81,40 @@ def school_engagement(actions: DataFrame, subscribers: DataFrame) -> DataFrame:
     signed_up = F.coalesce(F.sum("count").over(by_week), F.lit(0))
     weeks = activity.unionByName(sign_ups, allowMissingColumns=True).withColumn("signed_up", signed_up)
     return weeks.where("engaged > 0").select("school", "week_start", "signed_up", *activity.columns[2:])
+
+
+def suggest_postings(
+    actions: DataFrame, subscribers: DataFrame, jobs: DataFrame, states: States, now: datetime
+) -> DataFrame:
+    """For each active subscriber who has acted, open postings that are new to them and like those they chose.
+
+    Nobody states a place at sign-up, so places and sectors are learned from actions. A posting's
+    ``score`` is the product of the subscriber's postings in its sector, their postings in its state,
+    and one more than the number of subscribers who chose it. Postings are ranked once per sector and
+    state, so no subscriber is compared with all of them.
+    """
+    traits = ("sector", "state")
+    postings = checkpoint(jobs.select(
+        F.col("id").alias("job_id"), "title", "sector", state_code("location_state", states).alias("state"),
+        (is_active() & is_open(now)).alias("is_open"),
+    ))
+    readers = subscribers.where(is_active()).select("subscriber_id")
+    chosen = checkpoint(first_actions(actions, readers).select("subscriber_id", "job_id"))
+    described = checkpoint(salted_join(chosen, postings.select("job_id", *traits), ["job_id"], "subscriber_id"))
+
+    def favourites(trait: str) -> DataFrame:
+        counts = described.dropna(subset=trait).groupBy("subscriber_id", trait).agg(F.count("*").alias(f"in_{trait}"))
+        return top_per_group(counts, ["subscriber_id"], [F.desc(f"in_{trait}"), trait], FAVOURITES).drop("pos")
+
+    demand = chosen.groupBy("job_id").agg(F.count("*").alias("chosen_by"))
+    wanted = postings.where("is_open").join(demand, "job_id", "left").fillna({"chosen_by": 0})
+    offers = top_per_group(wanted, traits, [F.desc("chosen_by"), "job_id"], OFFERS_PER_PAIR).drop("pos")
+    tastes = favourites("sector").join(favourites("state"), "subscriber_id")
+    scored = (
+        measured_join(tastes, offers, traits, "subscriber_id")
+        .join(chosen, ["subscriber_id", "job_id"], "left_anti")
+        .withColumn("score", F.expr("in_sector * in_state * (chosen_by + 1)"))
+    )
+    return top_per_group(scored, ["subscriber_id"], [F.desc("score"), "job_id"], SUGGESTIONS).select(
+        "subscriber_id", "pos", "job_id", "title", *traits, "score"
+    )

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from civicroles.functions.dates import day_of
-from civicroles.operators import digest, newsletter, picks, preferences, rendering
+from civicroles.operators import digest, engagement, newsletter, picks, preferences, rendering
 from civicroles.operators.privacy import refuse_private
 from civicroles.session import checkpoint
 from civicroles.sources.tables import Written
@@ -48,6 +48,13 @@ def write_best_fits(warehouse: Warehouse, now: datetime) -> Written:
     return warehouse.table("subscriber_fits").replace(refuse_private(fits))
 
 
+def write_suggestions(warehouse: Warehouse, now: datetime) -> Written:
+    """Write, for each active subscriber, open postings like those they saved or applied to."""
+    tables = map(warehouse.read, ("job_actions", "subscribers", "jobs"))
+    suggestions = engagement.suggest_postings(*tables, warehouse.states, now)
+    return warehouse.table("subscriber_suggestions").replace(refuse_private(suggestions))
+
+
 def mark_picks_sent(warehouse: Warehouse, now: datetime, ids: Sequence[str] = ()) -> Written:
     """Record that the digest of this day carried the network picks with these ids, or else the latest.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicroles.operators import engagement
-from civicroles.plans import publishing
+from civicroles.plans import mailing, publishing
 from civicroles.queries import AS_OF
 from civicroles.sources.warehouse import Data, Warehouse
 
@@ -17,3 +17,8 @@ def school_engagement(spark: SparkSession, data: Data) -> DataFrame:
     """Per partner school and week: saves, applications and saves that led to one, beside the sign-ups so far."""
     warehouse = Warehouse.of(spark, data)
     return engagement.school_engagement(warehouse.read("job_actions"), warehouse.read("subscribers"))
+
+
+def suggested_postings(spark: SparkSession, data: Data) -> DataFrame:
+    """Ten open postings for each subscriber, from the sectors and states of those they saved or applied to."""
+    return mailing.write_suggestions(Warehouse.of(spark, data), AS_OF).rows
