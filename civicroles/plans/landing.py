@@ -92,7 +92,7 @@ def _ingest(warehouse: Warehouse, feeds: Sequence[Feed], table: str) -> Written:
     states = warehouse.states if any("place" in feed.fields for feed in feeds) else {}
     with staging(warehouse.spark) as stage:
         listings = ingest.first_listings(screen(warehouse, warehouse.read_spread("feed_items"), feeds, stage))
-        return warehouse.table(table).replace(ingest.to_postings(listings, feeds, org_types, states))
+        return warehouse.table(table).replace(ingest.to_postings(listings, feeds, org_types, states).drop("feed_key"))
 
 
 def _unpack(warehouse: Warehouse, responses: DataFrame, stage: Stage) -> DataFrame:
