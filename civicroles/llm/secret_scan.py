@@ -6,7 +6,6 @@ of the whole corpus does. That catches a key that is quoted without its ``passwo
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.llm.automata import Automaton
-from civicroles.llm.corpus import Columns, count_cells, map_texts, with_text_values
+from civicroles.llm.corpus import Columns, bounded_sample, count_cells, map_texts, with_text_values
 from civicroles.llm.ragged import Ragged
-from civicroles.operators.ranking import top_per_group
+from civicroles.session import checkpoint
 
 INFERRED = "format"
 PLACEHOLDER = "[REDACTED]"
@@ -76,12 +75,12 @@ class SecretScanner:
         ``examples_per_kind`` distinct ones of up to ``LONGEST_EXAMPLE`` characters.
         """
         labelled = matched_credentials(docs) if credentials is None else credentials.select("kind", "secret").dropna()
-        usable = labelled.where(F.length("secret").between(1, LONGEST_EXAMPLE)).distinct()
-        examples = defaultdict(list)
-        for row in top_per_group(usable, ["kind"], [F.xxhash64("secret"), "secret"], examples_per_kind).collect():
-            examples[row.kind].append(row.secret)
+        usable = checkpoint(labelled.where(F.length("secret").between(1, LONGEST_EXAMPLE)).distinct())
+        formats = {}
+        for kind in usable.agg(F.collect_set("kind")).first()[0]:
+            examples = bounded_sample(usable.where(F.col("kind") == kind), "secret", examples_per_kind)
+            formats[kind] = Automaton.infer(row.secret for row in examples.collect())
         pairs = count_cells(docs, _count_byte_pairs, 2**16).reshape(256, 256) + 0.5
-        formats = {kind: Automaton.infer(secrets) for kind, secrets in examples.items()}
         return cls(formats, np.log(pairs / pairs.sum(axis=1, keepdims=True)))
 
     def scan(self, docs: DataFrame) -> DataFrame:
