@@ -35,11 +35,12 @@ ORDER = 4
 SYMBOLS = 32
 
 _HISTORIES = SYMBOLS ** (ORDER - 1)
+_REMEMBERED = 100_000
 _GLYPH = r"(?:[^\W_]|[@$!|+])"
 _SPACER = "._*\xad\u200b\u200c\u200d-"
 _SPACED_OUT = rf"(?<!{_GLYPH}){_GLYPH}(?:[ {_SPACER}]{{1,3}}{_GLYPH}(?![^\W_])){{2,}}"
 _WORD = re.compile(rf"{_SPACED_OUT}|{_GLYPH}++(?:[{_SPACER}]{_GLYPH}++)*+")
-_MAY_HIDE_A_WORD = re.compile(rf"(\w)\1|[\d@$!|+]|[ {_SPACER}]\w")
+_STAND_IN_OR_SPACER = rf"[0-9@$!|+]|[ {_SPACER}]\pL"
 
 
 def learn_letter_costs(docs: DataFrame) -> np.ndarray:
@@ -79,8 +80,9 @@ class Restorer:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The restored texts."""
         chunks, numbers = distinct_chunks(pc.utf8_lower(texts), _chunk_starts)
-        restored = pa.array([*map(self._known_chunks.__getitem__, chunks.to_pylist())], pa.large_string())
-        return numbers.expand(Ragged.of_bytes(restored)).to_strings()
+        in_doubt = _has_other_readings(chunks)
+        restored = pa.array([*map(self._known_chunks.__getitem__, chunks.filter(in_doubt).to_pylist())], chunks.type)
+        return numbers.expand(Ragged.of_bytes(pc.replace_with_mask(chunks, in_doubt, restored))).to_strings()
 
     def decode(self, word: str) -> str:
         """The cheapest path through a word's lattice."""
@@ -109,12 +111,8 @@ class Restorer:
 
     @cached_property
     def _known_chunks(self) -> Memo:
-        known_words = Memo(lambda word: self.decode(word) if any(map(str.isalpha, word)) else word, 150_000)
-
-        def restored(chunk: str) -> str:
-            return _WORD.sub(lambda word: known_words[word[0]], chunk) if _MAY_HIDE_A_WORD.search(chunk) else chunk
-
-        return Memo(restored)
+        known_words = Memo(lambda word: self.decode(word) if any(map(str.isalpha, word)) else word, _REMEMBERED)
+        return Memo(lambda chunk: _WORD.sub(lambda word: known_words[word[0]], chunk), _REMEMBERED)
 
 
 def lattice_columns(word: str) -> list[tuple[str, int]]:
@@ -147,6 +145,13 @@ def _symbol(character: str) -> int:
     return 27 + ord(character) % 5 if character.isalpha() else 0
 
 
+def _has_other_readings(chunks: pa.Array) -> pa.Array:
+    """Which chunks have a lattice of more than one path."""
+    letters = Ragged.of_code_points(chunks)
+    has_repeat = letters.with_values(letters.values == np.roll(letters.values, 1)).sums() > 0
+    return pc.or_(has_repeat, pc.match_substring_regex(chunks, _STAND_IN_OR_SPACER))
+
+
 def _chunk_starts(texts: Ragged) -> np.ndarray:
     """The start of each word, unless it and the word before are short enough to be spaced-out letters."""
     is_space = is_white_space(texts.values)
