@@ -26,6 +26,7 @@ from civicroles.session import checkpoint
 CAPACITY = 1024
 END_ID = 2
 MAX_SEEDS = 3
+RANGES_PER_PARTITION = 16
 
 
 class Pattern(NamedTuple):
@@ -166,7 +167,7 @@ def _slots(plan: list[Pattern]) -> Iterator[dict[str, int]]:
 def _numbered_by_length(rows: DataFrame) -> DataFrame:
     """Add each row's ``number`` in ``lot`` order among those of its length, one small range of lots at a time."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.withColumn("lots", F.shiftright("lot", 64 - (2 * partitions).bit_length()))
+    ranged = rows.withColumn("lots", F.shiftright("lot", 64 - (RANGES_PER_PARTITION * partitions).bit_length()))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lots")) - F.col("count")
     starts = ranged.groupBy("length", "lots").count().select("length", "lots", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("length", "lots").orderBy("lot"))
