@@ -17,6 +17,8 @@ BATCH_BYTES = 4 * 1024 * 1024
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 KEY_TYPE = "struct<doc_id: long, variant: long>"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 
 
@@ -62,6 +64,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Run ``compute`` once per task, over ``bounded_batches`` of its rows."""
+    _prefer_small_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     wide_offsets = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     arrow_schema = to_arrow_schema(result_type, prefers_large_types=wide_offsets)
@@ -84,6 +87,7 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: s
 
 def with_text_values(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Like ``map_texts``, but with each whole input ``row``. Only its text is sent to Python."""
+    _prefer_small_batches(docs.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result_type))
 
@@ -145,5 +149,11 @@ class Memo(dict):
         return value
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark buffers its batches outside the heap, so keep them small unless the session says otherwise."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _as_arrow(values: pa.Array | np.ndarray | Sequence, data_type: pa.DataType) -> pa.Array:
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
