@@ -1,5 +1,6 @@
 """Reading a corpus, and running code over its texts in batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -72,6 +73,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(bounded_batches(batches)):
             yield pa.record_batch([_as_arrow(columns[field.name], field.type) for field in arrow_schema], arrow_schema)
+        # A worker outlives its task, and would keep earlier tasks' models and Arrow's spare memory while idle.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, result_type)
 
