@@ -41,9 +41,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, with their ids, in sequences of 1,024 tokens. No text gives one end token."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
-    return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
+    """Place the pieces of every row in sequences of 1,024 tokens; an empty or null text is one end token."""
+    return packing.manifest(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
 STAGES = [
