@@ -73,9 +73,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(bounded_batches(batches)):
             yield pa.record_batch([_as_arrow(columns[field.name], field.type) for field in arrow_schema], arrow_schema)
-        # A worker outlives its task, and would keep earlier tasks' models and Arrow's spare memory while idle.
-        gc.collect()
-        pa.default_memory_pool().release_unused()
+        _release_spare_memory()
 
     return rows.mapInArrow(run, result_type)
 
@@ -100,9 +98,10 @@ def with_text_values(docs: DataFrame, compute: Callable[[pa.Array], Columns], sc
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
     @F.arrow_udf(result_type)
-    def values_of(texts: pa.Array) -> pa.Array:
-        parts = [as_structs(compute(part["text"])) for part in bounded_batches([pa.record_batch({"text": texts})])]
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+    def values_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in bounded_batches(pa.record_batch({"text": texts}) for texts in batches):
+            yield as_structs(compute(batch["text"]))
+        _release_spare_memory()
 
     return docs.select(F.struct("*").alias("row"), F.inline(F.array(values_of(whole_text()))))
 
@@ -159,5 +158,13 @@ def _prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def _release_spare_memory() -> None:
+    """A worker outlives its task, and would keep that task's models and the pages of its arrays."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # The system pool is the C heap, from which NumPy takes its arrays.
+    pa.system_memory_pool().release_unused()
+
+
 def _as_arrow(values: pa.Array | np.ndarray | Sequence, data_type: pa.DataType) -> pa.Array:
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
