@@ -14,7 +14,8 @@ from civicroles.llm.ragged import Ragged
 from civicroles.sources.files import Files
 from civicroles.sources.tables import spread
 
-BATCH_BYTES = 4 * 1024 * 1024
+# The arrays made of a batch take some forty times its text, and larger batches are hardly faster.
+BATCH_BYTES = 1024 * 1024
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 KEY_TYPE = "struct<doc_id: long, variant: long>"
 
