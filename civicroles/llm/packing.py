@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicroles.llm.corpus import Columns, map_batches, texts_of
@@ -165,10 +165,24 @@ def _slots(plan: list[Pattern]) -> Iterator[dict[str, int]]:
 
 
 def _numbered_by_length(rows: DataFrame) -> DataFrame:
-    """Add each row's ``number`` in ``lot`` order among those of its length, one small range of lots at a time."""
+    """Add each row's ``number`` in ``lot`` order among those of its length, one small range of lots at a time.
+
+    Ranges are added up within bands and then over bands, so even the commonest length gives a task
+    only about the square root of its counts.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.withColumn("lots", F.shiftright("lot", 64 - (RANGES_PER_PARTITION * partitions).bit_length()))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lots")) - F.col("count")
-    starts = ranged.groupBy("length", "lots").count().select("length", "lots", earlier.alias("earlier"))
+    range_bits = (RANGES_PER_PARTITION * partitions).bit_length()
+    ranged = rows.withColumn("lots", F.shiftright("lot", 64 - range_bits))
+    ranges = ranged.groupBy("length", "lots").count().withColumn("band", F.shiftright("lots", range_bits // 2))
+    bands = ranges.groupBy("length", "band").agg(F.sum("count").alias("count"))
+    band_starts = bands.select("length", "band", _count_before("band", "length").alias("band_start"))
+    starts = ranges.join(band_starts.hint("merge"), ["length", "band"]).select(
+        "length", "lots", (F.col("band_start") + _count_before("lots", "length", "band")).alias("earlier")
+    )
     within = F.row_number().over(Window.partitionBy("length", "lots").orderBy("lot"))
     return ranged.join(starts.hint("merge"), ["length", "lots"]).withColumn("number", F.col("earlier") + within - 1)
+
+
+def _count_before(order: str, *group: str) -> Column:
+    """The sum of ``count`` over the earlier rows of a group."""
+    return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
