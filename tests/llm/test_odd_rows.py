@@ -13,7 +13,7 @@ from civicroles.llm.secret_scan import SecretScanner
 from civicroles.llm.token_counts import count_tokens
 from civicroles.llm.toxicity import ToxicityModel
 from civicroles.llm.vocabularies import tokenizer_file
-from tests.llm.support import CLASHING, prose
+from tests.llm.support import CLASHING, DOCUMENTS, prose
 from tests.support import arrow_table, frame, records
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -83,3 +83,16 @@ def test_batches_are_bounded_and_lose_no_row(spark, monkeypatch):
     monkeypatch.setattr(corpus, "BATCH_BYTES", 10)
     table = arrow_table("text string", [("x" * length,) for length in (4, 4, 50, 0, 3, 9)])
     assert [batch.num_rows for batch in corpus.bounded_batches(table.to_batches())] == [3, 2, 1]
+
+
+def test_values_stay_with_their_rows_when_a_batch_is_cut(spark):
+    texts = ["x" * (corpus.BATCH_BYTES // 3 + number) for number in range(8)] + [None, "", "y" * 3 * corpus.BATCH_BYTES]
+    docs = frame(spark, DOCUMENTS, enumerate(texts)).coalesce(1)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, 16 * corpus.BATCH_BYTES)
+    try:
+        measured = corpus.with_text_values(docs, lambda batch: {"size": [*map(len, batch.to_pylist())]}, "size long")
+        sizes = dict(measured.select("row.doc_id", "size").collect())
+    finally:
+        spark.conf.unset(setting)
+    assert sizes == {number: len(text or "") for number, text in enumerate(texts)}
