@@ -4,11 +4,17 @@ A text is toxic through a few of its words, however long it is. So the scorer le
 of cues, which are words or beginnings of words, and combines those found as a noisy OR. Cues are
 chosen greedily to explain the toxic examples. An example counts for half as much with each cue
 that explains it, so the incidental words of a much-copied toxic text do not flood the list.
+
+Spark ranks all possible cues by their gain, and the choice is made on a shortlist of the best. Gains
+only fall, so that is exact until the best listed gain reaches the best unlisted one. Then Spark ranks again.
 """
 
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +23,7 @@ from civicroles.functions.matching import terms_found
 from civicroles.llm.deobfuscation import learn_letter_costs, restore
 from civicroles.llm.labelled import MAX_TRAINING_ROWS, training_sample
 from civicroles.llm.ragged import Ragged
+from civicroles.operators.skew import measured_join
 from civicroles.session import checkpoint
 
 THRESHOLD = 0.5
@@ -24,7 +31,7 @@ SHORTEST_STEM, LONGEST_STEM = 3, 16
 MIN_EXAMPLES = 3
 MIN_GAIN = 1.5
 FALSE_ALARM_COST = 2
-MAX_CANDIDATES = 50_000
+SHORTLIST = 20_000
 
 
 @dataclass(frozen=True)
@@ -40,17 +47,22 @@ class ToxicityModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, labels: DataFrame, column: str = "toxic", max_rows: int = MAX_TRAINING_ROWS
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        column: str = "toxic",
+        max_rows: int = MAX_TRAINING_ROWS,
+        shortlist: int = SHORTLIST,
     ) -> "ToxicityModel":
         """Learn the language model from all texts, and the cues from a ``training_sample`` of at most ``max_rows``.
 
-        Without toxic examples every score is 0.
+        Without toxic examples every score is 0. The length of the ``shortlist`` bounds memory and changes no result.
         """
         letter_costs = learn_letter_costs(docs)
         sample = training_sample(docs, labels, column, max_rows)
         distinct = checkpoint(sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
         restored = restore(distinct, letter_costs).join(F.broadcast(distinct.select("doc_id", "label")), "doc_id")
-        return cls(letter_costs, *_learn_cues(checkpoint(restored)))
+        return cls(letter_costs, *_learn_cues(checkpoint(restored), shortlist))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the ``cues`` in its restored text, and ``score``, the probability of label 1.
@@ -81,28 +93,61 @@ def _stems(examples: DataFrame) -> DataFrame:
     return examples.select("doc_id", "label", F.explode(stems).alias("stem"))
 
 
-def _learn_cues(examples: DataFrame) -> tuple[dict[str, float], float]:
-    stems = _stems(examples)
-    tallies = stems.groupBy("stem").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+def _learn_cues(examples: DataFrame, shortlist: int) -> tuple[dict[str, float], float]:
+    evidence, cues, explained = _evidence(examples), {}, Counter()
+    while True:
+        listed, chosen_before = _best_stems(evidence, cues, shortlist), len(cues)
+        is_complete = listed.num_rows < shortlist
+        unlisted_gain = 0 if is_complete else listed["gain"].to_numpy().min()
+        for cue in _greedy_choices(listed, explained.copy(), unlisted_gain):
+            cues[cue["stem"]] = cue["toxic"] / (cue["toxic"] + cue["clean"] + 1)
+            explained.update(cue["doc_ids"])
+        if is_complete or len(cues) == chosen_before:
+            break
+
+    by_label = dict(examples.groupBy("label").count().collect())
+    missed = by_label.get(1, 0) - len(explained)
+    return cues, missed / (missed + by_label.get(0, 0) + 1)
+
+
+def _evidence(examples: DataFrame) -> DataFrame:
+    """Each ``stem`` that could be chosen, its counts of ``toxic`` and ``clean`` examples, and each toxic ``doc_id``."""
+    tallies = _stems(examples).groupBy("stem").agg(
+        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
+    )
     worth = F.col("toxic") - FALSE_ALARM_COST * F.col("clean")
     promising = tallies.where((F.col("toxic") >= MIN_EXAMPLES) & (worth >= MIN_GAIN))
-    candidates = (
-        stems.where("label = 1")
-        .join(F.broadcast(promising.orderBy(worth.desc(), "stem").limit(MAX_CANDIDATES)), "stem")
-        .groupBy("stem", "toxic", "clean").agg(F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
-        .withColumn("length", F.length("stem"))
-        .toArrow().sort_by([("toxic", "descending"), ("length", "descending"), ("stem", "ascending")])
+    return checkpoint(measured_join(_stems(examples.where("label = 1")), promising, ["stem"], "doc_id"))
+
+
+def _best_stems(evidence: DataFrame, cues: Collection[str], limit: int) -> pa.Table:
+    """The stems with the highest ``gain`` beside these cues, in the order that breaks ties between gains."""
+    stem, chosen = F.col("stem"), constant(list(cues), "array<string>")
+    # One row per toxic example of the sample, which is bounded.
+    weights = evidence.groupBy("doc_id").agg(F.pow(0.5, F.count_if(F.array_contains(chosen, stem))).alias("weight"))
+    gain = F.sum("weight") - FALSE_ALARM_COST * F.col("clean")
+    preferred = (F.desc("toxic"), F.length(stem).desc(), stem)
+    return (
+        evidence.where(~F.exists(chosen, lambda cue: stem.startswith(cue) | cue.startswith(stem)))
+        .join(F.broadcast(weights), "doc_id")
+        .groupBy("stem", "toxic", "clean")
+        .agg(gain.alias("gain"), F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
+        .where(F.col("gain") >= MIN_GAIN)
+        .orderBy(F.desc("gain"), *preferred).limit(limit)
+        .orderBy(*preferred)
+        .toArrow()
     )
-    names, toxic, clean = candidates["stem"].to_pylist(), candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
-    ids, numbers = np.unique(candidates["doc_ids"].combine_chunks().flatten().to_numpy(), return_inverse=True)
-    explains, unexplained = Ragged.of_lengths(numbers, toxic), np.ones(len(ids))
-    cues, costs = {}, FALSE_ALARM_COST * clean.astype(float)
-    while (gains := explains.with_values(unexplained[numbers]).sums() - costs).max(initial=0) >= MIN_GAIN:
-        best = gains.argmax()
-        cues[cue := names[best]] = float(toxic[best] / (toxic[best] + clean[best] + 1))
-        unexplained[explains[best]] /= 2
-        costs[[name.startswith(cue) or cue.startswith(name) for name in names]] = np.inf
 
-    by_label = dict(examples.groupBy("label").count().collect())
-    missed = by_label.get(1, 0) - int(np.count_nonzero(unexplained < 1))
-    return cues, missed / (missed + by_label.get(0, 0) + 1)
+
+def _greedy_choices(listed: pa.Table, explained: Counter, unlisted_gain: float) -> Iterator[dict]:
+    """The best of the listed stems, and then the next best for as long as no unlisted one could be as good."""
+    names, costs = listed["stem"].to_pylist(), FALSE_ALARM_COST * listed["clean"].to_numpy().astype(float)
+    ids, numbers = np.unique(listed["doc_ids"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    explains = Ragged.of_lengths(numbers, listed["toxic"].to_numpy())
+    weights, needed = 0.5 ** np.array([explained[doc_id] for doc_id in ids.tolist()]), MIN_GAIN
+    while (gains := explains.with_values(weights[numbers]).sums() - costs).max(initial=0) >= needed:
+        best = gains.argmax()
+        yield listed.slice(best, 1).to_pylist()[0]
+        weights[explains[best]] /= 2
+        costs[[name.startswith(names[best]) or names[best].startswith(name) for name in names]] = np.inf
+        needed = max(MIN_GAIN, np.nextafter(unlisted_gain, np.inf))

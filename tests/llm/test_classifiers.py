@@ -18,15 +18,17 @@ LABELS = "doc_id long, label int"
 INSULTS = ["idiot", "loser", "stupid", "worthless", "scum"]
 
 
-@pytest.fixture(scope="module")
-def toxicity_model(spark):
+def insulting_corpus(spark):
     choose = random.Random(0)
     texts = [
         f"{prose(n)} {' '.join(choose.sample(INSULTS, 2 * (n % 4 == 0)))} tall tree {prose(-n)}" for n in range(400)
     ]
-    return ToxicityModel.train(
-        documents(spark, texts), frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(400)]), "label"
-    )
+    return documents(spark, texts), frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(400)])
+
+
+@pytest.fixture(scope="module")
+def toxicity_model(spark):
+    return ToxicityModel.train(*insulting_corpus(spark), "label")
 
 
 @pytest.mark.parametrize("query, column, threshold, least_f1", [
@@ -106,3 +108,9 @@ def test_one_disguised_insult_is_found_at_the_end_of_a_long_text(spark, toxicity
         doc_id: doc_id >= 2 for doc_id in range(2 + len(DISGUISES))
     }
     assert sorted(toxicity_model.cues) == sorted(f" {insult} " for insult in INSULTS)
+
+
+@pytest.mark.parametrize("shortlist", [1, 7])
+def test_cues_beyond_the_shortlist_are_learned_all_the_same(spark, toxicity_model, shortlist):
+    model = ToxicityModel.train(*insulting_corpus(spark), "label", shortlist=shortlist)
+    assert (list(model.cues.items()), model.leak) == (list(toxicity_model.cues.items()), toxicity_model.leak)
