@@ -135,7 +135,7 @@ class LineIndex:
         per_lane = min(LINES_PER_TASK, 2 * math.ceil(self.references.count() / self.shards))
         loads = sharded.groupBy("shard").agg(F.ceil(F.count("*") / per_lane).cast("int").alias("lanes"))
         filters = checkpoint(self.filters.join(loads, "shard"))
-        probes = sharded.join(F.broadcast(filters.select("shard", "lanes")), "shard").select(
+        probes = measured_join(sharded, filters.select("shard", "lanes"), ["shard"], "doc").select(
             "shard", F.pmod(F.hash("doc"), "lanes").alias("lane"), *self.references.columns
         )
         copies = filters.select("shard", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "filter")
@@ -161,8 +161,8 @@ class LineIndex:
         crossings = steps.where("step != 0").withColumn("shard", _shard(self.shards))
         meetings = crossings.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         updated = checkpoint(meetings.applyInArrow(_update, _FILTER_SCHEMA))
-        overflowed = F.broadcast(updated.where("filter is null").select("shard"))
-        their_counts = counts.join(overflowed, _shard(self.shards) == F.col("shard"), "left_semi")
+        overflowed = updated.where("filter is null").select("shard")
+        their_counts = measured_join(counts.withColumn("shard", _shard(self.shards)), overflowed, ["shard"], "key")
         return updated.where("filter is not null").union(_new_filters(their_counts, self.shards, self.min_documents))
 
 

@@ -9,6 +9,7 @@ import pytest
 from civicroles.llm import line_dedup, queries, queries_sql
 from civicroles.llm.cuckoo import CuckooFilter
 from civicroles.llm.line_dedup import LineIndex
+from civicroles.operators import skew
 from tests.llm.support import DOCUMENTS, documents, run_on_documents
 from tests.support import assert_same_rows, frame, keyed, records, tuples
 
@@ -66,7 +67,9 @@ def test_repeated_rows_count_once_and_a_null_id_is_the_smallest(spark):
     assert sorted(row["text"] for row in records(cleaned)) == ["", "own\nthrice", "thrice", *["twice"] * 4]
 
 
-def test_insertions_and_deletions_end_where_a_new_index_would(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_insertions_and_deletions_end_where_a_new_index_would(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     choose = random.Random(0)
     texts = {number: "\n".join(f"line {choose.randrange(400)}" for _ in range(20)) for number in range(80)}
     docs = frame(spark, DOCUMENTS, texts.items())
