@@ -6,6 +6,9 @@ Nulls, repeated rows and extra columns pass through unless a stage says otherwis
 processed whole, and no rows give no rows.
 """
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ from civicroles.llm.quality import QualityModel
 from civicroles.llm.queries import PACKING_TOKENIZER
 from civicroles.llm.secret_scan import SecretScanner
 from civicroles.llm.vocabularies import tokenizer_file
-from civicroles.session import checkpoint
+from civicroles.session import build_session, checkpoint
 from civicroles.sources.scratch import staging
+from civicroles.sources.tables import Table, Written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +67,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return checkpoint(docs)
 
 
+def build(spark: SparkSession, sf_dir: str, output: str, run_name: str) -> dict[str, Written]:
+    """Like ``run``, but keep the documents that each stage leaves, the packed pieces and the sequences of token ids.
+
+    Each is a table below ``output`` with its number of ``rows`` as a metric. Started again under the
+    same ``run_name``, the job goes on after the last finished table, so give changed input a new name.
+    """
+    rows, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("pieces", _pack_token_ids), ("sequences", _assemble_sequences)]:
+        table = Table(spark, f"{output}/{name}")
+        written = table.written(run_name) or table.replace(stage(spark, rows, sf_dir), run_name, {"rows": F.count("*")})
+        rows, results[name] = written.rows, written
+    return results
+
+
+def main() -> None:
+    """Run ``build`` from the command line, and print one line of JSON per table."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the resulting tables")
+    parser.add_argument("run_name", help="a new name, or that of a stopped run to resume")
+    args = parser.parse_args()
+    for name, written in build(build_session(), args.data, args.output, args.run_name).items():
+        print(json.dumps({"table": name, "path": written.path, **written.metrics}))
+
+
+def _pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.pack(packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
+
+
+def _assemble_sequences(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.assemble(pieces)
+
+
 def _with_new_text(edited: DataFrame) -> DataFrame:
     """Each ``row`` with the ``text`` beside it, and its ``n_chars``, if that differs from its own."""
     columns, changed = edited.schema["row"].dataType, F.col("text") != F.col("row.text")
@@ -70,3 +107,7 @@ def _with_new_text(edited: DataFrame) -> DataFrame:
     if "n_chars" in columns.names:
         row = row.withField("n_chars", F.length("text").cast(columns["n_chars"].dataType))
     return edited.select(F.inline(F.array(F.when(changed, row).otherwise(F.col("row")))))
+
+
+if __name__ == "__main__":
+    main()
