@@ -1,6 +1,9 @@
 """Each stage's decisions reach the next. The junk and the credential are made up for the test."""
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from civicroles.llm import packing
@@ -36,3 +39,32 @@ def test_an_edited_text_gets_its_new_length(spark):
     assert sorted(tuple(row.values()) for row in records(corpus_pipeline.redact_secrets(spark, docs, ""))) == [
         (1, "é [REDACTED]", 12), (2, "untouched", None),
     ]
+
+
+def test_a_stopped_build_resumes_and_ends_with_the_token_ids_of_what_was_kept(spark, tmp_path, monkeypatch):
+    texts, calls, output = {1: prose(1), 2: prose(2)}, [], str(tmp_path / "output")
+    pq.write_table(arrow_table(DOCUMENTS, texts.items()), tmp_path / "documents.parquet")
+
+    def keep_first_text_once(spark, docs, folder):
+        calls.append("filter")
+        return docs.where("doc_id = 1" if len(calls) == 1 else "doc_id < 0")
+
+    def fail_once(spark, docs, folder):
+        calls.append("flaky")
+        if calls.count("flaky") == 1:
+            raise OSError("the job is stopped")
+        return docs
+
+    stages = [("filter", keep_first_text_once), ("flaky", fail_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(OSError):
+        corpus_pipeline.build(spark, str(tmp_path), output, "monday")
+    resumed = corpus_pipeline.build(spark, str(tmp_path), output, "monday")
+    assert calls == ["filter", "flaky", "flaky"]
+    assert [written.metrics for written in resumed.values()] == [{"rows": 1}] * 4
+
+    ids = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)).encode(texts[1], add_special_tokens=False).ids
+    assert np.frombuffer(resumed["sequences"].rows.first().ids, "<u4").tolist() == [*ids, packing.END_ID]
+
+    emptied = corpus_pipeline.build(spark, str(tmp_path), output, "tuesday")
+    assert [written.metrics for written in emptied.values()] == [{"rows": 0}] * 4
