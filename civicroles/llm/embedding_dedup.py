@@ -126,9 +126,12 @@ def _ball_centres(sample: np.ndarray, ball_cosine: float) -> np.ndarray:
 def _tiles(indexed: DataFrame, block_rows: int) -> GroupedData:
     """The entries of all tables, grouped by bucket and by the pair of its blocks ``low`` and ``high``.
 
-    The blocks of a bucket's largest ball come last and are not paired with each other.
+    The blocks of a bucket's largest ball come last and are not paired with each other. An entry
+    keeps only its ``keys`` in earlier tables, which tell whether a pair has met before.
     """
-    entries = indexed.select("*", F.posexplode("keys").alias("table", "key"))
+    entries = indexed.select("*", F.posexplode("keys").alias("table", "key")).withColumn(
+        "keys", F.slice("keys", 1, F.col("table"))
+    )
     in_ball = F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball"))
     buckets = entries.groupBy("table", "key", "ball").count().groupBy("table", "key").agg(
         F.sum("count").alias("size"), F.max(in_ball).alias("core")
@@ -163,7 +166,7 @@ def _rerank(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
     pairs = np.array([rows[ones], columns[others]])
     # Pairs within a ball, and pairs that met in an earlier table, are counted there.
     pairs = pairs[:, np.not_equal(*balls[pairs]) | (balls[pairs[0]] == _NO_BALL)]
-    for earlier_keys in pc.list_flatten(tile["keys"]).to_numpy().reshape(len(nodes), -1).T[:table]:
+    for earlier_keys in pc.list_flatten(tile["keys"]).to_numpy().reshape(len(nodes), table).T:
         pairs = pairs[:, np.not_equal(*earlier_keys[pairs])]
 
     links = np.bincount(pairs.ravel(), copies[pairs[::-1]].ravel(), len(nodes)).astype(np.int64)
