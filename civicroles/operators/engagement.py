@@ -14,15 +14,12 @@ from civicroles.functions.expressions import first_match
 from civicroles.functions.places import States, state_code
 from civicroles.functions.status import closes_soon, is_active, is_open
 from civicroles.functions.text import or_empty
-from civicroles.operators.ranking import top_per_group
+from civicroles.operators.ranking import number_rows, top_per_group
 from civicroles.operators.skew import measured_join, salted_join
 from civicroles.session import checkpoint
 
 SAVED, APPLIED = "saved", "applied"
 
-# Suggestions come from so many favourite sectors and states, and from the most wanted postings of each pair of those.
-FAVOURITES = 2
-OFFERS_PER_PAIR = 30
 SUGGESTIONS = 10
 
 
@@ -91,7 +88,8 @@ def suggest_postings(
     Nobody states a place at sign-up, so places and sectors are learned from actions. A posting's
     ``score`` is the product of the subscriber's postings in its sector, their postings in its state,
     and one more than the number of subscribers who chose it. Postings are ranked once per sector and
-    state, so no subscriber is compared with all of them.
+    state. Each of a subscriber's sectors is paired with each of their states, and that ranking is read
+    deep enough to fill the list without their own choices, so the result is that of scoring all postings.
     """
     traits = ("sector", "state")
     postings = checkpoint(jobs.select(
@@ -100,20 +98,35 @@ def suggest_postings(
     ))
     readers = subscribers.where(is_active()).select("subscriber_id")
     chosen = checkpoint(first_actions(actions, readers).select("subscriber_id", "job_id"))
-    described = checkpoint(salted_join(chosen, postings.select("job_id", *traits), ["job_id"], "subscriber_id"))
+    described = checkpoint(salted_join(chosen, postings.drop("title"), ["job_id"], "subscriber_id"))
 
-    def favourites(trait: str) -> DataFrame:
-        counts = described.dropna(subset=trait).groupBy("subscriber_id", trait).agg(F.count("*").alias(f"in_{trait}"))
-        return top_per_group(counts, ["subscriber_id"], [F.desc(f"in_{trait}"), trait], FAVOURITES).drop("pos")
+    def counts(trait: str) -> DataFrame:
+        return described.dropna(subset=trait).groupBy("subscriber_id", trait).agg(F.count("*").alias(f"in_{trait}"))
 
+    taken = described.where("is_open").groupBy("subscriber_id", *traits).agg(F.count("*").alias("taken"))
+    tastes = checkpoint(
+        counts("sector").join(counts("state"), "subscriber_id").join(taken, ["subscriber_id", *traits], "left")
+        .withColumn("depth", F.coalesce("taken", F.lit(0)) + SUGGESTIONS)
+    )
     demand = chosen.groupBy("job_id").agg(F.count("*").alias("chosen_by"))
-    wanted = postings.where("is_open").join(demand, "job_id", "left").fillna({"chosen_by": 0})
-    offers = top_per_group(wanted, traits, [F.desc("chosen_by"), "job_id"], OFFERS_PER_PAIR).drop("pos")
-    tastes = favourites("sector").join(favourites("state"), "subscriber_id")
+    wanted = postings.where("is_open").dropna(subset=traits).join(demand, "job_id", "left").fillna({"chosen_by": 0})
+    offers = (
+        number_rows(wanted, [F.desc("chosen_by"), "job_id"], "place", within=traits)
+        .join(F.broadcast(tastes.groupBy(*traits).agg(F.max("depth").alias("deepest"))), list(traits))
+        .where("place <= deepest")
+        .select(*traits, "place", "job_id", "title", "chosen_by")
+    )
+
+    def scored_at(rows: DataFrame, place: str) -> DataFrame:
+        offered = measured_join(rows.withColumn("place", F.expr(place)), offers, [*traits, "place"], "subscriber_id")
+        return offered.withColumn("score", F.expr("in_sector * in_state * (chosen_by + 1)"))
+
+    # A ranking that reaches its depth fills the list by itself, so nothing below its last score can get in.
+    bars = scored_at(tastes, "depth").groupBy("subscriber_id").agg(F.max("score").alias("bar"))
     scored = (
-        measured_join(tastes, offers, traits, "subscriber_id")
+        scored_at(tastes.join(bars, "subscriber_id", "left"), "explode(sequence(1, depth))")
+        .where("bar is null or score >= bar")
         .join(chosen, ["subscriber_id", "job_id"], "left_anti")
-        .withColumn("score", F.expr("in_sector * in_state * (chosen_by + 1)"))
     )
     return top_per_group(scored, ["subscriber_id"], [F.desc("score"), "job_id"], SUGGESTIONS).select(
         "subscriber_id", "pos", "job_id", "title", *traits, "score"

@@ -1,11 +1,12 @@
 """Suggestions by hand, and how often they foresee actions that were hidden from them."""
 
+import random
 from collections import Counter
 
 from civicroles.operators import engagement
 from civicroles.queries import engagement as queries
 from civicroles.sources.warehouse import Warehouse
-from tests.support import NOW, job, make_warehouse, records, tuples
+from tests.support import NOW, STATES, job, make_warehouse, records, tuples
 
 
 def test_suggestions_are_open_new_and_ranked_by_taste_and_demand(spark, tmp_path):
@@ -26,6 +27,37 @@ def test_suggestions_are_open_new_and_ranked_by_taste_and_demand(spark, tmp_path
     }
 
 
+def test_suggestions_equal_those_from_scoring_every_posting(spark, tmp_path):
+    draw = random.Random(0)
+    sectors, states = ["finance", "legal", "policy", "technology", None], [*STATES, None]
+    crowded = {f"a{number:02}": ("legal", "IL") for number in range(50)}
+    traits = crowded | {f"b{number:03}": (draw.choice(sectors), draw.choice(states)) for number in range(200)}
+    closed = set(list(traits)[::9])
+    chosen = {who: draw.sample(list(traits), who) for who in range(1, 25)}
+    chosen |= {25: list(crowded)[:36], 26: list(traits)[:-5], 27: list(traits)}
+    demand, expected = Counter(name for names in chosen.values() for name in names), set()
+    for who, names in chosen.items():
+        in_sector, in_state = (Counter(filter(None, values)) for values in zip(*map(traits.get, names)))
+        ranked = sorted(
+            (-in_sector[sector] * in_state[state] * (demand[name] + 1), name)
+            for name, (sector, state) in traits.items() if name not in closed and name not in names
+        )
+        expected |= {(who, pos, name, -score) for pos, (score, name) in enumerate(ranked[:10], 1) if score}
+
+    jobs = [
+        job(name, sector=sector, location_state=state, is_active=name not in closed)
+        for name, (sector, state) in traits.items()
+    ]
+    actions = [
+        {"subscriber_id": who, "job_id": name, "action": "saved", "acted_at": NOW}
+        for who, names in chosen.items() for name in names
+    ]
+    subscribers = [{"subscriber_id": who, "is_active": True} for who in chosen]
+    warehouse = make_warehouse(spark, tmp_path, jobs=jobs, job_actions=actions, subscribers=subscribers)
+    suggestions = queries.suggested_postings(spark, warehouse)
+    assert tuples(suggestions.select("subscriber_id", "pos", "job_id", "score")) == expected
+
+
 def test_hidden_choices_are_foreseen_more_often_than_by_popularity_alone(spark, data_root):
     warehouse = Warehouse(spark, data_root / "sf0.1")
     actions, subscribers, jobs = map(warehouse.read, ("job_actions", "subscribers", "jobs"))
