@@ -45,8 +45,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 1,024 tokens; an empty or null text is one end token."""
-    return packing.manifest(docs, tokenizer_file(PACKING_TOKENIZER))
+    """Place the pieces of every row, with their token ``ids``, in sequences of 1,024 tokens.
+
+    An empty or null text is one end token.
+    """
+    pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
+    return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -74,7 +78,7 @@ def build(spark: SparkSession, sf_dir: str, output: str, run_name: str) -> dict[
     same ``run_name``, the job goes on after the last finished table, so give changed input a new name.
     """
     rows, results = read_table(spark, sf_dir, "documents"), {}
-    for name, stage in [*STAGES[:-1], ("pieces", _pack_token_ids), ("sequences", _assemble_sequences)]:
+    for name, stage in [*STAGES[:-1], ("pieces", pack_sequences), ("sequences", _assemble_sequences)]:
         table = Table(spark, f"{output}/{name}")
         written = table.written(run_name) or table.replace(stage(spark, rows, sf_dir), run_name, {"rows": F.count("*")})
         rows, results[name] = written.rows, written
@@ -92,10 +96,6 @@ def main() -> None:
         print(json.dumps({"table": name, "path": written.path, **written.metrics}))
 
 
-def _pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.pack(packing.cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
-
-
 def _assemble_sequences(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
     return packing.assemble(pieces)
 

@@ -34,6 +34,18 @@ def test_planted_faults_are_removed_and_clean_documents_are_packed_as_they_were(
     assert tuples(corpus_pipeline.run(spark, str(tmp_path)).select(manifest.columns)) == tuples(manifest)
 
 
+def test_the_result_of_a_run_holds_every_token_id(spark, tmp_path, monkeypatch):
+    texts = {1: prose(1), 2: prose("long", 3000), 3: ""}
+    pq.write_table(arrow_table(DOCUMENTS, texts.items()), tmp_path / "documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("piece").collect()
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
+    for doc_id, text in texts.items():
+        ids = np.frombuffer(b"".join(piece.ids for piece in pieces if piece.doc_id == doc_id), "<u4")
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_an_edited_text_gets_its_new_length(spark):
     docs = frame(spark, f"{DOCUMENTS}, n_chars long", [(1, "é token=abcdef", 14), (2, "untouched", None)])
     assert sorted(tuple(row.values()) for row in records(corpus_pipeline.redact_secrets(spark, docs, ""))) == [
