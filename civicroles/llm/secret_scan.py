@@ -1,12 +1,13 @@
 """Finding credentials by fixed patterns and by formats inferred from labelled credentials.
 
-Each kind of labelled credential yields a probabilistic automaton. Every long token of every text
-is then a candidate, and is reported if some automaton finds it far likelier than a character model
-of the whole corpus does. That catches a key that is quoted without its ``password=``.
+Each kind of labelled credential yields a probabilistic automaton. Every token of every text that
+has the ``Shape`` of a credential is then a candidate, and is reported if some automaton finds it far
+likelier than a character model of the whole corpus does. That catches a key that is quoted without
+its ``password=``.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.llm.automata import Automaton
-from civicroles.llm.corpus import Columns, bounded_sample, count_cells, map_texts, with_text_values
+from civicroles.llm.corpus import Columns, Memo, bounded_sample, count_cells, map_texts, with_text_values
 from civicroles.llm.ragged import Ragged
 from civicroles.session import checkpoint
 
@@ -26,6 +27,8 @@ PLACEHOLDER = "[REDACTED]"
 MIN_LOG_ODDS = 15.0
 EXAMPLES_PER_KIND = 1_000
 LONGEST_EXAMPLE = 256
+# A token of this length is scored even if every labelled credential is longer.
+LONG_TOKEN = 16
 
 
 class Rule(NamedTuple):
@@ -45,8 +48,8 @@ RULES = {
 }
 
 _MAY_MATCH_A_RULE = "(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}"
-_CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
-_WHOLE_CANDIDATE = re.compile(f"(?<![A-Za-z0-9+/_-]){_CANDIDATE}")
+_PLAIN = r"A-Za-z0-9+/_\-"
+_PART = re.compile(f"[{_PLAIN}]+|(?P<sign>.)", re.DOTALL)
 
 
 class Span(NamedTuple):
@@ -57,6 +60,41 @@ class Span(NamedTuple):
     end: int
 
 
+class Shape(NamedTuple):
+    """The least length of a candidate, its ``signs`` beyond ``[A-Za-z0-9+/_-]``, and the most in one credential."""
+
+    min_length: int = LONG_TOKEN
+    signs: str = ""
+    most_signs: int = 0
+
+    @classmethod
+    def of(cls, credentials: DataFrame) -> "Shape":
+        """The shape that admits every ``secret``."""
+        signs = F.regexp_extract_all("secret", F.lit(f"[^{_PLAIN}]"), 0)
+        shortest, seen, most = (
+            credentials.select("secret", F.size(signs).alias("signs"), F.explode_outer(signs).alias("sign"))
+            .agg(F.min(F.length("secret")), F.collect_set("sign"), F.max("signs"))
+            .first()
+        )
+        return cls(min(shortest or LONG_TOKEN, LONG_TOKEN), "".join(sorted(seen)), most or 0)
+
+    @property
+    def pattern(self) -> str:
+        """Matches the runs of characters that hold candidates."""
+        return f"[{_PLAIN}{re.escape(self.signs)}]{{{self.min_length},}}"
+
+    def candidates(self, run: str) -> Iterator[tuple[int, int]]:
+        """The bounds of a whole run and, as a sign may also be punctuation, of its stretches between signs."""
+        yield 0, len(run)
+        parts = [(*part.span(), bool(part["sign"])) for part in _PART.finditer(run)]
+        for first, (start, *_) in enumerate(parts):
+            signs = 0
+            for _, end, is_sign in parts[first:first + 2 * self.most_signs + 1]:
+                signs += is_sign
+                if signs <= self.most_signs and self.min_length <= end - start < len(run):
+                    yield start, end
+
+
 @dataclass(frozen=True)
 class SecretScanner:
     """An automaton per kind of credential, and the log probability of each byte after each other in the corpus."""
@@ -64,6 +102,7 @@ class SecretScanner:
     formats: Mapping[str, Automaton]
     background: np.ndarray
     min_log_odds: float = MIN_LOG_ODDS
+    shape: Shape = Shape()
 
     @classmethod
     def train(
@@ -81,7 +120,7 @@ class SecretScanner:
             examples = bounded_sample(usable.where(F.col("kind") == kind), "secret", examples_per_kind)
             formats[kind] = Automaton.infer(row.secret for row in examples.collect())
         pairs = count_cells(docs, _count_byte_pairs, 2**16).reshape(256, 256) + 0.5
-        return cls(formats, np.log(pairs / pairs.sum(axis=1, keepdims=True)))
+        return cls(formats, np.log(pairs / pairs.sum(axis=1, keepdims=True)), shape=Shape.of(usable))
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``), by start and then in the order of ``RULES``.
@@ -106,8 +145,13 @@ class SecretScanner:
         spans = [[] for _ in range(len(texts))]
         for row, kind, match in _rule_matches(texts):
             spans[row].append(Span(kind, *match.span()))
-        for row, text in _texts_matching(texts, _CANDIDATE):
-            spans[row] += list(self._inferred_spans(text, spans[row]))
+        runs, likely = re.compile(self.shape.pattern), Memo(self._likely_stretches)
+        for row, text in _texts_matching(texts, runs.pattern):
+            inferred = (
+                Span(INFERRED, run.start() + start, run.start() + end)
+                for run in runs.finditer(text) for start, end in likely[run[0]]
+            )
+            spans[row] += list(_without_overlaps(inferred, spans[row], len(text)))
         return [sorted(found, key=lambda span: span.start) for found in spans]
 
     def log_odds(self, token: str) -> float:
@@ -116,15 +160,15 @@ class SecretScanner:
         best = max((automaton.log_likelihood(token) for automaton in self.formats.values()), default=-np.inf)
         return best - self.background[as_word[:-1], as_word[1:]].sum()
 
-    def _inferred_spans(self, text: str, known: list[Span]) -> Iterator[Span]:
-        covered = np.zeros(len(text), bool)
-        for span in known:
-            covered[span.start:span.end] = True
-        for token in _WHOLE_CANDIDATE.finditer(text):
-            is_new = not covered[token.start():token.end()].any()
+    def _likely_stretches(self, run: str) -> list[tuple[int, int]]:
+        """The bounds of a run's candidates that pass the threshold, likeliest first and without outer full stops."""
+        found = []
+        for start, end in self.shape.candidates(run):
+            token = run[start:end]
             # Numbers and ruled lines would fit any format that has digits or dashes.
-            if is_new and any(map(str.isalpha, token[0])) and self.log_odds(token[0]) >= self.min_log_odds:
-                yield Span(INFERRED, *token.span())
+            if any(map(str.isalpha, token)) and (odds := self.log_odds(token)) >= self.min_log_odds:
+                found.append((-odds, end - len(token.lstrip(".")), start + len(token.rstrip("."))))
+        return [(start, end) for _, start, end in sorted(found)]
 
 
 def matched_credentials(docs: DataFrame) -> DataFrame:
@@ -153,6 +197,17 @@ def _texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
 
 
+def _without_overlaps(spans: Iterable[Span], known: list[Span], length: int) -> Iterator[Span]:
+    """Each span that overlaps neither a known one nor one that was let through before it."""
+    covered = np.zeros(length, bool)
+    for span in known:
+        covered[span.start:span.end] = True
+    for span in spans:
+        if not covered[span.start:span.end].any():
+            covered[span.start:span.end] = True
+            yield span
+
+
 def _count_byte_pairs(texts: pa.Array) -> np.ndarray:
     """How often each byte follows each other, with a space before every text."""
     text = Ragged.of_bytes(texts)

@@ -77,6 +77,18 @@ def test_a_format_that_no_rule_knows_is_learned_from_given_credentials(spark):
     assert spans_of(scanner, spark, keys[:40]) == [[("format", 0, 33)]] * 40
 
 
+@pytest.mark.parametrize("layout", ["k{0}", "v2.{0}.{1}", "v2.{0}.{1}=="])
+def test_short_and_dotted_credentials_are_found_without_what_stands_around_them(spark, layout):
+    bodies = drawn("", string.ascii_uppercase + string.digits, 20, 210)
+    keys = [f"Zq_{layout.format(body[:10], body[10:])}" for body in bodies]
+    scanner = SecretScanner.train(documents(spark, [*map(prose, range(600)), *(f"token={key}" for key in keys[10:])]))
+    cases = {
+        f"{before}{key}{after}": [("format", len(before), len(before) + len(key))]
+        for key in keys[:10] for before, after in [("", ""), ("It is ", "."), ("it...", "..."), ("id=", " and")]
+    } | {prose("clean", 900): [], "www.example.org 3.14159265 ========": []}
+    assert spans_of(scanner, spark, list(cases)) == list(cases.values())
+
+
 def test_the_query_on_whole_tables(spark, data_dir):
     found = keyed(queries.secret_spans(spark, data_dir), "doc_id")
     rules = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
