@@ -153,11 +153,18 @@ def _has_other_readings(chunks: pa.Array) -> pa.Array:
 
 
 def _chunk_starts(texts: Ragged) -> np.ndarray:
-    """The start of each word, unless it and the word before are short enough to be spaced-out letters."""
-    is_space = is_white_space(texts.values)
-    words, _ = texts.with_values(~is_space).cut(~is_space & np.roll(is_space, 1))
-    sizes, starts = words.sums(), np.zeros(len(is_space), bool)
-    starts[words.offsets[:-1][(sizes > 3) | (np.roll(sizes, 1) > 2)]] = True
+    """The first byte after each space that borders on two letters or digits in a row.
+
+    No spaced-out word reaches over such a space, whatever punctuation is attached to it.
+    """
+    characters = Ragged.of_code_points(texts.to_strings())
+    alphabet = pa.array(characters.values).dictionary_encode()
+    is_alnum = np.array([chr(code).isalnum() for code in alphabet.dictionary.to_pylist()], bool)[alphabet.indices]
+    opens_pair = is_alnum & np.roll(is_alnum, -1)
+    opens_pair[characters.offsets[1:][characters.lengths > 0] - 1] = False
+    is_border = np.roll(is_white_space(characters.values), 1) & (opens_pair | np.roll(opens_pair, 3))
+    starts, opens_character = np.zeros(len(texts.values), bool), texts.values & 0xC0 != 0x80
+    starts[opens_character] = is_border
     return starts
 
 

@@ -77,6 +77,7 @@ def test_without_labels_nothing_is_rejected(spark):
     assert keyed(ToxicityModel.train(docs, labels, "label").score(docs), "doc_id", "score") == {0: 0, 1: 0}
 
 
+# The disguised insults are made up for the tests.
 DISGUISES = {
     "the 1d10t and": "the idiot and",
     "L0S3R!": "loser!",
@@ -86,6 +87,10 @@ DISGUISES = {
     "w 0 r t h l 3 s s": "worthless",
     "stuuuuupid looser worthlesssss": "stupid loser worthless",
     "id*ot lo\u200bser": "idiot loser",
+    "i d i o t...": "idiot...",
+    "i d i o t!!!": "idiot!!!",
+    "“i d i o t”": "“idiot”",
+    "the—i d i o t—and": "the—idiot—and",
 }
 
 
@@ -94,6 +99,12 @@ def test_disguises_are_undone(toxicity_model, disguised):
     assert Restorer(toxicity_model.letter_costs).restore(pa.array([disguised])).to_pylist() == [DISGUISES[disguised]]
 
 
+def test_a_text_is_restored_whatever_its_neighbours_in_the_batch(toxicity_model):
+    restorer = Restorer(toxicity_model.letter_costs)
+    assert restorer.restore(pa.array(list(DISGUISES))).to_pylist() == list(DISGUISES.values())
+    assert restorer.restore(pa.array(["", ""])).to_pylist() == ["", ""]
+
+
 def test_plain_text_is_only_lower_cased(toxicity_model):
     texts = ["", " ", "The tall tree!! In 2001, $100 | 3.14", "漢字 é\n", prose("plain", 3000)]
     assert Restorer(toxicity_model.letter_costs).restore(pa.array(texts)).to_pylist() == [
