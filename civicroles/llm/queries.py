@@ -1,12 +1,25 @@
 """Each operator run on a whole table of a data folder, with texts and ids reduced to digests."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicroles.llm import bpe, embedding_dedup, exact_dedup, line_dedup, packing, quality, simhash, toxicity
+from civicroles.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    infilling,
+    line_dedup,
+    packing,
+    personal_data,
+    quality,
+    simhash,
+    toxicity,
+)
 from civicroles.llm.corpus import read_table
 from civicroles.llm.labelled import is_held_out
-from civicroles.llm.secret_scan import INFERRED, RULES, SecretScanner
+from civicroles.llm.secret_scan import RULES, SecretScanner
 from civicroles.llm.token_counts import count_tokens
 from civicroles.llm.vocabularies import tokenizer_file
 
@@ -63,20 +76,7 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials: counts and a digest for the fixed rules, and all spans."""
     docs = read_table(spark, data_dir, "documents")
-
-    def count_of(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
-
-    def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
-
-    by_rule = F.filter("spans", lambda span: span.kind != INFERRED)
-    return SecretScanner.train(docs).scan(docs).select(
-        "doc_id",
-        *map(count_of, RULES),
-        F.sha2(listed(by_rule), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+    return _span_digests(SecretScanner.train(docs).scan(docs), RULES)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,37 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.score(docs), toxicity.THRESHOLD)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or words that reveal it, and a digest of the text without them."""
+    sanitised = personal_data.sanitise(read_table(spark, data_dir, "documents"))
+    return _span_digests(sanitised, personal_data.RULES, F.sha2("text", 256).alias("sanitised_sha256"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of the example and of the text rebuilt from it."""
+    examples = infilling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(infilling.restored(), 256)}
+    return examples.withColumns(digests).drop("output")
+
+
+def _span_digests(found: DataFrame, fixed_kinds: Collection[str], *more: Column) -> DataFrame:
+    """Per document: the number of spans of each fixed kind, a digest of those, and all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in fixed_kinds),
+        F.sha2(listed(of_kinds(*fixed_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        *more,
+    )
+
+
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

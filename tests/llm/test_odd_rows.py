@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from civicroles.llm import bpe, corpus, exact_dedup, line_dedup, packing, queries, simhash
+from civicroles.llm import bpe, corpus, exact_dedup, infilling, line_dedup, packing, personal_data, queries, simhash
 from civicroles.llm.quality import QualityModel
 from civicroles.llm.secret_scan import SecretScanner
 from civicroles.llm.token_counts import count_tokens
@@ -40,6 +40,8 @@ OPERATORS = {
     "secrets": lambda docs: SecretScanner.train(docs).scan(docs),
     "packing": lambda docs: packing.manifest(docs, tokenizer_file(queries.PACKING_TOKENIZER)).where("piece = 0"),
     "toxicity": lambda docs: ToxicityModel.train(docs, labels_of(docs)).score(docs),
+    "personal data": personal_data.sanitise,
+    "infilling": lambda docs: infilling.fill_in_middle(docs).drop("prefix_chars", "middle_chars"),
 }
 
 
