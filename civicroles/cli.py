@@ -27,7 +27,7 @@ from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming import views
 from civicroles.streaming.runner import Intake
-from civicroles.streaming.sync import stream_sync
+from civicroles.streaming.sync import continuous_sync, stream_sync
 
 Arguments = argparse.Namespace
 Result = Written | DataFrame
@@ -40,6 +40,7 @@ FEED_NAMES = [feed.name for feed in ALL_FEEDS]
 MAINTENANCE_STEPS = {
     "after_sync": maintenance.after_sync,
     "overhaul": maintenance.overhaul,
+    "rebucket": maintenance.rebucket,
     "expire": maintenance.expire,
     "reclassify": maintenance.reclassify,
     **{name: partial(maintenance.cleanup_pass, pass_no=number) for number, name in cleanup.PASSES.items()},
@@ -57,6 +58,7 @@ MAINTENANCE_STEPS = {
 
 STREAMS = {
     "sync": stream_sync,
+    "continuous_sync": continuous_sync,
     "first_fetches": views.first_fetches,
     "kept_postings": views.kept_postings,
     "feed_volume": views.feed_volume,
@@ -90,7 +92,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         spark = build_session(args.master)
         spark.sparkContext.setLogLevel("WARN" if args.verbose else "FATAL")
     try:
-        result = args.run(Warehouse(spark, args.data, args.warehouse), args)
+        result = args.run(Warehouse(spark, args.data, args.warehouse, args.published), args)
         _print(result, args.rows)
     except (ValueError, FileNotFoundError, SparkRuntimeException) as error:
         if args.verbose:
@@ -121,6 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="civicroles", description="Spark jobs behind a public-sector job board.")
     parser.add_argument("--data", required=True, help="folder of input tables as <name>.parquet; only read")
     parser.add_argument("--warehouse", help="folder for all that is written; without it, a trial run")
+    parser.add_argument("--published", action="store_true", help="read the table that the continuous sync publishes")
     parser.add_argument("--now", type=_instant, help="the moment to work as of, in ISO 8601 (default: the present)")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--rows", type=int, default=60, help="rows of each result to print")
@@ -162,6 +165,8 @@ def _add_intake_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     stream.add_argument("--folder", help="where the files land (default: the input table)")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="keep running and look this often, like '1 minute'")
+    stream.add_argument("--pause", type=float, default=Intake.pause, help="seconds between two publications")
+    stream.add_argument("--clean-every", type=int, help="for sync: run the cleanup after so many batches")
 
 
 def _add_table_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
@@ -245,8 +250,11 @@ def _outages(store: Warehouse, args: Arguments) -> Result:
 
 
 def _stream(store: Warehouse, args: Arguments) -> Result:
-    intake = Intake(args.folder, args.files_per_batch, args.interval)
-    return _call(partial(STREAMS[args.name], intake=intake), store, args.fixed_now)
+    intake = Intake(args.folder, args.files_per_batch, args.interval, args.pause)
+    if args.clean_every and args.name != "sync":
+        raise ValueError("only the sync stream takes --clean-every")
+    options = {"clean_every": args.clean_every} if args.clean_every else {}
+    return _call(partial(STREAMS[args.name], intake=intake, **options), store, args.fixed_now)
 
 
 def _report(store: Warehouse, args: Arguments) -> Result:

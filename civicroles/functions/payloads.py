@@ -58,13 +58,6 @@ def read_xml(text: Column, root: str, schema: str) -> Column:
     return let(F.from_xml(wrapped, f"{root} array<struct<{schema}>>, {_XML_CHECKS}", _XML_OPTIONS), only_root)
 
 
-def is_xml_document(text: Column) -> Column:
-    """Whether the text is one well-formed XML element of any name; null if it is no XML at all."""
-    wrapped = F.concat(F.lit("<any>"), F.regexp_replace(text, _XML_PROLOG, ""), F.lit("</any>"))
-    content = read_xml(wrapped, "any", "_VALUE array<string>, xs_any array<string>")
-    return let(content, lambda found: (F.size(found["xs_any"]) == 1) & ~F.concat_ws("", found["_VALUE"]).rlike(r"\S"))
-
-
 def without_prefix(text: Column, namespace: str, element: str) -> Column:
     """XML text in which an element of a namespace is called ``_<element>``, whatever prefix it had."""
     prefix = F.regexp_extract(text, rf"""xmlns:([\w.-]+)\s*=\s*["']{re.escape(namespace)}["']""", 1)

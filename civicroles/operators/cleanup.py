@@ -25,6 +25,8 @@ PASSES = {
     5: "cleanup_final_pass",
 }
 
+_SYNC_AUDIT = ("deactivated_by", "earlier")
+
 
 def after_sync(
     jobs: DataFrame, now: datetime, states: States, cleanup_rules: Sequence[Row], sector_rules: Sequence[Row]
@@ -39,13 +41,13 @@ def after_sync(
         .transform(labels.classify_sectors, sector_rules)
         .transform(labels.classify_entry_levels)
         .transform(dedup_by_opening)
-        .transform(_with_audit, "deactivated_by")
+        .transform(_with_audit, *_SYNC_AUDIT)
     )
 
 
 def after_legacy_sync(jobs: DataFrame, now: datetime, states: States, cleanup_rules: Sequence[Row]) -> DataFrame:
     """The older chain: no sectors, entry flags or de-duplication, but placeless postings go."""
-    return _with_audit(deactivate_placeless(_expire_and_normalize(jobs, now, states, cleanup_rules)), "deactivated_by")
+    return _with_audit(deactivate_placeless(_expire_and_normalize(jobs, now, states, cleanup_rules)), *_SYNC_AUDIT)
 
 
 def apply_pass(jobs: DataFrame, cleanup_rules: Sequence[Row], pass_no: int) -> DataFrame:

@@ -10,6 +10,7 @@ from civicroles.operators.deactivation import deactivate
 from civicroles.operators.frames import computed_once
 from civicroles.operators.skew import lowest, measured_join, with_group_values
 from civicroles.session import checkpoint
+from civicroles.sources.schemas import POSTING_KEY
 
 
 def deactivate_duplicates(jobs: DataFrame, key: Column, step: str = "duplicate") -> DataFrame:
@@ -22,12 +23,23 @@ def deactivate_duplicates(jobs: DataFrame, key: Column, step: str = "duplicate")
     keyed = computed_once(jobs.select("id", "source", "source_id", "created_at", active_key.alias("key")))
     contenders = checkpoint(keyed.where("key is not null"))
     grouped = with_group_values(contenders, ["key"], {"_kept": lowest(keep_order(), "id")}, "id", min_rows=2)
-    losers = grouped.where("_kept != id").select("id", "_kept")
+    losers = grouped.where("_kept != id").select("id", *POSTING_KEY, "_kept")
     kept_id = F.when(active_key.isNotNull(), F.coalesce("_kept", "id"))
-    marked = measured_join(jobs, losers, ["id"], how="left").withColumn("kept_id", kept_id)
+    marked = with_findings(jobs, losers).withColumn("kept_id", kept_id)
     return deactivate(marked, F.col("_kept").isNotNull(), step).drop("_kept")
 
 
+def with_findings(jobs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add the further columns of ``findings``, which names some rows by their id, source and source id.
+
+    The join is on the key by which the table is bucketed, so whole rows stay where they are.
+    """
+    found = findings.drop("id", *POSTING_KEY).columns
+    by_id = F.map_from_entries(F.collect_list(F.struct("id", F.struct(*found)))).alias("_by_id")
+    joined = measured_join(jobs, findings.groupBy(*POSTING_KEY).agg(by_id), POSTING_KEY, how="left")
+    return joined.select(jobs["*"], *(F.try_element_at("_by_id", "id")[name].alias(name) for name in found))
+
+
 def dedup_by_fingerprint(jobs: DataFrame, step: str = "duplicate") -> DataFrame:
     """Merge postings with one stored fingerprint. It misses copies whose employer is respelled."""
     return deactivate_duplicates(jobs, non_blank("fingerprint"), step)

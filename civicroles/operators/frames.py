@@ -1,6 +1,6 @@
 """Small tools for shaping DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def replace_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``fresh`` rows, and the ``stored`` ones whose key is not among them."""
+    return union_all([stored.join(fresh, list(key), "anti").select(stored["*"]), fresh])
+
+
 def on_days_of(rows: DataFrame, others: DataFrame, column: str = "run_date") -> DataFrame:
     """The rows whose date occurs in ``others``, as a filter that skips the partitions of all other days.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicroles.functions.expressions import first_match
 from civicroles.operators.ranking import running_total
 from civicroles.session import checkpoint
+from civicroles.sources.schemas import POSTING_KEY
 
 # The feeds that are searched by keyword and state, and the pages planned for each search.
 GRID_SOURCES = ("jooble", "adzuna", "careerjet")
@@ -119,6 +120,24 @@ def search_completeness(responses: DataFrame) -> DataFrame:
     return searches.select(*SEARCH, "good_pages", items, total, missing, "next_page", status.alias("status"))
 
 
+def run_yields(records: DataFrame, written: DataFrame, given: DataFrame, published: DataFrame) -> DataFrame:
+    """Each log record's counts, and what became of the postings that its run has ``written``.
+
+    They are ``first_seen`` unless they were ``given`` from the start or an earlier run wrote them, and
+    ``still_active`` if the ``published`` table says so. A posting has one row per run at most.
+    """
+    key, run = list(POSTING_KEY), ["run_date", "source"]
+    is_first = F.col("run_date") == F.min("run_date").over(Window.partitionBy(key))
+    fates = (
+        written.withColumn("is_first", is_first)
+        .join(given.select(*key, F.lit(True).alias("was_given")), key, "left")
+        .join(published.select(*key, "is_active"), key, "left")
+        .groupBy(run)
+        .agg(F.expr("count_if(is_first and was_given is null) first_seen"), F.expr("count_if(is_active) still_active"))
+    )
+    return records.select(*run, "jobs_fetched", "jobs_new", "unreadable").join(fates, run, "left").fillna(0)
+
+
 def sync_health(sync_log: DataFrame) -> DataFrame:
     """Per feed: failed and empty runs, mean duration, longest outage and last success.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import first_match
-from civicroles.functions.payloads import is_json_value, is_xml_document, read_json, read_xml
+from civicroles.functions.payloads import is_json_value, read_json, read_xml
 from civicroles.functions.text import is_blank, or_empty
 from civicroles.operators.frames import computed_once
 from civicroles.operators.ingest import read_items
@@ -87,13 +87,13 @@ def _json_items(path: str) -> Column:
 
 
 def _rss_items() -> Column:
-    """The XML texts at rss/channel/item; null if the body is no well-formed XML document."""
+    """The XML texts at rss/channel/item; null unless the body is well-formed RSS, as an error page is not."""
     body = F.col("body")
     elements = F.array(F.concat(F.lit("<_>"), body))
     for name in ("rss", "channel", "item"):
         elements = F.flatten(F.transform(elements, lambda parent: _children(parent, name)))
     envelope = read_xml(body, "rss", "channel array<struct<item array<struct<title array<string>>>>>")
-    return F.when(envelope.isNotNull(), elements).when(is_xml_document(body), F.array())
+    return F.when(envelope.isNotNull(), elements)
 
 
 def _children(parent: Column, name: str) -> Column:

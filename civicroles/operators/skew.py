@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import ColumnOrName, all_of
+from civicroles.operators.frames import computed_once
 from civicroles.session import checkpoint
 
 SALTS_PER_PARTITION = 4
@@ -107,7 +108,8 @@ def measured_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if spread_by:
         return salted_join(rows, lookup, keys, spread_by, how)
-    return rows.join(lookup.hint("merge"), list(keys), how)
+    # If the lookup showed a partitioning of its own, Spark might shuffle bucketed rows to match it.
+    return rows.join(computed_once(lookup).hint("merge"), list(keys), how)
 
 
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Merging runs of incoming postings into the stored table.
 
-Any number of runs is merged in one pass: the stored row takes its place among them by its
-``last_run``, before all if it has none, and a window carries each column's last non-null value
-forward. So an older run never overwrites a newer one. A key has at most one row per run by then,
-so the window stays small however often a posting was fetched. Rows that no run touches skip it.
+Any number of runs is merged with one join on the posting's key, so a table that is bucketed by that key
+is not shuffled. A posting has at most one row per run by then, however often it was fetched. Those rows
+are laid over the stored one in order, except that a run before its ``last_run`` only fills nulls.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +18,12 @@ from civicroles.functions.status import has_source_id
 from civicroles.functions.text import fold, search_text
 from civicroles.operators.frames import union_all
 from civicroles.operators.ranking import first_per_group
-from civicroles.sources.schemas import JOBS, POSTING, POSTING_KEY
-from civicroles.sources.scratch import Stage
+from civicroles.sources.schemas import JOBS, POSTING, POSTING_KEY, TRACKED
 
 MERGED_COLUMNS = (*POSTING, "is_active", "sector", "is_entry_level", "fingerprint")
 VERSIONED_COLUMNS = ("title", "salary_max", "closing_date")
 
-# The size of the bitmap of incoming keys that is broadcast, in words of 64 bits.
-BITMAP_WORDS = 2**20
+_TRACKED_VALUES = f"struct({', '.join(TRACKED)})"
 
 # A stored row has no fetched_at, and so comes before the run that it has already seen.
 _BY_RUN = "partition by source, source_id order by run_date nulls first, fetched_at nulls first"
@@ -61,60 +58,31 @@ def enrich(incoming: DataFrame, sector_terms: Mapping[str, Sequence[str]]) -> Da
     )
 
 
-def merge_runs(jobs: DataFrame, winners: DataFrame, stage: Stage | None = None) -> DataFrame:
-    """The jobs table after all runs. Give a ``stage`` for the merged rows if the result is read twice."""
-    touched, untouched = split_touched(jobs, winners)
-    merged = merge_touched(touched, winners)
-    if stage:
-        merged = stage(merged)
-        _, untouched = split_touched(jobs, merged)
-    return union_all([merged, untouched])
+def merge_runs(jobs: DataFrame, winners: DataFrame) -> DataFrame:
+    """The jobs table after all runs, with the ``last_run`` that brought each row and any further columns.
 
-
-def split_touched(jobs: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that may have an incoming key, and those that surely have none, without shuffling them.
-
-    The keys are hashed into a bitmap of fixed size. The more there are, the more rows are taken for
-    touched without need, which costs time but changes no result.
+    A posting that comes again is active again, its nulls keep the stored values, and its
+    ``updated_at`` moves only if something changed, and never behind that of an earlier merge.
     """
-    hashed = f"xxhash64({', '.join(POSTING_KEY)})"
-    word, bit = F.expr(f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
-    bitmap = incoming.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    probed = jobs.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
-    is_touched = holds(F.col("_bits").bitwiseAND(bit) != 0)
-    return probed.where(is_touched).drop("_word", "_bits"), probed.where(~is_touched).drop("_word", "_bits")
+    return _merged(jobs, winners, "full")
 
 
 def merge_touched(jobs: DataFrame, winners: DataFrame) -> DataFrame:
-    """These stored rows after all runs, with the ``last_run`` that brought each and any further columns.
+    """Those rows of ``merge_runs`` that have a winner."""
+    return _merged(jobs, winners, "right")
 
-    A posting that comes again is active again, its nulls keep the stored values, and its
-    ``updated_at`` moves only if something changed, and never behind that of an earlier merge.
-    """
-    stamp = "if(fetched_at is null, own.updated_at, if(changed, fetched_at, null))"
-    latest = _replay(jobs, winners).withColumns({
-        "stored": F.expr(f"last(own, true) over {_RUNS_SO_FAR}"),
-        "first_fetch": F.expr(f"first(fetched_at) over {_RUNS_SO_FAR}"),
-        "stamp": F.expr(f"last({stamp}, true) over {_RUNS_SO_FAR}"),
-        "is_last": F.expr(f"lead(false, 1, true) over ({_BY_RUN})"),
-    }).where("is_last")
-    derived = {
-        "id": F.coalesce("stored.id", posting_id()),
-        "experience_level": F.col("stored.experience_level"),
-        "created_at": F.expr("if(stored is null, first_fetch, stored.created_at)"),
-        "updated_at": F.expr("greatest(stamp, if(stored.last_run is null, null, stored.updated_at))"),
-        "last_run": F.col("run_date"),
-        **{name: F.col("stored")[name] for name in jobs.drop(*JOBS, "last_run").columns},
-    }
-    return latest.select(*(derived.get(name, F.col(name)).alias(name) for name in {**JOBS, **derived}))
+
+def with_last_run(jobs: DataFrame) -> DataFrame:
+    """The table with its ``last_run``, which it lacks until the first merge."""
+    return jobs if "last_run" in jobs.columns else jobs.withColumn("last_run", F.lit(None).cast("date"))
 
 
 def revise(current: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Carry the difference between two results of ``merge_touched`` over to the ``current`` rows.
 
     What other jobs made of a value stays unless the merge changed it or the posting came in a
-    newer run. A row that they brought to a newer run than both results stays as it is. A posting
-    that is no longer in ``after`` is flagged as ``withdrawn``.
+    newer run. Of a row that they brought to a newer run than both results only nulls are filled. A
+    posting that is no longer in ``after`` keeps its values and is flagged as ``withdrawn``.
     """
     columns = after.drop(*POSTING_KEY).columns
     rows = after.select(*POSTING_KEY, F.struct("*").alias("new"))
@@ -127,8 +95,12 @@ def revise(current: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame
         now, old, new = (F.col(version)[name] for version in ("now", "old", "new"))
         if name not in columns:
             return now
-        ladder = [(overtaken, now), (F.col("now").isNull() | ~new.eqNullSafe(old), new)]
-        return first_match([*ladder, (refetched & F.lit(name in MERGED_COLUMNS), F.coalesce(new, now))], now)
+        ladder = [
+            (overtaken | F.col("new").isNull(), F.coalesce(now, new)),
+            (F.col("now").isNull() | ~new.eqNullSafe(old), new),
+            (refetched & F.lit(name in MERGED_COLUMNS), F.coalesce(new, now)),
+        ]
+        return first_match(ladder, now)
 
     every_column = dict.fromkeys([*columns, *current.drop(*POSTING_KEY).columns])
     withdrawn = (F.col("new").isNull() & ~overtaken).alias("withdrawn")
@@ -153,10 +125,10 @@ def merge_outcomes(
         "unchanged": outdated | known & ~changed,
         "reactivated": ~outdated & known & ~holds("earlier_is_active"),
     }
-    touched, _ = split_touched(jobs, incoming)
+    touched = jobs.join(incoming.select(*POSTING_KEY).distinct(), list(POSTING_KEY), "semi")
     merged = (
         _replay(touched, enrich(run_winners(incoming, blocklist), sector_terms))
-        .withColumn("outdated", holds(F.expr(f"run_date < max(own.last_run) over {_ALL_RUNS}")))
+        .withColumn("outdated", holds(F.expr(f"run_date < max(last_run) over {_ALL_RUNS}")))
         .where("fetched_at is not null")
         .groupBy(run)
         .agg(*(F.count_if(effect).alias(name) for name, effect in effects.items()))
@@ -168,19 +140,37 @@ def merge_outcomes(
     )
 
 
-def changed_rows(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of ``after`` that are new or differ in these columns, with their ``earlier`` values if any."""
-    values = F.struct(*columns)
-    compared = after.join(before.select(*POSTING_KEY, values.alias("earlier")), list(POSTING_KEY), "left")
-    return compared.where(~F.col("earlier").eqNullSafe(values)).select(*POSTING_KEY, *columns, "earlier")
+def with_earlier(jobs: DataFrame) -> DataFrame:
+    """Keep each row's tracked values as ``earlier``, and as ``earlier_stamp`` an ``updated_at`` that a merge left."""
+    return with_last_run(jobs).withColumns({
+        "earlier": F.expr(_TRACKED_VALUES), "earlier_stamp": F.expr("if(last_run is null, null, updated_at)")
+    })
+
 
+def with_change_type(rows: DataFrame) -> DataFrame:
+    """Tell how each row differs from its ``earlier`` values, and keep those only if it does.
 
-def change_type(tell_activity: bool = False) -> Column:
-    """What happened to one of the ``changed_rows``: inserted or updated, or else reactivated or deactivated."""
+    ``change_type`` is 'inserted', 'reactivated', 'deactivated' or 'updated', and null for no change.
+    """
     was_active, is_active = holds("earlier.is_active"), holds("is_active")
-    activity = [(is_active & ~was_active, "reactivated"), (was_active & ~is_active, "deactivated")]
-    ladder = [(F.col("earlier").isNull(), "inserted"), *(activity if tell_activity else [])]
-    return first_match(ladder, "updated").alias("change_type")
+    is_same = F.expr(f"earlier <=> {_TRACKED_VALUES}")
+    ladder = [
+        (F.col("earlier").isNull(), "inserted"),
+        (is_active & ~was_active, "reactivated"),
+        (was_active & ~is_active, "deactivated"),
+        (~is_same, "updated"),
+    ]
+    return rows.withColumns({"change_type": first_match(ladder), "earlier": F.when(~is_same, F.col("earlier"))})
+
+
+def net_changes(recorded: DataFrame, later: DataFrame) -> DataFrame:
+    """The changes of two syncs of one day as those of one: from the values before the first to the last."""
+    both = union_all([recorded.withColumn("_turn", F.lit(0)), later.withColumn("_turn", F.lit(1))])
+    spans = both.groupBy("run_date", *POSTING_KEY).agg(
+        F.min_by("earlier", "_turn").alias("earlier"), F.max_by(F.expr(_TRACKED_VALUES), "_turn").alias("last")
+    )
+    net = with_change_type(spans.select("*", "last.*"))
+    return net.where("change_type is not null").select(recorded.columns)
 
 
 def posting_versions(incoming: DataFrame) -> DataFrame:
@@ -195,15 +185,42 @@ def posting_versions(incoming: DataFrame) -> DataFrame:
     )
 
 
-def _replay(jobs: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each stored row and each winner, as the table holds it after that run.
+def _merged(jobs: DataFrame, winners: DataFrame, how: str) -> DataFrame:
+    given = {name: name if name in winners.columns else f"cast(null as {JOBS[name]})" for name in MERGED_COLUMNS}
+    run = _version("run_date", "fetched_at", {**given, "is_active": "true"}.get)
+    runs = winners.groupBy(*POSTING_KEY).agg(F.expr(f"sort_array(collect_list({run})) as _runs"))
+    changes = " or ".join(f"run.{name} is not null and not run.{name} <=> row.{name}" for name in MERGED_COLUMNS)
+    filled = _version("row.last_run", "row.updated_at", "coalesce(row.{0}, run.{0})".format)
+    overlaid = _version(
+        "run.last_run", f"if({changes}, run.updated_at, row.updated_at)", "coalesce(run.{0}, row.{0})".format
+    )
+    # Of the runs that only fill nulls, the newest goes first.
+    merged = f"""aggregate(
+        reverse(filter(_runs, run -> run.last_run < last_run))
+            || filter(_runs, run -> (run.last_run < last_run) is not true),
+        {_version("last_run", "updated_at", str)},
+        (row, run) -> if(run.last_run < row.last_run, {filled}, {overlaid}))"""
+    stored = with_last_run(jobs)
+    values = {
+        **{name: F.expr(f"coalesce(_merged.{name}, {name})") for name in (*MERGED_COLUMNS, "last_run")},
+        "id": F.coalesce("id", posting_id()),
+        "created_at": F.expr("if(id is null, _runs[0].updated_at, created_at)"),
+        "updated_at": F.expr("""if(
+            last_run is null, coalesce(_merged.updated_at, updated_at), greatest(_merged.updated_at, updated_at))"""),
+    }
+    paired = stored.join(runs, list(POSTING_KEY), how).withColumn("_merged", F.expr(merged))
+    return paired.select(*(values[name].alias(name) if name in values else f"`{name}`" for name in stored.columns))
 
-    Only a stored row has ``own``, the struct of its columns that no feed gives.
-    """
-    if "last_run" not in jobs.columns:
-        jobs = jobs.withColumn("last_run", F.lit(None).cast("date"))
-    own = F.struct("*").dropFields(*POSTING_KEY, *MERGED_COLUMNS)
-    stored = jobs.select(*POSTING_KEY, *MERGED_COLUMNS, F.col("last_run").alias("run_date"), own.alias("own"))
+
+def _version(last_run: str, updated_at: str, value_of: Callable[[str], str]) -> str:
+    """SQL for a posting as one run gives or leaves it."""
+    values = ", ".join(f"{value_of(name)} as {name}" for name in MERGED_COLUMNS)
+    return f"struct({last_run} as last_run, {updated_at} as updated_at, {values})"
+
+
+def _replay(jobs: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each stored row and each winner, as the table holds it after that run. Only the first has ``last_run``."""
+    stored = with_last_run(jobs).selectExpr(*POSTING_KEY, *MERGED_COLUMNS, "last_run as run_date", "last_run")
     runs = union_all([stored, winners.withColumn("is_active", F.lit(True))])
     return _carry_forward(runs.select(*stored.columns, "fetched_at"), MERGED_COLUMNS)
 

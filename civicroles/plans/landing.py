@@ -2,20 +2,22 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import any_of
 from civicroles.operators import ingest, monitoring, pages
+from civicroles.operators.frames import replace_rows
 from civicroles.operators.ranking import number_rows
+from civicroles.session import together
 from civicroles.sources import providers
 from civicroles.sources.feeds import ALL_FEEDS, Feed, feed_named
 from civicroles.sources.scratch import Stage, staging
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
 
-BY_FEED_AND_RUN = ("source", "run_date")
 FETCH_ORDER = ("run_date", "query_no", "page", "fetched_at", "response_id", "pos")
 
 
@@ -37,7 +39,7 @@ def harvest(
     unfinished = ~F.col("status").eqNullSafe("finished")
     searches = warehouse.read("harvest_queries").join(progress(), ["source", "query_no"], "left").where(unfinished)
     responses = providers.fetch_searches(searches.fillna({"next_page": 1}), endpoints, run_date, transport)
-    written = warehouse.table("feed_pages").append(responses, {"responses": F.count("*")}, BY_FEED_AND_RUN)
+    written = warehouse.table("feed_pages").append(responses, {"responses": F.count("*")})
     at_limit = any_of(
         (F.col("source") == name) & (F.col("next_page") > endpoint.pages)
         for name, endpoint in endpoints.items()
@@ -52,7 +54,7 @@ def unpack_pages(warehouse: Warehouse) -> Written:
     """Split all of ``feed_pages`` into ``page_items``, and set failed responses aside."""
     with staging(warehouse.spark) as stage:
         items = _unpack(warehouse, warehouse.read("feed_pages"), stage)
-        return warehouse.table("page_items").replace(items, partition_by=BY_FEED_AND_RUN)
+        return warehouse.table("page_items").replace(items)
 
 
 def land_pages(warehouse: Warehouse) -> Written:
@@ -66,15 +68,19 @@ def land_pages(warehouse: Warehouse) -> Written:
     with staging(warehouse.spark) as stage:
         numbered = number_rows(_unpack(warehouse, new, stage).drop("title"), FETCH_ORDER, "place")
         items = numbered.withColumn("item_id", F.col("place") + last_id).select(landed.columns)
-        return warehouse.table("feed_items").append(items, {"items": F.count("*")}, partition_by=BY_FEED_AND_RUN)
+        return warehouse.table("feed_items").append(items, {"items": F.count("*")})
 
 
 def screen(warehouse: Warehouse, items: DataFrame, feeds: Sequence[Feed], stage: Stage) -> DataFrame:
-    """Parse and screen items once, and set the unreadable ones aside in ``quarantined_items``."""
+    """Parse and screen items once."""
     public_terms = warehouse.keywords.public if any(feed.screened for feed in feeds) else []
-    screened = stage(ingest.screen_items(items, feeds, public_terms))
-    warehouse.table("quarantined_items").upsert(ingest.unreadable_items(screened))
-    return screened
+    return stage(ingest.screen_items(items, feeds, public_terms))
+
+
+def quarantine(warehouse: Warehouse, screened: DataFrame) -> None:
+    """Set the unreadable items aside in ``quarantined_items``, each once."""
+    unreadable = ingest.unreadable_items(screened)
+    warehouse.table("quarantined_items").merge(unreadable, partial(replace_rows, key=["item_id"]))
 
 
 def ingest_feed(warehouse: Warehouse, name: str) -> Written:
@@ -91,11 +97,13 @@ def _ingest(warehouse: Warehouse, feeds: Sequence[Feed], table: str) -> Written:
     org_types = {} if all("organization_type" in feed.fields for feed in feeds) else warehouse.keywords.org_types()
     states = warehouse.states if any("place" in feed.fields for feed in feeds) else {}
     with staging(warehouse.spark) as stage:
-        listings = ingest.first_listings(screen(warehouse, warehouse.read_spread("feed_items"), feeds, stage))
-        return warehouse.table(table).replace(ingest.to_postings(listings, feeds, org_types, states).drop("feed_key"))
+        screened = screen(warehouse, warehouse.read_spread("feed_items"), feeds, stage)
+        postings = ingest.to_postings(ingest.first_listings(screened), feeds, org_types, states).drop("feed_key")
+        return together(lambda: warehouse.table(table).replace(postings), lambda: quarantine(warehouse, screened))[0]
 
 
 def _unpack(warehouse: Warehouse, responses: DataFrame, stage: Stage) -> DataFrame:
     opened = stage(pages.open_responses(responses, ALL_FEEDS))
-    warehouse.table("quarantined_pages").upsert(pages.failed_responses(opened))
+    failed = pages.failed_responses(opened)
+    warehouse.table("quarantined_pages").merge(failed, partial(replace_rows, key=["response_id"]))
     return pages.response_items(opened, ALL_FEEDS)

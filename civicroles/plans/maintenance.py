@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.operators import cleanup, deactivation, dedup, diagnostics, labels, rules, stats
+from civicroles.sources.schemas import BUCKET_KEYS
 from civicroles.sources.scratch import staging
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
@@ -22,14 +23,21 @@ Step = Callable[[DataFrame], DataFrame]
 FIRST_STRICT_PASS = 3
 
 
-def rework(warehouse: Warehouse, tag: str, step: Step, may_create: bool = False, **metrics: Column) -> Written:
+def rework(warehouse: Warehouse, tag: str, step: Step, **metrics: Column) -> Written:
     """Replace the jobs table by what ``step`` makes of it, counting its status and further ``metrics`` on the way.
 
     Undeclared columns are kept. If another job commits in the meantime, this one raises ``StaleWriteError``.
     """
-    table = warehouse.table("jobs").with_all_columns()
-    jobs = table.read_or_empty() if may_create and not table.exists() else table.read_spread()
-    return table.replace(step(jobs), tag, {**metrics, **stats.status_metrics()})
+    table = warehouse.table("jobs").required().with_all_columns()
+    return table.replace(step(table.read_spread()), tag, {**metrics, **stats.status_metrics()})
+
+
+def rebucket(warehouse: Warehouse) -> Written:
+    """Deal ``jobs`` and the other bucketed tables out anew, for when they have grown severalfold."""
+    for name in BUCKET_KEYS.keys() - {"jobs"}:
+        if (table := warehouse.table(name)).exists():
+            table.rebucket()
+    return warehouse.table("jobs").with_all_columns().rebucket()
 
 
 def deactivated_by(step: str) -> Column:

@@ -20,7 +20,7 @@ def train(warehouse: Warehouse, learner: Learner) -> Written:
 
 def score(warehouse: Warehouse, learner: Learner) -> Written:
     """Write predictions for the table as it is now, with the model that was saved last."""
-    saved = next(warehouse.table(f"models/{learner.name}").history(), None)
+    saved = warehouse.table(f"models/{learner.name}").latest()
     if not saved:
         raise FileNotFoundError(f"no {learner.name} model has been trained in {warehouse.root}")
     predicted = learner.predict(PipelineModel.load(saved.path), learner.examples(warehouse.read_spread("jobs")))

@@ -20,7 +20,7 @@ def export(warehouse: Warehouse) -> Written:
 
 def audit_privacy(warehouse: Warehouse) -> DataFrame:
     """Fail if the stored files of ``jobs`` have a private column; count the addresses in its texts."""
-    privacy.refuse_private(warehouse.table("jobs").as_stored())
+    privacy.refuse_private(warehouse.table("jobs").newest_files())
     return privacy.audit_addresses(warehouse.read("jobs"), warehouse.read("subscribers"))
 
 

@@ -1,14 +1,14 @@
 """The sync: newly landed items into the stored table, then cleanup, log and statistics.
 
-``synced_items`` lists the items that were merged, so each is parsed and merged once, however late
-it lands. A sync first notes its items in ``pending_items`` and then commits ``jobs`` under the same
-tag. All that follows can be redone from those two, and the next sync does so if this one stops.
+A ledger lists the items that were merged, so each is parsed and merged once, however late it lands.
+A sync first notes its items in ``pending_items`` and then writes ``jobs`` under the same tag. All that
+follows can be redone from those two, and the next sync does so if this one stops.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, time, timezone
 
 from py4j.protocol import Py4JJavaError
@@ -17,39 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.dates import day_of
-from civicroles.functions.pay import PAY_PERIODS_WITH_WEEKS
-from civicroles.operators import cleanup, ingest, stats, upsert
-from civicroles.operators.frames import on_days_of, union_all
+from civicroles.operators import cleanup, stats, upsert
+from civicroles.operators.deactivation import deactivate
+from civicroles.operators.frames import on_days_of, replace_rows
 from civicroles.operators.skew import measured_join
 from civicroles.plans import logbook
-from civicroles.plans.landing import screen
-from civicroles.plans.maintenance import cleaned, cleanup_metrics, rework
-from civicroles.session import checkpoint
+from civicroles.plans.landing import quarantine, screen
+from civicroles.plans.maintenance import cleaned, cleanup_metrics
+from civicroles.plans.merging import ITEM, LEGACY, SYNCED, Merger
+from civicroles.session import checkpoint, together
 from civicroles.sources.feeds import DAILY_FEEDS, LEGACY_FEEDS, Feed, feed_named
-from civicroles.sources.schemas import POSTING_KEY, TRACKED
+from civicroles.sources.schemas import POSTING_KEY, SCHEMAS
 from civicroles.sources.scratch import Stage, staging
 from civicroles.sources.tables import Version, Written
 from civicroles.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TRACKING_SYNC = "tracking_sync"
 NOON = time(12, tzinfo=timezone.utc)
 
-_ITEM = ("item_id", *ingest.RUN)
-
-
-@dataclass(frozen=True)
-class _Variant:
-    """What sets one kind of sync apart."""
-
-    name: str
-    feeds: Sequence[Feed]
-    blocklist: DataFrame | None
-    winners: Callable[[DataFrame], DataFrame]
-    """Turns first listings into the rows to merge."""
-    clean: Callable[[DataFrame], DataFrame]
-
 
 def sync(
     warehouse: Warehouse,
@@ -61,33 +47,18 @@ def sync(
 ) -> Written:
     """Merge the items of the daily feeds, or of the one named ``source``, that no sync has merged yet.
 
-    Runs before ``since`` or after ``until`` are left for a later sync. With ``track_changes``, the
-    rows that the sync adds or changes are recorded in ``sync_changes`` under the day of ``now``.
+    Runs before ``since`` or after ``until`` are left for a later sync. With ``track_changes``, the rows
+    that the sync adds or changes get a ``change_type`` and are recorded in ``sync_changes`` under the
+    day of ``now``. No row is ever deleted: a posting whose only item a late one displaces is deactivated.
     """
-    feeds = [feed_named(source)] if source else DAILY_FEEDS
-
-    def winners(listings: DataFrame) -> DataFrame:
-        postings = ingest.to_postings(listings, feeds, warehouse.keywords.org_types(), warehouse.states)
-        return upsert.enrich(upsert.run_winners(postings, warehouse.blocklist, "item_id"), warehouse.keywords.sectors)
-
-    name = TRACKING_SYNC if track_changes else "sync"
-    variant = _Variant(name, feeds, warehouse.blocklist, winners, lambda jobs: cleaned(warehouse, jobs, now))
-    return _run(warehouse, variant, now, since, until)
+    merger = Merger(warehouse, SYNCED, [feed_named(source)] if source else DAILY_FEEDS)
+    return _run(merger, now, since, until, track_changes)
 
 
 def legacy_sync(warehouse: Warehouse, now: datetime, source: str | None = None, since: date | None = None) -> Written:
     """The older sync: five feeds, looser admission, and no blocklist, enrichment or de-duplication."""
-    feeds = [feed_named(source, LEGACY_FEEDS)] if source else LEGACY_FEEDS
-
-    def winners(listings: DataFrame) -> DataFrame:
-        org_types = warehouse.keywords.org_types("org_type_old")
-        postings = ingest.to_postings(listings, feeds, org_types, warehouse.states, PAY_PERIODS_WITH_WEEKS)
-        return upsert.run_winners(postings.drop("fingerprint"), order="item_id")
-
-    def clean(jobs: DataFrame) -> DataFrame:
-        return cleanup.after_legacy_sync(jobs, now, warehouse.states, warehouse.cleanup_rules)
-
-    return _run(warehouse, _Variant("legacy_sync", feeds, None, winners, clean), now, since, None)
+    merger = Merger(warehouse, LEGACY, [feed_named(source, LEGACY_FEEDS)] if source else LEGACY_FEEDS)
+    return _run(merger, now, since)
 
 
 def sync_day_by_day(warehouse: Warehouse) -> DataFrame:
@@ -96,53 +67,64 @@ def sync_day_by_day(warehouse: Warehouse) -> DataFrame:
     Late items of a day that is already recorded go with the first day that is not, or else with the last.
     """
     _settle(warehouse)
-    waiting = _unmerged(warehouse, warehouse.read("feed_items"), DAILY_FEEDS)
+    waiting = _unmerged(Merger(warehouse, SYNCED), warehouse.read("feed_items"))
     days = sorted(waiting.agg(F.collect_set("run_date")).first()[0])
-    recorded = max((_day_of(version) for version in _tracked_syncs(warehouse)), default=date.min)
+    last = warehouse.table("sync_changes").latest()
+    recorded = _tracked_day(last) if last else date.min
     for day in [day for day in days if day > recorded] or [recorded] * bool(days):
         sync(warehouse, datetime.combine(day, NOON), until=day, track_changes=True)
-    return warehouse.read_or_empty("sync_changes")
+    return warehouse.read_or_empty("sync_changes").drop("earlier")
 
 
 def upsert_incoming(warehouse: Warehouse) -> Written:
-    """Merge the already normalised rows of ``incoming_jobs`` into the stored table."""
+    """Merge the already normalised rows of ``incoming_jobs`` into the buckets of ``jobs`` that they fall into."""
     table = warehouse.table("jobs").with_all_columns()
     winners = upsert.run_winners(warehouse.read("incoming_jobs"), warehouse.blocklist)
-    merged = upsert.merge_runs(table.read_or_empty(), upsert.enrich(winners, warehouse.keywords.sectors))
-    return table.replace(merged, "upsert", check=check_unique_postings)
+    enriched = upsert.enrich(winners, warehouse.keywords.sectors)
+    written = table.merge(enriched, upsert.merge_runs, "upsert", check_unique_postings)
+    return replace(written, rows=table.read())
 
 
 def check_unique_postings(jobs: DataFrame) -> None:
     """Raise if two rows share a source and source id."""
-    if repeated := jobs.groupBy(*POSTING_KEY).count().where("count > 1").first():
+    if repeated := jobs.groupBy(*POSTING_KEY).count().where("count > 1").orderBy(*POSTING_KEY).first():
         raise ValueError(f"{repeated.source} posting {repeated.source_id} is stored {repeated['count']} times")
 
 
-def report_stats(warehouse: Warehouse, now: datetime) -> DataFrame:
+def report_stats(warehouse: Warehouse, now: datetime, table: str = "jobs") -> DataFrame:
     """Keep the statistics report of the stored table as it is."""
-    report = stats.job_stats(warehouse.read("jobs"), warehouse.read_or_empty("sync_log"), now)
+    report = stats.job_stats(warehouse.read(table), warehouse.read_or_empty("sync_log"), now)
     return warehouse.report("job_stats", report)
 
 
-def _run(warehouse: Warehouse, variant: _Variant, now: datetime, since: date | None, until: date | None) -> Written:
+def _run(
+    merger: Merger, now: datetime, since: date | None, until: date | None = None, track_changes: bool = False
+) -> Written:
     """The frame of every sync."""
+    warehouse = merger.warehouse
     _settle(warehouse)
-    tag = f"{variant.name}.{day_of(now)}.{uuid.uuid4().hex}"
-    items = warehouse.read_spread("feed_items")
+    tag = f"{merger.kind}.{day_of(now) if track_changes else ''}.{uuid.uuid4().hex}"
+    table, items = warehouse.table("jobs").with_all_columns(), warehouse.read_spread("feed_items")
     if since:
         items = items.where(F.col("run_date") >= since)
     if until:
         items = items.where(F.col("run_date") <= until)
     with staging(warehouse.spark) as stage:
-        screened, failures = _screen_readable(warehouse, items, variant.feeds, stage)
-        pending = warehouse.table("pending_items").replace(ingest.trace(screened, variant.blocklist), tag).rows
-        winners = variant.winners(_unbeaten(warehouse, screened, pending))
-
-        def merge(jobs: DataFrame) -> DataFrame:
-            return variant.clean(upsert.merge_runs(jobs, winners, stage))
-
-        written = rework(warehouse, tag, merge, may_create=True, **cleanup_metrics())
-    asked = [feed.name for feed in variant.feeds if feed.name not in failures]
+        screened, failures = _screen_readable(merger, items, stage)
+        merged, pending, _ = together(
+            lambda: merger.merged_postings(table, screened, stage),
+            lambda: warehouse.table("pending_items").replace(merger.trace(screened), tag).rows,
+            lambda: quarantine(warehouse, screened),
+        )
+        # A displaced item takes its time stamp with it, but readers rely on stamps never going back.
+        merged = deactivate(merged, F.col("withdrawn"), "displaced").drop("withdrawn").withColumn(
+            "updated_at", F.expr("greatest(updated_at, earlier_stamp)")
+        )
+        jobs = replace_rows(upsert.with_earlier(table.read_spread()), table.buckets.align(merged), POSTING_KEY)
+        jobs = _cleaned(merger, jobs.drop("earlier_stamp"), now)
+        jobs = upsert.with_change_type(jobs) if track_changes else jobs.drop("earlier")
+        written = table.replace(jobs, tag, {**cleanup_metrics(), **stats.status_metrics()})
+    asked = [feed.name for feed in merger.feeds if feed.name not in failures]
     days = pending.agg(F.array_append(F.collect_set("run_date"), F.lit(day_of(now))).alias("days"))
     runs = days.select(F.explode("days").alias("run_date")).withColumn("source", F.explode(F.lit(asked)))
     _settle(warehouse, [logbook.blank_records(runs, now), logbook.failure_records(warehouse, failures, now)])
@@ -151,68 +133,59 @@ def _run(warehouse: Warehouse, variant: _Variant, now: datetime, since: date | N
     return written
 
 
+def _cleaned(merger: Merger, jobs: DataFrame, now: datetime) -> DataFrame:
+    warehouse = merger.warehouse
+    if merger.kind == LEGACY:
+        return cleanup.after_legacy_sync(jobs, now, warehouse.states, warehouse.cleanup_rules)
+    return cleaned(warehouse, jobs, now)
+
+
 def _settle(warehouse: Warehouse, blank_records: Sequence[DataFrame] = ()) -> None:
-    """If the last sync committed its merge but is not yet in the ledger, write its changes, log and ledger."""
-    pending, ledger = warehouse.table("pending_items"), warehouse.table("synced_items")
-    noted = next(pending.history(), None)
-    merged = noted and not ledger.find(noted.tag) and warehouse.table("jobs").find(noted.tag)
-    if not merged:
+    """If the last sync wrote ``jobs`` but is not yet in its ledger, write its changes, log and ledger."""
+    pending = warehouse.table("pending_items")
+    if not (noted := pending.latest()):
+        return
+    merger = Merger(warehouse, noted.tag.partition(".")[0])
+    if merger.ledger.latest(noted.tag) or not (merged := warehouse.table("jobs").latest(noted.tag)):
         return
-    if merged.tag.startswith(TRACKING_SYNC):
-        _record_changes(warehouse, merged)
     items = pending.read()
-    logbook.write_records(warehouse, [ingest.run_records(_whole_runs(warehouse, items))], blank_records)
-    ledger.append(items.hint("rebalance", "run_date"), partition_by=["run_date"], tag=merged.tag)
+    together(
+        lambda: logbook.write_records(warehouse, [merger.run_records(items)], blank_records),
+        lambda: _record_changes(warehouse, merged),
+    )
+    merger.remember(items, merged.tag)
 
 
 def _record_changes(warehouse: Warehouse, merged: Version) -> None:
-    jobs = warehouse.table("jobs")
-    changed = upsert.changed_rows(jobs.read_or_empty(before=merged), jobs.written(merged.tag).rows, TRACKED)
-    day, change_type = F.lit(_day_of(merged)).alias("run_date"), upsert.change_type(tell_activity=True)
-    warehouse.table("sync_changes").upsert(changed.select(day, *POSTING_KEY, change_type, *TRACKED), merged.tag)
-
+    if day := _tracked_day(merged):
+        flagged = warehouse.spark.read.schema(SCHEMAS["sync_changes"]).parquet(merged.path)
+        changes = flagged.where("change_type is not null").withColumn("run_date", F.lit(day))
+        warehouse.table("sync_changes").merge(changes, upsert.net_changes, merged.tag)
 
-def _tracked_syncs(warehouse: Warehouse) -> list[Version]:
-    return [version for version in warehouse.table("synced_items").history() if version.tag.startswith(TRACKING_SYNC)]
 
+def _tracked_day(version: Version) -> date | None:
+    day = version.tag.split(".")[1]
+    return date.fromisoformat(day) if day else None
 
-def _day_of(version: Version) -> date:
-    return date.fromisoformat(version.tag.split(".")[1])
 
-
-def _unmerged(warehouse: Warehouse, items: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def _unmerged(merger: Merger, items: DataFrame) -> DataFrame:
     """The feeds' items that are not in the ledger. Of days without any, only the ids are read."""
-    items, ledger = items.where(F.col("source").isin([feed.name for feed in feeds])), warehouse.table("synced_items")
+    items, ledger = items.where(F.col("source").isin([feed.name for feed in merger.feeds])), merger.ledger
     if not ledger.exists():
         return items
-    new = checkpoint(items.select(*_ITEM).subtract(ledger.read().select(*_ITEM)))
-    return measured_join(on_days_of(items, new), new, _ITEM)
-
-
-def _whole_runs(warehouse: Warehouse, pending: DataFrame) -> DataFrame:
-    """The pending items, and those of the same days that earlier syncs have merged."""
-    ledger = warehouse.table("synced_items")
-    return union_all([pending, on_days_of(ledger.read(), pending)]) if ledger.exists() else pending
-
-
-def _unbeaten(warehouse: Warehouse, screened: DataFrame, pending: DataFrame) -> DataFrame:
-    """The first listings among new items, less those that an item merged earlier precedes in their run."""
-    if not warehouse.table("synced_items").exists():
-        return ingest.first_listings(screened)
-    standing = ingest.written_items(_whole_runs(warehouse, pending)).select(*_ITEM)
-    return ingest.first_listings(measured_join(screened, standing.intersect(pending.select(*_ITEM)), _ITEM))
+    new = checkpoint(items.select(*ITEM).subtract(ledger.read().select(*ITEM)))
+    return measured_join(on_days_of(items, new), new, ITEM)
 
 
-def _screen_readable(
-    warehouse: Warehouse, items: DataFrame, feeds: Sequence[Feed], stage: Stage
-) -> tuple[DataFrame, dict[str, str]]:
+def _screen_readable(merger: Merger, items: DataFrame, stage: Stage) -> tuple[DataFrame, dict[str, str]]:
     """The new items screened, and the error of each feed whose files could not be read.
 
     All feeds share one scan. Only if that fails is each one read alone, to go on without the
     damaged ones. Any other error, such as a failed write, ends the sync.
     """
+    warehouse, feeds = merger.warehouse, merger.feeds
     try:
-        return screen(warehouse, _unmerged(warehouse, items, feeds), feeds, stage), {}
+        return screen(warehouse, _unmerged(merger, items), feeds, stage), {}
     except (PySparkException, Py4JJavaError) as error:
         failures = {feed.name: problem for feed in feeds if (problem := _read_error(items, feed))}
         if not failures:
@@ -221,7 +194,7 @@ def _screen_readable(
             raise ValueError(f"no feed could be read: {failures}") from error
     log.error("feeds are left out of this sync: %s", failures)
     readable = [feed for feed in feeds if feed.name not in failures]
-    return screen(warehouse, _unmerged(warehouse, items, readable), readable, stage), failures
+    return screen(warehouse, _unmerged(replace(merger, feeds=readable), items), readable, stage), failures
 
 
 def _read_error(items: DataFrame, feed: Feed) -> str | None:

@@ -15,6 +15,11 @@ def stream_sync(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def continuous_sync(spark: SparkSession, data: Data) -> DataFrame:
+    """What each feed and run brought to a standing sync that merges as items land and publishes a cleaned table."""
+    return sync.continuous_sync(Warehouse.of(spark, data), now=AS_OF).reports["run_yields"]
+
+
 def stream_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """The first fetch of each posting in each run."""
     return views.first_fetches(Warehouse.of(spark, data))

@@ -2,13 +2,24 @@
 
 from civicroles.queries.common_sql import OPEN_AND_COVERED, OPENING_KEY, SOURCE_RANK
 from civicroles.queries.feeds_sql import READABLE
-from civicroles.queries.sync_sql import MERGED_WITH_DAILY_FEEDS
+from civicroles.queries.sync_sql import AFTER_DAILY_SYNC, DAILY_WINNERS, MERGED_WITH_DAILY_FEEDS, NEW_LOG_RECORDS
 
 MERGED_JOBS = f"""
     SELECT source, source_id, title, organization, organization_type, location_state, employment_type,
         salary_max, closing_date, sector, is_entry_level, is_active, created_at
     FROM {MERGED_WITH_DAILY_FEEDS}"""
 
+RUN_YIELDS = f"""
+    WITH written AS (SELECT run_date, source, source_id FROM ({DAILY_WINNERS})),
+    fates AS (
+        SELECT run_date, source, is_active, NOT EXISTS (
+                SELECT 1 FROM (SELECT * FROM written UNION ALL SELECT DATE '0001-01-01', source, source_id FROM jobs) e
+                WHERE e.source = w.source AND e.source_id = w.source_id AND e.run_date < w.run_date) AS is_first
+        FROM written w JOIN ({AFTER_DAILY_SYNC}) USING (source, source_id))
+    SELECT run_date, source, jobs_fetched, jobs_new, unreadable,
+        count(*) FILTER (is_first) AS first_seen, count(*) FILTER (is_active) AS still_active
+    FROM ({NEW_LOG_RECORDS}) LEFT JOIN fates USING (run_date, source) WHERE source <> 'careerjet' GROUP BY ALL"""
+
 FIRST_FETCHES = """
     SELECT DISTINCT ON (run_date, source, source_id)
         run_date, source, source_id, row_no, fetched_at, title, organization

@@ -18,10 +18,10 @@ def daily_sync(spark: SparkSession, data: Data) -> DataFrame:
 
 def sync_one_source(spark: SparkSession, data: Data, source: str = "careerjet") -> DataFrame:
     """The rows that an on-demand sync of one feed inserts or updates, its cleanup included."""
-    warehouse = Warehouse.of(spark, data)
-    before = warehouse.read("jobs")
-    changed = upsert.changed_rows(before, sync.sync(warehouse, AS_OF, source).rows, _SYNCED)
-    return changed.select(*POSTING_KEY, *_SYNCED, upsert.change_type())
+    jobs = sync.sync(Warehouse.of(spark, data), AS_OF, source, track_changes=True).rows
+    return jobs.where("change_type is not null").selectExpr(
+        *POSTING_KEY, *_SYNCED, "if(change_type = 'inserted', change_type, 'updated') as change_type"
+    )
 
 
 def incremental_sync(spark: SparkSession, data: Data) -> DataFrame:

@@ -74,7 +74,9 @@ UPSERT_OUTCOMES = f"""
         count(*) FILTER (fate = 'updated' AND was_active IS NOT true) AS reactivated
     FROM fates GROUP BY run_date, source"""
 
-MERGED_WITH_DAILY_FEEDS = _merged(_winners(_as_incoming(DAILY_POSTINGS)))
+DAILY_WINNERS = _winners(_as_incoming(DAILY_POSTINGS))
+
+MERGED_WITH_DAILY_FEEDS = _merged(DAILY_WINNERS)
 
 _SYNCED = """source, source_id, title, organization, organization_type, location_state, employment_type,
     salary_max, closing_date, sector, is_entry_level, experience_level, is_active, created_at"""

@@ -1,8 +1,9 @@
 """The Spark session, and the shared folder in which jobs cut their lineage."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkFiles
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -57,5 +58,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def together(*steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at once, so that short stages leave no cores idle.
+
+    Returns their results, or raises the first one's error, when all have ended.
+    """
+    in_this_job_group = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(in_this_job_group(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def _named_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -18,6 +18,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path with its file system, as Spark's catalog would take a relative one to lie in its own folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -52,12 +56,15 @@ class Files:
             stream.close()
 
     def create(self, path: str, text: str) -> None:
-        """Write a new UTF-8 file; fails if the path is taken."""
-        stream = self._system.create(self._path(path), False)
+        """Write a new UTF-8 file, which readers see whole or not at all; fails if the path is taken."""
+        draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            raise FileExistsError(path)
 
     @contextmanager
     def own_folder(self, parent: str) -> Iterator[str]:

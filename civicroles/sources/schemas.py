@@ -47,8 +47,8 @@ POSTING_KEY = ("source", "source_id")
 
 # What a job notes about its own work in the version that it writes. The next job does not see these.
 AUDIT_COLUMNS = (
-    "assigned", "backfilled", "changed", "deactivated_by", "expired", "kept_id", "marked", "reason",
-    "rule_no", "test_no", "typed_by",
+    "assigned", "backfilled", "change_type", "changed", "deactivated_by", "earlier", "expired", "kept_id", "marked",
+    "reason", "rule_no", "test_no", "typed_by",
 )
 
 
@@ -92,20 +92,35 @@ STREAM_SCHEMAS = {
     "first_fetches": """
         run_date date, source string, source_id string, row_no bigint, fetched_at timestamp,
         title string, organization string""",
-    "kept_postings": "group_key string, source string, source_id string, row_no bigint, last_seen_at timestamp",
-    "feed_volume": "source string, hour_start timestamp, deliveries bigint, item_count bigint, unreadable bigint",
+    "kept_postings": """
+        group_key string, source string, source_id string, row_no bigint, last_seen_at timestamp,
+        fetched_at timestamp""",
+    "feed_volume": """
+        source string, hour_start timestamp, deliveries bigint, item_count bigint, unreadable bigint, day date""",
+    "current_postings": """
+        source string, source_id string, row struct<
+            run_date date, earliness bigint, organization_type string, title string, closing_date timestamp,
+            location_state string, is_remote boolean>""",
     "level_top_picks": """
         organization_type string, pos int, source string, source_id string, title string, closing_date timestamp""",
 }
 
-_ITEM = "item_id bigint, run_date date, source string, fetched_at timestamp, feed_key string, source_id string"
+_TRACED_ITEM = """
+    item_id bigint, run_date date, source string, fetched_at timestamp, feed_key string, source_id string,
+    status string, blocked boolean"""
+_ORIGIN = f"source string, source_id string, days array<date>, origin struct<{_ddl(JOBS)}, last_run date>"
+
+_LEDGERS = ("synced_items", "legacy_items", "streamed_items")
+_ORIGINS = ("synced_origins", "legacy_origins", "streamed_origins")
 
 # What the syncs and streams remember of the items that they have seen.
 LEDGER_SCHEMAS = {
-    "synced_items": f"{_ITEM}, status string, blocked boolean",
-    "pending_items": f"{_ITEM}, status string, blocked boolean",
-    "streamed_listings": f"{_ITEM}, {_ddl(POSTING)}, fingerprint string, sector string, is_entry_level boolean",
-    "streamed_origins": f"{_ddl(JOBS)}, last_run date",
+    **dict.fromkeys((*_LEDGERS, "pending_items"), _TRACED_ITEM),
+    **dict.fromkeys(_ORIGINS, _ORIGIN),
+    "streamed_payloads": INPUT_SCHEMAS["feed_items"],
+    "quarantined_items": """
+        item_id bigint, run_date date, source string, fetched_at timestamp, payload string, reason string""",
+    "quarantined_pages": f"{INPUT_SCHEMAS['feed_pages']}, reason string",
     "item_deliveries": """
         day date, source string, hour_start timestamp, item_id bigint, deliveries bigint, readable boolean""",
 }
@@ -116,23 +131,24 @@ TRACKED = (
     "closing_date", "sector", "is_entry_level", "experience_level", "is_active",
 )
 
+_TRACKED = _ddl({name: JOBS[name] for name in TRACKED})
+
 SCHEMAS = {
     **INPUT_SCHEMAS,
     **STREAM_SCHEMAS,
     **LEDGER_SCHEMAS,
+    "published_jobs": INPUT_SCHEMAS["jobs"],
     "sync_changes": f"""
-        run_date date, source string, source_id string, change_type string,
-        {_ddl({name: JOBS[name] for name in TRACKED})}""",
+        run_date date, source string, source_id string, change_type string, {_TRACKED}, earlier struct<{_TRACKED}>""",
 }
 
-# The keys of the tables that are changed row by row.
-KEYS = {
-    "jobs": POSTING_KEY,
-    "quarantined_items": ("item_id",),
-    "quarantined_pages": ("response_id",),
-    "first_fetches": ("run_date", *POSTING_KEY),
-    "kept_postings": ("group_key",),
-    "current_postings": POSTING_KEY,
-    "sync_changes": ("run_date", *POSTING_KEY),
-    "feed_volume": ("source", "hour_start"),
+# The tables that are bucketed, with their keys.
+BUCKET_KEYS = {**dict.fromkeys(("jobs", "current_postings", *_ORIGINS), POSTING_KEY), "kept_postings": ("group_key",)}
+
+# The tables that are partitioned, with their columns. A merge rewrites whole partitions of the first.
+PARTITIONS = {
+    **dict.fromkeys(("feed_pages", "feed_items", "page_items"), ("source", "run_date")),
+    **dict.fromkeys((*_LEDGERS, "streamed_payloads", "sync_changes", "first_fetches"), ("run_date",)),
+    **dict.fromkeys(("quarantined_items", "quarantined_pages"), ("run_date",)),
+    **dict.fromkeys(("item_deliveries", "feed_volume"), ("day",)),
 }

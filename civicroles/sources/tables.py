@@ -1,59 +1,59 @@
-"""A Parquet table whose every write is a new folder.
+"""Plain Parquet tables that are never changed in place.
 
-A folder counts once its marker file exists, and the marker is written last. So a job can read
-and rewrite the same table, a failed write leaves the earlier state readable, and nothing is
-ever overwritten. A job that read the table cannot commit once another has written in between.
+Spark writes each new snapshot, or just the partitions that a merge touches, to a new folder. A pointer
+file, put there last, names the folders that hold the table from then on, and reading is a scan of those.
+That has the effect of an overwrite, but deletes nothing: a failed write leaves the table as it was, and a
+job can go on reading while another writes.
 """
 
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
-from itertools import chain, islice
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property, reduce
+from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicroles.sources.buckets import BUCKET, Buckets
 from civicroles.sources.files import Files
 from civicroles.sources.schemas import AUDIT_COLUMNS
 
 log = logging.getLogger(__name__)
 
-MARKER = "_COMMITTED.json"
-DELETED = "_deleted"
-COMPACTION = "compaction"
-MAX_PENDING_CHANGES = 16
-MIN_CHANGED_SHARE = 0.1
+POINTER = "_CURRENT.json"
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 MIN_SPREAD_BYTES = 1024 * 1024
 
-_FOLDER = re.compile(r"version=(\d{9})-(replace|append|upsert|files)-(.*)")
+_FOLDER = re.compile(r"version=(\d{9})-([\w.-]*)")
 
+Check = Callable[[DataFrame], None]
+"""Sees written rows before they count, and refuses them by raising."""
 
-def spread(rows: DataFrame, file_sizes: Iterable[int]) -> DataFrame:
-    """Deal rows out to all cores by their first column, an id, if their files are too small to busy each.
+
+def spread(rows: DataFrame, file_sizes: Iterable[int], key: Sequence[str] = ()) -> DataFrame:
+    """Deal rows out to all cores by ``key`` or their first column, an id, if their files are too small to busy each.
 
     Large input is left as the scan splits it, and so is input too small to be worth a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = list(islice(file_sizes, cores))
     leaves_cores_idle = len(sizes) < cores and MIN_SPREAD_BYTES < sum(sizes) < cores * ROW_GROUP_BYTES
-    return rows.repartition(cores, rows.columns[0]) if leaves_cores_idle else rows
+    return rows.repartition(cores, *(key or rows.columns[:1])) if leaves_cores_idle else rows
 
 
 class StaleWriteError(ValueError):
-    """Raised instead of committing rows that would undo what another job has written. Run the job again."""
+    """Raised instead of publishing rows that would undo what another job has written. Run the job again."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """One write to a table. ``tag`` says what made it, so that a restart can find its own work."""
+class Version(NamedTuple):
+    """The folder of one write. ``tag`` says what made it, so that a restart can find its own work."""
 
     number: int
-    mode: str
     tag: str
     path: str
 
@@ -68,219 +68,215 @@ class Written:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
+class _Pointer(NamedTuple):
+    number: int
+    folders: list[str]
+    with_seed: bool
+    buckets: int | None = None
+    metrics: dict | None = None
+
+
+@dataclass
 class Table:
-    """The versions below ``path``, on top of an optional read-only ``seed`` of plain Parquet.
+    """The folders below ``path``, which extend or supersede an optional read-only ``seed``.
 
-    The object remembers which version it read, so use the same one to read and to write back.
-    Without a ``path`` the table is only its seed and cannot be written.
+    The object keeps to the state that it first read, and refuses to write once another job has. So use
+    the same one to read and to write back. Without a ``path`` the table cannot be written.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | None,
-        schema: str | None = None,
-        key: Sequence[str] = (),
-        seed: str | None = None,
-    ):
-        self.spark, self.path, self.schema, self.key, self.seed = spark, path, schema, list(key), seed
-        self._files = path and Files(spark, path)
-        self._read_at: int | None = None
-
-    def history(self) -> Iterator[Version]:
-        """The finished writes, newest first."""
-        return (version for version in reversed(self._attempts()) if self._is_finished(version))
-
-    def find(self, tag: str) -> Version | None:
-        """The finished write with this tag."""
-        return next((v for v in self._attempts() if v.tag == tag and self._is_finished(v)), None)
+    spark: SparkSession
+    path: str | None
+    schema: str | None = None
+    seed: str | None = None
+    partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+
+    def latest(self, tag: str | None = None) -> Version | None:
+        """The last finished write, or the last with this tag."""
+        named = (version for version in reversed(self._attempts()) if tag in (None, version.tag))
+        return next((version for version in named if self._files.exists(f"{version.path}/{POINTER}")), None)
 
     def written(self, tag: str) -> Written | None:
         """The result of the write with this tag, if it has been done."""
-        version = self.find(tag)
-        if not version:
-            return None
-        metrics = json.loads(self._files.read(f"{version.path}/{MARKER}") or "{}")
-        return Written(self.spark.read.parquet(version.path), version.path, metrics)
+        version = self.latest(tag)
+        return version and Written(self.spark.read.parquet(version.path), version.path, self._load(version).metrics)
 
-    def exists(self, before: Version | None = None) -> bool:
-        """Whether there is anything to read, now or just ``before`` a version was written."""
-        return any(self._layers(before))
+    def exists(self) -> bool:
+        """Whether the table has a seed or has been written."""
+        return bool(self._current.number or self._current.with_seed)
+
+    def required(self) -> "Table":
+        """The table itself, which must exist."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {' or '.join(filter(None, [self.seed, self.path]))}")
+        return self
+
+    @cached_property
+    def buckets(self) -> Buckets | None:
+        """How a table with ``bucket_by`` is dealt: as it is stored, or at first as its size suggests."""
+        if self._current.buckets:
+            return Buckets(self.bucket_by, self._current.buckets)
+        return self._sized_buckets() if self.bucket_by else None
 
     def with_all_columns(self) -> "Table":
         """The same table, read with the undeclared columns of its files as well, so that a rewrite keeps them."""
-        if not self.schema:
+        if not (self.schema and self._paths()):
             return self
-        known = {*StructType.fromDDL(self.schema).names, *AUDIT_COLUMNS, DELETED}
-        stored = (field for path in chain(*self._layers()) for field in self.spark.read.parquet(path).schema)
-        added = StructType(list({field.name: field for field in stored if field.name not in known}.values()))
-        return Table(self.spark, self.path, ", ".join(filter(None, [self.schema, added.toDDL()])), self.key, self.seed)
-
-    def read(self, before: Version | None = None) -> DataFrame:
-        """The current rows, or those just ``before`` a version was written."""
-        if not before:
-            self._note_read()
-        seed, whole, changes = self._layers(before)
-        if not (seed or whole or changes):
-            raise FileNotFoundError(f"no table at {' or '.join(filter(None, [self.seed, self.path]))}")
-        parts = [self._reader(self.schema).parquet(path) for path in seed]
-        if whole:
-            parts.append(self._scan(whole, self.schema).drop("version"))
-        if changes:
-            changed = self._scan(changes, self.schema and f"{self.schema}, {DELETED} boolean")
-            parts = [part.join(changed, self.key, "left_anti").select(part.columns) for part in parts]
-            if len(changes) > 1:
-                age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("version")))
-                changed = changed.withColumn("_age", age).where("_age = 1").drop("_age")
-            parts.append(changed.where(~F.col(DELETED)).drop(DELETED, "version"))
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-
-    def read_or_empty(self, before: Version | None = None) -> DataFrame:
-        """Like ``read``, for a table with a declared schema that the first run of a job creates."""
-        if not before:
-            self._note_read()
-        return self.read(before) if self.exists(before) else self.spark.createDataFrame([], self.schema).limit(0)
+        known = {*StructType.fromDDL(self.schema).names, *AUDIT_COLUMNS}
+        added = StructType([field for field in self.newest_files().schema if field.name not in known])
+        return replace(self, schema=", ".join(filter(None, [self.schema, added.toDDL()])))
+
+    def newest_files(self) -> DataFrame:
+        """The rows of the folder that was written last, with the columns that it really has."""
+        return self.spark.read.parquet(self._paths()[-1]) if self._paths() else self.read()
 
-    def as_stored(self) -> DataFrame:
-        """The current rows with the columns that their files really have, declared or not."""
-        return Table(self.spark, self.path, None, self.key, self.seed).read()
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.required().read_or_empty()
+
+    def read_or_empty(self) -> DataFrame:
+        """Like ``read``, for a table with a declared schema that the first run of a job creates."""
+        return self._scan(self._current.folders, self.schema, self._current.with_seed)
 
     def read_spread(self) -> DataFrame:
-        """The current rows, ``spread`` for work that is heavy per row."""
-        sizes = (size for path in chain(*self._layers()) for size in Files(self.spark, path).data_sizes(path))
-        return spread(self.read(), sizes)
+        """Like ``read_or_empty``, with the rows ``spread`` for work that is heavy per row."""
+        sizes = (size for path in self._paths() for size in Files(self.spark, path).data_sizes(path))
+        return spread(self.read_or_empty(), sizes, self.bucket_by)
+
+    def touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the partitions into which ``rows`` fall. No other folder is even listed."""
+        return self._scan(self._folders_of(rows), self.schema, self._current.with_seed)
 
     def replace(
-        self,
-        rows: DataFrame,
-        tag: str = "",
-        metrics: Mapping[str, Column] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-        partition_by: Sequence[str] = (),
+        self, rows: DataFrame, tag: str = "", metrics: Mapping[str, Column] | None = None, check: Check | None = None
     ) -> Written:
-        """Make ``rows`` the whole table.
+        """Make ``rows`` the whole table. ``metrics`` are aggregates that are counted during the write."""
+        return self._write(self._aligned(rows), [], False, tag, metrics, check)
 
-        ``metrics`` are aggregates counted during the write and kept in the marker. ``check`` sees
-        the written rows before they count, and refuses them by raising.
-        """
-        return self._write("replace", rows, tag, metrics, check, partition_by)
+    def append(self, rows: DataFrame, metrics: Mapping[str, Column] | None = None, tag: str = "") -> Written:
+        """Add rows to a table that is not bucketed."""
+        if self.bucket_by:
+            raise ValueError(f"{self.path} has a key: use merge")
+        return self._write(rows, self._current.folders, self._current.with_seed, tag, metrics)
 
-    def append(
+    def merge(
         self,
-        rows: DataFrame,
-        metrics: Mapping[str, Column] | None = None,
-        partition_by: Sequence[str] = (),
+        fresh: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
         tag: str = "",
+        check: Check | None = None,
     ) -> Written:
-        """Add rows to a table without a key."""
-        if self.key:
-            raise ValueError(f"{self.path} has a key: use upsert")
-        return self._write("append", rows, tag, metrics, partition_by=partition_by)
-
-    def upsert(self, rows: DataFrame, tag: str = "", deleted: DataFrame | None = None) -> Written:
-        """Replace or add ``rows`` by key, and drop the keys in ``deleted``.
+        """Rewrite the partitions into which ``fresh`` falls, and any seed, as ``combine(their rows, fresh)``.
 
-        Only the change is written. Changes are folded into a whole version once they pile up.
+        In a bucketed table both come aligned, so a join on the key moves only the fresh rows.
         """
-        if not self.key:
-            raise ValueError(f"{self.path} has no key: use append")
-        change = rows.withColumn(DELETED, F.lit(False))
-        if deleted is not None:
-            gone = deleted.select(*self.key, F.lit(True).alias(DELETED))
-            change = change.unionByName(gone, allowMissingColumns=True)
-        written = self._write("upsert", change, tag)
-        self.compact()
-        return written
+        touched = self._folders_of(fresh)
+        stored = self._scan(touched, self.schema, self._current.with_seed)
+        merged = combine(self._aligned(stored), self._aligned(fresh))
+        return self._write(merged, sorted(set(self._current.folders) - set(touched)), False, tag, check=check)
 
-    def compact(self, partition_by: Sequence[str] = ()) -> None:
-        """Rewrite the table if it has many later writes whose size is a fair share of the first.
-
-        So the cost of all rewriting stays in proportion to what was written, not to the table.
-        """
-        seed, whole, changes = self._layers()
-        if len(paths := [*changes, *whole, *seed]) <= MAX_PENDING_CHANGES:
-            return
-        *later, first = (Files(self.spark, path).size(path) for path in paths)
-        if sum(later) >= MIN_CHANGED_SHARE * first:
-            table = self.with_all_columns()
-            table.replace(table.read(), COMPACTION, partition_by=partition_by)
+    def rebucket(self) -> Written:
+        """Deal a bucketed table out anew for its present size, which takes one shuffle."""
+        rows, self.buckets = self.read(), self._sized_buckets()
+        return self.replace(rows, "rebucket", {"buckets": F.lit(self.buckets.count)})
 
     def save(self, write: Callable[[str], None]) -> str:
-        """Commit what is not rows, such as documents or a model: ``write`` fills the folder."""
-        path = self._next_path("files", "")
-        write(path)
-        self._finish(path, {})
-        return path
+        """Publish what is not rows, such as documents or a model: ``write`` fills the folder."""
+        version = self._next_version("")
+        write(version.path)
+        self._publish(version, _Pointer(version.number, [], False))
+        return version.path
 
     def _write(
         self,
-        mode: str,
         rows: DataFrame,
+        kept: list[str],
+        with_seed: bool,
         tag: str,
         metrics: Mapping[str, Column] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-        partition_by: Sequence[str] = (),
+        check: Check | None = None,
     ) -> Written:
-        path, observation = self._next_path(mode, tag), Observation()
+        version, observation = self._next_version(tag), Observation()
         if metrics:
             rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-        rows.write.partitionBy(*partition_by).parquet(path)
-        written = Written(self.spark.read.schema(rows.schema).parquet(path), path)
+        if self.buckets:
+            self.buckets.write(rows, self._files.absolute(version.path))
+        else:
+            rows.write.partitionBy(*self.partition_by).parquet(version.path)
+        folders = [version.path.rpartition("/")[2]]
+        if self.buckets or self.partition_by:
+            folders = [f"{folders[0]}/{name}" for name in self._files.names(version.path) if "=" in name]
+        written = Written(self._scan(folders, rows.schema.toNullable().toDDL()), version.path)
         if metrics:
             written.metrics = observation.get
         if check:
             check(written.rows)
-        self._refuse_if_stale(path)
-        self._finish(path, written.metrics)
+        buckets = self.buckets and self.buckets.count
+        self._publish(version, _Pointer(version.number, kept + folders, with_seed, buckets, written.metrics))
         return written
 
-    def _latest_number(self) -> int:
-        return next((version.number for version in self.history()), 0)
-
-    def _note_read(self) -> None:
-        if self._read_at is None:
-            self._read_at = self._latest_number()
-
-    def _refuse_if_stale(self, path: str) -> None:
+    def _publish(self, version: Version, pointer: _Pointer) -> None:
         """Of two jobs that write at the same time, the one that began to write first gives way."""
-        read_at, self._read_at = self._read_at, None
-        if read_at is not None and (self._latest_number() != read_at or self._attempts()[-1].path != path):
+        read, latest = vars(self).pop("_current", None), self.latest()
+        vars(self).pop("buckets", None)
+        if read and (read.number != (latest.number if latest else 0) or self._attempts()[-1] != version):
             raise StaleWriteError(f"another job has written {self.path} since this one read it")
-
-    def _layers(self, before: Version | None = None) -> tuple[list[str], list[str], list[str]]:
-        """The paths that make up the table: its seed, whole or appended rows, and changes by key."""
-        whole, changes = [], []
-        for version in self.history():
-            if before and version.number >= before.number:
-                continue
-            (changes if version.mode == "upsert" else whole).append(version.path)
-            if version.mode == "replace":
-                return [], whole, changes
-        has_seed = self.seed and Files(self.spark, self.seed).exists(self.seed)
-        return [self.seed] if has_seed else [], whole, changes
-
-    def _reader(self, schema: str | None) -> DataFrameReader:
-        return self.spark.read.schema(schema) if schema else self.spark.read
-
-    def _scan(self, paths: Sequence[str], schema: str | None) -> DataFrame:
-        """The rows of some versions, with their folder's name as ``version``."""
-        return self._reader(schema).option("basePath", self.path).parquet(*paths)
+        self._files.create(f"{version.path}/{POINTER}", json.dumps(pointer._asdict(), default=str))
+        log.info("published %s %s", version.path, pointer.metrics)
+
+    def _scan(self, folders: Sequence[str], schema: str | None, with_seed: bool = False) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        parts = [reader.parquet(self.seed)] if with_seed else []
+        if folders and self.buckets:
+            pattern = f"{self._files.absolute(self.path)}/{{{','.join(folders)}}}"
+            parts.append(self.buckets.read(self.spark, pattern, schema))
+        elif folders:
+            paths = (f"{self.path}/{folder}" for folder in folders)
+            rows = reader.option("basePath", self.path).parquet(*paths)
+            parts.append(rows.to(StructType.fromDDL(schema)) if schema and self.partition_by else rows.drop("version"))
+        if not parts:
+            return self.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
+        return reduce(DataFrame.unionByName, parts)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        if not self._current.folders:
+            return []
+        name = BUCKET if self.buckets else self.partition_by[0]
+        value = self.buckets.number() if self.buckets else F.col(name)
+        partitions = {f"{name}={value}" for value in rows.agg(F.collect_set(value.cast("string"))).first()[0]}
+        return [folder for folder in self._current.folders if folder.partition("/")[2] in partitions]
+
+    def _aligned(self, rows: DataFrame) -> DataFrame:
+        return self.buckets.align(rows) if self.buckets else rows
+
+    def _sized_buckets(self) -> Buckets:
+        size = sum(Files(self.spark, path).size(path) for path in self._paths())
+        return Buckets.sized(self.spark, self.bucket_by, size)
+
+    def _paths(self) -> list[str]:
+        return [self.seed] * self._current.with_seed + [f"{self.path}/{folder}" for folder in self._current.folders]
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.path)
+
+    @cached_property
+    def _current(self) -> _Pointer:
+        if version := self.latest():
+            return self._load(version)
+        return _Pointer(0, [], bool(self.seed) and Files(self.spark, self.seed).exists(self.seed))
+
+    def _load(self, version: Version) -> _Pointer:
+        return _Pointer(**json.loads(self._files.read(f"{version.path}/{POINTER}")))
 
     def _attempts(self) -> list[Version]:
         found = filter(None, map(_FOLDER.fullmatch, self._files.names(self.path) if self.path else []))
-        return [Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in found]
+        return [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in found]
 
-    def _next_path(self, mode: str, tag: str) -> str:
+    def _next_version(self, tag: str) -> Version:
         if not self.path:
             raise ValueError("to write, name a warehouse folder or set spark.checkpoint.dir")
-        if not re.fullmatch(r"[\w.-]*", tag):
-            raise ValueError(f"a tag must fit in a folder name: {tag!r}")
         number = max((version.number for version in self._attempts()), default=0) + 1
-        return f"{self.path}/version={number:09d}-{mode}-{tag}"
-
-    def _is_finished(self, version: Version) -> bool:
-        return self._files.exists(f"{version.path}/{MARKER}")
-
-    def _finish(self, path: str, metrics: Mapping) -> None:
-        self._files.create(f"{path}/{MARKER}", json.dumps(dict(metrics), default=str))
-        log.info("committed %s %s", path, metrics)
+        if not _FOLDER.fullmatch(name := f"version={number:09d}-{tag}"):
+            raise ValueError(f"a tag must fit in a folder name: {tag!r}")
+        return Version(number, tag, f"{self.path}/{name}")

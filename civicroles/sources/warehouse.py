@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicroles.session import has_shared_folder, shared_folder
 from civicroles.sources.files import Files
-from civicroles.sources.schemas import INPUT_SCHEMAS, KEYS, SCHEMAS
+from civicroles.sources.schemas import BUCKET_KEYS, INPUT_SCHEMAS, PARTITIONS, SCHEMAS
 from civicroles.sources.tables import Table, Written
 from civicroles.sources.vocabulary import BLOCKLIST, Keywords, collect_vocabulary
 
@@ -19,10 +19,11 @@ class Warehouse:
 
     ``data_dir`` is only ever read. Without a ``root``, writes go to a new folder inside the
     session's shared folder, which makes any job a trial run. Reading needs no such folder.
+    With ``published``, searches, reports and digests see ``jobs`` as the continuous sync last published it.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, published: bool = False):
+        self.spark, self.published = spark, published
         self.data_dir = str(data_dir).rstrip("/")
         if not root and has_shared_folder(spark):
             root = f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"
@@ -34,17 +35,18 @@ class Warehouse:
         return data if isinstance(data, cls) else cls(spark, data)
 
     def table(self, name: str) -> Table:
-        """The table of that name, with its declared schema and key if it has them."""
+        """The table of that name, with its declared schema and layout if it has them."""
         seed = f"{self.data_dir}/{name}.parquet" if name in INPUT_SCHEMAS else None
-        return Table(self.spark, self.root and f"{self.root}/{name}", SCHEMAS.get(name), KEYS.get(name, ()), seed)
+        layout = PARTITIONS.get(name, ()), BUCKET_KEYS.get(name, ())
+        return Table(self.spark, self.root and f"{self.root}/{name}", SCHEMAS.get(name), seed, *layout)
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
-        return self.table(name).read()
+        return self._source(name).read()
 
     def read_spread(self, name: str) -> DataFrame:
         """Read a table for work that is heavy per row; see ``tables.spread``."""
-        return self.table(name).read_spread()
+        return self._source(name).required().read_spread()
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Read a table that the first run of a job creates."""
@@ -93,6 +95,9 @@ class Warehouse:
         """The rules for postings of unknown employer type, in the order in which they are tried."""
         return collect_vocabulary(self.read("cleanup_rules"))
 
+    def _source(self, name: str) -> Table:
+        return self.table("published_jobs" if self.published and name == "jobs" else name)
+
 
 Data = str | Warehouse
 """A folder of input tables, or a warehouse that is already open."""

@@ -1,8 +1,8 @@
 """Reading a landing folder as a stream, and running a stream against a warehouse.
 
-No stream here has a watermark: a row counts however late it comes. State therefore grows with
-the number of keys and is kept in RocksDB. Sinks replace rows by key or know a batch by its
-number, so a batch that is replayed after a stop changes nothing.
+A row counts however late it comes, and no stream's state grows with its age: what must be remembered
+for good is in the table that the stream keeps. Sinks merge rows by key or know a batch by its number,
+so a batch that is replayed after a stop changes nothing.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,7 +10,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from civicroles.operators.frames import literal_rows
 from civicroles.session import is_single_machine
 from civicroles.sources.files import Files
 from civicroles.sources.schemas import SCHEMAS
@@ -19,6 +22,10 @@ from civicroles.sources.warehouse import Warehouse
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+BATCH_LOG = """
+    batch_no bigint, started_at timestamp, seconds double, landed_rows bigint, oldest_run date, newest_run date,
+    state_rows bigint, evicted_rows bigint"""
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -29,6 +36,8 @@ class Intake:
     files_per_batch: int | None = None
     interval: str | None = None
     """Keep running and look for files this often, like '1 minute'; by default stop when none is left."""
+    pause: float = 60
+    """The seconds between two turns of the work beside the stream: its log, and any publishing."""
 
 
 def read_stream(warehouse: Warehouse, table: str, intake: Intake, heavy: bool = False) -> DataFrame:
@@ -40,13 +49,28 @@ def read_stream(warehouse: Warehouse, table: str, intake: Intake, heavy: bool =
         reader = reader.option("maxFilesPerTrigger", intake.files_per_batch)
     # A file stream wants a folder or a pattern, so a single file is named by a pattern.
     rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(path) else path)
+    rows = rows.observe(
+        "landed",
+        F.count("*").alias("landed_rows"),
+        F.min("run_date").cast("string").alias("oldest_run"),
+        F.max("run_date").cast("string").alias("newest_run"),
+    )
     return spread(rows, files.data_sizes(path)) if heavy else rows
 
 
 def run_stream(
-    warehouse: Warehouse, name: str, updates: DataFrame, on_batch: Callable[[DataFrame, int], object], intake: Intake
+    warehouse: Warehouse,
+    name: str,
+    updates: DataFrame,
+    on_batch: Callable[[DataFrame, int], object],
+    intake: Intake,
+    meanwhile: Callable[[], object] | None = None,
 ) -> None:
-    """Hand each batch of new or changed rows and its number to ``on_batch``, resuming where ``name`` stopped."""
+    """Hand each batch of new or changed rows and its number to ``on_batch``, resuming where ``name`` stopped.
+
+    ``on_batch`` must compute its batch exactly once. While the stream runs, ``meanwhile`` is called after
+    each pause, and the progress that Spark reports for each batch is added to ``stream_batches/<name>``.
+    """
     trigger = {"processingTime": intake.interval} if intake.interval else {"availableNow": True}
     writer = (
         updates.writeStream.outputMode("update")
@@ -57,15 +81,42 @@ def run_stream(
     with _stream_defaults(warehouse.spark):
         query = writer.start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(intake.pause):
+            _log_batches(warehouse, name, query.recentProgress)
+            if meanwhile:
+                meanwhile()
     finally:
         query.stop()
+        _log_batches(warehouse, name, query.recentProgress)
+
+
+def _log_batches(warehouse: Warehouse, name: str, reports: list[StreamingQueryProgress]) -> None:
+    """Append the batches after the last one in the log, whose number is the tag of its write."""
+    table = warehouse.table(f"stream_batches/{name}")
+    logged = int(last.tag) if (last := table.latest()) else -1
+    batches = [
+        {
+            "batch_no": report.batchId,
+            "started_at": report.timestamp,
+            "seconds": report.batchDuration / 1000,
+            **(report.observedMetrics["landed"].asDict() if report.observedMetrics else {"landed_rows": 0}),
+            "state_rows": sum(state.numRowsTotal for state in report.stateOperators),
+            "evicted_rows": sum(state.numRowsRemoved for state in report.stateOperators),
+        }
+        for report in reports
+        if report.batchId > logged and "addBatch" in report.durationMs
+    ]
+    if batches:
+        table.append(literal_rows(warehouse.spark, batches, BATCH_LOG), tag=str(batches[-1]["batch_no"]))
 
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, just long enough for a stream to copy them."""
-    defaults = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.numRecentProgressUpdates": "10000",
+    }
     if is_single_machine(spark):
         # Each partition is a store of its own, and Spark cannot merge them as it does in a batch job.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -1,112 +1,118 @@
 """The merge of the daily sync, applied as feed items land.
 
-A late item can belong to an old run or displace an item that was already merged, so a batch
-cannot simply be laid over the table. The stream therefore keeps the first items of all listings by
-day, and each posting as it was before the stream first touched it. The postings of a batch are
-merged anew from those, with and without the batch, and the difference is carried over to the
-table. What other jobs wrote in between is kept. As in the batch sync, a posting that comes again
-is active again, so run the cleanup beside or after the stream.
+A batch reads and rewrites only the buckets of ``jobs`` that its postings fall into, and reads only its own
+days of the ledger. The stream keeps a copy of the payloads for the rare posting that a late item disturbs;
+see ``plans.merging``. It holds no state of its own.
 """
 
+import logging
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 
-from civicroles.operators import ingest, upsert
-from civicroles.operators.frames import on_days_of, union_all
-from civicroles.operators.ingest import LISTING
-from civicroles.operators.ranking import first_per_group
-from civicroles.operators.skew import measured_join
-from civicroles.plans.landing import screen
-from civicroles.sources.feeds import DAILY_FEEDS
+from civicroles.operators import ingest, monitoring, stats
+from civicroles.operators.frames import replace_rows
+from civicroles.plans import logbook, maintenance
+from civicroles.plans.landing import quarantine, screen
+from civicroles.plans.merging import STREAMED, Merger
+from civicroles.plans.sync import report_stats
+from civicroles.session import together
 from civicroles.sources.schemas import POSTING_KEY
-from civicroles.sources.scratch import Stage, staging
-from civicroles.sources.tables import StaleWriteError
+from civicroles.sources.scratch import staging
+from civicroles.sources.tables import StaleWriteError, Written
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming.runner import Intake, read_stream, run_stream
 
+log = logging.getLogger(__name__)
+
 STREAM_TAG = "stream_sync"
 ATTEMPTS = 3
 
 
-def stream_sync(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
-    """Keep ``jobs`` merged with the daily feeds' items, and return it. Cleanup is a job of its own."""
+def stream_sync(
+    warehouse: Warehouse, intake: Intake = Intake(), clean_every: int | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Keep ``jobs`` merged with the daily feeds' items and their runs logged, and return it.
+
+    A posting that comes again is active again. A cleanup that ran beside the stream would have to give way
+    to every batch, so the stream runs it itself, as of ``now`` or the present, after ``clean_every`` batches.
+    """
 
-    def merge_between_other_jobs(batch: DataFrame, _: int) -> None:
-        for attempts_left in reversed(range(ATTEMPTS)):
-            try:
-                return merge_batch(warehouse, batch)
-            except StaleWriteError:
-                if not attempts_left:
-                    raise
+    def merge_and_clean(batch: DataFrame, number: int) -> None:
+        merge_batch(warehouse, batch)
+        if clean_every and (number + 1) % clean_every == 0:
+            maintenance.after_sync(warehouse, now or datetime.now(timezone.utc))
 
-    items = read_stream(warehouse, "feed_items", intake, heavy=True)
-    run_stream(warehouse, STREAM_TAG, items, merge_between_other_jobs, intake)
+    run_stream(warehouse, STREAM_TAG, _items(warehouse, intake), merge_and_clean, intake)
     return warehouse.read_or_empty("jobs")
 
 
-def merge_batch(warehouse: Warehouse, items: DataFrame) -> None:
-    """Merge one batch of landed items. Merging it again, after a stop at any point, changes no row."""
-    listings, origins = warehouse.table("streamed_listings"), warehouse.table("streamed_origins")
-    with staging(warehouse.spark) as stage:
-        firsts = ingest.first_listings(screen(warehouse, items, DAILY_FEEDS, stage))
-        postings = ingest.to_postings(firsts, DAILY_FEEDS, warehouse.keywords.org_types(), warehouse.states)
-        fresh = stage(upsert.enrich(postings, warehouse.keywords.sectors).drop("categories"))
-        if origins.exists():
-            _merge_later_batch(warehouse, fresh, stage)
-        else:
-            _merge_first_batch(warehouse, fresh)
-        listings.append(fresh, partition_by=["run_date"])
-    listings.compact(partition_by=["run_date"])
-    origins.compact()
-
-
-def earlier_listings(seen: DataFrame, fresh: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The postings that fresh items or their rivals belong to, and the seen items that bear on those.
-
-    The keys of all seen items are read once; their other columns only for the days concerned.
-    """
-    rivals = on_days_of(seen, fresh).join(fresh.select(*LISTING), list(LISTING), "left_semi")
-    touched = stage(_postings_of(union_all([fresh, rivals])))
-    claims = measured_join(seen.select(*LISTING, "source_id", "item_id"), touched, POSTING_KEY, "item_id")
-    claimed = stage(claims.select(*LISTING).distinct())
-    return touched, stage(on_days_of(seen, claimed).join(claimed, list(LISTING), "left_semi"))
+def continuous_sync(warehouse: Warehouse, intake: Intake = Intake(), now: datetime | None = None) -> Written:
+    """The sync as a standing service: merge like ``stream_sync``, and meanwhile ``publish`` again and again.
 
+    The two write different tables, so neither waits for the other or undoes its work, and no cleanup
+    leaves a trace in the next. The result is that of the last publication, after the last batch.
+    """
 
-def _merge_first_batch(warehouse: Warehouse, fresh: DataFrame) -> None:
-    jobs, touched = warehouse.table("jobs").with_all_columns(), _postings_of(fresh)
-    origins = _note_origins(warehouse, touched, _rows_of(jobs.read_or_empty(), touched))
-    jobs.upsert(_merged(warehouse, origins, fresh), STREAM_TAG)
-
+    def publish_now() -> Written:
+        return publish(warehouse, now or datetime.now(timezone.utc))
 
-def _merge_later_batch(warehouse: Warehouse, fresh: DataFrame, stage: Stage) -> None:
-    jobs = warehouse.table("jobs").with_all_columns()
-    touched, earlier = earlier_listings(warehouse.read_or_empty("streamed_listings"), fresh, stage)
-    current = stage(_rows_of(jobs.read_or_empty(), touched))
-    known = stage(_rows_of(warehouse.read("streamed_origins"), touched))
-    noted = _note_origins(warehouse, touched.join(known, list(POSTING_KEY), "left_anti"), current)
-    origins = union_all([known, noted]).select(known.columns)
+    items = _items(warehouse, intake)
+    run_stream(warehouse, STREAM_TAG, items, lambda batch, _: merge_batch(warehouse, batch), intake, publish_now)
+    return publish_now()
 
-    def merged(seen: DataFrame) -> DataFrame:
-        standing = first_per_group(seen, LISTING, ["item_id"])
-        return _merged(warehouse, origins, measured_join(standing, touched, POSTING_KEY, "item_id"))
 
-    revised = stage(upsert.revise(current, merged(earlier), merged(union_all([earlier, fresh]))))
-    jobs.upsert(revised.where("not withdrawn").drop("withdrawn"), STREAM_TAG, deleted=revised.where("withdrawn"))
+def publish(warehouse: Warehouse, now: datetime) -> Written:
+    """Write ``jobs``, cleaned, to ``published_jobs``, with the reports ``job_stats`` and ``run_yields``."""
+    merger = _merger(warehouse)
+    # A batch writes the ledger last, so all that it lists is in the tables that are read after it.
+    traced, origins = merger.ledger.read_or_empty(), merger.origins.read_or_empty()
+    jobs = warehouse.table("jobs").with_all_columns().read_spread()
+    metrics = {**maintenance.cleanup_metrics(), **stats.status_metrics()}
+    written = warehouse.table("published_jobs").replace(maintenance.cleaned(warehouse, jobs, now), metrics=metrics)
+    yields = monitoring.run_yields(
+        ingest.run_records(traced), ingest.written_items(traced), origins.where("origin is not null"), written.rows
+    )
+    written.reports["job_stats"], written.reports["run_yields"] = together(
+        lambda: report_stats(warehouse, now, "published_jobs"), lambda: warehouse.report("run_yields", yields)
+    )
+    return written
 
 
-def _note_origins(warehouse: Warehouse, postings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keep postings as the stream first finds them; one that is not stored has no ``id``."""
-    return warehouse.table("streamed_origins").append(postings.join(stored, list(POSTING_KEY), "left")).rows
+def merge_batch(warehouse: Warehouse, items: DataFrame) -> None:
+    """Merge and log one batch of landed items. Doing so again, after a stop at any point, changes no row."""
+    merger = _merger(warehouse)
+    items = warehouse.table(merger.landed).append(items).rows
+    for attempts_left in reversed(range(ATTEMPTS)):
+        try:
+            return _merge(merger, items)
+        except StaleWriteError as error:
+            if not attempts_left:
+                raise
+            log.warning("merging the batch again: %s", error)
+
+
+def _merge(merger: Merger, items: DataFrame) -> None:
+    warehouse = merger.warehouse
+    jobs = warehouse.table("jobs").with_all_columns()
 
+    def combine(stored: DataFrame, merged: DataFrame) -> DataFrame:
+        return replace_rows(stored, merged, POSTING_KEY).where("withdrawn is not true").drop("withdrawn")
 
-def _merged(warehouse: Warehouse, origins: DataFrame, standing: DataFrame) -> DataFrame:
-    winners = upsert.run_winners(standing, warehouse.blocklist, "item_id")
-    return upsert.merge_touched(origins.where("id is not null"), winners)
+    with staging(warehouse.spark) as stage:
+        screened = screen(warehouse, items, merger.feeds, stage)
+        merged, _ = together(
+            lambda: merger.merged_postings(jobs, screened, stage), lambda: quarantine(warehouse, screened)
+        )
+        jobs.merge(merged.drop("earlier", "earlier_stamp"), combine, STREAM_TAG)
+        pending = merger.trace(screened)
+        logbook.write_records(warehouse, [merger.run_records(pending)])
+        merger.remember(pending)
 
 
-def _postings_of(items: DataFrame) -> DataFrame:
-    return items.select(*POSTING_KEY).distinct()
+def _merger(warehouse: Warehouse) -> Merger:
+    return Merger(warehouse, STREAMED, landed="streamed_payloads")
 
 
-def _rows_of(table: DataFrame, postings: DataFrame) -> DataFrame:
-    likely, _ = upsert.split_touched(table, postings)
-    return likely.join(postings, list(POSTING_KEY), "left_semi")
+def _items(warehouse: Warehouse, intake: Intake) -> DataFrame:
+    return read_stream(warehouse, "feed_items", intake, heavy=True)

@@ -5,6 +5,7 @@ arrival, and it is combined before the shuffle, so a hot key costs one row per t
 """
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from civicroles.functions.dates import utc_date, utc_hour
 from civicroles.functions.keys import opening_key, source_rank
 from civicroles.functions.status import GOVERNMENT_LEVELS, has_source_id, in_digest_area, is_open
-from civicroles.operators.frames import on_days_of, union_all
+from civicroles.operators.frames import replace_rows, union_all
 from civicroles.operators.ingest import is_readable
 from civicroles.operators.preferences import LIST_LENGTH
 from civicroles.operators.ranking import top_per_group
@@ -22,22 +23,69 @@ from civicroles.sources.schemas import POSTING_KEY
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming.runner import Intake, read_stream, run_stream
 
+# For how many days after a run the stream remembers its postings.
+OPEN_DAYS = 5
 
-def first_fetches(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
-    """The first fetch of each posting in each run, even if it arrives after later ones."""
-    first = F.min(F.struct("row_no", "fetched_at", "title", "organization"))
-    firsts = _incoming(warehouse, intake).groupBy("run_date", *POSTING_KEY).agg(first.alias("first"))
-    return _keep(warehouse, "first_fetches", firsts.select("run_date", *POSTING_KEY, "first.*"), intake)
+_FETCH_KEY = ["run_date", *POSTING_KEY]
+
+
+def first_fetches(warehouse: Warehouse, intake: Intake = Intake(), open_days: int = OPEN_DAYS) -> DataFrame:
+    """The first fetch of each posting in each run, even if it arrives after later ones.
+
+    For the runs of the last ``open_days`` the stream counts each posting's fetches. So it appends a new
+    one and drops a later one without reading the table. A watermark evicts older runs. It would drop
+    their late rows too, so all rows also pass beside the state, and those that the state knows
+    nothing of are looked up in the table. Only a day in which a stored row is beaten is rewritten.
+    """
+    fetch = F.struct("row_no", "fetched_at", "title", "organization").alias("fetch")
+    fetches = _incoming(warehouse, intake).select(*_FETCH_KEY, fetch)
+    remembered = (
+        fetches.withColumn("day", F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400))
+        .withWatermark("day", f"{open_days} days")
+        .groupBy("day", *_FETCH_KEY)
+        .agg(F.min("fetch.row_no").alias("lowest"), F.count("*").alias("so_far"))
+        .drop("day")
+    )
+
+    def keep_firsts(batch: DataFrame, number: int) -> None:
+        is_new = F.max("so_far").eqNullSafe(F.count("fetch"))
+        firsts = checkpoint(
+            batch.groupBy(_FETCH_KEY)
+            .agg(F.min("fetch").alias("fetch"), F.min("lowest").alias("lowest"), is_new.alias("is_new"))
+            .where("lowest is null or lowest = fetch.row_no")
+            .select(*_FETCH_KEY, "fetch.*", "is_new")
+        )
+        table, tag = warehouse.table("first_fetches"), f"batch_{number}"
+        if table.latest(tag) or firsts.isEmpty():
+            return
+        rivals = table.touched_by(firsts.where("not is_new")).selectExpr(*_FETCH_KEY, "row_no as rival")
+        winners = firsts.join(rivals, _FETCH_KEY, "left").where("rival is null or row_no < rival")
+        rows = winners.drop("is_new", "rival")
+        table.merge(winners.where("rival is not null"), lambda stored, _: replace_rows(stored, rows, _FETCH_KEY), tag)
+
+    run_stream(warehouse, "first_fetches", union_all([fetches, remembered]), keep_firsts, intake)
+    return warehouse.read_or_empty("first_fetches")
 
 
 def kept_postings(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
     """For each opening, the fetch from its best source so far, and when it was last seen."""
-    openings = _incoming(warehouse, intake).groupBy(F.md5(opening_key()).alias("group_key")).agg(
-        F.min(F.struct(source_rank().alias("rank"), "fetched_at", "row_no", *POSTING_KEY)).alias("best"),
-        F.max("fetched_at").alias("last_seen_at"),
-    )
-    kept = openings.select("group_key", "best.source", "best.source_id", "best.row_no", "last_seen_at")
-    return _keep(warehouse, "kept_postings", kept, intake)
+    fetch = F.struct(source_rank().alias("rank"), "fetched_at", "row_no", *POSTING_KEY)
+
+    def better(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        both = stored.select("group_key", fetch.alias("kept"), "last_seen_at").join(fresh, "group_key", "full")
+        return both.withColumn("kept", F.least("kept", "best")).select(
+            "group_key", "kept.source", "kept.source_id", "kept.row_no",
+            F.greatest("last_seen_at", "seen_at").alias("last_seen_at"), "kept.fetched_at",
+        )
+
+    def keep_best(batch: DataFrame, _: int) -> None:
+        openings = batch.groupBy(F.md5(opening_key()).alias("group_key")).agg(
+            F.min(fetch).alias("best"), F.max("fetched_at").alias("seen_at")
+        )
+        warehouse.table("kept_postings").merge(checkpoint(openings), better)
+
+    run_stream(warehouse, "kept_postings", _incoming(warehouse, intake), keep_best, intake)
+    return warehouse.read_or_empty("kept_postings").drop("fetched_at")
 
 
 def feed_volume(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
@@ -51,19 +99,19 @@ def feed_volume(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
             F.count("*").alias("deliveries"), F.bool_and(is_readable()).alias("readable")
         ).withColumn("day", utc_date("hour_start")))
         deliveries, tag = warehouse.table("item_deliveries"), f"batch_{number}"
-        if not deliveries.find(tag):
-            deliveries.append(per_item, partition_by=["day"], tag=tag)
-        warehouse.table("feed_volume").upsert(recount_hours(deliveries.read(), per_item))
-        deliveries.compact(partition_by=["day"])
+        if not deliveries.latest(tag):
+            deliveries.append(per_item, tag=tag)
+        hours = checkpoint(recount_hours(deliveries.touched_by(per_item), per_item))
+        warehouse.table("feed_volume").merge(hours, partial(replace_rows, key=["source", "hour_start"]))
 
     run_stream(warehouse, "feed_volume", read_stream(warehouse, "feed_items", intake, heavy=True), count_batch, intake)
-    return warehouse.read_or_empty("feed_volume")
+    return warehouse.read_or_empty("feed_volume").drop("day")
 
 
 def recount_hours(deliveries: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The volume of the feeds and hours that occur in ``fresh``. Other days of ``deliveries`` are not read."""
-    hour = ["source", "hour_start"]
-    touched = measured_join(on_days_of(deliveries, fresh, "day"), fresh.select(hour).distinct(), hour, "item_id")
+    """The volume of the feeds and hours that occur in ``fresh``."""
+    hour = ["day", "source", "hour_start"]
+    touched = measured_join(deliveries, fresh.select(hour).distinct(), hour, "item_id")
     return touched.groupBy(*hour, "item_id", "readable").agg(F.sum("deliveries").alias("deliveries")).groupBy(hour).agg(
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("item_count"),
@@ -79,23 +127,25 @@ def level_top_picks(warehouse: Warehouse, now: datetime | None = None, intake: I
     """
     shown = ("organization_type", "title", "closing_date", "location_state", "is_remote")
     latest = F.max(F.struct("run_date", F.bitwise_not("row_no").alias("earliness"), *shown))
-    changes = _incoming(warehouse, intake).groupBy(*POSTING_KEY).agg(latest.alias("row"))
-    postings, picks = warehouse.table("current_postings"), warehouse.table("level_top_picks")
+
+    def newer(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return stored.join(fresh, list(POSTING_KEY), "full").selectExpr(*POSTING_KEY, "greatest(row, latest) as row")
 
     def rank(batch: DataFrame, _: int) -> None:
+        postings, picks = warehouse.table("current_postings"), warehouse.table("level_top_picks")
         still_open = is_open(now or datetime.now(timezone.utc))
         eligible = F.col("organization_type").isin(*GOVERNMENT_LEVELS) & still_open & in_digest_area()
-        changed = postings.upsert(batch).rows
+        fresh = checkpoint(batch.groupBy(*POSTING_KEY).agg(latest.alias("latest")))
+        changed = postings.merge(fresh, newer).rows.join(fresh, list(POSTING_KEY), "semi").select(*POSTING_KEY, "row.*")
         if picks.exists() and _all_stand(picks.read(), changed, still_open):
             contenders = union_all([picks.read(), changed.where(eligible)])
         else:
-            contenders = postings.read().where(eligible)
+            contenders = postings.read().select(*POSTING_KEY, "row.*").where(eligible)
         order = [F.desc_nulls_last("closing_date"), *POSTING_KEY]
         best = top_per_group(contenders, ["organization_type"], order, LIST_LENGTH)
         picks.replace(best.select("organization_type", "pos", *POSTING_KEY, "title", "closing_date"))
 
-    current = changes.select(*POSTING_KEY, *(f"row.{name}" for name in shown))
-    run_stream(warehouse, "level_top_picks", current, rank, intake)
+    run_stream(warehouse, "level_top_picks", _incoming(warehouse, intake), rank, intake)
     return warehouse.read_or_empty("level_top_picks")
 
 
@@ -106,8 +156,3 @@ def _all_stand(picks: DataFrame, changed: DataFrame, still_open: Column) -> bool
 
 def _incoming(warehouse: Warehouse, intake: Intake) -> DataFrame:
     return read_stream(warehouse, "incoming_jobs", intake).where(has_source_id())
-
-
-def _keep(warehouse: Warehouse, name: str, updates: DataFrame, intake: Intake) -> DataFrame:
-    run_stream(warehouse, name, updates, lambda batch, _: warehouse.table(name).upsert(batch), intake)
-    return warehouse.read_or_empty(name)

@@ -112,6 +112,7 @@ CHECKS = {
     engagement.application_tracker: engagement_sql.TRACKED_APPLICATIONS,
     engagement.school_engagement: engagement_sql.WEEKLY_ENGAGEMENT,
     streams.stream_sync: streams_sql.MERGED_JOBS,
+    streams.continuous_sync: streams_sql.RUN_YIELDS,
     streams.stream_dedup: streams_sql.FIRST_FETCHES,
     streams.stream_feed_volume: streams_sql.HOURLY_VOLUME,
     streams.stream_best_source: streams_sql.KEPT_POSTINGS,

@@ -136,7 +136,7 @@ def test_faulty_picks_are_not_marked(spark, tmp_path, rows):
     warehouse = make_warehouse(spark, tmp_path, network_picks=rows)
     with pytest.raises(ValueError, match="network pick a"):
         mailing.mark_picks_sent(warehouse, NOW)
-    assert not list(warehouse.table("network_picks").history())
+    assert not warehouse.table("network_picks").latest()
 
 
 def test_an_unknown_segment_is_refused(warehouse):

@@ -25,7 +25,7 @@ def content(row) -> tuple[int, int | None] | None:
     try:
         if feed.is_rss:
             root = ElementTree.fromstring(row["body"] or "")
-            return len(root.findall("channel/item")) * (root.tag == "rss"), None
+            return (len(root.findall("channel/item")), None) if root.tag == "rss" else None
         document = json.loads(row["body"] or "")
     except (ValueError, ElementTree.ParseError):
         return None
@@ -51,7 +51,7 @@ def test_outages_are_told_apart_and_logged_once(spark, tmp_path):
         assert tuples(feeds.feed_outage_log(spark, warehouse).drop("run_date")) == {
             ("usajobs", 1, 1, 0, 0, 0, 0, "silent"),
             ("jooble", 1, 1, 2, 2, 0, 0, "down"),
-            ("jobicy", 1, 0, 2, 0, 2, 0, "empty"),
+            ("jobicy", 1, 0, 2, 1, 1, 0, "empty"),
             ("adzuna", 2, 1, 1, 0, 0, 2, "partial"), ("findwork", 1, 0, 3, 0, 1, 2, "ok"),
         }
     log = warehouse.read("sync_log")

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicroles.operators import cleanup, dedup, ingest, ranking, search, skew, upsert
+from civicroles.plans import maintenance
 from civicroles.queries import board, digest, feeds, reports
+from civicroles.sources.buckets import Buckets
 from civicroles.sources.feeds import ALL_FEEDS
 from civicroles.sources.warehouse import Warehouse
 from tests.support import NOW, assert_same_rows, keyed, plan, records
@@ -40,6 +42,18 @@ def operators(rows) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan(rows), re.MULTILINE)
 
 
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the plan of each bucketed write from now on."""
+    plans = []
+
+    def noted(self, rows, path, write=Buckets.write):
+        plans.append(plan(rows))
+        write(self, rows, path)
+
+    monkeypatch.setattr(Buckets, "write", noted)
+    return plans
+
+
 def largest_share(rows) -> float:
     sizes = [row["count"] for row in records(rows.groupBy(F.spark_partition_id()).count())]
     return max(sizes) / sum(sizes)
@@ -88,17 +102,35 @@ def test_all_feeds_share_one_scan_and_one_shuffle(warehouse):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_any_number_of_runs_is_merged_with_two_shuffles(warehouse):
-    merged = upsert.merge_touched(warehouse.read("jobs"), upsert.run_winners(warehouse.read("incoming_jobs")))
-    assert operators(merged).count("Exchange") == 2
+@pytest.fixture(scope="module")
+def bucketed(session, small_dir):
+    warehouse = Warehouse(session, small_dir)
+    maintenance.rebucket(warehouse)
+    return warehouse
+
+
+def shuffles_stored_rows(explained: str) -> bool:
+    """No feed gives an experience level, so only rows of the table have one."""
+    return bool(re.search(r"\) Exchange\nInput .*experience_level", explained))
+
 
+@pytest.mark.parametrize("one_in", [1, 1000])
+def test_a_merge_of_any_size_does_not_shuffle_the_stored_rows(bucketed, monkeypatch, one_in):
+    incoming = bucketed.read("incoming_jobs").where(f"row_no % {one_in} = 0")
+    plans = written_plans(monkeypatch)
+    bucketed.table("jobs").with_all_columns().merge(upsert.run_winners(incoming), upsert.merge_runs)
+    [explained] = plans
+    assert "Bucketed: true" in explained and not shuffles_stored_rows(explained)
+    assert len(re.findall(r"\) Exchange", explained)) == 2
+    assert len(bucketed.read("jobs").inputFiles()) == bucketed.table("jobs").buckets.count
 
-def test_stored_rows_that_no_run_touches_are_never_shuffled(warehouse):
-    jobs = warehouse.read("jobs")
-    incoming = jobs.where("pmod(hash(id), 100) = 0").select("source", "source_id")
-    touched, untouched = upsert.split_touched(jobs, incoming)
-    assert (touched.count(), untouched.count()) == (incoming.count(), jobs.count() - incoming.count())
-    assert not re.search(r"\) Exchange\nInput .*description", plan(untouched))
+
+def test_a_cleanup_with_many_duplicates_does_not_shuffle_a_bucketed_table(bucketed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    plans = written_plans(monkeypatch)
+    maintenance.after_sync(bucketed, NOW)
+    [explained] = plans
+    assert "SortMergeJoin" in explained and not shuffles_stored_rows(explained)
 
 
 def test_the_cleanup_after_a_sync_reads_the_stored_files_and_shuffles_no_whole_row(warehouse):

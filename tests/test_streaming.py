@@ -3,6 +3,7 @@
 import json
 import random
 import re
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 
 from civicroles.operators import deactivation
 from civicroles.plans import maintenance
-from civicroles.queries import streams_sql
-from civicroles.sources import tables
+from civicroles.queries import streams_sql, sync_sql
 from civicroles.sources.tables import StaleWriteError, Table
 from civicroles.sources.warehouse import Warehouse
 from civicroles.streaming import sync, views
@@ -22,15 +22,16 @@ from tests.support import (
     NOW,
     assert_same_rows,
     at,
+    day,
     frame,
     incoming,
     item,
     job,
     keyed,
     make_warehouse,
-    plan,
     records,
     run_sql,
+    tuples,
 )
 
 STREAMS = {
@@ -58,9 +59,9 @@ def test_shuffled_arrival_with_a_crash_and_restarts(spark, small_dir, tmp_path,
         for part in parts:
             pq.write_table(rows.take(arrival[part::4]), intake.folder / f"{part}.parquet")
 
-    def crash_after_writing(*args, write=Table.upsert, **options):
+    def crash_after_writing(*args, write=Table.merge, **options):
         written = write(*args, **options)
-        if "quarantined" not in written.path:
+        if not re.search("quarantined|origins", written.path):
             raise OSError("lost before the batch was committed")
         return written
 
@@ -68,11 +69,16 @@ def test_shuffled_arrival_with_a_crash_and_restarts(spark, small_dir, tmp_path,
     run(warehouse, intake)
     land(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
-        patch.setattr(Table, "upsert", crash_after_writing)
+        patch.setattr(Table, "merge", crash_after_writing)
         run(warehouse, intake)
     land(2, 3)
     expected = run_sql(small_dir, sql)
     assert_same_rows(records(run(warehouse, intake).select(expected.column_names)), expected.to_pylist())
+    batches = keyed(warehouse.read(f"stream_batches/{name.replace('sync', sync.STREAM_TAG)}"), "batch_no")
+    assert sum(batch["landed_rows"] for batch in batches.values()) == len(rows)
+    if name == "sync":
+        logged = run_sql(small_dir, f"FROM ({sync_sql.NEW_LOG_RECORDS}) WHERE source <> 'careerjet'")
+        assert_same_rows(records(warehouse.read("sync_log").where("run_date is not null")), logged.to_pylist())
 
 
 def listing(item_id, link, source_id, title, run=14):
@@ -104,8 +110,7 @@ def test_the_stream_builds_on_a_cleanup_between_its_batches(spark, tmp_path):
     assert (row["title"], row["experience_level"]) == ("Civic Aide", "senior")
 
 
-def test_compaction_changes_nothing_for_items_that_arrive_in_reverse(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
+def test_items_that_arrive_in_reverse_give_the_same_table_and_log(spark, tmp_path):
     choose = random.Random(2).choice
     items = [listing(n, choose("abcdef"), choose("pqrstuvwxyz"), str(n), run=14 + n // 20) for n in range(60)]
     stored = [job(name, title="As stored") for name in "pqr"]
@@ -113,8 +118,8 @@ def test_compaction_changes_nothing_for_items_that_arrive_in_reverse(spark, tmp_
     sync.merge_batch(at_once, frame(spark, "feed_items", items))
     for start in range(50, -1, -10):
         sync.merge_batch(streamed, frame(spark, "feed_items", items[start:start + 10]))
-    assert streamed.table("streamed_listings").find(tables.COMPACTION)
-    assert_same_rows(records(streamed.read("jobs")), records(at_once.read("jobs")))
+    for table in ("jobs", "sync_log"):
+        assert_same_rows(records(streamed.read(table)), records(at_once.read(table)))
 
 
 def test_top_picks_take_newcomers_and_move_up_when_one_leaves(spark, tmp_path):
@@ -163,8 +168,7 @@ def test_a_job_cannot_overwrite_a_batch_that_came_after_it_read(spark, tmp_path)
     assert sorted(keyed(maintenance.expire(warehouse, NOW).rows, "source_id")) == ["stored", "streamed"]
 
 
-def test_an_undeclared_column_survives_streams_rewrites_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 1)
+def test_an_undeclared_column_survives_streams_and_rewrites(spark, tmp_path):
     warehouse = make_warehouse(spark, tmp_path, jobs=[job(name, title=name) for name in "pqr"])
     warehouse.table("jobs").replace(warehouse.read("jobs").withColumn("curator_note", F.upper("id")))
     sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(1, "a", "p", "A")]))
@@ -174,15 +178,85 @@ def test_an_undeclared_column_survives_streams_rewrites_and_compaction(spark, tm
     assert notes == {"p": "P", "q": "Q", "r": "R", "new": None}
 
 
-def test_a_late_batch_reads_the_whole_listings_of_only_the_days_that_it_bears_on(spark, tmp_path):
-    warehouse = make_warehouse(spark, tmp_path)
-    history = [listing(run, f"link {run}", "often" if run in (3, 9) else str(run), "A", run) for run in range(1, 15)]
-    sync.merge_batch(warehouse, frame(spark, "feed_items", history))
-    seen = warehouse.read("streamed_listings")
-    _, earlier = sync.earlier_listings(seen, seen.where("item_id = 3"), lambda rows: rows)
-    [wide_scan] = [step for step in plan(earlier).split("\n\n") if re.search("ReadSchema: .*description", step)]
-    assert set(re.findall(r"2026-03-(\d+)", re.search("PartitionFilters: .*", wide_scan)[0])) == {"03", "09"}
-    assert sorted(keyed(earlier, "item_id")) == [3, 9]
+def test_a_late_batch_reads_only_the_buckets_and_days_that_it_bears_on(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, jobs=[job(f"stored {number}") for number in range(200)])
+    history = [listing(20 + run, "a", "often" if run in (3, 9) else str(run), "A", run) for run in range(1, 15)]
+    sync.merge_batch(warehouse, frame(spark, "feed_items", history[:8] + history[9:]))
+    sync.merge_batch(warehouse, frame(spark, "feed_items", [history[8]]))
+    jobs = warehouse.table("jobs")
+    [bucket] = jobs.read().where("source_id = 'often'").select(jobs.buckets.number()).first()
+    for file in Path(warehouse.root).rglob("*.parquet"):
+        if not re.search(f"sync_log|key_bucket={bucket}/|2026-03-0[39]", str(file)):
+            # The damage is made up for the test: reading any other partition would fail.
+            file.write_text("no Parquet")
+    sync.merge_batch(warehouse, frame(spark, "feed_items", [listing(1, "a", "often", "Late", run=9)]))
+    assert keyed(warehouse.table("jobs").newest_files(), "source_id", "title")["often"] == "Civic Late"
+
+
+def test_state_stays_flat_over_many_runs_and_a_very_late_first_fetch_still_wins(spark, tmp_path):
+    warehouse, intake = make_warehouse(spark, tmp_path), Intake(tmp_path / "landing", files_per_batch=1)
+
+    def land(*rows):
+        frame(spark, "incoming_jobs", rows).coalesce(1).write.mode("append").parquet(str(intake.folder))
+
+    for run in range(1, 11):
+        land(*(incoming(1000 * run + 100 + number, run, str(number % 20)) for number in range(40)))
+    views.first_fetches(warehouse, intake, open_days=2)
+    untouched = set(warehouse.read("first_fetches").inputFiles())
+    land(incoming(1000, 1, "0"), incoming(2999, 2, "0"), incoming(3000, 3, "unseen"), incoming(10_000, 10, "0"))
+    firsts = views.first_fetches(warehouse, intake, open_days=2)
+
+    expected = {(day(run), str(number)): 1000 * run + 100 + number for run in range(1, 11) for number in range(20)}
+    expected |= {(day(1), "0"): 1000, (day(3), "unseen"): 3000, (day(10), "0"): 10_000}
+    assert tuples(firsts.select("run_date", "source_id", "row_no")) == {(*key, no) for key, no in expected.items()}
+    batches = records(warehouse.read("stream_batches/first_fetches"))
+    assert max(batch["state_rows"] for batch in batches) == 3 * 20
+    assert sum(batch["evicted_rows"] for batch in batches) == 8 * 20
+    assert set(re.findall(r"2026-03-(\d+)", str(untouched - set(firsts.inputFiles())))) == {"01", "10"}
+
+
+def test_the_cleanup_completes_between_the_batches_of_a_busy_stream(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, jobs=[job("closed", closing_date=at(days=-1))])
+    intake = Intake(tmp_path / "landing", files_per_batch=1)
+    for number, name in enumerate("abc"):
+        items = frame(spark, "feed_items", [listing(number, name, name, name)])
+        items.coalesce(1).write.mode("append").parquet(str(intake.folder))
+    jobs = sync.stream_sync(warehouse, intake, clean_every=2, now=NOW)
+    assert tuples(jobs.select("source_id", "is_active", "experience_level")) == {
+        ("closed", False, None), ("a", True, "mid"), ("b", True, "mid"), ("c", True, None),
+    }
+
+
+def test_a_continuous_sync_publishes_while_it_merges_and_ends_like_the_daily_sync(
+    spark, data_root, tmp_path, monkeypatch
+):
+    data_dir, published = str(data_root / "sf0.001"), threading.Event()
+    warehouse, intake = Warehouse(spark, data_dir, tmp_path / "warehouse"), Intake(tmp_path / "landing", 1, pause=4)
+    rows = pq.read_table(f"{data_dir}/feed_items.parquet")
+    arrival = random.Random(1).sample(range(len(rows)), len(rows))
+    intake.folder.mkdir()
+    for part in range(3):
+        pq.write_table(rows.take(arrival[part::3]), intake.folder / f"{part}.parquet")
+
+    def publish_and_tell(*args, publish=sync.publish):
+        has_items, written = warehouse.table("streamed_items").exists(), publish(*args)
+        if has_items:
+            published.set()
+        return written
+
+    def merge_and_wait(*args, merge=sync.merge_batch):
+        merge(*args)
+        assert published.wait(timeout=300)
+
+    monkeypatch.setattr(sync, "publish", publish_and_tell)
+    monkeypatch.setattr(sync, "merge_batch", merge_and_wait)
+    expected = run_sql(data_dir, sync_sql.AFTER_DAILY_SYNC)
+    for _ in range(2):
+        reports = sync.continuous_sync(warehouse, intake, NOW).reports
+        board = Warehouse(spark, data_dir, warehouse.root, published=True).read("jobs")
+        assert_same_rows(records(board.select(expected.column_names)), expected.to_pylist())
+        assert_same_rows(records(reports["run_yields"]), run_sql(data_dir, streams_sql.RUN_YIELDS).to_pylist())
+    assert reports["job_stats"].where("metric = 'active_jobs'").first().n == board.where("is_active").count()
 
 
 def test_a_late_item_recounts_only_its_own_hour(spark, tmp_path):

@@ -31,6 +31,7 @@ from tests.support import (
     records,
     run_sql,
     stored,
+    tuples,
 )
 
 
@@ -103,7 +104,7 @@ def test_a_table_with_repeated_keys_is_not_committed(spark, tmp_path):
     warehouse = make_warehouse(spark, tmp_path, jobs=[job("a"), job("b", source_id="a")])
     with pytest.raises(ValueError, match="stored 2 times"):
         sync.upsert_incoming(warehouse)
-    assert not list(warehouse.table("jobs").history())
+    assert not warehouse.table("jobs").latest()
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark):
@@ -162,7 +163,7 @@ def test_a_failed_write_ends_the_sync_and_the_next_one_catches_up(spark, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="unavailable"):
         patch.setattr(sync, "screen", unavailable)
         sync.sync(warehouse, NOW, "adzuna")
-    assert not list(warehouse.table("jobs").history())
+    assert not warehouse.table("jobs").latest()
     assert list(keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id")) == ["a"]
     warehouse.table("feed_items").append(frame(spark, "feed_items", [item(2, "adzuna", '{"id":"b"}')]))
     assert sorted(keyed(sync.sync(warehouse, NOW, "adzuna").rows, "source_id")) == ["a", "b"]
@@ -245,6 +246,52 @@ def test_late_items_count_in_their_run_and_only_an_earlier_one_replaces_a_listin
     assert logged(warehouse) == {day(14): 4, day(18): 0}
 
 
+@pytest.mark.parametrize("order", [(sync.sync, sync.legacy_sync), (sync.legacy_sync, sync.sync)])
+def test_each_kind_of_sync_merges_the_items_that_only_the_other_has_seen(spark, tmp_path, order):
+    titles = {"public": "Civic Aide", "private": "Sales Aide"}
+    items = [
+        item(number, "jooble", json.dumps({"id": name, "link": name, "title": title}))
+        for number, (name, title) in enumerate(titles.items())
+    ]
+    warehouse = make_warehouse(spark, tmp_path, feed_items=items)
+    for run in order:
+        run(warehouse, NOW, "jooble")
+    fingerprints = keyed(warehouse.read("jobs"), "source_id", "fingerprint")
+    assert {name: bool(value) for name, value in fingerprints.items()} == {"public": True, "private": False}
+
+
+def test_a_late_item_corrects_a_days_changes_without_losing_the_insertion(spark, tmp_path):
+    known = job("known", source="adzuna", title="known", is_active=False)
+    warehouse = make_warehouse(spark, tmp_path, jobs=[known], feed_items=[advert(5, "new"), advert(6, "known")])
+    sync.sync_day_by_day(warehouse)
+    land(warehouse, advert(1, "new", title="Earlier"), advert(2, "known", title="Sooner"))
+    assert tuples(sync.sync_day_by_day(warehouse).select("run_date", "source_id", "change_type", "title")) == {
+        (day(14), "new", "inserted", "Earlier"), (day(14), "known", "reactivated", "Sooner"),
+    }
+
+
+def test_a_displaced_item_leaves_none_of_its_values(spark, tmp_path):
+    def listing(item_id, link, source_id, run=14, **fields):
+        payload = {"link": link, "id": source_id, "title": f"Civic {item_id}", **fields}
+        return item(item_id, "jooble", json.dumps(payload), run)
+
+    first = [
+        listing(5, "a", "new", salary="200,000"), listing(6, "b", "known", salary="200,000"), listing(7, "c", "loser"),
+        listing(8, "d", "gap", salary="10"), listing(30, "d", "gap", run=17),
+    ]
+    warehouse = make_warehouse(spark, tmp_path, jobs=[job("known", salary_max=50_000.0)], feed_items=first)
+    stamps = keyed(sync.sync(warehouse, NOW, "jooble").rows, "source_id", "updated_at")
+    late = [listing(1, "a", "new"), listing(2, "b", "known"), listing(3, "c", "winner")]
+    land(warehouse, *late, listing(20, "d", "gap", run=15, salary="20"))
+
+    rows = sync.sync(warehouse, NOW, "jooble").rows
+    assert tuples(rows.select("source_id", "title", "salary_max", "deactivated_by")) == {
+        ("new", "Civic 1", None, None), ("known", "Civic 2", 50_000, None), ("winner", "Civic 3", None, None),
+        ("loser", "Civic 7", None, "displaced"), ("gap", "Civic 30", 20, None),
+    }
+    assert all(keyed(rows, "source_id", "updated_at")[name] >= stamp for name, stamp in stamps.items())
+
+
 def test_a_blocklist_may_be_of_any_length(spark, tmp_path):
     terms = [(number, "blocklist", None, f"firm {number}") for number in range(50_000)]
     arriving = [incoming(n, 14, str(n), organization=f" Firm {n}") for n in (49_999, 50_000)]
@@ -277,5 +324,5 @@ def test_each_days_changes_are_those_of_a_sync_of_that_day_alone(spark, data_roo
         queries.incremental_sync(spark, warehouse)
     for _ in range(2):
         assert_same_rows(records(queries.incremental_sync(spark, warehouse)), expected)
-    assert len(list(warehouse.table("jobs").history())) == 5
+    assert warehouse.table("jobs").latest().number == 5
     assert logbook.log_runs(warehouse).rows.where("source != 'careerjet'").isEmpty()

@@ -1,5 +1,6 @@
-"""Versioned tables: what a reader sees after each kind of write, and after a failed one."""
+"""Tables: what a reader sees after each kind of write, and after a failed one."""
 
+from functools import partial
 from itertools import repeat
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,19 +9,28 @@ import pytest
 from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
+from civicroles.operators.frames import replace_rows
 from civicroles.session import shared_folder
-from civicroles.sources import tables, vocabulary
+from civicroles.sources import buckets, tables, vocabulary
 from civicroles.sources.files import Files
 from civicroles.sources.scratch import staging
-from civicroles.sources.tables import Table
+from civicroles.sources.tables import StaleWriteError, Table
 from civicroles.sources.warehouse import Warehouse
 from tests.support import frame, job, keyed, make_warehouse
 
 SCHEMA = "id string, n int"
 
 
-def contents(table: Table, **options) -> dict:
-    return keyed(table.read(**options), column="n")
+def contents(table: Table) -> dict:
+    return keyed(table.read(), column="n")
+
+
+def upsert(table: Table, *rows):
+    return table.merge(frame(table.spark, SCHEMA, rows), partial(replace_rows, key=["id"]))
+
+
+def numbered(spark, count: int):
+    return spark.range(count).selectExpr("string(id) as id", "0 as n")
 
 
 def test_writes_stack_on_the_seed_and_leave_it_alone(spark, tmp_path):
@@ -32,13 +42,13 @@ def test_writes_stack_on_the_seed_and_leave_it_alone(spark, tmp_path):
     table.append(frame(spark, SCHEMA, [("c", 3)]))
 
     assert contents(table) == {"a": 10, "b": 20, "c": 3}
-    assert contents(table, before=table.find("tenfold")) == {"a": 1, "b": 2}
     assert written.metrics == table.written("tenfold").metrics == {"total": 30}
     assert keyed(spark.read.parquet(seed), column="n") == {"a": 1}
 
 
-def test_a_failed_or_refused_write_leaves_the_earlier_rows(spark, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA)
+@pytest.mark.parametrize("layout", [{}, {"bucket_by": ["id"]}, {"partition_by": ["id"]}], ids=str)
+def test_a_failed_or_refused_write_leaves_the_earlier_rows(spark, tmp_path, layout):
+    table = Table(spark, str(tmp_path), SCHEMA, **layout)
     table.replace(frame(spark, SCHEMA, [("a", 1)]))
 
     def refuse(_):
@@ -53,30 +63,55 @@ def test_a_failed_or_refused_write_leaves_the_earlier_rows(spark, tmp_path):
     assert contents(table) == {"a": 3}
 
 
-def test_changes_by_key_survive_compaction(spark, tmp_path):
-    table, expected = Table(spark, str(tmp_path), key=["id"]), {}
-    for step in range(tables.MAX_PENDING_CHANGES + 3):
-        changed, gone = "abcde"[step % 5], "abcde"[(step + 2) % 5]
-        table.upsert(frame(spark, SCHEMA, [(changed, step)]), deleted=frame(spark, "id string", [(gone,)]))
-        expected[changed] = step
-        expected.pop(gone, None)
-    assert table.find(tables.COMPACTION)
-    assert contents(table) == expected
+def test_a_merge_rewrites_only_the_buckets_that_it_touches_and_removes_no_file(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "a folder's name"), SCHEMA, bucket_by=["id"])
+    table.replace(numbered(spark, 500))
+    earlier, files = table.read(), set(tmp_path.rglob("*.parquet"))
+    upsert(table, ("7", 1))
+    assert len(files) == table.buckets.count
+    assert len({Path(file).parent for file in set(table.read().inputFiles()) - set(earlier.inputFiles())}) == 1
+    upsert(table, ("8", 2), ("new", 3))
+    upsert(table)
+
+    assert contents(table) == {str(number): 0 for number in range(500)} | {"7": 1, "8": 2, "new": 3}
+    assert files < set(tmp_path.rglob("*.parquet")) and set(keyed(earlier, column="n").values()) == {0}
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_a_merge_may_empty_its_partitions_and_add_to_others(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, partition_by=["id"])
+    upsert(table, ("a", 1), ("b", 2))
+    table.merge(frame(spark, SCHEMA, [("a", 0)]), lambda stored, _: stored.withColumn("id", F.lit("c")))
+    assert contents(table) == {"b": 2, "c": 1}
+    assert keyed(table.touched_by(frame(spark, SCHEMA, [("b", 0), ("z", 0)])), column="n") == {"b": 2}
+
+
+def test_a_table_that_has_grown_is_dealt_into_more_buckets(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), SCHEMA, bucket_by=["id"])
+    table.replace(numbered(spark, 500))
+    at_first = table.buckets.count
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", Files(spark, str(tmp_path)).size(str(tmp_path)) // (3 * at_first))
+    assert table.rebucket().metrics == {"buckets": 4 * at_first}
+    upsert(table, ("7", 1))
+    assert table.buckets.count == 4 * at_first
+    assert contents(table) == {str(number): int(number == 7) for number in range(500)}
 
 
-def test_many_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 1)
-    table = Table(spark, str(tmp_path), SCHEMA, key=["id"])
-    table.replace(spark.range(20_000).selectExpr("md5(string(id)) as id", "1 as n"))
-    for step in range(3):
-        table.upsert(frame(spark, SCHEMA, [("a", step)]))
-    assert not table.find(tables.COMPACTION)
+def test_neither_a_merge_nor_an_append_can_undo_another_jobs_write(spark, tmp_path):
+    for write in (upsert, lambda table, row: table.append(frame(spark, SCHEMA, [row]))):
+        slow, quick = (Table(spark, str(tmp_path / write.__name__), SCHEMA, partition_by=["id"]) for _ in range(2))
+        slow.read_or_empty()
+        write(quick, ("a", 1))
+        with pytest.raises(StaleWriteError):
+            write(slow, ("b", 2))
+        write(slow, ("b", 2))
+        assert contents(quick) == {"a": 1, "b": 2}
 
 
 def test_partitioned_appends_read_as_one_table(spark, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA)
+    table = Table(spark, str(tmp_path), SCHEMA, partition_by=["id"])
     for rows in ([("a", 1)], [], [("b", 2)]):
-        table.append(frame(spark, SCHEMA, rows), partition_by=["id"])
+        table.append(frame(spark, SCHEMA, rows))
     assert contents(table) == {"a": 1, "b": 2}
 
 
