@@ -1,81 +1,119 @@
-"""Groups of unknown postings with similar text, for a curator to rescue or block as a whole."""
+"""Groups of unknown postings with similar text, for a curator to rescue or block as a whole.
 
-import math
+Postings are first gathered by employer, and employers are then clustered by k-means with the cosine. Terms are
+never hashed, and centres are sparse rows of a table: a centre keeps its heaviest terms, and a term the centres
+in which it weighs most. An employer meets centres only through its own terms, so neither the work per row nor
+the sharpness of the features depends on how many rows or clusters there are.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, VectorAssembler
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.status import is_unknown
-from civicroles.functions.text import or_empty, search_text, words
-from civicroles.operators.learning import GIVE_UP_AFTER, TOLERANCE, hash_width, tagged
-from civicroles.operators.ranking import top, top_per_group
+from civicroles.functions.text import non_blank, or_empty, search_text, words
+from civicroles.operators.learning import tagged
+from civicroles.operators.ranking import first_per_group, number_rows, top_per_group
+from civicroles.operators.skew import measured_join
 from civicroles.session import checkpoint
 
 TOP_TERMS = 8
-POSTINGS_PER_TASK = 50_000
+TERMS_PER_CENTRE = 64
+CENTRES_PER_TERM = 16
+MIN_COSINE = 0.25
+# Fitting ends when a pass raises the sum of all cosines by less than this share.
+MIN_GAIN = 0.02
 
 # Whether a posting belongs on the board depends on its employer more than on its duties.
 EMPLOYER = "employer"
 EMPLOYER_WEIGHT = 4
 
+# Weights are whole multiples of one part in this many, so that sums do not depend on the order of rows.
+_UNIT = 10_000
+_SQUARES = "sum(cast(weight as decimal(18)) * weight)"
 
-def cluster_unknowns(jobs: DataFrame, clusters: int | None = None, seed: int = 0) -> DataFrame:
+
+def cluster_unknowns(jobs: DataFrame, clusters: int | None = None) -> DataFrame:
     """One row per unknown posting with its ``cluster_no``, ``cluster_size`` and ``top_terms``.
 
-    The clusters are k-means by cosine over hashed TF-IDF vectors of all words in employer, title
-    and description, numbered from 1 by falling size. Their number grows with the root of the number
-    of postings, unless it is given. Terms that start with 'employer:' come from the employer's name.
-    A posting's ``shared_terms`` are the top terms that it has: with few, it should be judged on its own.
+    All words of employer, title and description count, by TF-IDF. Each term that is the heaviest shared one
+    of some employer starts a centre, or only those of the most employers if ``clusters`` gives their number.
+    An employer that is like no centre is a cluster of its own, however small. Postings without an employer
+    are gathered by title. Clusters are numbered from 1 by falling size. Terms that start with 'employer:'
+    come from the employer's name. A posting's ``shared_terms`` are the top terms that it has: with few, it
+    should be judged on its own.
     """
-    unknowns = jobs.where(is_unknown()).select("id", "source", "title", "organization", _terms().alias("terms"))
-    total = unknowns.count()
-    clusters = clusters or max(2, math.isqrt(total // 2))
-    # The first centres are drawn by place in a partition, so the layout must follow from the rows alone.
-    postings = checkpoint(unknowns.repartition(total // POSTINGS_PER_TASK + 1, "id").sortWithinPartitions("id"))
-    if total and clusters > 1:
-        postings = checkpoint(_assigned(postings, total, clusters, seed))
-    else:
-        postings = postings.withColumn("cluster", F.lit(0))
-    sizes = postings.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
-    numbered = top(sizes, [F.desc("cluster_size"), "cluster"], clusters, "cluster_no")
-    described = numbered.join(_top_terms(postings, total), "cluster", "left")
-    described = described.withColumn("top_terms", F.coalesce("top_terms", F.array()))
-    return postings.join(F.broadcast(described), "cluster").select(
+    employer, title = (F.concat_ws(" ", words(name)) for name in ("organization", "title"))
+    owner = F.coalesce(non_blank(employer), F.concat(F.lit("title:"), title)).alias("owner")
+    postings = checkpoint(jobs.where(is_unknown()).select("id", "source", "title", "organization", owner, _terms()))
+    owners = checkpoint(postings.groupBy("owner").agg(F.count("*").alias("postings")))
+    vectors = _unit_vectors(postings, owners)
+    placed = owners.join(_fitted(vectors.where("owners > 1"), clusters), "owner", "left")
+    placed = checkpoint(placed.withColumn("cluster", F.coalesce("cluster", F.concat(F.lit("alone:"), "owner"))))
+
+    sizes = placed.groupBy("cluster").agg(F.sum("postings").alias("cluster_size"))
+    weights = measured_join(vectors, placed, ["owner"], "term").groupBy("cluster", "term").agg(
+        F.sum(F.col("weight") * F.col("postings")).alias("weight")
+    )
+    top_terms = top_per_group(weights, ["cluster"], [F.desc("weight"), "term"], TOP_TERMS).groupBy("cluster").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "term")))["term"].alias("top_terms")
+    )
+    described = number_rows(sizes, [F.desc("cluster_size"), "cluster"], "cluster_no").join(top_terms, "cluster", "left")
+    by_owner = measured_join(placed, described, ["cluster"], "owner").select(
+        "owner", F.col("cluster_no").cast("int"), "cluster_size", F.coalesce("top_terms", F.array()).alias("top_terms")
+    )
+    return measured_join(postings, by_owner, ["owner"], "id").select(
         "id", "source", "title", "organization", "cluster_no", "cluster_size", "top_terms",
         F.array_intersect("top_terms", "terms").alias("shared_terms"),
     )
 
 
 def _terms() -> Column:
-    """A posting's distinct words, its employer's repeated. Its city is left out, or groups would form by town."""
+    """A posting's distinct words. Its city is left out, or groups would form by town."""
     city = words(or_empty("location_city"))
     employer = tagged(EMPLOYER, F.array_except(words(or_empty("organization")), city))
-    duties = F.array_except(words(search_text("title", "description")), city)
-    return F.concat(F.flatten(F.array_repeat(employer, EMPLOYER_WEIGHT)), duties)
-
-
-def _assigned(postings: DataFrame, total: int, clusters: int, seed: int) -> DataFrame:
-    hashing = HashingTF(numFeatures=hash_width(postings, clusters), inputCol="terms", outputCol="counts")
-    counted = hashing.transform(postings)
-    rarity = IDF(minDocFreq=2, inputCol="counts").fit(counted).idf.toArray()
-    # A term groups postings best if it is neither in nearly all of them nor in only a handful.
-    weights = Vectors.dense(rarity * (math.log(total + 1) - rarity))
-    weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weighted").transform(counted)
-    # A faint feature that all postings share gives a direction to those with no telling term.
-    assembler = VectorAssembler(inputCols=["weighted", "faint"], outputCol="features")
-    vectors = assembler.transform(weighted.withColumn("faint", F.lit(1e-3)))
-    model = KMeans(k=clusters, tol=TOLERANCE, maxIter=GIVE_UP_AFTER, seed=seed, distanceMeasure="cosine").fit(vectors)
-    return model.transform(vectors).select(*postings.columns, F.col("prediction").alias("cluster"))
-
-
-def _top_terms(assigned: DataFrame, total: int) -> DataFrame:
-    """Per cluster, the terms with the greatest sum of TF-IDF weights."""
-    uses = assigned.select("cluster", F.explode(F.array_distinct("terms")).alias("term"))
-    rarity = F.log(total / F.sum("count").over(Window.partitionBy("term")))
+    return F.concat(employer, F.array_except(words(search_text("title", "description")), city)).alias("terms")
+
+
+def _unit_vectors(postings: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each ``owner``'s ``weight`` for each ``term``, and how many ``owners`` use that term."""
+    uses = checkpoint(postings.select("owner", F.explode("terms").alias("term")).groupBy("owner", "term").count())
+    spread = uses.groupBy("term").agg(F.count("*").alias("owners"))
+    counted = measured_join(measured_join(uses, spread, ["term"], "owner"), owners, ["owner"], "term")
     emphasis = F.when(F.col("term").startswith(f"{EMPLOYER}:"), EMPLOYER_WEIGHT).otherwise(1)
-    weighted = uses.groupBy("cluster", "term").count().withColumn("weight", F.col("count") * rarity * emphasis)
-    best = top_per_group(weighted, ["cluster"], [F.desc("weight"), "term"], TOP_TERMS)
-    return best.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "term")))["term"].alias("top_terms"))
+    # A term groups employers best if it is neither with nearly all of them nor with only a handful.
+    worth = F.log((owners.count() + 1) / F.col("owners")) * F.log1p("owners")
+    weight = F.ceil(_UNIT * emphasis * worth * F.col("count") / F.col("postings"))
+    weighted = counted.select("owner", "term", "owners", weight.alias("weight"))
+    lengths = weighted.groupBy("owner").agg(F.expr(f"sqrt({_SQUARES}) as length"))
+    return checkpoint(_scaled(measured_join(weighted, lengths, ["owner"], "term")))
+
+
+def _fitted(vectors: DataFrame, clusters: int | None) -> DataFrame:
+    """The ``cluster`` of each ``owner`` that is near enough to a centre."""
+    members = first_per_group(vectors, ["owner"], [F.desc("weight"), "term"]).selectExpr("owner", "term as cluster")
+    if clusters:
+        largest = members.groupBy("cluster").count().orderBy(F.desc("count"), "cluster").limit(clusters)
+        members = measured_join(members, largest.select("cluster"), ["cluster"], "owner")
+    fit = 0
+    while True:
+        products = measured_join(vectors, _centres(vectors, members), ["term"], "owner")
+        cosines = products.groupBy("owner", "cluster").agg(F.expr("sum(weight * centre_weight) as cosine"))
+        near = cosines.where(F.col("cosine") >= MIN_COSINE * _UNIT**2)
+        nearest = checkpoint(first_per_group(near, ["owner"], [F.desc("cosine"), "cluster"]))
+        members = nearest.select("owner", "cluster")
+        before, fit = fit, nearest.agg(F.sum("cosine")).first()[0] or 0
+        if fit <= before * (1 + MIN_GAIN):
+            return members
+
+
+def _centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    placed = measured_join(vectors, members, ["owner"], "term")
+    sums = placed.groupBy("cluster", "term").agg(F.sum("weight").alias("weight"))
+    heaviest = top_per_group(sums, ["cluster"], [F.desc("weight"), "term"], TERMS_PER_CENTRE)
+    unit = _scaled(heaviest.withColumn("length", F.expr(f"sqrt({_SQUARES} over (partition by cluster))")))
+    kept = top_per_group(unit.drop("pos"), ["term"], [F.desc("weight"), "cluster"], CENTRES_PER_TERM)
+    return kept.selectExpr("term", "cluster", "weight as centre_weight")
+
+
+def _scaled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("weight", F.ceil(F.col("weight") / F.col("length") * _UNIT)).drop("length")

@@ -124,3 +124,14 @@ def test_a_small_employer_can_have_a_cluster_of_its_own(spark):
     assert keyed(
         clustered.select("organization", "cluster_size").distinct(), "organization", "cluster_size"
     ) == employers
+
+
+def test_among_thousands_of_employers_alike_ones_merge_and_a_small_unlike_one_stays_alone(spark):
+    rows = [
+        job(f"{trade} {n}", organization=f"Name{trade}x{n} Trade{trade} Works{trade}", description=f"the task{trade}")
+        for trade in range(500) for n in range(8)
+    ]
+    rows += [job(f"bakery {n}", organization="Tiny Bakery", description="the task1 of baking") for n in range(2)]
+    clustered = topics.cluster_unknowns(frame(spark, "jobs", rows).withColumn("organization_type", F.lit("unknown")))
+    pairs = {(name.split()[0], number) for name, number in keyed(clustered, column="cluster_no").items()}
+    assert len(pairs) == len({number for _, number in pairs}) == 501
