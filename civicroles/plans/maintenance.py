@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.operators import cleanup, deactivation, dedup, diagnostics, labels, rules, stats
+from civicroles.operators import cleanup, deactivation, dedup, diagnostics, labels, openings, rules, stats
 from civicroles.sources.schemas import BUCKET_KEYS
 from civicroles.sources.scratch import staging
 from civicroles.sources.tables import Written
@@ -92,6 +92,18 @@ def dedup_by_opening(warehouse: Warehouse) -> Written:
     return warehouse.with_reports(written, active_by_source=stats.active_by_source(written.rows))
 
 
+def link_openings(warehouse: Warehouse) -> Written:
+    """Keep one active posting per opening, as record linkage finds them; reports the groups, weights and quality."""
+    table = warehouse.table("jobs").required().with_all_columns()
+    jobs = table.read_spread()
+    linked = openings.link_openings(jobs, warehouse.states)
+    marked = dedup.with_findings(jobs, linked.postings.where("kept_id != id").drop("opening_id", "opening_size"))
+    kept = deactivation.deactivate(marked, F.col("kept_id").isNotNull(), "duplicate")
+    written = table.replace(kept, "openings", {"deactivated": deactivated_by("duplicate"), **stats.status_metrics()})
+    quality = openings.measure_quality(jobs, linked.postings)
+    return warehouse.with_reports(written, openings=linked.postings, link_weights=linked.weights, link_quality=quality)
+
+
 def deactivate_foreign(warehouse: Warehouse) -> Written:
     """Deactivate postings outside the United States."""
     written = rework(warehouse, "foreign", deactivation.deactivate_foreign, deactivated=deactivated_by("foreign"))

@@ -85,6 +85,12 @@ def dedup_title_state(spark: SparkSession, data: Data) -> DataFrame:
     return maintenance.dedup_by_opening(Warehouse.of(spark, data)).rows.select("id", "is_active", "kept_id")
 
 
+def link_openings(spark: SparkSession, data: Data) -> DataFrame:
+    """Among active postings of one role, employer and place, however spelled, keep the one from the best source."""
+    postings = maintenance.link_openings(Warehouse.of(spark, data)).reports["openings"]
+    return postings.select("id", "opening_id", "opening_size", "kept_id")
+
+
 def classify_sectors(spark: SparkSession, data: Data) -> DataFrame:
     """Fill the missing sectors of active postings by ordered patterns on title and employer."""
     return maintenance.classify_sectors(Warehouse.of(spark, data)).rows.select("id", "sector", "assigned")
