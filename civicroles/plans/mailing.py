@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.dates import day_of
-from civicroles.operators import digest, engagement, newsletter, picks, preferences, rendering
+from civicroles.operators import digest, engagement, newsletter, picks, preferences, rendering, role_matching
 from civicroles.operators.privacy import refuse_private
 from civicroles.session import checkpoint
 from civicroles.sources.tables import Written
@@ -55,6 +56,26 @@ def write_suggestions(warehouse: Warehouse, now: datetime) -> Written:
     return warehouse.table("subscriber_suggestions").replace(refuse_private(suggestions))
 
 
+def write_matches(warehouse: Warehouse, now: datetime) -> Written:
+    """Write, for each active subscriber, the open postings that subscribers like them chose."""
+    tables = map(warehouse.read, ("job_actions", "subscribers", "jobs"))
+    matches = role_matching.match_postings(*tables, warehouse.states, now)
+    metrics = {"subscribers": F.count_if(F.col("pos") == 1), "scored_share": F.lit(matches.scored_share)}
+    return warehouse.table("subscriber_matches").replace(refuse_private(matches.lists), metrics=metrics)
+
+
+def compare_matching(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Report how many hidden choices are among the ten postings that each way of choosing gives a subscriber."""
+    actions, subscribers, jobs = map(warehouse.read, ("job_actions", "subscribers", "jobs"))
+    known = subscribers, jobs, warehouse.states, now
+    methods = {
+        "learned_matches": lambda shown: role_matching.match_postings(shown, *known).lists,
+        "suggested_postings": lambda shown: engagement.suggest_postings(shown, *known),
+        "job_fit_score": lambda _: preferences.best_fits(subscribers, jobs, now).withColumnRenamed("id", "job_id"),
+    }
+    return warehouse.report("match_recall", role_matching.held_out_recall(actions, subscribers, jobs, now, methods))
+
+
 def mark_picks_sent(warehouse: Warehouse, now: datetime, ids: Sequence[str] = ()) -> Written:
     """Record that the digest of this day carried the network picks with these ids, or else the latest.
 

@@ -22,3 +22,13 @@ def school_engagement(spark: SparkSession, data: Data) -> DataFrame:
 def suggested_postings(spark: SparkSession, data: Data) -> DataFrame:
     """Ten open postings for each subscriber, from the sectors and states of those they saved or applied to."""
     return mailing.write_suggestions(Warehouse.of(spark, data), AS_OF).rows
+
+
+def learned_matches(spark: SparkSession, data: Data) -> DataFrame:
+    """Ten open postings for each subscriber, by vectors learned from everybody's saves and applications."""
+    return mailing.write_matches(Warehouse.of(spark, data), AS_OF).rows
+
+
+def match_recall(spark: SparkSession, data: Data) -> DataFrame:
+    """For learned matches, suggestions and fit scores: the share of hidden choices that their lists foresee."""
+    return mailing.compare_matching(Warehouse.of(spark, data), AS_OF)
