@@ -28,6 +28,12 @@ def state_code(text: ColumnOrName, states: States) -> Column:
     return F.try_element_at(constant(codes, "map<string,string>"), fold(text))
 
 
+def state_spellings(text: ColumnOrName, states: States) -> Column:
+    """The code and the name of the state that the trimmed text names in any case; otherwise null."""
+    spellings = {spelling.lower(): both for both in states.items() for spelling in both}
+    return F.try_element_at(constant(spellings, "map<string,array<string>>"), fold(text))
+
+
 def exact_state_code(text: ColumnOrName, states: States) -> Column:
     """The code of the state whose code or name is exactly the text; otherwise null."""
     codes = {spelling: code for code, name in states.items() for spelling in (code, name)}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicroles.operators import clusters, dedup, diagnostics, rules, similarity, stats
-from civicroles.plans import publishing
+from civicroles.plans import publishing, sql
 from civicroles.queries import AS_OF
 from civicroles.sources.warehouse import Data, Warehouse
 
@@ -124,3 +124,15 @@ def _jobs(spark: SparkSession, data: Data) -> DataFrame:
 
 def _spread_jobs(spark: SparkSession, data: Data) -> DataFrame:
     return Warehouse.of(spark, data).read_spread("jobs")
+
+
+def label_drift(spark: SparkSession, data: Data) -> DataFrame:
+    """Per source, how many postings that survive the cleanup would be labelled otherwise if they came in today."""
+    statement = """
+        SELECT source, count(*) AS active_jobs,
+            count_if(organization_type IS DISTINCT FROM infer_org_type(title, organization, description)) AS other_type,
+            count_if(sector != infer_sector(title)) AS other_sector,
+            count_if(is_entry_level != infer_entry_level(title, employment_type, pay_grade, salary_max)) AS other_level,
+            count_if(NOT is_public_sector(title, organization, description)) AS without_public_sign
+        FROM cleaned_jobs() WHERE is_active GROUP BY source"""
+    return sql.run(Warehouse.of(spark, data), statement, AS_OF)

@@ -1,6 +1,18 @@
 """The results of ``queries.reports`` in DuckDB's SQL."""
 
-from civicroles.queries.common_sql import KEEP_ORDER, NOW, OPENING_KEY, RULE_FITS, UNKNOWN, joined, trimmed
+from civicroles.queries.common_sql import (
+    INCOMING_ENTRY_LEVEL,
+    KEEP_ORDER,
+    NOW,
+    OPENING_KEY,
+    RULE_FITS,
+    TITLE_SECTOR,
+    UNKNOWN,
+    joined,
+    org_type,
+    trimmed,
+)
+from civicroles.queries.maintenance_sql import AFTER_SYNC_STEPS, in_order
 
 JOB_STATS = f"""
     SELECT 'total_jobs' AS metric, '' AS label, count(*) AS n, CAST(NULL AS TIMESTAMPTZ) AS completed_at FROM jobs
@@ -142,3 +154,16 @@ EXPOSED_ADDRESSES = " UNION ALL ".join(
             {name}, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}'))) AS address FROM jobs)"""
     for name in ("title", "organization", "description", "qualifications", "application_url", "raw_data")
 )
+
+LABEL_DRIFT = f"""
+    SELECT source, count(*) AS active_jobs,
+        count(*) FILTER (organization_type IS DISTINCT FROM new_type) AS other_type,
+        count(*) FILTER (sector <> new_sector) AS other_sector,
+        count(*) FILTER (is_entry_level <> new_level) AS other_level,
+        count(*) FILTER (NOT has_sign) AS without_public_sign
+    FROM (SELECT *, {org_type(joined("organization", "title", "description"))} AS new_type,
+            {TITLE_SECTOR} AS new_sector, {INCOMING_ENTRY_LEVEL} AS new_level,
+            EXISTS (SELECT 1 FROM keyword_terms WHERE list_name = 'public'
+                AND contains({joined("title", "organization", "description")}, term)) AS has_sign
+        FROM ({in_order(AFTER_SYNC_STEPS, "*")}) WHERE is_active)
+    GROUP BY source"""

@@ -81,6 +81,7 @@ CHECKS = {
     reports.frequent_unknown_phrases: reports_sql.FREQUENT_PHRASES,
     reports.rule_hits: reports_sql.RULE_HITS,
     reports.keyword_audit: reports_sql.TERM_HITS,
+    reports.label_drift: reports_sql.LABEL_DRIFT,
     reports.blocklist_report: reports_sql.BLOCKED_EMPLOYERS,
     reports.duplicate_groups: reports_sql.DUPLICATE_GROUPS,
     reports.source_overlap: reports_sql.SOURCE_OVERLAP,
