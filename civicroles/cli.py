@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicroles.functions.dates import day_of
 from civicroles.operators import cleanup, digest, learning, picks, preferences, search, stats
-from civicroles.plans import landing, logbook, mailing, maintenance, models, publishing, sync
+from civicroles.plans import landing, logbook, mailing, maintenance, models, publishing, sql, sync
 from civicroles.queries import engagement, reports
 from civicroles.queries import feeds as feed_queries
 from civicroles.queries import models as model_queries
@@ -49,6 +49,7 @@ MAINTENANCE_STEPS = {
     "backfill_fingerprints": maintenance.backfill_fingerprints,
     "dedup_by_fingerprint": maintenance.dedup_by_fingerprint,
     "dedup_by_opening": maintenance.dedup_by_opening,
+    "link_openings": maintenance.link_openings,
     "classify_sectors": maintenance.classify_sectors,
     "classify_entry_levels": maintenance.classify_entry_levels,
     "classify_experience_levels": maintenance.classify_experience_levels,
@@ -145,10 +146,13 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_intake_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     harvest = command("harvest", "fetch the planned searches from the providers", _harvest)
     harvest.add_argument("--endpoints", type=Path, required=True, help="JSON file that says how to ask each provider")
-    command("land", "split fetched responses into items for the sync", lambda store, _: landing.land_pages(store))
+    land = command("land", "split fetched responses into items for the sync", _land)
+    land.add_argument("--files", help="a folder of JSON and XML responses (default: the harvested ones)")
+    command("field-errors", "trace what the ingest loses", lambda store, _: landing.trace_field_errors(store))
     command("outages", "report failed and empty fetches, and log feeds that delivered nothing", _outages)
     ingest = command("ingest", "turn landed items into postings without merging them", _ingest)
     ingest.add_argument("--source", choices=FEED_NAMES, help="one feed (default: all)")
+    ingest.add_argument("--errors", action="store_true", help="give each row its lost values and undeclared fields")
 
     synced = command("sync", "merge newly landed items into the table, clean it up and log the runs", _sync)
     synced.add_argument("--since", type=date.fromisoformat, help="leave out runs before this date (default: none)")
@@ -163,6 +167,7 @@ def _add_intake_commands(command: Callable[..., argparse.ArgumentParser]) -> Non
     stream = command("stream", "follow a landing folder, resuming where the last run stopped", _stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--folder", help="where the files land (default: the input table)")
+    stream.add_argument("--raw", action="store_true", help="for the syncs: the files are JSON and XML responses")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="keep running and look this often, like '1 minute'")
     stream.add_argument("--pause", type=float, default=Intake.pause, help="seconds between two publications")
@@ -176,6 +181,8 @@ def _add_table_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     maintain.add_argument("step", choices=MAINTENANCE_STEPS)
     report = command("report", "write a diagnostic report", _report)
     report.add_argument("name", choices=REPORTS)
+    query = command("sql", "run a statement", lambda store, args: sql.run(store, args.statement, args.now))
+    query.add_argument("statement", help="Spark SQL that may name the tables and the library's functions")
     command("export", "publish the active postings", lambda store, _: publishing.export(store))
     command("history", "write the versions of each posting", lambda store, _: publishing.write_history(store))
     for name, summary, job in [
@@ -219,6 +226,8 @@ def _add_mailing_commands(command: Callable[..., argparse.ArgumentParser]) -> No
         ("lists", "write each subscriber's postings for the mail tool", mailing.write_subscriber_lists),
         ("fits", "write each subscriber's best-fitting postings", mailing.write_best_fits),
         ("suggest", "write postings like those that each subscriber saved or applied to", mailing.write_suggestions),
+        ("match", "write the postings that subscribers like each one chose", mailing.write_matches),
+        ("match-recall", "compare the ways of choosing postings on hidden choices", mailing.compare_matching),
         ("tracker", "write each subscriber's saved and applied postings for the dashboard", publishing.write_tracker),
         ("picks", "show this week's network picks", _picks_of_week),
     ]:
@@ -229,8 +238,14 @@ def _harvest(store: Warehouse, args: Arguments) -> Result:
     return landing.harvest(store, providers.read_endpoints(args.endpoints.read_text("utf-8")), day_of(args.now))
 
 
+def _land(store: Warehouse, args: Arguments) -> Result:
+    return landing.land_files(store, args.files) if args.files else landing.land_pages(store)
+
+
 def _ingest(store: Warehouse, args: Arguments) -> Result:
-    return landing.ingest_feed(store, args.source) if args.source else landing.ingest_all_feeds(store)
+    if args.source:
+        return landing.ingest_feed(store, args.source, args.errors)
+    return landing.ingest_all_feeds(store, args.errors)
 
 
 def _sync(store: Warehouse, args: Arguments) -> Result:
@@ -250,7 +265,7 @@ def _outages(store: Warehouse, args: Arguments) -> Result:
 
 
 def _stream(store: Warehouse, args: Arguments) -> Result:
-    intake = Intake(args.folder, args.files_per_batch, args.interval, args.pause)
+    intake = Intake(args.folder, args.files_per_batch, args.interval, args.pause, args.raw)
     if args.clean_every and args.name != "sync":
         raise ValueError("only the sync stream takes --clean-every")
     options = {"clean_every": args.clean_every} if args.clean_every else {}

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import let
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "_damaged"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true", "columnNameOfCorruptRecord": "_damaged"}
 
 # Spark puts stray text into _VALUE and undeclared elements into xs_any, and sets _damaged if it
 # had to read past an error.
@@ -24,11 +24,19 @@ _XML_DECLARATION = (
 )
 _XML_PROLOG = rf"\A\ufeff?(?:{_XML_DECLARATION})?(?:\s*+<!DOCTYPE\s[^<>\[]++>)?"
 
+_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_ATTRIBUTES = r"""(?:\s++[^\s=/>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+"""
+_ELEMENT = rf"<([^\s/>]++){_ATTRIBUTES}(?:/>|>(?:[^<]++|{_OPAQUE}|<(?!/\2\s*+>))*+</\2\s*+>)"
+
+START_TAG = rf"\A<[^\s/>]++{_ATTRIBUTES}/?>"
+# In the text of an element, group 1 is each child and group 2 its name. Other matches leave both empty.
+CHILD = rf"(?s){START_TAG}|{_OPAQUE}|({_ELEMENT})"
+
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object; never null."""
     listed = F.concat(F.lit("["), text, F.lit(',{"_end_of_text":true}]'))
-    values = F.from_json(listed, "array<struct<_end_of_text boolean>>", _JSON_OPTIONS)
+    values = F.from_json(listed, "array<struct<_end_of_text boolean>>", JSON_OPTIONS)
     # An object reads as a struct of nulls, which a JSON null or any other value does not.
     expected = "array(named_struct('_end_of_text', null), named_struct('_end_of_text', true))"
     return values.eqNullSafe(F.expr(expected))
@@ -36,13 +44,20 @@ def is_json_object(text: Column) -> Column:
 
 def is_json_value(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON value of any type; never null."""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"_end_of_text"]')), "array<string>", _JSON_OPTIONS)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"_end_of_text"]')), "array<string>", JSON_OPTIONS)
     return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit("_end_of_text")))
 
 
 def read_json(text: Column, schema: str) -> Column:
     """The declared fields of a JSON object. A field of an unexpected type is null."""
-    return F.from_json(text, schema, _JSON_OPTIONS)
+    return F.from_json(text, schema, JSON_OPTIONS)
+
+
+def nested_type(path: str, data_type: str) -> str:
+    """The type of an object that has a value of ``data_type`` at a dotted path."""
+    for step in reversed(path.split(".")):
+        data_type = f"struct<{step}: {data_type}>"
+    return data_type
 
 
 def read_xml(text: Column, root: str, schema: str) -> Column:
@@ -55,7 +70,13 @@ def read_xml(text: Column, root: str, schema: str) -> Column:
         is_whole = outer["_end_of_text"].isNotNull() & outer["_damaged"].isNull()
         return F.when(is_whole & ~has_strays & (F.size(outer[root]) == 1), outer[root][0])
 
-    return let(F.from_xml(wrapped, f"{root} array<struct<{schema}>>, {_XML_CHECKS}", _XML_OPTIONS), only_root)
+    return let(F.from_xml(wrapped, f"{root} array<struct<{schema}>>, {_XML_CHECKS}", XML_OPTIONS), only_root)
+
+
+def child_names(text: Column) -> Column:
+    """The names of the root's children in well-formed XML, as written. Spark's own parser ignores their case."""
+    root = F.regexp_replace(text, rf"(?s){_XML_PROLOG}(?:\s++|{_OPAQUE})*+", "")
+    return F.array_remove(F.regexp_extract_all(root, F.lit(CHILD), 2), "")
 
 
 def without_prefix(text: Column, namespace: str, element: str) -> Column:

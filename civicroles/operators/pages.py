@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import first_match
-from civicroles.functions.payloads import is_json_value, read_json, read_xml
+from civicroles.functions.payloads import CHILD, START_TAG, is_json_value, nested_type, read_json, read_xml
 from civicroles.functions.text import is_blank, or_empty
 from civicroles.operators.frames import computed_once
 from civicroles.operators.ingest import read_items
@@ -14,9 +14,6 @@ from civicroles.sources.feeds import Feed
 
 RESPONSE = ("response_id", "source", "run_date", "query_no", "page", "fetched_at")
 
-# Items are cut out of the response as text, which keeps elements that no schema declares.
-_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
-_ATTRIBUTES = r"""(?:\s++[^\s=/>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+"""
 _NAMESPACE = r"""\sxmlns:[^\s=]++\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
 
 
@@ -37,6 +34,17 @@ def open_responses(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return opened.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
+def open_files(parsed: DataFrame) -> DataFrame:
+    """Like ``open_responses``, for the rows of ``raw_files``. A file that is damaged anywhere gives no items."""
+    is_whole = (F.count("body") == 0) & (F.count("items") == F.size(F.collect_set("file")))
+    return parsed.groupBy(*RESPONSE[:-1]).agg(
+        F.min("fetched_at").alias("fetched_at"),
+        F.max("body").alias("body"),
+        F.when(is_whole, F.max("items")).alias("items"),
+        F.when(~is_whole, "malformed body").alias("reason"),
+    )
+
+
 def summarize_responses(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each response once, with its ``item_count`` (null if it failed) and the ``reported_total`` of its search."""
     json_feeds = [feed for feed in feeds if not feed.is_rss]
@@ -52,9 +60,13 @@ def failed_responses(opened: DataFrame) -> DataFrame:
 
 def response_items(opened: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per item, with its place in the response, its title and its own ``payload``."""
-    items = opened.select(*RESPONSE, F.posexplode("items").alias("pos", "payload"))
-    titled = read_items(items, feeds, ["title"])
-    return titled.select(*RESPONSE, (F.col("pos") + 1).alias("pos"), or_empty("title").alias("title"), "payload")
+    titled = read_items(single_items(opened), feeds, ["title"])
+    return titled.select(*RESPONSE, "pos", or_empty("title").alias("title"), "payload")
+
+
+def single_items(opened: DataFrame) -> DataFrame:
+    """Like ``response_items``, without parsing them for a title."""
+    return opened.select(*RESPONSE, F.posexplode("items").alias("pos", "payload")).withColumn("pos", F.col("pos") + 1)
 
 
 def _items(feeds: Sequence[Feed]) -> Column:
@@ -71,11 +83,8 @@ def _by_path(feeds: Sequence[Feed], path_of: Callable[[Feed], str | None], read:
 
 def _json_value(path: str, data_type: str) -> Column:
     """What the body has at a dotted path; null if that is of another type."""
-    steps = path.split(".")
-    for step in reversed(steps):
-        data_type = f"struct<{step}: {data_type}>"
-    value = read_json(F.col("body"), data_type)
-    for step in steps:
+    value = read_json(F.col("body"), nested_type(path, data_type))
+    for step in path.split("."):
         value = value[step]
     return value
 
@@ -98,16 +107,15 @@ def _rss_items() -> Column:
 
 def _children(parent: Column, name: str) -> Column:
     """The texts of an element's children of one name, each with the namespaces that it inherits."""
-    start_tag = rf"\A<[^\s/>]++{_ATTRIBUTES}/?>"
-    element = rf"<([^\s/>]++){_ATTRIBUTES}(?:/>|>(?:[^<]++|{_OPAQUE}|<(?!/\2\s*+>))*+</\2\s*+>)"
-    children = F.regexp_extract_all(parent, F.lit(rf"(?s){start_tag}|{_OPAQUE}|({element})"), 1)
-    namespaces = F.regexp_extract_all(F.regexp_extract(parent, start_tag, 0), F.lit(_NAMESPACE), 0)
+    # Items are cut out of the response as text, which keeps elements that no schema declares.
+    children = F.regexp_extract_all(parent, F.lit(CHILD), 1)
+    namespaces = F.regexp_extract_all(F.regexp_extract(parent, START_TAG, 0), F.lit(_NAMESPACE), 0)
 
     def inherit(named: Column, namespace: Column) -> Column:
         prefix = F.concat(F.regexp_extract(namespace, r"xmlns:[^\s=]+", 0), F.lit(r"\s*="))
         return F.transform(
             named,
-            lambda child: F.when(F.rlike(F.regexp_extract(child, start_tag, 0), prefix), child).otherwise(
+            lambda child: F.when(F.rlike(F.regexp_extract(child, START_TAG, 0), prefix), child).otherwise(
                 F.overlay(child, namespace, len(name) + 2, 0)
             ),
         )

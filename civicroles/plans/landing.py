@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import any_of
-from civicroles.operators import ingest, monitoring, pages
+from civicroles.operators import field_errors, ingest, monitoring, pages
 from civicroles.operators.frames import replace_rows
 from civicroles.operators.ranking import number_rows
-from civicroles.session import together
+from civicroles.session import temporary_defaults, together
 from civicroles.sources import providers
 from civicroles.sources.feeds import ALL_FEEDS, Feed, feed_named
+from civicroles.sources.raw_files import read_files
 from civicroles.sources.scratch import Stage, staging
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
@@ -53,8 +54,9 @@ def harvest(
 def unpack_pages(warehouse: Warehouse) -> Written:
     """Split all of ``feed_pages`` into ``page_items``, and set failed responses aside."""
     with staging(warehouse.spark) as stage:
-        items = _unpack(warehouse, warehouse.read("feed_pages"), stage)
-        return warehouse.table("page_items").replace(items)
+        opened = stage(pages.open_responses(warehouse.read("feed_pages"), ALL_FEEDS))
+        quarantine_pages(warehouse, opened)
+        return warehouse.table("page_items").replace(pages.response_items(opened, ALL_FEEDS))
 
 
 def land_pages(warehouse: Warehouse) -> Written:
@@ -62,13 +64,20 @@ def land_pages(warehouse: Warehouse) -> Written:
 
     They are numbered in fetch order after the last item there. A second run adds nothing.
     """
-    landed = warehouse.read_or_empty("feed_items")
-    new = warehouse.read("feed_pages").join(landed.select("response_id").distinct(), "response_id", "left_anti")
-    last_id = landed.agg(F.coalesce(F.max("item_id"), F.lit(0))).scalar()
-    with staging(warehouse.spark) as stage:
-        numbered = number_rows(_unpack(warehouse, new, stage).drop("title"), FETCH_ORDER, "place")
-        items = numbered.withColumn("item_id", F.col("place") + last_id).select(landed.columns)
-        return warehouse.table("feed_items").append(items, {"items": F.count("*")})
+    return _land(warehouse, warehouse.read("feed_pages"), partial(pages.open_responses, feeds=ALL_FEEDS))
+
+
+def land_files(warehouse: Warehouse, folder: str) -> Written:
+    """Like ``land_pages``, for responses that lie in a folder as JSON and XML files; see ``raw_files``."""
+    return _land(warehouse, read_files(warehouse.spark, str(folder), ALL_FEEDS), pages.open_files)
+
+
+def trace_field_errors(warehouse: Warehouse) -> Written:
+    """Write to ``field_errors`` what the ingest loses inside readable items, and report the numbers per run."""
+    with temporary_defaults(warehouse.spark, field_errors.VARIANT_SETTINGS):
+        errors = field_errors.list_errors(warehouse.read_spread("feed_items"), ALL_FEEDS)
+        written = warehouse.table("field_errors").replace(errors, metrics={"errors": F.count("*")})
+    return warehouse.with_reports(written, field_error_counts=field_errors.count_errors(written.rows))
 
 
 def screen(warehouse: Warehouse, items: DataFrame, feeds: Sequence[Feed], stage: Stage) -> DataFrame:
@@ -83,27 +92,46 @@ def quarantine(warehouse: Warehouse, screened: DataFrame) -> None:
     warehouse.table("quarantined_items").merge(unreadable, partial(replace_rows, key=["item_id"]))
 
 
-def ingest_feed(warehouse: Warehouse, name: str) -> Written:
-    """Turn one feed's landed items into rows of the common posting schema in ``postings/<name>``."""
-    return _ingest(warehouse, [feed_named(name)], f"postings/{name}")
+def quarantine_pages(warehouse: Warehouse, opened: DataFrame) -> None:
+    """Set the failed responses aside in ``quarantined_pages``, each once."""
+    failed = pages.failed_responses(opened)
+    warehouse.table("quarantined_pages").merge(failed, partial(replace_rows, key=["response_id"]))
+
 
+def ingest_feed(warehouse: Warehouse, name: str, with_errors: bool = False) -> Written:
+    """Turn one feed's landed items into rows of the common posting schema in ``postings/<name>``.
 
-def ingest_all_feeds(warehouse: Warehouse) -> Written:
+    ``with_errors`` gives each row the ``_errors`` of its item, which takes a second parse.
+    """
+    return _ingest(warehouse, [feed_named(name)], f"postings/{name}", with_errors)
+
+
+def ingest_all_feeds(warehouse: Warehouse, with_errors: bool = False) -> Written:
     """Turn the landed items of every feed into postings in ``postings/all``, in one pass."""
-    return _ingest(warehouse, ALL_FEEDS, "postings/all")
+    return _ingest(warehouse, ALL_FEEDS, "postings/all", with_errors)
 
 
-def _ingest(warehouse: Warehouse, feeds: Sequence[Feed], table: str) -> Written:
+def _ingest(warehouse: Warehouse, feeds: Sequence[Feed], table: str, with_errors: bool) -> Written:
     org_types = {} if all("organization_type" in feed.fields for feed in feeds) else warehouse.keywords.org_types()
     states = warehouse.states if any("place" in feed.fields for feed in feeds) else {}
-    with staging(warehouse.spark) as stage:
-        screened = screen(warehouse, warehouse.read_spread("feed_items"), feeds, stage)
+    items = warehouse.read_spread("feed_items").where(F.col("source").isin([feed.name for feed in feeds]))
+    with staging(warehouse.spark) as stage, temporary_defaults(warehouse.spark, field_errors.VARIANT_SETTINGS):
+        screened = screen(warehouse, items, feeds, stage)
         postings = ingest.to_postings(ingest.first_listings(screened), feeds, org_types, states).drop("feed_key")
+        if with_errors:
+            errors = field_errors.with_errors(items, feeds).select("item_id", "_errors").distinct()
+            postings = postings.join(errors.hint("merge"), "item_id")
         return together(lambda: warehouse.table(table).replace(postings), lambda: quarantine(warehouse, screened))[0]
 
 
-def _unpack(warehouse: Warehouse, responses: DataFrame, stage: Stage) -> DataFrame:
-    opened = stage(pages.open_responses(responses, ALL_FEEDS))
-    failed = pages.failed_responses(opened)
-    warehouse.table("quarantined_pages").merge(failed, partial(replace_rows, key=["response_id"]))
-    return pages.response_items(opened, ALL_FEEDS)
+def _land(warehouse: Warehouse, responses: DataFrame, opener: Callable[[DataFrame], DataFrame]) -> Written:
+    table = warehouse.table("feed_items")
+    landed = table.read_or_empty()
+    new = responses.join(landed.select("response_id").distinct(), "response_id", "left_anti")
+    last_id = landed.agg(F.coalesce(F.max("item_id"), F.lit(0))).scalar()
+    with staging(warehouse.spark) as stage:
+        opened = stage(opener(new))
+        quarantine_pages(warehouse, opened)
+        numbered = number_rows(pages.single_items(opened), FETCH_ORDER, "place")
+        items = numbered.withColumn("item_id", F.col("place") + last_id).select(landed.columns)
+        return table.append(items, {"items": F.count("*")})

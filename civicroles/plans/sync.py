@@ -104,13 +104,17 @@ def _run(
     warehouse = merger.warehouse
     _settle(warehouse)
     tag = f"{merger.kind}.{day_of(now) if track_changes else ''}.{uuid.uuid4().hex}"
-    table, items = warehouse.table("jobs").with_all_columns(), warehouse.read_spread("feed_items")
+    items = warehouse.read_spread("feed_items")
     if since:
         items = items.where(F.col("run_date") >= since)
     if until:
         items = items.where(F.col("run_date") <= until)
     with staging(warehouse.spark) as stage:
-        screened, failures = _screen_readable(merger, items, stage)
+        (screened, failures), table, _ = together(
+            lambda: _screen_readable(merger, items, stage),
+            warehouse.table("jobs").with_all_columns,
+            lambda: (warehouse.states, warehouse.cleanup_rules),
+        )
         merged, pending, _ = together(
             lambda: merger.merged_postings(table, screened, stage),
             lambda: warehouse.table("pending_items").replace(merger.trace(screened), tag).rows,

@@ -34,6 +34,11 @@ def land_feed_pages(spark: SparkSession, data: Data) -> DataFrame:
     return items.select("item_id", "response_id", "source", "run_date", "query_no", "page", "pos", "fetched_at")
 
 
+def feed_field_errors(spark: SparkSession, data: Data) -> DataFrame:
+    """The dates and amounts of readable items that the ingest turns into null, and their undeclared fields."""
+    return landing.trace_field_errors(Warehouse.of(spark, data)).rows
+
+
 def feed_outage_log(spark: SparkSession, data: Data) -> DataFrame:
     """Failed and empty fetches per feed and run; a run that brought nothing is also put into the sync log."""
     return logbook.log_outages(Warehouse.of(spark, data), AS_OF)

@@ -1,7 +1,8 @@
 """The Spark session, and the shared folder in which jobs cut their lineage."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every sort, aggregation and shuffle of every task clears a page first, by default one of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     # Recording a Python call site for every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One sync generates more classes than the default cache holds, and needs no class loader of its own.
@@ -28,6 +31,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those of the settings that the session leaves open, until the block ends."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session has no executors other than its own threads."""
     return spark.sparkContext.master.partition("[")[0] == "local"

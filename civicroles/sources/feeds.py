@@ -71,6 +71,10 @@ class Feed:
     """Whether the description doubles as the qualifications."""
     namespaced: Mapping[str, str] = field(default_factory=dict)
     """The namespace of each RSS element that the schema calls ``_<element>``."""
+    converted: Mapping[str, str] = field(default_factory=dict)
+    """The paths of the texts that stand for a 'date', a 'number' or free-form 'pay', and may fail to be one."""
+    shapes: Mapping[str, str] = field(default_factory=dict)
+    """The type that a field has when it is not the text that the schema takes it for."""
 
     @property
     def is_rss(self) -> bool:
@@ -130,6 +134,13 @@ USAJOBS = Feed(
         "application_url": f"coalesce(get({_POSITION}.ApplyURI, 0), '')",
     },
     describes_qualifications=True,
+    converted={
+        "MatchedObjectDescriptor.PublicationStartDate": "date",
+        "MatchedObjectDescriptor.ApplicationCloseDate": "date",
+        "MatchedObjectDescriptor.PositionRemuneration[0].MinimumRange": "number",
+        "MatchedObjectDescriptor.PositionRemuneration[0].MaximumRange": "number",
+    },
+    shapes=dict.fromkeys(("PositionSchedule", "PositionOfferingType"), "array<struct<Name string>>"),
 )
 
 JOOBLE = Feed(
@@ -151,6 +162,7 @@ JOOBLE = Feed(
     },
     screened=True,
     remote_in=("title", "place"),
+    converted={"updated": "date", "salary": "pay"},
 )
 
 ADZUNA = Feed(
@@ -180,6 +192,7 @@ ADZUNA = Feed(
     remote_in=("title", "place"),
     markup_in=("title", "description"),
     intern_by_title=True,
+    converted={"created": "date"},
 )
 
 GOOGLE_JOBS = Feed(
@@ -226,6 +239,7 @@ FINDWORK = Feed(
         "application_url": "coalesce(findwork.url, '')",
     },
     short_description=True,
+    converted={"date_posted": "date"},
 )
 
 # RSS elements are declared as lists, so that the first of a repeated element counts.
@@ -248,6 +262,7 @@ JOBICY = Feed(
     screened=True,
     typed_on=("title", "description"),
     short_description=True,
+    converted={"pubDate": "date"},
 )
 
 IDEALIST = Feed(
@@ -270,6 +285,7 @@ IDEALIST = Feed(
     intern_by_title=True,
     employer_in_title=True,
     short_description=True,
+    converted={"pubDate": "date"},
 )
 
 CAREERJET = Feed(
@@ -289,6 +305,7 @@ CAREERJET = Feed(
     },
     typed_on=("organization", "title"),
     remote_in=("title",),
+    converted={"date": "date", "salary": "pay"},
 )
 
 # The same feed, trusted with its pay, place and description as well.

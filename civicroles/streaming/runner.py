@@ -5,8 +5,7 @@ for good is in the table that the stream keeps. Sinks merge rows by key or know
 so a batch that is replayed after a stop changes nothing.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from civicroles.operators.frames import literal_rows
-from civicroles.session import is_single_machine
+from civicroles.session import is_single_machine, temporary_defaults
 from civicroles.sources.files import Files
 from civicroles.sources.schemas import SCHEMAS
 from civicroles.sources.tables import spread
@@ -29,7 +28,7 @@ BATCH_LOG = """
 
 @dataclass(frozen=True)
 class Intake:
-    """Where a stream's Parquet files land and how they are taken."""
+    """Where a stream's files land and how they are taken."""
 
     folder: str | None = None
     """By default, the input table in the warehouse's data folder."""
@@ -38,6 +37,8 @@ class Intake:
     """Keep running and look for files this often, like '1 minute'; by default stop when none is left."""
     pause: float = 60
     """The seconds between two turns of the work beside the stream: its log, and any publishing."""
+    raw: bool = False
+    """Whether the folder of a sync holds whole JSON and XML responses instead of Parquet; see ``raw_files``."""
 
 
 def read_stream(warehouse: Warehouse, table: str, intake: Intake, heavy: bool = False) -> DataFrame:
@@ -48,14 +49,18 @@ def read_stream(warehouse: Warehouse, table: str, intake: Intake, heavy: bool =
     if intake.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", intake.files_per_batch)
     # A file stream wants a folder or a pattern, so a single file is named by a pattern.
-    rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(path) else path)
-    rows = rows.observe(
+    rows = observed(reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(path) else path))
+    return spread(rows, files.data_sizes(path)) if heavy else rows
+
+
+def observed(rows: DataFrame) -> DataFrame:
+    """The same stream, for each batch of which Spark reports the number of rows and the range of their runs."""
+    return rows.observe(
         "landed",
         F.count("*").alias("landed_rows"),
         F.min("run_date").cast("string").alias("oldest_run"),
         F.max("run_date").cast("string").alias("newest_run"),
     )
-    return spread(rows, files.data_sizes(path)) if heavy else rows
 
 
 def run_stream(
@@ -78,7 +83,7 @@ def run_stream(
         .foreachBatch(on_batch)
         .trigger(**trigger)
     )
-    with _stream_defaults(warehouse.spark):
+    with temporary_defaults(warehouse.spark, _stream_defaults(warehouse.spark)):
         query = writer.start()
     try:
         while not query.awaitTermination(intake.pause):
@@ -110,9 +115,8 @@ def _log_batches(warehouse: Warehouse, name: str, reports: list[StreamingQueryPr
         table.append(literal_rows(warehouse.spark, batches, BATCH_LOG), tag=str(batches[-1]["batch_no"]))
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just long enough for a stream to copy them."""
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream copies when it starts."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.numRecentProgressUpdates": "10000",
@@ -120,11 +124,4 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     if is_single_machine(spark):
         # Each partition is a store of its own, and Spark cannot merge them as it does in a batch job.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return defaults

@@ -6,27 +6,32 @@ see ``plans.merging``. It holds no state of its own.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from civicroles.operators import ingest, monitoring, stats
+from civicroles.operators import ingest, monitoring, pages, stats
 from civicroles.operators.frames import replace_rows
 from civicroles.plans import logbook, maintenance
-from civicroles.plans.landing import quarantine, screen
+from civicroles.plans.landing import quarantine, quarantine_pages, screen
 from civicroles.plans.merging import STREAMED, Merger
 from civicroles.plans.sync import report_stats
 from civicroles.session import together
+from civicroles.sources.feeds import DAILY_FEEDS
+from civicroles.sources.raw_files import stream_files
 from civicroles.sources.schemas import POSTING_KEY
 from civicroles.sources.scratch import staging
 from civicroles.sources.tables import StaleWriteError, Written
 from civicroles.sources.warehouse import Warehouse
-from civicroles.streaming.runner import Intake, read_stream, run_stream
+from civicroles.streaming.runner import Intake, observed, read_stream, run_stream
 
 log = logging.getLogger(__name__)
 
 STREAM_TAG = "stream_sync"
 ATTEMPTS = 3
+ITEM_IDS_PER_RESPONSE = 2**26
 
 
 def stream_sync(
@@ -37,13 +42,14 @@ def stream_sync(
     A posting that comes again is active again. A cleanup that ran beside the stream would have to give way
     to every batch, so the stream runs it itself, as of ``now`` or the present, after ``clean_every`` batches.
     """
+    landed, merge = _landing(warehouse, intake)
 
     def merge_and_clean(batch: DataFrame, number: int) -> None:
-        merge_batch(warehouse, batch)
+        merge(warehouse, batch)
         if clean_every and (number + 1) % clean_every == 0:
             maintenance.after_sync(warehouse, now or datetime.now(timezone.utc))
 
-    run_stream(warehouse, STREAM_TAG, _items(warehouse, intake), merge_and_clean, intake)
+    run_stream(warehouse, STREAM_TAG, landed, merge_and_clean, intake)
     return warehouse.read_or_empty("jobs")
 
 
@@ -57,8 +63,8 @@ def continuous_sync(warehouse: Warehouse, intake: Intake = Intake(), now: dateti
     def publish_now() -> Written:
         return publish(warehouse, now or datetime.now(timezone.utc))
 
-    items = _items(warehouse, intake)
-    run_stream(warehouse, STREAM_TAG, items, lambda batch, _: merge_batch(warehouse, batch), intake, publish_now)
+    landed, merge = _landing(warehouse, intake)
+    run_stream(warehouse, STREAM_TAG, landed, lambda batch, _: merge(warehouse, batch), intake, publish_now)
     return publish_now()
 
 
@@ -92,6 +98,15 @@ def merge_batch(warehouse: Warehouse, items: DataFrame) -> None:
             log.warning("merging the batch again: %s", error)
 
 
+def merge_files(warehouse: Warehouse, parsed: DataFrame) -> None:
+    """Merge one batch of raw responses. An item's id follows from its response's number and its place there."""
+    with staging(warehouse.spark) as stage:
+        opened = stage(pages.open_files(parsed))
+        quarantine_pages(warehouse, opened)
+        item_id = F.col("response_id") * ITEM_IDS_PER_RESPONSE + F.col("pos")
+        merge_batch(warehouse, pages.single_items(opened).withColumn("item_id", item_id))
+
+
 def _merge(merger: Merger, items: DataFrame) -> None:
     warehouse = merger.warehouse
     jobs = warehouse.table("jobs").with_all_columns()
@@ -114,5 +129,10 @@ def _merger(warehouse: Warehouse) -> Merger:
     return Merger(warehouse, STREAMED, landed="streamed_payloads")
 
 
-def _items(warehouse: Warehouse, intake: Intake) -> DataFrame:
-    return read_stream(warehouse, "feed_items", intake, heavy=True)
+def _landing(warehouse: Warehouse, intake: Intake) -> tuple[DataFrame, Callable[[Warehouse, DataFrame], None]]:
+    """The stream of what lands, and the function that merges a batch of it."""
+    if not intake.raw:
+        return read_stream(warehouse, "feed_items", intake, heavy=True), merge_batch
+    if not intake.folder:
+        raise ValueError("name the folder in which the raw responses land")
+    return observed(stream_files(warehouse.spark, str(intake.folder), DAILY_FEEDS, intake.files_per_batch)), merge_files

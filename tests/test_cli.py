@@ -26,6 +26,9 @@ def test_commands_build_on_each_other(run):
     ("land", "feed_items/version="),
     ("ingest --source jobicy", "postings/jobicy"),
     ("sync --legacy --source jooble --since 2026-03-17", "job_stats"),
+    ("field-errors", "bad_date"),
+    ("sql SELECT(state_code('Texas'))", "TX"),
+    ("maintain rebucket", "buckets: "),
     ("outages", "unanswered_searches"),
     ("tracker", "application_tracker"),
     ("upsert", "jobs/version="),
