@@ -19,6 +19,8 @@ TOP_COUNTRIES = 20
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 SKETCH_BITS = 14
 ESTIMATE_DIMENSIONS = ("source", "organization_type", "location_state", "sector")
+# What the status metrics look at.
+STATUS_COLUMNS = ("is_active", "organization_type", "fingerprint", "sector", "is_entry_level")
 
 
 def status_metrics() -> dict[str, Column]:

@@ -1,10 +1,9 @@
-"""Jobs that rework the stored table in place. Each commits a new version of ``jobs``.
+"""Jobs that rework the stored table in place. Each rewrites the buckets of ``jobs`` that it changes.
 
 Figures about the result are counted while it is written. Reports that need a grouping are
 kept below ``reports/``.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -12,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicroles.operators import cleanup, deactivation, dedup, diagnostics, labels, openings, rules, stats
+from civicroles.plans.rewriting import Step, write_changes
 from civicroles.sources.schemas import BUCKET_KEYS
 from civicroles.sources.scratch import staging
-from civicroles.sources.tables import Written
+from civicroles.sources.tables import Table, Written
 from civicroles.sources.warehouse import Warehouse
 
-Step = Callable[[DataFrame], DataFrame]
-
 # From this pass on, the cleanup removes postings that lack a signal, and reports what is left.
 FIRST_STRICT_PASS = 3
 
@@ -28,8 +26,7 @@ def rework(warehouse: Warehouse, tag: str, step: Step, **metrics: Column) -> Wri
 
     Undeclared columns are kept. If another job commits in the meantime, this one raises ``StaleWriteError``.
     """
-    table = warehouse.table("jobs").required().with_all_columns()
-    return table.replace(step(table.read_spread()), tag, {**metrics, **stats.status_metrics()})
+    return write_changes(_stored_table(warehouse), step, tag, metrics)
 
 
 def rebucket(warehouse: Warehouse) -> Written:
@@ -37,7 +34,7 @@ def rebucket(warehouse: Warehouse) -> Written:
     for name in BUCKET_KEYS.keys() - {"jobs"}:
         if (table := warehouse.table(name)).exists():
             table.rebucket()
-    return warehouse.table("jobs").with_all_columns().rebucket()
+    return _stored_table(warehouse).rebucket()
 
 
 def deactivated_by(step: str) -> Column:
@@ -94,12 +91,15 @@ def dedup_by_opening(warehouse: Warehouse) -> Written:
 
 def link_openings(warehouse: Warehouse) -> Written:
     """Keep one active posting per opening, as record linkage finds them; reports the groups, weights and quality."""
-    table = warehouse.table("jobs").required().with_all_columns()
+    table = _stored_table(warehouse)
     jobs = table.read_spread()
     linked = openings.link_openings(jobs, warehouse.states)
-    marked = dedup.with_findings(jobs, linked.postings.where("kept_id != id").drop("opening_id", "opening_size"))
-    kept = deactivation.deactivate(marked, F.col("kept_id").isNotNull(), "duplicate")
-    written = table.replace(kept, "openings", {"deactivated": deactivated_by("duplicate"), **stats.status_metrics()})
+    losers = linked.postings.where("kept_id != id").drop("opening_id", "opening_size")
+
+    def keep_one(rows: DataFrame) -> DataFrame:
+        return deactivation.deactivate(dedup.with_findings(rows, losers), F.col("kept_id").isNotNull(), "duplicate")
+
+    written = write_changes(table, keep_one, "openings", {"deactivated": deactivated_by("duplicate")})
     quality = openings.measure_quality(jobs, linked.postings)
     return warehouse.with_reports(written, openings=linked.postings, link_weights=linked.weights, link_quality=quality)
 
@@ -153,6 +153,11 @@ def cleanup_metrics() -> dict[str, Column]:
 def overhaul(warehouse: Warehouse) -> Written:
     """Run every maintenance step once, in order. There is one commit, so a stop leaves the table as it was."""
     with staging(warehouse.spark) as stage:
-        ladders = warehouse.cleanup_rules, warehouse.sector_rules
-        written = rework(warehouse, "overhaul", lambda jobs: cleanup.overhaul(jobs, *ladders, stage))
+        table = _stored_table(warehouse)
+        jobs = cleanup.overhaul(table.read_spread(), warehouse.cleanup_rules, warehouse.sector_rules, stage)
+        written = table.replace(jobs, "overhaul", stats.status_metrics())
     return warehouse.with_reports(written, types_after_each_pass=cleanup.types_after_each_pass(written.rows))
+
+
+def _stored_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("jobs").required().with_all_columns()

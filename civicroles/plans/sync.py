@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, time, timezone
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 from civicroles.functions.dates import day_of
 from civicroles.operators import cleanup, stats, upsert
 from civicroles.operators.deactivation import deactivate
-from civicroles.operators.frames import on_days_of, replace_rows
+from civicroles.operators.frames import on_days_of
 from civicroles.operators.skew import measured_join
 from civicroles.plans import logbook
 from civicroles.plans.landing import quarantine, screen
 from civicroles.plans.maintenance import cleaned, cleanup_metrics
 from civicroles.plans.merging import ITEM, LEGACY, SYNCED, Merger
+from civicroles.plans.rewriting import write_changes
 from civicroles.session import checkpoint, together
 from civicroles.sources.feeds import DAILY_FEEDS, LEGACY_FEEDS, Feed, feed_named
-from civicroles.sources.schemas import POSTING_KEY, SCHEMAS
+from civicroles.sources.schemas import POSTING_KEY, SCHEMAS, TRACKED
 from civicroles.sources.scratch import Stage, staging
 from civicroles.sources.tables import Version, Written
 from civicroles.sources.warehouse import Warehouse
@@ -121,13 +123,10 @@ def _run(
             lambda: quarantine(warehouse, screened),
         )
         # A displaced item takes its time stamp with it, but readers rely on stamps never going back.
-        merged = deactivate(merged, F.col("withdrawn"), "displaced").drop("withdrawn").withColumn(
-            "updated_at", F.expr("greatest(updated_at, earlier_stamp)")
-        )
-        jobs = replace_rows(upsert.with_earlier(table.read_spread()), table.buckets.align(merged), POSTING_KEY)
-        jobs = _cleaned(merger, jobs.drop("earlier_stamp"), now)
-        jobs = upsert.with_change_type(jobs) if track_changes else jobs.drop("earlier")
-        written = table.replace(jobs, tag, {**cleanup_metrics(), **stats.status_metrics()})
+        stamped = merged.withColumn("updated_at", F.greatest("updated_at", "earlier_stamp"))
+        merged = deactivate(stamped, F.col("withdrawn"), "displaced").drop("withdrawn", "earlier_stamp")
+        clean = partial(_cleaned, merger=merger, now=now, track_changes=track_changes)
+        written = write_changes(table, clean, tag, cleanup_metrics(), merged)
     asked = [feed.name for feed in merger.feeds if feed.name not in failures]
     days = pending.agg(F.array_append(F.collect_set("run_date"), F.lit(day_of(now))).alias("days"))
     runs = days.select(F.explode("days").alias("run_date")).withColumn("source", F.explode(F.lit(asked)))
@@ -137,11 +136,14 @@ def _run(
     return written
 
 
-def _cleaned(merger: Merger, jobs: DataFrame, now: datetime) -> DataFrame:
+def _cleaned(jobs: DataFrame, merger: Merger, now: datetime, track_changes: bool) -> DataFrame:
     warehouse = merger.warehouse
     if merger.kind == LEGACY:
-        return cleanup.after_legacy_sync(jobs, now, warehouse.states, warehouse.cleanup_rules)
-    return cleaned(warehouse, jobs, now)
+        return cleanup.after_legacy_sync(jobs.drop("earlier"), now, warehouse.states, warehouse.cleanup_rules)
+    if not track_changes:
+        return cleaned(warehouse, jobs.drop("earlier"), now)
+    earlier = F.when(F.col("_merged"), F.col("earlier")).otherwise(F.struct(*TRACKED))
+    return upsert.with_change_type(cleaned(warehouse, jobs.withColumn("earlier", earlier), now))
 
 
 def _settle(warehouse: Warehouse, blank_records: Sequence[DataFrame] = ()) -> None:

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from itertools import islice
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 MIN_SPREAD_BYTES = 1024 * 1024
 
 _FOLDER = re.compile(r"version=(\d{9})-([\w.-]*)")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Check = Callable[[DataFrame], None]
 """Sees written rows before they count, and refuses them by raising."""
@@ -147,6 +149,10 @@ class Table:
         """The stored rows of just the partitions into which ``rows`` fall. No other folder is even listed."""
         return self._scan(self._folders_of(rows), self.schema, self._current.with_seed)
 
+    def share_touched_by(self, rows: DataFrame) -> float:
+        """The share of the stored partitions into which ``rows`` fall."""
+        return len(self._folders_of(rows)) / max(len(self._current.folders), 1)
+
     def replace(
         self, rows: DataFrame, tag: str = "", metrics: Mapping[str, Column] | None = None, check: Check | None = None
     ) -> Written:
@@ -243,8 +249,9 @@ class Table:
             return []
         name = BUCKET if self.buckets else self.partition_by[0]
         value = self.buckets.number() if self.buckets else F.col(name)
-        partitions = {f"{name}={value}" for value in rows.agg(F.collect_set(value.cast("string"))).first()[0]}
-        return [folder for folder in self._current.folders if folder.partition("/")[2] in partitions]
+        values = rows.agg(F.collect_set(F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))).first()[0]
+        partitions = {f"{name}={value}" for value in values}
+        return [folder for folder in self._current.folders if unquote(folder.partition("/")[2]) in partitions]
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         return self.buckets.align(rows) if self.buckets else rows

@@ -41,15 +41,19 @@ class Intake:
     """Whether the folder of a sync holds whole JSON and XML responses instead of Parquet; see ``raw_files``."""
 
 
-def read_stream(warehouse: Warehouse, table: str, intake: Intake, heavy: bool = False) -> DataFrame:
-    """Landing files as a stream with the table's declared schema, spread out if the work per row is ``heavy``."""
+def read_stream(warehouse: Warehouse, table: str, intake: Intake, *columns: str, heavy: bool = False) -> DataFrame:
+    """Landing files as a stream with the table's declared schema, spread out if the work per row is ``heavy``.
+
+    Name the ``columns`` that are needed, as Spark prunes none below an observation.
+    """
     path = str(intake.folder or warehouse.table(table).seed)
     files, (folder, _, name) = Files(warehouse.spark, path), path.rpartition("/")
     reader = warehouse.spark.readStream.schema(SCHEMAS[table])
     if intake.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", intake.files_per_batch)
     # A file stream wants a folder or a pattern, so a single file is named by a pattern.
-    rows = observed(reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(path) else path))
+    rows = reader.parquet(f"{folder or '.'}/{{{name}}}" if files.is_file(path) else path)
+    rows = observed(rows.select(*columns or "*"))
     return spread(rows, files.data_sizes(path)) if heavy else rows
 
 

@@ -38,7 +38,7 @@ def first_fetches(warehouse: Warehouse, intake: Intake = Intake(), open_days: in
     nothing of are looked up in the table. Only a day in which a stored row is beaten is rewritten.
     """
     fetch = F.struct("row_no", "fetched_at", "title", "organization").alias("fetch")
-    fetches = _incoming(warehouse, intake).select(*_FETCH_KEY, fetch)
+    fetches = _incoming(warehouse, intake, "fetched_at", "title", "organization").select(*_FETCH_KEY, fetch)
     remembered = (
         fetches.withColumn("day", F.timestamp_seconds(F.unix_date("run_date").cast("long") * 86400))
         .withWatermark("day", f"{open_days} days")
@@ -84,7 +84,8 @@ def kept_postings(warehouse: Warehouse, intake: Intake = Intake()) -> DataFrame:
         )
         warehouse.table("kept_postings").merge(checkpoint(openings), better)
 
-    run_stream(warehouse, "kept_postings", _incoming(warehouse, intake), keep_best, intake)
+    fetches = _incoming(warehouse, intake, "fetched_at", "title", "location_state")
+    run_stream(warehouse, "kept_postings", fetches, keep_best, intake)
     return warehouse.read_or_empty("kept_postings").drop("fetched_at")
 
 
@@ -145,7 +146,7 @@ def level_top_picks(warehouse: Warehouse, now: datetime | None = None, intake: I
         best = top_per_group(contenders, ["organization_type"], order, LIST_LENGTH)
         picks.replace(best.select("organization_type", "pos", *POSTING_KEY, "title", "closing_date"))
 
-    run_stream(warehouse, "level_top_picks", _incoming(warehouse, intake), rank, intake)
+    run_stream(warehouse, "level_top_picks", _incoming(warehouse, intake, *shown), rank, intake)
     return warehouse.read_or_empty("level_top_picks")
 
 
@@ -154,5 +155,5 @@ def _all_stand(picks: DataFrame, changed: DataFrame, still_open: Column) -> bool
     return picks.where(~still_open).isEmpty() and changed.join(picks, list(POSTING_KEY), "left_semi").isEmpty()
 
 
-def _incoming(warehouse: Warehouse, intake: Intake) -> DataFrame:
-    return read_stream(warehouse, "incoming_jobs", intake).where(has_source_id())
+def _incoming(warehouse: Warehouse, intake: Intake, *columns: str) -> DataFrame:
+    return read_stream(warehouse, "incoming_jobs", intake, *_FETCH_KEY, "row_no", *columns).where(has_source_id())

@@ -4,6 +4,7 @@ import re
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from civicroles.operators import cleanup, dedup, ingest, ranking, search, skew, upsert
@@ -125,12 +126,36 @@ def test_a_merge_of_any_size_does_not_shuffle_the_stored_rows(bucketed, monkeypa
     assert len(bucketed.read("jobs").inputFiles()) == bucketed.table("jobs").buckets.count
 
 
+def test_a_step_reads_only_its_columns_and_rewrites_only_the_buckets_that_it_changes(session, small_dir, monkeypatch):
+    warehouse, scans = Warehouse(session, small_dir), []
+    at_once = maintenance.expire(Warehouse(session, small_dir), NOW).rows
+    last = at_once.where("expired").orderBy(F.desc("closing_date"), "id").select("id", "closing_date").toArrow()
+    maintenance.expire(warehouse, last["closing_date"][0].as_py())
+
+    def rewritten_buckets(job) -> int:
+        before = set(warehouse.read("jobs").inputFiles())
+        assert job(warehouse, NOW).metrics["total_rows"] == at_once.count()
+        return len({file.rpartition("/")[0] for file in set(warehouse.read("jobs").inputFiles()) - before})
+
+    def noted(self, path, write=DataFrameWriter.parquet):
+        scans.extend(re.findall("ReadSchema: .*", plan(self._df)))
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    closing_last = at_once.where(F.col("expired") & (F.col("closing_date") == last["closing_date"][0].as_py()))
+    expected = closing_last.select(warehouse.table("jobs").buckets.number()).distinct().count()
+    assert [rewritten_buckets(maintenance.expire) for _ in range(2)] == [expected, 0]
+    assert scans and not re.search("title|description|raw_data", "".join(scans))
+    assert_same_rows(records(warehouse.read("jobs")), records(at_once.drop("expired", "deactivated_by")))
+
+
 def test_a_cleanup_with_many_duplicates_does_not_shuffle_a_bucketed_table(bucketed, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     plans = written_plans(monkeypatch)
-    maintenance.after_sync(bucketed, NOW)
-    [explained] = plans
-    assert "SortMergeJoin" in explained and not shuffles_stored_rows(explained)
+    cleaned = maintenance.after_sync(bucketed, NOW).rows
+    for explained in (*plans, plan(cleaned)):
+        assert "SortMergeJoin" in explained and not shuffles_stored_rows(explained)
+    assert_same_rows(records(bucketed.read("jobs")), records(cleaned.select(bucketed.read("jobs").columns)))
 
 
 def test_the_cleanup_after_a_sync_reads_the_stored_files_and_shuffles_no_whole_row(warehouse):

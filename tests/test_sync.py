@@ -292,6 +292,19 @@ def test_a_displaced_item_leaves_none_of_its_values(spark, tmp_path):
     assert all(keyed(rows, "source_id", "updated_at")[name] >= stamp for name, stamp in stamps.items())
 
 
+def test_a_small_sync_rewrites_only_the_buckets_that_it_changes(spark, tmp_path):
+    jobs = [job(str(number), title=str(number), closing_date=at(days=number + 1)) for number in range(100)]
+    warehouse = make_warehouse(spark, tmp_path, jobs=jobs)
+    before = set(sync.sync(warehouse, NOW, "adzuna").rows.inputFiles())
+    land(warehouse, advert(1, "new", run=19, title="7"))
+    written = sync.sync(warehouse, at(days=1, hours=1), "adzuna", track_changes=True)
+
+    assert len({Path(file).parent for file in set(warehouse.read("jobs").inputFiles()) - before}) <= 2
+    assert (written.rows.count(), written.metrics["expired"], written.metrics["duplicates"]) == (101, 1, 1)
+    assert sorted(keyed(warehouse.read("jobs").where("not is_active"), "source_id")) == ["0", "new"]
+    assert keyed(warehouse.read("sync_changes"), "source_id", "change_type") == {"0": "deactivated", "new": "inserted"}
+
+
 def test_a_blocklist_may_be_of_any_length(spark, tmp_path):
     terms = [(number, "blocklist", None, f"firm {number}") for number in range(50_000)]
     arriving = [incoming(n, 14, str(n), organization=f" Firm {n}") for n in (49_999, 50_000)]
