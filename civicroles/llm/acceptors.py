@@ -13,7 +13,7 @@ from itertools import count
 
 import numpy as np
 
-from civicroles.llm.ragged import Ragged
+from civicroles.llm.ragged import Ragged, ranges
 
 # A symbol is a code point plus one. Symbol 0 ends a word and leads to the only final state.
 _END, _SYMBOL_BITS = 0, 21
@@ -78,7 +78,7 @@ class Acceptor:
         """The paths that edit the symbol of an ``arc``: the states on both tapes, and both word numbers so far."""
         is_letter = self.symbol[arc] != _END
         state, word, arc = state[is_letter], word[is_letter], arc[is_letter]
-        path, other = _ranges(arc + 1, self.first_arc[state + 1])
+        path, other = ranges(arc + 1, self.first_arc[state + 1])
         both = np.array([arc[path], other])
         yield np.vstack([self.target[both], word[path] + self.skipped[both]])
         yield self._copy(np.array([self.target[arc], state, word + self.skipped[arc], word]), self.symbol[arc])
@@ -95,7 +95,7 @@ class Acceptor:
         return np.vstack([self.target[both], paths[2:, path[fits]] + self.skipped[both]])
 
     def _arcs_of(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _ranges(self.first_arc[states], self.first_arc[states + 1])
+        return ranges(self.first_arc[states], self.first_arc[states + 1])
 
     @cached_property
     def _arc_keys(self) -> np.ndarray:
@@ -120,10 +120,3 @@ def _prefix_tree(words: Ragged, opens_list: np.ndarray) -> tuple[np.ndarray, ...
         opens = np.diff(state << _SYMBOL_BITS | symbol, prepend=-1) != 0
         sources.append(state[opens])
         symbols.append(symbol[opens])
-
-
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every integer of each half-open range: the range's number, and the integer."""
-    lengths = ends - starts
-    numbers = np.repeat(np.arange(len(starts)), lengths)
-    return numbers, np.arange(len(numbers)) + (ends - np.cumsum(lengths))[numbers]

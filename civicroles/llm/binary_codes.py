@@ -1,54 +1,102 @@
 """Binary codes for unit vectors by iterative quantisation (Gong and Lazebnik, CVPR 2011).
 
 A rotation is learned that brings the centred vectors near the corners of a cube, so that their
-signs are balanced bits which small changes rarely flip. Several rotations make one long code. As in
-multi-index hashing (Norouzi, Punjani and Fleet, CVPR 2012), each substring of it is the key of one
-table: codes that differ in fewer bits than there are tables always meet, and near ones mostly do.
+signs are balanced bits which small changes rarely flip. Several rotations make one code of 256 bits. As in
+multi-index hashing (Norouzi, Punjani and Fleet, CVPR 2012), some of its bits are the key of each table, so
+near codes meet in some table, and the whole codes then tell whether they are close.
+
+A larger corpus needs longer keys and so more tables. The tables of one route share their first bits, which
+name a cell. A code is therefore sent once per route, and takes part in all its tables there.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+CODE_BITS = 256
 ITERATIONS = 25
 BITS_PER_ROTATION = 64
 # Removing more of the mean than this would blow up the angles between close vectors.
 MAX_SHIFT = 0.5
 TRIAL_PAIRS = 4_000
+# The share of the pairs in a cell that all its tables may miss.
+ROUTE_LOSS = 0.1
 
 
 @dataclass(frozen=True)
 class BinaryCoder:
-    """``recall`` is the share of trial pairs, exactly at the threshold, that met in some table."""
+    """A code is four 64-bit integers, and so is a mask of some of its bits."""
 
     centre: np.ndarray
     projection: np.ndarray
-    key_bits: int
+    routes: np.ndarray
+    """The mask of each route's cells."""
+    tables: np.ndarray
+    """For each route, the masks of its tables' keys."""
+    max_distance: int
     recall: float
+    """The share of trial pairs, exactly at the threshold, that met in some table with close codes."""
 
     @classmethod
-    def fit(cls, sample: np.ndarray, key_bits: int, threshold: float, recall: float) -> "BinaryCoder":
-        """Add rotations until pairs with a cosine of ``threshold`` share a key with probability ``recall``."""
+    def fit(
+        cls, sample: np.ndarray, key_bits: int, threshold: float, recall: float, route_bits: int = 0
+    ) -> "BinaryCoder":
+        """Add routes until pairs with a cosine of ``threshold`` are found with probability ``recall``.
+
+        That must hold for trial pairs, and also in theory for random directions, which reaches beyond their number.
+        """
         random, mean = np.random.default_rng(0), sample.mean(axis=0)
         centre = mean * MAX_SHIFT / max(np.linalg.norm(mean), MAX_SHIFT)
-        trial = _trial_pairs(sample, threshold, random) - centre
-        # What random directions would need. Learned rotations that need twice that keep repeating each other.
-        random_tables = math.log1p(-recall) / math.log1p(-(1 - max(math.acos(threshold), 1e-3) / math.pi) ** key_bits)
-        tables, spare, met = [], np.empty((sample.shape[1], 0)), np.zeros(TRIAL_PAIRS, bool)
-        while met.mean() < recall or len(tables) < random_tables:
-            while spare.shape[1] < key_bits:
-                iterations = ITERATIONS if len(tables) < 2 * random_tables else 0
-                spare = np.hstack([spare, learn_rotation(sample - centre, random, iterations)])
-            tables.append(spare[:, :key_bits])
-            spare = spare[:, key_bits:]
-            met |= np.equal(*(trial @ tables[-1] > 0)).all(axis=1)
-        return cls(centre, np.hstack(tables), key_bits, float(met.mean()))
-
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """For each unit vector, its key in each table."""
-        bits = (vectors - self.centre) @ self.projection > 0
-        return bits.reshape(len(vectors), -1, self.key_bits) @ (1 << np.arange(self.key_bits))
+        rotations = math.ceil(CODE_BITS / min(sample.shape[1], BITS_PER_ROTATION))
+        projection = np.hstack([learn_rotation(sample - centre, random) for _ in range(rotations)])[:, :CODE_BITS]
+        flips = np.not_equal(*((_trial_pairs(sample, threshold, random) - centre) @ projection > 0))
+
+        flip, distances = max(math.acos(threshold), 1e-3) / math.pi, np.arange(CODE_BITS + 1)
+        ways = np.array([math.comb(CODE_BITS, distance) for distance in distances], float)
+        chances = ways * flip**distances * (1 - flip) ** (CODE_BITS - distances)
+        # The test of whole codes may lose a tenth of the pairs that may be lost.
+        passing = 1 - (1 - recall) / 10
+        in_trials = np.quantile(flips.sum(axis=1), passing, method="higher")
+        max_distance = max(np.searchsorted(chances.cumsum(), passing), in_trials)
+        own_bits, agreement = key_bits - route_bits, 1 - distances / CODE_BITS
+        per_route = math.ceil(math.log(ROUTE_LOSS) / math.log1p(-((1 - flip) ** own_bits))) if own_bits else 1
+        on_a_route = agreement**route_bits * (1 - (1 - agreement**own_bits) ** per_route)
+
+        routes, tables, met = [], [], np.zeros(TRIAL_PAIRS, bool)
+        while min(met.mean(), (chances * (1 - (1 - on_a_route) ** len(routes)))[:max_distance + 1].sum()) < recall:
+            shared, rest = np.split(random.permutation(CODE_BITS), [route_bits])
+            keys = [[*shared, *random.choice(rest, own_bits, replace=False)] for _ in range(per_route)]
+            met |= ~flips[:, keys].any(axis=2).all(axis=1) & (flips.sum(axis=1) <= max_distance)
+            routes.append(_mask(shared))
+            tables.append([*map(_mask, keys)])
+        return cls(centre, projection, np.array(routes), np.array(tables), int(max_distance), float(met.mean()))
+
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """The code of each unit vector."""
+        return np.packbits((vectors - self.centre) @ self.projection > 0, axis=1).view(np.int64)
+
+    def keys(self, codes: np.ndarray, route: int) -> Iterator[np.ndarray]:
+        """For each table of a route, the key of each code."""
+        bits = np.unpackbits(codes.view(np.uint8), axis=1)
+        for mask in self.tables[route]:
+            chosen = np.flatnonzero(np.unpackbits(mask.view(np.uint8)))
+            yield bits[:, chosen] @ (1 << np.arange(len(chosen)))
+
+    def are_close(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which pairs of codes differ in so few bits that their vectors may be linked."""
+        return np.bitwise_count((ones ^ others).view(np.uint64)).sum(axis=1) <= self.max_distance
+
+    def first_route(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each pair of codes, the first route with a table in which they have one key; -1 if there is none."""
+        first, differing = np.full(len(ones), -1), ones ^ others
+        for route, masks in enumerate(self.tables):
+            open_pairs = np.flatnonzero(first < 0)
+            for mask in masks if len(open_pairs) else ():
+                meets = ~(differing[open_pairs] & mask).any(axis=1)
+                first[open_pairs[meets]], open_pairs = route, open_pairs[~meets]
+        return first
 
 
 def learn_rotation(centred: np.ndarray, random: np.random.Generator, iterations: int = ITERATIONS) -> np.ndarray:
@@ -68,6 +116,10 @@ def unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _mask(bits: Sequence[int]) -> np.ndarray:
+    return np.packbits(np.isin(np.arange(CODE_BITS), bits)).view(np.int64)
+
+
 def _trial_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
     """Pairs at exactly that cosine, which lie between the sample's vectors and differ in the ways they do."""
 

@@ -1,13 +1,14 @@
 """Near-duplicate vectors, retrieved through Hamming tables of learned codes and reranked exactly.
 
-Equal vectors are searched once. The others meet in the buckets of the tables, where the original
-vectors are compared in double precision. A pair counts in the first table in which it meets, and a
-task returns only link counts and a spanning forest, never the pairs. A crowded bucket is cut into
-blocks, and each pair of blocks is a group of its own.
-
-Large clumps of near copies need no comparisons among themselves: all vectors within half the
-threshold angle of one centre are linked, by the triangle inequality. Such balls are sought in the
-sample, but which vectors lie in them is decided for all rows.
+Only ids and short codes travel to the tables, once per route; see ``binary_codes``. A task searches all tables
+of one cell of a route for codes that are close, and returns just the rows that have such a partner, in packs
+that keep partners together. Only those rows fetch their vectors, which are compared in double precision. A
+pair counts on the first route on which it meets, and a task returns link counts and a spanning forest, never
+the pairs. A crowded cell is cut into blocks, and each pair of blocks is a tile of its own.
+
+Equal vectors are searched once. Large clumps of near copies need no comparisons among themselves: all vectors
+within half the threshold angle of one centre are linked, by the triangle inequality. Such balls are sought in
+the sample, but which vectors lie in them is decided for all rows.
 """
 
 import math
@@ -22,18 +23,23 @@ from pyspark.sql import functions as F
 from civicroles.llm.binary_codes import BinaryCoder, unit_length
 from civicroles.llm.corpus import bounded_sample
 from civicroles.llm.graphs import lowest_reachable
-from civicroles.operators.skew import lowest, measured_join, row_count, salted_join, total, with_group_values
+from civicroles.llm.ragged import Ragged, ranges
+from civicroles.operators.ranking import first_per_group
+from civicroles.operators.skew import lowest, measured_join, row_count, total, with_group_values
 from civicroles.session import checkpoint
 
 THRESHOLD = 0.9
 RECALL = 0.99
 SAMPLE_ROWS = 4_096
-BUCKET_ROWS = 256
-BLOCK_ROWS = 1_024
-MIN_KEY_BITS = 8
+# How many rows are expected in a bucket of a table and in a cell of a route, and at most in a block.
+BUCKET_ROWS, CELL_ROWS, BLOCK_ROWS = 16, 2**16, 2**17
+MIN_ROUTE_BITS = 4
+PACK_ROWS = 512
+PAIRS_AT_ONCE = 2**19
 MIN_BALL_SAMPLE = 4
 
 _NO_BALL = -1
+_TILE = ("route", "cell", "low", "high")
 
 
 def near_duplicates(
@@ -50,29 +56,31 @@ def near_duplicates(
     holds all. It finds a pair at the threshold with probability ``recall``, and closer ones more surely.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing.
-    Shorter vectors are padded with zeros. Rows that share an id are one vector, the greatest of
-    them. A null id links with nothing and is kept. No rows give no rows; other columns are ignored.
+    Shorter vectors are padded with zeros. Rows that share an id are one vector, chosen among them by
+    a hash. A null id links with nothing and is kept. No rows give no rows; other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-    vec_id = F.col("vec_id").cast("long").alias("vec_id")
-    vectors = embeddings.groupBy(vec_id).agg(F.max("embedding").alias("embedding"))
     is_usable = (
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda value: F.abs(value) < math.inf)
         & F.exists("embedding", lambda value: value != 0)
     )
-    vectors = vectors.withColumn("embedding", F.when(is_usable, F.col("embedding")))
+    digest = F.when(is_usable, F.struct(F.xxhash64("embedding").alias("one"), F.hash("embedding").alias("other")))
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), digest.alias("digest"), "embedding")
+    named = rows.groupBy("vec_id").agg(F.max("digest").alias("digest"))
     figures = {"node": lowest("vec_id"), "copies": row_count()}
-    vectors = checkpoint(with_group_values(vectors, ["embedding"], figures, "vec_id"))
+    named = checkpoint(with_group_values(named, ["digest"], figures, "vec_id", min_rows=2))
+    named = named.withColumns({"node": F.coalesce("node", "vec_id"), "copies": F.coalesce("copies", F.lit(1))})
 
-    nodes = vectors.where("vec_id = node").drop("vec_id")
-    found = checkpoint(_search(nodes, threshold, recall, sample_rows, block_rows))
+    nodes = named.where("vec_id = node and digest is not null").drop("vec_id")
+    vectors = rows.where("digest is not null").withColumnRenamed("vec_id", "node")
+    found = checkpoint(_search(nodes, vectors, threshold, recall, sample_rows, block_rows))
     edges = found.where("node != other").select("node", "other").distinct()
-    links = nodes.select("node", (F.col("copies") - 1).alias("links")).union(found.select("node", "links"))
+    links = nodes.where("copies > 1").selectExpr("node", "copies - 1 as links").union(found.select("node", "links"))
     linked = links.groupBy("node").agg(F.sum("links").alias("links"), F.col("node").alias("label"))
-    placed = vectors.select("vec_id", F.coalesce("node", "vec_id").alias("node"))
-    return salted_join(placed, lowest_reachable(linked, edges), ["node"], "vec_id", "left").selectExpr(
+    groups = lowest_reachable(linked, edges).drop("component")
+    return measured_join(named.select("vec_id", "node"), groups, ["node"], "vec_id", "left").selectExpr(
         "vec_id",
         "coalesce(links, 0L) as n_links",
         "coalesce(label, vec_id) as component_id",
@@ -80,32 +88,43 @@ def near_duplicates(
     )
 
 
-def _search(nodes: DataFrame, threshold: float, recall: float, sample_rows: int, block_rows: int) -> DataFrame:
+def _search(
+    nodes: DataFrame, vectors: DataFrame, threshold: float, recall: float, sample_rows: int, block_rows: int
+) -> DataFrame:
     """Rows of ``node``, a number of its ``links``, and an ``other`` node of its component."""
-    size, longest = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if not size:
+    if not (size := nodes.count()):
         return nodes.selectExpr("node", "0L as links", "node as other")
-    dimensions = max(longest, 2)
-    drawn = bounded_sample(nodes, "node", sample_rows).toArrow().sort_by("node")
+
+    def vectors_of(some: DataFrame) -> DataFrame:
+        fetched = measured_join(vectors, some.select("node", "digest"), ["node", "digest"])
+        return fetched.drop("digest").dropDuplicates(["node"])
+
+    dimensions = max(vectors.agg(F.max(F.size("embedding"))).first()[0], 2)
+    drawn = vectors_of(bounded_sample(nodes, "node", sample_rows)).toArrow().sort_by("node")
     sample = _unit_vectors(drawn["embedding"], dimensions)
-    coder = BinaryCoder.fit(sample, max(MIN_KEY_BITS, (size // BUCKET_ROWS).bit_length()), threshold, recall)
+    route_bits = max(MIN_ROUTE_BITS, (size // CELL_ROWS).bit_length())
+    coder = BinaryCoder.fit(sample, max(route_bits, (size // BUCKET_ROWS).bit_length()), threshold, recall, route_bits)
     # The margin keeps rounding from admitting two vectors that are just not linked.
     ball_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
     centres = _ball_centres(sample, ball_cosine)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(row, BLOCK_ROWS) for whole in batches for row in range(0, len(whole), BLOCK_ROWS)):
+        for batch in (whole.slice(row, PACK_ROWS) for whole in batches for row in range(0, len(whole), PACK_ROWS)):
             unit = _unit_vectors(batch["embedding"], dimensions)
             inside = np.column_stack([np.zeros(len(unit), bool), unit @ centres.T >= ball_cosine])
-            balls = pa.array(inside.argmax(axis=1) + _NO_BALL, pa.int32())
-            yield batch.append_column("keys", pa.array(list(coder.keys(unit)))).append_column("ball", balls)
-
-    def rerank(tile: pa.Table) -> pa.Table:
-        return _rerank(tile, dimensions, threshold)
-
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in nodes.dtypes)
-    indexed = checkpoint(nodes.mapInArrow(index, f"{columns}, keys array<long>, ball int"))
-    compared = _tiles(indexed, block_rows).applyInArrow(rerank, "node long, links long, other long")
+            balls, codes = pa.array(inside.argmax(axis=1) + _NO_BALL, pa.int32()), coder.codes(unit)
+            listed = Ragged.of_lengths(codes.ravel(), [codes.shape[1]] * len(codes)).to_lists()
+            yield batch.drop_columns("embedding").append_column("code", listed).append_column("ball", balls)
+
+    coded = vectors.mapInArrow(index, "node long, digest struct<one long, other int>, code array<long>, ball int")
+    distinct = first_per_group(coded, ["node"], [F.desc("digest")]).drop("digest")
+    indexed = checkpoint(distinct.join(nodes.select("node", "copies").hint("merge"), "node"))
+    tiles, columns = _tiles(indexed, coder, block_rows)
+    packed = checkpoint(tiles.applyInArrow(lambda tile: _packs(tile, coder), f"{columns}, pack long"))
+    fetched = packed.join(vectors_of(nodes.join(packed, "node", "semi")).hint("merge"), "node")
+    compared = fetched.groupBy(*_TILE, "pack").applyInArrow(
+        lambda pack: _rerank(pack, coder, dimensions, threshold), "node long, links long, other long"
+    )
     in_balls = indexed.where(F.col("ball") != _NO_BALL).select("node", "copies", "ball")
     balls = with_group_values(in_balls, ["ball"], {"other": lowest("node"), "members": total("copies")}, "node")
     return compared.union(balls.selectExpr("node", "members - copies as links", "other"))
@@ -123,27 +142,28 @@ def _ball_centres(sample: np.ndarray, ball_cosine: float) -> np.ndarray:
     return unit_length(np.reshape(centres, (-1, sample.shape[1])))
 
 
-def _tiles(indexed: DataFrame, block_rows: int) -> GroupedData:
-    """The entries of all tables, grouped by bucket and by the pair of its blocks ``low`` and ``high``.
+def _tiles(indexed: DataFrame, coder: BinaryCoder, block_rows: int) -> tuple[GroupedData, str]:
+    """The entries of all routes, grouped by cell and by the pair of its blocks ``low`` and ``high``, and their columns.
 
-    The blocks of a bucket's largest ball come last and are not paired with each other. An entry
-    keeps only its ``keys`` in earlier tables, which tell whether a pair has met before.
+    The blocks of a cell's largest ball come last and are not paired with each other.
     """
-    entries = indexed.select("*", F.posexplode("keys").alias("table", "key")).withColumn(
-        "keys", F.slice("keys", 1, F.col("table"))
+    cells = (
+        F.hash(*(F.col("code")[word].bitwiseAND(bits) for word, bits in enumerate(mask.tolist())))
+        for mask in coder.routes
     )
+    entries = indexed.select("*", F.posexplode(F.array(*cells)).alias("route", "cell"))
     in_ball = F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball"))
-    buckets = entries.groupBy("table", "key", "ball").count().groupBy("table", "key").agg(
+    sizes = entries.groupBy("route", "cell", "ball").count().groupBy("route", "cell").agg(
         F.sum("count").alias("size"), F.max(in_ball).alias("core")
     )
-    crowded = buckets.where(F.col("size") > block_rows).select(
-        "table", "key", F.col("core.ball").alias("core_ball"),
+    crowded = sizes.where(F.col("size") > block_rows).select(
+        "route", "cell", F.col("core.ball").alias("core_ball"),
         F.ceil(F.col("core.count") / block_rows).alias("core_blocks"),
         F.ceil((F.col("size") - F.coalesce("core.count", F.lit(0))) / block_rows).alias("rest_blocks"),
     )
-    planned = measured_join(entries, crowded, ["table", "key"], "node", "left")
+    planned = measured_join(entries, crowded, ["route", "cell"], "node", "left")
     rest, core = F.coalesce("rest_blocks", F.lit(1)), F.coalesce("core_blocks", F.lit(0))
-    in_core, lot = F.col("ball").eqNullSafe(F.col("core_ball")), F.xxhash64("node", "table")
+    in_core, lot = F.col("ball").eqNullSafe(F.col("core_ball")), F.xxhash64("node", "route")
     partners = F.array_repeat(F.lit(0), F.when(in_core, rest).otherwise(rest + core).cast("int"))
     dealt = planned.select(
         *entries.columns,
@@ -151,31 +171,67 @@ def _tiles(indexed: DataFrame, block_rows: int) -> GroupedData:
         F.posexplode(partners).alias("partner", "unused"),
     )
     paired = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return paired.drop("partner", "unused").groupBy("table", "key", "low", "high")
+    paired = paired.drop("partner", "unused")
+    return paired.groupBy(*_TILE), paired.schema.toNullable().toDDL()
 
 
-def _rerank(tile: pa.Table, dimensions: int, threshold: float) -> pa.Table:
-    """Compare the two blocks of a tile, or its one block with itself."""
+def _packs(tile: pa.Table, coder: BinaryCoder) -> pa.Table:
+    """The rows of a tile whose codes first meet a close one here, with a ``pack`` that their partners share."""
     tile = tile.sort_by("node")
-    nodes, copies, balls, blocks = (tile[name].to_numpy() for name in ("node", "copies", "ball", "block"))
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    unit = _unit_vectors(tile["embedding"], dimensions)
-    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    close = unit[rows] @ unit[columns].T >= threshold
-    ones, others = np.nonzero(np.triu(close, 1) if low == high else close)
-    pairs = np.array([rows[ones], columns[others]])
-    # Pairs within a ball, and pairs that met in an earlier table, are counted there.
-    pairs = pairs[:, np.not_equal(*balls[pairs]) | (balls[pairs[0]] == _NO_BALL)]
-    for earlier_keys in pc.list_flatten(tile["keys"]).to_numpy().reshape(len(nodes), table).T:
-        pairs = pairs[:, np.not_equal(*earlier_keys[pairs])]
-
-    links = np.bincount(pairs.ravel(), copies[pairs[::-1]].ravel(), len(nodes)).astype(np.int64)
-    return pa.table({"node": nodes, "links": links, "other": nodes[_roots(pairs, len(nodes))]}).filter(links > 0)
-
-
-def _roots(pairs: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` rows, the lowest row that the pairs connect it to."""
-    roots = np.arange(size)
+    codes, balls, sides, route = _compared_columns(tile)
+    roots = np.arange(len(tile))
+    for keys in coder.keys(codes, route):
+        for pairs in _pairs_with_equal_keys(keys, sides):
+            pairs = pairs[:, np.not_equal(*roots[pairs]) & np.not_equal(*balls[pairs])]
+            pairs = pairs[:, coder.are_close(*codes[pairs])]
+            roots = _united(roots, pairs[:, coder.first_route(*codes[pairs]) == route])
+    sizes = np.bincount(roots, minlength=len(tile))
+    sizes[sizes == 1] = 0
+    packs = (np.cumsum(sizes) - sizes)[roots] // PACK_ROWS
+    return tile.append_column("pack", pa.array(packs)).filter(sizes[roots] > 0)
+
+
+def _rerank(pack: pa.Table, coder: BinaryCoder, dimensions: int, threshold: float) -> pa.Table:
+    """Compare the vectors of a pack. Pairs within a ball, and pairs that met on an earlier route, are counted there."""
+    pack = pack.sort_by("node")
+    codes, balls, sides, route = _compared_columns(pack)
+    nodes, copies = pack["node"].to_numpy(), pack["copies"].to_numpy()
+    unit = _unit_vectors(pack["embedding"], dimensions)
+    links, roots, step = np.zeros(len(pack), np.int64), np.arange(len(pack)), PAIRS_AT_ONCE // len(pack) + 1
+    for start in range(0, len(pack), step):
+        pairs = start + np.array(np.nonzero(np.triu(unit[start:start + step] @ unit[start:].T >= threshold, 1)))
+        pairs = pairs[:, np.not_equal(*sides[pairs]) & np.not_equal(*balls[pairs])]
+        pairs = pairs[:, coder.first_route(*codes[pairs]) == route]
+        np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
+        roots = _united(roots, pairs)
+    return pa.table({"node": nodes, "links": links, "other": nodes[roots]}).filter(links > 0)
+
+
+def _compared_columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The codes, balls, sides and route of a tile's rows. A row outside all balls is one of its own.
+
+    Rows of one side are not compared: those of one block if the tile has two, or else of one ball.
+    """
+    codes, balls = pc.list_flatten(rows["code"]).to_numpy().reshape(len(rows), -1), rows["ball"].to_numpy()
+    balls = np.where(balls == _NO_BALL, _NO_BALL - np.arange(len(rows)), balls)
+    sides = balls if rows["low"][0] == rows["high"][0] else rows["block"].to_numpy()
+    return codes, balls, sides, rows["route"][0].as_py()
+
+
+def _pairs_with_equal_keys(keys: np.ndarray, sides: np.ndarray) -> Iterator[np.ndarray]:
+    """Each pair of rows with one key and different sides, about ``PAIRS_AT_ONCE`` at a time."""
+    order = np.lexsort((sides, keys))
+    ends_key = np.append(np.diff(keys[order]) != 0, True)
+    ends_side = ends_key | np.append(np.diff(sides[order]) != 0, True)
+    first, last = ((np.flatnonzero(ends) + 1)[np.cumsum(ends) - ends] for ends in (ends_side, ends_key))
+    portions = np.cumsum(last - first) // PAIRS_AT_ONCE
+    for rows in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(portions)) + 1):
+        ones, others = ranges(first[rows], last[rows])
+        yield order[np.array([rows[ones], others])]
+
+
+def _united(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each row, the lowest row that its root so far and the pairs connect it to."""
     while (pairs := roots[pairs[:, np.not_equal(*roots[pairs])]]).size:
         np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
         while (roots != roots[roots]).any():

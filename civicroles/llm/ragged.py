@@ -92,3 +92,10 @@ class Ragged:
     def to_strings(self) -> pa.Array:
         """Rows of UTF-8 bytes as strings."""
         return self.to_binary().view(pa.large_string())
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every integer of each half-open range: the range's number, and the integer."""
+    lengths = ends - starts
+    numbers = np.repeat(np.arange(len(starts)), lengths)
+    return numbers, np.arange(len(numbers)) + (ends - np.cumsum(lengths))[numbers]

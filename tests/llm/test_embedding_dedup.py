@@ -8,7 +8,7 @@ import pytest
 from civicroles.llm import binary_codes, embedding_dedup, queries
 from civicroles.llm.binary_codes import BinaryCoder, unit_length
 from tests.llm.support import lowest_linked
-from tests.support import frame, keyed, stored, tuples
+from tests.support import frame, keyed, records, stored, tuples
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -65,6 +65,27 @@ def test_copies_tight_clumps_loose_clumps_and_chains_are_counted_exactly(spark):
     assert components.tolist() == lowest_linked(linked)
 
 
+def test_only_vectors_with_a_close_code_are_fetched(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    bases, fetched = unit_length(random.standard_normal((3000, 64))), []
+
+    def noted(rows, checkpoint=embedding_dedup.checkpoint):
+        assert "embedding" not in rows.columns
+        rows = checkpoint(rows)
+        fetched.extend(row["node"] for row in (records(rows.select("node")) if "pack" in rows.columns else []))
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "checkpoint", noted)
+    links, _ = found(spark, np.vstack([bases, at_cosine(bases[:50], 0.98, random)]))
+    assert sorted(fetched) == np.flatnonzero(links).tolist() == [*range(50), *range(3000, 3050)]
+
+
+def test_longer_keys_need_more_tables_but_hardly_more_routes():
+    sample = unit_length(np.random.default_rng(0).standard_normal((500, 64)))
+    short, long = (BinaryCoder.fit(sample, key_bits, 0.9, 0.99, route_bits=4) for key_bits in (8, 20))
+    assert long.tables.shape[1] > 5 * short.tables.shape[1] and len(long.routes) <= len(short.routes) + 2
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [
