@@ -10,6 +10,11 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
+
+import numpy as np
+
+from civicroles.llm.ragged import Ragged
 
 SIGNIFICANCE = 0.05
 # The count that a state gives to each symbol on top of those it saw, and how many symbols it allows for.
@@ -57,13 +62,33 @@ class Automaton:
         moves = [{symbol: move(state, symbol) for symbol in state.counts} for state in accepted]
         return cls(moves, [log_share(state, 0) for state in accepted])
 
-    def log_likelihood(self, text: str) -> float:
-        """The log probability of exactly this string. An unseen symbol leaves the state as it is."""
-        total, state = 0.0, 0
-        for symbol in (*text, _END):
-            log_probability, state = self.moves[state].get(symbol) or (self.unseen[state], state)
-            total += log_probability
-        return total
+    def log_likelihoods(self, texts: Ragged) -> np.ndarray:
+        """The log probability of exactly each row of code points. An unseen symbol leaves the state as it is.
+
+        All rows take their steps together, so the work is a few table lookups per character.
+        """
+        columns, log_probabilities, successors = self._tables
+        symbols, lengths = columns.take(texts.values, mode="clip"), texts.lengths
+        totals, states, rows = np.zeros(len(texts)), np.zeros(len(texts), int), np.arange(len(texts))
+        for place in range(lengths.max(initial=0)):
+            rows = rows[lengths[rows] > place]
+            move = states[rows], symbols[texts.offsets[rows] + place]
+            totals[rows] += log_probabilities[move]
+            states[rows] = successors[move]
+        return totals + log_probabilities[states, 0]
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The column of each code point, and the moves by state and column. The end is first, unseen symbols last."""
+        symbols = sorted({_END}.union(*self.moves))
+        codes = [*map(ord, symbols[1:])]
+        columns = np.full(max(codes, default=0) + 2, len(symbols))
+        columns[codes] = np.arange(1, len(symbols))
+        moves = np.array([
+            [own.get(symbol) or (self.unseen[state], state) for symbol in (*symbols, None)]
+            for state, own in enumerate(self.moves)
+        ])
+        return columns, moves[..., 0], moves[..., 1].astype(int)
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:

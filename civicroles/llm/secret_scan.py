@@ -1,14 +1,15 @@
 """Finding credentials by fixed patterns and by formats inferred from labelled credentials.
 
-Each kind of labelled credential yields a probabilistic automaton. Every token of every text that
-has the ``Shape`` of a credential is then a candidate, and is reported if some automaton finds it far
-likelier than a character model of the whole corpus does. That catches a key that is quoted without
-its ``password=``.
+Labelled credentials yield probabilistic automata; see ``secret_formats``. Every stretch of every text that
+has the shape of a format is then a candidate, and is reported if the automaton finds it far likelier than a
+character model of the whole corpus does. That catches a key that is quoted without its ``password=``.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -17,18 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.llm.automata import Automaton
-from civicroles.llm.corpus import Columns, Memo, bounded_sample, count_cells, map_texts, with_text_values
-from civicroles.llm.ragged import Ragged
+from civicroles.llm.corpus import Columns, bounded_sample, count_cells, map_texts, with_text_values
+from civicroles.llm.ragged import Ragged, ranges
+from civicroles.llm.secret_formats import MIN_LABELS, Format, is_among, learn_formats, runs_of
 from civicroles.session import checkpoint
 
 INFERRED = "format"
 PLACEHOLDER = "[REDACTED]"
 MIN_LOG_ODDS = 15.0
 EXAMPLES_PER_KIND = 1_000
-LONGEST_EXAMPLE = 256
-# A token of this length is scored even if every labelled credential is longer.
-LONG_TOKEN = 16
+CHARACTERS_PER_KIND = 250_000
+# What it costs to read a capital as a small letter, or a sign as a space.
+RESPELLING_COST = 1.5
 
 
 class Rule(NamedTuple):
@@ -48,8 +49,7 @@ RULES = {
 }
 
 _MAY_MATCH_A_RULE = "(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}"
-_PLAIN = r"A-Za-z0-9+/_\-"
-_PART = re.compile(f"[{_PLAIN}]+|(?P<sign>.)", re.DOTALL)
+_AS_WORDS = np.frombuffer(re.sub(rb"[^a-z0-9]", b" ", bytes(range(256)).lower()), np.uint8)
 
 
 class Span(NamedTuple):
@@ -60,67 +60,36 @@ class Span(NamedTuple):
     end: int
 
 
-class Shape(NamedTuple):
-    """The least length of a candidate, its ``signs`` beyond ``[A-Za-z0-9+/_-]``, and the most in one credential."""
-
-    min_length: int = LONG_TOKEN
-    signs: str = ""
-    most_signs: int = 0
-
-    @classmethod
-    def of(cls, credentials: DataFrame) -> "Shape":
-        """The shape that admits every ``secret``."""
-        signs = F.regexp_extract_all("secret", F.lit(f"[^{_PLAIN}]"), 0)
-        shortest, seen, most = (
-            credentials.select("secret", F.size(signs).alias("signs"), F.explode_outer(signs).alias("sign"))
-            .agg(F.min(F.length("secret")), F.collect_set("sign"), F.max("signs"))
-            .first()
-        )
-        return cls(min(shortest or LONG_TOKEN, LONG_TOKEN), "".join(sorted(seen)), most or 0)
-
-    @property
-    def pattern(self) -> str:
-        """Matches the runs of characters that hold candidates."""
-        return f"[{_PLAIN}{re.escape(self.signs)}]{{{self.min_length},}}"
-
-    def candidates(self, run: str) -> Iterator[tuple[int, int]]:
-        """The bounds of a whole run and, as a sign may also be punctuation, of its stretches between signs."""
-        yield 0, len(run)
-        parts = [(*part.span(), bool(part["sign"])) for part in _PART.finditer(run)]
-        for first, (start, *_) in enumerate(parts):
-            signs = 0
-            for _, end, is_sign in parts[first:first + 2 * self.most_signs + 1]:
-                signs += is_sign
-                if signs <= self.most_signs and self.min_length <= end - start < len(run):
-                    yield start, end
-
-
 @dataclass(frozen=True)
 class SecretScanner:
-    """An automaton per kind of credential, and the log probability of each byte after each other in the corpus."""
+    """The learned formats, and the log probability of each byte after each other in the corpus."""
 
-    formats: Mapping[str, Automaton]
+    formats: Sequence[Format]
     background: np.ndarray
     min_log_odds: float = MIN_LOG_ODDS
-    shape: Shape = Shape()
 
     @classmethod
     def train(
-        cls, docs: DataFrame, credentials: DataFrame | None = None, examples_per_kind: int = EXAMPLES_PER_KIND
+        cls,
+        docs: DataFrame,
+        credentials: DataFrame | None = None,
+        examples_per_kind: int = EXAMPLES_PER_KIND,
+        characters_per_kind: int = CHARACTERS_PER_KIND,
     ) -> "SecretScanner":
         """Learn the background from all texts, and formats from ``credentials`` (``kind``, ``secret``) of a few kinds.
 
-        By default those are what the fixed rules find in ``docs``. Per kind, a hash chooses at most
-        ``examples_per_kind`` distinct ones of up to ``LONGEST_EXAMPLE`` characters.
+        By default those are what the fixed rules find in ``docs``. Per kind, a hash chooses a sample of at
+        most ``examples_per_kind`` distinct ones, with at most ``characters_per_kind`` characters in all.
         """
         labelled = matched_credentials(docs) if credentials is None else credentials.select("kind", "secret").dropna()
-        usable = checkpoint(labelled.where(F.length("secret").between(1, LONGEST_EXAMPLE)).distinct())
-        formats = {}
-        for kind in usable.agg(F.collect_set("kind")).first()[0]:
-            examples = bounded_sample(usable.where(F.col("kind") == kind), "secret", examples_per_kind)
-            formats[kind] = Automaton.infer(row.secret for row in examples.collect())
+        usable = checkpoint(labelled.where(MIN_LABELS * F.length("secret") <= characters_per_kind).distinct())
+        formats = []
+        for kind in sorted(usable.agg(F.collect_set("kind")).first()[0]):
+            drawn = bounded_sample(usable.where(F.col("kind") == kind), "secret", examples_per_kind).collect()
+            sizes = accumulate(len(row.secret) for row in drawn)
+            formats += learn_formats(row.secret for row, size in zip(drawn, sizes) if size <= characters_per_kind)
         pairs = count_cells(docs, _count_byte_pairs, 2**16).reshape(256, 256) + 0.5
-        return cls(formats, np.log(pairs / pairs.sum(axis=1, keepdims=True)), shape=Shape.of(usable))
+        return cls(formats, np.log(pairs / pairs.sum(axis=1, keepdims=True)))
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``), by start and then in the order of ``RULES``.
@@ -145,30 +114,51 @@ class SecretScanner:
         spans = [[] for _ in range(len(texts))]
         for row, kind, match in _rule_matches(texts):
             spans[row].append(Span(kind, *match.span()))
-        runs, likely = re.compile(self.shape.pattern), Memo(self._likely_stretches)
-        for row, text in _texts_matching(texts, runs.pattern):
-            inferred = (
-                Span(INFERRED, run.start() + start, run.start() + end)
-                for run in runs.finditer(text) for start, end in likely[run[0]]
-            )
-            spans[row] += list(_without_overlaps(inferred, spans[row], len(text)))
+        for row, inferred in self._inferred(texts).items():
+            spans[row] += list(_without_overlaps(inferred, spans[row]))
         return [sorted(found, key=lambda span: span.start) for found in spans]
 
-    def log_odds(self, token: str) -> float:
-        """How much likelier a token is in the best format than as a word of the corpus."""
-        as_word = np.frombuffer(f" {token} ".encode(), np.uint8)
-        best = max((automaton.log_likelihood(token) for automaton in self.formats.values()), default=-np.inf)
-        return best - self.background[as_word[:-1], as_word[1:]].sum()
-
-    def _likely_stretches(self, run: str) -> list[tuple[int, int]]:
-        """The bounds of a run's candidates that pass the threshold, likeliest first and without outer full stops."""
+    def _inferred(self, texts: pa.Array) -> dict[int, list[Span]]:
+        """By row, the candidates that pass the threshold, the likeliest first."""
+        if not self.formats:
+            return {}
+        rows, places, codes = self._long_runs(texts)
         found = []
-        for start, end in self.shape.candidates(run):
-            token = run[start:end]
-            # Numbers and ruled lines would fit any format that has digits or dashes.
-            if any(map(str.isalpha, token)) and (odds := self.log_odds(token)) >= self.min_log_odds:
-                found.append((-odds, end - len(token.lstrip(".")), start + len(token.rstrip("."))))
-        return [(start, end) for _, start, end in sorted(found)]
+        for known in self.formats:
+            starts, ends = known.candidates(codes)
+            tokens = Ragged.of_lengths(codes[ranges(starts, ends)[1]], ends - starts)
+            odds = known.automaton.log_likelihoods(tokens) - self._as_text(tokens)
+            scored = (rows[starts], -odds, places[starts], places[starts] + tokens.lengths)
+            found += zip(*(column[odds >= self.min_log_odds].tolist() for column in scored))
+        by_row = defaultdict(list)
+        for row, _, start, end in sorted(found):
+            by_row[row].append(Span(INFERRED, start, end))
+        return by_row
+
+    def _long_runs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, place and code point of each character of the runs that could hold a candidate, and of the next one."""
+        alphabet = "".join(sorted({sign for known in self.formats for sign in known.alphabet.join(known.punctuation)}))
+        shortest = min(known.shortest for known in self.formats)
+        rows = pc.indices_nonzero(pc.match_substring_regex(texts, f"[{re.escape(alphabet)}]{{{min(shortest, 64)}}}"))
+        text = Ragged.of_code_points(pc.binary_join_element_wise(texts.take(rows).cast(pa.string()), "\0", ""))
+        starts, ends = runs_of(is_among(text.values, alphabet))
+        is_long = ends - starts >= shortest
+        run, kept = ranges(starts[is_long], ends[is_long] + 1)
+        owners = (np.searchsorted(text.offsets, starts[is_long], "right") - 1)[run]
+        return rows.to_numpy()[owners], kept - text.offsets[owners], text.values.take(kept, mode="clip")
+
+    def _as_text(self, tokens: Ragged) -> np.ndarray:
+        """The log probability of each token as it stands or, like a path or a name in code, as words run together."""
+        codes = np.minimum(tokens.values, 255)
+        changes = tokens.with_values(_AS_WORDS[codes] != codes).sums()
+        as_words = self._between_spaces(tokens.with_values(_AS_WORDS[codes])) - RESPELLING_COST * changes
+        return np.maximum(self._between_spaces(tokens.with_values(codes)), as_words)
+
+    def _between_spaces(self, tokens: Ragged) -> np.ndarray:
+        previous = np.roll(tokens.values, 1)
+        previous[tokens.offsets[:-1]] = ord(" ")
+        inside = tokens.with_values(self.background[previous, tokens.values]).sums()
+        return inside + self.background[tokens.values[tokens.offsets[1:] - 1], ord(" ")]
 
 
 def matched_credentials(docs: DataFrame) -> DataFrame:
@@ -197,9 +187,9 @@ def _texts_matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     return zip(rows.to_pylist(), texts.take(rows).to_pylist())
 
 
-def _without_overlaps(spans: Iterable[Span], known: list[Span], length: int) -> Iterator[Span]:
+def _without_overlaps(spans: list[Span], known: list[Span]) -> Iterator[Span]:
     """Each span that overlaps neither a known one nor one that was let through before it."""
-    covered = np.zeros(length, bool)
+    covered = np.zeros(max(span.end for span in spans), bool)
     for span in known:
         covered[span.start:span.end] = True
     for span in spans:

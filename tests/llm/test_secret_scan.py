@@ -5,16 +5,22 @@ import math
 import random
 import re
 import string
+import time
+import uuid
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from civicroles.llm import queries
 from civicroles.llm.automata import Automaton
+from civicroles.llm.ragged import Ragged
 from civicroles.llm.secret_scan import SecretScanner
 from tests.llm.support import documents, prose
 from tests.support import frame, keyed, stored
 
 HEX = "0123456789abcdef"
+BASE62 = string.ascii_letters + string.digits
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
@@ -28,14 +34,50 @@ def spans_of(scanner, spark, texts) -> list[list[tuple]]:
     return [[tuple(span.values()) for span in spans[number]] for number in range(len(texts))]
 
 
+def walked(automaton: Automaton, text: str) -> float:
+    total, state = 0.0, 0
+    for symbol in (*text, ""):
+        log_probability, state = automaton.moves[state].get(symbol) or (automaton.unseen[state], state)
+        total += log_probability
+    return total
+
+
+def inferred_by_hand(scanner: SecretScanner, text: str) -> list[tuple]:
+    """Score every stretch that has a format's shape, and take the likeliest that do not overlap."""
+
+    def between_spaces(token: str) -> float:
+        return sum(scanner.background[pair] for pair in pairwise(f" {token} ".encode()))
+
+    passing, taken = [], []
+    for known in scanner.formats:
+        letter = f"[{re.escape(known.alphabet)}]"
+        shape = re.compile(f"(?<!{letter}){letter}++".join(map(re.escape, known.punctuation)))
+        for match in filter(None, (shape.match(text, start) for start in range(len(text)))):
+            token = match[0]
+            if known.shortest <= len(token) <= known.longest and all(set(token) & set(each) for each in known.required):
+                words = re.sub("[^a-z0-9]", " ", token.lower())
+                as_text = max(between_spaces(token), between_spaces(words) - 1.5 * sum(map(str.__ne__, token, words)))
+                passing.append((as_text - walked(known.automaton, token), *match.span()))
+    for negative_odds, start, end in sorted(passing):
+        if -negative_odds >= scanner.min_log_odds and all(end <= low or high <= start for _, low, high in taken):
+            taken.append(("format", start, end))
+    return sorted(taken)
+
+
+def trained(spark, secrets, *more_texts) -> SecretScanner:
+    labelled = (f"token={secret}" for secret in secrets)
+    return SecretScanner.train(documents(spark, [*map(prose, range(600)), *labelled, *more_texts]))
+
+
 def test_an_automaton_keeps_the_prefix_and_loops_over_the_body():
     *examples, unseen = drawn("KEY-", HEX, 20, 300)
     automaton = Automaton.infer(examples)
     assert len(automaton.moves) == len("KEY-") + 1
     assert automaton == Automaton.infer(examples[::-1])
-    assert automaton.log_likelihood(unseen) == pytest.approx(-20 * math.log(16), abs=6)
-    for unlike in (unseen.replace("KEY-", "YEK-"), unseen[4:], unseen[:-2] + "xy"):
-        assert automaton.log_likelihood(unlike) < automaton.log_likelihood(unseen) - 10
+    texts = [unseen, unseen.replace("KEY-", "YEK-"), unseen[4:], unseen[:-2] + "x😀", ""]
+    like, *unlike, _ = scores = automaton.log_likelihoods(Ragged.of_code_points(pa.array(texts)))
+    assert scores == pytest.approx([walked(automaton, text) for text in texts])
+    assert like == pytest.approx(-20 * math.log(16), abs=6) and max(unlike) < like - 10
 
 
 def test_the_fixed_rules(spark):
@@ -89,6 +131,44 @@ def test_short_and_dotted_credentials_are_found_without_what_stands_around_them(
     assert spans_of(scanner, spark, list(cases)) == list(cases.values())
 
 
+def test_added_spans_are_those_of_scoring_every_stretch(spark):
+    dotted = [f"v2.{body[:9]}.{body[9:18 + place % 3]}==" for place, body in enumerate(drawn("", BASE62, 20, 80))]
+    families = [drawn("sk_", BASE62, 21, 80), drawn("", HEX, 18, 80), dotted]
+    scanner = trained(spark, [key for keys in families for key in keys[30:]])
+    choose = random.Random(0)
+    pieces = [key for keys in families for key in keys[:30]] + [*" .=_-/é😀\n", "...", "word", "v2.", "a1"] * 12
+    texts = ["".join(choose.choices(pieces, k=choose.randrange(12))) for _ in range(400)]
+    texts = [text for text in texts if not re.search("[0-9a-f]{24}", text)]
+    expected = [inferred_by_hand(scanner, text) for text in texts]
+    assert sum(map(len, expected)) > 100
+    assert spans_of(scanner, spark, texts) == expected
+
+
+def test_odd_labels_change_no_other_document_and_ids_and_paths_raise_no_alarm(spark):
+    *keys, bare = drawn("", BASE62 + "-/", 36, 100)
+    forms = [f"Password: {'.' * length}" for length in range(55, 65)] + [f"token={'x' * n}" for n in range(20, 30)]
+    plain, troubled = trained(spark, keys), trained(spark, keys, *forms, "password=secret", "token=a" + ".b" * 200)
+    choose = random.Random(0)
+    ids = [str(uuid.UUID(int=choose.getrandbits(128), version=4)) for _ in range(500)]
+    paths = [f"/{prose(n, 20).title().replace(' ', '/')[:33]}v{n % 9}" for n in range(500)]
+    texts = [f"It is {bare}", f"Introduction{'.' * 70}12", prose("clean", 900), *ids, *map(str.upper, ids), *paths]
+    assert troubled.formats == plain.formats
+    assert spans_of(troubled, spark, texts) == [[("format", 6, 42)]] + [[]] * (len(texts) - 1)
+
+
+def test_a_long_dotted_run_takes_linear_time_even_with_short_and_dotted_formats(spark):
+    keys = drawn("", BASE62, 6, 30) + [".".join(key) for key in drawn("", string.ascii_lowercase, 8, 30)]
+    scanner, start = trained(spark, keys), time.process_time()
+    scanner.find(pa.array(["a." * 500_000, "." * 10**6, prose("clean", 2000) * 60]))
+    assert len(scanner.formats) == 2 and time.process_time() - start < 20
+
+
+@pytest.mark.parametrize("length", [308, 5000])
+def test_long_credentials_are_learned(spark, length):
+    keys = drawn("eyJ", BASE62, length - 3, 30)
+    assert spans_of(trained(spark, keys[10:]), spark, keys[:10]) == [[("format", 0, length)]] * 10
+
+
 def test_the_query_on_whole_tables(spark, data_dir):
     found = keyed(queries.secret_spans(spark, data_dir), "doc_id")
     rules = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
