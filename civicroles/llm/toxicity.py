@@ -1,153 +1,189 @@
 """Toxicity scores of texts whose disguises have been undone.
 
-A text is toxic through a few of its words, however long it is. So the scorer learns a short list
-of cues, which are words or beginnings of words, and combines those found as a noisy OR. Cues are
-chosen greedily to explain the toxic examples. An example counts for half as much with each cue
-that explains it, so the incidental words of a much-copied toxic text do not flood the list.
-
-Spark ranks all possible cues by their gain, and the choice is made on a shortlist of the best. Gains
-only fall, so that is exact until the best listed gain reaches the best unlisted one. Then Spark ranks again.
+The restored text is described by the hashes of its words and all their beginnings, whatever their length or
+script, and of its word pairs and character n-grams. A text is toxic through a few of those, however long it is,
+so the scorer is a noisy OR: each feature that is present has its own chance of making the text toxic. The chances
+are fitted together by expectation maximisation, under a prior that removes features which explain hardly any example.
 """
 
-from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicroles.functions.expressions import constant
-from civicroles.functions.matching import terms_found
-from civicroles.llm.deobfuscation import learn_letter_costs, restore
+from civicroles.llm.corpus import Columns, count_cells, map_batches, map_texts
+from civicroles.llm.deobfuscation import Restorer, learn_letter_costs, restore
 from civicroles.llm.labelled import MAX_TRAINING_ROWS, training_sample
-from civicroles.llm.ragged import Ragged
-from civicroles.operators.skew import measured_join
+from civicroles.llm.ragged import Ragged, ranges
 from civicroles.session import checkpoint
 
 THRESHOLD = 0.5
-SHORTEST_STEM, LONGEST_STEM = 3, 16
-MIN_EXAMPLES = 3
-MIN_GAIN = 1.5
-FALSE_ALARM_COST = 2
-SHORTLIST = 20_000
+NGRAM_SIZES = (2, 3, 4, 5)
+# A feature is fitted if it is in so many toxic examples, and so many times commoner there than in clean ones.
+MIN_EXAMPLES, MIN_LIFT = 3, 3
+# The prior takes so many explained examples from each feature.
+SPARSITY = 0.5
+# A missed toxic text is worse than a false alarm, so a clean example counts for less than a toxic one.
+CLEAN_WEIGHT = 0.4
+STEPS = 300
+ROWS_PER_TASK = 2_500
+
+# An odd number near 2^64 divided by the golden ratio; multiplying by it moves all bits into the top ones.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_FILTER_BITS = 22
+# The lowest bits of a hash tell its kind, and with that the chance from which fitting starts. So a word
+# wins against its own parts, and a beginning against the n-grams that overlap it.
+_KIND, _BEGINNING, _WHOLE_WORD = np.uint64([3, 1, 3])
+_FIRST_CHANCES = np.array([0.0001, 0.01, 0, 0.02])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character language model, each cue's probability of making a text toxic, and that of no cue.
-
-    A cue starts with a space, and ends with one if it is a whole word.
-    """
+    """A character language model, the ``chances`` that sorted ``features`` make a text toxic, and that of none."""
 
     letter_costs: np.ndarray
-    cues: dict[str, float]
+    features: np.ndarray
+    chances: np.ndarray
     leak: float
 
     @classmethod
     def train(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        column: str = "toxic",
-        max_rows: int = MAX_TRAINING_ROWS,
-        shortlist: int = SHORTLIST,
+        cls, docs: DataFrame, labels: DataFrame, column: str = "toxic", max_rows: int = MAX_TRAINING_ROWS
     ) -> "ToxicityModel":
-        """Learn the language model from all texts, and the cues from a ``training_sample`` of at most ``max_rows``.
+        """Learn the language model from all texts, and the chances from a ``training_sample`` of at most ``max_rows``.
 
-        Without toxic examples every score is 0. The length of the ``shortlist`` bounds memory and changes no result.
+        Equal examples count once. Without toxic examples every score is 0.
         """
         letter_costs = learn_letter_costs(docs)
         sample = training_sample(docs, labels, column, max_rows)
-        distinct = checkpoint(sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
-        restored = restore(distinct, letter_costs).join(F.broadcast(distinct.select("doc_id", "label")), "doc_id")
-        return cls(letter_costs, *_learn_cues(checkpoint(restored), shortlist))
+        examples = sample.repartition(sample.count() // ROWS_PER_TASK + 1, "text").dropDuplicates(["text", "label"])
+        toxic, clean = (checkpoint(restore(examples.where(F.col("label") == label), letter_costs)) for label in (1, 0))
+        n_toxic, n_clean = toxic.count(), clean.count()
+
+        frequent, in_toxic = _frequent_features(toxic)
+        size = len(frequent.hashes)
+        in_clean = count_cells(clean, lambda texts: np.bincount(frequent.found_in(texts).values, minlength=size), size)
+        is_telling = in_toxic * n_clean >= MIN_LIFT * in_clean * n_toxic
+        telling = FeatureSet(frequent.hashes[is_telling])
+        found = map_texts(toxic, lambda texts: {"found": telling.found_in(texts).to_lists()}, "found array<int>")
+        lists = found.toArrow().sort_by("doc_id")["found"]
+        evidence = Ragged.of_lengths(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
+        uses = (in_toxic + CLEAN_WEIGHT * in_clean)[is_telling]
+        chances, leak = fit_chances(telling.hashes, evidence, uses, n_toxic + CLEAN_WEIGHT * n_clean)
+        return cls(letter_costs, telling.hashes[chances > 0], chances[chances > 0], leak)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, the ``cues`` in its restored text, and ``score``, the probability of label 1.
+        """``doc_id`` and ``score``, the probability of label 1, from the restored text alone.
 
         Null and empty texts score ``leak``, long texts are searched whole, equal texts get equal
         scores, and every row is answered, repeated or not, whatever its id and other columns.
         """
-        found = F.sort_array(terms_found(_spaced_words(), self.cues))
-        strengths = constant(self.cues, "map<string, double>")
-        harmless = F.aggregate("cues", F.lit(1 - self.leak), lambda so_far, cue: so_far * (1 - strengths[cue]))
-        return restore(docs, self.letter_costs).select("doc_id", found.alias("cues")).withColumn("score", 1 - harmless)
-
-
-def _spaced_words() -> Column:
-    """The letters of ``text``, with a space before and after each run of them."""
-    return F.concat(F.lit(" "), F.regexp_replace("text", r"[^\p{L} ]+", " "), F.lit(" "))
-
-
-def _stems(examples: DataFrame) -> DataFrame:
-    """One row per example and each cue that it could be explained by."""
-
-    def stems_of(word: Column) -> Column:
-        ends = F.sequence(F.lit(SHORTEST_STEM), F.least(F.length(word) + 1, F.lit(LONGEST_STEM)))
-        return F.transform(ends, lambda end: F.concat(F.lit(" "), F.rpad(word, end, " ")))
-
-    words = F.filter(F.array_distinct(F.split(_spaced_words(), " ")), lambda word: F.length(word) >= SHORTEST_STEM)
-    stems = F.array_distinct(F.flatten(F.transform(words, stems_of)))
-    return examples.select("doc_id", "label", F.explode(stems).alias("stem"))
-
-
-def _learn_cues(examples: DataFrame, shortlist: int) -> tuple[dict[str, float], float]:
-    evidence, cues, explained = _evidence(examples), {}, Counter()
-    while True:
-        listed, chosen_before = _best_stems(evidence, cues, shortlist), len(cues)
-        is_complete = listed.num_rows < shortlist
-        unlisted_gain = 0 if is_complete else listed["gain"].to_numpy().min()
-        for cue in _greedy_choices(listed, explained.copy(), unlisted_gain):
-            cues[cue["stem"]] = cue["toxic"] / (cue["toxic"] + cue["clean"] + 1)
-            explained.update(cue["doc_ids"])
-        if is_complete or len(cues) == chosen_before:
-            break
-
-    by_label = dict(examples.groupBy("label").count().collect())
-    missed = by_label.get(1, 0) - len(explained)
-    return cues, missed / (missed + by_label.get(0, 0) + 1)
-
-
-def _evidence(examples: DataFrame) -> DataFrame:
-    """Each ``stem`` that could be chosen, its counts of ``toxic`` and ``clean`` examples, and each toxic ``doc_id``."""
-    tallies = _stems(examples).groupBy("stem").agg(
-        F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
-    )
-    worth = F.col("toxic") - FALSE_ALARM_COST * F.col("clean")
-    promising = tallies.where((F.col("toxic") >= MIN_EXAMPLES) & (worth >= MIN_GAIN))
-    return checkpoint(measured_join(_stems(examples.where("label = 1")), promising, ["stem"], "doc_id"))
-
-
-def _best_stems(evidence: DataFrame, cues: Collection[str], limit: int) -> pa.Table:
-    """The stems with the highest ``gain`` beside these cues, in the order that breaks ties between gains."""
-    stem, chosen = F.col("stem"), constant(list(cues), "array<string>")
-    # One row per toxic example of the sample, which is bounded.
-    weights = evidence.groupBy("doc_id").agg(F.pow(0.5, F.count_if(F.array_contains(chosen, stem))).alias("weight"))
-    gain = F.sum("weight") - FALSE_ALARM_COST * F.col("clean")
-    preferred = (F.desc("toxic"), F.length(stem).desc(), stem)
-    return (
-        evidence.where(~F.exists(chosen, lambda cue: stem.startswith(cue) | cue.startswith(stem)))
-        .join(F.broadcast(weights), "doc_id")
-        .groupBy("stem", "toxic", "clean")
-        .agg(gain.alias("gain"), F.sort_array(F.collect_list("doc_id")).alias("doc_ids"))
-        .where(F.col("gain") >= MIN_GAIN)
-        .orderBy(F.desc("gain"), *preferred).limit(limit)
-        .orderBy(*preferred)
-        .toArrow()
-    )
-
-
-def _greedy_choices(listed: pa.Table, explained: Counter, unlisted_gain: float) -> Iterator[dict]:
-    """The best of the listed stems, and then the next best for as long as no unlisted one could be as good."""
-    names, costs = listed["stem"].to_pylist(), FALSE_ALARM_COST * listed["clean"].to_numpy().astype(float)
-    ids, numbers = np.unique(listed["doc_ids"].combine_chunks().flatten().to_numpy(), return_inverse=True)
-    explains = Ragged.of_lengths(numbers, listed["toxic"].to_numpy())
-    weights, needed = 0.5 ** np.array([explained[doc_id] for doc_id in ids.tolist()]), MIN_GAIN
-    while (gains := explains.with_values(weights[numbers]).sums() - costs).max(initial=0) >= needed:
-        best = gains.argmax()
-        yield listed.slice(best, 1).to_pylist()[0]
-        weights[explains[best]] /= 2
-        costs[[name.startswith(names[best]) or names[best].startswith(name) for name in names]] = np.inf
-        needed = max(MIN_GAIN, np.nextafter(unlisted_gain, np.inf))
+        restorer, features = Restorer(self.letter_costs), FeatureSet(self.features)
+
+        def scores(texts: pa.Array) -> Columns:
+            return {"score": _noisy_or(features.found_in(restorer.restore(texts)), self.chances, self.leak)}
+
+        return map_texts(docs, scores, "score double")
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """Some features, numbered by their sorted ``hashes``."""
+
+    hashes: np.ndarray
+
+    def found_in(self, texts: pa.Array) -> Ragged:
+        """For each text, the sorted numbers of those that it has."""
+        of_words, words, pairs = hashed_features(texts)
+        found = words.expand(self._numbered(of_words)), self._numbered(pairs)
+        cells = np.sort(np.concatenate([part.per_value(np.arange(len(texts))) << 32 | part.values for part in found]))
+        cells = cells[np.diff(cells, prepend=-1) > 0]
+        return Ragged.of_lengths(cells.astype(np.int32), np.bincount(cells >> 32, minlength=len(texts)))
+
+    def _numbered(self, hashes: Ragged) -> Ragged:
+        places = np.flatnonzero(self._top_bits[hashes.values >> 64 - _FILTER_BITS])
+        numbers = np.searchsorted(self.hashes, hashes.values[places])
+        is_known = self.hashes.take(numbers, mode="clip") == hashes.values[places]
+        return Ragged(numbers[is_known].astype(np.int32), np.searchsorted(places[is_known], hashes.offsets))
+
+    @cached_property
+    def _top_bits(self) -> np.ndarray:
+        """Rules out most hashes with one look."""
+        is_used = np.zeros(2**_FILTER_BITS, bool)
+        is_used[self.hashes >> 64 - _FILTER_BITS] = True
+        return is_used
+
+
+def hashed_features(texts: pa.Array) -> tuple[Ragged, Ragged, Ragged]:
+    """The hashes of each distinct word and its parts, each text as numbers of those words, and its pairs' hashes."""
+    pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.cast(pa.string()), r"[^\pL\pM ]+", " "))
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    numbered = pieces.flatten().filter(is_word).dictionary_encode()
+    lengths = Ragged.of_lengths(is_word, pc.list_value_length(pieces).to_numpy()).sums()
+    words = Ragged.of_lengths(numbered.indices.to_numpy(), lengths)
+
+    letters = Ragged.of_code_points(pc.binary_join_element_wise("<", numbered.dictionary, ">", ""))
+    codes, places = letters.values.astype(np.uint64), ranges(0 * letters.lengths, letters.lengths)[1]
+    sums = np.append(np.uint64(0), np.cumsum(_mixed(codes << 32 | places.astype(np.uint64))))
+    beginnings = sums[1:] - letters.per_value(sums[letters.offsets[:-1]]) & ~_KIND | _BEGINNING
+    beginnings[letters.offsets[1:] - 1] |= _WHOLE_WORD
+    whole, grams, rolling = beginnings[letters.offsets[1:] - 1], [beginnings], np.zeros_like(codes)
+    for size in range(1, max(NGRAM_SIZES) + 1):
+        rolling = (rolling + np.roll(codes, 1 - size)) * _MIXER
+        if size in NGRAM_SIZES:
+            grams.append(rolling & ~_KIND)
+    grams, in_word = np.column_stack(grams), (letters.per_value(letters.lengths) - places)[:, None] >= (1, *NGRAM_SIZES)
+    # A word is not its own beginning: a stem may be harmless alone and toxic in compounds.
+    in_word[letters.offsets[1:] - 2, 0] = False
+    of_words = Ragged.of_lengths(grams[in_word], letters.with_values(in_word.sum(axis=1)).sums())
+
+    previous = np.roll(whole[words.values], 1)
+    previous[words.offsets[:-1][words.lengths > 0]] = 0
+    return of_words, words, words.with_values(_mixed(previous * _MIXER + whole[words.values]) & ~_KIND)
+
+
+def fit_chances(hashes: np.ndarray, toxic: Ragged, uses: np.ndarray, examples: float) -> tuple[np.ndarray, float]:
+    """Each feature's chance and the leak, from the features of each toxic example and their ``uses`` in all examples.
+
+    In each step a feature is credited with the examples that it probably made toxic. The prior sets in
+    slowly, so that of several features which say the same, one is left instead of none.
+    """
+    chances, leak = _FIRST_CHANCES[hashes & _KIND], len(toxic) / (examples + 1)
+    for discount in SPARSITY * np.minimum(np.linspace(0, 1.25, STEPS), 1) ** 4:
+        surprise = 1 / _noisy_or(toxic, chances, leak)
+        credit = chances * np.bincount(toxic.values, toxic.per_value(surprise), len(chances))
+        chances = np.maximum(credit - discount, 0) / (uses + 1)
+        leak = (leak * surprise.sum() + bool(len(toxic)) / 2) / (examples + 1)
+        is_left = chances[toxic.values] > 0
+        toxic = Ragged.of_lengths(toxic.values[is_left], toxic.with_values(is_left).sums())
+    return chances, float(leak)
+
+
+def _frequent_features(toxic: DataFrame) -> tuple[FeatureSet, np.ndarray]:
+    """The features of at least ``MIN_EXAMPLES`` texts, and their numbers of texts."""
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            of_words, _, pairs = hashed_features(batch["text"])
+            own = FeatureSet(np.unique(np.append(of_words.values, pairs.values)))
+            yield {"hash": own.hashes.view(np.int64), "n": np.bincount(own.found_in(batch["text"]).values)}
+
+    counts = map_batches(toxic, per_batch, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    frequent = counts.where(F.col("n") >= MIN_EXAMPLES).toArrow()
+    hashes = frequent["hash"].to_numpy().view(np.uint64)
+    return FeatureSet(np.sort(hashes)), frequent["n"].to_numpy()[np.argsort(hashes)]
+
+
+def _noisy_or(found: Ragged, chances: np.ndarray, leak: float) -> np.ndarray:
+    return 1 - (1 - leak) * np.exp(found.with_values(np.log1p(-chances)[found.values]).sums())
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        numbers = (numbers ^ numbers >> 32) * _MIXER
+    return numbers ^ numbers >> 29

@@ -1,16 +1,21 @@
 """Quality and toxicity on held-out documents. The junk and the insults are made up for the tests."""
 
 import random
+import re
+from collections import defaultdict
+from functools import reduce
+from itertools import pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from civicroles.llm import queries
-from civicroles.llm.deobfuscation import Restorer
+from civicroles.llm import quality, queries
+from civicroles.llm.deobfuscation import SYMBOLS, Restorer, lattice_columns, readings_of
 from civicroles.llm.labelled import training_sample
 from civicroles.llm.quality import QualityModel
-from civicroles.llm.toxicity import ToxicityModel
+from civicroles.llm.toxicity import FeatureSet, ToxicityModel, hashed_features
 from tests.llm.support import DOCUMENTS, documents, held_out, prose
 from tests.support import frame, keyed, stored
 
@@ -118,10 +123,90 @@ def test_one_disguised_insult_is_found_at_the_end_of_a_long_text(spark, toxicity
     assert {doc_id: score >= 0.5 for doc_id, score in keyed(scored, "doc_id", "score").items()} == {
         doc_id: doc_id >= 2 for doc_id in range(2 + len(DISGUISES))
     }
-    assert sorted(toxicity_model.cues) == sorted(f" {insult} " for insult in INSULTS)
+    assert FeatureSet(toxicity_model.features).found_in(pa.array(INSULTS)).lengths.tolist() == [1] * len(INSULTS)
+    assert len(toxicity_model.features) == len(INSULTS)
 
 
-@pytest.mark.parametrize("shortlist", [1, 7])
-def test_cues_beyond_the_shortlist_are_learned_all_the_same(spark, toxicity_model, shortlist):
-    model = ToxicityModel.train(*insulting_corpus(spark), "label", shortlist=shortlist)
-    assert (list(model.cues.items()), model.leak) == (list(toxicity_model.cues.items()), toxicity_model.leak)
+@pytest.mark.parametrize("insult, harmless", [
+    ("bundesregierungsidiot", "bundesregierungsbericht"), ("白痴", "白天"), ("你是白痴吗", "你是白天来吗"), ("豚", "猫"),
+])
+def test_words_of_any_length_and_script_are_learned(spark, insult, harmless):
+    docs = documents(spark, [f"{prose(n)} {harmless if n % 4 else insult} {prose(-n)}" for n in range(300)])
+    model = ToxicityModel.train(docs, frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(300)]), "label")
+    assert set(keyed(model.score(docs).where("score >= 0.5"), "doc_id")) == set(range(0, 300, 4))
+
+
+def test_two_harmless_words_can_be_toxic_together(spark):
+    phrases = ["go die", "go home", "die cast", "die go"]
+    docs = documents(spark, [f"{prose(n)} {phrases[n % 4]} {prose(-n)}" for n in range(300)])
+    model = ToxicityModel.train(docs, frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(300)]), "label")
+    assert set(keyed(model.score(docs).where("score >= 0.5"), "doc_id")) == set(range(0, 300, 4))
+
+
+def test_hashed_features_are_the_words_pairs_and_n_grams_of_each_text():
+    def by_hand(text: str) -> set:
+        words = re.findall(r"[^\W\d_]+", text)
+        grams = {f"<{word}>"[i:i + n] for word in words for n in range(2, 6) for i in range(len(word) + 3 - n)}
+        beginnings = (f"<{word}>"[:end + 1] for word in words for end in (*range(len(word)), len(word) + 1))
+        return {*grams, *zip(beginnings), *pairwise([None, *words])}
+
+    texts = ["", " 1 ", "a", "ab, ba ab", "漢字 é", "x" * 300 + "y", *map(prose, range(20))]
+    of_words, _, pairs = hashed_features(pa.array(texts))
+    found = FeatureSet(np.unique(np.append(of_words.values, pairs.values))).found_in(pa.array(texts))
+    for one, other in product(range(len(texts)), repeat=2):
+        assert len(np.intersect1d(found[one], found[other])) == len(by_hand(texts[one]) & by_hand(texts[other]))
+
+
+@pytest.mark.parametrize("is_flat", [False, True], ids=["learned", "full of ties"])
+def test_viterbi_finds_a_cheapest_of_all_lattice_paths(toxicity_model, is_flat):
+    costs = toxicity_model.letter_costs
+    costs = np.where(costs > 0, np.float32(2), costs) if is_flat else costs
+    choose, restorer = random.Random(0), Restorer(costs)
+    for word in ("".join(choose.choices("i1o0*.! l", k=choose.randint(1, 5))) for _ in range(300)):
+        cheapest = {}
+        for path in product(*(readings_of(*column) for column in lattice_columns(word)), [("", 0, 0.0)]):
+            total, history = sum(cost for *_, cost in path), 0
+            for symbol in (symbol for _, symbol, _ in path if symbol is not None):
+                total += float(costs[history * SYMBOLS + symbol])
+                history = symbol and (history * SYMBOLS + symbol) % SYMBOLS**3
+            shown = "".join(letter for letter, *_ in path)
+            cheapest[shown] = min(total, cheapest.get(shown, total))
+        assert cheapest[restorer.decode(word)] == pytest.approx(min(cheapest.values()))
+        assert cheapest[word] > min(cheapest.values()) or restorer.decode(word) == word
+
+
+def test_the_quality_model_equals_plain_loops(spark, monkeypatch):
+    mixer, texts = int(quality._MIXER), ["", "a a", " Hé, hé\nthere ", "BUY now BUY now!", prose(0, 12), prose(1, 12)]
+
+    def bucket(number: int) -> int:
+        number %= 2**64
+        return (number ^ number >> 32) * mixer % 2**64 >> 64 - quality.BUCKET_BITS
+
+    def hashed(text: str) -> int:
+        return reduce(lambda so_far, letter: (so_far + ord(letter)) * mixer, text, 0)
+
+    def buckets(text: str) -> list[int]:
+        words = [f"<{word.strip()}>" for word in re.findall(r"^\s+|\S+\s*", text)]
+        grams = [word[i:i + n] for word in words for n in quality.NGRAM_SIZES for i in range(len(word) - n + 1)]
+        pairs = [bucket(hashed(word) - hashed(previous)) for previous, word in pairwise(["", *words])]
+        return [bucket(hashed(feature)) for feature in words + grams] + pairs * quality.PAIR_WEIGHT
+
+    def forward(text: str) -> tuple[np.ndarray, np.ndarray]:
+        average = sum((embeddings[each] for each in buckets(text)), np.zeros(8)) / max(len(buckets(text)), 1)
+        powers = np.exp(output @ average + bias)
+        return average, powers / powers.sum()
+
+    generator, embeddings = np.random.default_rng(0), defaultdict(lambda: np.zeros(8))
+    output, bias = generator.standard_normal((2, 8), np.float32).astype(float), np.zeros(2)
+    for rate, row in zip(np.linspace(1, 0, 60), np.concatenate([generator.permutation(6) for _ in range(10)])):
+        average, probabilities = forward(texts[row])
+        step = rate * (np.eye(2)[row % 2] - probabilities)
+        for each in buckets(texts[row]):
+            embeddings[each] = embeddings[each] + step @ output / len(buckets(texts[row]))
+        output, bias = output + np.outer(step, average), bias + step * quality.BIAS_RATE
+
+    monkeypatch.setattr(quality, "STEPS", 60)
+    ids = [number for number in range(20) if not held_out(number)][:6]
+    docs, labels = frame(spark, DOCUMENTS, zip(ids, texts)), frame(spark, LABELS, zip(ids, [0, 1] * 3))
+    scores = keyed(QualityModel.train(docs, labels, "label").score(docs), "doc_id", "score")
+    assert [scores[number] for number in ids] == pytest.approx([forward(text)[1][1] for text in texts], abs=1e-4)
