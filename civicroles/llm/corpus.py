@@ -30,9 +30,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(path), Files(spark, path).data_sizes(path))
 
 
-def whole_text() -> Column:
-    """The column ``text``, with null as empty and U+FFFD for bytes that are no UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def whole_text(column: str = "text") -> Column:
+    """A column of texts, with null as empty and U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ class LineIndex:
         """
         rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
         marked = measured_join(rows, self.dropped_lines(), ["doc"], how="left")
-        text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+        text = whole_text("row.text")
 
         def kept(lines: Column) -> Column:
             numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")

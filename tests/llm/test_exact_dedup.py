@@ -1,5 +1,6 @@
 """Block naming groups exactly the texts that are equal."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -27,8 +28,9 @@ def test_groups_are_exact_over_many_levels_whatever_the_hashes(spark, monkeypatc
     plain = [re.sub(r"[ \t-\r]+", " ", text or "") for text in texts]
     sizes = Counter(plain)
     groups = exact_dedup.exact_duplicates(documents(spark, texts), block_bytes=2, frequent_values=3)
-    assert tuples(groups.drop("text_sha256")) == {
-        (number, plain.index(text), sizes[text], number == plain.index(text)) for number, text in enumerate(plain)
+    assert tuples(groups) == {
+        (number, plain.index(text), sizes[text], number == plain.index(text), hashlib.sha256(text.encode()).hexdigest())
+        for number, text in enumerate(plain)
     }
 
 

@@ -1,5 +1,6 @@
 """The line index, its filters, and that every change can be undone."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ from civicroles.llm.cuckoo import CuckooFilter
 from civicroles.llm.line_dedup import LineIndex
 from civicroles.operators import skew
 from tests.llm.support import DOCUMENTS, documents, run_on_documents
-from tests.support import assert_same_rows, frame, keyed, records, tuples
+from tests.support import assert_same_rows, frame, keyed, records, stored, tuples
 
 
 def by_brute_force(texts: dict[int, str], min_documents: int) -> dict[int, str]:
@@ -45,6 +46,23 @@ def test_the_query_equals_its_sql(spark, data_dir):
     )
 
 
+def test_the_querys_digests_are_those_of_plain_python(spark, data_dir):
+    lines = {row["doc_id"]: (row["text"] or "").encode().split(b"\n") for row in stored(data_dir, "documents")}
+    holders = defaultdict(set)
+    for doc_id in lines:
+        for line in lines[doc_id]:
+            holders[line.strip().lower()].add(doc_id)
+
+    def stays(line: bytes, doc_id: int) -> bool:
+        key = line.strip().lower()
+        return len(key.decode()) < 40 or len(holders[key]) < 5 or doc_id == max(holders[key])
+
+    assert keyed(queries.repeated_lines(spark, data_dir), "doc_id", "kept_sha256") == {
+        doc_id: hashlib.sha256(b"\n".join(line for line in own if stays(line, doc_id))).hexdigest()
+        for doc_id, own in lines.items()
+    }
+
+
 def test_keys_thresholds_and_the_document_that_keeps_a_line(spark):
     footer, short, in_four = "é" * 39 + "x", "é" * 39, "f" * 40
     texts = [

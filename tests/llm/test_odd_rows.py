@@ -1,10 +1,12 @@
 """Nulls, empty and very long texts, repeated rows, clashing columns and empty tables, for everything."""
 
+from array import array
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from civicroles.llm import bpe, corpus, exact_dedup, infilling, line_dedup, packing, personal_data, queries, simhash
@@ -75,10 +77,21 @@ def test_a_stage_passes_on_whole_rows_that_it_has_no_reason_to_change(spark, doc
     assert lost == Counter([2, 3, None, 4] if rows and name == "simhash_near_dedup" else [])
 
 
+def test_the_packing_stage_places_every_token_of_every_row(spark, docs, rows):
+    pieces = records(corpus_pipeline.pack_sequences(spark, docs, "no folder is read"))
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    expected = Counter(
+        (row[0], token) for row in rows for token in [*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, 2]
+    )
+    assert Counter((piece["doc_id"], token) for piece in pieces for token in array("I", piece["ids"])) == expected
+    assert len({(piece["sequence_id"], piece["offset"]) for piece in pieces}) == len(pieces)
+
+
 def test_broken_bytes_are_read_as_replacement_characters(spark):
     # The broken text is made up for the test.
     docs = spark.sql("select 1 as doc_id, cast(x'61ff62' as string) as text")
     assert records(OPERATORS["token counts"](docs))[0]["n_bytes"] == len("a\ufffdb".encode())
+    assert records(OPERATORS["line dedup"](docs))[0]["text"] == "a\ufffdb"
 
 
 def test_batches_are_bounded_and_lose_no_row(spark, monkeypatch):
