@@ -6,6 +6,7 @@ so the scorer is a noisy OR: each feature that is present has its own chance of
 are fitted together by expectation maximisation, under a prior that removes features which explain hardly any example.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +24,8 @@ from civicroles.llm.ragged import Ragged, ranges
 from civicroles.session import checkpoint
 
 THRESHOLD = 0.5
-NGRAM_SIZES = (2, 3, 4, 5)
+# The size of an n-gram, and of one that starts in a script without spaces. Those begin with Thai.
+NGRAM, DENSE_NGRAM, FIRST_DENSE = 5, 2, 0x0E00
 # A feature is fitted if it is in so many toxic examples, and so many times commoner there than in clean ones.
 MIN_EXAMPLES, MIN_LIFT = 3, 3
 # The prior takes so many explained examples from each feature.
@@ -35,11 +37,12 @@ ROWS_PER_TASK = 2_500
 
 # An odd number near 2^64 divided by the golden ratio; multiplying by it moves all bits into the top ones.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 22
+_SPARE_BITS = 5
 # The lowest bits of a hash tell its kind, and with that the chance from which fitting starts. So a word
 # wins against its own parts, and a beginning against the n-grams that overlap it.
-_KIND, _BEGINNING, _WHOLE_WORD = np.uint64([3, 1, 3])
-_FIRST_CHANCES = np.array([0.0001, 0.01, 0, 0.02])
+_KIND, _PART, _BEGINNING, _WHOLE_WORD = np.uint64([3, 0, 1, 2])
+_FIRST_CHANCES = np.array([0.0001, 0.01, 0.02])
+_SIGNS_AS_SPACES = np.frombuffer(re.sub(rb"[^A-Za-z\x80-\xff]", b" ", bytes(range(256))), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -100,51 +103,50 @@ class FeatureSet:
     def found_in(self, texts: pa.Array) -> Ragged:
         """For each text, the sorted numbers of those that it has."""
         of_words, words, pairs = hashed_features(texts)
-        found = words.expand(self._numbered(of_words)), self._numbered(pairs)
-        cells = np.sort(np.concatenate([part.per_value(np.arange(len(texts))) << 32 | part.values for part in found]))
-        cells = cells[np.diff(cells, prepend=-1) > 0]
-        return Ragged.of_lengths(cells.astype(np.int32), np.bincount(cells >> 32, minlength=len(texts)))
+        return _per_text([*map(self._numbered, of_words)], words, self._numbered(pairs))
 
     def _numbered(self, hashes: Ragged) -> Ragged:
-        places = np.flatnonzero(self._top_bits[hashes.values >> 64 - _FILTER_BITS])
-        numbers = np.searchsorted(self.hashes, hashes.values[places])
-        is_known = self.hashes.take(numbers, mode="clip") == hashes.values[places]
-        return Ragged(numbers[is_known].astype(np.int32), np.searchsorted(places[is_known], hashes.offsets))
+        places = np.flatnonzero(self._top_bits[self._tops(hashes.values)])
+        numbers = pc.index_in(hashes.values[places], pa.array(self.hashes)).fill_null(-1).to_numpy()
+        return Ragged(numbers[numbers >= 0], np.searchsorted(places[numbers >= 0], hashes.offsets))
 
     @cached_property
     def _top_bits(self) -> np.ndarray:
         """Rules out most hashes with one look."""
-        is_used = np.zeros(2**_FILTER_BITS, bool)
-        is_used[self.hashes >> 64 - _FILTER_BITS] = True
+        is_used = np.zeros(2 ** (len(self.hashes).bit_length() + _SPARE_BITS), bool)
+        is_used[self._tops(self.hashes)] = True
         return is_used
 
+    def _tops(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - len(self.hashes).bit_length() - _SPARE_BITS).view(np.int64)
 
-def hashed_features(texts: pa.Array) -> tuple[Ragged, Ragged, Ragged]:
-    """The hashes of each distinct word and its parts, each text as numbers of those words, and its pairs' hashes."""
-    pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.cast(pa.string()), r"[^\pL\pM ]+", " "))
-    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    numbered = pieces.flatten().filter(is_word).dictionary_encode()
-    lengths = Ragged.of_lengths(is_word, pc.list_value_length(pieces).to_numpy()).sums()
-    words = Ragged.of_lengths(numbered.indices.to_numpy(), lengths)
-
-    letters = Ragged.of_code_points(pc.binary_join_element_wise("<", numbered.dictionary, ">", ""))
-    codes, places = letters.values.astype(np.uint64), ranges(0 * letters.lengths, letters.lengths)[1]
-    sums = np.append(np.uint64(0), np.cumsum(_mixed(codes << 32 | places.astype(np.uint64))))
-    beginnings = sums[1:] - letters.per_value(sums[letters.offsets[:-1]]) & ~_KIND | _BEGINNING
-    beginnings[letters.offsets[1:] - 1] |= _WHOLE_WORD
-    whole, grams, rolling = beginnings[letters.offsets[1:] - 1], [beginnings], np.zeros_like(codes)
-    for size in range(1, max(NGRAM_SIZES) + 1):
-        rolling = (rolling + np.roll(codes, 1 - size)) * _MIXER
-        if size in NGRAM_SIZES:
-            grams.append(rolling & ~_KIND)
-    grams, in_word = np.column_stack(grams), (letters.per_value(letters.lengths) - places)[:, None] >= (1, *NGRAM_SIZES)
-    # A word is not its own beginning: a stem may be harmless alone and toxic in compounds.
-    in_word[letters.offsets[1:] - 2, 0] = False
-    of_words = Ragged.of_lengths(grams[in_word], letters.with_values(in_word.sum(axis=1)).sums())
 
-    previous = np.roll(whole[words.values], 1)
+def hashed_features(texts: pa.Array) -> tuple[tuple[Ragged, ...], Ragged, Ragged]:
+    """The hashes of each distinct word, kind by kind, and per text the numbers of its words and its pairs' hashes."""
+    distinct, words = _words(texts)
+    letters = Ragged.of_code_points(pc.binary_join_element_wise("<", distinct, ">", ""))
+    firsts, ends = letters.offsets[:-1], letters.offsets[1:]
+    # A stretch's polynomial hash is the difference of two running sums, divided by the power at its start.
+    powers, inverses = _powers(len(letters.values))
+    sums = np.zeros(len(letters.values) + NGRAM, np.uint64)
+    np.cumsum(letters.values * powers, out=sums[1:len(powers) + 1])
+
+    def hashed(starts: np.ndarray, stops: np.ndarray, kind: np.uint64) -> np.ndarray:
+        return (sums[stops] - sums[starts]) * inverses[starts] & ~_KIND | kind
+
+    # A word is not its own beginning: a stem may be harmless alone and toxic in compounds.
+    owners, stops = ranges(firsts + 2, ends - 1)
+    beginnings = Ragged.of_lengths(hashed(firsts[owners], stops, _BEGINNING), letters.lengths - 3)
+    stops = np.arange(len(powers)) + np.where(letters.values >= FIRST_DENSE, DENSE_NGRAM, NGRAM)
+    starts = np.flatnonzero(stops <= letters.per_value(ends))
+    grams = Ragged(hashed(starts, stops[starts], _PART), np.searchsorted(starts, letters.offsets))
+    whole = hashed(firsts, ends, _WHOLE_WORD)
+
+    current = whole[words.values]
+    previous = np.roll(current ^ current >> 32, 1)
     previous[words.offsets[:-1][words.lengths > 0]] = 0
-    return of_words, words, words.with_values(_mixed(previous * _MIXER + whole[words.values]) & ~_KIND)
+    of_words = Ragged(whole, np.arange(len(whole) + 1)), beginnings, grams
+    return of_words, words, words.with_values((previous * _MIXER + current) * _MIXER & ~_KIND | _PART)
 
 
 def fit_chances(hashes: np.ndarray, toxic: Ragged, uses: np.ndarray, examples: float) -> tuple[np.ndarray, float]:
@@ -169,9 +171,12 @@ def _frequent_features(toxic: DataFrame) -> tuple[FeatureSet, np.ndarray]:
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            of_words, _, pairs = hashed_features(batch["text"])
-            own = FeatureSet(np.unique(np.append(of_words.values, pairs.values)))
-            yield {"hash": own.hashes.view(np.int64), "n": np.bincount(own.found_in(batch["text"]).values)}
+            of_words, words, pairs = hashed_features(batch["text"])
+            parts = *of_words, pairs
+            numbered = pa.array(np.concatenate([part.values for part in parts]).view(np.int64)).dictionary_encode()
+            numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(part.values) for part in of_words]))
+            *of_words, pairs = map(Ragged.with_values, parts, numbers)
+            yield {"hash": numbered.dictionary, "n": np.bincount(_per_text(of_words, words, pairs).values)}
 
     counts = map_batches(toxic, per_batch, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     frequent = counts.where(F.col("n") >= MIN_EXAMPLES).toArrow()
@@ -179,11 +184,37 @@ def _frequent_features(toxic: DataFrame) -> tuple[FeatureSet, np.ndarray]:
     return FeatureSet(np.sort(hashes)), frequent["n"].to_numpy()[np.argsort(hashes)]
 
 
+def _per_text(of_words: list[Ragged], words: Ragged, pairs: Ragged) -> Ragged:
+    """The distinct numbers that the words and pairs of each text have. Most words have none."""
+    places = np.flatnonzero((sum(kind.lengths for kind in of_words) > 0)[words.values])
+    words = _distinct(Ragged(words.values[places], np.searchsorted(places, words.offsets)))
+    return _distinct(*map(words.expand, of_words), pairs)
+
+
+def _distinct(*parts: Ragged) -> Ragged:
+    """Row by row, the sorted distinct numbers of all parts."""
+    cells = np.concatenate([part.per_value(np.arange(len(part)) << 32) | part.values for part in parts])
+    cells.sort()
+    cells = cells[np.append(True, cells[1:] != cells[:-1])[:len(cells)]]
+    return Ragged(cells.astype(np.int32), np.searchsorted(cells, np.arange(len(parts[0]) + 1) << 32))
+
+
 def _noisy_or(found: Ragged, chances: np.ndarray, leak: float) -> np.ndarray:
     return 1 - (1 - leak) * np.exp(found.with_values(np.log1p(-chances)[found.values]).sums())
 
 
-def _mixed(numbers: np.ndarray) -> np.ndarray:
-    for _ in range(2):
-        numbers = (numbers ^ numbers >> 32) * _MIXER
-    return numbers ^ numbers >> 29
+def _words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct runs of letters, and each text as their numbers. A table finds the many ASCII signs faster."""
+    text = Ragged.of_bytes(texts)
+    spaced = text.with_values(_SIGNS_AS_SPACES.take(text.values)).to_strings().cast(pa.string())
+    pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(spaced, r"[^\pL\pM ]+", " "))
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    numbered = pieces.flatten().filter(is_word).dictionary_encode()
+    lengths = Ragged.of_lengths(is_word, pc.list_value_length(pieces).to_numpy()).sums()
+    return numbered.dictionary, Ragged.of_lengths(numbered.indices.to_numpy(), lengths)
+
+
+def _powers(count: int) -> Iterator[np.ndarray]:
+    """The first powers of the mixer from the first on, and those of its inverse from the zeroth on."""
+    yield np.cumprod(np.broadcast_to(_MIXER, count))
+    yield np.cumprod(np.broadcast_to(np.uint64(pow(int(_MIXER), -1, 2**64)), count)) * _MIXER

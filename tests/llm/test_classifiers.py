@@ -146,13 +146,14 @@ def test_two_harmless_words_can_be_toxic_together(spark):
 def test_hashed_features_are_the_words_pairs_and_n_grams_of_each_text():
     def by_hand(text: str) -> set:
         words = re.findall(r"[^\W\d_]+", text)
-        grams = {f"<{word}>"[i:i + n] for word in words for n in range(2, 6) for i in range(len(word) + 3 - n)}
-        beginnings = (f"<{word}>"[:end + 1] for word in words for end in (*range(len(word)), len(word) + 1))
+        grams = {gram for word in words for gram in re.findall("(?=([\u0e00-\U0010ffff].|.{5}))", f"<{word}>")}
+        beginnings = (f"<{word}>"[:end + 1] for word in words for end in (*range(1, len(word)), len(word) + 1))
         return {*grams, *zip(beginnings), *pairwise([None, *words])}
 
     texts = ["", " 1 ", "a", "ab, ba ab", "漢字 é", "x" * 300 + "y", *map(prose, range(20))]
     of_words, _, pairs = hashed_features(pa.array(texts))
-    found = FeatureSet(np.unique(np.append(of_words.values, pairs.values))).found_in(pa.array(texts))
+    every_hash = np.concatenate([part.values for part in (*of_words, pairs)])
+    found = FeatureSet(np.unique(every_hash)).found_in(pa.array(texts))
     for one, other in product(range(len(texts)), repeat=2):
         assert len(np.intersect1d(found[one], found[other])) == len(by_hand(texts[one]) & by_hand(texts[other]))
 
