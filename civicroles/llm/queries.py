@@ -49,7 +49,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and its group."""
-    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+    # The table is scanned several times, and each scan would repeat the shuffle that spreads a small file.
+    return embedding_dedup.near_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
