@@ -18,7 +18,7 @@ from civicroles.llm.quality import QualityModel
 from civicroles.llm.queries import PACKING_TOKENIZER
 from civicroles.llm.secret_scan import SecretScanner
 from civicroles.llm.vocabularies import tokenizer_file
-from civicroles.session import build_session, checkpoint
+from civicroles.session import build_session
 from civicroles.sources.scratch import staging
 from civicroles.sources.tables import Table, Written
 
@@ -63,12 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
+    """Apply all stages to the folder's documents. Each passes its result to the next through the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     with staging(spark) as written:
-        for _, stage in STAGES:
+        for _, stage in STAGES[:-1]:
             docs = written(stage(spark, docs, sf_dir))
-        return checkpoint(docs)
+        # Packing keeps its pieces in a checkpoint, which outlasts the staged documents.
+        return pack_sequences(spark, docs, sf_dir)
 
 
 def build(spark: SparkSession, sf_dir: str, output: str, run_name: str) -> dict[str, Written]:
