@@ -64,7 +64,8 @@ class ToxicityModel:
         """
         letter_costs = learn_letter_costs(docs)
         sample = training_sample(docs, labels, column, max_rows)
-        examples = sample.repartition(sample.count() // ROWS_PER_TASK + 1, "text").dropDuplicates(["text", "label"])
+        distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+        examples = distinct.repartition(sample.count() // ROWS_PER_TASK + 1, "doc_id")
         toxic, clean = (checkpoint(restore(examples.where(F.col("label") == label), letter_costs)) for label in (1, 0))
         n_toxic, n_clean = toxic.count(), clean.count()
 
