@@ -4,6 +4,7 @@ The restored text is described by the hashes of its words and all their beginnin
 script, and of its word pairs and character n-grams. A text is toxic through a few of those, however long it is,
 so the scorer is a noisy OR: each feature that is present has its own chance of making the text toxic. The chances
 are fitted together by expectation maximisation, under a prior that removes features which explain hardly any example.
+Words that are toxic only in company are weighed by ``word_pool``, and a text gets the higher of the two chances.
 """
 
 import re
@@ -21,6 +22,7 @@ from civicroles.llm.corpus import Columns, count_cells, map_batches, map_texts
 from civicroles.llm.deobfuscation import Restorer, learn_letter_costs, restore
 from civicroles.llm.labelled import MAX_TRAINING_ROWS, training_sample
 from civicroles.llm.ragged import Ragged, ranges
+from civicroles.llm.word_pool import POOLED_WORDS, WordCounts, fit_weights, pooled_chances
 from civicroles.session import checkpoint
 
 THRESHOLD = 0.5
@@ -44,6 +46,8 @@ _KIND, _PART, _BEGINNING, _WHOLE_WORD = np.uint64([3, 0, 1, 2])
 _FIRST_CHANCES = np.array([0.0001, 0.01, 0.02])
 _SIGNS_AS_SPACES = np.frombuffer(re.sub(rb"[^A-Za-z\x80-\xff]", b" ", bytes(range(256))), np.uint8)
 
+Hashed = tuple[tuple[Ragged, ...], Ragged, Ragged]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -53,6 +57,10 @@ class ToxicityModel:
     features: np.ndarray
     chances: np.ndarray
     leak: float
+    words: np.ndarray
+    """The sorted hashes of the words that ``word_counts`` lists and ``word_weights`` pool."""
+    word_counts: WordCounts
+    word_weights: np.ndarray
 
     @classmethod
     def train(
@@ -75,11 +83,24 @@ class ToxicityModel:
         is_telling = in_toxic * n_clean >= MIN_LIFT * in_clean * n_toxic
         telling = FeatureSet(frequent.hashes[is_telling])
         found = map_texts(toxic, lambda texts: {"found": telling.found_in(texts).to_lists()}, "found array<int>")
-        lists = found.toArrow().sort_by("doc_id")["found"]
-        evidence = Ragged.of_lengths(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
         uses = (in_toxic + CLEAN_WEIGHT * in_clean)[is_telling]
-        chances, leak = fit_chances(telling.hashes, evidence, uses, n_toxic + CLEAN_WEIGHT * n_clean)
-        return cls(letter_costs, telling.hashes[chances > 0], chances[chances > 0], leak)
+        chances, leak = fit_chances(telling.hashes, *_gathered(found), uses, n_toxic + CLEAN_WEIGHT * n_clean)
+        features, chances = FeatureSet(telling.hashes[chances > 0]), chances[chances > 0]
+
+        is_word = is_telling & (frequent.hashes & _KIND == _WHOLE_WORD)
+        words, min_ratio = FeatureSet(frequent.hashes[is_word]), MIN_LIFT * max(n_toxic, 1) / max(n_clean, 1)
+        usual_length = toxic.union(clean).agg(F.avg(F.octet_length("text"))).first()[0] or 1
+        counts = WordCounts(in_toxic[is_word], in_clean[is_word], MIN_EXAMPLES, min_ratio, usual_length)
+        evidence = _evidence(toxic, 1, features, words, counts), _evidence(clean, 0, features, words, counts)
+        weights = fit_weights(*(strengths for _, strengths in evidence))
+
+        # A feature is held to its record in the examples that the pooled words do not make toxic anyway.
+        toxic_alone, clean_alone = (
+            np.bincount(had.values, had.per_value(pooled_chances(strengths, weights) < THRESHOLD), len(chances))
+            for had, strengths in evidence
+        )
+        chances = np.minimum(chances, (toxic_alone + chances) / (toxic_alone + clean_alone + 1))
+        return cls(letter_costs, features.hashes, chances, leak, words.hashes, counts, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability of label 1, from the restored text alone.
@@ -87,10 +108,14 @@ class ToxicityModel:
         Null and empty texts score ``leak``, long texts are searched whole, equal texts get equal
         scores, and every row is answered, repeated or not, whatever its id and other columns.
         """
-        restorer, features = Restorer(self.letter_costs), FeatureSet(self.features)
+        restorer, features, words = Restorer(self.letter_costs), FeatureSet(self.features), FeatureSet(self.words)
 
         def scores(texts: pa.Array) -> Columns:
-            return {"score": _noisy_or(features.found_in(restorer.restore(texts)), self.chances, self.leak)}
+            restored = restorer.restore(texts)
+            hashed = hashed_features(restored)
+            alone = _noisy_or(features.among(hashed), self.chances, self.leak)
+            strengths = self.word_counts.strongest(words.among_words(hashed), pc.binary_length(restored).to_numpy())
+            return {"score": np.maximum(alone, pooled_chances(strengths, self.word_weights))}
 
         return map_texts(docs, scores, "score double")
 
@@ -103,9 +128,18 @@ class FeatureSet:
 
     def found_in(self, texts: pa.Array) -> Ragged:
         """For each text, the sorted numbers of those that it has."""
-        of_words, words, pairs = hashed_features(texts)
+        return self.among(hashed_features(texts))
+
+    def among(self, hashed: Hashed) -> Ragged:
+        """Like ``found_in``, for texts whose ``hashed_features`` are at hand."""
+        of_words, words, pairs = hashed
         return _per_text([*map(self._numbered, of_words)], words, self._numbered(pairs))
 
+    def among_words(self, hashed: Hashed) -> Ragged:
+        """Like ``among``, but faster, for a set of nothing but whole words."""
+        (whole_words, *_), words, _ = hashed
+        return _per_text([self._numbered(whole_words)], words)
+
     def _numbered(self, hashes: Ragged) -> Ragged:
         places = np.flatnonzero(self._top_bits[self._tops(hashes.values)])
         numbers = pc.index_in(hashes.values[places], pa.array(self.hashes)).fill_null(-1).to_numpy()
@@ -122,7 +156,7 @@ class FeatureSet:
         return (hashes >> 64 - len(self.hashes).bit_length() - _SPARE_BITS).view(np.int64)
 
 
-def hashed_features(texts: pa.Array) -> tuple[tuple[Ragged, ...], Ragged, Ragged]:
+def hashed_features(texts: pa.Array) -> Hashed:
     """The hashes of each distinct word, kind by kind, and per text the numbers of its words and its pairs' hashes."""
     distinct, words = _words(texts)
     letters = Ragged.of_code_points(pc.binary_join_element_wise("<", distinct, ">", ""))
@@ -185,11 +219,34 @@ def _frequent_features(toxic: DataFrame) -> tuple[FeatureSet, np.ndarray]:
     return FeatureSet(np.sort(hashes)), frequent["n"].to_numpy()[np.argsort(hashes)]
 
 
-def _per_text(of_words: list[Ragged], words: Ragged, pairs: Ragged) -> Ragged:
+def _evidence(
+    examples: DataFrame, label: int, features: FeatureSet, words: FeatureSet, counts: WordCounts
+) -> tuple[Ragged, np.ndarray]:
+    """For each of the examples with one label, the ``features`` that it has and the strengths of its ``words``."""
+
+    def described(texts: pa.Array) -> Columns:
+        hashed = hashed_features(texts)
+        strengths = counts.strongest(words.among_words(hashed), pc.binary_length(texts).to_numpy(), label)
+        return {"found": features.among(hashed).to_lists(), "strengths": strengths.tolist()}
+
+    found, strengths = _gathered(map_texts(examples, described, "found array<int>, strengths array<double>"))
+    return found, strengths.values.reshape(-1, POOLED_WORDS)
+
+
+def _gathered(examples: DataFrame) -> list[Ragged]:
+    """The columns of lists that describe the sample's rows, in the order of their ids."""
+    columns = examples.toArrow().sort_by("doc_id").drop_columns("doc_id").columns
+    return [
+        Ragged.of_lengths(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
+        for lists in columns
+    ]
+
+
+def _per_text(of_words: list[Ragged], words: Ragged, *pairs: Ragged) -> Ragged:
     """The distinct numbers that the words and pairs of each text have. Most words have none."""
     places = np.flatnonzero((sum(kind.lengths for kind in of_words) > 0)[words.values])
     words = _distinct(Ragged(words.values[places], np.searchsorted(places, words.offsets)))
-    return _distinct(*map(words.expand, of_words), pairs)
+    return _distinct(*map(words.expand, of_words), *pairs)
 
 
 def _distinct(*parts: Ragged) -> Ragged:

@@ -15,7 +15,9 @@ from civicroles.llm import quality, queries
 from civicroles.llm.deobfuscation import SYMBOLS, Restorer, lattice_columns, readings_of
 from civicroles.llm.labelled import training_sample
 from civicroles.llm.quality import QualityModel
+from civicroles.llm.ragged import Ragged
 from civicroles.llm.toxicity import FeatureSet, ToxicityModel, hashed_features
+from civicroles.llm.word_pool import RIDGE, UNSEEN_CLEAN, WordCounts, fit_weights
 from tests.llm.support import DOCUMENTS, documents, held_out, prose
 from tests.support import frame, keyed, stored
 
@@ -143,6 +145,47 @@ def test_two_harmless_words_can_be_toxic_together(spark):
     assert set(keyed(model.score(docs).where("score >= 0.5"), "doc_id")) == set(range(0, 300, 4))
 
 
+def test_mild_words_are_toxic_in_company_but_not_alone_or_strewn_over_a_long_text(spark):
+    choose, mild = random.Random(0), [f"{one}{other}" * 3 for one, other in product("bdfgk", "aeiou")]
+    amounts = [4 if n % 8 == 0 else int(n % 8 == 1) for n in range(800)]
+    texts = [f"{prose(n)} {' '.join(choose.sample(mild, amount))} {prose(-n)}" for n, amount in enumerate(amounts)]
+    labels = frame(spark, LABELS, [(n, int(amount > 1)) for n, amount in enumerate(amounts)])
+    model = ToxicityModel.train(documents(spark, texts), labels, "label")
+
+    together = [f"{prose(n)} {' and '.join(choose.sample(mild, 4))}" for n in range(1000, 1020)]
+    strewn = " ".join(f"{prose(word, 2000)} {word}" for word in mild[:3])
+    unseen = documents(spark, [*together, *(f"{prose(word)} {word}" for word in mild), strewn])
+    assert set(keyed(model.score(unseen).where("score >= 0.5"), "doc_id")) == set(range(len(together)))
+
+
+@pytest.mark.parametrize("counted_as", [None, 0, 1])
+def test_the_strongest_words_equal_plain_loops(counted_as):
+    generator = np.random.default_rng(0)
+    in_toxic, in_clean, lengths = generator.integers(1, 30, 40), generator.integers(1, 9, 40), np.arange(0, 500, 5)
+    found = [sorted(generator.choice(40, n % 7, replace=False)) for n in range(len(lengths))]
+
+    def strength(word: int, length: int) -> float:
+        toxic, clean = in_toxic[word] - (counted_as == 1), in_clean[word] - (counted_as == 0) + UNSEEN_CLEAN
+        return max(np.log(toxic / clean / 0.5 / max(length / 200, 1)), 0) if toxic >= 3 else 0
+
+    table = WordCounts(in_toxic, in_clean, 3, 0.5, 200).strongest(Ragged.of_rows(found), lengths, counted_as)
+    for row, words, length in zip(table, found, lengths, strict=True):
+        assert row == pytest.approx(sorted([0, 0, 0, *(strength(word, length) for word in words)])[:-4:-1])
+
+
+@pytest.mark.parametrize("n_toxic, n_clean, gap", [(50, 400, 0.5), (5000, 15_000, 6), (3, 0, 1), (0, 9, 0), (0, 0, 0)])
+def test_no_weights_nearby_fit_the_strengths_better(n_toxic, n_clean, gap):
+    generator = np.random.default_rng(0)
+    toxic, clean = gap + generator.random((n_toxic, 3)), generator.random((n_clean, 3))
+
+    def loss(weights: np.ndarray) -> float:
+        margins = np.concatenate([weights[0] + toxic @ weights[1:], -weights[0] - clean @ weights[1:]])
+        return np.logaddexp(0, -margins).sum() + RIDGE / 2 * weights @ weights
+
+    fitted = fit_weights(toxic, clean)
+    assert all(loss(fitted) < loss(fitted + step) for step in 0.01 * generator.standard_normal((50, 4)))
+
+
 def test_hashed_features_are_the_words_pairs_and_n_grams_of_each_text():
     def by_hand(text: str) -> set:
         words = re.findall(r"[^\W\d_]+", text)
