@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import constant
+from civicroles.functions.keys import opening_key
 from civicroles.functions.places import States
-from civicroles.operators import labels
+from civicroles.operators import dedup, labels
 from civicroles.operators.deactivation import deactivate_foreign, deactivate_placeless, expire
-from civicroles.operators.dedup import dedup_by_fingerprint, dedup_by_opening
-from civicroles.operators.rules import apply_rules
+from civicroles.operators.rules import apply_outcomes, apply_rules
 from civicroles.session import checkpoint
 from civicroles.sources.schemas import AUDIT_COLUMNS
 from civicroles.sources.scratch import Stage
@@ -33,21 +33,25 @@ def after_sync(
 ) -> DataFrame:
     """Expire, normalise, classify and de-duplicate.
 
-    Duplicates are found in a first pass over the columns that decide them, so whole rows are read
-    and written only once.
+    A first pass tries the cleanup rules and finds the duplicates. Its decisions are joined back, so no
+    text is searched for a rule twice, and whole rows are read and written only once.
     """
+    normalized = _expire_and_normalize(jobs, now, states).drop("rule_no")
+    findings = dedup.find_losers(apply_rules(normalized, cleanup_rules), opening_key(), "rule_no")
     return (
-        _expire_and_normalize(jobs, now, states, cleanup_rules)
+        dedup.with_findings(normalized, findings)
+        .transform(apply_outcomes, cleanup_rules)
         .transform(labels.classify_sectors, sector_rules)
         .transform(labels.classify_entry_levels)
-        .transform(dedup_by_opening)
+        .transform(dedup.deactivate_losers)
         .transform(_with_audit, *_SYNC_AUDIT)
     )
 
 
 def after_legacy_sync(jobs: DataFrame, now: datetime, states: States, cleanup_rules: Sequence[Row]) -> DataFrame:
     """The older chain: no sectors, entry flags or de-duplication, but placeless postings go."""
-    return _with_audit(deactivate_placeless(_expire_and_normalize(jobs, now, states, cleanup_rules)), *_SYNC_AUDIT)
+    typed = apply_rules(_expire_and_normalize(jobs, now, states), cleanup_rules)
+    return _with_audit(deactivate_placeless(typed), *_SYNC_AUDIT)
 
 
 def apply_pass(jobs: DataFrame, cleanup_rules: Sequence[Row], pass_no: int) -> DataFrame:
@@ -63,12 +67,12 @@ def overhaul(
     return (
         apply_pass(jobs, cleanup_rules, 1)
         .transform(labels.backfill_fingerprints)
-        .transform(dedup_by_fingerprint, "dedup_fingerprint")
+        .transform(dedup.dedup_by_fingerprint, "dedup_fingerprint")
         .transform(deactivate_foreign, "cleanup_non_us")
         .transform(apply_pass, cleanup_rules, 2)
         .transform(_with_audit, *audit)
         .transform(stage)
-        .transform(dedup_by_opening, "dedup_title_state")
+        .transform(dedup.dedup_by_opening, "dedup_title_state")
         .transform(apply_pass, cleanup_rules, 3)
         .transform(apply_pass, cleanup_rules, 4)
         .transform(apply_pass, cleanup_rules, 5)
@@ -96,13 +100,12 @@ def types_after_each_pass(overhauled: DataFrame) -> DataFrame:
     )
 
 
-def _expire_and_normalize(jobs: DataFrame, now: datetime, states: States, cleanup_rules: Sequence[Row]) -> DataFrame:
+def _expire_and_normalize(jobs: DataFrame, now: datetime, states: States) -> DataFrame:
     return (
         expire(jobs, now)
         .transform(labels.classify_experience_levels)
         .transform(labels.normalize_employment_types)
         .transform(labels.normalize_states, states)
-        .transform(apply_rules, cleanup_rules)
     )
 
 

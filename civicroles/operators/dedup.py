@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicroles.functions.expressions import any_of
 from civicroles.functions.keys import keep_order, opening_key
 from civicroles.functions.status import is_active
 from civicroles.functions.text import non_blank
@@ -19,13 +20,24 @@ def deactivate_duplicates(jobs: DataFrame, key: Column, step: str = "duplicate")
     The decision is made on a few short columns, and only the rows that lose are joined back. So
     ``jobs`` is read twice: stage it first if it is costly.
     """
-    active_key = F.when(is_active(), key)
-    keyed = computed_once(jobs.select("id", "source", "source_id", "created_at", active_key.alias("key")))
-    contenders = checkpoint(keyed.where("key is not null"))
+    kept_id = F.when(is_active() & key.isNotNull(), F.coalesce("_kept", "id"))
+    return deactivate_losers(with_findings(jobs, find_losers(jobs, key)).withColumn("kept_id", kept_id), step)
+
+
+def find_losers(jobs: DataFrame, key: Column, *noted: str) -> DataFrame:
+    """As findings, the active rows that lose against another with their key, and the id that is ``_kept`` instead.
+
+    Rows with a value in a ``noted`` column are listed with it, so that a costly one need not be computed again.
+    """
+    keyed = computed_once(jobs.select("id", *POSTING_KEY, "created_at", F.when(is_active(), key).alias("key"), *noted))
+    contenders = checkpoint(keyed.where(any_of(map(F.isnotnull, ["key", *noted]))))
     grouped = with_group_values(contenders, ["key"], {"_kept": lowest(keep_order(), "id")}, "id", min_rows=2)
-    losers = grouped.where("_kept != id").select("id", *POSTING_KEY, "_kept")
-    kept_id = F.when(active_key.isNotNull(), F.coalesce("_kept", "id"))
-    marked = with_findings(jobs, losers).withColumn("kept_id", kept_id)
+    findings = grouped.select("id", *POSTING_KEY, F.nullif("_kept", "id").alias("_kept"), *noted)
+    return findings.where(any_of(map(F.isnotnull, ["_kept", *noted])))
+
+
+def deactivate_losers(marked: DataFrame, step: str = "duplicate") -> DataFrame:
+    """Act on the findings of ``find_losers``, once ``with_findings`` has added them."""
     return deactivate(marked, F.col("_kept").isNotNull(), step).drop("_kept")
 
 
@@ -35,7 +47,7 @@ def with_findings(jobs: DataFrame, findings: DataFrame) -> DataFrame:
     The join is on the key by which the table is bucketed, so whole rows stay where they are.
     """
     found = findings.drop("id", *POSTING_KEY).columns
-    by_id = F.map_from_entries(F.collect_list(F.struct("id", F.struct(*found)))).alias("_by_id")
+    by_id = F.map_from_entries(F.collect_set(F.struct("id", F.struct(*found)))).alias("_by_id")
     joined = measured_join(jobs, findings.groupBy(*POSTING_KEY).agg(by_id), POSTING_KEY, how="left")
     return joined.select(jobs["*"], *(F.try_element_at("_by_id", "id")[name].alias(name) for name in found))
 

@@ -26,18 +26,19 @@ def apply_rules(jobs: DataFrame, rules: Sequence[Row], step: str = "rule") -> Da
     Adds the deciding ``rule_no``, and names ``step`` in ``typed_by`` or ``deactivated_by``.
     """
     rule_no = F.when(is_unknown(), first_match((_fits(rule), rule.rule_no) for rule in rules))
+    matched = _with_lowered_fields(jobs).withColumn("rule_no", rule_no.cast("bigint"))
+    return apply_outcomes(matched.drop(*map(_lowered, RULE_FIELDS)), rules, step)
+
+
+def apply_outcomes(jobs: DataFrame, rules: Sequence[Row], step: str = "rule") -> DataFrame:
+    """The cheap half of ``apply_rules``, for rows whose deciding ``rule_no`` is known."""
     outcomes = constant({rule.rule_no: rule.outcome for rule in rules}, "map<string,string>")
     outcome = F.col("_outcome")
-    decided = (
-        _with_lowered_fields(jobs)
-        .withColumn("rule_no", rule_no.cast("bigint"))
-        .withColumn("_outcome", F.try_element_at(outcomes, F.col("rule_no").cast("string")))
-        .withColumns({
-            "typed_by": record_step(jobs, "typed_by", outcome != DEACTIVATE, step),
-            "organization_type": F.when(outcome != DEACTIVATE, outcome).otherwise(F.col("organization_type")),
-        })
-    )
-    return deactivate(decided, outcome == DEACTIVATE, step).drop("_outcome", *map(_lowered, RULE_FIELDS))
+    decided = jobs.withColumn("_outcome", F.try_element_at(outcomes, F.col("rule_no").cast("string"))).withColumns({
+        "typed_by": record_step(jobs, "typed_by", outcome != DEACTIVATE, step),
+        "organization_type": F.when(outcome != DEACTIVATE, outcome).otherwise(F.col("organization_type")),
+    })
+    return deactivate(decided, outcome == DEACTIVATE, step).drop("_outcome")
 
 
 def count_rule_hits(jobs: DataFrame, rules: Sequence[Row]) -> DataFrame:

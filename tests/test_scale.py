@@ -60,6 +60,12 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+def test_the_cleanup_after_a_sync_searches_no_description_again(warehouse):
+    cleaned = maintenance.cleaned(warehouse, warehouse.read("jobs"), NOW)
+    scans = re.findall(r"ReadSchema: .*", plan(cleaned.select("id", "organization_type", "is_active")))
+    assert scans and not any("description" in scan for scan in scans)
+
+
 def test_group_values_reach_a_hot_key_in_many_tasks(skewed):
     grouped = skew.with_group_values(skewed, ["key"], {"rows": skew.row_count()}, "id")
     third = ROWS // 3
