@@ -7,7 +7,7 @@ follows can be redone from those two, and the next sync does so if this one stop
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, datetime, time, timezone
 from functools import partial
@@ -126,14 +126,25 @@ def _run(
         stamped = merged.withColumn("updated_at", F.greatest("updated_at", "earlier_stamp"))
         merged = deactivate(stamped, F.col("withdrawn"), "displaced").drop("withdrawn", "earlier_stamp")
         clean = partial(_cleaned, merger=merger, now=now, track_changes=track_changes)
-        written = write_changes(table, clean, tag, cleanup_metrics(), merged)
+        written, counted, blank = together(
+            lambda: write_changes(table, clean, tag, cleanup_metrics(), merged),
+            lambda: checkpoint(merger.run_records(pending)),
+            lambda: checkpoint(_blank_records(merger, pending, failures, now)),
+        )
+    _write_log(warehouse, table.latest(tag), counted, blank)
+    _, written.reports["job_stats"] = together(
+        lambda: merger.remember(pending, tag), lambda: report_stats(warehouse, now)
+    )
+    written.metrics["failed_feeds"] = sorted(failures)
+    return written
+
+
+def _blank_records(merger: Merger, pending: DataFrame, failures: Mapping[str, str], now: datetime) -> DataFrame:
+    """A record for each failed feed, and for every other one on each day of the sync, in case it brought nothing."""
     asked = [feed.name for feed in merger.feeds if feed.name not in failures]
     days = pending.agg(F.array_append(F.collect_set("run_date"), F.lit(day_of(now))).alias("days"))
     runs = days.select(F.explode("days").alias("run_date")).withColumn("source", F.explode(F.lit(asked)))
-    _settle(warehouse, [logbook.blank_records(runs, now), logbook.failure_records(warehouse, failures, now)])
-    written.metrics["failed_feeds"] = sorted(failures)
-    written.reports["job_stats"] = report_stats(warehouse, now)
-    return written
+    return logbook.blank_records(runs, now).unionByName(logbook.failure_records(merger.warehouse, failures, now))
 
 
 def _cleaned(jobs: DataFrame, merger: Merger, now: datetime, track_changes: bool) -> DataFrame:
@@ -146,7 +157,7 @@ def _cleaned(jobs: DataFrame, merger: Merger, now: datetime, track_changes: bool
     return upsert.with_change_type(cleaned(warehouse, jobs.withColumn("earlier", earlier), now))
 
 
-def _settle(warehouse: Warehouse, blank_records: Sequence[DataFrame] = ()) -> None:
+def _settle(warehouse: Warehouse) -> None:
     """If the last sync wrote ``jobs`` but is not yet in its ledger, write its changes, log and ledger."""
     pending = warehouse.table("pending_items")
     if not (noted := pending.latest()):
@@ -155,13 +166,14 @@ def _settle(warehouse: Warehouse, blank_records: Sequence[DataFrame] = ()) -> No
     if merger.ledger.latest(noted.tag) or not (merged := warehouse.table("jobs").latest(noted.tag)):
         return
     items = pending.read()
-    together(
-        lambda: logbook.write_records(warehouse, [merger.run_records(items)], blank_records),
-        lambda: _record_changes(warehouse, merged),
-    )
+    _write_log(warehouse, merged, merger.run_records(items))
     merger.remember(items, merged.tag)
 
 
+def _write_log(warehouse: Warehouse, merged: Version, counted: DataFrame, *blank: DataFrame) -> None:
+    together(lambda: logbook.write_records(warehouse, [counted], blank), lambda: _record_changes(warehouse, merged))
+
+
 def _record_changes(warehouse: Warehouse, merged: Version) -> None:
     if day := _tracked_day(merged):
         flagged = warehouse.spark.read.schema(SCHEMAS["sync_changes"]).parquet(merged.path)
