@@ -4,7 +4,8 @@ Only ids and short codes travel to the tables, once per route; see ``binary_code
 of one cell of a route for codes that are close, and returns just the rows that have such a partner, in packs
 that keep partners together. Only those rows fetch their vectors, which are compared in double precision. A
 pair counts on the first route on which it meets, and a task returns link counts and a spanning forest, never
-the pairs. A crowded cell is cut into blocks, and each pair of blocks is a tile of its own.
+the pairs. A crowded cell is cut into blocks, and each pair of blocks is a tile of its own. Routes are searched
+a few at a time, and Spark drops each such shuffle before the next, so the disk needed does not grow with their number.
 
 Equal vectors are searched once. Large clumps of near copies need no comparisons among themselves: all vectors
 within half the threshold angle of one centre are linked, by the triangle inequality. Such balls are sought in
@@ -12,21 +13,22 @@ the sample, but which vectors lie in them is decided for all rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from civicroles.llm.binary_codes import BinaryCoder, unit_length
 from civicroles.llm.corpus import bounded_sample
 from civicroles.llm.graphs import lowest_reachable
 from civicroles.llm.ragged import Ragged, ranges
+from civicroles.operators.frames import union_all
 from civicroles.operators.ranking import first_per_group
 from civicroles.operators.skew import lowest, measured_join, row_count, total, with_group_values
-from civicroles.session import checkpoint
+from civicroles.session import checkpoint, temporary_defaults
 
 THRESHOLD = 0.9
 RECALL = 0.99
@@ -34,12 +36,14 @@ SAMPLE_ROWS = 4_096
 # How many rows are expected in a bucket of a table and in a cell of a route, and at most in a block.
 BUCKET_ROWS, CELL_ROWS, BLOCK_ROWS = 16, 2**16, 2**17
 MIN_ROUTE_BITS = 4
+ROUTES_AT_ONCE = 5
 PACK_ROWS = 512
 PAIRS_AT_ONCE = 2**19
 MIN_BALL_SAMPLE = 4
 
 _NO_BALL = -1
 _TILE = ("route", "cell", "low", "high")
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def near_duplicates(
@@ -119,8 +123,11 @@ def _search(
     coded = vectors.mapInArrow(index, "node long, digest struct<one long, other int>, code array<long>, ball int")
     distinct = first_per_group(coded, ["node"], [F.desc("digest")]).drop("digest")
     indexed = checkpoint(distinct.join(nodes.select("node", "copies").hint("merge"), "node"))
-    tiles, columns = _tiles(indexed, coder, block_rows)
-    packed = checkpoint(tiles.applyInArrow(lambda tile: _packs(tile, coder), f"{columns}, pack long"))
+    routes = range(len(coder.routes))
+    packed = union_all(
+        _candidates(indexed, coder, routes[first:first + ROUTES_AT_ONCE], block_rows)
+        for first in routes[::ROUTES_AT_ONCE]
+    )
     fetched = packed.join(vectors_of(nodes.join(packed, "node", "semi")).hint("merge"), "node")
     compared = fetched.groupBy(*_TILE, "pack").applyInArrow(
         lambda pack: _rerank(pack, coder, dimensions, threshold), "node long, links long, other long"
@@ -142,16 +149,24 @@ def _ball_centres(sample: np.ndarray, ball_cosine: float) -> np.ndarray:
     return unit_length(np.reshape(centres, (-1, sample.shape[1])))
 
 
-def _tiles(indexed: DataFrame, coder: BinaryCoder, block_rows: int) -> tuple[GroupedData, str]:
-    """The entries of all routes, grouped by cell and by the pair of its blocks ``low`` and ``high``, and their columns.
+def _candidates(indexed: DataFrame, coder: BinaryCoder, routes: Sequence[int], block_rows: int) -> DataFrame:
+    """The ``_packs`` of all tiles of some routes. Once they are in the shared folder, no shuffle is needed for them."""
+    with temporary_defaults(indexed.sparkSession, _DROP_FINISHED_SHUFFLES):
+        tiles, columns = _tiles(indexed, coder, routes, block_rows)
+        return checkpoint(tiles.applyInArrow(lambda tile: _packs(tile, coder), f"{columns}, pack long"))
+
+
+def _tiles(indexed: DataFrame, coder: BinaryCoder, routes: Sequence[int], block_rows: int) -> tuple[GroupedData, str]:
+    """The entries of the routes, grouped by cell and by the pair of its blocks ``low`` and ``high``, and their columns.
 
     The blocks of a cell's largest ball come last and are not paired with each other.
     """
-    cells = (
-        F.hash(*(F.col("code")[word].bitwiseAND(bits) for word, bits in enumerate(mask.tolist())))
-        for mask in coder.routes
-    )
-    entries = indexed.select("*", F.posexplode(F.array(*cells)).alias("route", "cell"))
+
+    def entry(route: int) -> Column:
+        masked = (F.col("code")[word].bitwiseAND(bits) for word, bits in enumerate(coder.routes[route].tolist()))
+        return F.struct(F.lit(route).alias("route"), F.hash(*masked).alias("cell"))
+
+    entries = indexed.select("*", F.inline(F.array(*map(entry, routes))))
     in_ball = F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball"))
     sizes = entries.groupBy("route", "cell", "ball").count().groupBy("route", "cell").agg(
         F.sum("count").alias("size"), F.max(in_ball).alias("core")

@@ -105,3 +105,15 @@ def test_the_query_on_whole_tables(spark, data_dir):
     links = dict(zip(usable, (unit @ unit.T >= 0.9).sum(axis=1) - 1))
     expected = {row["vec_id"]: links.get(row["vec_id"], 0) for row in rows}
     assert keyed(queries.embedding_duplicates(spark, data_dir), "vec_id", "n_links") == expected
+
+
+def test_links_count_once_however_many_routes_are_searched_at_a_time(spark, monkeypatch):
+    generator = np.random.default_rng(7)
+    vectors = np.repeat(generator.standard_normal((40, 32)), 3, axis=0) + 0.3 * generator.standard_normal((120, 32))
+    embeddings = frame(spark, "vec_id long, embedding array<double>", enumerate(vectors.tolist()))
+    results, settings = [], spark.conf.getAll
+    for routes_at_once in (2, 1000):
+        monkeypatch.setattr(embedding_dedup, "ROUTES_AT_ONCE", routes_at_once)
+        results.append(keyed(embedding_dedup.near_duplicates(embeddings), "vec_id"))
+    assert results[0] == results[1] and {row["n_links"] for row in results[0].values()} == {0, 1, 2}
+    assert spark.conf.getAll == settings
