@@ -135,3 +135,19 @@ def test_among_thousands_of_employers_alike_ones_merge_and_a_small_unlike_one_st
     clustered = topics.cluster_unknowns(frame(spark, "jobs", rows).withColumn("organization_type", F.lit("unknown")))
     pairs = {(name.split()[0], number) for name, number in keyed(clustered, column="cluster_no").items()}
     assert len(pairs) == len({number for _, number in pairs}) == 501
+
+
+def test_a_wide_model_is_fitted_without_sparks_solver_and_agrees_with_it(spark, monkeypatch):
+    rows = [
+        job(str(n), description=f"the kind{n % 3} odd{n % 7} own{n}", sector="abc"[n % 3 if n % 5 else 0])
+        for n in range(200)
+    ]
+    examples = learning.SECTOR.examples(frame(spark, "jobs", [*rows, job("no text")]).coalesce(2))
+    expected = keyed(learning.SECTOR.predict(learning.SECTOR.fit(examples), examples))
+    monkeypatch.setattr(learning, "hash_width", lambda *_: 2**21)
+    monkeypatch.setattr(learning.LogisticRegression, "fit", lambda *_: pytest.fail("all weights are on the heap"))
+    model = learning.SECTOR.fit(examples)
+    found = keyed(learning.SECTOR.predict(model, examples))
+    assert model.stages[1].weights.size < 1000
+    assert mean(row["predicted_sector"] == expected[name]["predicted_sector"] for name, row in found.items()) >= 0.95
+    assert median(abs(row["confidence"] - expected[name]["confidence"]) for name, row in found.items()) < 0.02
