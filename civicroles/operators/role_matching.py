@@ -16,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from civicroles.operators.engagement import SUGGESTIONS, first_actions
 from civicroles.operators.frames import literal_rows, union_all
 from civicroles.operators.learning import HELD_OUT_ONE_IN, tagged
 from civicroles.operators.ranking import number_rows, top_per_group
-from civicroles.operators.skew import measured_join
+from civicroles.operators.skew import counted_join, measured_join
 from civicroles.session import checkpoint
 
 ALS_SETTINGS = {"rank": 32, "maxIter": 8, "regParam": 0.1, "alpha": 4.0}
@@ -34,7 +35,11 @@ ALS_SETTINGS = {"rank": 32, "maxIter": 8, "regParam": 0.1, "alpha": 4.0}
 APPLIED_WEIGHT, SAVED_WEIGHT, TRAIT_WEIGHT = 1.5, 1.0, 0.25
 RATINGS_PER_BLOCK = 2_000_000
 BLOCK_POSTINGS = 512
-LOT_SUBSCRIBERS = 4_096
+SHELF_BLOCKS = 256
+LOT_SUBSCRIBERS = 65_536
+
+# Keeps rounding from ending a search too early.
+_MARGIN = 1e-9
 
 
 class Vectors(NamedTuple):
@@ -70,14 +75,15 @@ def learn_vectors(chosen: DataFrame, subscribers: DataFrame, jobs: DataFrame, st
         F.concat(F.lit("state:"), state_code("location_state", states)),
         *(F.concat(F.lit(f"{name}:"), name) for name in ("sector", "organization_type")),
     )
-    described = measured_join(
+    described = counted_join(
         chosen, jobs.select(F.col("id").alias("job_id"), traits.alias("traits")), ["job_id"], "subscriber_id"
     )
     stated = F.concat(*(tagged(name, F.coalesce(name, F.array())) for name in ("gov_levels", "func_areas")))
     weight = F.when(F.col("applied_at").isNull(), SAVED_WEIGHT).otherwise(APPLIED_WEIGHT)
+    things = F.posexplode(F.array_prepend("traits", F.concat(F.lit("job:"), "job_id"))).alias("pos", "thing")
+    own_weight = F.when(F.col("pos") == 0, weight).alias("weight")
     signals = union_all([
-        described.select("subscriber_id", F.concat(F.lit("job:"), "job_id").alias("thing"), weight.alias("weight")),
-        described.select("subscriber_id", F.explode("traits").alias("thing")),
+        described.select("*", things).select("subscriber_id", "thing", own_weight),
         subscribers.select("subscriber_id", F.explode(F.array_distinct(stated)).alias("thing")),
     ]).dropna(subset="thing").fillna({"weight": TRAIT_WEIGHT})
     ratings = checkpoint(signals.groupBy("subscriber_id", "thing").agg(F.sum("weight").alias("rating")))
@@ -86,8 +92,10 @@ def learn_vectors(chosen: DataFrame, subscribers: DataFrame, jobs: DataFrame, st
         for key, number in (("subscriber_id", "user"), ("thing", "item"))
     )
     if blocks := -(-ratings.count() // RATINGS_PER_BLOCK):
-        numbered = measured_join(measured_join(ratings, users, ["subscriber_id"], "thing"), items, ["thing"], "user")
-        als = ALS(implicitPrefs=True, seed=0, numUserBlocks=8 * blocks, numItemBlocks=8 * blocks, **ALS_SETTINGS)
+        by_item = checkpoint(counted_join(ratings, items, ["thing"], "subscriber_id").drop("thing"))
+        numbered = counted_join(by_item, users, ["subscriber_id"], "item")
+        # A vector is sent to every block that needs it, and each checkpoint frees the shuffles before it.
+        als = ALS(implicitPrefs=True, seed=0, checkpointInterval=2, **ALS_SETTINGS).setNumBlocks(max(8, blocks))
         model = als.fit(checkpoint(numbered.select("user", "item", "rating").orderBy("user", "item")))
         factors = model.userFactors, model.itemFactors
     else:
@@ -104,35 +112,36 @@ def best_scores(
 ) -> Matches:
     """Each reader's ``limit`` highest inner products with offers that they have not ``chosen``; ties by id.
 
-    Each pass takes twice as many blocks as the one before. A task compares one block with one lot of readers.
+    Each pass takes twice as many shelves of blocks as the one before. A task walks one lot of readers along one
+    shelf, and gives out only the scores that reach a reader's ``bar``, the last score of their list so far.
     """
+    context, shelf = readers.sparkSession.sparkContext, block * SHELF_BLOCKS
     ranked = number_rows(offers.withColumn("length", _length()), [F.desc("length"), "job_id"], "place")
-    offers = checkpoint(ranked.withColumn("block", F.expr(f"(place - 1) div {block}")))
-    seen = measured_join(chosen, offers.select("job_id", "block", "place"), ["job_id"], "subscriber_id")
-    seen = checkpoint(seen.groupBy("subscriber_id", "block").agg(F.collect_list("place").alias("seen")))
+    offers = checkpoint(ranked.withColumn("shelf", F.expr(f"(place - 1) div {shelf}")))
+    seen = counted_join(chosen, offers.select("job_id", "shelf", "place"), ["job_id"], "subscriber_id")
+    seen = checkpoint(seen.groupBy("subscriber_id", "shelf").agg(F.collect_list("place").alias("seen")))
     schema = "subscriber_id bigint, job_id string, score double"
     best = literal_rows(readers.sparkSession, [], f"{schema}, pos int")
-    waiting, everybody, offered = readers, readers.count(), offers.count()
-    first, scored = 0, 0
-    while first * block < offered and (count := waiting.count()):
-        last, lots = min(2 * first, (offered - 1) // block), count // LOT_SUBSCRIBERS + 1
+    waiting, everybody, offered = readers.withColumn("bar", F.lit(-np.inf)), readers.count(), offers.count()
+    first, scored = 0, context.accumulator(0)
+    while first * shelf < offered and (count := waiting.count()):
+        last = min(2 * first, (offered - 1) // shelf)
+        busying_all_cores = min(count // block, context.defaultParallelism // (last + 1 - first))
+        lots, is_due = max(count // LOT_SUBSCRIBERS + 1, busying_all_cores), F.col("shelf").between(first, last)
         asking = waiting.select(
             "*", F.pmod(F.hash("subscriber_id"), F.lit(lots)).alias("lot"),
-            F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last))).alias("block"),
-        ).join(seen.hint("merge"), ["subscriber_id", "block"], "left")
-        blocks = offers.where(F.col("block").between(first, last))
-        blocks = blocks.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
-        tiles = asking.groupBy("block", "lot").cogroup(blocks.groupBy("block", "lot"))
-        found = best.drop("pos").union(tiles.applyInArrow(_scorer(limit), schema))
+            F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last))).alias("shelf"),
+        ).join(seen.where(is_due).hint("merge"), ["subscriber_id", "shelf"], "left")
+        shelves = offers.where(is_due).withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+        tiles = asking.groupBy("shelf", "lot").cogroup(shelves.groupBy("shelf", "lot"))
+        found = best.drop("pos").union(tiles.applyInArrow(_scorer(limit, block, scored), schema))
         best = checkpoint(top_per_group(found, ["subscriber_id"], [F.desc("score"), "job_id"], limit))
-        scored += count * (min((last + 1) * block, offered) - first * block)
         first = last + 1
-        longest = offers.where(F.col("block") >= first).agg(F.max("length")).first()[0] or 0.0
+        longest = offers.where(F.col("shelf") >= first).agg(F.max("length")).first()[0] or 0.0
         bars = best.where(F.col("pos") == limit).select("subscriber_id", "score")
-        # The margin keeps rounding from ending a search too early.
-        may_improve = F.col("score").isNull() | (_length() * longest * (1 + 1e-9) >= F.col("score"))
-        waiting = checkpoint(waiting.join(bars, "subscriber_id", "left").where(may_improve).drop("score"))
-    return Matches(best.select("subscriber_id", "pos", "job_id", "score"), scored / max(everybody * offered, 1))
+        barred = waiting.join(bars, "subscriber_id", "left").withColumn("bar", F.coalesce("score", "bar"))
+        waiting = checkpoint(barred.where(_length() * longest * (1 + _MARGIN) >= F.col("bar")).drop("score"))
+    return Matches(best.select("subscriber_id", "pos", "job_id", "score"), scored.value / max(everybody * offered, 1))
 
 
 def held_out_recall(
@@ -167,22 +176,49 @@ def _length() -> Column:
     return F.expr("sqrt(aggregate(vector, 0D, (total, value) -> total + double(value) * value))")
 
 
-def _scorer(limit: int) -> Callable:
+def _scorer(limit: int, block: int, scored: Accumulator) -> Callable:
     """A closure, which reaches executors by value: they need not have this package installed."""
 
     def matrix(rows: pa.Table) -> np.ndarray:
         return pc.list_flatten(rows["vector"]).to_numpy().astype(float).reshape(len(rows), -1)
 
+    def walk(readers: pa.Table, offers: pa.Table, vectors: np.ndarray, id_order: np.ndarray) -> pa.Table:
+        own, bars, seen = matrix(readers), readers["bar"].to_numpy().copy(), readers["seen"].combine_chunks()
+        seen_by, lengths = seen.value_parent_indices().to_numpy(), np.linalg.norm(own, axis=1)
+        seen_in, seen_at = np.divmod(seen.flatten().to_numpy() - offers["place"][0].as_py(), block)
+        best, places = np.full((len(own), limit), -np.inf), np.zeros((len(own), limit), int)
+        for start in range(0, len(vectors), block):
+            reach = lengths * offers["length"][start].as_py()
+            is_waiting = reach * (1 + _MARGIN) >= bars
+            if not len(rows := np.flatnonzero(is_waiting)):
+                break
+            products = own[rows] @ vectors[start:start + block].T
+            scored.add(products.size)
+            known = (seen_in == start // block) & is_waiting[seen_by]
+            products[np.searchsorted(rows, seen_by[known]), seen_at[known]] = -np.inf
+            gains = products.max(axis=1) >= (bars - _MARGIN * reach)[rows]
+            rows, products, cut = rows[gains], products[gains], max(products.shape[1] - limit, 0)
+            floors = np.maximum(bars[rows], np.partition(products, cut)[:, cut]) - _MARGIN * reach[rows]
+            gainers, new = np.nonzero((products >= floors[:, None]) & (products > -np.inf))
+            # Summed in one fixed order, equal vectors get equal scores whatever the shape of their block.
+            exact = (own[rows[gainers]] * vectors[start + new]).cumsum(axis=1)[:, -1]
+            owners = np.append(rows.repeat(limit), rows[gainers])
+            scores, columns = np.append(best[rows], exact), np.append(places[rows], start + new)
+            order = np.lexsort((id_order[columns], -scores, owners))
+            kept = order[np.searchsorted(owners[order], rows)[:, None] + np.arange(limit)]
+            best[rows], places[rows] = scores[kept], columns[kept]
+            bars = np.maximum(bars, best[:, -1])
+        filled = best > -np.inf
+        subscribers = readers["subscriber_id"].take(filled.nonzero()[0])
+        postings = offers["job_id"].take(places[filled])
+        return pa.table({"subscriber_id": subscribers, "job_id": postings, "score": best[filled]})
+
     def score(readers: pa.Table, offers: pa.Table) -> pa.Table:
-        offers, rows, columns, scores = offers.sort_by("job_id"), np.empty(0, int), np.empty(0, int), np.empty((0, 0))
-        if len(readers):
-            scores, places = matrix(readers) @ matrix(offers).T, offers["place"].to_numpy()
-            seen = readers["seen"].combine_chunks()
-            scores[seen.value_parent_indices(), np.argsort(places)[seen.flatten().to_numpy() - places.min()]] = -np.inf
-            highest = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
-            rows, ranks = np.nonzero(np.take_along_axis(scores, highest, axis=1) > -np.inf)
-            columns = highest[rows, ranks]
-        ids = {"subscriber_id": readers["subscriber_id"].take(rows), "job_id": offers["job_id"].take(columns)}
-        return pa.table({**ids, "score": scores[rows, columns]})
+        if not len(readers):
+            ids = {"subscriber_id": readers["subscriber_id"], "job_id": offers["job_id"][:0]}
+            return pa.table({**ids, "score": np.empty(0)})
+        offers = offers.sort_by("place").combine_chunks()
+        shelf = offers, matrix(offers), pc.rank(offers["job_id"]).to_numpy()
+        return pa.concat_tables(walk(readers.slice(start, block), *shelf) for start in range(0, len(readers), block))
 
     return score

@@ -57,3 +57,24 @@ def test_without_actions_there_are_no_matches(spark, tmp_path):
 def test_learned_matches_foresee_more_hidden_choices_than_the_other_lists(spark, data_root):
     recall = keyed(queries.match_recall(spark, str(data_root / "sf0.1")), "method", "recall")
     assert recall["learned_matches"] > recall["suggested_postings"] > recall["job_fit_score"] > 0
+
+
+def test_many_blocks_take_few_passes_and_ties_across_them_go_by_id(spark, monkeypatch):
+    vectors = np.random.default_rng(1).integers(-3, 4, (600, 3))
+    readers = frame(spark, "subscriber_id long, vector array<float>", [(0, [0, 0, 0]), (1, [1, -1, 2])])
+    named = ((f"{n:03}", vector) for n, vector in enumerate(vectors.tolist()))
+    offers = frame(spark, "job_id string, vector array<float>", named)
+    passes = []
+
+    def counted(*args, top=role_matching.top_per_group):
+        passes.append(args)
+        return top(*args)
+
+    monkeypatch.setattr(role_matching, "top_per_group", counted)
+    matches = role_matching.best_scores(readers, offers, frame(spark, "subscriber_id long, job_id string", []), block=1)
+    assert len(passes) == 2
+    assert tuples(matches.lists) == {
+        (reader, pos, f"{n:03}", scores[n])
+        for reader, scores in enumerate([np.zeros(600), vectors @ [1, -1, 2]])
+        for pos, n in enumerate(np.argsort(-scores, kind="stable")[:10], 1)
+    }

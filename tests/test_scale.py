@@ -217,3 +217,13 @@ def test_no_long_text_is_read_and_no_pairs_are_tried(session, warehouse, query):
     explained = plan(query(session, warehouse))
     assert not re.search("ReadSchema: .*(description|payload|raw_data)", explained)
     assert not re.search("Cartesian|NestedLoop|EvalPython", explained)
+
+
+def test_a_counted_join_equals_a_plain_one_and_salts_only_hot_keys(session, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    lookup = session.range(20).selectExpr("int(id div 2) as key", "id as value")
+    assert 2 / 3 <= skewed.where(skew.is_hot(skewed, ["key"])).count() / ROWS < 0.67
+    for how in ("inner", "left"):
+        counted, plain = skew.counted_join(skewed, lookup, ["key"], "id", how), skewed.join(lookup, "key", how)
+        assert counted.exceptAll(plain).isEmpty() and counted.count() == plain.count()
+        assert largest_share(counted) < 0.15 < largest_share(plain)
