@@ -7,6 +7,9 @@ Expectation maximisation (Winkler, 1988) fits the weights to those counts, witho
 make a match are then join keys, and a record is linked to one representative of its partners. So the work is
 linear in the records however large a block is, and no partner is left out.
 
+A record has dozens of such keys. They are formed only after the records of a block have met in one task, so
+they are not shuffled, except those of a block that is too large for one task.
+
 A set of fields is a bit mask, with the evidence in the low bits.
 """
 
@@ -21,14 +24,15 @@ from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import constant
 from civicroles.operators.components import connected_components
-from civicroles.operators.frames import literal_rows
+from civicroles.operators.frames import literal_rows, union_all
 from civicroles.operators.ranking import first_per_group
-from civicroles.operators.skew import measured_join, row_count, with_group_values
+from civicroles.operators.skew import counted_join, highest, plain_and_hot_groups, row_count
 from civicroles.session import checkpoint
 
 # What is believed before any pair is seen, and how many pairs that belief is worth.
 MATCHES_AGREE, OTHERS_AGREE, MATCH_SHARE, BELIEF_PAIRS = 0.9, 0.1, 0.1, 10
 TOLERANCE = 1e-6
+RECORDS_PER_TASK = 20_000
 
 
 class Pattern(NamedTuple):
@@ -74,11 +78,7 @@ class Linker:
         A pair counts as 1 / (n - 1) in a block of n records with equal anchors. A block thus weighs as much
         as its records, and the pairs of one huge block do not drown all others.
         """
-        blocked = self._probed(self._with_known(records), self._blocks()).select("*", self._key().alias("block"))
-        sized = with_group_values(blocked, ["block"], {"size": row_count()}, "id", min_rows=2).where("size > 1")
-        entries = self._probed(sized, list(_subsets(self._evidence_mask)))
-        classes = entries.groupBy("probe", "size", self._key().alias("key"), "known").count()
-        groups = classes.groupBy("probe", "size", "key").agg(F.expr("collect_list(struct(known, count)) as classes"))
+        groups = union_all(map(self._classes, self._blocked(records)))
         pairs = "one.count / (size - 1) * if(one = other, (one.count - 1) / 2, other.count)"
         at_least = (
             groups.select("*", F.explode("classes").alias("one")).select("*", F.explode("classes").alias("other"))
@@ -138,13 +138,20 @@ class Linker:
             if not any((shared, agreeing ^ less) in matches for less in _subsets(agreeing) if less.bit_count() == 1)
         }
         known = self._with_known(records)
-        entries = checkpoint(self._probed(known, probes).select(self._key().alias("key"), "known", "id"))
-        classes = entries.groupBy("key", "known").agg(F.min("id").alias("other"), F.count("*").alias("records"))
-        shared = classes.withColumn("records", F.expr("sum(records) over (partition by key)")).where("records > 1")
-        met = measured_join(entries, shared.select("key", "other"), ["key"], "id").where("id != other")
-        own = known.hint("merge")
+        gathered, crowded = (self._entries(part, probes) for part in self._blocked(records))
+        near = gathered.withColumn("other", F.expr("min(id) over (partition by block, key, known)"))
+        near = near.withColumn("others", F.expr("collect_set(other) over (partition by block, key)"))
+        met = near.where("at_home").select("id", F.explode("others").alias("other"))
+        if not (crowded := checkpoint(crowded)).isEmpty():
+            classes = crowded.groupBy("key", "known").agg(
+                F.min("id").alias("other"), F.count("*").alias("records"), F.max("at_home").alias("asked")
+            )
+            is_needed = F.expr("sum(records) over (partition by key) > 1 and max(asked) over (partition by key)")
+            shared = classes.withColumn("needed", is_needed).where("needed").select("key", "other")
+            met = met.union(counted_join(crowded.where("at_home"), shared, ["key"], "id").select("id", "other"))
+        own = checkpoint(met.where("id != other").distinct().join(known.hint("merge"), "id"))
         partners = known.select(F.col("id").alias("other"), F.struct("known", *self.fields).alias("theirs"))
-        pairs = measured_join(met.select("id", "other").distinct().join(own, "id"), partners, ["other"], "id")
+        pairs = counted_join(own, partners, ["other"], "id")
         compared = pairs.select(
             F.col("id").alias("node"), "other", F.col("other").alias("partner"),
             F.shiftright("known", len(self.evidence)).alias("anchors"),
@@ -156,6 +163,32 @@ class Linker:
         matching = literal_rows(records.sparkSession, rows, "shared int, agreeing int, log_odds double")
         return compared.join(F.broadcast(matching), ["shared", "agreeing"])
 
+    def _blocked(self, records: DataFrame) -> list[DataFrame]:
+        """Each record in each of its blocks, with their ``size``: those that lie in one task, and the crowded ones.
+
+        A record is ``at_home`` in the block of all its anchors. Two records are compared in the block of the
+        anchors that they share, which is the home of one of them, so a block that is nobody's home has no pairs.
+        """
+        blocked = self._probed(self._with_known(records), self._blocks()).withColumns({
+            "block": self._key(), "at_home": F.expr(f"known & {~self._evidence_mask} = probe")
+        })
+        tasks = max(records.sparkSession.sparkContext.defaultParallelism, records.count() // RECORDS_PER_TASK)
+        figures = {"size": row_count(), "is_home": highest("at_home")}
+        parts = plain_and_hot_groups(blocked, ["block"], figures, "id", tasks)
+        return [part.where("size > 1 and is_home") for part in parts]
+
+    def _classes(self, blocked: DataFrame) -> DataFrame:
+        """For each set of records that agree in a ``probe``: how many have each set of ``known`` fields."""
+        entries, group = self._probed(blocked, list(_subsets(self._evidence_mask))), ["block", "probe", "size", "key"]
+        classes = entries.withColumn("key", self._key()).groupBy(*group, "known").count()
+        return classes.groupBy(group).agg(F.expr("collect_list(struct(known, count)) as classes"))
+
+    def _entries(self, blocked: DataFrame, probes: Collection[int]) -> DataFrame:
+        """The ``key`` of each record under each of the probes that have its block's anchors."""
+        probed = self._probed(blocked.withColumns({"anchors": F.col("probe"), "probe": F.lit(0)}), probes)
+        own = probed.where(f"probe & {~self._evidence_mask} = anchors")
+        return own.select("block", self._key().alias("key"), "known", "at_home", "id")
+
     def _with_known(self, records: DataFrame) -> DataFrame:
         return records.withColumns({"known": self._mask(F.isnotnull), "probe": F.lit(0)})
 
@@ -212,7 +245,8 @@ def _relabel(components: DataFrame) -> Callable[[DataFrame, str, str], DataFrame
     """A function that replaces the nodes in a column by their components, spreading hot ones by another column."""
 
     def relabelled(rows: DataFrame, column: str, spread_by: str) -> DataFrame:
-        joined = measured_join(rows, components.withColumnRenamed("node", column), [column], spread_by, "left")
+        named = components.withColumnRenamed("node", column)
+        joined = counted_join(checkpoint(rows), named, [column], spread_by, "left")
         return joined.withColumn(column, F.coalesce("component", column)).drop("component")
 
     return relabelled

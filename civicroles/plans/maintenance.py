@@ -99,7 +99,9 @@ def link_openings(warehouse: Warehouse) -> Written:
     def keep_one(rows: DataFrame) -> DataFrame:
         return deactivation.deactivate(dedup.with_findings(rows, losers), F.col("kept_id").isNotNull(), "duplicate")
 
-    written = write_changes(table, keep_one, "openings", {"deactivated": deactivated_by("duplicate")})
+    with staging(warehouse.spark) as stage:
+        metrics = {"deactivated": deactivated_by("duplicate")}
+        written = write_changes(table.with_dealt_seed(stage), keep_one, "openings", metrics)
     quality = openings.measure_quality(jobs, linked.postings)
     return warehouse.with_reports(written, openings=linked.postings, link_weights=linked.weights, link_quality=quality)
 
