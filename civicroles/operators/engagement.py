@@ -15,7 +15,7 @@ from civicroles.functions.places import States, state_code
 from civicroles.functions.status import closes_soon, is_active, is_open
 from civicroles.functions.text import or_empty
 from civicroles.operators.ranking import number_rows, top_per_group
-from civicroles.operators.skew import measured_join, salted_join
+from civicroles.operators.skew import counted_join, measured_join, salted_join
 from civicroles.session import checkpoint
 
 SAVED, APPLIED = "saved", "applied"
@@ -98,7 +98,7 @@ def suggest_postings(
     ))
     readers = subscribers.where(is_active()).select("subscriber_id")
     chosen = checkpoint(first_actions(actions, readers).select("subscriber_id", "job_id"))
-    described = checkpoint(salted_join(chosen, postings.drop("title"), ["job_id"], "subscriber_id"))
+    described = checkpoint(counted_join(chosen, postings.drop("title"), ["job_id"], "subscriber_id"))
 
     def counts(trait: str) -> DataFrame:
         return described.dropna(subset=trait).groupBy("subscriber_id", trait).agg(F.count("*").alias(f"in_{trait}"))
@@ -118,7 +118,7 @@ def suggest_postings(
     )
 
     def scored_at(rows: DataFrame, place: str) -> DataFrame:
-        offered = measured_join(rows.withColumn("place", F.expr(place)), offers, [*traits, "place"], "subscriber_id")
+        offered = counted_join(rows.withColumn("place", F.expr(place)), offers, [*traits, "place"], "subscriber_id")
         return offered.withColumn("score", F.expr("in_sector * in_state * (chosen_by + 1)"))
 
     # A ranking that reaches its depth fills the list by itself, so nothing below its last score can get in.

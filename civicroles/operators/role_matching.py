@@ -159,11 +159,12 @@ def held_out_recall(
     choices = first_actions(actions.where(is_hidden), subscribers.where(is_active()).select("subscriber_id"))
     pair = ["subscriber_id", "job_id"]
     hidden = checkpoint(measured_join(choices, _open_postings(jobs, now), ["job_id"], "subscriber_id").select(pair))
+    # Each method is counted before the next begins, so that Spark can free its shuffles and checkpoints.
     return union_all(
-        hidden.join(suggest(actions.where(~is_hidden)).select(*pair, "pos"), pair, "left").agg(
+        checkpoint(hidden.join(suggest(actions.where(~is_hidden)).select(*pair, "pos"), pair, "left").agg(
             F.lit(name).alias("method"), F.count("*").alias("hidden"), F.count("pos").alias("hits"),
             F.try_divide(F.count("pos"), F.count("*")).alias("recall"),
-        )
+        ))
         for name, suggest in methods.items()
     )
 

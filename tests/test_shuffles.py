@@ -57,3 +57,12 @@ def test_linkage_shuffles_the_keys_of_crowded_blocks_only(session, shuffles, mon
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
     assert linker.count_patterns(table) == pytest.approx(counts)
     assert tuples(linker._links(table, matches).select("node", "other")) == links and moving(shuffles, "key")
+
+
+def test_suggestions_repeat_no_posting_for_salts_unless_it_is_hot(session, shuffles):
+    jobs = frame(session, "jobs", [job(name, sector="legal", location_state="IL") for name in "abc"])
+    actions = frame(session, "job_actions", [{"subscriber_id": 1, "job_id": "a", "action": "saved", "acted_at": NOW}])
+    subscribers = frame(session, "subscribers", [{"subscriber_id": 1, "is_active": True}])
+    suggested = engagement.suggest_postings(actions, subscribers, jobs, STATES, NOW).checkpoint()
+    assert keyed(suggested, "pos", "job_id") == {1: "b", 2: "c"}
+    assert moving(shuffles, "sector") and not moving(shuffles, "sector", "_salt")
