@@ -66,3 +66,22 @@ def test_suggestions_repeat_no_posting_for_salts_unless_it_is_hot(session, shuff
     suggested = engagement.suggest_postings(actions, subscribers, jobs, STATES, NOW).checkpoint()
     assert keyed(suggested, "pos", "job_id") == {1: "b", 2: "c"}
     assert moving(shuffles, "sector") and not moving(shuffles, "sector", "_salt")
+
+
+def test_products_of_common_terms_are_not_joined_and_give_the_same_clusters(spark, monkeypatch):
+    rows = [
+        job(f"{trade} {n}", organization=f"Name{trade}x{n} Trade{trade} Works{trade}", description=f"the task{n}",
+            organization_type="unknown")
+        for trade in range(4) for n in range(4)
+    ]
+    joined = []
+
+    def counted(packed, rare, centres, nearest=topics._nearest):
+        joined.append(rare.count())
+        return nearest(packed, rare, centres)
+
+    monkeypatch.setattr(topics, "_nearest", counted)
+    clustered = keyed(topics.cluster_unknowns(frame(spark, "jobs", rows)))
+    assert {row["cluster_size"] for row in clustered.values()} == {4} and set(joined) == {0}
+    monkeypatch.setattr(topics, "COMMON_TERMS", 3)
+    assert keyed(topics.cluster_unknowns(frame(spark, "jobs", rows))) == clustered and joined[-1] > 0
