@@ -92,11 +92,17 @@ class _Reader(MLReader):
         return SoftmaxModel(table["feature"].to_numpy()[1:], np.ascontiguousarray(weights.T))
 
 
-def fit(regression: LogisticRegression, rows: DataFrame, width: int, classes: int) -> Transformer:
-    """Fit ``regression`` to rows whose ``features`` are sparse vectors of ones, ``width`` long."""
+def fit(regression: LogisticRegression, rows: DataFrame, width: int, classes: int) -> SoftmaxModel:
+    """Fit ``regression`` to rows whose ``features`` are sparse vectors of ones, ``width`` long.
+
+    Spark's own model is not used for scoring: with mostly unused features it walks through all weights for each row.
+    """
     if width * classes > MAX_HEAP_WEIGHTS:
         return _fit_wide(regression, rows, classes)
-    return regression.fit(rows)
+    model = regression.fit(rows)
+    weights, intercepts = model.coefficientMatrix.toArray(), np.nan_to_num(model.interceptVector.toArray())
+    used = np.flatnonzero(weights.any(axis=0))
+    return SoftmaxModel(used, np.column_stack([intercepts, weights[:, used]]), Summary(model.summary.totalIterations))
 
 
 def _fit_wide(regression: LogisticRegression, rows: DataFrame, classes: int) -> SoftmaxModel:

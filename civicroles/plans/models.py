@@ -3,19 +3,20 @@
 from pyspark.ml import PipelineModel
 
 from civicroles.operators.learning import Learner
-from civicroles.session import checkpoint
+from civicroles.sources.scratch import staging
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
 
 
 def train(warehouse: Warehouse, learner: Learner) -> Written:
     """Save a new version of ``models/<name>``, and write its predictions with their held-out quality."""
-    examples = checkpoint(learner.examples(warehouse.read_spread("jobs")))
-    model = learner.fit(examples)
-    warehouse.table(f"models/{learner.name}").save(model.save)
-    predictions = warehouse.table(f"predictions/{learner.name}")
-    metrics = {**learner.quality(), **learner.convergence(model)}
-    return predictions.replace(learner.predict(model, examples), "train", metrics)
+    with staging(warehouse.spark) as stage:
+        examples = stage(learner.examples(warehouse.read_spread("jobs")))
+        model = learner.fit(examples)
+        warehouse.table(f"models/{learner.name}").save(model.save)
+        predictions = warehouse.table(f"predictions/{learner.name}")
+        metrics = {**learner.quality(), **learner.convergence(model)}
+        return predictions.replace(learner.predict(model, examples), "train", metrics)
 
 
 def score(warehouse: Warehouse, learner: Learner) -> Written:

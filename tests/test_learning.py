@@ -151,3 +151,19 @@ def test_a_wide_model_is_fitted_without_sparks_solver_and_agrees_with_it(spark,
     assert model.stages[1].weights.size < 1000
     assert mean(row["predicted_sector"] == expected[name]["predicted_sector"] for name, row in found.items()) >= 0.95
     assert median(abs(row["confidence"] - expected[name]["confidence"]) for name, row in found.items()) < 0.02
+
+
+def test_scoring_looks_up_a_rows_own_weights_and_gives_sparks_probabilities(spark, monkeypatch):
+    rows = [job(str(n), title=f"kind{n % 2} own{n}", organization_type=("state", "local")[n % 2]) for n in range(60)]
+    examples, fitted = learning.ORG_TYPE.examples(frame(spark, "jobs", [*rows, job("no text")]).coalesce(1)), []
+
+    def noted(self, hashed, fit=learning.LogisticRegression.fit):
+        fitted.append(fit(self, hashed))
+        return fitted[0]
+
+    monkeypatch.setattr(learning.LogisticRegression, "fit", noted)
+    model = learning.ORG_TYPE.fit(examples)
+    by_spark = fitted[0].transform(model.stages[0].transform(examples))
+    expected = {row.id: max(row.probability) for row in by_spark.collect()}
+    monkeypatch.setattr(type(fitted[0]), "transform", lambda *_: pytest.fail("each row walks through all weights"))
+    assert keyed(learning.ORG_TYPE.predict(model, examples), column="confidence") == pytest.approx(expected, abs=1e-6)
