@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from civicroles.functions.expressions import any_of
 from civicroles.operators import field_errors, ingest, monitoring, pages
-from civicroles.operators.frames import replace_rows
+from civicroles.operators.frames import replace_rows, union_all
 from civicroles.operators.ranking import number_rows
 from civicroles.session import temporary_defaults, together
 from civicroles.sources import providers
 from civicroles.sources.feeds import ALL_FEEDS, Feed, feed_named
-from civicroles.sources.raw_files import read_files
+from civicroles.sources.raw_files import read_files, small_file_settings
 from civicroles.sources.scratch import Stage, staging
 from civicroles.sources.tables import Written
 from civicroles.sources.warehouse import Warehouse
@@ -69,7 +69,11 @@ def land_pages(warehouse: Warehouse) -> Written:
 
 def land_files(warehouse: Warehouse, folder: str) -> Written:
     """Like ``land_pages``, for responses that lie in a folder as JSON and XML files; see ``raw_files``."""
-    return _land(warehouse, read_files(warehouse.spark, str(folder), ALL_FEEDS), pages.open_files)
+    spark = warehouse.spark
+    with staging(spark) as stage:
+        with temporary_defaults(spark, small_file_settings(spark)):
+            parsed = union_all(map(stage, read_files(spark, str(folder), ALL_FEEDS)))
+        return _land(warehouse, parsed, pages.open_files)
 
 
 def trace_field_errors(warehouse: Warehouse) -> Written:

@@ -8,7 +8,8 @@ Spark's own JSON and XML readers parse the files as they read them. Its XML read
 elements, so an RSS item keeps just those, with their usual prefixes. The files themselves stay as they are.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -20,23 +21,37 @@ from civicroles.functions.payloads import JSON_OPTIONS, XML_OPTIONS, nested_type
 from civicroles.sources.feeds import Feed
 from civicroles.sources.files import Files
 
+FILES_PER_PORTION = 50_000
+
 _DAMAGED = XML_OPTIONS["columnNameOfCorruptRecord"]
 _PLACE = r"/source=([^/]+)/run_date=([-\d]+)/response=(\d{1,11})-(\d+)-(\d+)(?:\.\w+|/[^/]+)?\z"
 _PLACE_COLUMNS = {"source": "string", "run_date": "date", "response_id": "bigint", "query_no": "bigint", "page": "int"}
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
-def read_files(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> DataFrame:
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for ``read_files``. By default Spark starts a task per folder to list, and per 32 files to read."""
+    return {
+        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+
+
+def read_files(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> Iterator[DataFrame]:
     """For each ``file`` of these feeds, rows with its response's columns and its ``items`` or damaged ``body``.
 
     One further row has neither. It is all that shows of a file in which a reader finds nothing, like an error page.
+    A frame holds the list of its files on Spark's driver, so the rows come in portions: stage each before the next.
     """
-    landed = Files(spark, folder).names(folder)
-    if not (present := [feed for feed in feeds if f"source={feed.name}" in landed]):
+    files = Files(spark, folder)
+    landed = files.names(folder)
+    if not (present := {feed.name: feed for feed in feeds if f"source={feed.name}" in landed}):
         raise FileNotFoundError(f"no feed has a folder source=<feed> in {folder}")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listed = _placed(listing.load([f"{folder}/source={feed.name}" for feed in present]), F.lit(None), F.lit(None))
-    return reduce(DataFrame.union, [*(_parsed(spark.read, folder, feed) for feed in present), listed])
+    for portion in _portions(files, folder, list(present)):
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = listing.load([f"{folder}/source={name}{runs}" for name, runs in portion.items()])
+        parsed = (_parsed(spark.read, folder, present[name], runs) for name, runs in portion.items())
+        yield reduce(DataFrame.union, [*parsed, _placed(listed, F.lit(None), F.lit(None))])
 
 
 def stream_files(spark: SparkSession, folder: str, feeds: Sequence[Feed], files_per_batch: int | None) -> DataFrame:
@@ -45,9 +60,24 @@ def stream_files(spark: SparkSession, folder: str, feeds: Sequence[Feed], files_
     return reduce(DataFrame.union, (_parsed(spark.readStream.options(**limit), folder, feed) for feed in feeds))
 
 
-def _parsed(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
+def _portions(files: Files, folder: str, names: Sequence[str]) -> list[Mapping[str, str]]:
+    """Per portion, a pattern for the runs of each feed in it. One run of one feed is never split."""
+    portions, size = [{}], 0
+    for name in names:
+        for run in filter(re.compile(r"run_date=[-\d]+").fullmatch, files.names(f"{folder}/source={name}")):
+            responses = files.count(f"{folder}/source={name}/{run}")
+            if size and size + responses > FILES_PER_PORTION:
+                portions, size = [*portions, {}], 0
+            portions[-1].setdefault(name, []).append(run)
+            size += responses
+    if len(portions) == 1:
+        return [dict.fromkeys(names, "")]
+    return [{name: f"/{{{','.join(runs)}}}" for name, runs in portion.items()} for portion in portions]
+
+
+def _parsed(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed, runs: str = "") -> DataFrame:
     # As a pattern, the folder of a stream need not exist yet.
-    path = f"{folder}/source={{{feed.name}}}"
+    path = f"{folder}/source={{{feed.name}}}{runs}"
     reader = reader.options(recursiveFileLookup=True, mode="PERMISSIVE", columnNameOfCorruptRecord=_DAMAGED)
     if feed.is_rss:
         envelope = f"channel array<struct<item array<struct<{feed.schema}>>>>, {_DAMAGED} string"

@@ -86,3 +86,21 @@ def test_the_streaming_sync_follows_a_folder_of_raw_responses(spark, tmp_path):
     assert keyed(jobs, "title", "location_state") == {"First": "", "Only": "", "Civic": "IL"}
     assert list(keyed(warehouse.read("quarantined_pages"), "response_id")) == [6]
     assert keyed(warehouse.read("sync_log"), "source", "jobs_new") == {"adzuna": 2, "idealist": 1}
+
+
+def test_files_are_listed_in_portions_and_many_share_a_task(spark, tmp_path, monkeypatch):
+    cores, portions = spark.sparkContext.defaultParallelism, []
+    for number in range(70 * cores + 2):
+        save(tmp_path / "raw", number, "jooble", '{"jobs": [{}]}', day(14 + min(number, 2)))
+
+    def noted(*args, read=landing.read_files):
+        for rows in read(*args):
+            portions.append((len(rows.inputFiles()), rows.rdd.getNumPartitions()))
+            yield rows
+
+    monkeypatch.setattr("civicroles.sources.raw_files.FILES_PER_PORTION", 2)
+    monkeypatch.setattr(landing, "read_files", noted)
+    landed = landing.land_files(make_warehouse(spark, tmp_path), tmp_path / "raw").rows
+    assert set(keyed(landed, "response_id")) == set(range(70 * cores + 2))
+    assert [files for files, _ in portions] == [2, 70 * cores]
+    assert all(tasks <= 2 * (cores + 1) for _, tasks in portions)
