@@ -9,7 +9,7 @@ from civicroles.functions.status import is_active
 from civicroles.functions.text import non_blank
 from civicroles.operators.deactivation import deactivate
 from civicroles.operators.frames import computed_once
-from civicroles.operators.skew import lowest, measured_join, with_group_values
+from civicroles.operators.skew import counted_group_values, lowest, measured_join
 from civicroles.session import checkpoint
 from civicroles.sources.schemas import POSTING_KEY
 
@@ -31,7 +31,7 @@ def find_losers(jobs: DataFrame, key: Column, *noted: str) -> DataFrame:
     """
     keyed = computed_once(jobs.select("id", *POSTING_KEY, "created_at", F.when(is_active(), key).alias("key"), *noted))
     contenders = checkpoint(keyed.where(any_of(map(F.isnotnull, ["key", *noted]))))
-    grouped = with_group_values(contenders, ["key"], {"_kept": lowest(keep_order(), "id")}, "id", min_rows=2)
+    grouped = counted_group_values(contenders, ["key"], {"_kept": lowest(keep_order(), "id")}, "id")
     findings = grouped.select("id", *POSTING_KEY, F.nullif("_kept", "id").alias("_kept"), *noted)
     return findings.where(any_of(map(F.isnotnull, ["_kept", *noted])))
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from civicroles.functions.pay import PAY_PERIODS_WITH_WEEKS
 from civicroles.operators import ingest, upsert
 from civicroles.operators.frames import on_days_of, replace_rows, union_all
-from civicroles.operators.skew import measured_join
+from civicroles.operators.skew import is_hot, measured_join
 from civicroles.session import together
+from civicroles.sources.buckets import Buckets
 from civicroles.sources.feeds import DAILY_FEEDS, Feed
 from civicroles.sources.schemas import JOBS, POSTING_KEY
 from civicroles.sources.scratch import Stage
@@ -59,27 +60,33 @@ class Merger:
 
         A posting is ``withdrawn`` if the only items that brought it have been displaced.
         """
+
+        def bucketed(rows: DataFrame) -> DataFrame:
+            return stage(jobs.buckets.align(rows), jobs.buckets)
+
         pending = self.trace(screened)
         if not self.origins.exists():
-            touched = _postings_of(ingest.written_items(pending).withColumn("lost", F.lit(False)))
-            stored, winners = jobs.read_or_empty(), jobs.buckets.align(self._winners(screened))
+            written = bucketed(ingest.written_items(pending))
+            touched = _postings_of(written.withColumn("lost", F.lit(False)))
+            stored, winners = jobs.read_or_empty(), self._winners(screened, written, jobs.buckets)
             merged = upsert.merge_touched(upsert.with_earlier(stored), winners).withColumn("withdrawn", F.lit(False))
             return together(
-                lambda: stage(merged), lambda: self._note_origins(jobs.buckets.align(touched), stored)
+                lambda: bucketed(merged), lambda: self._note_origins(jobs.buckets.align(touched), stored)
             )[0]
 
-        turnover = stage(self._contest(pending, pending).where("not was_written or not is_written"))
+        turnover = bucketed(self._contest(pending, pending).where("not was_written or not is_written"))
         touched = _postings_of(turnover.withColumn("lost", ~F.col("is_written")))
-        current = upsert.with_earlier(stage(jobs.touched_by(touched).join(jobs.buckets.align(touched), _KEY, "semi")))
+        current = jobs.touched_by(touched).join(jobs.buckets.align(touched), _KEY, "semi")
+        current = upsert.with_earlier(bucketed(current))
         is_late = F.array_min("new_days") < F.array_max(F.array_except("days", "new_days"))
         disturbed = stage(self._note_origins(touched, current).join(touched, _KEY).where(F.col("lost") | is_late))
         if not disturbed.isEmpty():
             revised = self._revised(current.join(disturbed, _KEY, "semi"), disturbed, pending, stage)
-            current = replace_rows(current, stage(revised), _KEY)
-        gained = measured_join(screened, turnover.where("is_written").select(*ITEM), ITEM)
-        merged = upsert.merge_runs(current, self._winners(gained))
+            current = jobs.buckets.align(replace_rows(current, stage(revised), _KEY))
+        merged = upsert.merge_runs(current, self._winners(screened, turnover.where("is_written"), jobs.buckets))
         withdrawn = F.col("withdrawn").eqNullSafe(True) if "withdrawn" in merged.columns else F.lit(False)
-        return stage(merged.withColumn("withdrawn", withdrawn))
+        # The full join leaves each row in its bucket, although Spark no longer knows that.
+        return stage(merged.withColumn("withdrawn", withdrawn), jobs.buckets)
 
     def run_records(self, pending: DataFrame) -> DataFrame:
         """The log records of the runs that traced items belong to, counting those merged earlier too."""
@@ -93,9 +100,17 @@ class Merger:
     def _blocklist(self) -> DataFrame | None:
         return None if self.kind == LEGACY else self.warehouse.blocklist
 
-    def _winners(self, screened: DataFrame) -> DataFrame:
-        """The rows to merge: one per run and posting."""
-        return upsert.run_winners(self._postings(ingest.first_listings(screened)), self._blocklist, "item_id")
+    def _winners(self, screened: DataFrame, written: DataFrame, buckets: Buckets) -> DataFrame:
+        """The rows to merge, one per ``written`` item. Whole rows are shuffled once, straight to their buckets.
+
+        Only those of a posting that returns very often are thinned first, or they would gather in one task.
+        """
+        admitted, item = screened.where(F.col("status") == "admitted"), F.struct("run_date", "item_id")
+        hot = is_hot(admitted, _KEY)
+        items = admitted.where(~hot).unionByName(admitted.where(hot).join(written.where(hot), list(ITEM), "semi"))
+        wanted = buckets.align(written).groupBy(_KEY).agg(F.collect_list(item).alias("wanted"))
+        chosen = buckets.align(items).join(wanted, _KEY).where(F.array_contains("wanted", item))
+        return upsert.run_winners(self._postings(chosen), order="item_id").hint("merge")
 
     def _postings(self, admitted: DataFrame) -> DataFrame:
         keywords, states = self.warehouse.keywords, self.warehouse.states

@@ -85,3 +85,37 @@ def test_products_of_common_terms_are_not_joined_and_give_the_same_clusters(spar
     assert {row["cluster_size"] for row in clustered.values()} == {4} and set(joined) == {0}
     monkeypatch.setattr(topics, "COMMON_TERMS", 3)
     assert keyed(topics.cluster_unknowns(frame(spark, "jobs", rows))) == clustered and joined[-1] > 0
+
+
+def board(session, tmp_path, runs=(14,)):
+    """Forty stored postings, and runs that bring half of them again and twenty new ones."""
+    items = [
+        item(100 * run + n, "adzuna", json.dumps({"id": str(n), "title": f"Clerk {n} {run}"}), run)
+        for run in runs for n in range(20, 60)
+    ]
+    items.append(item(1, "careerjet", json.dumps({"url": "u", "title": "Civic Aide"})))
+    return make_warehouse(session, tmp_path, jobs=[job(str(n), source="adzuna") for n in range(40)], feed_items=items)
+
+
+def whole_rows_moved(shuffles) -> tuple[int, int]:
+    """How often stored rows are shuffled with their texts, and how often new ones, which have no experience level."""
+    stored = moving(shuffles, "description", "experience_level")
+    return stored, moving(shuffles, "description") - stored
+
+
+def test_a_later_sync_shuffles_its_items_once_and_no_stored_row(session, shuffles, tmp_path):
+    warehouse = board(session, tmp_path, runs=(14, 15))
+    sync.sync(warehouse, NOW, until=NOW.date().replace(day=14))
+    shuffles.clear()
+    assert sync.sync_day_by_day(warehouse).count() == 40
+    assert whole_rows_moved(shuffles) == (0, 1)
+
+
+def test_a_posting_that_returns_very_often_is_merged_like_any_other(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    titles = [("hot", "First"), *[("hot", "Later")] * 20, ("twin", "First"), ("other", "Only")]
+    items = [item(n, "adzuna", json.dumps({"id": name, "title": title})) for n, (name, title) in enumerate(titles)]
+    jobs = sync.sync(make_warehouse(session, tmp_path, feed_items=[*items, items[0]]), NOW).rows
+    assert tuples(jobs.select("source_id", "title", "is_active")) == {
+        ("hot", "First", True), ("twin", "First", False), ("other", "Only", True),
+    }
