@@ -11,6 +11,9 @@ third of all postings share their boilerplate:
    never lose a partner spare them most comparisons: prefix and position (Xiao, Wang, Lin and Yu,
    "Efficient similarity joins for near duplicate detection", WWW 2008) and bitmap (Sandes,
    Teodoro and Melo, "Bitmap filter", Information Systems 88, 2020).
+
+On the way a posting's ``id`` is a number in the order of the real ids, which stay behind as its ``name``. A
+step shuffles the shingles of hardly any sets but those that it compares.
 """
 
 from collections.abc import Iterator
@@ -24,7 +27,7 @@ from civicroles.functions.status import is_active
 from civicroles.functions.text import words
 from civicroles.operators.frames import computed_once, union_all
 from civicroles.operators.ranking import first_per_group
-from civicroles.operators.skew import highest, lowest, row_count, salted_join, with_group_values
+from civicroles.operators.skew import counted_group_values, counted_join, highest, lowest, row_count
 from civicroles.session import checkpoint
 
 # A pair with a similarity of exactly 0.8 shares one of 12 bands of 5 with a probability of 99.1%.
@@ -33,6 +36,7 @@ BANDS = 12
 BAND_LENGTH = 5
 
 BITMAP_WORDS = 4
+FILTER_WORDS = 2**19
 
 # A list of sets is read in slices of about this many, and each pass reads this many times more.
 SLICE_SIZE = 32
@@ -44,23 +48,24 @@ _SLACK = 1e-6
 
 def near_duplicates(jobs: DataFrame) -> DataFrame:
     """For each active posting that has a partner: ``id``, ``match_id`` and their true ``similarity``."""
-    sets = checkpoint(_shingle_sets(jobs.where(is_active())))
-    twins = (
-        with_group_values(sets.select("id", "digest"), ["digest"], {"match_id": lowest("id")}, "id", min_rows=2)
-        .where("match_id < id")
-        .select("id", "match_id", F.lit(1.0).alias("similarity"))
-    )
-    members = checkpoint(_shared_buckets(sets))
-    matched = _confirm(members.select("id", F.explode(F.array("lowest", "smallest")).alias("match_id")), sets)
+    ordered = jobs.where(is_active()).select(F.col("id").alias("name"), "description").dropna().orderBy("name")
+    sets = checkpoint(_shingle_sets(ordered.withColumn("id", F.monotonically_increasing_id())))
+    keyed = sets.select("id", "size", "digest", "buckets")
+    keyed = checkpoint(counted_group_values(keyed, ["digest"], {"match_id": lowest("id")}, "id").drop("digest"))
+    twins = keyed.where("match_id < id").select("id", "match_id", F.lit(1.0).alias("similarity"))
+    members = checkpoint(_shared_buckets(keyed.where("match_id = id")))
+    proposed = members.select("id", F.explode(F.array("lowest", "smallest")).alias("match_id"))
+    matched = _confirm(_paired(proposed, sets, "size", "bitmap").where(_may_be_partners()), sets)
     index = checkpoint(_index(checkpoint(_unfinished_buckets(members, matched)), sets))
-    return union_all([twins, matched, *_search(index, sets)])
+    found = _described(union_all([twins, matched, *_search(index, sets)]), sets, "name")
+    return found.where("match_name < name").selectExpr("name as id", "match_name as match_id", "similarity")
 
 
 def _shingle_sets(postings: DataFrame) -> DataFrame:
     """Each posting's hashed ``shingles`` with their ``size``, 128-bit ``digest``, ``buckets`` and ``bitmap``."""
-    worded = computed_once(postings.select("id", words("description").alias("w"))).where("size(w) >= 3")
+    worded = computed_once(postings.select("id", "name", words("description").alias("w"))).where("size(w) >= 3")
     hashes = F.expr("transform(sequence(2, size(w) - 1), i -> xxhash64(w[i - 2], w[i - 1], w[i]))")
-    return worded.select("id", F.sort_array(F.array_distinct(hashes)).alias("shingles")).withColumns({
+    return worded.select("id", "name", F.sort_array(F.array_distinct(hashes)).alias("shingles")).withColumns({
         "size": F.size("shingles"),
         "digest": F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "shingles")) for seed in range(2))),
         **_sketches(F.col("shingles")),
@@ -97,21 +102,39 @@ def _sketches(shingles: Column) -> dict[str, Column]:
     return {"buckets": buckets(shingles), "bitmap": bitmap(shingles)}
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
+def _shared_buckets(distinct_sets: DataFrame) -> DataFrame:
     """One row per distinct set and ``bucket`` that it shares with another."""
-    banded = first_per_group(sets, ["digest"], ["id"]).select("id", "size", F.explode("buckets").alias("bucket"))
+    banded = distinct_sets.select("id", "size", F.explode("buckets").alias("bucket"))
     figures = {"members": row_count(), "lowest": lowest("id"), "smallest": lowest(F.struct("size", "id"), "id")}
-    return with_group_values(banded, ["bucket"], figures, "id", min_rows=2).where("members > 1")
+    return counted_group_values(banded, ["bucket"], figures, "id").where("members > 1")
+
+
+def _thinned(rows: DataFrame, wanted: DataFrame, key: str = "id") -> DataFrame:
+    """All rows whose key is ``wanted`` and a few others, by a Bloom filter of bounded size: no row is shuffled."""
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    bits = F.expr(f"shiftleft(1L, hash({key})) | shiftleft(1L, hash({key}, 1))")
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def _paired(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Each pair with a lower ``match_id`` once, ``_described`` by these columns."""
+    return _described(checkpoint(pairs.select("id", "match_id").where("match_id < id").distinct()), sets, *columns)
+
+
+def _described(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The pairs with these columns of the set of their ``id``, and as ``match_<column>`` of the other."""
+    sets = sets.select("id", *columns)
+    others = _thinned(sets, pairs.selectExpr("match_id as id")).toDF(*(f"match_{name}" for name in sets.columns))
+    return counted_join(pairs, others, ["match_id"], "id").join(_thinned(sets, pairs).hint("merge"), "id")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of each ``id``'s proposed partners, the lowest that really is one."""
-    proposed = checkpoint(pairs.select("id", "match_id").where("match_id < id").distinct())
-    others = sets.select(F.col("id").alias("match_id"), F.col("shingles").alias("others"))
-    compared = salted_join(proposed, others, ["match_id"], "id").join(sets.hint("merge"), "id").select(
+    compared = _paired(pairs, sets, "shingles").select(
         "id", "match_id",
-        F.size(F.array_intersect("shingles", "others")).alias("shared"),
-        (F.size("shingles") + F.size("others")).alias("sizes"),
+        F.size(F.array_intersect("shingles", "match_shingles")).alias("shared"),
+        (F.size("shingles") + F.size("match_shingles")).alias("sizes"),
     )
     scored = computed_once(compared).selectExpr("id", "match_id", "shared / (sizes - shared) as similarity")
     return checkpoint(first_per_group(scored.where(F.col("similarity") >= THRESHOLD), ["id"], ["match_id"]))
@@ -122,7 +145,7 @@ def _unfinished_buckets(members: DataFrame, matched: DataFrame) -> DataFrame:
     flagged = members.where("members > 2").join(matched, "id", "left").selectExpr(
         "id", "bucket", "members", "match_id is null and id > lowest as searching"
     )
-    return with_group_values(flagged, ["bucket"], {"needed": highest("searching")}, "id").where("needed")
+    return counted_group_values(checkpoint(flagged), ["bucket"], {"needed": highest("searching")}, "id").where("needed")
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -130,7 +153,8 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     shingles = sets.select("id", F.explode("shingles").alias("shingle"))
     rarest_first = F.sort_array(F.collect_list(F.struct("uses", "shingle")))["shingle"]
     length = (F.floor(F.count("*") * (1 - THRESHOLD) + _SLACK) + 1).cast("int")
-    counted = with_group_values(shingles, ["shingle"], {"uses": row_count()}, "id", min_rows=2)
+    repeated = shingles.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    counted = counted_join(shingles, repeated, ["shingle"], "id", "left")
     return counted.groupBy("id").agg(F.slice(rarest_first, 1, length).alias("prefix"))
 
 
@@ -142,18 +166,20 @@ def _index(unfinished: DataFrame, sets: DataFrame) -> DataFrame:
     """
     crowded, size = F.col("members") > SLICE_SIZE, F.col("size")
     shingles = F.when(crowded, F.col("prefix")).otherwise(F.lit([0]))
-    entries = (
-        unfinished.join(_prefixes(sets.join(unfinished.where(crowded), "id", "left_semi")), "id", "left")
-        .join(sets.select("id", "size", "bitmap"), "id")
+    in_crowds = _thinned(sets, unfinished.where(crowded)).join(unfinished.where(crowded), "id", "left_semi")
+    entries = checkpoint(
+        unfinished.join(_prefixes(checkpoint(in_crowds.select("id", "shingles"))), "id", "left")
+        .join(_thinned(sets, unfinished).select("id", "name", "size", "bitmap").hint("merge"), "id")
         .select("*", F.posexplode(shingles).alias("place", "shingle"))
         .select(
             "id", "size", "bitmap", "searching",
             F.xxhash64("bucket", "shingle").alias("list"),
+            F.xxhash64("name", F.xxhash64("bucket", "shingle")).alias("start"),
             F.floor((size - F.col("place")) * (1 + 1 / THRESHOLD) - size + _SLACK).alias("room"),
         )
     )
     figures = {"listed": row_count(), "least_size": lowest("size")}
-    listed = with_group_values(entries, ["list"], figures, "id", min_rows=2).where("listed > 1")
+    listed = counted_group_values(entries, ["list"], figures, "id").where("listed > 1")
     return listed.withColumns({
         "slices": F.ceil(F.col("listed") / SLICE_SIZE), "searching": F.expr("searching and room >= least_size")
     }).drop("listed")
@@ -164,18 +190,18 @@ def _search(index: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:
 
     Each starts at a slice of its own, so no slice is busier than another.
     """
-    own_slice = F.pmod(F.xxhash64("id", "list"), "slices")
-    offered = (F.col(name).alias(f"match_{name}") for name in ("id", "size", "room", "bitmap"))
-    listed = index.select("list", own_slice.alias("slice"), *offered).hint("merge")
+    own_slice = F.pmod("start", "slices")
+    offered = [F.col(name).alias(f"match_{name}") for name in ("id", "size", "room", "bitmap")]
     searching, read, affordable = index.where("searching"), 0, index.count()
     while True:
         unread, longest = searching.agg(F.sum(F.col("slices") - read), F.max("slices")).first()
         if not unread:
             return
         reach = longest if unread <= affordable else max(1, read * PASS_GROWTH)
+        listed = _thinned(index, searching, "list").select("list", own_slice.alias("slice"), *offered).hint("merge")
         steps = searching.withColumn("step", F.explode(F.sequence(F.lit(read), F.least("slices", F.lit(reach)) - 1)))
         pairs = steps.withColumn("slice", (own_slice + F.col("step")) % F.col("slices")).join(listed, ["list", "slice"])
-        matched = _confirm(pairs.where(_may_be_partners()), sets)
+        matched = _confirm(pairs.where("match_size <= room and size <= match_room").where(_may_be_partners()), sets)
         yield matched
         if reach >= longest:
             return
@@ -186,4 +212,4 @@ def _may_be_partners() -> Column:
     """Two sets differ in at least as many shingles as their bitmaps differ in bits."""
     flipped = " + ".join(f"bit_count(bitmap[{word}] ^ match_bitmap[{word}])" for word in range(BITMAP_WORDS))
     allowed = (F.col("size") + F.col("match_size")) * ((1 - THRESHOLD) / (1 + THRESHOLD)) + _SLACK
-    return F.expr("match_size <= room and size <= match_room") & (F.expr(flipped) <= allowed)
+    return F.expr(flipped) <= allowed

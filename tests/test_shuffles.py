@@ -119,3 +119,18 @@ def test_a_posting_that_returns_very_often_is_merged_like_any_other(session, tmp
     assert tuples(jobs.select("source_id", "title", "is_active")) == {
         ("hot", "First", True), ("twin", "First", False), ("other", "Only", True),
     }
+
+
+def test_near_duplicates_shuffle_the_shingles_of_likely_partners_only(session, monkeypatch):
+    rows = [job(f"{n:03}", description=" ".join(f"word{n}x{place}" for place in range(30))) for n in range(200)]
+    rows.append(job("repost", description=f"{rows[7]['description']} again"))
+    offered = []
+
+    def counted(pairs, sets, *args, join=similarity.counted_join):
+        if "match_shingles" in sets.columns:
+            offered.append(sets.count())
+        return join(pairs, sets, *args)
+
+    monkeypatch.setattr(similarity, "counted_join", counted)
+    assert tuples(similarity.near_duplicates(frame(session, "jobs", rows))) == {("repost", "007", 28 / 29)}
+    assert offered == [1]
