@@ -58,10 +58,17 @@ def continuous_sync(warehouse: Warehouse, intake: Intake = Intake(), now: dateti
 
     The two write different tables, so neither waits for the other or undoes its work, and no cleanup
     leaves a trace in the next. The result is that of the last publication, after the last batch.
+    A publication that would only repeat the one before it is left out.
     """
+    sources = [warehouse.table("jobs"), warehouse.table("sync_log"), _merger(warehouse).ledger]
+    published_from, published = None, None
 
     def publish_now() -> Written:
-        return publish(warehouse, now or datetime.now(timezone.utc))
+        nonlocal published_from, published
+        as_of = now or datetime.now(timezone.utc)
+        if (state := (as_of, [table.latest() for table in sources])) != published_from:
+            published_from, published = state, publish(warehouse, as_of)
+        return published
 
     landed, merge = _landing(warehouse, intake)
     run_stream(warehouse, STREAM_TAG, landed, lambda batch, _: merge(warehouse, batch), intake, publish_now)
@@ -73,9 +80,10 @@ def publish(warehouse: Warehouse, now: datetime) -> Written:
     merger = _merger(warehouse)
     # A batch writes the ledger last, so all that it lists is in the tables that are read after it.
     traced, origins = merger.ledger.read_or_empty(), merger.origins.read_or_empty()
-    jobs = warehouse.table("jobs").with_all_columns().read_spread()
     metrics = {**maintenance.cleanup_metrics(), **stats.status_metrics()}
-    written = warehouse.table("published_jobs").replace(maintenance.cleaned(warehouse, jobs, now), metrics=metrics)
+    with staging(warehouse.spark) as stage:
+        jobs = warehouse.table("jobs").with_all_columns().with_dealt_seed(stage).read_spread()
+        written = warehouse.table("published_jobs").replace(maintenance.cleaned(warehouse, jobs, now), metrics=metrics)
     yields = monitoring.run_yields(
         ingest.run_records(traced), ingest.written_items(traced), origins.where("origin is not null"), written.rows
     )

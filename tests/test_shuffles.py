@@ -134,3 +134,19 @@ def test_near_duplicates_shuffle_the_shingles_of_likely_partners_only(session, m
     monkeypatch.setattr(similarity, "counted_join", counted)
     assert tuples(similarity.near_duplicates(frame(session, "jobs", rows))) == {("repost", "007", 28 / 29)}
     assert offered == [1]
+
+
+def test_a_continuous_sync_publishes_again_only_after_a_change(session, shuffles, tmp_path, monkeypatch):
+    warehouse, publications = board(session, tmp_path), []
+
+    def long_batch(*args):
+        for turn in range(3):
+            if turn == 2:
+                assert whole_rows_moved(shuffles) == (0, 0)
+                warehouse.table("jobs").replace(warehouse.read("jobs").where("id != '0'"))
+            args[-1]()
+            publications.append(warehouse.table("published_jobs").latest().number)
+
+    monkeypatch.setattr(streaming, "run_stream", long_batch)
+    assert streaming.continuous_sync(warehouse, now=NOW).rows.count() == 39
+    assert publications == [1, 1, 2]
