@@ -114,7 +114,7 @@ def _run(
     with staging(warehouse.spark) as stage:
         (screened, failures), table, _ = together(
             lambda: _screen_readable(merger, items, stage),
-            warehouse.table("jobs").with_all_columns,
+            lambda: warehouse.table("jobs").with_all_columns().with_dealt_seed(stage),
             lambda: (warehouse.states, warehouse.cleanup_rules),
         )
         merged, pending, _ = together(

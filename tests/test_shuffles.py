@@ -150,3 +150,8 @@ def test_a_continuous_sync_publishes_again_only_after_a_change(session, shuffles
     monkeypatch.setattr(streaming, "run_stream", long_batch)
     assert streaming.continuous_sync(warehouse, now=NOW).rows.count() == 39
     assert publications == [1, 1, 2]
+
+
+def test_the_first_sync_shuffles_its_items_once_and_no_stored_row(session, shuffles, tmp_path):
+    assert sync.sync(board(session, tmp_path), NOW).rows.count() == 60
+    assert whole_rows_moved(shuffles) == (0, 1)
