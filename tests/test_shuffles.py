@@ -155,3 +155,8 @@ def test_a_continuous_sync_publishes_again_only_after_a_change(session, shuffles
 def test_the_first_sync_shuffles_its_items_once_and_no_stored_row(session, shuffles, tmp_path):
     assert sync.sync(board(session, tmp_path), NOW).rows.count() == 60
     assert whole_rows_moved(shuffles) == (0, 1)
+
+
+def test_a_sync_of_one_feed_shuffles_no_stored_row(session, shuffles, tmp_path):
+    assert sync.sync(board(session, tmp_path), NOW, "careerjet", track_changes=True).rows.count() == 41
+    assert whole_rows_moved(shuffles) == (0, 1)
