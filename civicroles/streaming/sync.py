@@ -123,7 +123,9 @@ def _merge(merger: Merger, items: DataFrame) -> None:
         return replace_rows(stored, merged, POSTING_KEY).where("withdrawn is not true").drop("withdrawn")
 
     with staging(warehouse.spark) as stage:
-        screened = screen(warehouse, items, merger.feeds, stage)
+        screened, _ = together(
+            lambda: screen(warehouse, items, merger.feeds, stage), lambda: jobs.with_dealt_seed(stage)
+        )
         merged, _ = together(
             lambda: merger.merged_postings(jobs, screened, stage), lambda: quarantine(warehouse, screened)
         )

@@ -160,3 +160,10 @@ def test_the_first_sync_shuffles_its_items_once_and_no_stored_row(session, shuff
 def test_a_sync_of_one_feed_shuffles_no_stored_row(session, shuffles, tmp_path):
     assert sync.sync(board(session, tmp_path), NOW, "careerjet", track_changes=True).rows.count() == 41
     assert whole_rows_moved(shuffles) == (0, 1)
+
+
+def test_the_first_batch_of_a_stream_shuffles_no_stored_row(session, shuffles, tmp_path):
+    warehouse = board(session, tmp_path)
+    streaming.merge_batch(warehouse, warehouse.read("feed_items"))
+    assert warehouse.read("jobs").count() == 60
+    assert whole_rows_moved(shuffles) == (0, 1)
