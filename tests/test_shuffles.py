@@ -167,3 +167,8 @@ def test_the_first_batch_of_a_stream_shuffles_no_stored_row(session, shuffles, t
     streaming.merge_batch(warehouse, warehouse.read("feed_items"))
     assert warehouse.read("jobs").count() == 60
     assert whole_rows_moved(shuffles) == (0, 1)
+
+
+def test_the_legacy_sync_shuffles_no_stored_row(session, shuffles, tmp_path):
+    assert sync.legacy_sync(board(session, tmp_path), NOW).rows.count() == 61
+    assert whole_rows_moved(shuffles) == (0, 1)
