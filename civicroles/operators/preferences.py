@@ -35,6 +35,7 @@ LIST_LENGTH = 10
 FELLOWSHIP = "fellowship"
 ANY = ""
 CELL = ("level", "keyword")
+WISHES_PER_TASK = 20_000
 
 # So many keywords are sought directly, by so many first characters. Any more are joined on a short anchor.
 MAX_INLINE_KEYWORDS = 5000
@@ -199,7 +200,9 @@ def _offers(postings: DataFrame, profiles: DataFrame) -> DataFrame:
 def _best_offers(wishes: DataFrame, offers: DataFrame, order: Sequence[Column]) -> DataFrame:
     short_lists = top_per_group(offers, CELL, order, LIST_LENGTH).drop("pos")
     # Grouping the narrow wishes by subscriber first lets both windows run without a shuffle.
-    offered = measured_join(wishes.repartition("subscriber_id"), short_lists, CELL, "subscriber_id")
+    # Each wish then becomes a list of wide rows, so tasks sized by the bytes of that shuffle would be far too large.
+    tasks = wishes.count() // WISHES_PER_TASK + 1
+    offered = measured_join(wishes.repartition(tasks, "subscriber_id"), short_lists, CELL, "subscriber_id")
     once_each = first_per_group(offered, ["subscriber_id", "id"], order)
     return top_per_group(once_each, ["subscriber_id"], order, LIST_LENGTH)
 

@@ -172,3 +172,12 @@ def test_the_first_batch_of_a_stream_shuffles_no_stored_row(session, shuffles, t
 def test_the_legacy_sync_shuffles_no_stored_row(session, shuffles, tmp_path):
     assert sync.legacy_sync(board(session, tmp_path), NOW).rows.count() == 61
     assert whole_rows_moved(shuffles) == (0, 1)
+
+
+def test_more_subscribers_make_more_tasks_and_not_larger_ones(spark):
+    subscribers = spark.range(30_000, numPartitions=1).selectExpr(
+        "id as subscriber_id", "true as is_active", "array('state') as gov_levels", "array('legal') as func_areas"
+    )
+    fits = preferences.best_fits(subscribers, frame(spark, "jobs", [job("a")]), NOW)
+    sizes = keyed(fits.selectExpr("spark_partition_id() as task").groupBy("task").count(), "task", "count").values()
+    assert sum(sizes) == 30_000 and max(sizes) <= 5_000
