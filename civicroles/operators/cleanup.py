@@ -13,6 +13,7 @@ from civicroles.operators import dedup, labels
 from civicroles.operators.deactivation import deactivate_foreign, deactivate_placeless, expire
 from civicroles.operators.rules import apply_outcomes, apply_rules
 from civicroles.session import checkpoint
+from civicroles.sources.buckets import Buckets
 from civicroles.sources.schemas import AUDIT_COLUMNS
 from civicroles.sources.scratch import Stage
 
@@ -29,9 +30,14 @@ _SYNC_AUDIT = ("deactivated_by", "earlier")
 
 
 def after_sync(
-    jobs: DataFrame, now: datetime, states: States, cleanup_rules: Sequence[Row], sector_rules: Sequence[Row]
+    jobs: DataFrame,
+    now: datetime,
+    states: States,
+    cleanup_rules: Sequence[Row],
+    sector_rules: Sequence[Row],
+    buckets: Buckets | None = None,
 ) -> DataFrame:
-    """Expire, normalise, classify and de-duplicate.
+    """Expire, normalise, classify and de-duplicate rows, which may lie in ``buckets``.
 
     A first pass tries the cleanup rules and finds the duplicates. Its decisions are joined back, so no
     text is searched for a rule twice, and whole rows are read and written only once.
@@ -39,7 +45,7 @@ def after_sync(
     normalized = _expire_and_normalize(jobs, now, states).drop("rule_no")
     findings = dedup.find_losers(apply_rules(normalized, cleanup_rules), opening_key(), "rule_no")
     return (
-        dedup.with_findings(normalized, findings)
+        dedup.with_findings(normalized, findings, buckets)
         .transform(apply_outcomes, cleanup_rules)
         .transform(labels.classify_sectors, sector_rules)
         .transform(labels.classify_entry_levels)

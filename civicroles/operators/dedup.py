@@ -11,6 +11,7 @@ from civicroles.operators.deactivation import deactivate
 from civicroles.operators.frames import computed_once
 from civicroles.operators.skew import counted_group_values, lowest, measured_join
 from civicroles.session import checkpoint
+from civicroles.sources.buckets import Buckets
 from civicroles.sources.schemas import POSTING_KEY
 
 
@@ -41,14 +42,16 @@ def deactivate_losers(marked: DataFrame, step: str = "duplicate") -> DataFrame:
     return deactivate(marked, F.col("_kept").isNotNull(), step).drop("_kept")
 
 
-def with_findings(jobs: DataFrame, findings: DataFrame) -> DataFrame:
+def with_findings(jobs: DataFrame, findings: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Add the further columns of ``findings``, which names some rows by their id, source and source id.
 
     The join is on the key by which the table is bucketed, so whole rows stay where they are.
+    For narrow findings, name those ``buckets``: then whole rows need not be sorted either.
     """
     found = findings.drop("id", *POSTING_KEY).columns
     by_id = F.map_from_entries(F.collect_set(F.struct("id", F.struct(*found)))).alias("_by_id")
-    joined = measured_join(jobs, findings.groupBy(*POSTING_KEY).agg(by_id), POSTING_KEY, how="left")
+    by_key = (buckets.align(findings) if buckets else findings).groupBy(*POSTING_KEY).agg(by_id)
+    joined = measured_join(jobs, by_key, POSTING_KEY, how="left", buckets=buckets)
     return joined.select(jobs["*"], *(F.try_element_at("_by_id", "id")[name].alias(name) for name in found))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civicroles.operators import cleanup, deactivation, dedup, diagnostics, labels, openings, rules, stats
 from civicroles.plans.rewriting import Step, write_changes
+from civicroles.sources.buckets import Buckets
 from civicroles.sources.schemas import BUCKET_KEYS
 from civicroles.sources.scratch import staging
 from civicroles.sources.tables import Table, Written
@@ -142,9 +143,9 @@ def after_sync(warehouse: Warehouse, now: datetime) -> Written:
     return rework(warehouse, "after_sync", lambda jobs: cleaned(warehouse, jobs, now), **cleanup_metrics())
 
 
-def cleaned(warehouse: Warehouse, jobs: DataFrame, now: datetime) -> DataFrame:
+def cleaned(warehouse: Warehouse, jobs: DataFrame, now: datetime, buckets: Buckets | None = None) -> DataFrame:
     """``jobs`` after the chain that ends a sync, under the warehouse's rules."""
-    return cleanup.after_sync(jobs, now, warehouse.states, warehouse.cleanup_rules, warehouse.sector_rules)
+    return cleanup.after_sync(jobs, now, warehouse.states, warehouse.cleanup_rules, warehouse.sector_rules, buckets)
 
 
 def cleanup_metrics() -> dict[str, Column]:

@@ -32,11 +32,12 @@ def write_changes(
     The first write of a table buckets all of its seed. However much is written, the result has all rows.
     """
     metrics = {**metrics, **stats.status_metrics()}
+    flagged = None if merged is None else table.buckets.lookup(merged.withColumn("_merged", F.lit(True)))
 
     def with_merged(stored: DataFrame) -> DataFrame:
         if merged is None:
             return stored.withColumn("_merged", F.lit(False))
-        return replace_rows(stored, table.buckets.align(merged.withColumn("_merged", F.lit(True))), POSTING_KEY)
+        return replace_rows(stored, flagged, POSTING_KEY)
 
     stored = table.read_spread()
     if not table.latest() or merged is not None and table.share_touched_by(merged) > MAX_TOUCHED_SHARE:

@@ -28,6 +28,7 @@ from civicroles.plans.maintenance import cleaned, cleanup_metrics
 from civicroles.plans.merging import ITEM, LEGACY, SYNCED, Merger
 from civicroles.plans.rewriting import write_changes
 from civicroles.session import checkpoint, together
+from civicroles.sources.buckets import Buckets
 from civicroles.sources.feeds import DAILY_FEEDS, LEGACY_FEEDS, Feed, feed_named
 from civicroles.sources.schemas import POSTING_KEY, SCHEMAS, TRACKED
 from civicroles.sources.scratch import Stage, staging
@@ -125,7 +126,7 @@ def _run(
         # A displaced item takes its time stamp with it, but readers rely on stamps never going back.
         stamped = merged.withColumn("updated_at", F.greatest("updated_at", "earlier_stamp"))
         merged = deactivate(stamped, F.col("withdrawn"), "displaced").drop("withdrawn", "earlier_stamp")
-        clean = partial(_cleaned, merger=merger, now=now, track_changes=track_changes)
+        clean = partial(_cleaned, merger=merger, now=now, track_changes=track_changes, buckets=table.buckets)
         written, counted, blank = together(
             lambda: write_changes(table, clean, tag, cleanup_metrics(), merged),
             lambda: checkpoint(merger.run_records(pending)),
@@ -147,14 +148,14 @@ def _blank_records(merger: Merger, pending: DataFrame, failures: Mapping[str, st
     return logbook.blank_records(runs, now).unionByName(logbook.failure_records(merger.warehouse, failures, now))
 
 
-def _cleaned(jobs: DataFrame, merger: Merger, now: datetime, track_changes: bool) -> DataFrame:
+def _cleaned(jobs: DataFrame, merger: Merger, now: datetime, track_changes: bool, buckets: Buckets) -> DataFrame:
     warehouse = merger.warehouse
     if merger.kind == LEGACY:
         return cleanup.after_legacy_sync(jobs.drop("earlier"), now, warehouse.states, warehouse.cleanup_rules)
     if not track_changes:
-        return cleaned(warehouse, jobs.drop("earlier"), now)
+        return cleaned(warehouse, jobs.drop("earlier"), now, buckets)
     earlier = F.when(F.col("_merged"), F.col("earlier")).otherwise(F.struct(*TRACKED))
-    return upsert.with_change_type(cleaned(warehouse, jobs.withColumn("earlier", earlier), now))
+    return upsert.with_change_type(cleaned(warehouse, jobs.withColumn("earlier", earlier), now, buckets))
 
 
 def _settle(warehouse: Warehouse) -> None:

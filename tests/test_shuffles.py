@@ -2,12 +2,15 @@
 
 import json
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from civicroles.operators import engagement, openings, preferences, similarity, skew, topics
 from civicroles.plans import sync
+from civicroles.sources import buckets
+from civicroles.sources.scratch import staging
 from civicroles.streaming import sync as streaming
 from tests.support import NOW, STATES, frame, item, job, keyed, make_warehouse, plan, tuples
 
@@ -23,11 +26,15 @@ def session(spark, monkeypatch):
 @pytest.fixture
 def shuffles(session, monkeypatch) -> list[set[str]]:
     """Collects the columns of each shuffle that leads to a checkpoint or to a write."""
+    return inputs_of("Exchange", session, monkeypatch)
+
+
+def inputs_of(operator: str, session, monkeypatch) -> list[set[str]]:
     found = []
 
     def watch(owner, name):
         def noted(self, *args, run=getattr(owner, name), **options):
-            inputs = re.findall(r"\) Exchange\nInput (.*)", plan(self._df if owner is DataFrameWriter else self))
+            inputs = re.findall(rf"\) {operator}\nInput (.*)", plan(self._df if owner is DataFrameWriter else self))
             found.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
             return run(self, *args, **options)
 
@@ -162,6 +169,34 @@ def test_a_sync_of_one_feed_shuffles_no_stored_row(session, shuffles, tmp_path):
     assert whole_rows_moved(shuffles) == (0, 1)
 
 
+def test_one_large_row_group_is_dealt_by_several_tasks_into_no_more_files(session, shuffles, tmp_path, monkeypatch):
+    table = make_warehouse(session, tmp_path, jobs=[job(str(n)) for n in range(4000)]).table("jobs")
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", (tmp_path / "data" / "jobs.parquet").stat().st_size // 4 + 1)
+    with staging(session) as stage:
+        dealt = table.with_dealt_seed(stage).read()
+        writers = keyed(dealt.selectExpr("id", "regexp_extract(input_file_name(), '/part-([0-9]+)') as task"))
+        assert len(dealt.inputFiles()) == table.buckets.count
+    assert set(writers) == {str(n) for n in range(4000)} and not shuffles
+    assert max(Counter(row["task"] for row in writers.values()).values()) < 1200
+
+
+def test_a_sync_sorts_cleaned_rows_only_to_write_them_unless_lookups_are_too_large(session, tmp_path, monkeypatch):
+    sorts = inputs_of("Sort", session, monkeypatch)
+
+    def write_changes(*args, write=sync.write_changes):
+        sorts.clear()
+        return write(*args)
+
+    def synced(folder: str) -> dict:
+        return keyed(sync.sync(board(session, tmp_path / folder), NOW, "adzuna", track_changes=True).rows)
+
+    monkeypatch.setattr(sync, "write_changes", write_changes)
+    hashed = synced("hashed")
+    assert len(hashed) == 60 and not moving(sorts, "description")
+    monkeypatch.setattr(buckets, "MAX_HASHED_ROWS", 0)
+    assert synced("sorted") == hashed and moving(sorts, "description")
+
+
 def test_the_first_batch_of_a_stream_shuffles_no_stored_row(session, shuffles, tmp_path):
     warehouse = board(session, tmp_path)
     streaming.merge_batch(warehouse, warehouse.read("feed_items"))
