@@ -69,6 +69,8 @@ class Merger:
             written = bucketed(ingest.written_items(pending))
             touched = _postings_of(written.withColumn("lost", F.lit(False)))
             stored, winners = jobs.read_or_empty(), self._winners(screened, written, jobs.buckets)
+            # Both joins below sort whole rows, so they get only those that they will match.
+            stored = stored.join(jobs.buckets.lookup(written), _KEY, "semi").select(stored["*"])
             merged = upsert.merge_touched(upsert.with_earlier(stored), winners).withColumn("withdrawn", F.lit(False))
             return together(
                 lambda: bucketed(merged), lambda: self._note_origins(jobs.buckets.align(touched), stored)

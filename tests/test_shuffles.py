@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from civicroles.operators import engagement, openings, preferences, similarity, skew, topics
+from civicroles.operators import engagement, openings, preferences, similarity, skew, topics, upsert
 from civicroles.plans import sync
 from civicroles.sources import buckets
 from civicroles.sources.scratch import staging
@@ -209,6 +209,20 @@ def test_the_legacy_sync_shuffles_no_stored_row(session, shuffles, tmp_path):
     assert whole_rows_moved(shuffles) == (0, 1)
 
 
+def test_the_legacy_sync_merges_only_the_stored_rows_that_come_again(session, tmp_path, monkeypatch):
+    offered = []
+
+    def counted(jobs, winners, merge=upsert.merge_touched):
+        offered.append((set(keyed(jobs.select("id"))), "Sort" in plan(jobs)))
+        return merge(jobs, winners)
+
+    monkeypatch.setattr(upsert, "merge_touched", counted)
+    warehouse, again = board(session, tmp_path), {str(n) for n in range(20, 40)}
+    assert sync.legacy_sync(warehouse, NOW).rows.count() == 61
+    assert offered == [(again, False)]
+    assert set(keyed(warehouse.read("legacy_origins").where("origin is not null").select("origin.id"))) == again
+
+
 def test_more_subscribers_make_more_tasks_and_not_larger_ones(spark):
     subscribers = spark.range(30_000, numPartitions=1).selectExpr(
         "id as subscriber_id", "true as is_active", "array('state') as gov_levels", "array('legal') as func_areas"
